@@ -26,3 +26,8 @@ def column_list(names: Iterable[str]) -> str:
 def text_literal(value: str) -> str:
     """A SQL string literal for any text."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """A SQL literal for a list of texts, which may be empty."""
+    return f"CAST(array({', '.join(map(text_literal, values))}) AS ARRAY<STRING>)"

@@ -1,10 +1,21 @@
 """Arithmetic on zone-free timestamps and on `yyyy-MM-dd` days."""
 
+SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def seconds_between(start: str, end: str) -> str:
+    """Whole seconds from start to end."""
+    return f"CAST(({end}) - ({start}) AS BIGINT)"
+
+
+def days_between(start: str, end: str) -> str:
+    """Whole days of 24 hours from start to end."""
+    return f"({seconds_between(start, end)} div {SECONDS_PER_DAY})"
+
+
 def micros_between(start: str, end: str) -> str:
     """Exact microseconds from start to end.
 
@@ -40,7 +51,7 @@ def step_time(origin: str, freq: str, step: str) -> str:
 
 def steps_until(origin: str, freq: str, time: str) -> str:
     """How many forecast steps from the origin lie at or before the time."""
-    days = f"greatest({micros_between(origin, time)} div {MICROS_PER_DAY}, 0)"
+    days = f"greatest({days_between(origin, time)}, 0)"
     first_month = f"trunc(date_add(to_date({origin}), 1), 'MONTH')"
     open_month = f"trunc(date_add(to_date({origin}), CAST({days} AS INT) + 1), 'MONTH')"
     months = f"(year({open_month}) - year({first_month})) * 12 + month({open_month}) - month({first_month})"

@@ -56,8 +56,12 @@ class Groups(ABC):
         """The number of the task-sized block that a position within the group falls into."""
 
     @abstractmethod
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join a table that has few rows per group."""
+
     def attach(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table that has at most one row per group."""
+        return self.join(rows, per_group, how)
 
     @abstractmethod
     def with_totals(self, rows: DataFrame, /, **aggregates: str) -> DataFrame:
@@ -134,8 +138,8 @@ class WholeGroups(Groups):
     def block_of(self, position):
         return "0L"
 
-    def attach(self, rows, per_group, how="inner"):
-        return rows.join(per_group, list(self.keys), how)
+    def join(self, rows, lookup, how="inner"):
+        return rows.join(lookup, list(self.keys), how)
 
     def with_totals(self, rows, /, **aggregates):
         return with_columns(rows, **{name: f"{sql} {self.over()}" for name, sql in aggregates.items()})
@@ -197,9 +201,12 @@ class SplitGroups(Groups):
     def block_of(self, position):
         return f"({position}) div {self.block_rows}"
 
+    def join(self, rows, lookup, how="inner"):
+        return salted_join(rows, [lookup], self.keys, how)
+
     def attach(self, rows, per_group, how="inner"):
         if self.count is None or self.count > MAX_BROADCAST_ROWS:
-            return salted_join(rows, [per_group], self.keys, how)
+            return self.join(rows, per_group, how)
         of_members = per_group.join(F.broadcast(self.members), self.members.columns, "left_semi")
         return rows.join(F.broadcast(checkpoint(of_members)), list(self.keys), how)
 

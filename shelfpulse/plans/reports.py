@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.functions.columns import named, text_literal, with_columns
+from shelfpulse.functions.columns import named, text_array, text_literal, with_columns
 from shelfpulse.functions.times import shift_day
 from shelfpulse.operators.search import catalog, exposure, ranking
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
@@ -169,7 +169,7 @@ def daily_ranking_run(
         n_compared="count(before_rank)",
     )
     stored = ranks.unionByName(shares).groupBy("report", "dt").agg(*sizes)
-    runs = spark.range(1).selectExpr(f"explode(CAST(array({', '.join(map(text_literal, days))}) AS ARRAY<STRING>)) AS dt")
+    runs = spark.range(1).selectExpr(f"explode({text_array(days)}) AS dt")
     runs = with_columns(runs, report="explode(array('rank', 'share'))").join(stored, ["report", "dt"], "left")
     return runs.fillna(0).selectExpr(
         f"{shift_day('dt', 1)} AS run_date",

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables and of the two published reports."""
+"""Declared schemas of the input tables, the monitor's state and verdicts, and the two reports."""
 
 SEARCH_LOG = """
     pvid STRING, request_time TIMESTAMP_NTZ, key_word STRING, sku STRING, list_index INT,
@@ -38,6 +38,13 @@ MODEL_STORE = f"""
     series_id BIGINT, freq STRING, seasonality_mode STRING, train_start TIMESTAMP_NTZ,
     train_end TIMESTAMP_NTZ, y_scale DOUBLE, {MODEL_COEFFICIENTS}"""
 
+MODEL_STATE = f"{MODEL_STORE}, model_tag STRING, model_params MAP<STRING, STRING>"
+
+VERDICTS = """
+    series_id BIGINT, ds TIMESTAMP_NTZ, y DOUBLE, cycle INT, cycle_max INT, cycle_max_power DOUBLE,
+    rule_no_cycle INT, rule_anomaly_cycle INT, before_power DOUBLE, diff_cycle DOUBLE, sen_threshold DOUBLE,
+    sen_anomaly INT, status STRING, judged_ds TIMESTAMP_NTZ, yhat DOUBLE, outlier_pred INT"""
+
 INPUT_TABLES = {
     "search_log": SEARCH_LOG,
     "item_dim": ITEM_DIM,
