@@ -31,3 +31,8 @@ def text_literal(value: str) -> str:
 def text_array(values: Iterable[str]) -> str:
     """A SQL literal for a list of texts, which may be empty."""
     return f"CAST(array({', '.join(map(text_literal, values))}) AS ARRAY<STRING>)"
+
+
+def number_array(values: Iterable[float]) -> str:
+    """A SQL literal for a list of numbers."""
+    return f"array({', '.join(map(str, values))})"

@@ -21,7 +21,7 @@ def micros_between(start: str, end: str) -> str:
 
     `timestampdiff` passes through the session's time zone and is off by an hour at clock changes.
     """
-    return f"CAST(CAST(({end}) - ({start}) AS DECIMAL(18, 6)) * {MICROS_PER_SECOND} AS BIGINT)"
+    return f"CAST(CAST(({end}) - ({start}) AS DECIMAL(19, 6)) * {MICROS_PER_SECOND} AS BIGINT)"
 
 
 def epoch_micros(time: str) -> str:

@@ -6,10 +6,12 @@ them and the model's `start` and `end`, all in microseconds, its `y_scale` and i
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from shelfpulse.functions.times import MICROS_PER_DAY
-from shelfpulse.operators.forecast.solver import posterior_mode
+from shelfpulse.operators.forecast.solver import MIN_NOISE, posterior_mode
 
 # The switch, period in days and number of harmonics of each seasonality.
 SEASONALITIES = (("yearly_seasonality", 365.25, 10), ("weekly_seasonality", 7.0, 3), ("daily_seasonality", 1.0, 4))
@@ -23,11 +25,11 @@ def block_moments(frame, block):
     time, begins = _fit_time(frame, block.points.micros[trains]), np.append(0, _fit_time(frame, frame.knots))
     scaled = block.points.y[trains] / frame.y_scale
     terms = np.column_stack([np.ones(len(time)), _features(frame, block, trains), scaled])
-    moments = np.zeros((len(begins), 3, terms.shape[1], terms.shape[1]))
-    edges = np.append(np.searchsorted(time, begins), len(time))
-    for segment in np.flatnonzero(np.diff(edges)):
-        rows = slice(edges[segment], edges[segment + 1])
-        moments[segment] = (terms[rows].T * (time[rows] - begins[segment]) ** [[[0]], [[1]], [[2]]]) @ terms[rows]
+    edges = np.append(np.searchsorted(time, begins), len(time)).tolist()
+    powers = (time - np.repeat(begins, np.diff(edges))) ** np.arange(3)[:, None, None]
+    moments = np.empty((len(begins), 3, terms.shape[1], terms.shape[1]))
+    for segment, (first, last) in enumerate(pairwise(edges)):
+        np.matmul(terms[first:last].T * powers[:, :, first:last], terms[first:last], out=moments[segment])
     return moments.ravel()
 
 
@@ -44,23 +46,17 @@ def solve(frame, moments, candidates, earlier=None):
     scales = np.column_stack([*np.repeat(waves, 2, axis=0), *[candidates.holidays_prior_scale] * len(frame.offsets)])
     scales *= (means.diagonal() - means[0] ** 2 > 1e-12)[1:-1]
 
-    start = _starting_point(frame, earlier) if earlier else np.zeros(trend_size + width - 2)
-    fits = np.zeros((len(scales), len(start) + 1))
+    level = np.r_[np.zeros(len(frame.knots)), means[0, -1], np.zeros(width - 1), 1]
+    start = _starting_point(frame, earlier, level) if earlier else level
+    fits = np.zeros((len(scales), len(start)))
     for mode in set(candidates.seasonality_mode):
         chosen = np.flatnonzero(candidates.seasonality_mode == mode)
         used = np.flatnonzero(scales[chosen].any(0))
         priors = np.column_stack([candidates.changepoint_prior_scale, scales[:, used]])[chosen]
         priors, copies = np.unique(priors, axis=0, return_inverse=True)
-        terms, columns = np.r_[0, used + 1, width - 1], np.r_[:trend_size, used + trend_size]
-        solved = posterior_mode(
-            moments.take(terms, 2).take(terms, 3),
-            _fit_time(frame, frame.knots),
-            mode == "multiplicative",
-            priors[:, 0],
-            priors[:, 1:],
-            np.tile(start[columns], (len(priors), 1)),
-        )
-        fits[np.ix_(chosen, np.append(columns, -1))] = np.column_stack(solved)[copies]
+        terms, columns = np.r_[0, used + 1, width - 1], np.r_[:trend_size, used + trend_size, -1]
+        problem = moments.take(terms, 2).take(terms, 3), _fit_time(frame, frame.knots), mode == "multiplicative"
+        fits[np.ix_(chosen, columns)] = posterior_mode(*problem, priors[:, 0], priors[:, 1:], start[columns])[copies]
     return fits
 
 
@@ -109,7 +105,7 @@ def _features(frame, block, chosen):
     return np.hstack([np.dstack([np.sin(angles), np.cos(angles)]).reshape(-1, 2 * len(_WAVES)), covered[chosen]])
 
 
-def _starting_point(frame, model):
+def _starting_point(frame, model, fallback):
     """A stored model's coefficients in the solver's layout. Its trend is of use only if the changepoints match."""
     trend = np.append(model.changepoints.delta, [model.m, model.k]) * model.y_scale / frame.y_scale
     terms = model.seasonal_terms
@@ -117,8 +113,9 @@ def _starting_point(frame, model):
     holidays = dict(zip(model.holiday_terms.day_offset, model.holiday_terms.beta))
     return np.concatenate(
         [
-            trend if len(trend) == len(frame.knots) + 2 else np.zeros(len(frame.knots) + 2),
+            trend if len(trend) == len(frame.knots) + 2 else fallback[: len(frame.knots) + 2],
             *(waves.get((period, harmonic), (0, 0)) for _, period, harmonic in _WAVES),
             [holidays.get(offset, 0) for offset in frame.offsets],
+            [np.clip(model.sigma_obs, MIN_NOISE, 1)],
         ]
     )

@@ -19,7 +19,10 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 
 
 def with_holiday_offsets(rows: DataFrame, holidays: DataFrame | None) -> DataFrame:
-    """Add the `offsets` that cover the date of `ds`; empty on an ordinary day, and without a calendar."""
+    """Add the `offsets` that cover the date of `ds`; empty on an ordinary day, and without a calendar.
+
+    The calendar has at most a row per day, so Spark's own size check broadcasts it.
+    """
     if holidays is None:
         return with_columns(rows, offsets="CAST(array() AS ARRAY<INT>)")
     dated = with_columns(rows, day="to_date(ds)").join(holiday_calendar(holidays), "day", "left")

@@ -54,7 +54,7 @@ def trained_state(points: GroupedRows, settings: DataFrame, holidays: DataFrame
 def refitted_state(points: GroupedRows, state: DataFrame, holidays: DataFrame | None) -> DataFrame:
     """An 'online' state row for every 'ready' series, refitted from its stored parameters and coefficients."""
     ready = with_restored_params(state).where("status = 'ready'")
-    earlier = f"struct({', '.join(COEFFICIENTS)}) AS earlier"
+    earlier = f"struct({', '.join(COEFFICIENTS)}, sigma_obs) AS earlier"
     starts = ready.selectExpr("series_id", "'online' AS model_tag", "model_params", "freq", "params", earlier)
     return points.apply(fit_models, holidays, starts)
 

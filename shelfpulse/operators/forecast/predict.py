@@ -23,34 +23,35 @@ def with_forecast(
 
     Rows of series without a model are dropped. Everything is evaluated in the JVM.
     """
-    models = models.selectExpr(
-        *series.keys,
-        *COEFFICIENTS,
-        *details,
-        "train_start",
-        "train_end",
-        "seasonality_mode = 'multiplicative' AS _multiplies",
-        f"{epoch_micros('train_start')} AS _start",
-        f"{epoch_micros('train_end')} AS _end",
-    )
-    rows = with_columns(with_holiday_offsets(series.attach(rows, models), holidays), _micros=epoch_micros("ds"))
-    rows = with_columns(
-        rows, _time="(_micros - _start) / (_end - _start)", _turns=f"2 * pi() * (_micros / {MICROS_PER_DAY})"
-    )
-    angle = "_turns * wave.harmonic / wave.period_days"
+    # Once per model, terms of size 0 are dropped and each sine and cosine pair becomes one shifted sine.
+    wave = f"""struct(
+        hypot(w.sin_beta, w.cos_beta) AS height, atan2(w.cos_beta, w.sin_beta) AS phase,
+        2 * pi() * w.harmonic / w.period_days / {MICROS_PER_DAY} AS speed)"""
+    terms = {
+        "_bends": "filter(changepoints, bend -> bend.delta != 0)",
+        "_waves": f"filter(transform(seasonal_terms, w -> {wave}), w -> w.height != 0)",
+        "_holidays": "holiday_terms",
+        "_line": "struct(y_scale, k, m)",
+        "_multiplies": "seasonality_mode = 'multiplicative'",
+        "_start": epoch_micros("train_start"),
+        "_end": epoch_micros("train_end"),
+    }
+    kept = ("train_start", "train_end", *details)
+    columns = (*rows.columns, *kept)
+    rows = series.attach(rows, with_columns(models, **terms).selectExpr(*series.keys, *kept, *terms))
+    rows = with_columns(with_holiday_offsets(rows, holidays), _micros=epoch_micros("ds"))
+    rows = with_columns(rows, _time="(_micros - _start) / (_end - _start)", _micros="double(_micros)")
     rows = with_columns(
         rows,
-        trend="""y_scale * aggregate(
-            changepoints, k * _time + m, (sum, bend) -> sum + bend.delta * greatest(_time - bend.s, 0D))""",
-        _waves=f"""aggregate(
-            seasonal_terms, 0D, (sum, wave) -> sum + wave.sin_beta * sin({angle}) + wave.cos_beta * cos({angle}))""",
-        _holidays="""IF(size(offsets) = 0, 0D, aggregate(
-            holiday_terms, 0D, (sum, term) -> sum + IF(array_contains(offsets, term.day_offset), term.beta, 0D)))""",
+        trend="""_line.y_scale * aggregate(
+            _bends, _line.k * _time + _line.m, (sum, bend) -> sum + bend.delta * greatest(_time - bend.s, 0D))""",
+        _seasonal="aggregate(_waves, 0D, (sum, w) -> sum + w.height * sin(w.speed * _micros + w.phase))",
+        _holiday="""IF(size(offsets) = 0, 0D, aggregate(
+            _holidays, 0D, (sum, term) -> sum + IF(array_contains(offsets, term.day_offset), term.beta, 0D)))""",
     )
-    unit = "IF(_multiplies, trend, y_scale)"
-    rows = with_columns(rows, seasonal=f"_waves * {unit}", holiday=f"_holidays * {unit}")
-    working = ("offsets", "_multiplies", "_start", "_end", "_micros", "_time", "_turns", "_waves", "_holidays")
-    return with_columns(rows, yhat="trend + seasonal + holiday").drop(*COEFFICIENTS, *working)
+    unit = "IF(_multiplies, trend, _line.y_scale)"
+    rows = rows.selectExpr(*columns, "trend", f"_seasonal * {unit} AS seasonal", f"_holiday * {unit} AS holiday")
+    return with_columns(rows, yhat="trend + seasonal + holiday")
 
 
 def catch_up_plan(newest: DataFrame, predict_freq_num: int | str = 1) -> DataFrame:
@@ -78,10 +79,12 @@ def future_frame(points: DataFrame, series: Groups, plan: DataFrame) -> DataFram
     return with_columns(rows, step=f"explode({steps})").selectExpr(*series.keys, f"{time} AS ds", "step")
 
 
-def is_forecast_time() -> str:
-    """Whether `ds` would be in the model's `future_frame`, given steps enough."""
+def forecast_pairs(points: DataFrame, series: Groups, models: DataFrame, holidays: DataFrame | None) -> DataFrame:
+    """`(ds, y, yhat)` for the points that a long enough `future_frame` would hold, without building one."""
     steps = steps_until("train_end", "freq", "ds")
-    return f"({IN_TRAINING} OR ({steps} > 0 AND ds = {step_time('train_end', 'freq', steps)}))"
+    on_step = f"{steps} > 0 AND ds = {step_time('train_end', 'freq', steps)}"
+    pairs = with_forecast(points, series, models, holidays, "freq").where(f"{IN_TRAINING} OR ({on_step})")
+    return pairs.selectExpr(*series.keys, "ds", "y", "yhat")
 
 
 def drift(points: DataFrame, series: Groups, models: DataFrame, holidays: DataFrame | None) -> DataFrame:

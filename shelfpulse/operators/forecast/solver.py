@@ -5,7 +5,7 @@ needs are `moments[segment, p, i, j]`: the sum of `u**p * w[i] * w[j]` for p up
 the time since the segment began and `w` is `[1, features..., y]`. These sums add up across blocks
 of a series, and their size does not depend on its length.
 
-Coefficients are laid out as `[slope changes..., m, k, effects...]`, one row per candidate.
+A fit is laid out as `[slope changes..., m, k, effects..., noise]`, one row per candidate.
 """
 
 from __future__ import annotations
@@ -19,113 +19,135 @@ NOISE_PRIOR = 0.5
 # Keeps the posterior of a series that can be fitted exactly from growing without bound.
 MIN_NOISE = 1e-5
 
-_MAX_STEPS = 60
+# A fit ends once a step changes the posterior density by less than this fraction.
+_TOLERANCE = 1e-3
+_MAX_STEPS = 40
 _MAX_PIVOTS = 200
 _DAMPING = 1e-11
 
 
 def posterior_mode(moments, knots, multiplicative, change_scales, effect_scales, start):
-    """Fit several candidates at once, and return their coefficients and noise levels.
+    """Fit several candidates at once from a common `start`.
 
     Candidates differ in the Laplace scale of the slope changes and the normal scale of each effect;
-    a scale of 0 leaves the effect out. Every step re-estimates the noise and solves the penalised
-    least squares problem, linearised if need be; a step that makes things worse is shortened.
+    a scale of 0 leaves the effect out. Given the trend, the effects are a ridge regression, so only
+    the trend is searched (Golub and Pereyra, 1973). Each step re-estimates the noise and solves a
+    lasso problem for the trend; a step that makes things worse is shortened.
     """
-    n, changes = moments[:, 0, 0, 0].sum(), len(knots)
-    lines = _segment_lines(knots)
-    scales = np.hstack([np.tile([np.inf] * changes + [TREND_PRIOR] * 2, (len(start), 1)), effect_scales])
-    used = scales > 0
-    ridge = np.where(used, scales, 1.0) ** -2.0
-    diagonal = np.arange(scales.shape[1])
-
-    best, trial = start * used, start * used
-    loss, variance = np.full(len(start), np.inf), np.ones(len(start))
-    live = np.arange(len(start))
+    count, n, size = len(change_scales), moments[:, 0, 0, 0].sum(), len(knots) + 2
+    model = (_multiplicative if multiplicative else _additive)(moments, _segment_lines(knots))
+    is_change = np.arange(size) < len(knots)
+    trend_lasso, trend_ridge = is_change / change_scales[:, None], ~is_change / TREND_PRIOR**2
+    # An effect that is left out gets a prior so narrow that it stays at 0.
+    effect_ridge = np.maximum(effect_scales, 1e-30) ** -2.0
+
+    best, trial = np.tile(start, (count, 1)), np.tile(start[:size], (count, 1))
+    loss, live = np.full(count, np.inf), np.arange(count)
     for _ in range(_MAX_STEPS):
-        x = trial[live]
-        gram, pull, squares = _normal_equations(moments, lines, x, multiplicative)
-        noise = np.maximum(2 * squares / (n + np.sqrt(n * n + 4 * squares / NOISE_PRIOR**2)), MIN_NOISE**2)
-        priors = np.abs(x[:, :changes]).sum(1) / change_scales[live] + (ridge[live] * x * x).sum(1) / 2
-        reached = (n * np.log(noise) + squares / noise + noise / NOISE_PRIOR**2) / 2 + priors
-        better, moving = reached < loss[live], ~(np.abs(loss[live] - reached) < 1e-4 + 1e-8 * n)
-        best[live[better]], loss[live[better]], variance[live[better]] = x[better], reached[better], noise[better]
-        if not moving.any():
+        trend = trial[live]
+        effects, squares, gram, pull = model(trend, best[live, -1:] ** 2 * effect_ridge[live])
+        variance = np.maximum(2 * squares / (n + np.sqrt(n * n + 4 * np.abs(squares) / NOISE_PRIOR**2)), MIN_NOISE**2)
+        reached = n * np.log(variance) + np.maximum(squares, 0) / variance + variance / NOISE_PRIOR**2
+        reached += trend**2 @ trend_ridge + np.vecdot(effects**2, effect_ridge[live])
+        reached = reached / 2 + np.vecdot(np.abs(trend), trend_lasso[live])
+        better, moving = reached < loss[live], ~(np.abs(loss[live] - reached) < _TOLERANCE + 1e-8 * n)
+        best[live[better]] = np.column_stack([trend, effects, np.sqrt(variance)])[better]
+        loss[live[better]] = reached[better]
+        trial[live] = (trend + 2 * best[live, :size]) / 3
+        if (on := better & moving).any():
+            ridge, lasso = variance[on, None] * trend_ridge, variance[on, None] * trend_lasso[live[on]]
+            gram = _damped(gram[on], ridge + _DAMPING * n)
+            trial[live[on]] = _lasso(gram, pull[on] + np.matvec(gram, trend[on]) - ridge * trend[on], lasso, trend[on])
+        if not (live := live[moving]).size:
             break
-        gram *= used[live, :, None] & used[live, None, :]
-        weights = noise[:, None] * ridge[live]
-        gram[:, diagonal, diagonal] += weights + _DAMPING * gram.max((1, 2))[:, None]
-        step = _penalised_step(gram, pull * used[live] - weights * x, x[:, :changes], noise / change_scales[live])
-        trial[live] = np.where(better[:, None], x + step, best[live] + (x - best[live]) / 4)
-        live = live[moving]
-    return best, np.sqrt(variance)
+    best[:, size:-1] *= effect_scales > 0
+    return best
 
 
 def _segment_lines(knots):
     """Maps the trend coefficients to each segment's starting value and slope: (segments * 2, coefficients)."""
-    begins = np.concatenate([[0.0], knots])[:, None]
+    begins = np.append(0, knots)[:, None]
     one = np.ones_like(begins)
     values = np.hstack([np.maximum(begins - knots, 0), one, begins])
     slopes = np.hstack([np.tri(len(begins), len(knots), -1), 0 * one, one])
-    return np.stack([values, slopes], axis=1).reshape(2 * len(begins), -1)
-
-
-def _normal_equations(moments, lines, x, multiplicative):
-    """`J'J`, `J'r` and `r'r` at each row of `x`, for the residuals `r` and the model's Jacobian `J`."""
-    count, segments, width, split = len(x), len(moments), moments.shape[-1], lines.shape[1]
-    trend, effects = x[:, :split], x[:, split:]
-    # The trend is multiplied by `factor @ w`, and the effects by a line per segment. Both are 1 if additive.
-    factor, line = np.zeros((count, width)), np.zeros((count, segments, 2))
-    factor[:, 0] = line[:, :, 0] = 1
-    if multiplicative:
-        factor[:, 1:-1], line = effects, (trend @ lines.T).reshape(count, segments, 2)
-    factored = (factor @ moments.reshape(-1, width).T).reshape(count, segments, 3, width)
-    squared_factor = (factored @ factor[:, None, :, None])[:, :, [[0, 1], [1, 2]], 0]
-    squared_line = (line[:, :, [0, 0, 1]] * line[:, :, [0, 1, 1]] * [1, 2, 1]).reshape(count, -1)
-    mixed = line[:, :, :1, None] * factored[:, :, :2] + line[:, :, 1:, None] * factored[:, :, 1:]
-
-    gram = np.empty((count, x.shape[1], x.shape[1]))
-    gram[:, :split, :split] = lines.T @ (squared_factor @ lines.reshape(segments, 2, -1)).reshape(count, -1, split)
-    gram[:, :split, split:] = lines.T @ mixed.reshape(count, -1, width)[:, :, 1:-1]
-    gram[:, split:, :split] = gram[:, :split, split:].transpose(0, 2, 1)
-    gram[:, split:, split:] = (squared_line @ moments.reshape(3 * segments, -1)).reshape(-1, width, width)[:, 1:-1, 1:-1]
-    with_y = np.hstack(
-        [
-            factored[:, :, :2, -1].reshape(count, -1) @ lines,
-            line.reshape(count, -1) @ moments[:, :2, -1].reshape(-1, width)[:, 1:-1],
-        ]
-    )
-    linear = np.hstack([trend, 0 * effects]) if multiplicative else x
-    pull = with_y - np.matvec(gram, linear)
-    return gram, pull, np.maximum(moments[:, 0, -1, -1].sum() - (linear * (with_y + pull)).sum(1), 0)
-
-
-def _penalised_step(gram, pull, changes, penalty):
-    """Minimise the quadratic plus an L1 penalty on the slope changes, after eliminating all other coefficients."""
-    split = changes.shape[1]
-    cross = gram[:, :split, split:]
-    rest = np.linalg.solve(gram[:, split:, split:], np.dstack([gram[:, split:, :split], pull[:, split:]]))
-    reduced = gram[:, :split, :split] - cross @ rest[:, :, :-1]
-    target = pull[:, :split] - np.matvec(cross, rest[:, :, -1]) + np.matvec(reduced, changes)
-    step = _lasso(reduced, target, penalty[:, None], changes) - changes
-    return np.hstack([step, rest[:, :, -1] - np.matvec(rest[:, :, :-1], step)])
+    return np.hstack([values, slopes]).reshape(2 * len(begins), -1)
+
+
+def _trend_gram(lines, powers):
+    """The products of the trend's terms, from the sums of `u**p` per candidate and segment."""
+    by_segment = powers[:, :, [[0, 1], [1, 2]]] @ lines.reshape(-1, 2, lines.shape[1])
+    return lines.T @ by_segment.reshape(len(powers), *lines.shape)
+
+
+def _additive(moments, lines):
+    """For given trends: the best effects, the squared error, and the normal equations left for the trend."""
+    totals, crossed = moments[:, 0].sum(0), lines.T @ moments[:, :2, 0].reshape(len(lines), -1)
+    trend_gram, cross = _trend_gram(lines, moments[None, :, :, 0, 0])[0], crossed[:, 1:-1]
+    effect_gram, effect_y = totals[1:-1, 1:-1], totals[1:-1, -1]
+
+    def project(trend, ridge):
+        solved = np.linalg.solve(_damped(effect_gram, ridge + _DAMPING * totals[0, 0]), np.vstack([cross, effect_y]).T)
+        effects = solved[:, :, -1] - np.matvec(solved[:, :, :-1], trend)
+        pull = crossed[:, -1] - trend @ trend_gram - effects @ cross.T
+        explained = np.vecdot(effects, 2 * effect_y - trend @ cross - effects @ effect_gram)
+        squares = totals[-1, -1] - np.vecdot(trend, crossed[:, -1] + pull) - explained
+        return effects, squares, trend_gram - cross @ solved[:, :, :-1], pull
+
+    return project
+
+
+def _multiplicative(moments, lines):
+    """As `_additive`, with the effects scaled by the trend and the equations linearised."""
+    segments, width, y_squares = len(moments), moments.shape[-1], moments[:, 0, -1, -1].sum()
+    with_y = moments[:, :2, -1].reshape(len(lines), width)
+
+    def project(trend, ridge):
+        count, line = len(trend), trend @ lines.T
+        value, slope = line[:, 0::2, None], line[:, 1::2, None]
+        squared = np.concatenate([value * value, 2 * value * slope, slope * slope], axis=2).reshape(count, -1)
+        totals = (squared @ moments.reshape(3 * segments, -1)).reshape(count, width, width)
+        effect_gram = _damped(totals[:, 1:-1, 1:-1], ridge + _DAMPING * totals[:, 0, :1])
+        effects = np.linalg.solve(effect_gram, (line @ with_y - totals[:, 0])[:, 1:-1, None])[:, :, 0]
+
+        factor = np.column_stack([np.ones(count), effects, np.zeros(count)])
+        factored = (factor @ moments.reshape(-1, width).T).reshape(count, segments, 3, width)
+        trend_gram, trend_y = _trend_gram(lines, np.matvec(factored, factor[:, None])), factor @ with_y.T @ lines
+        mixed = value[..., None] * factored[:, :, :2] + slope[..., None] * factored[:, :, 1:]
+        cross = (lines.T @ mixed.reshape(count, -1, width))[:, :, 1:-1]
+        pull = trend_y - np.matvec(trend_gram, trend)
+        gram = trend_gram - cross @ np.linalg.solve(effect_gram, cross.transpose(0, 2, 1))
+        return effects, y_squares - np.vecdot(trend, trend_y + pull), gram, pull
+
+    return project
+
+
+def _damped(gram, diagonal):
+    """A copy of the matrix per row of `diagonal`, with that row added to its diagonal."""
+    damped = np.empty((len(diagonal), *gram.shape[-2:]))
+    damped[:] = gram
+    np.einsum("cii->ci", damped)[:] += diagonal
+    return damped
 
 
 def _lasso(gram, target, penalty, x):
-    """Minimise `x'Gx/2 - target'x + penalty*|x|` by an active-set search over signs (Lee et al., 2007)."""
-    signs, identity = np.sign(x), np.eye(x.shape[1])
+    """Minimise `x'Gx/2 - target'x + penalty'|x|` by an active-set search over signs (Lee et al., 2007)."""
+    signs, identity, always = np.sign(x) * (penalty > 0), np.eye(x.shape[1]), penalty == 0
     for _ in range(_MAX_PIVOTS):
-        free = signs != 0
+        free = always | (signs != 0)
         system = np.where(free[:, :, None] & free[:, None, :], gram, identity)
         goal = np.linalg.solve(system, ((target - penalty * signs) * free)[:, :, None])[:, :, 0]
         flips = goal * signs < 0
         reach = np.divide(x, x - goal, out=np.ones_like(x), where=flips)
-        length = reach.min(1, keepdims=True, initial=1)
-        signs[flips & (reach <= length)] = 0
-        x = (x + length * (goal - x)) * (signs != 0)
+        length = reach.min(1, keepdims=True)
+        staying = ~flips | (reach > length)
+        x, signs = (x + length * (goal - x)) * staying, signs * staying
         slope = target - np.matvec(gram, x)
         excess = np.where(free | flips.any(1, keepdims=True), 0, np.abs(slope) - penalty * (1 + 1e-6))
-        entering = (excess > 0) & (excess >= excess.max(1, keepdims=True, initial=0))
+        # Neighbouring changepoints are nearly alike, so only the most promising of a run enters.
+        entering = excess > 0
+        entering[:, 1:] &= excess[:, 1:] >= excess[:, :-1]
+        entering[:, :-1] &= excess[:, :-1] > excess[:, 1:]
         if not (flips | entering).any():
             break
-        signs[entering] = np.sign(slope[entering])
+        signs += entering * np.sign(slope)
     return x

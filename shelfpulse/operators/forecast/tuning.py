@@ -8,11 +8,12 @@ discarded, so the log is that of a walk taken one trial at a time.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.functions.columns import with_columns
+from shelfpulse.functions.columns import number_array, with_columns
 from shelfpulse.operators.forecast.backtest import with_backtest_plan, with_error_weights, with_score
 from shelfpulse.operators.forecast.fit import candidate_errors, fit_blocks, training_blocks
 from shelfpulse.operators.forecast.params import MODES, PARAMETERS, ModelParams, as_struct
@@ -28,9 +29,18 @@ TURNS = (
     ("changepoint_prior_scale", tuple(hundredths / 100 for hundredths in range(55, 1000, 50))),
 )
 
-# A turn ends at a score this many times the last accepted one, and the walk at a score this good.
-PRUNE_RATIO = 1.2
-TARGET_SCORE = 0.001
+
+@dataclass(frozen=True)
+class Search:
+    """What to try. A turn ends at `prune_ratio` times the last accepted score, and the walk at `target_score`."""
+
+    grid: tuple[ModelParams, ...] = GRID
+    turns: tuple[tuple[str, tuple[float, ...]], ...] = TURNS
+    prune_ratio: float = 1.2
+    target_score: float = 0.001
+
+
+FULL_SEARCH = Search()
 
 
 def _folds(series: Groups) -> Groups:
@@ -59,19 +69,15 @@ def _scores(blocks: DataFrame, series: Groups) -> DataFrame:
     return with_score(errors)
 
 
-def grid_search(blocks: DataFrame, series: Groups) -> DataFrame:
-    """Score every mix in `GRID`. `is_best` marks the lowest score, the earliest on ties."""
-    grid = f"array({', '.join(params.sql() for params in GRID)})"
+def grid_search(blocks: DataFrame, series: Groups, search: Search = FULL_SEARCH) -> DataFrame:
+    """Score every mix in the grid. `is_best` marks the lowest score, the earliest on ties."""
+    grid = f"array({', '.join(params.sql() for params in search.grid)})"
     scores = _scores(with_columns(blocks, candidates=grid), series)
     return with_columns(scores, is_best=f"row_number() {series.over('score', 'ordinal')} = 1")
 
 
 def walk_scales(
-    winners: DataFrame,
-    series: Groups,
-    score: Callable[[DataFrame], DataFrame],
-    prune_ratio: float = PRUNE_RATIO,
-    target_score: float = TARGET_SCORE,
+    winners: DataFrame, series: Groups, score: Callable[[DataFrame], DataFrame], search: Search = FULL_SEARCH
 ) -> DataFrame:
     """The log of the walk from each series' winning `params` and `score`, which is trial 0.
 
@@ -79,8 +85,8 @@ def walk_scales(
     and `score`. A scale keeps the last value that was tried for it, not the best.
     """
     log = winners.selectExpr(*series.keys, "0 AS trial", "params", "score", "false AS pruned", "score AS best_score")
-    log = checkpoint(log)
-    for scale, values in TURNS:
+    log, prune_ratio, target_score = checkpoint(log), search.prune_ratio, search.target_score
+    for scale, values in search.turns:
         standing = series.aggregate(
             series.gather(log),
             last_trial="max(trial)",
@@ -89,7 +95,8 @@ def walk_scales(
             best_before="min(score)",
         ).where(f"best_before > {target_score}")
         varied = as_struct({name: f"last_params.{name}" for name in PARAMETERS} | {scale: "double(value)"})
-        scores = score(standing.selectExpr(*series.keys, f"transform(array{values}, value -> {varied}) AS candidates"))
+        candidates = f"transform({number_array(values)}, value -> {varied}) AS candidates"
+        scores = score(standing.selectExpr(*series.keys, candidates))
         so_far = series.over("ordinal")
         trials = with_columns(
             scores.join(standing, list(series.keys)),
@@ -103,19 +110,19 @@ def walk_scales(
     return log
 
 
-def search_scales(blocks: DataFrame, series: Groups, **limits: float) -> DataFrame:
+def search_scales(blocks: DataFrame, series: Groups, search: Search = FULL_SEARCH) -> DataFrame:
     """The grid search followed by the walk; see `walk_scales`. `blocks` is read once per turn."""
-    winners = grid_search(blocks, series).where("is_best")
-    return walk_scales(winners, series, lambda candidates: _scores(series.attach(blocks, candidates), series), **limits)
+    winners = grid_search(blocks, series, search).where("is_best")
+    return walk_scales(winners, series, lambda candidates: _scores(series.attach(blocks, candidates), series), search)
 
 
-def tune_models(points: DataFrame, series: Groups, holidays: DataFrame | None, **limits: float) -> DataFrame:
+def tune_models(points: DataFrame, series: Groups, holidays: DataFrame | None, search: Search = FULL_SEARCH) -> DataFrame:
     """The model with the best `score` for every usable series, and the number of `trials` it took."""
     blocks = series.gather(checkpoint(backtest_blocks(points, series, holidays)))
     best = series.aggregate(
-        search_scales(blocks, series, **limits),
+        search_scales(blocks, series, search),
         params="min_by(params, struct(score, trial))",
         score="min(score)",
-        trials=f"{len(GRID)} + max(trial)",
+        trials=f"{len(search.grid)} + max(trial)",
     )
     return fit_blocks(series.attach(blocks.where("NOT holdout").drop("weight", "holdout"), best), series)

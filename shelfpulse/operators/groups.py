@@ -7,7 +7,8 @@ shuffle, and `SplitGroups` gives the same answers for the oversized ones block b
 is written once, as a function of `(rows, groups)`, and `GroupedRows.apply` runs it on both parts.
 
 Expressions are SQL text. Orders are ascending with nulls first; negate a number to reverse it.
-Group keys must not be null.
+Group keys must not be null. Percentiles and the calls that look back are for time series: rows have
+a `ds` that is unique in their group, and to look back also the `pos` that numbers them by it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import column_list, named, with_columns
 from shelfpulse.operators.skew import MAX_BROADCAST_ROWS, max_group_rows, salted_join
 from shelfpulse.session import checkpoint
 
+_ROWS_PER_TASK = 2_000_000
+_MAX_TASKS = 200_000
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
@@ -80,30 +84,35 @@ class Groups(ABC):
         """Rank the rows from 1; ties share a rank and leave gaps."""
 
     @abstractmethod
-    def with_percentile(self, rows: DataFrame, name: str, value: str, level: int | str) -> DataFrame:
-        """Give every row the exact, linearly interpolated percentile of its group's non-null values.
+    def percentile(self, rows: DataFrame, value: str, level: int | str) -> tuple[DataFrame, str]:
+        """The rows made ready, and an aggregate for the exact, interpolated percentile of their non-null values.
 
-        `level` is a whole percentage, or a column that is constant within a group. Rows need a `ds`.
+        `level` is a whole percentage, or a column that is constant within a group.
         """
 
+    def with_percentile(self, rows: DataFrame, name: str, value: str, level: int | str) -> DataFrame:
+        """Give every row the `percentile` of its group."""
+        ready, percentile = self.percentile(rows, value, level)
+        return self.with_totals(ready, **{name: percentile}).selectExpr(*rows.columns, name)
+
     @abstractmethod
     def with_recent(self, rows: DataFrame, name: str, aggregate: str, width: int) -> DataFrame:
-        """Aggregate the `width` rows that end at each row, by `pos`; null until there are that many."""
+        """Aggregate the `width` rows that end at each row; null until there are that many."""
 
     @abstractmethod
     def with_lagged(self, rows: DataFrame, name: str, value: str, offset: str) -> DataFrame:
-        """Fetch `value` from `offset` rows earlier, by `pos`. The offset is positive and constant per group."""
+        """Fetch `value` from `offset` rows earlier. The offset is positive and constant per group."""
 
     @abstractmethod
     def with_as_of(self, rows: DataFrame, name: str, value: str, days: int) -> DataFrame:
-        """Fetch `value` from the latest row whose `ds` is at least `days` older. Rows need a `pos`."""
+        """Fetch `value` from the latest row whose `ds` is at least `days` older."""
 
     def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Fetch `value` from the row before, by `pos`."""
+        """Fetch `value` from the row before."""
         return self.with_recent(rows, name, f"first({value})", 2)
 
     def with_trailing_mean(self, rows: DataFrame, name: str, value: str, width: int | str) -> DataFrame:
-        """Average the `width` rows that end at each row, by `pos`; null until there are that many.
+        """Average the `width` rows that end at each row; null until there are that many.
 
         `width` may be a column that is constant within a group. The group is then cut into runs of
         that length, and a window is the tail of one run plus the head of the next. Unlike a difference
@@ -124,11 +133,6 @@ class Groups(ABC):
 class WholeGroups(Groups):
     """Groups that are known to fit a task each."""
 
-    @classmethod
-    def of(cls, spark: SparkSession, *keys: str) -> WholeGroups:
-        """For groups whose size is bounded by their nature, so that nothing needs counting."""
-        return cls(keys, spark.sparkContext.defaultParallelism)
-
     def by(self, *keys, fan_out=None):
         return replace(self, keys=(*self.keys, *keys))
 
@@ -153,22 +157,19 @@ class WholeGroups(Groups):
     def with_rank(self, rows, name, order):
         return with_columns(rows, **{name: f"rank() {self.over(*order)}"})
 
-    def with_percentile(self, rows, name, value, level):
-        rows = with_columns(
-            rows,
-            _place=f"row_number() {self.over(f'{value} NULLS LAST')} - 1",
-            _values=f"count({value}) {self.over()}",
-        )
-        below, above, percentile = _interpolation(value, level)
-        rows = self.with_totals(rows, _below=below, _above=above)
-        return with_columns(rows, **{name: percentile}).drop("_place", "_values", "_below", "_above")
+    def percentile(self, rows, value, level):
+        if isinstance(level, int):
+            return rows, f"percentile({value}, {level / 100})"
+        # The built-in aggregate takes only a constant level.
+        place = f"row_number() {self.over(f'{value} NULLS LAST')} - 1"
+        return with_columns(rows, _place=place, _values=f"count({value}) {self.over()}"), _interpolated(value, level)
 
     def with_recent(self, rows, name, aggregate, width):
-        window = self.over("pos", frame=f"ROWS BETWEEN {width - 1} PRECEDING AND CURRENT ROW")
+        window = self.over("ds", frame=f"ROWS BETWEEN {width - 1} PRECEDING AND CURRENT ROW")
         return with_columns(rows, **{name: f"IF(pos >= {width - 1}, {aggregate} {window}, NULL)"})
 
     def with_previous(self, rows, name, value):
-        return with_columns(rows, **{name: f"lag({value}) {self.over('pos')}"})
+        return with_columns(rows, **{name: f"lag({value}) {self.over('ds')}"})
 
     def with_lagged(self, rows, name, value, offset):
         # `lag` takes only a constant offset. Among rows whose positions agree modulo the offset, it is 1.
@@ -237,15 +238,9 @@ class SplitGroups(Groups):
         ranks = reached.selectExpr(*standings.keys, f"CAST(_reached - _tied + 1 AS INT) AS {name}")
         return standings.attach(rows, ranks).drop("_standing")
 
-    def with_percentile(self, rows, name, value, level):
-        rows = checkpoint(rows)
-        values = rows.selectExpr(*self.keys, "ds", f"{value} AS _value", f"{level} AS _level")
-        values = values.where("_value IS NOT NULL")
-        sizes = self.aggregate(values, _values="count(*)")
-        placed = self.attach(self.with_position(values, "_place", ["_value", "ds"]), sizes)
-        below, above, percentile = _interpolation("_value", "_level")
-        ends = self.by("_values", "_level").aggregate(placed, _below=below, _above=above)
-        return self.attach(rows, ends.selectExpr(*self.keys, f"{percentile} AS {name}"), "left")
+    def percentile(self, rows, value, level):
+        counted = self.with_totals(rows, _values=f"count({value})")
+        return self.with_position(counted, "_place", [f"{value} IS NULL", value, "ds"]), _interpolated(value, level)
 
     def with_recent(self, rows, name, aggregate, width):
         # The last rows of every block are copied into the next one as its run-up.
@@ -273,17 +268,10 @@ class SplitGroups(Groups):
         return rows.join(answers, [*self.keys, "pos"], "left")
 
 
-def _interpolation(value: str, level: int | str) -> tuple[str, str, str]:
-    """The aggregates `_below` and `_above` around a percentile, and the percentile between them.
-
-    The place is worked out in whole hundredths, so a percentile that falls on a value equals it.
-    """
-    place = f"((_values - 1) * {level})"
-    return (
-        f"max(IF(_place = {place} div 100, {value}, NULL))",
-        f"max(IF(_place = ({place} + 99) div 100, {value}, NULL))",
-        f"IF(_above = _below, _below, _below + (_above - _below) * ({place} % 100) / 100)",
-    )
+def _interpolated(value: str, level: int | str) -> str:
+    """A percentile as the weighted sum of the values whose `_place` among the `_values` is next to it."""
+    hundredths_off = f"abs(100L * _place - (_values - 1) * {level})"
+    return f"sum(IF({hundredths_off} < 100, ({value}) * ((100 - {hundredths_off}) / 100), NULL))"
 
 
 Operator = Callable[..., DataFrame]
@@ -325,8 +313,7 @@ def group_by_size(rows: DataFrame, *keys: str) -> GroupedRows:
     spark, limit = rows.sparkSession, max_group_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
     total, oversized = sizes.selectExpr("coalesce(sum(count), 0)", f"count_if(count > {limit})").first()
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(spark.sparkContext.defaultParallelism, min(configured, total // limit))
+    partitions = max(spark.sparkContext.defaultParallelism, min(total // _ROWS_PER_TASK, _MAX_TASKS))
     whole = WholeGroups(keys, partitions)
     if not oversized:
         return GroupedRows(((whole.gather(rows), whole),))

@@ -1,47 +1,28 @@
-"""Density clusters: the core points that reach each other, and the border points around them.
-
-The core points of one cell always share a cluster, so they act as one *unit*; a border point is a
-unit by itself. Only the links between nearby units have to be found.
-"""
+"""Density clusters: the core points that reach each other, and the border points around them."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import with_columns
-from shelfpulse.functions.times import epoch_micros
-from shelfpulse.operators.groups import Groups
-from shelfpulse.operators.outliers import grid
-from shelfpulse.operators.outliers.components import lowest_connected
-from shelfpulse.session import checkpoint
-
-_POINT = "struct(y1, resid_pow)"
+from shelfpulse.functions.packed import on_arrays, packed
+from shelfpulse.operators.groups import Groups, SplitGroups
+from shelfpulse.operators.outliers import grid, split_clusters
 
-# Points that must be compared one by one are first boxed in sorted runs of this many.
-_RUN_POINTS = 256
+# Two sets of points with no more pairs than this are compared directly.
+_DIRECT_PAIRS = 4096
 
 
 def with_clusters(flagged: DataFrame, series: Groups) -> DataFrame:
-    """Add `point_kind` and `cluster_db` to the result of `density.with_outlier_flags`.
+    """Add `cluster_db` and `point_kind` to the result of `density.with_outlier_flags`.
 
     Clusters are numbered from 0 by their earliest core point. A border point takes the lowest number
     within its reach, and noise gets -1.
     """
-    cells = series.by(*grid.CELL).with_totals(grid.with_cell(flagged), _first_core="min(IF(is_core, ds, NULL))")
-    unit = epoch_micros("IF(is_core, _first_core, ds)")
-    points = checkpoint(cells.selectExpr(*flagged.columns, f"{unit} AS unit"))
-    links = series.gather(checkpoint(_links(points.where("outlier_pred = 0"), series)))
-
-    roots = lowest_connected(links.where("is_core"), series, "corner")
-    numbered = series.with_running_sum(roots, "clusters", "int(node = root)", ["root", "node"])
-    reached = links.join(numbered.withColumnRenamed("node", "b"), [*series.keys, "b"]).withColumnRenamed("a", "unit")
-    labels = series.by("unit").aggregate(reached, cluster_db="int(min(clusters) - 1)")
-    labelled = series.by("unit").attach(points, labels, "left")
-    return labelled.selectExpr(
-        *flagged.columns,
-        "coalesce(cluster_db, -1) AS cluster_db",
-        "CASE WHEN is_core THEN 'core' WHEN outlier_pred = 1 THEN 'noise' ELSE 'border' END AS point_kind",
-    )
+    number_clusters = split_clusters.number_clusters if isinstance(series, SplitGroups) else _number_in_task
+    kind = "CASE WHEN is_core THEN 'core' WHEN outlier_pred = 1 THEN 'noise' ELSE 'border' END"
+    return with_columns(number_clusters(flagged, series), point_kind=kind)
 
 
 def summarise(labelled: DataFrame, series: Groups) -> DataFrame:
@@ -56,50 +37,55 @@ def summarise(labelled: DataFrame, series: Groups) -> DataFrame:
     )
 
 
-def _shape(points: str) -> str:
-    """An aggregate of a bounding box from `low` to `high`, with some or all of the `points` in it."""
-    low, high = (f"struct({end}(y1) AS y1, {end}(resid_pow) AS resid_pow)" for end in ("min", "max"))
-    return f"struct({low} AS low, {high} AS high, {points} AS points)"
-
-
-def _boxes_near(low: str, high: str, other: str) -> str:
-    """Whether the box from `low` to `high` comes within the radius of another shape's box."""
-    gaps = (f"greatest({low}.{x} - {other}.high.{x}, {other}.low.{x} - {high}.{x}, 0)" for x in grid.AXES)
-    return grid.within_radius(*gaps)
-
-
-_CLOSE = _boxes_near("one.low", "one.high", "other")
-_TOUCHING = f"exists(one.points, p -> exists(other.points, q -> {grid.is_near('p', 'q')}))"
-
+def _number_in_task(flagged: DataFrame, series: Groups) -> DataFrame:
+    carried = (column for column in flagged.columns if column not in (*series.keys, "ds"))
+    packs = series.aggregate(
+        grid.with_cell(flagged), points=packed("ds", *carried, *grid.CELL), radius=f"max({grid.RADIUS})"
+    )
+    fields = (f"points.{field}" for field in (*grid.AXES, *grid.CELL, "is_core", "outlier_pred"))
+    numbered = packs.withColumn("numbers", on_arrays(_cluster_numbers, "array<int>", *fields, "radius"))
+    points = numbered.selectExpr(*series.keys, "inline(arrays_zip(points, numbers)) AS (point, cluster_db)")
+    return points.selectExpr(*series.keys, "point.*", "cluster_db").drop(*grid.CELL)
 
-def _links(points: DataFrame, series: Groups) -> DataFrame:
-    """The pairs of a unit `a` and a core unit `b` that have points within the radius of each other.
 
-    Bounding boxes rule most pairs out, and the outermost points on each axis confirm nearly all the
-    rest. Every core unit links to itself, and a pair of them is listed once.
-    """
-    links = series.by("a", "b", "is_core", "corner", "eps")
-    outermost = ", ".join(f"{end}_by({_POINT}, {axis})" for axis in grid.AXES for end in ("min", "max"))
-    units = series.by("unit", "is_core", "eps").aggregate(points, one=_shape(f"array({outermost})"))
-    # A unit stands at the low corner of its box, which is less than a radius wide.
-    units = grid.with_searched_tiles(units.selectExpr("*", "one.low.*"), f"(2 * {grid.RADIUS})")
-    cores = f"collect_list(IF(is_core, struct(unit, one), NULL)) {series.by(*grid.TILE).over()}"
-    pairs = with_columns(units, cores=cores, a="unit", corner="y1").where("_home")
-    pairs = pairs.selectExpr("*", "inline(cores) AS (b, other)").where(f"(a >= b OR NOT is_core) AND {_CLOSE}")
-    pairs = checkpoint(pairs.selectExpr(*links.keys, "one", "other", f"{_TOUCHING} AS touching"))
-    confirmed = _compare_rims(pairs.where("NOT touching"), links, points, series.by("unit"))
-    return pairs.where("touching").selectExpr(*links.keys).unionByName(confirmed)
-
-
-def _compare_rims(pairs: DataFrame, links: Groups, points: DataFrame, units: Groups) -> DataFrame:
-    """Settle the remaining pairs exactly, from those points of each unit that are near the other's box."""
-    sides = links.by("unit")
-    facing = pairs.selectExpr(*links.keys, "stack(2, a, other, b, one) AS (unit, facing)")
-    rims = units.join(points.selectExpr(*units.keys, *grid.AXES), facing)
-    rims = sides.gather(rims.where(_boxes_near(_POINT, _POINT, "facing")).selectExpr(*sides.keys, *grid.AXES))
-    rims = with_columns(sides.with_position(rims.distinct(), "pos", grid.AXES), run=f"pos div {_RUN_POINTS}")
-    runs = checkpoint(sides.by("run").aggregate(rims, shape=_shape(f"collect_list({_POINT})")))
-    ones = runs.where("unit = a").selectExpr(*links.keys, "shape AS one")
-    others = runs.where("unit = b").selectExpr(*links.keys, "shape AS other")
-    touching = ones.join(others, list(links.keys)).where(f"{_CLOSE} AND {_TOUCHING}")
-    return touching.selectExpr(*links.keys).distinct()
+def _cluster_numbers(x, y, cell_x, cell_y, is_core, is_noise, radius):
+    """Flood the cells of core points in order of time, then look up the border points. Positions are complex."""
+    position, cores, numbers = x + 1j * y, np.flatnonzero(is_core), np.full(len(x), -1, np.int32)
+    cells, earliest, cell_of, sizes = np.unique(
+        (cell_x + 1j * cell_y)[cores], return_index=True, return_inverse=True, return_counts=True
+    )
+    members = np.split(position[cores[np.argsort(cell_of)]], np.cumsum(sizes)[:-1])
+    columns, cluster = cells.real.copy(), np.full(len(cells), -1)
+
+    def around(cell):
+        # Cells whose points can be neighbours have corners less than two radii apart.
+        first = columns.searchsorted(cell.real - 2 * radius)
+        last = columns.searchsorted(cell.real + 2 * radius, "right")
+        return first + np.flatnonzero(np.abs(cells[first:last] - cell) <= 2 * radius)
+
+    for number, seed in enumerate(cell for cell in np.argsort(earliest) if cluster[cell] < 0):
+        cluster[seed], frontier = number, [seed]
+        for cell in frontier:
+            for other in around(cells[cell]):
+                if cluster[other] < 0 and _touch(members[cell], members[other], radius):
+                    cluster[other] = number
+                    frontier.append(other)
+    numbers[cores] = cluster[cell_of]
+    for border in np.flatnonzero(~is_core & (is_noise == 0)):
+        nearby = sorted(around(complex(cell_x[border], cell_y[border])), key=cluster.item)
+        reached = (cluster[cell] for cell in nearby if _touch(position[[border]], members[cell], radius))
+        numbers[border] = next(reached, -1)
+    return numbers
+
+
+def _touch(some, others, radius):
+    """Whether any two points of the sets are neighbours. Large sets are halved until their boxes lie apart."""
+    if len(some) * len(others) <= _DIRECT_PAIRS:
+        gaps = some[:, None] - others
+        return np.sqrt((gaps.real**2 + gaps.imag**2).min()) <= radius
+    axes = (some.real, others.real), (some.imag, others.imag)
+    if np.sqrt(sum(max(a.min() - b.max(), b.min() - a.max(), 0) ** 2 for a, b in axes)) > radius:
+        return False
+    few, many = sorted((some, others), key=len)
+    order = np.argsort(max(many.real, many.imag, key=np.ptp))
+    return any(_touch(half, few, radius) for half in np.array_split(many[order], 2))

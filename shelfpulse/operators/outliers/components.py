@@ -8,32 +8,27 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import with_columns
 from shelfpulse.functions.packed import on_arrays
-from shelfpulse.operators.groups import Groups, WholeGroups
+from shelfpulse.operators.groups import Groups
 from shelfpulse.session import checkpoint
 
-# How many neighbouring blocks are joined up at each level of a split graph.
+# How many neighbouring blocks are joined up at each level.
 _FAN_IN = 64
 
 
 def lowest_connected(links: DataFrame, graphs: Groups, locality: str) -> DataFrame:
     """`(node, root)` for the integer nodes of the links `(a, b)`, the root being the lowest one in reach.
 
-    Nodes must have few links each. A split graph is cut into blocks along `locality`; each block is
+    Nodes must have few links each. A graph is cut into blocks along `locality`; each block is
     contracted in its task, and only the links between their pieces go on to the next level.
     """
-    if isinstance(graphs, WholeGroups):
-        return _contract(links, graphs)
     placed = graphs.with_position(links, "_place", [locality, "a", "b"])
     return _contract_blocks(with_columns(placed, _block=graphs.block_of("_place")), graphs)
 
 
-def _contract(links: DataFrame, blocks: Groups) -> DataFrame:
-    packs = blocks.aggregate(links, links="collect_list(struct(a, b))")
-    return packs.select(*blocks.keys, F.inline(on_arrays(_roots, "array<struct<node: bigint, root: bigint>>", "links")))
-
-
 def _contract_blocks(links: DataFrame, graphs: Groups) -> DataFrame:
-    pieces = _contract(links, graphs.by("_block"))
+    packs = graphs.by("_block").aggregate(links, links="collect_list(struct(a, b))")
+    contracted = on_arrays(_roots, "array<struct<node: bigint, root: bigint>>", "links")
+    pieces = packs.select(*graphs.keys, "_block", F.inline(contracted))
     pieces = checkpoint(with_columns(pieces, piece=f"min(root) {graphs.by('node').over()}"))
     nodes = pieces.selectExpr(*graphs.keys, "node", "piece").distinct()
     bridges = pieces.where("root != piece")

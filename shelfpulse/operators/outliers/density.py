@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.functions.columns import column_list, with_columns
+from shelfpulse.functions.columns import column_list, number_array, with_columns
 from shelfpulse.functions.numeric import flag
 from shelfpulse.operators.groups import Groups
 from shelfpulse.operators.outliers import grid
@@ -27,7 +27,7 @@ def with_density(points: DataFrame, series: Groups, min_samples: int | str = MIN
     """
     rows = series.by(*grid.CELL).with_totals(grid.with_cell(points), _crowd="count(*)")
     rows = with_columns(rows, _full=f"_crowd >= {min_samples}")
-    rows = grid.with_searched_tiles(rows, distance=f"IF(_full, 0, {grid.RADIUS})")
+    rows = grid.with_searched_tiles(rows, searching="NOT _full")
     searchers = "collect_list(IF(_full, NULL, struct(ds, y1, resid_pow)))"
     rows = series.by(*grid.TILE).with_totals(rows, _searchers=searchers)
     found_by = f"array_union(array(ds), filter(_searchers, searcher -> {grid.is_near('searcher')}).ds)"
@@ -83,12 +83,10 @@ def sweep(
 ) -> DataFrame:
     """Core points and outliers per series for every mix of radius and `min_samples`; one search per radius."""
     radii = series.by("eps_level", fan_out=len(eps_levels))
-    rows = residuals.selectExpr(
-        *series.keys, "ds", *grid.AXES, f"explode(array({', '.join(map(str, eps_levels))})) AS eps_level"
-    )
+    rows = residuals.selectExpr(*series.keys, "ds", *grid.AXES, f"explode({number_array(eps_levels)}) AS eps_level")
     rows = with_density(with_radius(rows, radii, "eps_level"), radii, max(sample_counts))
     return radii.by("min_samples", "eps").aggregate(
-        with_columns(rows, min_samples=f"explode(array({', '.join(map(str, sample_counts))}))"),
+        with_columns(rows, min_samples=f"explode({number_array(sample_counts)})"),
         n_core="count_if(density >= min_samples)",
         n_outliers="count_if(peak_density < min_samples)",
         latest_pred=flag("max_by(peak_density, ds) < min_samples"),

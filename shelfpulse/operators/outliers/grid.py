@@ -20,7 +20,7 @@ RADIUS = f"(eps * {EDGE_TOLERANCE})"
 
 def within_radius(dx: str, dy: str) -> str:
     """Whether two points that far apart on each axis are neighbours."""
-    return f"hypot({dx}, {dy}) <= {RADIUS}"
+    return f"sqrt(pow({dx}, 2) + pow({dy}, 2)) <= {RADIUS}"
 
 
 def is_near(other: str, point: str = "") -> str:
@@ -50,11 +50,11 @@ def with_tile(rows: DataFrame, reach: str = RADIUS) -> DataFrame:
     return with_columns(rows, **{name: _tile_line(axis, reach) for name, axis in zip(TILE, AXES)})
 
 
-def with_searched_tiles(rows: DataFrame, reach: str = RADIUS, distance: str | None = None) -> DataFrame:
-    """Repeat every point for each `TILE` within `distance`, at most `reach`. `_home` marks its own tile."""
+def with_searched_tiles(rows: DataFrame, reach: str = RADIUS, searching: str = "true") -> DataFrame:
+    """Repeat every point that is `searching` for each `TILE` within `reach`. `_home` marks its own tile."""
     for name, axis in zip(TILE, AXES):
-        around = (axis, f"{axis} - {distance or reach}", f"{axis} + {distance or reach}")
-        lines = ", ".join(_tile_line(value, reach) for value in around)
-        rows = rows.selectExpr("*", f"posexplode(array_distinct(array({lines}))) AS ({name}_turn, {name})")
+        home, before, after = (_tile_line(value, reach) for value in (axis, f"{axis} - {reach}", f"{axis} + {reach}"))
+        lines = f"IF({searching}, array_distinct(array({home}, {before}, {after})), array({home}))"
+        rows = rows.selectExpr("*", f"posexplode({lines}) AS ({name}_turn, {name})")
     turns = [f"{name}_turn" for name in TILE]
     return with_columns(rows, _home=f"{' + '.join(turns)} = 0").drop(*turns)

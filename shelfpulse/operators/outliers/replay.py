@@ -14,7 +14,7 @@ from shelfpulse.session import checkpoint
 
 # A grid serves the radii from its `unit` up to twice that.
 _GRID = ("factor", "unit")
-_REACH = "(2 * unit)"
+_REACH = "(2.001 * unit)"
 
 
 def replay_verdicts(pairs: DataFrame, series: Groups, min_samples: int = MIN_SAMPLES) -> DataFrame:
@@ -30,7 +30,7 @@ def replay_verdicts(pairs: DataFrame, series: Groups, min_samples: int = MIN_SAM
     )
 
     def neighbours(searchers: DataFrame) -> DataFrame:
-        met = grids.by(*grid.TILE).join(residents, grid.with_searched_tiles(searchers, _REACH, grid.RADIUS))
+        met = grids.by(*grid.TILE).join(residents, grid.with_searched_tiles(searchers, _REACH))
         return met.where(f"neighbour.ds <= ds AND {grid.is_near('neighbour')}")
 
     # Both windows keep a few leading rows, which Spark picks within every task before it shuffles.

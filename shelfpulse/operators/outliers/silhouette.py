@@ -25,7 +25,7 @@ def mean_silhouette(labelled: DataFrame, series: Groups, sample: int | None = No
     `sample`, only that many points are scored, spread evenly over labels and values; each is still
     measured against all points, so time is linear.
     """
-    rows = series.gather(labelled.selectExpr(*series.keys, "ds", "y1", "resid_pow", "cluster_db"))
+    rows = labelled.selectExpr(*series.keys, "ds", "y1", "resid_pow", "cluster_db")
     rows = series.with_position(rows, "pos", ["cluster_db", "y1", "resid_pow", "ds"])
     rows = series.by("cluster_db").with_totals(rows, members="count(*)", first_pos="min(pos)")
     rows = checkpoint(series.with_totals(rows, n_pairs="count(*)", n_labels="count_if(pos = first_pos)"))

@@ -74,10 +74,8 @@ def page_view_counts(exposures: DataFrame) -> DataFrame:
     The showing that counts is the earliest, then the highest in the list. Impressions without a page
     view cannot be told to be repeats, so they all count.
     """
-    # Beyond every real value, so that nulls come last.
-    no_time, no_index = "TIMESTAMP_NTZ '+200000-01-01'", 2**31
-    first = f"min(struct(coalesce(request_time, {no_time}), coalesce(list_index, {no_index}) AS list_index))"
-    views = exposure_sums(exposures, (*PAIR, "pvid"), first_index=f"nullif({first}.list_index, {no_index})")
+    first = "min(struct(request_time IS NULL, request_time, list_index IS NULL, list_index))"
+    views = exposure_sums(exposures, (*PAIR, "pvid"), first_index=f"{first}.list_index")
     return views.groupBy(*PAIR).agg(
         *named(
             expo_cnt="sum(expo_cnt)",

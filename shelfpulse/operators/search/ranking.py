@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import named, with_columns
+from shelfpulse.functions.times import shift_day
 from shelfpulse.operators.groups import Groups, group_by_size
 from shelfpulse.operators.search.exposure import EXCLUDED_SORT, MEAN_INDEX, PAIR, exposure_sums, page_view_counts
 from shelfpulse.session import checkpoint
@@ -14,6 +15,8 @@ from shelfpulse.session import checkpoint
 # Most impressions first, then the position nearest the top of the list.
 BY_EXPOSURE = ("-expo_cnt", "sku_avg_index")
 
+_RANK_CHANGE = "before_rank - query_sku_rank"
+
 
 @dataclass(frozen=True)
 class RankRules:
@@ -60,7 +63,15 @@ def with_movement(ranks: DataFrame, earlier: DataFrame) -> DataFrame:
     pair may repeat in it, as it does in a stored report.
     """
     before = earlier.groupBy(*PAIR).agg(*named(before_rank="min(query_sku_rank)"))
-    return with_columns(ranks.join(before, list(PAIR), "left"), rank_change="before_rank - query_sku_rank")
+    return with_columns(ranks.join(before, list(PAIR), "left"), rank_change=_RANK_CHANGE)
+
+
+def with_daily_movement(ranks: DataFrame) -> DataFrame:
+    """The ranks of several days, each `with_movement` against the calendar day before."""
+    earlier = "OVER (PARTITION BY query, sku ORDER BY dt)"
+    comparable = f"sku IS NOT NULL AND lag(dt) {earlier} = {shift_day('dt', -1)}"
+    before = f"IF({comparable}, lag(query_sku_rank) {earlier}, NULL) AS before_rank"
+    return with_columns(ranks.selectExpr(*PAIR, "query_sku_rank", before), rank_change=_RANK_CHANGE)
 
 
 def exposure_shares(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:
@@ -75,9 +86,14 @@ def exposure_shares(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> Data
         return queries.with_rank(listed, "query_rank", BY_EXPOSURE)
 
     ranked = group_by_size(counts, "dt", "query").apply(shares)
-    return ranked.selectExpr(
-        "query", "sku", "expo_cnt", "sku_avg_index", "expo_cnt / query_expo AS query_expo_ratio", "query_rank", "dt"
-    )
+    ratio = "expo_cnt / query_expo AS query_expo_ratio"
+    return ranked.selectExpr(*PAIR, "expo_cnt", "sku_avg_index", ratio, "query_rank", "query_expo")
+
+
+def leading_shares(shares: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:
+    """The same rows as `top_ranks`, for the price of a filter when `exposure_shares` are at hand."""
+    leading = shares.where(f"query_expo > {rules.min_query_expo} AND query_rank <= {rules.top_n}")
+    return leading.withColumnRenamed("query_rank", "query_sku_rank")
 
 
 def page_view_ranks(exposures: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.functions.columns import named, text_array, text_literal, with_columns
+from shelfpulse.functions.columns import column_list, named, text_array, with_columns
 from shelfpulse.functions.times import hour_start
-from shelfpulse.operators.groups import Groups, group_by_size
+from shelfpulse.operators.groups import GroupedRows, Groups, group_by_size
 from shelfpulse.operators.search.exposure import MEAN_INDEX
 from shelfpulse.operators.search.movement import beside_previous_day
 from shelfpulse.operators.search.ranking import BY_EXPOSURE, DEFAULT_RULES, with_query_totals
@@ -21,25 +21,25 @@ def with_hour(exposures: DataFrame) -> DataFrame:
 
 
 def hourly_series(
-    counts: DataFrame, series: Groups, days: Sequence[str], min_expo: int = DEFAULT_RULES.min_query_expo
-) -> DataFrame:
+    counts: DataFrame, keys: Sequence[str], days: Sequence[str], min_expo: int = DEFAULT_RULES.min_query_expo
+) -> GroupedRows:
     """A point `(ds, y)` for every hour of `days`, for each key with more than `min_expo` impressions in all.
 
-    `counts` has `expo_cnt` by key and `ds`. A series has 24 points a day however busy its key is, so
-    it never needs splitting.
+    `counts` has `expo_cnt` by key and `ds`. However busy a key is, it has 24 hours a day to collect.
     """
-    hours = series.gather(series.by("ds").aggregate(counts, y="sum(expo_cnt)"))
-    busy = series.aggregate(hours, total="sum(y)", hours="collect_list(struct(ds, y))").where(f"total > {min_expo}")
+    hours = counts.groupBy(*keys, "ds").agg(*named(y="sum(expo_cnt)"))
+    seen = hours.groupBy(*keys).agg(*named(total="sum(y)", hours="collect_list(struct(ds, y))"))
     quiet_day = "transform(sequence(0, 23), h -> struct(timestampadd(HOUR, h, to_timestamp_ntz(day)) AS ds, 0L AS y))"
     quiet = f"flatten(transform({text_array(days)}, day -> {quiet_day}))"
-    points = busy.selectExpr(*series.keys, f"inline(concat(hours, {quiet}))").where("ds IS NOT NULL")
-    return series.by("ds").aggregate(points, y="sum(y)")
+    padded = seen.where(f"total > {min_expo}").selectExpr(*keys, f"inline(concat(hours, {quiet}))")
+    points = padded.where("ds IS NOT NULL").groupBy(*keys, "ds").agg(*named(y="sum(y)"))
+    return group_by_size(checkpoint(points), *keys)
 
 
-def share_movers(sums: DataFrame, keys: Sequence[str], day: str, places: int = 3) -> DataFrame:
-    """The products whose share of each key's traffic changed most on `day`, with their ranks on both days.
+def share_movers(sums: DataFrame, keys: Sequence[str], places: int = 3) -> DataFrame:
+    """The products whose share of each key's traffic changed most since the day before, with both ranks.
 
-    `sums` has exposure sums by key and `sku`, for that `dt` and the one before.
+    `sums` has exposure sums by `dt`, key and `sku`.
     """
 
     def standings(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -49,12 +49,13 @@ def share_movers(sums: DataFrame, keys: Sequence[str], day: str, places: int = 3
     counts = with_columns(sums.groupBy("dt", *keys, "sku").agg(*totals), sku_avg_index=MEAN_INDEX)
     ranked = group_by_size(checkpoint(counts), "dt", *keys).apply(standings).where("sku IS NOT NULL")
     steps = beside_previous_day(ranked, [*keys, "sku"], "struct(expo_cnt / query_expo AS share, sku_rank)")
-    moves = steps.where(f"dt = {text_literal(day)}").selectExpr(
+    moves = steps.selectExpr(
+        "dt",
         *keys,
         "sku",
         "coalesce(now.share, 0) - coalesce(before.share, 0) AS share_change",
         "now.sku_rank",
         "before.sku_rank AS before_rank",
     )
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY abs(share_change) DESC, sku)"
+    place = f"row_number() OVER (PARTITION BY dt, {column_list(keys)} ORDER BY abs(share_change) DESC, sku)"
     return with_columns(moves, place=place).where(f"place <= {places}")

@@ -34,16 +34,18 @@ def with_running_percentile(rows: DataFrame, series: Groups, name: str, value: s
 
 def _percentiles(values, level, earlier=None):
     seen, skipped, high = (earlier.seen, earlier.skipped, sorted(earlier.band.tolist())) if earlier else (0, 0, [])
-    low, current, percentiles = [], None, []
+    low, percentiles = [], []
     for value in values.tolist():
         if not isnan(value):
             heappush(high, -heappushpop(low, -value))
-            place, hundredths = divmod(seen * level, 100)
-            while len(low) <= place - skipped:
-                heappush(low, -heappop(high))
-            current = -low[0] + (high[0] + low[0]) * hundredths / 100 if hundredths else -low[0]
             seen += 1
-        percentiles.append(current)
+        if not seen:
+            percentiles.append(None)
+            continue
+        place, hundredths = divmod((seen - 1) * level, 100)
+        while len(low) <= place - skipped:
+            heappush(low, -heappop(high))
+        percentiles.append(-low[0] + (high[0] + low[0]) * hundredths / 100 if hundredths else -low[0])
     return percentiles
 
 

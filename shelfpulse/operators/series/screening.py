@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import with_columns
 from shelfpulse.functions.numeric import flag, round_half_even
-from shelfpulse.functions.packed import on_arrays, packed
 from shelfpulse.operators.groups import Groups
 from shelfpulse.operators.series import sensitivity
+from shelfpulse.operators.series.peaks import PEAKS, peaks_so_far, strongest_peaks
 from shelfpulse.operators.series.settings import CYCLE_DAY, SEN_LEVEL, SMOOTH_N
-from shelfpulse.operators.series.spectrum import NOISE_FLOOR, PEAKS, smooth, strongest_peaks
 
 CYCLES = ("cycle", "cycle_max", "cycle_max_power")
 CYCLE_RULES = ("rule_no_cycle", "rule_anomaly_cycle", "before_power")
@@ -24,40 +21,43 @@ _ROUTE = """CASE
     WHEN rule_anomaly_cycle = 1 AND sen_anomaly = 1 THEN 'trend_anomaly'
     ELSE 'forecast' END"""
 
-# A replay task is given about this many samples to transform.
-_REPLAY_LANE_SAMPLES = 1_000_000
-
 
 def _spans_history(cycle: str) -> str:
     """A "cycle" about as long as the whole history is a drift, not something that repeats."""
     return f"{round_half_even(f'{cycle} / n')} = 1"
 
 
-_NO_CYCLE = f"IF(cycle IS NULL, NULL, {flag(_spans_history('cycle'))})"
-_DRIFT_GREW = f"NOT {_spans_history('cycle')} AND {_spans_history('cycle_max')} AND cycle_max_power > before_power"
+def _longest(peaks: str) -> str:
+    """The `cycle` and `power` of the peak with the longest period; the stronger one on ties."""
+    candidate = "struct(IF(place = 0, rint(peak.period), peak.period) + 1 AS cycle, peak.power AS power)"
+    return f"array_max(transform({peaks}, (peak, place) -> {candidate}))"
 
 
-def _cycles(peaks: DataFrame, series: Groups) -> DataFrame:
-    """The strongest and the longest cycle of every series that has a full set of peaks.
+def _with_cycles(rows: DataFrame, known: str = "true") -> DataFrame:
+    """Add the `CYCLES` and `rule_no_cycle` from `peaks` and `n`; null without a full set of peaks.
 
     A cycle counts both of its end points, so a weekly rhythm in daily data has cycle 8.
     """
-    candidates = with_columns(peaks, candidate="IF(peak_rank = 1, rint(period), period) + 1")
-    cycles = series.aggregate(
-        candidates,
-        peaks="count(*)",
-        cycle=round_half_even("min_by(candidate, peak_rank)"),
-        cycle_max=round_half_even("max(candidate)"),
-        cycle_max_power="max(struct(candidate, power)).power",
-    )
-    return cycles.where(f"peaks = {PEAKS}").drop("peaks")
+    rows = with_columns(rows, peaks=f"IF(size(peaks) = {PEAKS} AND {known}, peaks, NULL)")
+    rows = with_columns(rows, cycle=f"{round_half_even('peaks[0].period')} + 1", longest=_longest("peaks"))
+    return with_columns(
+        rows,
+        cycle_max=round_half_even("longest.cycle"),
+        cycle_max_power="longest.power",
+        rule_no_cycle=f"int({_spans_history('cycle')})",
+    ).drop("peaks", "longest")
+
 
+def _with_route(rows: DataFrame) -> DataFrame:
+    """Add the cycle columns and the `route` to sensitivity verdicts that have `peaks` and `earlier_peaks`.
 
-def _with_route(checks: DataFrame) -> DataFrame:
-    ruled = with_columns(
-        checks, rule_no_cycle=_NO_CYCLE, rule_anomaly_cycle=f"IF(cycle IS NULL, NULL, {flag(_DRIFT_GREW)})"
-    )
-    return with_columns(ruled, route=_ROUTE)
+    If the newest point feeds a drift as long as the history and also fails the sensitivity rule, the
+    trend itself has broken.
+    """
+    rows = _with_cycles(rows, known=f"size(earlier_peaks) = {PEAKS}")
+    rows = with_columns(rows, before_power=f"IF(cycle IS NULL, NULL, {_longest('earlier_peaks')}.power)")
+    drift_grew = f"rule_no_cycle = 0 AND {_spans_history('cycle_max')} AND cycle_max_power > before_power"
+    return with_columns(with_columns(rows, rule_anomaly_cycle=f"int({drift_grew})"), route=_ROUTE)
 
 
 def cycle_profile(points: DataFrame, series: Groups, smooth_n: int | str = SMOOTH_N, **totals: str) -> DataFrame:
@@ -65,9 +65,7 @@ def cycle_profile(points: DataFrame, series: Groups, smooth_n: int | str = SMOOT
 
     `totals` are further aggregates to report for each series.
     """
-    cycles = _cycles(strongest_peaks(smooth(points, series, smooth_n), series), series)
-    profile = series.aggregate(points, **totals, n="count(*)").join(cycles, list(series.keys), "left")
-    return with_columns(profile, rule_no_cycle=_NO_CYCLE)
+    return _with_cycles(strongest_peaks(points, series, smooth_n, **totals))
 
 
 def screen(
@@ -77,68 +75,18 @@ def screen(
     sen_level: int | str = SEN_LEVEL,
     smooth_n: int | str = SMOOTH_N,
 ) -> DataFrame:
-    """The `CYCLE_CHECK` columns and the `route` of every series. Settings are numbers or column names.
-
-    The spectrum is taken with and without the newest point. If that point feeds a drift as long as
-    the history and also fails the sensitivity rule, the trend itself has broken.
-    """
-    variants = series.by("complete", fan_out=2)
-    rows = series.with_totals(smooth(points, series, smooth_n), newest="max(ds)")
-    rows = with_columns(rows, complete="explode(IF(ds = newest, array(true), array(true, false)))")
-    cycles = series.aggregate(
-        _cycles(strongest_peaks(rows, variants), variants),
-        variants="count(*)",
-        before_power="min_by(cycle_max_power, complete)",
-        **{column: f"max_by({column}, complete)" for column in CYCLES},
-    ).where("variants = 2")
-    checks = sensitivity.judge_newest(points, series, cycle_day, sen_level).join(cycles, list(series.keys), "left")
-    return _with_route(checks).selectExpr(*series.keys, *CYCLE_CHECK, "route")
+    """The `CYCLE_CHECK` columns and the `route` of every series. Settings are numbers or column names."""
+    rows, measures = sensitivity.newest_measures(points, series, cycle_day, sen_level)
+    measured = strongest_peaks(rows, series, smooth_n, ("peaks", "earlier_peaks"), **measures)
+    return _with_route(sensitivity.with_verdict(measured)).selectExpr(*series.keys, *CYCLE_CHECK, "route")
 
 
 def replay_routes(points: DataFrame, series: Groups) -> DataFrame:
     """The spells that each series would have spent on each route, had it been screened at every point."""
-    cycles = _cycles_so_far(smooth(points, series), series)
-    rows = series.gather(sensitivity.judge_all(points, series).join(cycles, [*series.keys, "pos"], "left"))
-    rows = series.with_previous(rows, "before_power", "cycle_max_power")
-    rows = _with_route(with_columns(rows, n="pos + 1", cycle="IF(before_power IS NULL, NULL, cycle)"))
+    rows = with_columns(sensitivity.judge_all(points, series), n="pos + 1")
+    rows = series.gather(rows.join(peaks_so_far(points, series), [*series.keys, "n"], "left"))
+    rows = _with_route(series.with_previous(rows, "earlier_peaks", "peaks"))
     rows = series.with_previous(rows.selectExpr(*series.keys, "pos", "ds", "route"), "before_route", "route")
-    rows = series.with_running_sum(rows, "spell", flag("route != before_route"), ["pos"])
+    rows = series.with_running_sum(rows, "spell", flag("route != before_route"), ["ds"])
     spells = series.by("spell", "route").aggregate(rows, start_ds="min(ds)", end_ds="max(ds)", n_points="count(*)")
     return spells.selectExpr(*series.keys, "start_ds", "end_ds", "route", "n_points")
-
-
-def _cycles_so_far(smoothed: DataFrame, series: Groups) -> DataFrame:
-    """The cycles of the history up to every `pos`.
-
-    Each length has its own frequencies, so every point needs a transform of all the points before it.
-    A series is packed once, at 16 bytes a point, and its lengths are dealt out to as many tasks as the
-    work calls for. Time, which grows with the square of the length, runs out long before memory does.
-    """
-    lanes, tasks = series.by("lane"), 4 * series.partitions
-    packs = series.aggregate(smoothed, points=packed("pos", "y", "sma"), n="count(*)").selectExpr(
-        *series.keys,
-        "points.y AS y",
-        "array_compact(points.sma) AS sma",
-        f"least(ceil(pow(n, 2) / 2 / {_REPLAY_LANE_SAMPLES}), {tasks}) AS lanes",
-    )
-    work = with_columns(packs, lane="explode(sequence(0, lanes - 1))").repartition(tasks, *lanes.keys)
-    returns = "array<struct<pos: bigint, period: array<double>, power: array<double>>>"
-    peaks = work.select(*lanes.keys, F.inline(on_arrays(_peaks_so_far, returns, "y", "sma", "lane", "lanes")))
-    peaks = peaks.selectExpr(*lanes.keys, "pos", "posexplode(arrays_zip(period, power)) AS (place, peak)")
-    peaks = peaks.selectExpr(*lanes.keys, "pos", "place + 1 AS peak_rank", "peak.*")
-    return _cycles(peaks, lanes.by("pos")).drop("lane")
-
-
-def _peaks_so_far(y, sma, lane, lanes):
-    run_up, levels, peaks = len(y) - len(sma), np.maximum.accumulate(np.abs(y)), []
-    for length in range(2 * PEAKS + lane, len(sma) + 1, lanes):
-        pos, axis = run_up + length - 1, np.arange(length) - (length - 1) / 2
-        power = np.abs(np.fft.rfft(sma[:length] - axis * (axis @ sma[:length] / (axis @ axis)))[1:]) ** 2
-        power[power < (NOISE_FLOOR * length * levels[pos]) ** 2] = 0
-        periods, powers = [], []
-        while len(powers) < PEAKS and power[strongest := power.argmax()] >= 0:
-            periods.append(length / (strongest + 1))
-            powers.append(power[strongest])
-            power[power == powers[-1]] = -1
-        peaks.append((pos, periods, powers))
-    return peaks

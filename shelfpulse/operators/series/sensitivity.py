@@ -14,31 +14,39 @@ from shelfpulse.operators.series.settings import CYCLE_DAY, SEN_LEVEL
 
 VERDICT = ("ds", "y", "diff_cycle", "sen_threshold", "sen_anomaly")
 
-_RULE = flag(f"abs(diff_cycle) > sen_threshold * {EDGE_TOLERANCE}")
 
+def with_verdict(measured: DataFrame) -> DataFrame:
+    """Add `sen_anomaly` to rows with `diff_cycle` and `sen_threshold`; it is 0 if either is null."""
+    return with_columns(measured, sen_anomaly=flag(f"abs(diff_cycle) > sen_threshold * {EDGE_TOLERANCE}"))
 
-def judge_newest(
-    points: DataFrame, series: Groups, cycle_day: int | str = CYCLE_DAY, sen_level: int | str = SEN_LEVEL
-) -> DataFrame:
-    """One row per series: its length `n`, the settings used and the `VERDICT` on its newest point.
+
+def newest_measures(
+    points: DataFrame, series: Groups, cycle_day: int | str, sen_level: int | str
+) -> tuple[DataFrame, dict[str, str]]:
+    """The points made ready, and the aggregates that measure each series' newest point for `with_verdict`.
 
     A usual step is the `sen_level` percentile of the absolute changes. Either setting may be a number
     or the name of a column.
     """
-    rows = series.with_totals(with_steps(points, series), newest="max(ds)")
-    rows = series.with_percentile(rows, "sen_threshold", "step", sen_level)
+    rows = series.with_totals(points, newest="max(ds)")
+    rows, usual_step = series.percentile(with_steps(rows, series), "step", sen_level)
     cycle_ago = f"max_by(y, IF({days_between('ds', 'newest')} >= {cycle_day}, ds, NULL))"
-    measures = series.aggregate(
-        rows,
-        n="count(*)",
-        ds="max(ds)",
-        y="max_by(y, ds)",
-        cycle_day=f"max({cycle_day})",
-        sen_level=f"max({sen_level})",
-        diff_cycle=f"max_by(y, ds) - {cycle_ago}",
-        sen_threshold="max(sen_threshold)",
-    )
-    return with_columns(measures, sen_anomaly=_RULE)
+    return rows, {
+        "ds": "max(ds)",
+        "y": "max_by(y, ds)",
+        "cycle_day": f"max({cycle_day})",
+        "sen_level": f"max({sen_level})",
+        "diff_cycle": f"max_by(y, ds) - {cycle_ago}",
+        "sen_threshold": usual_step,
+    }
+
+
+def judge_newest(
+    points: DataFrame, series: Groups, cycle_day: int | str = CYCLE_DAY, sen_level: int | str = SEN_LEVEL
+) -> DataFrame:
+    """One row per series: its length `n`, the settings used and the `VERDICT` on its newest point."""
+    rows, measures = newest_measures(points, series, cycle_day, sen_level)
+    return with_verdict(series.aggregate(rows, n="count(*)", **measures))
 
 
 def judge_all(
@@ -53,5 +61,4 @@ def judge_all(
         rows = series.with_percentile(rows, "sen_threshold", "step", sen_level)
     else:
         rows = with_running_percentile(rows, series, "sen_threshold", "step", sen_level)
-    judged = with_columns(with_columns(rows, diff_cycle="y - cycle_ago"), sen_anomaly=_RULE)
-    return judged.selectExpr(*series.keys, *VERDICT, "pos")
+    return with_verdict(with_columns(rows, diff_cycle="y - cycle_ago")).selectExpr(*series.keys, *VERDICT, "pos")

@@ -12,8 +12,6 @@ from shelfpulse.operators.groups import Groups
 from shelfpulse.operators.series.fourier import fourier_power
 from shelfpulse.operators.series.settings import SMOOTH_N
 
-PEAKS = 5
-
 # Magnitudes below this fraction of the greatest possible one are rounding noise and count as 0.
 NOISE_FLOOR = 1e-9
 
@@ -46,12 +44,3 @@ def power_spectrum(smoothed: DataFrame, series: Groups) -> DataFrame:
         "length / bin AS period",
         f"IF(power < pow({NOISE_FLOOR} * length * level, 2), 0, power) AS power",
     )
-
-
-def strongest_peaks(smoothed: DataFrame, series: Groups, peaks: int = PEAKS) -> DataFrame:
-    """The greatest distinct powers of every series, by `peak_rank`. Of equal powers the lowest bin stands."""
-    spectrum = power_spectrum(smoothed, series).where("bin <= length div 2")
-    distinct = series.by("power").aggregate(spectrum, bin="min(bin)", period="max(period)")
-    # Spark applies the limit within every task, so a split series reaches the window as a few rows per task.
-    ranked = with_columns(distinct, peak_rank=f"row_number() {series.over('-power')}").where(f"peak_rank <= {peaks}")
-    return ranked.selectExpr(*series.keys, "peak_rank", "bin", "period", "power")

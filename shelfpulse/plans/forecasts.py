@@ -31,7 +31,8 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("series_id", "ds", *predict.COMPONENTS)
 
 
-def _plan_catch_up(points: GroupedRows, inputs: Inputs) -> DataFrame:
+def plan_catch_up(points: GroupedRows, inputs: Inputs) -> DataFrame:
+    """How far each saved model must forecast, given the number of steps that its owner asked for."""
     newest = points.map(lambda rows, series: series.aggregate(rows, last_ds="max(ds)"))
     newest = newest.apply(with_settings, inputs.read("series_settings"), "predict_freq_num")
     models = inputs.read("model_store").selectExpr("series_id", "freq", "train_start", "train_end")
@@ -41,7 +42,7 @@ def _plan_catch_up(points: GroupedRows, inputs: Inputs) -> DataFrame:
 def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every stored model whether its data is too stale to judge, or else how far it must forecast."""
     inputs = Inputs(spark, data_dir)
-    plan = _plan_catch_up(read_points(inputs), inputs)
+    plan = plan_catch_up(read_points(inputs), inputs)
     return plan.selectExpr("series_id", "last_ds", "gap", "status", "periods", "forecast_end")
 
 
@@ -49,7 +50,7 @@ def catch_up_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Extend every stored model's forecast to the newest observation, and list the series that are stale."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     points = read_points(inputs)
-    plan = checkpoint(_plan_catch_up(points, inputs))
+    plan = checkpoint(plan_catch_up(points, inputs))
     store(plan.where("status = 'stale_data'").selectExpr("series_id", "last_ds", "train_end"), f"{folder}/stale_series")
     times = points.map(predict.future_frame, plan)
     forecasts = times.apply(predict.with_forecast, inputs.read("model_store"), inputs.read("holiday_dates"))

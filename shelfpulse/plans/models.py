@@ -25,17 +25,18 @@ def state_table(spark: SparkSession, state_dir: str | None = None, seed: Inputs
     location = f"{output_folder(spark, state_dir)}/model_state"
     table = UpsertTable(spark, location, schemas.MODEL_STATE, newest_by("series_id"))
     if seed:
-        table.upsert(_supplied_state(seed), version=0)
+        table.upsert(supplied_state(seed), version=0)
     return table
 
 
-def _supplied_state(inputs: Inputs) -> DataFrame:
+def supplied_state(inputs: Inputs) -> DataFrame:
+    """The state held by the tags and models among the inputs."""
     return lifecycle.combined_state(inputs.read("model_conf"), inputs.read("model_store"))
 
 
 def model_params_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each metric's tag and tuned parameters as typed values, checked against the saved models."""
-    state = lifecycle.with_restored_params(_supplied_state(Inputs(spark, data_dir)))
+    state = lifecycle.with_restored_params(supplied_state(Inputs(spark, data_dir)))
     typed = state.selectExpr("series_id", "model_tag", "params.*", "status")
     return store(typed, f"{output_folder(spark, out_dir)}/model_params")
 

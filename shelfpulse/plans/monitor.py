@@ -109,8 +109,7 @@ class Monitor:
 
     def _judge(self, rows: DataFrame, series: Groups, models: DataFrame) -> DataFrame:
         """The verdict on the newest of the points that the model has a forecast for."""
-        pairs = predict.with_forecast(rows, series, models, self.inputs.read("holiday_dates"), "freq")
-        pairs = pairs.where(predict.is_forecast_time()).selectExpr(*series.keys, "ds", "y", "yhat")
+        pairs = predict.forecast_pairs(rows, series, models, self.inputs.read("holiday_dates"))
         features = with_features(pairs, series, legacy_scaling=self.options.legacy_scaling)
         if not self.options.owner_settings:
             return density.judge_newest(features, series)
@@ -135,6 +134,13 @@ def anomaly_monitor(
     return Monitor.open(inputs, state_dir or folder, folder, options, seeded).run(read_points(inputs, marks=True))
 
 
+def configured_monitor(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The monitoring run under each owner's settings, with the judged models refitted afterwards."""
+    return anomaly_monitor(spark, data_dir, state_dir, out_dir, MonitorOptions(owner_settings=True, update_models=True))
+
+
 def monitor_cold_start(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the monitor up from nothing: train without each newest point, then judge that point."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)

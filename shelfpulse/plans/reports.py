@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from hashlib import sha256
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ from shelfpulse.sources import schemas
 from shelfpulse.sources.day_table import DayTable
 from shelfpulse.sources.inputs import Inputs, days_of
 
+_DAYS_PER_PASS = 7
 _ON_TIME = "to_date(received_at) <= to_date(dt)"
 
 
@@ -46,11 +49,15 @@ class SearchReports:
         rules: RankRules = DEFAULT_RULES,
         database: str | None = None,
     ) -> SearchReports:
-        """Create whichever table is missing under `out_dir`; with a `database`, in the catalog too."""
+        """Create whichever table is missing under `out_dir`.
+
+        Unless they have a `database` of their own, their names in the catalog end in a digest of the folder.
+        """
         folder = output_folder(spark, out_dir)
 
         def table(name: str, columns: str) -> DayTable:
-            return DayTable(spark, f"{folder}/{name}", columns, database and f"{database}.{name}").create()
+            listed_as = f"{database}.{name}" if database else f"{name}_{sha256(folder.encode()).hexdigest()[:12]}"
+            return DayTable(spark, f"{folder}/{name}", columns, listed_as).create()
 
         ranks, shares = table("query_sku_rank", schemas.RANK_REPORT), table("query_sku_share", schemas.SHARE_REPORT)
         return cls(Inputs(spark, data_dir), ranks, shares, rules)
@@ -63,28 +70,34 @@ class SearchReports:
         log = self.inputs.read_days("search_log", *days).where(condition)
         return checkpoint(exposure.pair_counts(exposure.valid_exposures(log, self.rules.excluded_sort)))
 
-    def publish_ranks(self, day: str, counts: DataFrame, compare_day: str | None = None) -> None:
-        """Replace one day of the rank table. Movement is against the stored `compare_day`, or the day before."""
-        earlier = with_columns(self.ranks.read(compare_day or day_before(day)), dt=text_literal(day))
-        moved = ranking.with_movement(ranking.top_ranks(counts, self.rules), earlier)
-        items, pictures = self.inputs.read_days("item_dim", day), self.inputs.read_days("item_picture", day)
-        report = catalog.with_product_details(moved, items, pictures).selectExpr(*earlier.columns)
-        self.ranks.replace([day], report.orderBy("dt", "query", "query_sku_rank", "sku"))
-
-    def publish_shares(self, days: Sequence[str], counts: DataFrame) -> None:
-        """Replace the given days of the share table."""
-        self.shares.replace(days, ranking.exposure_shares(counts, self.rules))
-
     def publish(self, day: str, compare_day: str | None = None) -> None:
         """Replace one day of both tables from a single scan of the log. The first failure stops the run."""
-        counts = self.counts([day])
-        self.publish_ranks(day, counts, compare_day)
-        self.publish_shares([day], counts)
+        shares = checkpoint(ranking.exposure_shares(self.counts([day]), self.rules))
+        self._publish_ranks(day, self._with_details(ranking.leading_shares(shares, self.rules), [day]), compare_day)
+        self.shares.replace([day], shares.drop("query_expo"))
+
+    def publish_shares(self, days: Sequence[str], condition: str = "true") -> None:
+        """Replace the given days of the share table, from their log rows that meet the condition."""
+        self.shares.replace(days, ranking.exposure_shares(self.counts(days, condition), self.rules).drop("query_expo"))
+
+    def publish_ranks(self, days: Sequence[str]) -> None:
+        """Replace the given days of the rank table, oldest first, as each compares with the one before.
 
-    def backfill_ranks(self, days: Sequence[str]) -> None:
-        """Publish those of `days` that the rank table lacks, oldest first, as each builds on the one before."""
-        for day in sorted(set(days) - set(self.ranks.days())):
-            self.publish_ranks(day, self.counts([day]))
+        Only that comparison needs the order, so several days are ranked and described in one pass.
+        """
+        for batch in batched(sorted(days), _DAYS_PER_PASS):
+            described = checkpoint(self._with_details(ranking.top_ranks(self.counts(batch), self.rules), batch))
+            for day in batch:
+                self._publish_ranks(day, described.where(f"dt = {text_literal(day)}"))
+
+    def _with_details(self, ranks: DataFrame, days: Sequence[str]) -> DataFrame:
+        items, pictures = self.inputs.read_days("item_dim", *days), self.inputs.read_days("item_picture", *days)
+        return catalog.with_product_details(ranks.select(*exposure.PAIR, "query_sku_rank"), items, pictures)
+
+    def _publish_ranks(self, day: str, described: DataFrame, compare_day: str | None = None) -> None:
+        earlier = with_columns(self.ranks.read(compare_day or day_before(day)), dt=text_literal(day))
+        report = ranking.with_movement(described, earlier).selectExpr(*earlier.columns)
+        self.ranks.replace([day], report.orderBy("dt", "query", "query_sku_rank", "sku"))
 
 
 def run_daily(
@@ -94,10 +107,14 @@ def run_daily(
     out_dir: str,
     rules: RankRules = DEFAULT_RULES,
     database: str | None = None,
+    compare_day: str | None = None,
 ) -> None:
-    """The scheduled job: publish both reports for the day before `run_date`. Repeating it is harmless."""
+    """The scheduled job: publish both reports for the day before `run_date`. Repeating it is harmless.
+
+    Ranks are compared with the stored report of `compare_day`, by default the day before the report's.
+    """
     day = day_before(run_date)
-    SearchReports.open(spark, data_dir, out_dir, rules, database).publish(day)
+    SearchReports.open(spark, data_dir, out_dir, rules, database).publish(day, compare_day)
 
 
 def run_backfill(
@@ -115,7 +132,7 @@ def run_backfill(
     """
     reports = SearchReports.open(spark, data_dir, out_dir, rules, database)
     finished = reports.ranks.create(recreate).days()
-    reports.backfill_ranks([day for day in reports.log_days() if day not in finished][:max_days])
+    reports.publish_ranks([day for day in reports.log_days() if day not in finished][:max_days])
     return reports.ranks.read()
 
 
@@ -125,9 +142,8 @@ def sku_rank_report(
     """Publish the latest day's ranking under each busy query, with product details and movement."""
     reports = SearchReports.open(spark, data_dir, out_dir, rules)
     latest = reports.log_days()[-1:]
-    for day in latest:
-        reports.backfill_ranks([day_before(day)])
-        reports.publish_ranks(day, reports.counts([day]))
+    unpublished = {day_before(day) for day in latest} - set(reports.ranks.days())
+    reports.publish_ranks([*unpublished, *latest])
     return reports.ranks.read(*latest)
 
 
@@ -137,7 +153,7 @@ def sku_share_report(
     """Publish the latest day's impressions, mean position, share and rank under every query."""
     reports = SearchReports.open(spark, data_dir, out_dir, rules)
     latest = reports.log_days()[-1:]
-    reports.publish_shares(latest, reports.counts(latest))
+    reports.publish_shares(latest)
     return reports.shares.read(*latest)
 
 
@@ -188,12 +204,12 @@ def share_report_late_rerun(
     """Publish shares from the rows that came on time, redo the days that got late ones, and compare."""
     reports = SearchReports.open(spark, data_dir, out_dir, rules)
     days = reports.log_days()
-    reports.publish_shares(days, reports.counts(days, _ON_TIME))
+    reports.publish_shares(days, _ON_TIME)
     first = reports.shares.read().selectExpr(
         "struct(dt, query, sku) AS pair", "expo_cnt AS first_expo_cnt", "query_rank AS first_rank"
     )
     late_days = days_of(reports.inputs.read("search_log").where(f"NOT ({_ON_TIME})"))
-    reports.publish_shares(late_days, reports.counts(late_days))
+    reports.publish_shares(late_days)
     final = reports.shares.read().selectExpr("struct(dt, query, sku) AS pair", "expo_cnt", "query_rank")
     compared = final.join(first, "pair", "left")
     return compared.selectExpr("pair.*", "expo_cnt", "query_rank", "first_expo_cnt", "first_rank")

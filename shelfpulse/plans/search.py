@@ -11,16 +11,19 @@ from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 
 
-def _exposures(inputs: Inputs) -> DataFrame:
+def read_exposures(inputs: Inputs) -> DataFrame:
+    """The valid impressions of all days."""
     return exposure.valid_exposures(inputs.read("search_log"))
 
 
-def _counts(inputs: Inputs) -> DataFrame:
-    return exposure.pair_counts(_exposures(inputs))
+def read_counts(inputs: Inputs) -> DataFrame:
+    """The counts per query and product of all days."""
+    return exposure.pair_counts(read_exposures(inputs))
 
 
-def _ranks(inputs: Inputs) -> DataFrame:
-    return ranking.top_ranks(checkpoint(_counts(inputs)))
+def read_ranks(inputs: Inputs) -> DataFrame:
+    """The leading products of the busy queries of all days."""
+    return ranking.top_ranks(checkpoint(read_counts(inputs)))
 
 
 def exposure_filter_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,13 +38,13 @@ def exposure_filter_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def exposure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every day's counts per query and product, with the query's total and before any threshold."""
-    counts = group_by_size(checkpoint(_counts(Inputs(spark, data_dir))), "dt", "query")
+    counts = group_by_size(checkpoint(read_counts(Inputs(spark, data_dir))), "dt", "query")
     return store(counts.apply(ranking.with_query_totals), f"{output_folder(spark, out_dir)}/exposure_stats", "dt")
 
 
 def repeated_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how counts and ranks change when a product counts once per page view."""
-    return ranking.page_view_ranks(_exposures(Inputs(spark, data_dir)))
+    return ranking.page_view_ranks(read_exposures(Inputs(spark, data_dir)))
 
 
 def item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,64 +56,64 @@ def item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much exposure goes to products that the snapshots cannot describe or picture."""
     inputs = Inputs(spark, data_dir)
-    return catalog.coverage(_counts(inputs), inputs.read("item_dim"), inputs.read("item_picture"))
+    return catalog.coverage(read_counts(inputs), inputs.read("item_dim"), inputs.read("item_picture"))
 
 
 def brand_exposure_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each brand's daily share of exposure under every busy query."""
     inputs = Inputs(spark, data_dir)
-    return catalog.brand_shares(_counts(inputs), inputs.read("item_dim"))
+    return catalog.brand_shares(read_counts(inputs), inputs.read("item_dim"))
 
 
 def category_exposure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's exposure at every level of the category tree."""
     inputs = Inputs(spark, data_dir)
-    return catalog.category_totals(_counts(inputs), inputs.read("item_dim"))
+    return catalog.category_totals(read_counts(inputs), inputs.read("item_dim"))
 
 
 def shop_rank_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every shop a daily scorecard of where its products rank under busy queries."""
     inputs = Inputs(spark, data_dir)
-    return catalog.shop_scorecard(_ranks(inputs), inputs.read("item_dim"))
+    return catalog.shop_scorecard(read_ranks(inputs), inputs.read("item_dim"))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's ten greatest risers and fallers under every busy query."""
-    return movement.movers(_ranks(Inputs(spark, data_dir)))
+    return movement.movers(read_ranks(Inputs(spark, data_dir)))
 
 
 def rank_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the products that entered, left or moved within each ranking since the day before."""
     inputs = Inputs(spark, data_dir)
-    return movement.churn(_ranks(inputs), inputs.read("search_log"))
+    return movement.churn(read_ranks(inputs), inputs.read("search_log"))
 
 
 def rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how steadily each product holds its rank under a query across all days."""
-    return movement.stability(_ranks(Inputs(spark, data_dir)))
+    return movement.stability(read_ranks(Inputs(spark, data_dir)))
 
 
 def sku_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten queries that give each product most of its exposure."""
-    return ranking.top_queries(_exposures(Inputs(spark, data_dir)))
+    return ranking.top_queries(read_exposures(Inputs(spark, data_dir)))
 
 
 def query_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly each query's daily exposure is concentrated on a few products."""
-    return movement.concentration(_counts(Inputs(spark, data_dir)))
+    return movement.concentration(read_counts(Inputs(spark, data_dir)))
 
 
 def query_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each query's exposure moved between products since the day before."""
-    return movement.share_shift(_counts(Inputs(spark, data_dir)))
+    return movement.share_shift(read_counts(Inputs(spark, data_dir)))
 
 
 def approx_query_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each query's distinct page views and products, per day and overall, from stored sketches."""
-    summaries = sketches.reach_summaries(_exposures(Inputs(spark, data_dir)))
+    summaries = sketches.reach_summaries(read_exposures(Inputs(spark, data_dir)))
     return sketches.reach_estimates(store(summaries, f"{output_folder(spark, out_dir)}/reach_summaries", "dt"))
 
 
 def approx_heavy_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the queries with a thousandth of a day's exposure, in memory of fixed size."""
-    return sketches.heavy_queries(_exposures(Inputs(spark, data_dir)))
+    return sketches.heavy_queries(read_exposures(Inputs(spark, data_dir)))

@@ -1,6 +1,7 @@
 """DuckDB statements of what the jobs in `search` return."""
 
-_CLEAN = r"regexp_full_match(cheat_tag['{}'], ' *[+-]?(0+(\.0*)?|\.0+) *')"
+ZERO = r"' *[+-]?(0+(\.0*)?|\.0+) *'"
+_CLEAN = f"regexp_full_match(cheat_tag['{{}}'], {ZERO})"
 
 EXPOSURES = f"""
     exposures AS (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.functions.columns import named
 from shelfpulse.operators.groups import GroupedRows
 from shelfpulse.operators.series import feed, screening, sensitivity, spectrum
+from shelfpulse.operators.series.peaks import strongest_peaks
 from shelfpulse.operators.series.points import blank_masked, current_points, describe, last_loaded
 from shelfpulse.operators.series.settings import check_settings, with_settings
 from shelfpulse.session import checkpoint, output_folder
@@ -92,8 +93,9 @@ def power_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spectral_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest periods of every metric."""
-    peaks = read_points(Inputs(spark, data_dir)).map(spectrum.smooth).apply(spectrum.strongest_peaks)
-    return peaks.selectExpr("series_id", "peak_rank", "int(bin) AS bin", "period", "power")
+    lists = read_points(Inputs(spark, data_dir)).apply(strongest_peaks)
+    peaks = lists.selectExpr("series_id", "posexplode_outer(peaks) AS (place, peak)").where("peak IS NOT NULL")
+    return peaks.selectExpr("series_id", "place + 1 AS peak_rank", "int(peak.bin) AS bin", "peak.period", "peak.power")
 
 
 def cycle_profile(spark: SparkSession, data_dir: str) -> DataFrame:

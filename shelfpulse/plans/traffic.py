@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.columns import text_literal, with_columns
 from shelfpulse.functions.times import shift_day
+from shelfpulse.operators.forecast.design import SEASONALITIES
 from shelfpulse.operators.forecast.fit import fit_models
 from shelfpulse.operators.forecast.params import ModelParams
 from shelfpulse.operators.forecast.predict import with_forecast
-from shelfpulse.operators.forecast.tuning import tune_models
-from shelfpulse.operators.groups import Groups, WholeGroups
+from shelfpulse.operators.forecast.tuning import GRID, Search, tune_models
+from shelfpulse.operators.groups import GroupedRows, Groups
 from shelfpulse.operators.outliers import density
 from shelfpulse.operators.outliers.features import with_features
 from shelfpulse.operators.search import catalog, exposure, traffic
@@ -20,37 +21,50 @@ from shelfpulse.sources.inputs import Inputs, days_of
 
 _DAILY_WAVES = ModelParams(yearly_seasonality=False, weekly_seasonality=False)
 
+_SCOPE = ("scope", "name")
 
-def _query_traffic(inputs: Inputs) -> tuple[DataFrame, Groups, str]:
-    """The hourly points of every busy query, their layout, and the log's latest day."""
-    log, queries = inputs.read("search_log"), WholeGroups.of(inputs.spark, "query")
+_STATUS = """CASE
+    WHEN route != 'forecast' THEN route
+    WHEN outlier_pred = 1 THEN 'outlier'
+    WHEN outlier_pred = 0 THEN 'normal'
+    ELSE 'insufficient_data' END"""
+
+
+def _query_traffic(inputs: Inputs) -> tuple[GroupedRows, str]:
+    """The hourly points of every busy query, and the log's latest day."""
+    log = inputs.read("search_log")
     days, impressions = days_of(log), with_columns(traffic.with_hour(exposure.valid_exposures(log)), expo_cnt="1")
-    return traffic.hourly_series(impressions, queries, days), queries, max(days, default="")
+    return traffic.hourly_series(impressions, ["query"], days), _latest(days)
 
 
-def _on_day(day: str) -> str:
-    return f"string(to_date(ds)) = {text_literal(day)}"
+def _latest(days: list[str]) -> str:
+    """The last of the days as a SQL literal."""
+    return text_literal(days[-1]) if days else "NULL"
 
 
 def query_traffic_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a busy query's traffic differs unusually from the day before."""
-    points, queries, _ = _query_traffic(Inputs(spark, data_dir))
-    return sensitivity.judge_all(points, queries, cycle_day=1, hindsight=True).drop("pos")
+    points, _ = _query_traffic(Inputs(spark, data_dir))
+    return points.apply(sensitivity.judge_all, cycle_day=1, hindsight=True).drop("pos")
 
 
 def query_traffic_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which busy queries have a regular rhythm in their hourly traffic."""
-    points, queries, _ = _query_traffic(Inputs(spark, data_dir))
-    return screening.cycle_profile(points, queries, total_y="sum(y)")
+    points, _ = _query_traffic(Inputs(spark, data_dir))
+    return points.apply(screening.cycle_profile, total_y="sum(y)")
 
 
 def query_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each busy query's hourly traffic on the latest day from the days before it."""
-    points, queries, latest = _query_traffic(Inputs(spark, data_dir))
-    models = fit_models(points, queries, None, _DAILY_WAVES, trains=f"NOT {_on_day(latest)}")
-    hours = points.where(_on_day(latest))
-    forecasts = with_forecast(hours, queries, models, None).selectExpr("query", "ds", "yhat")
-    return hours.join(forecasts, ["query", "ds"], "left")
+    points, latest = _query_traffic(Inputs(spark, data_dir))
+
+    def forecast(rows: DataFrame, queries: Groups) -> DataFrame:
+        models = fit_models(rows, queries, None, _DAILY_WAVES, trains=f"to_date(ds) < {latest}")
+        hours = rows.where(f"to_date(ds) = {latest}")
+        forecasts = with_forecast(hours, queries, models, None).select("query", "ds", "yhat")
+        return hours.join(forecasts, ["query", "ds"], "left")
+
+    return points.apply(forecast)
 
 
 def search_traffic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,28 +73,14 @@ def search_traffic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     Series are screened with a cycle of one day. Those that pass get a model tuned on the days before
     the latest, and their newest hour is judged against it. Every series has a `status`, the latest
     day's traffic beside the day before and the forecast, and the number of that day's hours that were
-    outliers. One that raises an alert has a row for each of the three products whose share moved most.
+    outliers. One that raises an `alert` has a row for each of the three products whose share moved most.
     """
-    inputs, series = Inputs(spark, data_dir), WholeGroups.of(spark, "scope", "name")
-    days = days_of(inputs.read("search_log"))
-    latest = max(days, default="0001-01-02")
-    sums = _scoped_sums(inputs)
-    points = series.gather(checkpoint(traffic.hourly_series(sums, series, days)))
-    checks = checkpoint(screening.screen(points, series, cycle_day=1))
-    passed = series.attach(points, checks.where("route = 'forecast'").select(*series.keys))
-
-    previous = shift_day(text_literal(latest), -1)
-    volumes = series.aggregate(
-        points, day_expo=f"sum(IF({_on_day(latest)}, y, 0))", before_expo=f"sum(IF(to_date(ds) = {previous}, y, 0))"
-    )
-    verdicts = _judge_day(passed, series, latest, inputs.read("holiday_dates"))
-    status = "IF(route = 'forecast', elt(coalesce(outlier_pred + 1, 3), 'normal', 'outlier', 'insufficient_data'), route)"
-    report = series.attach(series.attach(checks, volumes), verdicts, "left").selectExpr(
-        *series.keys, "ds", f"{status} AS status", "cycle", "y", "yhat", *volumes.columns[2:], "expected_expo", "outlier_hours"
-    )
-    movers = traffic.share_movers(sums.where(f"dt >= {previous}"), series.keys, latest)
-    report = with_columns(report, alert="status IN ('no_cycle', 'trend_anomaly', 'outlier')")
-    return report.join(with_columns(movers, alert="true"), [*series.keys, "alert"], "left")
+    inputs = Inputs(spark, data_dir)
+    days, sums = days_of(inputs.read("search_log")), _scoped_sums(inputs)
+    report = traffic.hourly_series(sums, _SCOPE, days).apply(_monitor_traffic, days, inputs.read("holiday_dates"))
+    movers = traffic.share_movers(sums.where(f"dt >= {shift_day(_latest(days), -1)}"), _SCOPE)
+    explanations = with_columns(movers.where(f"dt = {_latest(days)}").drop("dt"), alert="true")
+    return report.join(explanations, [*_SCOPE, "alert"], "left")
 
 
 def _scoped_sums(inputs: Inputs) -> DataFrame:
@@ -91,14 +91,28 @@ def _scoped_sums(inputs: Inputs) -> DataFrame:
     return sums.selectExpr("dt", "ds", "sku", "expo_cnt", "index_sum", "index_cnt", scopes).where("name IS NOT NULL")
 
 
-def _judge_day(points: DataFrame, series: Groups, day: str, holidays: DataFrame) -> DataFrame:
-    history = with_columns(points.where(f"NOT {_on_day(day)}"), masked="false")
-    pairs = with_forecast(points, series, tune_models(history, series, holidays), holidays)
-    flagged = density.with_outlier_flags(with_features(pairs.select(*series.keys, "ds", "y", "yhat"), series), series)
-    return series.aggregate(
-        flagged.where(_on_day(day)),
+def _supported_search(history_days: int) -> Search:
+    """Only seasonalities that the history shows twice are tried; a longer one would be extrapolated blindly."""
+    too_long = [switch for switch, period, _ in SEASONALITIES if 2 * period > history_days]
+    return Search(tuple(params for params in GRID if not any(getattr(params, switch) for switch in too_long)))
+
+
+def _monitor_traffic(points: DataFrame, series: Groups, days: list[str], holidays: DataFrame) -> DataFrame:
+    age = f"datediff({_latest(days)}, to_date(ds))"
+    checks = checkpoint(screening.screen(points, series, cycle_day=1))
+    passed = series.attach(points, checks.where("route = 'forecast'").select(*series.keys))
+    history = with_columns(passed.where(f"{age} > 0"), masked="false")
+    models = checkpoint(tune_models(history, series, holidays, _supported_search(len(days) - 1)))
+    pairs = with_forecast(points, series, models, holidays).select(*series.keys, "ds", "y", "yhat")
+    verdicts = series.aggregate(
+        density.with_outlier_flags(with_features(pairs, series), series).where(f"{age} = 0"),
         yhat="max_by(yhat, ds)",
         outlier_pred="max_by(outlier_pred, ds)",
         expected_expo="sum(yhat)",
         outlier_hours="sum(outlier_pred)",
     )
+    volumes = series.aggregate(points, day_expo=f"sum(IF({age} = 0, y, 0))", before_expo=f"sum(IF({age} = 1, y, 0))")
+    report = checks.join(volumes, list(series.keys)).join(verdicts, list(series.keys), "left")
+    report = with_columns(report, status=_STATUS, alert=f"{_STATUS} NOT IN ('normal', 'insufficient_data')")
+    traffic_columns = ("day_expo", "before_expo", "expected_expo", "outlier_hours")
+    return report.select(*series.keys, "alert", "status", "cycle", "ds", "y", "yhat", *traffic_columns)

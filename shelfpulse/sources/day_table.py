@@ -23,27 +23,27 @@ class DayTable:
     failed rerun costs nothing, and a job may read one day while it writes another. Replaced folders
     stay on disk for the owner's retention policy to expire.
 
-    With a `name`, the table and its partitions are also kept in the session's catalog for SQL users.
+    The markers alone say what the table holds. For SQL users, they are mirrored in the session's
+    catalog as an external table called `name`.
     """
 
     spark: SparkSession
     location: str
     columns: str
-    name: str | None = None
+    name: str
 
     def create(self, recreate: bool = False) -> DayTable:
         """Create the table if it is missing. With `recreate`, drop it first and start empty."""
         if recreate or not self._markers(_CREATED):
             files.touch(self.spark, f"{self._next_batch()}/{_CREATED}")
-        if self.name and recreate:
+        if recreate:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        if self.name and not self.spark.catalog.tableExists(self.name):
+        if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({self._schema}) USING orc OPTIONS (compression 'snappy') "
                 f"PARTITIONED BY (dt) LOCATION {text_literal(self._root())}"
             )
-            for day, folder in self._partitions().items():
-                self._register(day, folder)
+            self._register(self.days())
         return self
 
     def days(self) -> list[str]:
@@ -60,14 +60,11 @@ class DayTable:
 
     def replace(self, days: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the content of `days`; one without rows becomes empty. Other days stay."""
-        batch = self._next_batch()
+        batch, published = self._next_batch(), self.days()
         rows.write.partitionBy("dt").orc(batch, compression="snappy")
         for day in days:
             files.touch(self.spark, f"{batch}/dt={day}/{_PUBLISHED}")
-        if self.name:
-            partitions = self._partitions()
-            for day in days:
-                self._register(day, partitions[day])
+        self._register(days, moved=published)
 
     @property
     def _schema(self) -> str:
@@ -89,7 +86,11 @@ class DayTable:
         folders = [marker.rpartition("/")[0] for marker in self._markers(f"dt=*/{_PUBLISHED}") if marker > created]
         return {folder.rpartition("=")[2]: folder for folder in folders}
 
-    def _register(self, day: str, folder: str) -> None:
-        partition, location = f"PARTITION (dt = {text_literal(day)})", f"LOCATION {text_literal(folder)}"
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} {location}")
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
+    def _register(self, days: Sequence[str], moved: Sequence[str] = ()) -> None:
+        """Point the catalog at the folders of `days`. Those among `moved` may have had another one."""
+        folders = self._partitions()
+        places = {day: (f"PARTITION (dt = '{day}')", f"LOCATION {text_literal(folders[day])}") for day in days}
+        if places:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(' '.join, places.values()))}")
+        for day in places.keys() & moved:
+            self.spark.sql(f"ALTER TABLE {self.name} {' SET '.join(places[day])}")

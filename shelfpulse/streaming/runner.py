@@ -15,6 +15,9 @@ from shelfpulse.sources.schemas import INPUT_TABLES
 
 CATCH_UP_BATCHES = 3
 
+# Files this small let a batch use many tasks.
+_MAX_FILE_ROWS = 100_000
+
 
 class LiveTable(Protocol):
     """A table in one folder that takes in batches of the input table `source`, of which it needs `columns`."""
@@ -62,6 +65,6 @@ def _as_batches(inputs: Inputs, kind: type[LiveTable], folder: str) -> tuple[str
     rows, inbox = inputs.read(kind.source), inputs.path(kind.source)
     if len(rows.inputFiles()) < CATCH_UP_BATCHES:
         inbox = f"{folder}/inbox"
-        writer = rows.select(*kind.columns).write.option("maxRecordsPerFile", ceil(rows.count() / CATCH_UP_BATCHES))
-        writer.mode("ignore").parquet(inbox)
+        file_rows = min(ceil(rows.count() / CATCH_UP_BATCHES), _MAX_FILE_ROWS)
+        rows.select(*kind.columns).write.option("maxRecordsPerFile", file_rows).mode("ignore").parquet(inbox)
     return inbox, inputs.spark.read.schema(rows.schema).parquet(inbox).inputFiles()

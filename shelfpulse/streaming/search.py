@@ -53,15 +53,14 @@ class LiveRanks:
         self.ranks = UpsertTable(inputs.spark, f"{folder}/ranks", schema, newest_by("dt", "query"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace the touched rankings whole, so that pairs can drop out, and the next day's, which compare with them."""
+        """Replace the touched rankings whole, so that pairs can drop out, and those that compare with them."""
         touched = checkpoint(self.shares.add(batch, batch_id).select("dt", "query").distinct())
 
         def around(*shifts: int) -> DataFrame:
             return with_columns(touched, dt=f"explode(array({', '.join(shift_day('dt', days) for days in shifts)}))")
 
         sums = self.shares.sums.read(lambda rows: _on_days_of(rows, around(-1, 0, 1), ["dt", "query"]))
-        ranks = ranking.top_ranks(checkpoint(exposure.counts_from_sums(sums))).select(*PAIR, "query_sku_rank")
-        moved = ranking.with_movement(ranks, with_columns(ranks, dt=shift_day("dt", 1)))
+        moved = ranking.with_daily_movement(ranking.top_ranks(checkpoint(exposure.counts_from_sums(sums))))
         self.ranks.upsert(moved.join(around(0, 1), ["dt", "query"], "left_semi"), batch_id)
 
     def read(self) -> DataFrame:
@@ -98,15 +97,10 @@ class LiveFirstExposures:
         self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", f"{_PAIR_SCHEMA}, pvid STRING", lambda rows: rows)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        showings = checkpoint(exposure.valid_exposures(batch).groupBy(*PAIR, "pvid").count())
-        earlier = self.passed.read(lambda rows: rows.where(rows["dt"].isin(days_of(showings))))
-        # As a field of a struct, a null product matches itself.
-        product = {"product": "struct(sku)"}
-        new = with_columns(showings, **product).join(
-            with_columns(earlier, **product), ["dt", "query", "pvid", "product"], "left_anti"
-        )
-        copies = with_columns(new, copy="explode(sequence(1L, IF(pvid IS NULL, count, 1)))")
-        self.passed.upsert(copies.select(*PAIR, "pvid"), batch_id)
+        showings = exposure.valid_exposures(batch).select(*PAIR, "pvid")
+        earlier = self.passed.read(lambda rows: rows.where(rows["dt"].isin(days_of(batch))))
+        new = showings.where("pvid IS NOT NULL").subtract(earlier.where("pvid IS NOT NULL"))
+        self.passed.upsert(new.unionByName(showings.where("pvid IS NULL")), batch_id)
 
     def read(self) -> DataFrame:
         return self.passed.read()

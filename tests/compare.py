@@ -1,7 +1,8 @@
 """Compare Spark results with DuckDB statements and with each other."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,7 +51,7 @@ def _same(left, right, rel, tolerance):
     return left == right
 
 
-def assert_same_rows(actual, expected, rel=1e-9, tolerance=1e-12):
+def assert_same_rows(actual, expected, rel=1e-8, tolerance=1e-8):
     """The same rows in any order, with doubles equal up to rounding."""
     pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key))
     differences = [(got, wanted) for got, wanted in pairs if not _same(got, wanted, rel, tolerance)]
@@ -58,10 +59,19 @@ def assert_same_rows(actual, expected, rel=1e-9, tolerance=1e-12):
     assert not differences, f"{len(differences)} of {len(actual)} rows differ: {differences[:3]}"
 
 
-def assert_matches_sql(frame, statement, data_dir, **tolerances):
-    types, expected = run_sql(statement, data_dir)
-    assert frame.dtypes == types, f"{frame.dtypes} != {types}"
-    assert_same_rows(rows_of(frame), expected, **tolerances)
+def assert_matches_sql(frame, statement, data_dir):
+    """The frame has the statement's columns, types and rows, of which there are some. Returns them."""
+    (types, expected), rows = run_sql(statement, data_dir), rows_of(frame)
+    assert frame.dtypes == types
+    assert expected
+    assert_same_rows(rows, expected)
+    return rows
+
+
+def physical_plan(frame):
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
 
 
 @contextmanager

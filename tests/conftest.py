@@ -3,13 +3,19 @@ import os
 import pytest
 
 from shelfpulse.session import build_session
+from tests import tables
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with clock changes, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
@@ -21,6 +27,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    """The sample tables, at the smallest scale with series enough to measure accuracy."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """Small tables with a row for every edge of every rule."""
+    return tables.write(tmp_path_factory.mktemp("odd"), **tables.odd_search_tables(), **tables.odd_metric_tables())
+
+
+@pytest.fixture
+def make_tables(spark, tmp_path_factory):
+    """Writes the given rows as a folder of input tables, the others being empty."""
+    return lambda **rows: tables.write(tmp_path_factory.mktemp("tables"), **rows)
