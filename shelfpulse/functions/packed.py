@@ -1,7 +1,7 @@
 """NumPy functions over rows that each pack a block of points into arrays.
 
-Packing with `collect_list` keeps the table's partitioning, which a grouped pandas function would
-lose, and sends many short series to Python in one Arrow batch.
+Unlike a grouped pandas function, packing can share one aggregation with built-in aggregates, lets a
+packed block be stored or joined like any row, and sends many short series to Python in one Arrow batch.
 """
 
 from __future__ import annotations

@@ -23,8 +23,7 @@ def block_moments(frame, block):
     """The block's share of the sums that `solver` works from, flattened."""
     trains = block.points.trains
     time, begins = _fit_time(frame, block.points.micros[trains]), np.append(0, _fit_time(frame, frame.knots))
-    scaled = block.points.y[trains] / frame.y_scale
-    terms = np.column_stack([np.ones(len(time)), _features(frame, block, trains), scaled])
+    terms = _terms(frame, block, trains)
     edges = np.append(np.searchsorted(time, begins), len(time)).tolist()
     powers = (time - np.repeat(begins, np.diff(edges))) ** np.arange(3)[:, None, None]
     moments = np.empty((len(begins), 3, terms.shape[1], terms.shape[1]))
@@ -66,7 +65,7 @@ def block_errors(frame, block, candidates, fits):
     time, knots = _fit_time(frame, block.points.micros[scored]), _fit_time(frame, frame.knots)
     fits = fits.reshape(len(candidates.seasonality_mode), -1).T
     trend = np.column_stack([np.maximum(time[:, None] - knots, 0), np.ones(len(time)), time]) @ fits[: len(knots) + 2]
-    effects = _features(frame, block, scored) @ fits[len(knots) + 2 : -1]
+    effects = _terms(frame, block, scored)[:, 1:-1] @ fits[len(knots) + 2 : -1]
     forecast = frame.y_scale * (trend + effects * np.where(candidates.seasonality_mode == "multiplicative", trend, 1))
     return block.points.error_weight[scored] @ np.abs(forecast / block.points.y[scored, None] - 1)
 
@@ -95,14 +94,20 @@ def _fit_time(frame, micros):
     return (micros - frame.first) / (frame.last - frame.first)
 
 
-def _features(frame, block, chosen):
-    """A sine and a cosine per wave, then a 0/1 column per holiday offset, for the chosen points."""
-    periods, harmonics = np.array([(period * MICROS_PER_DAY, harmonic) for _, period, harmonic in _WAVES], np.int64).T
-    angles = 2 * np.pi * harmonics * (block.points.micros[chosen, None] % periods / periods)
-    covered = np.zeros((len(chosen), len(frame.offsets)))
-    entries, columns = np.nonzero(block.holidays.day_offset[:, None] == frame.offsets)
-    covered[np.searchsorted(block.points.pos, block.holidays.pos[entries]), columns] = 1
-    return np.hstack([np.dstack([np.sin(angles), np.cos(angles)]).reshape(-1, 2 * len(_WAVES)), covered[chosen]])
+def _terms(frame, block, chosen):
+    """For the chosen points: 1, a sine and a cosine per wave, a 0/1 column per holiday offset, and the scaled y."""
+    points, holiday_start = block.points, 1 + 2 * len(_WAVES)
+    terms = np.zeros((len(chosen), holiday_start + len(frame.offsets) + 1))
+    terms[:, 0], terms[:, -1], column = 1, points.y / frame.y_scale, 1
+    for _, period_days, order in SEASONALITIES:
+        period = round(period_days * MICROS_PER_DAY)
+        # Each power of the first harmonic on the unit circle is the next one.
+        harmonics = np.vander(np.exp(2j * np.pi * (points.micros % period / period)), order + 1, increasing=True)[:, 1:]
+        waves, column = terms[:, column : column + 2 * order], column + 2 * order
+        waves[:, 0::2], waves[:, 1::2] = harmonics.imag, harmonics.real
+    entries, offsets = np.nonzero(block.holidays.day_offset[:, None] == frame.offsets)
+    terms[np.searchsorted(points.pos, block.holidays.pos[entries]), holiday_start + offsets] = 1
+    return terms if chosen.all() else terms[chosen]
 
 
 def _starting_point(frame, model, fallback):

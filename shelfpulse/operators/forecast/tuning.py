@@ -61,10 +61,11 @@ def backtest_blocks(points: DataFrame, series: Groups, holidays: DataFrame | Non
 
 
 def _scores(blocks: DataFrame, series: Groups) -> DataFrame:
+    """Errors are rounded so that candidates which give the same model tie, and the earliest wins."""
     errors = series.by("weight", "ordinal", "params").aggregate(
         candidate_errors(blocks, _folds(series)),
-        train_mape="sum(IF(holdout, 0, error))",
-        holdout_mape="sum(IF(holdout, error, 0))",
+        train_mape="round(sum(IF(holdout, 0, error)), 11)",
+        holdout_mape="round(sum(IF(holdout, error, 0)), 11)",
     )
     return with_score(errors)
 
@@ -116,7 +117,9 @@ def search_scales(blocks: DataFrame, series: Groups, search: Search = FULL_SEARC
     return walk_scales(winners, series, lambda candidates: _scores(series.attach(blocks, candidates), series), search)
 
 
-def tune_models(points: DataFrame, series: Groups, holidays: DataFrame | None, search: Search = FULL_SEARCH) -> DataFrame:
+def tune_models(
+    points: DataFrame, series: Groups, holidays: DataFrame | None, search: Search = FULL_SEARCH
+) -> DataFrame:
     """The model with the best `score` for every usable series, and the number of `trials` it took."""
     blocks = series.gather(checkpoint(backtest_blocks(points, series, holidays)))
     best = series.aggregate(

@@ -305,10 +305,11 @@ class GroupedRows:
         return self.map(lambda rows, groups: groups.gather(checkpoint(rows)))
 
 
-def group_by_size(rows: DataFrame, *keys: str) -> GroupedRows:
+def group_by_size(rows: DataFrame, *keys: str, shrink: Operator | None = None) -> GroupedRows:
     """Count the rows of every group and set the oversized groups apart.
 
     The count reads only the key columns, and runs now. Checkpoint `rows` first if they are costly.
+    `shrink` is a pre-aggregation to try on the oversized groups; only those that stay so are split.
     """
     spark, limit = rows.sparkSession, max_group_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
@@ -320,8 +321,10 @@ def group_by_size(rows: DataFrame, *keys: str) -> GroupedRows:
     members = checkpoint(sizes.where(f"count > {limit}").drop("count"))
     split = SplitGroups(keys, partitions, block_rows=max(limit // 4, 2), members=members, count=oversized)
     marked = split.attach(rows, with_columns(members, _oversized="true"), "left")
-    ordinary = whole.gather(marked.where("_oversized IS NULL").drop("_oversized"))
-    return GroupedRows(((ordinary, whole), (marked.where("_oversized").drop("_oversized"), split)))
+    ordinary, large = (marked.where(f"_oversized IS {state}").drop("_oversized") for state in ("NULL", "TRUE"))
+    if shrink:
+        return group_by_size(ordinary.unionByName(checkpoint(shrink(large, split))), *keys)
+    return GroupedRows(((whole.gather(ordinary), whole), (large, split)))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -41,9 +41,13 @@ def current_points(
         values["yhat"] = f"{_winning_load('yhat')}.yhat"
     if marks is not None:
         rows = rows.unionByName(marks.selectExpr(*keys, "ds", "true AS masked"), allowMissingColumns=True)
-        values["masked"] = "count(masked) > 0"
-    resolved = group_by_size(rows, *keys).map(lambda part, series: series.by("ds").aggregate(part, **values))
-    return resolved.where("y IS NOT NULL")
+        values["masked"] = "bool_or(masked) IS TRUE"
+
+    def resolve(part: DataFrame, series: Groups) -> DataFrame:
+        return series.by("ds").aggregate(part, **values, loaded_at="max(loaded_at)").where("y IS NOT NULL")
+
+    # A series may be large only because its points were loaded again and again.
+    return group_by_size(rows, *keys, shrink=resolve).map(resolve).map(lambda part, _: part.drop("loaded_at"))
 
 
 def blank_masked(points: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfpulse.functions.columns import column_list, with_columns
 from shelfpulse.session import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.shelfpulse.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 # No table with more rows than this is ever marked for broadcast.
 MAX_BROADCAST_ROWS = 20_000

@@ -39,7 +39,8 @@ def catch_up_of(p: str) -> str:
         FROM points JOIN settings USING (series_id) JOIN model_store m USING (series_id) WHERE pos = n - 1),
     steps AS (
         SELECT series_id, ds, (row_number() OVER (PARTITION BY series_id ORDER BY ds))::INT AS step
-        FROM (SELECT *, train_end + to_days(unnest(range(1, periods * if(freq = 'M', 31, 1) + 1))::INT) AS ds FROM newest)
+        FROM (SELECT *, train_end + to_days(unnest(range(1, periods * if(freq = 'M', 31, 1) + 1))::INT) AS ds
+              FROM newest)
         WHERE freq = 'D' OR ds::DATE = last_day(ds) QUALIFY step <= periods),
     times AS (
         FROM steps UNION ALL
@@ -77,7 +78,8 @@ _ERRORS = f"""{BACKTESTS}, {PLANNED},
     rolled AS (
         SELECT series_id, ds, (epoch_us(ds) - epoch_us(cutoff)) / 86400e6 AS horizon_days, width,
                avg(error) OVER w AS mape
-        FROM (SELECT *, greatest(count(*) OVER (PARTITION BY series_id) // 10, 1) AS width FROM errors WHERE ds > cutoff)
+        FROM (SELECT *, greatest(count(*) OVER (PARTITION BY series_id) // 10, 1) AS width
+              FROM errors WHERE ds > cutoff)
         WINDOW w AS (PARTITION BY series_id ORDER BY ds ROWS width - 1 PRECEDING) QUALIFY count(*) OVER w = width)"""
 
 HOLIDAY_FEATURES = f"WITH {POINTS} SELECT series_id, ds, day_offset, y FROM points JOIN {_CALENDAR} ON day = ds::DATE"

@@ -5,7 +5,8 @@ from shelfpulse.plans.forecasts_sql import BACKTESTS
 _TEXT = "trim(model_params['{0}'], ' ')"
 _SWITCH = f"if({_TEXT} IN ('True', 'False'), {_TEXT} = 'True', NULL) AS {{0}}"
 _NUMBER = f"try_cast({_TEXT} AS DOUBLE)"
-_SCALE = f"if(regexp_full_match({_TEXT}, '[0-9.]+') AND {_NUMBER} > 0 AND isfinite({_NUMBER}), {_NUMBER}, NULL) AS {{0}}"
+_ALLOWED = f"regexp_full_match({_TEXT}, '[0-9.]+') AND {_NUMBER} > 0 AND isfinite({_NUMBER})"
+_SCALE = f"if({_ALLOWED}, {_NUMBER}, NULL) AS {{0}}"
 
 MODEL_PARAMS_RESTORE = f"""
     SELECT * EXCLUDE (stored),

@@ -9,7 +9,8 @@ ANOMALY_MONITOR = f"""
     loaded AS (
         SELECT series_id, gap FROM newest JOIN model_conf USING (series_id) JOIN screened USING (series_id)
         WHERE model_tag <> 'offline' AND route = 'forecast'),
-    pairs AS (SELECT series_id, ds, y, yhat FROM points JOIN forecast USING (series_id, ds) JOIN loaded USING (series_id)),
+    pairs AS (
+        SELECT series_id, ds, y, yhat FROM points JOIN forecast USING (series_id, ds) JOIN loaded USING (series_id)),
     {FEATURES}, {flags_of()}
     SELECT s.* EXCLUDE (route),
            CASE WHEN route <> 'forecast' THEN route WHEN gap IS NULL AND usable THEN 'trained'

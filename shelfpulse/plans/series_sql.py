@@ -23,7 +23,8 @@ def cycles_of(lengths: str) -> str:
         FROM histories WHERE pos < n AND n >= 6 WINDOW w AS (PARTITION BY series_id, n) QUALIFY pos >= 4),
     sums AS (
         SELECT series_id, n, l, bin, level,
-               sum(x * cos(2 * pi() * (bin * pos % l) / l)) ** 2 + sum(x * sin(2 * pi() * (bin * pos % l) / l)) ** 2 AS p
+               sum(x * cos(2 * pi() * (bin * pos % l) / l)) ** 2
+               + sum(x * sin(2 * pi() * (bin * pos % l) / l)) ** 2 AS p
         FROM (SELECT *, unnest(range(1, l // 2 + 2)) AS bin FROM signal) GROUP BY ALL),
     spectrum AS (
         SELECT series_id, n, l, bin::INT AS bin, l / bin AS period, if(p < (1e-9 * l * level) ** 2, 0, p) AS power

@@ -26,7 +26,8 @@ class LiveShares:
     columns = (*_TESTED, "dt", "sku", "list_index")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
-        self.sums = UpsertTable(inputs.spark, f"{folder}/pair_sums", f"{_PAIR_SCHEMA}, {_SUMS_SCHEMA}", summed_by(*PAIR))
+        schema = f"{_PAIR_SCHEMA}, {_SUMS_SCHEMA}"
+        self.sums = UpsertTable(inputs.spark, f"{folder}/pair_sums", schema, summed_by(*PAIR))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.add(batch, batch_id)
@@ -94,7 +95,8 @@ class LiveFirstExposures:
     columns = (*_TESTED, "dt", "sku", "pvid")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
-        self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", f"{_PAIR_SCHEMA}, pvid STRING", lambda rows: rows)
+        schema = f"{_PAIR_SCHEMA}, pvid STRING"
+        self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", schema, merge=lambda rows: rows)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         showings = exposure.valid_exposures(batch).select(*PAIR, "pvid")

@@ -38,6 +38,10 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def frame_of(frame):
+    return frame.toArrow().to_pandas()
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [value for value in row if isinstance(value, float)]
@@ -68,9 +72,9 @@ def assert_matches_sql(frame, statement, data_dir):
     return rows
 
 
-def physical_plan(frame):
+def physical_plan(frame, mode="simple"):
     with redirect_stdout(StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 

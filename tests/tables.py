@@ -138,7 +138,7 @@ def odd_metric_tables():
         WEEKLY: noisy(base, 2),
         SPIKE: noisy(base[:119], 2, seed=1) + [base[119] + 600],
         NO_CYCLE: noisy([1000 + (i - 60) ** 2 / 4 for i in range(120)], 2),
-        TREND_BREAK: noisy([value + 4 * max(i - 359, 0) for i, value in enumerate(base)], 2),
+        TREND_BREAK: noisy([value + 3 * max(i - 359, 0) for i, value in enumerate(base)], 2),
         RATIO: noisy([value * (1.2 if i < 30 else 1) for i, value in enumerate(plans[RATIO])], 0.01),
         FLAT: [0.1] * 40,
         SHORT: noisy(base[:14], 2),
@@ -152,7 +152,8 @@ def odd_metric_tables():
     loads = [row for series_id, series in values.items() for row in points(series_id, series)]
     loads += [point(MONTHLY, ds, 100 + 30 * sin(i * pi / 6) + random.random()) for i, ds in enumerate(month_ends)]
     loads += points(HOURLY, noisy(hours, 1), datetime(2024, 3, 7, 0, 30), HOUR)
-    loads += random.sample(loads, 50) + [point(WEEKLY, START + 5 * DAY, value, LOADED + DAY) for value in (900.0, 950.0)]
+    loads += random.sample(loads, 50)
+    loads += [point(WEEKLY, START + 5 * DAY, value, LOADED + DAY) for value in (900.0, 950.0)]
     loads += [point(WEEKLY, START + 6 * DAY, value, LOADED + DAY) for value in (None, nan, -inf)]
     loads += [point(WEEKLY, START + 7 * DAY, 5000.0, LOADED - DAY), point(WEEKLY, START + 400 * DAY, nan)]
     random.shuffle(loads)
@@ -175,13 +176,12 @@ def odd_metric_tables():
 def _odd_feed():
     times = (" 2023-01-02 ", "2023-01-03 00:00:00", "2024-03-10 02:30:00", "2023-02-29", "2023-01-01 24:00:00")
     times += ("2023-1-1", "2023-01-01T00:00:00", "2023-01-01 00:00:60", "0000-01-01", "2023-01-01\n", "", None)
-    numbers = ("1", " -2.5e3 ", ".5", "5.", "+0", "1,5", "7d", "inf", "1e999", "NaN", " NaN", "nan", "٣", "1\t", "", None)
+    numbers = ("1", " -2.5e3 ", ".5", "5.", "+0", "1,5", "7d", "inf", "1e999")
+    numbers += ("NaN", " NaN", "nan", "٣", "1\t", "", None)
     lines = [(WEEKLY, time, "2000") for time in times] + [(SHORT, "2023-01-04", number) for number in numbers]
     lines += [(None, "bad", "bad"), (UNKNOWN, "2023-01-01", "1"), (FLAT, "2023-01-01", "0.1")]
-    return [
-        {"line_id": i, "series_id": series_id, "ds_text": time, "y_text": number, "loaded_at": LOADED + (i % 3 - 1) * DAY}
-        for i, (series_id, time, number) in enumerate(lines)
-    ]
+    columns = ("line_id", "series_id", "ds_text", "y_text", "loaded_at")
+    return [dict(zip(columns, (i, *line, LOADED + (i % 3 - 1) * DAY))) for i, line in enumerate(lines)]
 
 
 def _odd_holidays():
