@@ -131,23 +131,26 @@ def _damped(gram, diagonal):
 
 def _lasso(gram, target, penalty, x):
     """Minimise `x'Gx/2 - target'x + penalty'|x|` by an active-set search over signs (Lee et al., 2007)."""
-    signs, identity, always = np.sign(x) * (penalty > 0), np.eye(x.shape[1]), penalty == 0
+    found, live = np.empty_like(x), np.arange(len(x))
+    signs, identity = np.sign(x) * (penalty > 0), np.eye(x.shape[1])
     for _ in range(_MAX_PIVOTS):
-        free = always | (signs != 0)
+        free = (penalty == 0) | (signs != 0)
         system = np.where(free[:, :, None] & free[:, None, :], gram, identity)
         goal = np.linalg.solve(system, ((target - penalty * signs) * free)[:, :, None])[:, :, 0]
         flips = goal * signs < 0
         reach = np.divide(x, x - goal, out=np.ones_like(x), where=flips)
         length = reach.min(1, keepdims=True)
         staying = ~flips | (reach > length)
-        x, signs = (x + length * (goal - x)) * staying, signs * staying
+        found[live] = x = (x + length * (goal - x)) * staying
         slope = target - np.matvec(gram, x)
         excess = np.where(free | flips.any(1, keepdims=True), 0, np.abs(slope) - penalty * (1 + 1e-6))
         # Neighbouring changepoints are nearly alike, so only the most promising of a run enters.
         entering = excess > 0
         entering[:, 1:] &= excess[:, 1:] >= excess[:, :-1]
         entering[:, :-1] &= excess[:, :-1] > excess[:, 1:]
-        if not (flips | entering).any():
+        signs, unsettled = signs * staying + entering * np.sign(slope), (flips | entering).any(1)
+        if not unsettled.any():
             break
-        signs += entering * np.sign(slope)
-    return x
+        if not unsettled.all():
+            live, gram, target, penalty, x, signs = (part[unsettled] for part in (live, gram, target, penalty, x, signs))
+    return found

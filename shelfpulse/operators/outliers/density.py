@@ -18,17 +18,18 @@ from shelfpulse.operators.outliers.features import with_radius
 from shelfpulse.operators.series.settings import MIN_SAMPLES
 
 
-def with_density(points: DataFrame, series: Groups, min_samples: int | str = MIN_SAMPLES) -> DataFrame:
+def with_density(points: DataFrame, series: Groups, min_samples: int | str, wanted: str = "true") -> DataFrame:
     """Add `density`, a point's number of neighbours, and `peak_density`, the greatest among them.
 
     Both are exact below `min_samples` and at least that otherwise. Only points in cells short of
     `min_samples` have anything to find out, and a tile is searched by a bounded number of those. So
     every point checks a short list of searchers, and the work is linear however crowded the series.
+    Series that are not `wanted` are not searched, and their points count only themselves.
     """
     rows = series.by(*grid.CELL).with_totals(grid.with_cell(points), _crowd="count(*)")
-    rows = with_columns(rows, _full=f"_crowd >= {min_samples}")
-    rows = grid.with_searched_tiles(rows, searching="NOT _full")
-    searchers = "collect_list(IF(_full, NULL, struct(ds, y1, resid_pow)))"
+    rows = with_columns(rows, _full=f"_crowd >= {min_samples}", _searching=f"_crowd < {min_samples} AND {wanted}")
+    rows = grid.with_searched_tiles(rows, searching="_searching")
+    searchers = "collect_list(IF(_searching, struct(ds, y1, resid_pow), NULL))"
     rows = series.by(*grid.TILE).with_totals(rows, _searchers=searchers)
     found_by = f"array_union(array(ds), filter(_searchers, searcher -> {grid.is_near('searcher')}).ds)"
     rows = rows.where("_home").selectExpr(*points.columns, "_full", f"{found_by} AS _found_by")
@@ -52,9 +53,13 @@ def _report(rows: DataFrame, series: Groups, recipients: str, **aggregates: str)
 
 def with_outlier_flags(points: DataFrame, series: Groups, min_samples: int | str = MIN_SAMPLES) -> DataFrame:
     """Add `is_core`, and `outlier_pred`: 1 for an outlier. `min_samples` is a number or a column name."""
-    rows = with_density(points, series, min_samples)
+    wanted = "true"
+    if isinstance(min_samples, str):
+        # An owner may ask for more neighbours than there are points, and then every point would search.
+        points, wanted = series.with_totals(points, _size="count(*)"), f"_size >= {min_samples}"
+    rows = with_density(points, series, min_samples, wanted)
     rows = with_columns(rows, is_core=f"density >= {min_samples}", outlier_pred=flag(f"peak_density < {min_samples}"))
-    return rows.drop("density", "peak_density")
+    return rows.drop("density", "peak_density", "_size")
 
 
 def judge_newest(points: DataFrame, series: Groups, min_samples: int | str = MIN_SAMPLES) -> DataFrame:

@@ -76,7 +76,7 @@ def brand_shares(counts: DataFrame, items: DataFrame, rules: RankRules = DEFAULT
     brands = on_sale(items, "brand_code").groupBy(*PRODUCT).agg(*named(brand_code="min(brand_code)"))
     branded = salted_join(counts.drop("sku_avg_index"), [brands], PRODUCT, "left")
     totals = branded.groupBy("dt", "query", "brand_code").agg(*named(expo_cnt="sum(expo_cnt)", n_skus="count(sku)"))
-    ranked = group_by_size(checkpoint(totals), "dt", "query").apply(shares)
+    ranked = group_by_size(checkpoint(totals), "query", "dt").apply(shares)
     return ranked.selectExpr(
         "dt", "query", "brand_code", "expo_cnt", "n_skus", "expo_cnt / query_expo AS brand_share", "brand_rank"
     )

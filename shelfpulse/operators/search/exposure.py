@@ -75,7 +75,7 @@ def page_view_counts(exposures: DataFrame) -> DataFrame:
     view cannot be told to be repeats, so they all count.
     """
     first = "min(struct(request_time IS NULL, request_time, list_index IS NULL, list_index))"
-    views = exposure_sums(exposures, (*PAIR, "pvid"), first_index=f"{first}.list_index")
+    views = exposure_sums(exposures, ("pvid", *PAIR), first_index=f"{first}.list_index")
     return views.groupBy(*PAIR).agg(
         *named(
             expo_cnt="sum(expo_cnt)",

@@ -35,7 +35,7 @@ def movers(ranks: DataFrame, places: int = 10) -> DataFrame:
         .where("now != before")
         .selectExpr("*", "before - now AS rank_change", "IF(before > now, 'up', 'down') AS direction")
     )
-    place = "row_number() OVER (PARTITION BY dt, query, direction ORDER BY abs(rank_change) DESC, now, sku)"
+    place = "row_number() OVER (PARTITION BY query, dt, direction ORDER BY abs(rank_change) DESC, now, sku)"
     leading = with_columns(moved, place=place).where(f"place <= {places}")
     return leading.selectExpr(
         "dt", "query", "direction", "place", "sku", "now AS query_sku_rank", "before AS before_rank", "rank_change"
@@ -82,12 +82,12 @@ def concentration(counts: DataFrame) -> DataFrame:
     than sqrt(2n) tiers, however many products it shows.
     """
     tiers = counts.groupBy("dt", "query", "expo_cnt").agg(*named(skus="count(*)", expo="sum(expo_cnt)"))
-    so_far = "OVER (PARTITION BY dt, query ORDER BY expo_cnt DESC)"
+    so_far = "OVER (PARTITION BY query, dt ORDER BY expo_cnt DESC)"
     tiers = with_columns(
         tiers,
         skus_above=f"sum(skus) {so_far} - skus",
         expo_above=f"sum(expo) {so_far} - expo",
-        query_expo="sum(expo) OVER (PARTITION BY dt, query)",
+        query_expo="sum(expo) OVER (PARTITION BY query, dt)",
     )
     short_of_half = "greatest((query_expo + 1) div 2 - expo_above, 0)"
     return tiers.groupBy("dt", "query", "query_expo").agg(
@@ -108,8 +108,8 @@ def share_shift(counts: DataFrame) -> DataFrame:
     both_days = beside_previous_day(counts, ["query", "sku"], "expo_cnt").fillna(0, ["now", "before"])
     tiers = with_columns(
         both_days.groupBy("dt", "query", "now", "before").agg(*named(skus="count(*)")),
-        query_expo="sum(now * skus) OVER (PARTITION BY dt, query)",
-        before_expo="sum(before * skus) OVER (PARTITION BY dt, query)",
+        query_expo="sum(now * skus) OVER (PARTITION BY query, dt)",
+        before_expo="sum(before * skus) OVER (PARTITION BY query, dt)",
     ).where("query_expo > 0 AND before_expo > 0")
     return tiers.groupBy("dt", "query", "query_expo", "before_expo").agg(
         *named(

@@ -50,7 +50,7 @@ def top_ranks(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:
     """
     ranked = with_columns(
         counts.where(f"expo_cnt > {rules.min_sku_expo}"),
-        query_sku_rank=f"rank() OVER (PARTITION BY dt, query ORDER BY {', '.join(BY_EXPOSURE)})",
+        query_sku_rank=f"rank() OVER (PARTITION BY query, dt ORDER BY {', '.join(BY_EXPOSURE)})",
     )
     leading = ranked.where(f"query_sku_rank <= {rules.top_n}")
     return leading.join(busy_queries(counts, rules), ["dt", "query"], "left_semi")
@@ -85,7 +85,7 @@ def exposure_shares(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> Data
         listed = with_query_totals(rows, queries).where(f"expo_cnt > {rules.min_sku_expo}")
         return queries.with_rank(listed, "query_rank", BY_EXPOSURE)
 
-    ranked = group_by_size(counts, "dt", "query").apply(shares)
+    ranked = group_by_size(counts, "query", "dt").apply(shares)
     ratio = "expo_cnt / query_expo AS query_expo_ratio"
     return ranked.selectExpr(*PAIR, "expo_cnt", "sku_avg_index", ratio, "query_rank", "query_expo")
 
@@ -104,7 +104,7 @@ def page_view_ranks(exposures: DataFrame, rules: RankRules = DEFAULT_RULES) -> D
         return queries.with_rank(ranked, "first_rank", ["-first_cnt", "first_avg_index"])
 
     listed = checkpoint(page_view_counts(exposures).where(f"expo_cnt > {rules.min_sku_expo}"))
-    ranks = group_by_size(listed, "dt", "query").apply(both_ranks)
+    ranks = group_by_size(listed, "query", "dt").apply(both_ranks)
     return ranks.selectExpr(*PAIR, "expo_cnt", "first_cnt", "first_avg_index", "query_rank", "first_rank")
 
 

@@ -47,7 +47,7 @@ def share_movers(sums: DataFrame, keys: Sequence[str], places: int = 3) -> DataF
 
     totals = named(**{column: f"sum({column})" for column in ("expo_cnt", "index_sum", "index_cnt")})
     counts = with_columns(sums.groupBy("dt", *keys, "sku").agg(*totals), sku_avg_index=MEAN_INDEX)
-    ranked = group_by_size(checkpoint(counts), "dt", *keys).apply(standings).where("sku IS NOT NULL")
+    ranked = group_by_size(checkpoint(counts), *keys, "dt").apply(standings).where("sku IS NOT NULL")
     steps = beside_previous_day(ranked, [*keys, "sku"], "struct(expo_cnt / query_expo AS share, sku_rank)")
     moves = steps.selectExpr(
         "dt",

@@ -38,7 +38,7 @@ def exposure_filter_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def exposure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every day's counts per query and product, with the query's total and before any threshold."""
-    counts = group_by_size(checkpoint(read_counts(Inputs(spark, data_dir))), "dt", "query")
+    counts = group_by_size(checkpoint(read_counts(Inputs(spark, data_dir))), "query", "dt")
     return store(counts.apply(ranking.with_query_totals), f"{output_folder(spark, out_dir)}/exposure_stats", "dt")
 
 

@@ -21,7 +21,7 @@ class DayTable:
     Every write goes to a new folder, `batch=<n>/dt=<day>`, and a marker then makes that folder the
     day's partition. Readers therefore see a day's old rows or its new ones but never a part, a
     failed rerun costs nothing, and a job may read one day while it writes another. Replaced folders
-    stay on disk for the owner's retention policy to expire.
+    stay on disk; see `superseded`.
 
     The markers alone say what the table holds. For SQL users, they are mirrored in the session's
     catalog as an external table called `name`.
@@ -66,6 +66,10 @@ class DayTable:
             files.touch(self.spark, f"{batch}/dt={day}/{_PUBLISHED}")
         self._register(days, moved=published)
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced and dropped days, for the owner's retention policy to expire."""
+        return sorted(set(self._published()) - set(self._partitions().values()))
+
     @property
     def _schema(self) -> str:
         return f"{self.columns}, dt STRING COMMENT 'Report day, yyyy-MM-dd'"
@@ -80,11 +84,13 @@ class DayTable:
         taken = [int(path.rpartition("=")[2]) for path in files.find(self.spark, f"{self.location}/batch=*")]
         return f"{self.location}/batch={max(taken, default=0) + 1:08d}"
 
+    def _published(self) -> list[str]:
+        return [marker.rpartition("/")[0] for marker in self._markers(f"dt=*/{_PUBLISHED}")]
+
     def _partitions(self) -> dict[str, str]:
         """Each day's newest published folder since the table was last created."""
         created = max(self._markers(_CREATED), default="")
-        folders = [marker.rpartition("/")[0] for marker in self._markers(f"dt=*/{_PUBLISHED}") if marker > created]
-        return {folder.rpartition("=")[2]: folder for folder in folders}
+        return {folder.rpartition("=")[2]: folder for folder in self._published() if folder > created}
 
     def _register(self, days: Sequence[str], moved: Sequence[str] = ()) -> None:
         """Point the catalog at the folders of `days`. Those among `moved` may have had another one."""

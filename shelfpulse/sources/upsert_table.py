@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.columns import column_list, named, with_columns
 from shelfpulse.sources import files
 
-VERSION = "_version"
+_VERSION = "_version"
 _COMMITTED = "_COMMITTED"
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -21,8 +22,8 @@ def newest_by(*keys: str) -> Merge:
     """A key's newest rows replace all of its older ones."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        newest = f"max({VERSION}) OVER (PARTITION BY {column_list(keys)})"
-        return with_columns(rows, _newest=newest).where(f"{VERSION} = _newest").drop("_newest")
+        newest = f"max({_VERSION}) OVER (PARTITION BY {column_list(keys)})"
+        return with_columns(rows, _newest=newest).where(f"{_VERSION} = _newest").drop("_newest")
 
     return merge
 
@@ -31,30 +32,38 @@ def summed_by(*keys: str) -> Merge:
     """A key's rows add up, column by column."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in rows.columns if name not in (*keys, VERSION)}
+        sums = {name: f"sum({name})" for name in rows.columns if name not in (*keys, _VERSION)}
         return rows.groupBy(*keys).agg(*named(**sums))
 
     return merge
 
 
+class _Folder(NamedTuple):
+    """The merged changes of the versions from `first` to `last`."""
+
+    path: str
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Numbered folders of changed rows, which `merge` resolves on reading. It has a single writer.
 
-    A folder counts once its marker exists, so a stopped write leaves the earlier table intact. After
-    `max_changes` upserts the merged table is written out in full, and readers start from that copy.
-    Older folders stay on disk for the owner's retention policy to expire.
+    A folder counts once its marker exists, so a stopped write leaves the earlier table intact. Every
+    `fan_in` folders of equal span are merged into one, so that readers open few and no row is rewritten
+    more than a logarithmic number of times. Folders that were merged stay on disk; see `superseded`.
     """
 
     spark: SparkSession
     location: str
     schema: str
     merge: Merge
-    max_changes: int = 64
+    fan_in: int = 16
 
     def version(self) -> int:
         """The number of the newest upsert; -1 for a table that has none."""
-        return max(map(_version_of, self._folders()), default=-1)
+        return max((folder.last for folder in self._committed()), default=-1)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply `changes`, which are merged among themselves, and return them as stored.
@@ -65,37 +74,49 @@ class UpsertTable:
         newest = self.version()
         version = newest + 1 if version is None else version
         if version > newest:
-            self._commit(changes, version, "changes")
-            if len(self._folders()) > self.max_changes:
-                self._commit(self.read(), version, "full")
-        return self._scan(self._committed(f"{version:012d}-changes-*")).drop(VERSION)
+            self._commit(changes, version, version)
+            self._compact(version)
+        stored = [folder for folder in self._committed() if folder.first == folder.last == version]
+        return self._merged(stored)
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The merged table. `only` selects rows by key before the merge, so that the rest is not shuffled."""
-        folders = self._folders()
-        stored = self._scan(folders)
+        return self._merged(self._current(), only)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for the owner's retention policy to expire."""
+        current, newest = self._current(), self.version()
+        return [folder.path for folder in self._committed() if folder not in current and folder.last < newest]
+
+    def _merged(self, folders: list[_Folder], only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        stored = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").parquet(*(each.path for each in folders))
         rows = only(stored) if only else stored
         merged = self.merge(rows) if len(folders) > 1 else rows
-        return merged.selectExpr(*(name for name in stored.columns if name != VERSION))
+        return merged.selectExpr(*stored.columns[:-1])
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.location}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        with_columns(rows, **{VERSION: f"{version}L"}).write.parquet(folder)
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        folder = f"{self.location}/{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}"
+        with_columns(rows, **{_VERSION: f"{last}L"}).write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
 
-    def _committed(self, pattern: str) -> list[str]:
-        markers = files.find(self.spark, f"{self.location}/{pattern}/{_COMMITTED}")
-        return [marker.rpartition("/")[0] for marker in markers]
-
-    def _folders(self) -> list[str]:
-        """The newest full copy, if there is one, and the changes after it."""
-        folders = self._committed("*")
-        full = [place for place, folder in enumerate(folders) if "-full-" in folder.rpartition("/")[2]]
-        return folders[max(full, default=0) :]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {VERSION} BIGINT").parquet(*folders)
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[0])
+    def _compact(self, version: int) -> None:
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            folders = [folder for folder in self._current() if folder.first > version - span]
+            rows = self._merged(folders)
+            # In order of the leading columns, so that a filter on those skips most files.
+            self._commit(rows.orderBy(rows.columns[:2]), folders[0].first, version)
+
+    def _committed(self) -> list[_Folder]:
+        paths = (marker.rpartition("/")[0] for marker in files.find(self.spark, f"{self.location}/*/{_COMMITTED}"))
+        return [_Folder(path, *map(int, path.rpartition("/")[2].split("-")[:2])) for path in paths]
+
+    def _current(self) -> list[_Folder]:
+        """The folders that no wider one covers, oldest first."""
+        current = []
+        for folder in sorted(self._committed(), key=lambda each: (each.first, -each.last)):
+            if not current or folder.first > current[-1].last:
+                current.append(folder)
+        return current

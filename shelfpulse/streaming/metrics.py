@@ -13,12 +13,12 @@ from shelfpulse.session import checkpoint
 from shelfpulse.sources import schemas
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by
-from shelfpulse.streaming.runner import catch_up
+from shelfpulse.streaming.runner import LiveTable, catch_up
 
 _COLUMNS = ("series_id", "ds", "y", "loaded_at")
 
 
-class LiveSensitivity:
+class LiveSensitivity(LiveTable):
     """Every metric's sensitivity verdict. A correction can change any step, so a touched series is judged afresh."""
 
     source = "metric_points"
@@ -40,7 +40,7 @@ class LiveSensitivity:
         return self.verdicts.read()
 
 
-class LiveResiduals:
+class LiveResiduals(LiveTable):
     """The forecast error of every point that is newer than its series' stored model."""
 
     source = "metric_points"

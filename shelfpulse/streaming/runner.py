@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from math import ceil
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,17 +19,26 @@ CATCH_UP_BATCHES = 3
 _MAX_FILE_ROWS = 100_000
 
 
-class LiveTable(Protocol):
-    """A table in one folder that takes in batches of the input table `source`, of which it needs `columns`."""
+class LiveTable(ABC):
+    """A table that follows the input table `source`, of which it needs `columns`.
+
+    It is opened with the `Inputs` and the folder that it lives in.
+    """
 
     source: str
     columns: Sequence[str]
 
-    def __init__(self, inputs: Inputs, folder: str) -> None: ...
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the work. It runs on the stream, so that filters reach the scan."""
+        return stream
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None: ...
+    @abstractmethod
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of prepared rows. The same batch may come again after a failure."""
 
-    def read(self) -> DataFrame: ...
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""
 
 
 def follow(
@@ -42,7 +51,8 @@ def follow(
     """
     # By default the source skips files that are a week older than the newest it has seen.
     reader = inputs.spark.readStream.schema(INPUT_TABLES[kind.source]).options(**{"maxFileAge": "36500d"} | options)
-    writer = reader.parquet(inbox).select(*kind.columns).writeStream.foreachBatch(kind(inputs, folder).absorb)
+    table = kind(inputs, folder)
+    writer = table.prepare(reader.parquet(inbox).select(*kind.columns)).writeStream.foreachBatch(table.absorb)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 

@@ -12,17 +12,25 @@ from shelfpulse.operators.search.exposure import MEAN_INDEX, PAIR
 from shelfpulse.session import checkpoint
 from shelfpulse.sources.inputs import Inputs, days_of
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by, summed_by
-from shelfpulse.streaming.runner import catch_up
+from shelfpulse.streaming.runner import LiveTable, catch_up
 
 _TESTED = ("dim_type", "source_code", "cheat_tag", "key_word", "true_expo", "sort_type")
 _PAIR_SCHEMA = "dt STRING, query STRING, sku STRING"
 _SUMS_SCHEMA = "expo_cnt BIGINT, index_sum BIGINT, index_cnt BIGINT"
 
 
-class LiveShares:
-    """The impressions per day, query and product. Shares are worked out on reading, as one row changes them all."""
+class _LiveExposures(LiveTable):
+    """Follows the valid impressions of the log."""
 
     source = "search_log"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return exposure.valid_exposures(stream).drop(*_TESTED)
+
+
+class LiveShares(_LiveExposures):
+    """The impressions per day, query and product. Shares are worked out on reading, as one row changes them all."""
+
     columns = (*_TESTED, "dt", "sku", "list_index")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
@@ -34,18 +42,17 @@ class LiveShares:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch to the sums, and return what it added."""
-        return self.sums.upsert(exposure.exposure_sums(exposure.valid_exposures(batch)), batch_id)
+        return self.sums.upsert(exposure.exposure_sums(batch), batch_id)
 
     def read(self) -> DataFrame:
-        counts = group_by_size(checkpoint(exposure.counts_from_sums(self.sums.read())), "dt", "query")
+        counts = group_by_size(checkpoint(exposure.counts_from_sums(self.sums.read())), "query", "dt")
         listed = counts.apply(ranking.with_query_totals).where(f"expo_cnt > {ranking.DEFAULT_RULES.min_sku_expo}")
         return with_columns(listed, query_expo_ratio="expo_cnt / query_expo").drop("query_expo")
 
 
-class LiveRanks:
+class LiveRanks(_LiveExposures):
     """Each busy query's ranking and its movement. A batch redoes only the queries that it touches."""
 
-    source = LiveShares.source
     columns = LiveShares.columns
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
@@ -68,10 +75,9 @@ class LiveRanks:
         return self.ranks.read()
 
 
-class LiveTraffic:
+class LiveTraffic(_LiveExposures):
     """The impressions per query and clock hour, with their mean position and how many came over an hour late."""
 
-    source = "search_log"
     columns = (*_TESTED, "request_time", "received_at", "list_index")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
@@ -79,8 +85,7 @@ class LiveTraffic:
         self.sums = UpsertTable(inputs.spark, f"{folder}/hourly_sums", schema, summed_by("query", "hour_start"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        timed = exposure.valid_exposures(batch.where("request_time IS NOT NULL"))
-        hours = with_columns(timed, hour_start=hour_start("request_time"))
+        hours = with_columns(batch.where("request_time IS NOT NULL"), hour_start=hour_start("request_time"))
         late = "count_if(received_at - request_time > INTERVAL 1 HOUR)"
         self.sums.upsert(exposure.exposure_sums(hours, ["query", "hour_start"], late_cnt=late), batch_id)
 
@@ -88,10 +93,9 @@ class LiveTraffic:
         return self.sums.read().selectExpr("query", "hour_start", "expo_cnt", f"{MEAN_INDEX} AS avg_index", "late_cnt")
 
 
-class LiveFirstExposures:
+class LiveFirstExposures(_LiveExposures):
     """The valid impressions without repeats within a page view. Those without a page view all pass."""
 
-    source = "search_log"
     columns = (*_TESTED, "dt", "sku", "pvid")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
@@ -99,8 +103,8 @@ class LiveFirstExposures:
         self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", schema, merge=lambda rows: rows)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        showings = exposure.valid_exposures(batch).select(*PAIR, "pvid")
-        earlier = self.passed.read(lambda rows: rows.where(rows["dt"].isin(days_of(batch))))
+        showings = checkpoint(batch.select(*PAIR, "pvid"))
+        earlier = self.passed.read(lambda rows: rows.where(rows["dt"].isin(days_of(showings))))
         new = showings.where("pvid IS NOT NULL").subtract(earlier.where("pvid IS NOT NULL"))
         self.passed.upsert(new.unionByName(showings.where("pvid IS NULL")), batch_id)
 

@@ -59,6 +59,7 @@ def test_a_rerun_replaces_only_its_day_even_with_nothing(spark, data_dir, make_t
     reports.run_daily(spark, WEDNESDAY, make_tables(), str(tmp_path), RULES)
     for table in tables.ranks, tables.shares:
         assert table.days() == [MONDAY, TUESDAY]
+        assert [Path(folder).name for folder in table.superseded()] == [f"dt={TUESDAY}"]
         assert rows_of(table.read().select("dt")) == rows_of(spark.table(table.name).select("dt")) == [(MONDAY,)] * 2
 
     # Movement is measured against the stored day, which is now empty, unless another is named.

@@ -32,11 +32,13 @@ def test_a_keys_newest_rows_replace_all_its_older_ones(spark, tmp_path):
 
 
 def test_a_version_is_applied_once_even_across_compaction(spark, tmp_path):
-    table = _table(spark, tmp_path, summed_by("key"), max_changes=2)
-    for version in (0, 1, 1, 2, 2, 0, 3):
+    table = _table(spark, tmp_path, summed_by("key"), fan_in=2)
+    for version in (0, 1, 1, 2, 0, 3, 3, 4):
         assert table.upsert(_rows(spark, "('a', 1L), (NULL, 2L)"), version).count() == 2
-    assert set(rows_of(table.read())) == {("a", 4), (None, 8)}
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert set(rows_of(table.read())) == {("a", 5), (None, 10)}
+    read = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert len(read) == 2
+    assert {Path(path).name for path in table.superseded()} == {path.name for path in tmp_path.iterdir()} - read
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
