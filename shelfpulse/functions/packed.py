@@ -16,6 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
+class Packed(SimpleNamespace):
+    """A struct with an attribute per field, or an array of structs with an array per field."""
+
+
 def packed(*fields: str) -> str:
     """An aggregate that packs the fields of a block's rows into an array, sorted by the first."""
     return f"sort_array(collect_list(struct({', '.join(fields)})))"
@@ -24,8 +28,7 @@ def packed(*fields: str) -> str:
 def on_arrays(function: Callable, returns: str, *arguments: str) -> Column:
     """Call `function` once per row on the given SQL expressions.
 
-    Arrays arrive as NumPy arrays, and structs as objects with an attribute per field. An array of
-    structs arrives as one such object holding an array per field.
+    Arrays arrive as NumPy arrays; structs and arrays of structs arrive as `Packed`.
     """
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
@@ -41,11 +44,11 @@ def _unpack(value: pa.Scalar):
     if value.is_valid and pa.types.is_list(value.type):
         return _unpack_array(value.values)
     if value.is_valid and pa.types.is_struct(value.type):
-        return SimpleNamespace(**{name: _unpack(field) for name, field in value.items()})
+        return Packed(**{name: _unpack(field) for name, field in value.items()})
     return value.as_py()
 
 
 def _unpack_array(values: pa.Array):
     if pa.types.is_struct(values.type):
-        return SimpleNamespace(**dict(zip(values.type.names, map(_unpack_array, values.flatten()))))
+        return Packed(**dict(zip(values.type.names, map(_unpack_array, values.flatten()))))
     return values.to_numpy(zero_copy_only=False)

@@ -1,27 +1,27 @@
 """Arithmetic on zone-free timestamps and on `yyyy-MM-dd` days."""
 
-SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def _between(start: str, end: str, unit: str) -> str:
+    # `timestampdiff` passes through the session's time zone, and is an hour off at clock changes.
+    return f"((({end}) - ({start})) div INTERVAL 1 {unit})"
+
+
+def micros_between(start: str, end: str) -> str:
+    """Microseconds from start to end."""
+    return _between(start, end, "MICROSECOND")
+
+
 def seconds_between(start: str, end: str) -> str:
     """Whole seconds from start to end."""
-    return f"CAST(({end}) - ({start}) AS BIGINT)"
+    return _between(start, end, "SECOND")
 
 
 def days_between(start: str, end: str) -> str:
     """Whole days of 24 hours from start to end."""
-    return f"({seconds_between(start, end)} div {SECONDS_PER_DAY})"
-
-
-def micros_between(start: str, end: str) -> str:
-    """Exact microseconds from start to end.
-
-    `timestampdiff` passes through the session's time zone and is off by an hour at clock changes.
-    """
-    return f"CAST(CAST(({end}) - ({start}) AS DECIMAL(19, 6)) * {MICROS_PER_SECOND} AS BIGINT)"
+    return _between(start, end, "DAY")
 
 
 def epoch_micros(time: str) -> str:

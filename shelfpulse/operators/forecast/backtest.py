@@ -8,6 +8,7 @@ from shelfpulse.functions.columns import with_columns
 from shelfpulse.functions.numeric import flag, percentage_error
 from shelfpulse.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from shelfpulse.operators.groups import Groups
+from shelfpulse.operators.series.points import with_mask
 
 PLAN = ("span_days", "cutoff", "weight", "n_train", "n_test", "usable")
 
@@ -24,7 +25,7 @@ SCORED = "NOT masked AND y != 0"
 
 def with_backtest_plan(points: DataFrame, series: Groups) -> DataFrame:
     """Give every point the `PLAN` columns of its series. A history that leaves no holdout gets nulls."""
-    rows = series.with_totals(points, first_ds="min(ds)", last_ds="max(ds)")
+    rows = series.with_totals(with_mask(points), first_ds="min(ds)", last_ds="max(ds)")
     rows = with_columns(rows, span=micros_between("first_ds", "last_ds"))
     days = f"span div {MICROS_PER_DAY}"
     fixed = " ".join(

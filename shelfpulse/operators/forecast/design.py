@@ -1,7 +1,11 @@
 """The model's terms for one block of a series: the part of a fit that runs inside a task.
 
-A `frame` describes the whole series: the `first` and `last` training time, the `knots` between
-them and the model's `start` and `end`, all in microseconds, its `y_scale` and its holiday `offsets`.
+The arguments are structs that `fit` has packed:
+
+- `frame`, the whole series: its `first` and `last` training time, the `knots` between them and the
+  model's `start` and `end`, all in microseconds, its `y_scale` and its holiday `offsets`
+- `block`: `points` in order of `pos`, and the `holidays` that cover them
+- `candidates`: an array per parameter
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 
+from shelfpulse.functions.packed import Packed
 from shelfpulse.functions.times import MICROS_PER_DAY
 from shelfpulse.operators.forecast.solver import MIN_NOISE, posterior_mode
 
@@ -18,8 +23,10 @@ SEASONALITIES = (("yearly_seasonality", 365.25, 10), ("weekly_seasonality", 7.0,
 
 _WAVES = [(switch, period, harmonic) for switch, period, order in SEASONALITIES for harmonic in range(1, order + 1)]
 
+_MAX_WARM_COEFFICIENT = 1000
+
 
-def block_moments(frame, block):
+def block_moments(frame: Packed, block: Packed) -> np.ndarray:
     """The block's share of the sums that `solver` works from, flattened."""
     trains = block.points.trains
     time, begins = _fit_time(frame, block.points.micros[trains]), np.append(0, _fit_time(frame, frame.knots))
@@ -32,34 +39,37 @@ def block_moments(frame, block):
     return moments.ravel()
 
 
-def solve(frame, moments, candidates, earlier=None):
-    """A row of coefficients per candidate, with the noise level last, starting from an `earlier` model if given.
-
-    A term that never varies in the training data, such as a daily wave on daily points, cannot be told
-    from the trend and stays 0. Candidates that differ only in such terms are solved once.
-    """
+def solve(frame: Packed, moments: np.ndarray, candidates: Packed, earlier: Packed | None = None) -> np.ndarray:
+    """A fit per candidate in the solver's layout, starting from an `earlier` model if given."""
     trend_size, width = len(frame.knots) + 2, 2 * len(_WAVES) + len(frame.offsets) + 2
     moments = moments.reshape(-1, 3, width, width)
     means = moments[:, 0].sum(0) / moments[:, 0, 0, 0].sum()
-    waves = [getattr(candidates, switch) * candidates.seasonality_prior_scale for switch, _, _ in _WAVES]
-    scales = np.column_stack([*np.repeat(waves, 2, axis=0), *[candidates.holidays_prior_scale] * len(frame.offsets)])
-    scales *= (means.diagonal() - means[0] ** 2 > 1e-12)[1:-1]
+    effect_scales = _effect_scales(frame, candidates, means)
+    start = _cold_start(frame, mean_y=means[0, -1])
+    if earlier:
+        start = _warm_start(frame, earlier, start)
 
-    level = np.r_[np.zeros(len(frame.knots)), means[0, -1], np.zeros(width - 1), 1]
-    start = _starting_point(frame, earlier, level) if earlier else level
-    fits = np.zeros((len(scales), len(start)))
+    fits = np.zeros((len(effect_scales), len(start)))
     for mode in set(candidates.seasonality_mode):
         chosen = np.flatnonzero(candidates.seasonality_mode == mode)
-        used = np.flatnonzero(scales[chosen].any(0))
-        priors = np.column_stack([candidates.changepoint_prior_scale, scales[:, used]])[chosen]
-        priors, copies = np.unique(priors, axis=0, return_inverse=True)
-        terms, columns = np.r_[0, used + 1, width - 1], np.r_[:trend_size, used + trend_size, -1]
-        problem = moments.take(terms, 2).take(terms, 3), _fit_time(frame, frame.knots), mode == "multiplicative"
-        fits[np.ix_(chosen, columns)] = posterior_mode(*problem, priors[:, 0], priors[:, 1:], start[columns])[copies]
+        effects = np.flatnonzero(effect_scales[chosen].any(0))
+        terms, coefficients = np.r_[0, effects + 1, -1], np.r_[:trend_size, effects + trend_size, -1]
+        # Candidates that differ only in effects which stay 0 are solved once.
+        priors = np.column_stack([candidates.changepoint_prior_scale, effect_scales[:, effects]])
+        distinct, copies = np.unique(priors[chosen], axis=0, return_inverse=True)
+        solved = posterior_mode(
+            moments.take(terms, 2).take(terms, 3),
+            knots=_fit_time(frame, frame.knots),
+            multiplicative=mode == "multiplicative",
+            change_scales=distinct[:, 0],
+            effect_scales=distinct[:, 1:],
+            start=start[coefficients],
+        )
+        fits[np.ix_(chosen, coefficients)] = solved[copies]
     return fits
 
 
-def block_errors(frame, block, candidates, fits):
+def block_errors(frame: Packed, block: Packed, candidates: Packed, fits: np.ndarray) -> np.ndarray:
     """Each candidate's percentage errors over the block, summed with the points' `error_weight`."""
     scored = block.points.error_weight > 0
     time, knots = _fit_time(frame, block.points.micros[scored]), _fit_time(frame, frame.knots)
@@ -70,7 +80,7 @@ def block_errors(frame, block, candidates, fits):
     return block.points.error_weight[scored] @ np.abs(forecast / block.points.y[scored, None] - 1)
 
 
-def stored_model(frame, candidates, fits):
+def stored_model(frame: Packed, candidates: Packed, fits: np.ndarray) -> dict:
     """The first candidate's fit as stored coefficients, whose time runs from `start` to `end`."""
     changes, (m, k), waves, holidays, (noise,) = np.split(
         fits[0], np.cumsum([len(frame.knots), 2, 2 * len(_WAVES), len(frame.offsets)])
@@ -110,17 +120,36 @@ def _terms(frame, block, chosen):
     return terms if chosen.all() else terms[chosen]
 
 
-def _starting_point(frame, model, fallback):
-    """A stored model's coefficients in the solver's layout. Its trend is of use only if the changepoints match."""
+def _effect_scales(frame, candidates, means):
+    """Each candidate's prior scale for each effect; 0 leaves it out.
+
+    A term that never varies in the training data, such as a daily wave on daily points, cannot be told
+    from the trend, and is left out too.
+    """
+    waves = [getattr(candidates, switch) * candidates.seasonality_prior_scale for switch, _, _ in _WAVES]
+    holidays = [candidates.holidays_prior_scale] * len(frame.offsets)
+    varies = means.diagonal() - means[0] ** 2 > 1e-12
+    return np.column_stack([*np.repeat(waves, 2, axis=0), *holidays]) * varies[1:-1]
+
+
+def _cold_start(frame, mean_y):
+    """A level line, with all else taken for noise."""
+    changes, effects = np.zeros(len(frame.knots)), np.zeros(2 * len(_WAVES) + len(frame.offsets))
+    return np.concatenate([changes, [mean_y, 0], effects, [1]])
+
+
+def _warm_start(frame, model, cold):
+    """A stored model's coefficients, unless they are far out of scale. Its trend needs as many changepoints."""
     trend = np.append(model.changepoints.delta, [model.m, model.k]) * model.y_scale / frame.y_scale
     terms = model.seasonal_terms
     waves = dict(zip(zip(terms.period_days, terms.harmonic), zip(terms.sin_beta, terms.cos_beta)))
     holidays = dict(zip(model.holiday_terms.day_offset, model.holiday_terms.beta))
-    return np.concatenate(
+    warm = np.concatenate(
         [
-            trend if len(trend) == len(frame.knots) + 2 else fallback[: len(frame.knots) + 2],
+            trend if len(trend) == len(frame.knots) + 2 else cold[: len(frame.knots) + 2],
             *(waves.get((period, harmonic), (0, 0)) for _, period, harmonic in _WAVES),
             [holidays.get(offset, 0) for offset in frame.offsets],
             [np.clip(model.sigma_obs, MIN_NOISE, 1)],
         ]
     )
+    return warm if np.abs(warm).max() < _MAX_WARM_COEFFICIENT else cold

@@ -16,6 +16,7 @@ from shelfpulse.operators.forecast.design import block_errors, block_moments, so
 from shelfpulse.operators.forecast.holidays import with_holiday_offsets
 from shelfpulse.operators.forecast.params import ModelParams
 from shelfpulse.operators.groups import Groups, SplitGroups
+from shelfpulse.operators.series.points import with_mask
 from shelfpulse.sources.schemas import MODEL_COEFFICIENTS
 
 # The trend may bend at this many points, spread evenly over this percentage of the training points.
@@ -28,7 +29,7 @@ DEFAULT_PARAMS = ModelParams()
 def fit_models(
     points: DataFrame,
     series: Groups,
-    holidays: DataFrame | None,
+    calendar: DataFrame | None,
     params: ModelParams | DataFrame = DEFAULT_PARAMS,
     trains: str = "NOT masked",
 ) -> DataFrame:
@@ -37,27 +38,20 @@ def fit_models(
     `params` applies to all series, or is a table of the series to fit with their `params` and,
     optionally, an `earlier` model to start from.
     """
-    blocks = training_blocks(with_columns(points, trains=trains, error_weight="0D"), series, holidays)
+    blocks = training_blocks(with_columns(with_mask(points), trains=trains, error_weight="0D"), series, calendar)
     if isinstance(params, ModelParams):
         return fit_blocks(with_columns(blocks, params=params.sql()), series)
     return fit_blocks(series.attach(blocks, params), series)
 
 
-def training_blocks(points: DataFrame, series: Groups, holidays: DataFrame | None) -> DataFrame:
+def training_blocks(points: DataFrame, series: Groups, calendar: DataFrame | None) -> DataFrame:
     """Pack `(ds, y, trains, error_weight)` into one row per `block`, each with its series' `frame`."""
     rows = series.with_position(points, "pos", ["NOT trains", "ds"])
     rows = series.with_totals(rows, n_fit="count_if(trains)").where("n_fit >= 2")
-    last_knot = f"(n_fit * {CHANGEPOINT_RANGE} div 100 - 1)"
-    spacing = f"greatest({last_knot} / {MAX_CHANGEPOINTS}, 1)"
-    rows = with_columns(
-        with_holiday_offsets(rows, holidays),
-        micros=epoch_micros("ds"),
-        is_knot=f"pos BETWEEN 1 AND {last_knot} AND pos = rint(rint(pos / {spacing}) * {spacing})",
-        block_no=series.block_of("pos"),
-    )
+    rows = with_columns(rows, micros=epoch_micros("ds"), block_no=series.block_of("pos"))
     covered = "IF(size(offsets) > 0, transform(offsets, day_offset -> struct(pos, day_offset AS day_offset)), NULL)"
     blocks = series.by("n_fit", "block_no").aggregate(
-        rows,
+        with_holiday_offsets(rows, calendar),
         block=f"""struct(
             {packed("pos", "micros", "double(y) AS y", "trains", "error_weight")} AS points,
             flatten(collect_list({covered})) AS holidays)""",
@@ -66,13 +60,25 @@ def training_blocks(points: DataFrame, series: Groups, holidays: DataFrame | Non
         first="min(IF(trains, micros, NULL))",
         last="max(IF(trains, micros, NULL))",
         y_scale="max(IF(trains, abs(y), NULL))",
-        knots="collect_list(IF(is_knot, micros, NULL))",
+        knots=f"collect_list(IF({_is_knot()}, micros, NULL))",
         offsets="flatten(collect_set(IF(trains AND size(offsets) > 0, offsets, NULL)))",
     )
+    return _with_frame(blocks, series)
+
+
+def _is_knot() -> str:
+    """Whether the training point at `pos` is the one nearest to an evenly spaced changepoint."""
+    last_knot = f"(n_fit * {CHANGEPOINT_RANGE} div 100 - 1)"
+    spacing = f"greatest({last_knot} / {MAX_CHANGEPOINTS}, 1)"
+    return f"pos BETWEEN 1 AND {last_knot} AND pos = rint(rint(pos / {spacing}) * {spacing})"
+
+
+def _with_frame(blocks: DataFrame, series: Groups) -> DataFrame:
+    """Combine what each block knows of its series into the `frame` that `design` describes."""
     blocks = series.with_totals(
         blocks,
-        since="min(train_start)",
-        until="max(train_end)",
+        _start="min(train_start)",
+        _end="max(train_end)",
         _first="min(first)",
         _last="max(last)",
         _y_scale="max(y_scale)",
@@ -80,11 +86,11 @@ def training_blocks(points: DataFrame, series: Groups, holidays: DataFrame | Non
         _offsets="collect_set(sort_array(offsets))",
     )
     frame = f"""struct(
-        {epoch_micros("since")} AS start, {epoch_micros("until")} AS end, _first AS first, _last AS last,
+        {epoch_micros("_start")} AS start, {epoch_micros("_end")} AS end, _first AS first, _last AS last,
         IF(_y_scale > 0, _y_scale, 1D) AS y_scale, sort_array(flatten(_knots)) AS knots,
         sort_array(array_distinct(flatten(_offsets))) AS offsets)"""
     return blocks.selectExpr(
-        *series.keys, "since AS train_start", "until AS train_end", "n_fit", "block_no", "block", f"{frame} AS frame"
+        *series.keys, "_start AS train_start", "_end AS train_end", "n_fit", "block_no", "block", f"{frame} AS frame"
     )
 
 

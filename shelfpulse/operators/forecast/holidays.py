@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named, with_columns
+from shelfpulse.operators.skew import MAX_BROADCAST_ROWS
+
+_COMPLETE = "ds IS NOT NULL AND lower_window <= upper_window"
+
+
+def _covered_days(holidays: DataFrame) -> DataFrame:
+    covered = with_columns(holidays.where(_COMPLETE), day_offset="explode(sequence(lower_window, upper_window))")
+    return with_columns(covered, day="date_add(to_date(ds), day_offset)")
+
+
+def recurring_holidays(holidays: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The entries cut down to the offsets that cover at least two of `days`, so that their effect can be learnt."""
+    covered = _covered_days(holidays)
+    seen = covered.where(covered["day"].cast("string").isin(*days)).groupBy("day_offset")
+    recurring = seen.agg(*named(days="count(DISTINCT day)")).where("days >= 2")
+    kept = covered.join(recurring, "day_offset", "left_semi")
+    return kept.selectExpr("ds", "day_offset AS lower_window", "day_offset AS upper_window")
 
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
     """One row per covered `day`, with the distinct `offsets` from the holidays that cover it.
 
-    An entry with a null or a reversed window covers nothing, and times of day are ignored.
+    An entry with a null or a reversed window covers nothing, and times of day are ignored. The covered
+    days are counted, and a calendar of ordinary size is marked for broadcast.
     """
-    entries = holidays.where("ds IS NOT NULL AND lower_window <= upper_window")
-    covered = with_columns(entries, day_offset="explode(sequence(lower_window, upper_window))")
-    covered = covered.selectExpr("date_add(to_date(ds), day_offset) AS day", "day_offset")
-    return covered.groupBy("day").agg(*named(offsets="sort_array(collect_set(day_offset))"))
+    (size,) = holidays.where(_COMPLETE).selectExpr("coalesce(sum(1L + upper_window - lower_window), 0)").first()
+    calendar = _covered_days(holidays).groupBy("day").agg(*named(offsets="sort_array(collect_set(day_offset))"))
+    return F.broadcast(calendar) if size <= MAX_BROADCAST_ROWS else calendar
 
 
-def with_holiday_offsets(rows: DataFrame, holidays: DataFrame | None) -> DataFrame:
-    """Add the `offsets` that cover the date of `ds`; empty on an ordinary day, and without a calendar.
-
-    The calendar has at most a row per day, so Spark's own size check broadcasts it.
-    """
-    if holidays is None:
+def with_holiday_offsets(rows: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """Add the `offsets` that cover the date of `ds`; empty on an ordinary day, and without a calendar."""
+    if calendar is None:
         return with_columns(rows, offsets="CAST(array() AS ARRAY<INT>)")
-    dated = with_columns(rows, day="to_date(ds)").join(holiday_calendar(holidays), "day", "left")
+    dated = with_columns(rows, day="to_date(ds)").join(calendar, "day", "left")
     return with_columns(dated, offsets="coalesce(offsets, array())").drop("day")

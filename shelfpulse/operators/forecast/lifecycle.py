@@ -45,18 +45,18 @@ def with_restored_params(state: DataFrame) -> DataFrame:
     return with_columns(with_columns(state, model_tag=TAG, params=params.from_text("model_params")), status=status)
 
 
-def trained_state(points: GroupedRows, settings: DataFrame, holidays: DataFrame | None) -> DataFrame:
+def trained_state(points: GroupedRows, settings: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """A 'started' state row for every series that can be tuned, with the outcome of its tuning."""
-    models = points.map(tune_models, holidays).apply(with_settings, settings, "freq")
+    models = points.map(tune_models, calendar).apply(with_settings, settings, "freq")
     return with_columns(models, model_tag="'started'", model_params=params.to_text("params"))
 
 
-def refitted_state(points: GroupedRows, state: DataFrame, holidays: DataFrame | None) -> DataFrame:
+def refitted_state(points: GroupedRows, state: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """An 'online' state row for every 'ready' series, refitted from its stored parameters and coefficients."""
     ready = with_restored_params(state).where("status = 'ready'")
     earlier = f"struct({', '.join(COEFFICIENTS)}, sigma_obs) AS earlier"
     starts = ready.selectExpr("series_id", "'online' AS model_tag", "model_params", "freq", "params", earlier)
-    return points.apply(fit_models, holidays, starts)
+    return points.apply(fit_models, calendar, starts)
 
 
 def saveable(fitted: DataFrame) -> DataFrame:

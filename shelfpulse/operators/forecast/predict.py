@@ -17,7 +17,7 @@ IN_TRAINING = "ds BETWEEN train_start AND train_end"
 
 
 def with_forecast(
-    rows: DataFrame, series: Groups, models: DataFrame, holidays: DataFrame | None, *details: str
+    rows: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None, *details: str
 ) -> DataFrame:
     """Add the model's `yhat` at every `ds`, its three parts, its training period and any other `details` of it.
 
@@ -38,8 +38,8 @@ def with_forecast(
     }
     kept = ("train_start", "train_end", *details)
     columns = (*rows.columns, *kept)
+    rows = with_columns(with_holiday_offsets(rows, calendar), _micros=epoch_micros("ds"))
     rows = series.attach(rows, with_columns(models, **terms).selectExpr(*series.keys, *kept, *terms))
-    rows = with_columns(with_holiday_offsets(rows, holidays), _micros=epoch_micros("ds"))
     rows = with_columns(rows, _time="(_micros - _start) / (_end - _start)", _micros="double(_micros)")
     rows = with_columns(
         rows,
@@ -79,17 +79,17 @@ def future_frame(points: DataFrame, series: Groups, plan: DataFrame) -> DataFram
     return with_columns(rows, step=f"explode({steps})").selectExpr(*series.keys, f"{time} AS ds", "step")
 
 
-def forecast_pairs(points: DataFrame, series: Groups, models: DataFrame, holidays: DataFrame | None) -> DataFrame:
+def forecast_pairs(points: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """`(ds, y, yhat)` for the points that a long enough `future_frame` would hold, without building one."""
     steps = steps_until("train_end", "freq", "ds")
     on_step = f"{steps} > 0 AND ds = {step_time('train_end', 'freq', steps)}"
-    pairs = with_forecast(points, series, models, holidays, "freq").where(f"{IN_TRAINING} OR ({on_step})")
+    pairs = with_forecast(points, series, models, calendar, "freq").where(f"{IN_TRAINING} OR ({on_step})")
     return pairs.selectExpr(*series.keys, "ds", "y", "yhat")
 
 
-def drift(points: DataFrame, series: Groups, models: DataFrame, holidays: DataFrame | None) -> DataFrame:
+def drift(points: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """Each model's error on its training period and since. Zeros and known anomalies are left out."""
-    scored = with_forecast(points.where("y != 0 AND NOT masked"), series, models, holidays)
+    scored = with_forecast(points.where("y != 0 AND NOT masked"), series, models, calendar)
     errors = series.aggregate(
         scored,
         n_train=f"count_if({IN_TRAINING})",

@@ -26,44 +26,66 @@ _MAX_PIVOTS = 200
 _DAMPING = 1e-11
 
 
-def posterior_mode(moments, knots, multiplicative, change_scales, effect_scales, start):
+def posterior_mode(
+    moments: np.ndarray,
+    knots: np.ndarray,
+    multiplicative: bool,
+    change_scales: np.ndarray,
+    effect_scales: np.ndarray,
+    start: np.ndarray,
+) -> np.ndarray:
     """Fit several candidates at once from a common `start`.
 
     Candidates differ in the Laplace scale of the slope changes and the normal scale of each effect;
     a scale of 0 leaves the effect out. Given the trend, the effects are a ridge regression, so only
     the trend is searched (Golub and Pereyra, 1973). Each step re-estimates the noise and solves a
-    lasso problem for the trend; a step that makes things worse is shortened.
+    lasso problem for the trend; a step that makes things worse is cut to a third.
     """
     count, n, size = len(change_scales), moments[:, 0, 0, 0].sum(), len(knots) + 2
-    model = (_multiplicative if multiplicative else _additive)(moments, _segment_lines(knots))
+    project = (_multiplicative if multiplicative else _additive)(moments, _segment_lines(knots))
     is_change = np.arange(size) < len(knots)
     trend_lasso, trend_ridge = is_change / change_scales[:, None], ~is_change / TREND_PRIOR**2
     # An effect that is left out gets a prior so narrow that it stays at 0.
-    effect_ridge = np.maximum(effect_scales, 1e-30) ** -2.0
+    effect_ridge = np.clip(effect_scales, 1e-30, 1e30) ** -2.0
 
     best, trial = np.tile(start, (count, 1)), np.tile(start[:size], (count, 1))
-    loss, live = np.full(count, np.inf), np.arange(count)
+    lowest, live = np.full(count, np.inf), np.arange(count)
     for _ in range(_MAX_STEPS):
         trend = trial[live]
-        effects, squares, gram, pull = model(trend, best[live, -1:] ** 2 * effect_ridge[live])
-        variance = np.maximum(2 * squares / (n + np.sqrt(n * n + 4 * np.abs(squares) / NOISE_PRIOR**2)), MIN_NOISE**2)
-        reached = n * np.log(variance) + np.maximum(squares, 0) / variance + variance / NOISE_PRIOR**2
-        reached += trend**2 @ trend_ridge + np.vecdot(effects**2, effect_ridge[live])
-        reached = reached / 2 + np.vecdot(np.abs(trend), trend_lasso[live])
-        better, moving = reached < loss[live], ~(np.abs(loss[live] - reached) < _TOLERANCE + 1e-8 * n)
+        effects, squares, gram, pull = project(trend, best[live, -1:] ** 2 * effect_ridge[live])
+        variance, loss = _best_noise(np.maximum(squares, 0), n)
+        loss += np.vecdot(np.abs(trend), trend_lasso[live])
+        loss += (trend**2 @ trend_ridge + np.vecdot(effects**2, effect_ridge[live])) / 2
+
+        better, settled = loss < lowest[live], np.abs(lowest[live] - loss) < _TOLERANCE + 1e-8 * n
         best[live[better]] = np.column_stack([trend, effects, np.sqrt(variance)])[better]
-        loss[live[better]] = reached[better]
+        lowest[live[better]] = loss[better]
         trial[live] = (trend + 2 * best[live, :size]) / 3
-        if (on := better & moving).any():
+        if (on := better & ~settled).any():
             ridge, lasso = variance[on, None] * trend_ridge, variance[on, None] * trend_lasso[live[on]]
             gram = _damped(gram[on], ridge + _DAMPING * n)
             trial[live[on]] = _lasso(gram, pull[on] + np.matvec(gram, trend[on]) - ridge * trend[on], lasso, trend[on])
-        if not (live := live[moving]).size:
+        if settled.all():
             break
+        live = live[~settled]
     best[:, size:-1] *= effect_scales > 0
     return best
 
 
+def _best_noise(squares, n):
+    """The most probable noise variance for a sum of squared errors, and its part of the negative log posterior."""
+    variance = np.maximum(2 * squares / (n + np.sqrt(n * n + 4 * squares / NOISE_PRIOR**2)), MIN_NOISE**2)
+    return variance, (n * np.log(variance) + squares / variance + variance / NOISE_PRIOR**2) / 2
+
+
+def _solved(matrices, sides):
+    """Solve linear systems. Rounding can make one singular, and one odd series must not fail the whole job."""
+    try:
+        return np.linalg.solve(matrices, sides)
+    except np.linalg.LinAlgError:
+        return np.linalg.pinv(np.nan_to_num(matrices, posinf=0, neginf=0)) @ sides
+
+
 def _segment_lines(knots):
     """Maps the trend coefficients to each segment's starting value and slope: (segments * 2, coefficients)."""
     begins = np.append(0, knots)[:, None]
@@ -86,7 +108,7 @@ def _additive(moments, lines):
     effect_gram, effect_y = totals[1:-1, 1:-1], totals[1:-1, -1]
 
     def project(trend, ridge):
-        solved = np.linalg.solve(_damped(effect_gram, ridge + _DAMPING * totals[0, 0]), np.vstack([cross, effect_y]).T)
+        solved = _solved(_damped(effect_gram, ridge + _DAMPING * totals[0, 0]), np.vstack([cross, effect_y]).T)
         effects = solved[:, :, -1] - np.matvec(solved[:, :, :-1], trend)
         pull = crossed[:, -1] - trend @ trend_gram - effects @ cross.T
         explained = np.vecdot(effects, 2 * effect_y - trend @ cross - effects @ effect_gram)
@@ -107,7 +129,7 @@ def _multiplicative(moments, lines):
         squared = np.concatenate([value * value, 2 * value * slope, slope * slope], axis=2).reshape(count, -1)
         totals = (squared @ moments.reshape(3 * segments, -1)).reshape(count, width, width)
         effect_gram = _damped(totals[:, 1:-1, 1:-1], ridge + _DAMPING * totals[:, 0, :1])
-        effects = np.linalg.solve(effect_gram, (line @ with_y - totals[:, 0])[:, 1:-1, None])[:, :, 0]
+        effects = _solved(effect_gram, (line @ with_y - totals[:, 0])[:, 1:-1, None])[:, :, 0]
 
         factor = np.column_stack([np.ones(count), effects, np.zeros(count)])
         factored = (factor @ moments.reshape(-1, width).T).reshape(count, segments, 3, width)
@@ -115,7 +137,7 @@ def _multiplicative(moments, lines):
         mixed = value[..., None] * factored[:, :, :2] + slope[..., None] * factored[:, :, 1:]
         cross = (lines.T @ mixed.reshape(count, -1, width))[:, :, 1:-1]
         pull = trend_y - np.matvec(trend_gram, trend)
-        gram = trend_gram - cross @ np.linalg.solve(effect_gram, cross.transpose(0, 2, 1))
+        gram = trend_gram - cross @ _solved(effect_gram, cross.transpose(0, 2, 1))
         return effects, y_squares - np.vecdot(trend, trend_y + pull), gram, pull
 
     return project
@@ -136,7 +158,7 @@ def _lasso(gram, target, penalty, x):
     for _ in range(_MAX_PIVOTS):
         free = (penalty == 0) | (signs != 0)
         system = np.where(free[:, :, None] & free[:, None, :], gram, identity)
-        goal = np.linalg.solve(system, ((target - penalty * signs) * free)[:, :, None])[:, :, 0]
+        goal = _solved(system, ((target - penalty * signs) * free)[:, :, None])[:, :, 0]
         flips = goal * signs < 0
         reach = np.divide(x, x - goal, out=np.ones_like(x), where=flips)
         length = reach.min(1, keepdims=True)
@@ -148,9 +170,9 @@ def _lasso(gram, target, penalty, x):
         entering = excess > 0
         entering[:, 1:] &= excess[:, 1:] >= excess[:, :-1]
         entering[:, :-1] &= excess[:, :-1] > excess[:, 1:]
-        signs, unsettled = signs * staying + entering * np.sign(slope), (flips | entering).any(1)
-        if not unsettled.any():
+        signs, going = signs * staying + entering * np.sign(slope), (flips | entering).any(1)
+        if not going.any():
             break
-        if not unsettled.all():
-            live, gram, target, penalty, x, signs = (part[unsettled] for part in (live, gram, target, penalty, x, signs))
+        if not going.all():
+            live, gram, target, penalty, x, signs = (each[going] for each in (live, gram, target, penalty, x, signs))
     return found

@@ -47,7 +47,7 @@ def _folds(series: Groups) -> Groups:
     return series.by("weight", "holdout", fan_out=2)
 
 
-def backtest_blocks(points: DataFrame, series: Groups, holidays: DataFrame | None) -> DataFrame:
+def backtest_blocks(points: DataFrame, series: Groups, calendar: DataFrame | None) -> DataFrame:
     """Pack every usable series twice: to train on all of it, and to train up to its cutoff."""
     rows = with_error_weights(with_backtest_plan(points, series).where("usable"), series)
     rows = with_columns(rows, holdout="explode(array(false, true))").selectExpr(
@@ -57,7 +57,7 @@ def backtest_blocks(points: DataFrame, series: Groups, holidays: DataFrame | Non
         "NOT masked AND (ds <= cutoff OR NOT holdout) AS trains",
         "coalesce(IF(holdout, holdout_weight, train_weight), 0) AS error_weight",
     )
-    return training_blocks(rows, _folds(series), holidays)
+    return training_blocks(rows, _folds(series), calendar)
 
 
 def _scores(blocks: DataFrame, series: Groups) -> DataFrame:
@@ -118,10 +118,10 @@ def search_scales(blocks: DataFrame, series: Groups, search: Search = FULL_SEARC
 
 
 def tune_models(
-    points: DataFrame, series: Groups, holidays: DataFrame | None, search: Search = FULL_SEARCH
+    points: DataFrame, series: Groups, calendar: DataFrame | None, search: Search = FULL_SEARCH
 ) -> DataFrame:
     """The model with the best `score` for every usable series, and the number of `trials` it took."""
-    blocks = series.gather(checkpoint(backtest_blocks(points, series, holidays)))
+    blocks = series.gather(checkpoint(backtest_blocks(points, series, calendar)))
     best = series.aggregate(
         search_scales(blocks, series, search),
         params="min_by(params, struct(score, trial))",

@@ -27,28 +27,20 @@ def with_density(points: DataFrame, series: Groups, min_samples: int | str, want
     Series that are not `wanted` are not searched, and their points count only themselves.
     """
     rows = series.by(*grid.CELL).with_totals(grid.with_cell(points), _crowd="count(*)")
-    rows = with_columns(rows, _full=f"_crowd >= {min_samples}", _searching=f"_crowd < {min_samples} AND {wanted}")
-    rows = grid.with_searched_tiles(rows, searching="_searching")
-    searchers = "collect_list(IF(_searching, struct(ds, y1, resid_pow), NULL))"
-    rows = series.by(*grid.TILE).with_totals(rows, _searchers=searchers)
-    found_by = f"array_union(array(ds), filter(_searchers, searcher -> {grid.is_near('searcher')}).ds)"
-    rows = rows.where("_home").selectExpr(*points.columns, "_full", f"{found_by} AS _found_by")
-    rows = _report(rows, series, "_found_by", density="count(*)", _near_full="bool_or(_full)")
-    rows = _report(rows, series, "IF(_full, array(ds), _found_by)", peak_density="max(density)")
-    return rows.selectExpr(
-        *points.columns,
-        f"IF(_full, {min_samples}, density) AS density",
-        f"IF(_near_full, {min_samples}, peak_density) AS peak_density",
-    )
+    sparse = f"_crowd < {min_samples} AND {wanted}"
+    rows = _around(rows.drop(*grid.CELL), series, sparse, density="greatest(count(*), _crowd)").drop("_crowd")
+    return _around(rows, series, f"density < {min_samples} AND {wanted}", peak_density="max(neighbour.density)")
 
 
-def _report(rows: DataFrame, series: Groups, recipients: str, **aggregates: str) -> DataFrame:
-    """Let every point report to the `ds` it lists, its own among them, and aggregate what each one receives."""
-    own = f"struct({column_list(column for column in rows.columns if column not in series.keys)})"
-    reports = with_columns(rows, _recipient=f"explode_outer({recipients})")
-    reports = with_columns(reports, _own=f"IF(_recipient = ds, {own}, NULL)")
-    received = series.by("_recipient").aggregate(reports, _own="any_value(_own, true)", **aggregates)
-    return received.selectExpr(*series.keys, "_own.*", *aggregates)
+def _around(points: DataFrame, series: Groups, searching: str, **aggregates: str) -> DataFrame:
+    """Add aggregates over each `neighbour` of the points that are `searching`. The others see only themselves."""
+    own = [column for column in points.columns if column not in series.keys]
+    rows = with_columns(grid.with_searched_tiles(points, searching=searching), neighbour=f"struct({column_list(own)})")
+    rows = series.by(*grid.TILE).with_totals(rows, _searchers=f"collect_list(IF({searching}, neighbour, NULL))")
+    seen_by = f"IF({searching}, _searchers, array_append(_searchers, neighbour))"
+    met = rows.where("_home").selectExpr(*series.keys, "neighbour", f"inline({seen_by})")
+    near = met.where(f"neighbour.ds = ds OR {grid.is_near('neighbour')}")
+    return series.by(*own).aggregate(near, **aggregates)
 
 
 def with_outlier_flags(points: DataFrame, series: Groups, min_samples: int | str = MIN_SAMPLES) -> DataFrame:
@@ -69,8 +61,8 @@ def judge_newest(points: DataFrame, series: Groups, min_samples: int | str = MIN
     """
     rows = series.with_totals(points, newest="max(struct(ds, y, yhat, y1, resid_pow))")
     rows = with_columns(rows, near=grid.is_near("newest"))
-    rows = series.with_totals(rows, density="count_if(near)")
-    tried = f"ds = newest.ds OR (near AND density < {min_samples})"
+    rows = series.with_totals(rows, density="count_if(near)", size="count(*)")
+    tried = f"ds = newest.ds OR (near AND density < {min_samples} AND size >= {min_samples})"
     rows = series.with_totals(rows, candidates=f"collect_list(IF({tried}, struct(ds, y1, resid_pow), NULL))")
     rows = with_columns(rows, candidate="explode_outer(candidates)")
     candidates = series.by("newest", "candidate").aggregate(

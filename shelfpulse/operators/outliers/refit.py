@@ -16,7 +16,7 @@ MAX_FITS = 5
 
 
 def refit_without_outliers(
-    points: GroupedRows, holidays: DataFrame | None, max_fits: int = MAX_FITS
+    points: GroupedRows, calendar: DataFrame | None, max_fits: int = MAX_FITS
 ) -> tuple[DataFrame, DataFrame]:
     """The points with their last fitted value, and every series' last model.
 
@@ -28,8 +28,8 @@ def refit_without_outliers(
     for rows, series in points.parts:
         open_points = rows.selectExpr(*series.keys, "ds", "y", "IF(masked, 0, NULL) AS masked_round")
         for fits in range(1, max_fits + 1):
-            fitted = checkpoint(fit_models(open_points, series, holidays, trains="masked_round IS NULL"))
-            judged = checkpoint(_judge(with_forecast(open_points, series, fitted, holidays), series, fits, max_fits))
+            fitted = checkpoint(fit_models(open_points, series, calendar, trains="masked_round IS NULL"))
+            judged = checkpoint(_judge(with_forecast(open_points, series, fitted, calendar), series, fits, max_fits))
             finished.append(judged.where("stops").drop("stops", "suspect"))
             models.append(fitted.join(finished[-1].select(*series.keys).distinct(), list(series.keys), "left_semi"))
             open_points = judged.where("NOT stops").selectExpr(

@@ -10,8 +10,9 @@ from shelfpulse.functions.packed import on_arrays, packed
 from shelfpulse.operators.groups import Groups
 from shelfpulse.session import checkpoint
 
-# Points per side of the distance matrix that a task holds at a time.
+# The points in a block, and the rows of a block's distance matrix that fit the processor's cache.
 _BLOCK_POINTS = 1024
+_CACHED_PROBES = 16
 
 # Scoring this many points of a series keeps the standard error of its mean near 0.01.
 SAMPLE_POINTS = 1024
@@ -70,9 +71,11 @@ def _scores(probes: DataFrame, points: DataFrame, series: Groups) -> DataFrame:
 def _mean_distances(probes, points):
     """The block's part of each probe's mean distance to its own label, and to the nearest other one."""
     starts = np.flatnonzero(np.diff(points.cluster_db, prepend=-2))
-    distances = np.square(probes.y1[:, None] - points.y1)
-    distances += np.square(probes.resid_pow[:, None] - points.resid_pow)
-    sums = np.add.reduceat(np.sqrt(distances, out=distances), starts, axis=1)
+    sums = np.empty((len(probes.y1), len(starts)))
+    for first in range(0, len(sums), _CACHED_PROBES):
+        some = slice(first, first + _CACHED_PROBES)
+        squares = (probes.y1[some, None] - points.y1) ** 2 + (probes.resid_pow[some, None] - points.resid_pow) ** 2
+        sums[some] = np.add.reduceat(np.sqrt(squares), starts, axis=1)
     own = probes.cluster_db[:, None] == points.cluster_db[starts]
     return {
         "own": (sums * own).sum(1) / np.maximum(probes.members - 1, 1),

@@ -32,7 +32,10 @@ def item_versions(items: DataFrame) -> DataFrame:
 
 def with_product_details(ranks: DataFrame, items: DataFrame, pictures: DataFrame) -> DataFrame:
     """Add attributes and picture: one row per combination, and nulls for an unknown product."""
-    return salted_join(ranks, [item_versions(items), on_sale(pictures, "square_pic_path")], PRODUCT, "left")
+    # Exact copies of a picture row each count, but they travel through the join as one.
+    paths = on_sale(pictures, "square_pic_path").groupBy(*PRODUCT, "square_pic_path").agg(*named(copies="count(*)"))
+    described = salted_join(ranks, [item_versions(items), paths], PRODUCT, "left")
+    return with_columns(described, copies="explode_outer(sequence(1L, copies))").drop("copies")
 
 
 def key_conflicts(items: DataFrame, pictures: DataFrame) -> DataFrame:

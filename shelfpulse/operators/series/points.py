@@ -50,6 +50,11 @@ def current_points(
     return group_by_size(rows, *keys, shrink=resolve).map(resolve).map(lambda part, _: part.drop("loaded_at"))
 
 
+def with_mask(points: DataFrame) -> DataFrame:
+    """The points with a `masked` flag; if they came without one, nothing is masked."""
+    return points if "masked" in points.columns else with_columns(points, masked="false")
+
+
 def blank_masked(points: DataFrame) -> DataFrame:
     """Hide the values of known anomalies and keep their rows."""
     return with_columns(points, y="IF(masked, NULL, y)")

@@ -11,7 +11,7 @@ from shelfpulse.operators.forecast.params import SCALES, SWITCHES, ModelParams
 from shelfpulse.operators.groups import GroupedRows, Groups
 from shelfpulse.operators.series.points import blank_masked
 from shelfpulse.operators.series.settings import with_settings
-from shelfpulse.plans.series import read_points
+from shelfpulse.plans.readers import read_calendar, read_points
 from shelfpulse.session import checkpoint, output_folder
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
@@ -20,14 +20,14 @@ from shelfpulse.sources.inputs import Inputs
 def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every metric point with each holiday offset that covers its date."""
     inputs = Inputs(spark, data_dir)
-    tagged = with_holiday_offsets(read_points(inputs).rows, inputs.read("holiday_dates"))
+    tagged = with_holiday_offsets(read_points(inputs).rows, read_calendar(inputs))
     return tagged.selectExpr("series_id", "ds", "explode(offsets) AS day_offset", "y")
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every stored model at its series' points, split into trend, seasonal and holiday effects."""
     inputs = Inputs(spark, data_dir)
-    rows = read_points(inputs).apply(predict.with_forecast, inputs.read("model_store"), inputs.read("holiday_dates"))
+    rows = read_points(inputs).apply(predict.with_forecast, inputs.read("model_store"), read_calendar(inputs))
     return rows.selectExpr("series_id", "ds", *predict.COMPONENTS)
 
 
@@ -53,7 +53,7 @@ def catch_up_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     plan = checkpoint(plan_catch_up(points, inputs))
     store(plan.where("status = 'stale_data'").selectExpr("series_id", "last_ds", "train_end"), f"{folder}/stale_series")
     times = points.map(predict.future_frame, plan)
-    forecasts = times.apply(predict.with_forecast, inputs.read("model_store"), inputs.read("holiday_dates"))
+    forecasts = times.apply(predict.with_forecast, inputs.read("model_store"), read_calendar(inputs))
     return store(forecasts.selectExpr("series_id", "ds", "step", "yhat"), f"{folder}/forecasts")
 
 
@@ -61,16 +61,16 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each stored model's error since training with its error in training, to see which need a refit."""
     inputs = Inputs(spark, data_dir)
     models = inputs.read("model_store")
-    errors = read_points(inputs, marks=True).apply(predict.drift, models, inputs.read("holiday_dates"))
+    errors = read_points(inputs, marks=True).apply(predict.drift, models, read_calendar(inputs))
     return models.select("series_id").join(errors, "series_id", "left").fillna(0, ["n_train", "n_new"])
 
 
 def forecast_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a model with the default parameters for every metric, and return its fitted components."""
     inputs = Inputs(spark, data_dir)
-    points, holidays = read_points(inputs, marks=True), inputs.read("holiday_dates")
-    models = store(points.apply(fit_models, holidays), f"{output_folder(spark, out_dir)}/models")
-    fitted = blank_masked(points.apply(predict.with_forecast, models, holidays))
+    points, calendar = read_points(inputs, marks=True), read_calendar(inputs)
+    models = store(points.apply(fit_models, calendar), f"{output_folder(spark, out_dir)}/models")
+    fitted = blank_masked(points.apply(predict.with_forecast, models, calendar))
     return fitted.selectExpr("series_id", "ds", "y", *predict.COMPONENTS)
 
 
@@ -85,11 +85,11 @@ def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Yearly waves are left out, as the training part seldom covers enough years to pin them down.
     """
     inputs = Inputs(spark, data_dir)
-    holidays = inputs.read("holiday_dates")
+    calendar = read_calendar(inputs)
 
     def held_out(rows: DataFrame, series: Groups) -> DataFrame:
-        models = fit_models(rows.where("ds <= cutoff"), series, holidays, ModelParams(yearly_seasonality=False))
-        return predict.with_forecast(rows.where("ds > cutoff"), series, models, holidays)
+        models = fit_models(rows.where("ds <= cutoff"), series, calendar, ModelParams(yearly_seasonality=False))
+        return predict.with_forecast(rows.where("ds > cutoff"), series, models, calendar)
 
     planned = read_points(inputs, marks=True).map(backtest.with_backtest_plan).where("usable AND NOT masked")
     return planned.apply(held_out).selectExpr("series_id", "ds", "cutoff", "y", "yhat")
@@ -106,7 +106,7 @@ def blended_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backtest_blocks(inputs: Inputs) -> GroupedRows:
-    return read_points(inputs, marks=True).map(tuning.backtest_blocks, inputs.read("holiday_dates"))
+    return read_points(inputs, marks=True).map(tuning.backtest_blocks, read_calendar(inputs))
 
 
 def seasonality_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfpulse.functions.packed import packed
 from shelfpulse.operators.forecast import lifecycle
 from shelfpulse.operators.forecast.predict import with_forecast
 from shelfpulse.operators.groups import Groups
-from shelfpulse.plans.series import read_points
+from shelfpulse.plans.readers import read_calendar, read_points, read_supplied_state
 from shelfpulse.session import checkpoint, output_folder
 from shelfpulse.sources import schemas
 from shelfpulse.sources.files import store
@@ -25,18 +25,13 @@ def state_table(spark: SparkSession, state_dir: str | None = None, seed: Inputs
     location = f"{output_folder(spark, state_dir)}/model_state"
     table = UpsertTable(spark, location, schemas.MODEL_STATE, newest_by("series_id"))
     if seed:
-        table.upsert(supplied_state(seed), version=0)
+        table.upsert(read_supplied_state(seed), version=0)
     return table
 
 
-def supplied_state(inputs: Inputs) -> DataFrame:
-    """The state held by the tags and models among the inputs."""
-    return lifecycle.combined_state(inputs.read("model_conf"), inputs.read("model_store"))
-
-
 def model_params_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each metric's tag and tuned parameters as typed values, checked against the saved models."""
-    state = lifecycle.with_restored_params(supplied_state(Inputs(spark, data_dir)))
+    state = lifecycle.with_restored_params(read_supplied_state(Inputs(spark, data_dir)))
     typed = state.selectExpr("series_id", "model_tag", "params.*", "status")
     return store(typed, f"{output_folder(spark, out_dir)}/model_params")
 
@@ -44,12 +39,12 @@ def model_params_restore(spark: SparkSession, data_dir: str, out_dir: str | None
 def tune_and_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune, fit and save a model for every metric, and report how the saved model fits its history."""
     inputs, table = Inputs(spark, data_dir), state_table(spark, out_dir)
-    points, holidays = read_points(inputs, marks=True), inputs.read("holiday_dates")
-    trained = checkpoint(lifecycle.trained_state(points, inputs.read("series_settings"), holidays))
+    points, calendar = read_points(inputs, marks=True), read_calendar(inputs)
+    trained = checkpoint(lifecycle.trained_state(points, inputs.read("series_settings"), calendar))
     saved = table.upsert(lifecycle.saveable(trained))
 
     def fit_report(rows: DataFrame, series: Groups) -> DataFrame:
-        fitted = with_forecast(rows, series, saved, holidays)
+        fitted = with_forecast(rows, series, saved, calendar)
         return series.aggregate(fitted, train_mape=f"avg(IF(masked, NULL, {percentage_error()}))", fitted=_FITTED)
 
     choices = trained.selectExpr(
@@ -62,13 +57,13 @@ def warm_start_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Refit the stored models on current data from their old coefficients, save them, and compare the errors."""
     inputs = Inputs(spark, data_dir)
     table = state_table(spark, out_dir, seed=inputs)
-    points, holidays, before = read_points(inputs, marks=True), inputs.read("holiday_dates"), table.read()
-    saved = table.upsert(lifecycle.saveable(lifecycle.refitted_state(points, before, holidays)))
+    points, calendar, before = read_points(inputs, marks=True), read_calendar(inputs), table.read()
+    saved = table.upsert(lifecycle.saveable(lifecycle.refitted_state(points, before, calendar)))
 
     def fit_report(rows: DataFrame, series: Groups) -> DataFrame:
-        old = with_forecast(rows, series, before, holidays).selectExpr(*rows.columns, "yhat AS old_yhat")
+        old = with_forecast(rows, series, before, calendar).selectExpr(*rows.columns, "yhat AS old_yhat")
         return series.aggregate(
-            with_forecast(old, series, saved, holidays),
+            with_forecast(old, series, saved, calendar),
             n_fit="count_if(NOT masked)",
             rmse_before="sqrt(avg(IF(masked, NULL, pow(y - old_yhat, 2))))",
             rmse_after="sqrt(avg(IF(masked, NULL, pow(y - yhat, 2))))",
@@ -86,7 +81,7 @@ def model_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = No
     points, before = read_points(inputs, marks=True), table.read()
     due = checkpoint(points.apply(lambda rows, _: rows.select("series_id").distinct()))
     untrained = points.attach(before.where(lifecycle.LOADABLE).select("series_id"), "left_anti")
-    trained = lifecycle.trained_state(untrained, inputs.read("series_settings"), inputs.read("holiday_dates"))
+    trained = lifecycle.trained_state(untrained, inputs.read("series_settings"), read_calendar(inputs))
     table.upsert(lifecycle.state_changes(before, due, checkpoint(trained)))
 
     rows = (

@@ -13,9 +13,10 @@ from shelfpulse.operators.outliers import density
 from shelfpulse.operators.outliers.features import with_features, with_owner_radius
 from shelfpulse.operators.series.points import without_newest
 from shelfpulse.operators.series.screening import CYCLE_CHECK
-from shelfpulse.operators.series.settings import with_settings
+from shelfpulse.operators.series.settings import resolved, with_settings
 from shelfpulse.plans.models import state_table
-from shelfpulse.plans.series import read_points, screen_all
+from shelfpulse.plans.readers import read_calendar, read_points
+from shelfpulse.plans.series import screen_all
 from shelfpulse.session import checkpoint, output_folder
 from shelfpulse.sources import schemas
 from shelfpulse.sources.inputs import Inputs
@@ -54,6 +55,7 @@ class Monitor:
     """Runs over one folder of inputs, keeping models in `state` and each series' latest result in `verdicts`."""
 
     inputs: Inputs
+    calendar: DataFrame
     state: UpsertTable
     verdicts: UpsertTable
     options: MonitorOptions
@@ -64,14 +66,15 @@ class Monitor:
     ) -> Monitor:
         """With `seeded`, a new state starts from the tags and models among the inputs instead of empty."""
         verdicts = UpsertTable(inputs.spark, f"{out_dir}/verdicts", schemas.VERDICTS, newest_by("series_id"))
-        return cls(inputs, state_table(inputs.spark, state_dir, inputs if seeded else None), verdicts, options)
+        state = state_table(inputs.spark, state_dir, inputs if seeded else None)
+        return cls(inputs, read_calendar(inputs), state, verdicts, options)
 
     def run(self, points: GroupedRows) -> DataFrame:
         """Judge the points and return the stored verdicts, one per series among the inputs.
 
         The state changes last and in one step, so a run that stops can simply be started again.
         """
-        state, holidays = self.state.read(), self.inputs.read("holiday_dates")
+        state = self.state.read()
         checks = checkpoint(self._screen(points, state))
         due = checks.where("route = 'forecast'")
         fitted = self._train(points, due.where("stale IS NULL").select("series_id"), state)
@@ -84,32 +87,36 @@ class Monitor:
             rows.selectExpr("series_id", *CYCLE_CHECK, f"{_STATUS} AS status", "judged_ds", "yhat", "outlier_pred")
         )
         if self.options.update_models:
-            refitted = lifecycle.saveable(lifecycle.refitted_state(points, models, holidays))
+            refitted = lifecycle.saveable(lifecycle.refitted_state(points, models, self.calendar))
             fitted = fitted.unionByName(checkpoint(refitted))
         self.state.upsert(lifecycle.state_changes(state, due, fitted))
         return verdicts
 
     def _screen(self, points: GroupedRows, state: DataFrame) -> DataFrame:
         """Every series' screening, and whether its data is `stale` for its model; null without one to load."""
-        settings = {}
+        known, steps = self.inputs.read("metric_points"), 1
         if self.options.owner_settings:
-            points = points.map(with_settings, self.inputs.read("series_settings"), *_SCREENING_SETTINGS)
-            settings = {name: name for name in _SCREENING_SETTINGS}
-        checks = screen_all(points, self.inputs.read("metric_points"), **settings)
+            settings, steps = self.inputs.read("series_settings"), resolved("predict_freq_num")
+            points = points.map(with_settings, settings, *_SCREENING_SETTINGS)
+            checks = screen_all(points, known, **{name: name for name in _SCREENING_SETTINGS})
+            checks = checks.join(settings.select("series_id", "predict_freq_num"), "series_id", "left")
+        else:
+            checks = screen_all(points, known)
         loadable = state.where(lifecycle.LOADABLE).selectExpr("series_id", "freq", "train_end")
-        plan = predict.catch_up_plan(with_columns(checks, last_ds="ds").join(loadable, "series_id", "left"))
+        plan = predict.catch_up_plan(with_columns(checks, last_ds="ds").join(loadable, "series_id", "left"), steps)
         return plan.selectExpr(*checks.columns, f"IF({lifecycle.HAS_MODEL}, status = 'stale_data', NULL) AS stale")
 
     def _train(self, points: GroupedRows, chosen: DataFrame, state: DataFrame) -> DataFrame:
         """The state rows of the chosen series' new models. On most days there are none, and tuning is skipped."""
         if chosen.isEmpty():
             return state.limit(0)
-        settings, holidays = self.inputs.read("series_settings"), self.inputs.read("holiday_dates")
-        return checkpoint(lifecycle.saveable(lifecycle.trained_state(points.attach(chosen), settings, holidays)))
+        settings = self.inputs.read("series_settings")
+        trained = lifecycle.trained_state(points.attach(chosen, "left_semi"), settings, self.calendar)
+        return checkpoint(lifecycle.saveable(trained))
 
     def _judge(self, rows: DataFrame, series: Groups, models: DataFrame) -> DataFrame:
         """The verdict on the newest of the points that the model has a forecast for."""
-        pairs = predict.forecast_pairs(rows, series, models, self.inputs.read("holiday_dates"))
+        pairs = predict.forecast_pairs(rows, series, models, self.calendar)
         features = with_features(pairs, series, legacy_scaling=self.options.legacy_scaling)
         if not self.options.owner_settings:
             return density.judge_newest(features, series)

@@ -43,16 +43,21 @@ def flags_of(trials: str = _USUAL) -> str:
 
 _FLAGS = f"{_PAIRS}, {FEATURES}, {flags_of()}"
 
-# Every point takes the earliest core point that its core neighbours know of, until nothing changes.
+# Core points are first pooled under their earliest core neighbour, which leaves a small graph to close.
 _LABELS = f"""RECURSIVE {_FLAGS},
-    reach AS MATERIALIZED (SELECT series_id, ds, other FROM near_cores),
-    roots(series_id, ds, root) USING KEY (series_id, ds) AS (
-        SELECT series_id, ds, min(other) FROM reach GROUP BY ALL
-        UNION ALL
-        SELECT e.series_id, e.ds, min(changed.root)
-        FROM roots changed JOIN reach e ON e.series_id = changed.series_id AND e.other = changed.ds
-        JOIN recurring.roots known ON known.series_id = e.series_id AND known.ds = e.ds
-        WHERE changed.root < known.root GROUP BY ALL),
+    hubs AS (SELECT series_id, ds, min(other) AS hub FROM near_cores GROUP BY ALL),
+    reach AS (
+        SELECT DISTINCT e.series_id, e.ds, h.hub AS target
+        FROM near_cores e JOIN hubs h ON h.series_id = e.series_id AND h.ds = e.other),
+    links AS (
+        SELECT DISTINCT series_id, hub, target
+        FROM reach JOIN hubs USING (series_id, ds) JOIN cores USING (series_id, ds) WHERE is_core),
+    closure AS (
+        SELECT series_id, hub AS root, target FROM links
+        UNION
+        SELECT c.series_id, c.root, l.target
+        FROM closure c JOIN links l ON l.series_id = c.series_id AND l.hub = c.target),
+    roots AS (SELECT series_id, ds, min(root) AS root FROM reach JOIN closure USING (series_id, target) GROUP BY ALL),
     labels AS (
         SELECT *, if(root IS NULL, 0, dense_rank() OVER (PARTITION BY series_id ORDER BY root))::INT - 1 AS cluster_db
         FROM flags LEFT JOIN roots USING (series_id, ds))"""

@@ -6,26 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators.groups import group_by_size
 from shelfpulse.operators.search import catalog, exposure, movement, ranking, sketches
+from shelfpulse.plans.readers import read_counts, read_exposures, read_ranks
 from shelfpulse.session import checkpoint, output_folder
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 
 
-def read_exposures(inputs: Inputs) -> DataFrame:
-    """The valid impressions of all days."""
-    return exposure.valid_exposures(inputs.read("search_log"))
-
-
-def read_counts(inputs: Inputs) -> DataFrame:
-    """The counts per query and product of all days."""
-    return exposure.pair_counts(read_exposures(inputs))
-
-
-def read_ranks(inputs: Inputs) -> DataFrame:
-    """The leading products of the busy queries of all days."""
-    return ranking.top_ranks(checkpoint(read_counts(inputs)))
-
-
 def exposure_filter_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the log into valid impressions and a quarantine, and count each day's rows by outcome.
 

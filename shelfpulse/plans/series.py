@@ -8,8 +8,9 @@ from shelfpulse.functions.columns import named
 from shelfpulse.operators.groups import GroupedRows
 from shelfpulse.operators.series import feed, screening, sensitivity, spectrum
 from shelfpulse.operators.series.peaks import strongest_peaks
-from shelfpulse.operators.series.points import blank_masked, current_points, describe, last_loaded
+from shelfpulse.operators.series.points import blank_masked, describe, last_loaded
 from shelfpulse.operators.series.settings import check_settings, with_settings
+from shelfpulse.plans.readers import read_points
 from shelfpulse.session import checkpoint, output_folder
 from shelfpulse.sources import schemas
 from shelfpulse.sources.files import store
@@ -17,15 +18,6 @@ from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by
 
 
-def read_points(inputs: Inputs, plans: bool = False, marks: bool = False) -> GroupedRows:
-    """The current points of all metrics, with their planned `yhat` and their `masked` flag on request."""
-    return current_points(
-        inputs.read("metric_points"),
-        inputs.read("metric_plans") if plans else None,
-        inputs.read("known_anomalies") if marks else None,
-    )
-
-
 def screen_all(points: GroupedRows, known: DataFrame, **settings: int | str) -> DataFrame:
     """The screening of every series in `known`; one without a usable value has 'insufficient_data'."""
     checks = points.apply(screening.screen, **settings)
@@ -122,7 +114,8 @@ def series_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     points = read_points(inputs)
     checks = checkpoint(screen_all(points, inputs.read("metric_points")))
     store(checks.where("route IN ('no_cycle', 'trend_anomaly')"), f"{folder}/alerts")
-    store(points.attach(checks.where("route = 'forecast'").select("series_id")).rows, f"{folder}/forecast_points")
+    passed = checks.where("route = 'forecast'").select("series_id")
+    store(points.attach(passed, "left_semi").rows, f"{folder}/forecast_points")
     return checks.selectExpr("series_id", "ds", "route")
 
 

@@ -10,9 +10,14 @@ from shelfpulse.operators.forecast import lifecycle, predict
 from shelfpulse.operators.search import catalog, exposure, ranking
 from shelfpulse.operators.series.points import with_steps, without_newest
 from shelfpulse.plans.forecasts import plan_catch_up
-from shelfpulse.plans.models import supplied_state
-from shelfpulse.plans.search import read_counts, read_exposures, read_ranks
-from shelfpulse.plans.series import read_points
+from shelfpulse.plans.readers import (
+    read_calendar,
+    read_counts,
+    read_exposures,
+    read_points,
+    read_ranks,
+    read_supplied_state,
+)
 from shelfpulse.session import checkpoint
 from shelfpulse.sources.inputs import Inputs
 
@@ -67,7 +72,7 @@ def history_before_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models that a run would load, with the period they were trained on and their size."""
-    models = supplied_state(Inputs(spark, data_dir)).where(lifecycle.LOADABLE)
+    models = read_supplied_state(Inputs(spark, data_dir)).where(lifecycle.LOADABLE)
     sizes = (f"size({terms}) AS n_{terms}" for terms in ("changepoints", "seasonal_terms", "holiday_terms"))
     return models.selectExpr("series_id", "freq", "seasonality_mode", "train_start", "train_end", *sizes)
 
@@ -82,4 +87,4 @@ def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_actual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that fall on a time which their saved model forecasts, beside that forecast."""
     inputs = Inputs(spark, data_dir)
-    return read_points(inputs).apply(predict.forecast_pairs, inputs.read("model_store"), inputs.read("holiday_dates"))
+    return read_points(inputs).apply(predict.forecast_pairs, inputs.read("model_store"), read_calendar(inputs))

@@ -8,6 +8,7 @@ from shelfpulse.functions.columns import text_literal, with_columns
 from shelfpulse.functions.times import shift_day
 from shelfpulse.operators.forecast.design import SEASONALITIES
 from shelfpulse.operators.forecast.fit import fit_models
+from shelfpulse.operators.forecast.holidays import holiday_calendar, recurring_holidays
 from shelfpulse.operators.forecast.params import ModelParams
 from shelfpulse.operators.forecast.predict import with_forecast
 from shelfpulse.operators.forecast.tuning import GRID, Search, tune_models
@@ -77,7 +78,8 @@ def search_traffic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     days, sums = days_of(inputs.read("search_log")), _scoped_sums(inputs)
-    report = traffic.hourly_series(sums, _SCOPE, days).apply(_monitor_traffic, days, inputs.read("holiday_dates"))
+    calendar = holiday_calendar(recurring_holidays(inputs.read("holiday_dates"), days[:-1]))
+    report = traffic.hourly_series(sums, _SCOPE, days).apply(_monitor_traffic, days, calendar)
     movers = traffic.share_movers(sums.where(f"dt >= {shift_day(_latest(days), -1)}"), _SCOPE)
     explanations = with_columns(movers.where(f"dt = {_latest(days)}").drop("dt"), alert="true")
     return report.join(explanations, [*_SCOPE, "alert"], "left")
@@ -92,18 +94,21 @@ def _scoped_sums(inputs: Inputs) -> DataFrame:
 
 
 def _supported_search(history_days: int) -> Search:
-    """Only seasonalities that the history shows twice are tried; a longer one would be extrapolated blindly."""
+    """The seasonalities that the history shows twice; a longer one would be extrapolated blindly.
+
+    The prior scales stay as they are, since on bursty counts a looser trend follows the bursts.
+    """
     too_long = [switch for switch, period, _ in SEASONALITIES if 2 * period > history_days]
-    return Search(tuple(params for params in GRID if not any(getattr(params, switch) for switch in too_long)))
+    return Search(tuple(mix for mix in GRID if not any(getattr(mix, switch) for switch in too_long)), turns=())
 
 
-def _monitor_traffic(points: DataFrame, series: Groups, days: list[str], holidays: DataFrame) -> DataFrame:
+def _monitor_traffic(points: DataFrame, series: Groups, days: list[str], calendar: DataFrame) -> DataFrame:
     age = f"datediff({_latest(days)}, to_date(ds))"
     checks = checkpoint(screening.screen(points, series, cycle_day=1))
-    passed = series.attach(points, checks.where("route = 'forecast'").select(*series.keys))
-    history = with_columns(passed.where(f"{age} > 0"), masked="false")
-    models = checkpoint(tune_models(history, series, holidays, _supported_search(len(days) - 1)))
-    pairs = with_forecast(points, series, models, holidays).select(*series.keys, "ds", "y", "yhat")
+    passed = series.attach(points, checks.where("route = 'forecast'").select(*series.keys), "left_semi")
+    history = passed.where(f"{age} > 0")
+    models = checkpoint(tune_models(history, series, calendar, _supported_search(len(days) - 1)))
+    pairs = with_forecast(points, series, models, calendar).select(*series.keys, "ds", "y", "yhat")
     verdicts = series.aggregate(
         density.with_outlier_flags(with_features(pairs, series), series).where(f"{age} = 0"),
         yhat="max_by(yhat, ds)",

@@ -9,6 +9,7 @@ from shelfpulse.operators.forecast.predict import with_forecast
 from shelfpulse.operators.groups import group_by_size
 from shelfpulse.operators.series import sensitivity
 from shelfpulse.operators.series.points import SERIES, last_loaded
+from shelfpulse.plans.readers import read_calendar
 from shelfpulse.session import checkpoint
 from shelfpulse.sources import schemas
 from shelfpulse.sources.inputs import Inputs
@@ -47,12 +48,12 @@ class LiveResiduals(LiveTable):
     columns = _COLUMNS
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
-        self.inputs = inputs
+        self.models, self.calendar = inputs.read("model_store"), read_calendar(inputs)
         self.scored = UpsertTable(inputs.spark, f"{folder}/scored", f"{schemas.METRIC_POINTS}, yhat DOUBLE", _latest)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         points = group_by_size(batch, *SERIES).map(lambda rows, _: last_loaded(rows))
-        scored = points.apply(with_forecast, self.inputs.read("model_store"), self.inputs.read("holiday_dates"))
+        scored = points.apply(with_forecast, self.models, self.calendar)
         self.scored.upsert(scored.where("ds > train_end").select(*_COLUMNS, "yhat"), batch_id)
 
     def read(self) -> DataFrame:

@@ -11,8 +11,10 @@ from shelfpulse.operators.forecast.lifecycle import with_restored_params
 from shelfpulse.operators.forecast.params import SCALES, ModelParams
 from shelfpulse.operators.forecast.predict import with_forecast
 from shelfpulse.operators.groups import WholeGroups
+from shelfpulse.operators.series.points import current_points
+from shelfpulse.operators.series.screening import screen
 from shelfpulse.plans import forecasts, models, traffic
-from shelfpulse.plans.series import read_points
+from shelfpulse.plans.readers import read_calendar, read_points, read_supplied_state
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
 from tests.compare import assert_same_rows, frame_of, rows_of
@@ -82,12 +84,12 @@ def test_traffic_forecasts_follow_the_latest_day_without_seeing_it(spark, sample
 
 def test_grid_scores_equal_fitting_predicting_and_averaging_runs(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
-    holidays, ordinal = inputs.read("holiday_dates"), 9
+    calendar, ordinal = read_calendar(inputs), 9
     points = read_points(inputs, marks=True).map(backtest.with_backtest_plan).where("usable")
 
     def errors(trains, scored):
-        fits = points.apply(fit_models, holidays, tuning.GRID[ordinal], f"NOT masked AND {trains}")
-        rows = frame_of(points.apply(with_forecast, fits, holidays).where(f"NOT masked AND y != 0 AND {scored}"))
+        fits = points.apply(fit_models, calendar, tuning.GRID[ordinal], f"NOT masked AND {trains}")
+        rows = frame_of(points.apply(with_forecast, fits, calendar).where(f"NOT masked AND y != 0 AND {scored}"))
         return rows.assign(error=(rows.yhat / rows.y - 1).abs()).sort_values("ds").groupby("series_id")
 
     whole, held_out = errors("true", "true"), errors("ds <= cutoff", "ds > cutoff")
@@ -103,6 +105,17 @@ def test_grid_scores_equal_fitting_predicting_and_averaging_runs(spark, odd_dir)
     assert tuple(mixes.loc[12]) == (False, False, True, "additive")
 
 
+def test_operators_take_any_key_columns(spark):
+    value = "100 + 10 * (id % 2) + 5 * sin(2 * pi() * (id div 2) / 7) + sin(id * id) / 10 AS y"
+    time = "timestampadd(DAY, id div 2, TIMESTAMP_NTZ '2024-01-01') AS ds"
+    loads = spark.range(140).selectExpr("'north' AS shop", "string(id % 2) AS metric", time, value, "0 AS loaded_at")
+    points = current_points(loads, keys=["shop", "metric"])
+    assert rows_of(points.apply(screen, cycle_day=7).select("cycle", "route")) == [(8, "forecast")] * 2
+    tuned = points.apply(tuning.tune_models, None, tuning.Search(turns=()))
+    fitted = frame_of(points.apply(with_forecast, tuned, None))
+    np.testing.assert_allclose(fitted.yhat, fitted.y, atol=0.2)
+
+
 def _scripted_score(series_id, scales):
     """Series 0 never improves; the others wander, and sometimes jump or come close to perfect."""
     random = Random(str((series_id, *map(float, scales))))
@@ -169,7 +182,7 @@ def test_a_warm_start_ends_where_a_cold_one_does_and_spares_other_models(spark,
     np.testing.assert_allclose(again.rmse_before, refitted.rmse_after)
     np.testing.assert_allclose(again.rmse_after, refitted.rmse_after, rtol=0.01)
 
-    state, supplied = models.state_table(spark, str(tmp_path)).read(), models.supplied_state(inputs)
+    state, supplied = models.state_table(spark, str(tmp_path)).read(), read_supplied_state(inputs)
     touched = f"series_id IN {tuple(refitted.index)}"
     assert set(rows_of(state.where(touched).select("model_tag"))) == {("online",)}
     untouched = (rows_of(table.where(f"NOT {touched}").select(*supplied.columns)) for table in (state, supplied))

@@ -68,16 +68,18 @@ def test_a_cold_start_forecasts_the_sample_well(spark, sample_dir):
 def test_owners_settings_decide_the_verdict_and_judged_models_are_refitted(spark, make_tables, tmp_path):
     values = [*tables.noisy(tables.weekly(99), 5), 1500.0]
     data_dir = make_tables(
-        metric_points=tables.points(1, values) + tables.points(2, values),
-        series_settings=[{"series_id": 2, "eps": 1e9, "cycle_day": 7}],
-        model_store=[tables.model(series_id, START + 90 * DAY) for series_id in (1, 2)],
-        model_conf=[tables.conf(1, "started"), tables.conf(2, "started", seasonality_mode="spoilt")],
+        metric_points=[point for series_id in (1, 2, 3) for point in tables.points(series_id, values)],
+        series_settings=[{"series_id": 2, "eps": 1e9, "cycle_day": 7}, {"series_id": 3, "predict_freq_num": 10}],
+        model_store=[tables.model(series_id, START + 90 * DAY) for series_id in (1, 2, 3)],
+        model_conf=[tables.conf(1, "started"), tables.conf(2, "started", seasonality_mode=""), tables.conf(3, "load")],
     )
     verdicts = monitor.configured_monitor(spark, data_dir, str(tmp_path)).select("series_id", "status", "diff_cycle")
-    assert sorted(rows_of(verdicts)) == [(1, "outlier", None), (2, "normal", values[-1] - values[-8])]
+    week_on_week = values[-1] - values[-8]
+    assert sorted(rows_of(verdicts)) == [(1, "outlier", None), (2, "normal", week_on_week), (3, "stale_data", None)]
     assert _state(spark, tmp_path, "model_tag", "train_end") == {
         1: ("online", START + 99 * DAY),
         2: ("load", START + 90 * DAY),
+        3: ("load", START + 90 * DAY),
     }
 
 

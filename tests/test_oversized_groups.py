@@ -4,7 +4,9 @@ import pytest
 
 from shelfpulse.operators.forecast import tuning
 from shelfpulse.plans import forecasts, forecasts_sql, outliers, outliers_sql, search, search_sql, series, series_sql
+from shelfpulse.plans.readers import read_calendar, read_points
 from shelfpulse.sources.inputs import Inputs
+from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows, group_limit, rows_of
 
 LIMIT = 200
@@ -36,9 +38,18 @@ def test_a_split_series_gets_the_same_scores(spark, odd_dir):
     inputs, without_yearly = Inputs(spark, odd_dir), tuning.Search(tuning.GRID[8:])
 
     def scores():
-        blocks = series.read_points(inputs, marks=True).map(tuning.backtest_blocks, inputs.read("holiday_dates"))
+        blocks = read_points(inputs, marks=True).map(tuning.backtest_blocks, read_calendar(inputs))
         return rows_of(blocks.apply(tuning.grid_search, without_yearly).select("series_id", "ordinal", "score"))
 
     whole = scores()
     with group_limit(spark, LIMIT):
         assert_same_rows(scores(), whole, rel=1e-6)
+
+
+def test_a_series_that_is_large_only_through_repeated_loads_is_not_split(spark, make_tables):
+    loads = tables.points(1, [1.0, 2.0, None]) * 100 + tables.points(2, [3.0])
+    data_dir = make_tables(metric_points=loads, known_anomalies=[{"series_id": 1, "ds": tables.START}])
+    with group_limit(spark, LIMIT):
+        points = read_points(Inputs(spark, data_dir), marks=True)
+    assert len(points.parts) == 1
+    assert sorted(rows_of(points.rows.drop("ds"))) == [(1, 1.0, True), (1, 2.0, False), (2, 3.0, False)]
