@@ -321,7 +321,7 @@ def group_by_size(rows: DataFrame, *keys: str, shrink: Operator | None = None) -
     members = checkpoint(sizes.where(f"count > {limit}").drop("count"))
     split = SplitGroups(keys, partitions, block_rows=max(limit // 4, 2), members=members, count=oversized)
     marked = split.attach(rows, with_columns(members, _oversized="true"), "left")
-    ordinary, large = (marked.where(f"_oversized IS {state}").drop("_oversized") for state in ("NULL", "TRUE"))
+    ordinary, large = (marked.where(f"_oversized IS {state}").select(rows.columns) for state in ("NULL", "TRUE"))
     if shrink:
         return group_by_size(ordinary.unionByName(checkpoint(shrink(large, split))), *keys)
     return GroupedRows(((whole.gather(ordinary), whole), (large, split)))

@@ -17,7 +17,7 @@ from shelfpulse.operators.series.settings import resolved, with_settings
 from shelfpulse.plans.models import state_table
 from shelfpulse.plans.readers import read_calendar, read_points
 from shelfpulse.plans.series import screen_all
-from shelfpulse.session import checkpoint, output_folder
+from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by
@@ -74,22 +74,17 @@ class Monitor:
 
         The state changes last and in one step, so a run that stops can simply be started again.
         """
-        state = self.state.read()
-        checks = checkpoint(self._screen(points, state))
-        due = checks.where("route = 'forecast'")
-        fitted = self._train(points, due.where("stale IS NULL").select("series_id"), state)
-        models = state.join(due.where("NOT stale"), "series_id", "left_semi")
-        judged = points.apply(self._judge, models).selectExpr("series_id", "ds AS judged_ds", "yhat", "outlier_pred")
-
-        rows = checks.join(judged, "series_id", "left")
-        rows = rows.join(fitted.selectExpr("series_id", "true AS trained"), "series_id", "left")
-        verdicts = self.verdicts.upsert(
-            rows.selectExpr("series_id", *CYCLE_CHECK, f"{_STATUS} AS status", "judged_ds", "yhat", "outlier_pred")
-        )
-        if self.options.update_models:
-            refitted = lifecycle.saveable(lifecycle.refitted_state(points, models, self.calendar))
-            fitted = fitted.unionByName(checkpoint(refitted))
-        self.state.upsert(lifecycle.state_changes(state, due, fitted))
+        with temporary_checkpoints(self.inputs.spark):
+            state = self.state.read()
+            checks = checkpoint(self._screen(points, state))
+            due = checks.where("route = 'forecast'")
+            fitted = self._train(points, due.where("stale IS NULL").select("series_id"), state)
+            models = state.join(due.where("NOT stale"), "series_id", "left_semi")
+            verdicts = self.verdicts.upsert(_verdicts(checks, fitted, points.apply(self._judge, models)))
+            if self.options.update_models:
+                refitted = lifecycle.saveable(lifecycle.refitted_state(points, models, self.calendar))
+                fitted = fitted.unionByName(checkpoint(refitted))
+            self.state.upsert(lifecycle.state_changes(state, due, fitted))
         return verdicts
 
     def _screen(self, points: GroupedRows, state: DataFrame) -> DataFrame:
@@ -124,6 +119,12 @@ class Monitor:
         return density.judge_newest(configured, series, "min_samples")
 
 
+def _verdicts(checks: DataFrame, trained: DataFrame, judged: DataFrame) -> DataFrame:
+    rows = checks.join(judged.selectExpr("series_id", "ds AS judged_ds", "yhat", "outlier_pred"), "series_id", "left")
+    rows = rows.join(trained.selectExpr("series_id", "true AS trained"), "series_id", "left")
+    return rows.selectExpr("series_id", *CYCLE_CHECK, f"{_STATUS} AS status", "judged_ds", "yhat", "outlier_pred")
+
+
 def anomaly_monitor(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from shelfpulse.functions.columns import named, text_array, text_literal, with_c
 from shelfpulse.functions.times import shift_day
 from shelfpulse.operators.search import catalog, exposure, ranking
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
-from shelfpulse.session import checkpoint, output_folder
+from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
 from shelfpulse.sources.day_table import DayTable
 from shelfpulse.sources.inputs import Inputs, days_of
@@ -65,20 +65,18 @@ class SearchReports:
     def log_days(self) -> list[str]:
         return days_of(self.inputs.read("search_log"))
 
-    def counts(self, days: Sequence[str], condition: str = "true") -> DataFrame:
-        """The pair counts of the given days' log rows that meet the condition, computed once."""
-        log = self.inputs.read_days("search_log", *days).where(condition)
-        return checkpoint(exposure.pair_counts(exposure.valid_exposures(log, self.rules.excluded_sort)))
-
     def publish(self, day: str, compare_day: str | None = None) -> None:
         """Replace one day of both tables from a single scan of the log. The first failure stops the run."""
-        shares = checkpoint(ranking.exposure_shares(self.counts([day]), self.rules))
-        self._publish_ranks(day, self._with_details(ranking.leading_shares(shares, self.rules), [day]), compare_day)
-        self.shares.replace([day], shares.drop("query_expo"))
+        with temporary_checkpoints(self.inputs.spark):
+            shares = checkpoint(ranking.exposure_shares(self._counts([day]), self.rules))
+            self._publish_ranks(day, self._with_details(ranking.leading_shares(shares, self.rules), [day]), compare_day)
+            self.shares.replace([day], shares.drop("query_expo"))
 
     def publish_shares(self, days: Sequence[str], condition: str = "true") -> None:
         """Replace the given days of the share table, from their log rows that meet the condition."""
-        self.shares.replace(days, ranking.exposure_shares(self.counts(days, condition), self.rules).drop("query_expo"))
+        with temporary_checkpoints(self.inputs.spark):
+            shares = ranking.exposure_shares(self._counts(days, condition), self.rules)
+            self.shares.replace(days, shares.drop("query_expo"))
 
     def publish_ranks(self, days: Sequence[str]) -> None:
         """Replace the given days of the rank table, oldest first, as each compares with the one before.
@@ -86,9 +84,15 @@ class SearchReports:
         Only that comparison needs the order, so several days are ranked and described in one pass.
         """
         for batch in batched(sorted(days), _DAYS_PER_PASS):
-            described = checkpoint(self._with_details(ranking.top_ranks(self.counts(batch), self.rules), batch))
-            for day in batch:
-                self._publish_ranks(day, described.where(f"dt = {text_literal(day)}"))
+            with temporary_checkpoints(self.inputs.spark):
+                described = checkpoint(self._with_details(ranking.top_ranks(self._counts(batch), self.rules), batch))
+                for day in batch:
+                    self._publish_ranks(day, described.where(f"dt = {text_literal(day)}"))
+
+    def _counts(self, days: Sequence[str], condition: str = "true") -> DataFrame:
+        """The pair counts of the given days' log rows that meet the condition, computed once."""
+        log = self.inputs.read_days("search_log", *days).where(condition)
+        return checkpoint(exposure.pair_counts(exposure.valid_exposures(log, self.rules.excluded_sort)))
 
     def _with_details(self, ranks: DataFrame, days: Sequence[str]) -> DataFrame:
         items, pictures = self.inputs.read_days("item_dim", *days), self.inputs.read_days("item_picture", *days)

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.sources import files
+
 # Log files compress about tenfold better than Spark's default of 4 MiB assumes, which would leave
 # most cores idle on a small day. Large inputs are split by `maxPartitionBytes` either way.
 _SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(1024 * 1024)}
@@ -14,11 +19,12 @@ _SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(1024 * 1024)}
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_own_checkpoints: ContextVar[list[str] | None] = ContextVar("own_checkpoints", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -43,9 +49,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfpulse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpulse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -55,6 +60,29 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    `DataFrame.checkpoint` would keep the size that Spark had guessed for the rows. Guesses multiply at
+    every join, until in a loop they take longer to work out than the job itself. A table has its true
+    size, so broadcasts are decided on facts, and its readers can skip columns and rows.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/shelfpulse-checkpoint-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    if (made := _own_checkpoints.get()) is not None:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints made inside the block when it ends. For work that stores all its results."""
+    made: list[str] = []
+    token = _own_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _own_checkpoints.reset(token)
+        for folder in made:
+            file_system, path = files.locate(spark, folder)
+            file_system.delete(path, True)

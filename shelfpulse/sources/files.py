@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, hadoop_path = _locate(spark, pattern)
+    file_system, hadoop_path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if need be."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     file_system.create(hadoop_path, False).close()
 
 

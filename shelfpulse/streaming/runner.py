@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.session import output_folder
+from shelfpulse.session import output_folder, temporary_checkpoints
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.schemas import INPUT_TABLES
 
@@ -49,10 +49,15 @@ def follow(
     The query ends once it has caught up, unless it is to run `every` so often, as in '1 minute'.
     `options` are those of Spark's file source.
     """
+    table = kind(inputs, folder)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        with temporary_checkpoints(inputs.spark):
+            table.absorb(batch, batch_id)
+
     # By default the source skips files that are a week older than the newest it has seen.
     reader = inputs.spark.readStream.schema(INPUT_TABLES[kind.source]).options(**{"maxFileAge": "36500d"} | options)
-    table = kind(inputs, folder)
-    writer = table.prepare(reader.parquet(inbox).select(*kind.columns)).writeStream.foreachBatch(table.absorb)
+    writer = table.prepare(reader.parquet(inbox).select(*kind.columns)).writeStream.foreachBatch(absorb)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 

@@ -1,5 +1,6 @@
 """Readers, the upsert table and the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfpulse.session import output_folder, shared_folder
+from shelfpulse.session import checkpoint, output_folder, shared_folder, temporary_checkpoints
+from shelfpulse.sources.files import find
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by, summed_by
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 
 
 def _rows(spark, values):
@@ -64,6 +66,21 @@ def test_unnamed_outputs_get_new_folders_in_the_shared_one(spark):
     assert all(folder.startswith(shared_folder(spark)) for folder in folders)
 
 
+def test_only_the_checkpoints_made_inside_the_block_are_removed(spark):
+    kept = checkpoint(spark.range(3))
+    with temporary_checkpoints(spark):
+        (temporary,) = checkpoint(kept.coalesce(1)).inputFiles()
+    assert not find(spark, temporary)
+    assert kept.count() == 3
+
+
+def test_size_estimates_do_not_pile_up_across_checkpoints(spark):
+    rows = spark.range(3)
+    for _ in range(4):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", physical_plan(rows, "cost"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
