@@ -34,7 +34,9 @@ def on_arrays(function: Callable, returns: str, *arguments: str) -> Column:
     arrow_type = to_arrow_type(data_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*map(_unpack, row)) for row in zip(*columns)], arrow_type)
+        # Each result is converted at once, as Python objects take many times the memory.
+        results = [pa.array([function(*map(_unpack, row))], arrow_type) for row in zip(*columns)]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     on_batch.__name__ = function.__name__
     return F.arrow_udf(on_batch, data_type)(*map(F.expr, arguments))

@@ -41,9 +41,9 @@ class DayTable:
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({self._schema}) USING orc OPTIONS (compression 'snappy') "
-                f"PARTITIONED BY (dt) LOCATION {text_literal(self._root())}"
+                f"PARTITIONED BY (dt) LOCATION {text_literal(files.qualified(self.spark, self.location))}"
             )
-            self._register(self.days())
+            self._add_partitions(self._partitions())
         return self
 
     def days(self) -> list[str]:
@@ -60,11 +60,13 @@ class DayTable:
 
     def replace(self, days: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the content of `days`; one without rows becomes empty. Other days stay."""
-        batch, published = self._next_batch(), self.days()
+        batch = self._next_batch()
         rows.write.partitionBy("dt").orc(batch, compression="snappy")
-        for day in days:
-            files.touch(self.spark, f"{batch}/dt={day}/{_PUBLISHED}")
-        self._register(days, moved=published)
+        folders = {day: f"{files.qualified(self.spark, batch)}/dt={day}" for day in days}
+        self._add_partitions(folders)
+        for day, folder in folders.items():
+            self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} SET LOCATION {text_literal(folder)}")
+            files.touch(self.spark, f"{folder}/{_PUBLISHED}")
 
     def superseded(self) -> list[str]:
         """The folders of replaced and dropped days, for the owner's retention policy to expire."""
@@ -77,9 +79,6 @@ class DayTable:
     def _markers(self, pattern: str) -> list[str]:
         return files.find(self.spark, f"{self.location}/batch=*/{pattern}")
 
-    def _root(self) -> str:
-        return files.find(self.spark, self.location)[0]
-
     def _next_batch(self) -> str:
         taken = [int(path.rpartition("=")[2]) for path in files.find(self.spark, f"{self.location}/batch=*")]
         return f"{self.location}/batch={max(taken, default=0) + 1:08d}"
@@ -92,11 +91,11 @@ class DayTable:
         created = max(self._markers(_CREATED), default="")
         return {folder.rpartition("=")[2]: folder for folder in self._published() if folder > created}
 
-    def _register(self, days: Sequence[str], moved: Sequence[str] = ()) -> None:
-        """Point the catalog at the folders of `days`. Those among `moved` may have had another one."""
-        folders = self._partitions()
-        places = {day: (f"PARTITION (dt = '{day}')", f"LOCATION {text_literal(folders[day])}") for day in days}
-        if places:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(' '.join, places.values()))}")
-        for day in places.keys() & moved:
-            self.spark.sql(f"ALTER TABLE {self.name} {' SET '.join(places[day])}")
+    def _add_partitions(self, folders: dict[str, str]) -> None:
+        partitions = " ".join(f"{_partition(day)} LOCATION {text_literal(path)}" for day, path in folders.items())
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+
+def _partition(day: str) -> str:
+    return f"PARTITION (dt = {text_literal(day)})"

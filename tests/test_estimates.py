@@ -6,7 +6,7 @@ import pytest
 
 from shelfpulse.operators.search import sketches
 from shelfpulse.plans import outliers, outliers_sql, search, search_sql
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -54,3 +54,8 @@ def test_thresholds_lie_within_a_hundredth_of_their_rank(spark, data_dir):
             assert count == len(values)
             allowed = values[max(floor((level - 0.01) * count) - 1, 0) : ceil((level + 0.01) * count) + 1]
             assert allowed[0] <= estimate <= allowed[-1] if values else estimate is None
+
+
+def test_estimated_silhouettes_are_close_to_the_exact_ones(spark, sample_dir):
+    estimates = outliers.approx_cluster_silhouette(spark, sample_dir).drop("n_pairs")
+    assert_same_rows(rows_of(estimates), run_sql(outliers_sql.CLUSTER_SILHOUETTE, sample_dir)[1], tolerance=0.03)
