@@ -13,7 +13,7 @@ from shelfpulse.session import checkpoint
 MAX_GROUP_ROWS_SETTING = "spark.shelfpulse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
-# No table with more rows than this is ever marked for broadcast.
+# A table that grows with the data is marked for broadcast only up to this many rows.
 MAX_BROADCAST_ROWS = 20_000
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.sources import files
 
-# Log files compress about tenfold better than Spark's default of 4 MiB assumes, which would leave
-# most cores idle on a small day. Large inputs are split by `maxPartitionBytes` either way.
+# This is also the smallest split of a scan. Spark's 4 MiB hold a million log rows, which would leave most
+# cores idle on a small input. Large inputs are split by `maxPartitionBytes` either way.
 _SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": str(1024 * 1024)}
 
 _SESSION_DEFAULTS = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from math import ceil
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.session import output_folder, temporary_checkpoints
+from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.schemas import INPUT_TABLES
 
@@ -68,18 +70,22 @@ def catch_up(spark: SparkSession, kind: type[LiveTable], data_dir: str, out_dir:
     A first run takes a single file, so that a fault shows early; a second resumes with the rest.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    inbox, files = _as_batches(inputs, kind, folder)
-    follow(inputs, kind, inbox, folder, pathGlobFilter=min(files).rpartition("/")[2]).awaitTermination()
-    per_batch = ceil(max(len(files) - 1, 1) / (CATCH_UP_BATCHES - 1))
+    inbox = _inbox(inputs, kind, folder)
+    waiting = spark.read.schema(INPUT_TABLES[kind.source]).parquet(inbox).inputFiles()
+    follow(inputs, kind, inbox, folder, pathGlobFilter=min(waiting).rpartition("/")[2]).awaitTermination()
+    per_batch = ceil(max(len(waiting) - 1, 1) / (CATCH_UP_BATCHES - 1))
     follow(inputs, kind, inbox, folder, maxFilesPerTrigger=per_batch).awaitTermination()
     return kind(inputs, folder).read()
 
 
-def _as_batches(inputs: Inputs, kind: type[LiveTable], folder: str) -> tuple[str, list[str]]:
-    """A folder of the table's rows and its files. A batch is whole files, so a table of too few is cut up, once."""
-    rows, inbox = inputs.read(kind.source), inputs.path(kind.source)
-    if len(rows.inputFiles()) < CATCH_UP_BATCHES:
-        inbox = f"{folder}/inbox"
-        file_rows = min(ceil(rows.count() / CATCH_UP_BATCHES), _MAX_FILE_ROWS)
-        rows.select(*kind.columns).write.option("maxRecordsPerFile", file_rows).mode("ignore").parquet(inbox)
-    return inbox, inputs.spark.read.schema(rows.schema).parquet(inbox).inputFiles()
+def _inbox(inputs: Inputs, kind: type[LiveTable], folder: str) -> str:
+    """The folder to stream the table from. A batch is whole files, so a table of too few is cut up, once."""
+    rows = inputs.read(kind.source)
+    if len(rows.inputFiles()) >= CATCH_UP_BATCHES:
+        return inputs.path(kind.source)
+    finished = f"{folder}/inbox-*/_COMPLETE"
+    if not files.find(inputs.spark, finished):
+        inbox, file_rows = f"{folder}/inbox-{uuid.uuid4().hex[:8]}", ceil(rows.count() / CATCH_UP_BATCHES)
+        rows.select(*kind.columns).write.option("maxRecordsPerFile", min(file_rows, _MAX_FILE_ROWS)).parquet(inbox)
+        files.touch(inputs.spark, f"{inbox}/_COMPLETE")
+    return files.find(inputs.spark, finished)[0].rpartition("/")[0]

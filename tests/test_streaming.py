@@ -47,6 +47,13 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, odd_dir, tmp_path, ki
     assert_matches_sql(kind(inputs, str(tmp_path)).read(), statement, odd_dir)
 
 
+def test_catching_up_again_changes_nothing_and_ignores_a_half_cut_inbox(spark, odd_dir, tmp_path):
+    _deliver(tmp_path / "inbox-00000000", "search_log", [impression("2024-01-01", "left by a stopped run", "a")])
+    for _ in range(2):
+        traffic = search.stream_query_traffic(spark, odd_dir, str(tmp_path))
+        assert_matches_sql(traffic, search_sql.STREAM_QUERY_TRAFFIC, odd_dir)
+
+
 def test_late_rows_push_a_product_out_and_correct_the_next_day(spark, tmp_path):
     monday, tuesday, out_dir = "2024-01-01", "2024-01-02", str(tmp_path / "live")
 
