@@ -25,12 +25,12 @@ def max_group_rows(spark: SparkSession) -> int:
 def salted_join(rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each of `lookups` to `rows` in turn, spreading the keys that are hot in `rows`.
 
-    Keys are counted first. The rows of a hot key are dealt into as many shares as its size calls
-    for, and only that key's lookup rows are copied to each share; without hot keys this is a plain
-    join. Only the hottest `MAX_BROADCAST_ROWS` keys are spread, as any other holds too small a part
-    of the rows to hold up a stage. `how` is 'inner' or one of the left joins.
+    Keys are counted first, so checkpoint `rows` if their keys are costly. The rows of a hot key are
+    dealt into as many shares as its size calls for, and only that key's lookup rows are copied to each
+    share; without hot keys this is a plain join that writes nothing. Only the hottest
+    `MAX_BROADCAST_ROWS` keys are spread, as any other holds too small a part of the rows to hold up a
+    stage. `how` is 'inner' or one of the left joins.
     """
-    rows = checkpoint(with_columns(rows, _row="monotonically_increasing_id()"))
     limit, key = max_group_rows(rows.sparkSession), f"xxhash64({column_list(on)})"
     hot = rows.selectExpr(f"{key} AS _key").groupBy("_key").count().where(f"count > {limit}")
     if not hot.isEmpty():
@@ -41,6 +41,8 @@ def salted_join(rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str]
             sized = with_columns(side, _key=key).join(shares, "_key", "left")
             return with_columns(sized, _salt=salt).drop("_key", "_shares")
 
+        # Rows may be exact copies, so only a stored number can deal them out the same way on every retry.
+        rows = checkpoint(with_columns(rows, _row="monotonically_increasing_id()"))
         rows = salted(rows, "pmod(xxhash64(_row), coalesce(_shares, 1))")
         lookups = [salted(lookup, "explode(sequence(0L, coalesce(_shares, 1) - 1))") for lookup in lookups]
         on = [*on, "_salt"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -66,23 +66,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     every join, until in a loop they take longer to work out than the job itself. A table has its true
     size, so broadcasts are decided on facts, and its readers can skip columns and rows.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/shelfpulse-checkpoint-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    if (made := _own_checkpoints.get()) is not None:
-        made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_checkpoint(rows, _own_checkpoints.get())
 
 
 @contextmanager
-def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints made inside the block when it ends. For work that stores all its results."""
-    made: list[str] = []
+def temporary_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the checkpoints made inside the block when it ends.
+
+    The block must store its results, or pass them to the function that it is given, which makes a
+    checkpoint that outlives it.
+    """
+    enclosing, made = _own_checkpoints.get(), []
     token = _own_checkpoints.set(made)
     try:
-        yield
+        yield lambda rows: _write_checkpoint(rows, enclosing)
     finally:
         _own_checkpoints.reset(token)
         for folder in made:
             file_system, path = files.locate(spark, folder)
             file_system.delete(path, True)
+
+
+def _write_checkpoint(rows: DataFrame, made: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/shelfpulse-checkpoint-{uuid.uuid4().hex}"
+    if made is not None:
+        made.append(folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
