@@ -21,9 +21,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import column_list, named, with_columns
+from shelfpulse.functions.columns import column_list, named, number_array, with_columns
 from shelfpulse.operators.skew import MAX_BROADCAST_ROWS, max_group_rows, salted_join
-from shelfpulse.session import checkpoint
+from shelfpulse.session import cached, checkpoint
 
 _ROWS_PER_TASK = 2_000_000
 _MAX_TASKS = 200_000
@@ -203,7 +203,7 @@ class SplitGroups(Groups):
         return f"({position}) div {self.block_rows}"
 
     def join(self, rows, lookup, how="inner"):
-        return salted_join(rows, [lookup], self.keys, how)
+        return salted_join(checkpoint(rows), [lookup], self.keys, how)
 
     def attach(self, rows, per_group, how="inner"):
         if self.count is None or self.count > MAX_BROADCAST_ROWS:
@@ -264,7 +264,7 @@ class SplitGroups(Groups):
         requests = self.with_position(events, "_place", ["_time", "_request"]).where("_request")
         requests = requests.selectExpr(*self.keys, "pos", "_place - pos - 1 AS _source")
         sources = rows.selectExpr(*self.keys, "pos AS _source", f"{value} AS {name}")
-        answers = salted_join(requests, [sources], [*self.keys, "_source"]).drop("_source")
+        answers = salted_join(checkpoint(requests), [sources], [*self.keys, "_source"]).drop("_source")
         return rows.join(answers, [*self.keys, "pos"], "left")
 
 
@@ -283,6 +283,10 @@ class GroupedRows:
 
     parts: tuple[tuple[DataFrame, Groups], ...]
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.parts[0][1].keys
+
     @property
     def rows(self) -> DataFrame:
         return union_all(rows for rows, _ in self.parts)
@@ -295,14 +299,20 @@ class GroupedRows:
         """Run `operator(rows, groups, ...)` on every part and put the results together."""
         return self.map(operator, *args, **options).rows
 
+    def repeated(self, key: str, values: Sequence[str | int]) -> GroupedRows:
+        """Every group once for each of the given values of a further key. Nothing is shuffled."""
+        repeats = self.map(lambda rows, _: with_columns(rows, **{key: f"explode({number_array(values)})"}))
+        return GroupedRows(tuple((rows, groups.by(key, fan_out=len(values))) for rows, groups in repeats.parts))
+
     def where(self, condition: str) -> GroupedRows:
         return self.map(lambda rows, _: rows.where(condition))
 
     def attach(self, per_group: DataFrame, how: str = "inner") -> GroupedRows:
         return self.map(lambda rows, groups: groups.attach(rows, per_group, how))
 
-    def checkpoint(self) -> GroupedRows:
-        return self.map(lambda rows, groups: groups.gather(checkpoint(rows)))
+    def cached(self) -> GroupedRows:
+        """Compute the rows once, for several steps to read without another shuffle."""
+        return self.map(lambda rows, _: cached(rows))
 
 
 def group_by_size(rows: DataFrame, *keys: str, shrink: Operator | None = None) -> GroupedRows:

@@ -1,7 +1,8 @@
 """Search exposure seen through the daily product snapshots.
 
 Snapshots grow with the assortment, so none is marked for broadcast, and one product may appear
-under most queries, so every lookup is a salted join.
+under most queries, so every lookup is a salted join. That reads the counts or ranks twice; pass them
+stored or checkpointed.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.operators.groups import group_by_size
 from shelfpulse.operators.search import catalog, exposure, movement, ranking, sketches
 from shelfpulse.plans.readers import read_counts, read_exposures, read_ranks
-from shelfpulse.session import checkpoint, output_folder
+from shelfpulse.session import cached, checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 
@@ -24,8 +24,9 @@ def exposure_filter_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def exposure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every day's counts per query and product, with the query's total and before any threshold."""
-    counts = group_by_size(checkpoint(read_counts(Inputs(spark, data_dir))), "query", "dt")
-    return store(counts.apply(ranking.with_query_totals), f"{output_folder(spark, out_dir)}/exposure_stats", "dt")
+    with temporary_checkpoints():
+        counts = group_by_size(cached(read_counts(Inputs(spark, data_dir))), "query", "dt")
+        return store(counts.apply(ranking.with_query_totals), f"{output_folder(spark, out_dir)}/exposure_stats", "dt")
 
 
 def repeated_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,25 +43,25 @@ def item_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much exposure goes to products that the snapshots cannot describe or picture."""
     inputs = Inputs(spark, data_dir)
-    return catalog.coverage(read_counts(inputs), inputs.read("item_dim"), inputs.read("item_picture"))
+    return catalog.coverage(checkpoint(read_counts(inputs)), inputs.read("item_dim"), inputs.read("item_picture"))
 
 
 def brand_exposure_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each brand's daily share of exposure under every busy query."""
     inputs = Inputs(spark, data_dir)
-    return catalog.brand_shares(read_counts(inputs), inputs.read("item_dim"))
+    return catalog.brand_shares(checkpoint(read_counts(inputs)), inputs.read("item_dim"))
 
 
 def category_exposure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's exposure at every level of the category tree."""
     inputs = Inputs(spark, data_dir)
-    return catalog.category_totals(read_counts(inputs), inputs.read("item_dim"))
+    return catalog.category_totals(checkpoint(read_counts(inputs)), inputs.read("item_dim"))
 
 
 def shop_rank_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every shop a daily scorecard of where its products rank under busy queries."""
     inputs = Inputs(spark, data_dir)
-    return catalog.shop_scorecard(read_ranks(inputs), inputs.read("item_dim"))
+    return catalog.shop_scorecard(checkpoint(read_ranks(inputs)), inputs.read("item_dim"))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_own_checkpoints: ContextVar[list[str] | None] = ContextVar("own_checkpoints", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -66,31 +66,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     every join, until in a loop they take longer to work out than the job itself. A table has its true
     size, so broadcasts are decided on facts, and its readers can skip columns and rows.
     """
-    return _write_checkpoint(rows, _own_checkpoints.get())
+    return _write_checkpoint(rows, _cleanup.get())
+
+
+def cached(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and hold them on the executors. Unlike a checkpoint, this keeps their partitioning.
+
+    What a lost executor held is computed again from the lineage, which stays whole.
+    """
+    if not rows.is_cached:
+        rows.persist()
+        if (cleanup := _cleanup.get()) is not None:
+            cleanup.callback(rows.unpersist)
+        # Later plans are told the partitioning only once the rows are there.
+        rows.count()
+    return rows
 
 
 @contextmanager
-def temporary_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove the checkpoints made inside the block when it ends.
+def temporary_checkpoints() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the checkpoints made inside the block when it ends, and release the rows cached there.
 
     The block must store its results, or pass them to the function that it is given, which makes a
     checkpoint that outlives it.
     """
-    enclosing, made = _own_checkpoints.get(), []
-    token = _own_checkpoints.set(made)
-    try:
+    enclosing = _cleanup.get()
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield lambda rows: _write_checkpoint(rows, enclosing)
-    finally:
-        _own_checkpoints.reset(token)
-        for folder in made:
-            file_system, path = files.locate(spark, folder)
-            file_system.delete(path, True)
 
 
-def _write_checkpoint(rows: DataFrame, made: list[str] | None) -> DataFrame:
+def _write_checkpoint(rows: DataFrame, cleanup: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/shelfpulse-checkpoint-{uuid.uuid4().hex}"
-    if made is not None:
-        made.append(folder)
+    if cleanup is not None:
+        file_system, path = files.locate(spark, folder)
+        cleanup.callback(file_system.delete, path, True)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PUBLISHED = "_PUBLISHED"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
@@ -23,13 +25,36 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A name that changes whenever the file is replaced; None for a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if need be."""
     file_system, hadoop_path = locate(spark, path)
     file_system.create(hadoop_path, False).close()
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as a new Parquet table and return it as read back. An existing table is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+def store(rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
+    """Publish `rows` as the new content of a Parquet table that has a single writer, and return it as read back.
+
+    They go to a new folder, `run=<n>`, which counts once its marker is written. A job can therefore be
+    repeated or retried into the same place, and a failed write leaves the earlier content in force.
+    """
+    spark = rows.sparkSession
+    taken = [int(path.rpartition("=")[2]) for path in find(spark, f"{table}/run=*")]
+    folder = f"{table}/run={max(taken, default=0) + 1:08d}"
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    touch(spark, f"{folder}/{_PUBLISHED}")
+    return spark.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+
+
+def published(spark: SparkSession, table: str) -> str:
+    """The folder that holds the current content of a table written by `store`. Its other folders may be expired."""
+    markers = find(spark, f"{table}/run=*/{_PUBLISHED}")
+    if not markers:
+        raise FileNotFoundError(f"nothing has been published in {table}")
+    return markers[-1].rpartition("/")[0]

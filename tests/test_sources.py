@@ -68,7 +68,7 @@ def test_unnamed_outputs_get_new_folders_in_the_shared_one(spark):
 
 def test_only_the_checkpoints_made_inside_the_block_are_removed(spark):
     kept = checkpoint(spark.range(3))
-    with temporary_checkpoints(spark):
+    with temporary_checkpoints():
         (temporary,) = checkpoint(kept.coalesce(1)).inputFiles()
     assert not find(spark, temporary)
     assert kept.count() == 3

@@ -1,39 +1,74 @@
 """What jobs store besides the result that they return."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from shelfpulse.plans import forecasts, models, outliers, search, series
+from shelfpulse.session import shared_folder
+from shelfpulse.sources import files
 from tests import tables
 from tests.compare import assert_same_rows, rows_of
 
+STORING_JOBS = [
+    search.exposure_filter_audit,
+    search.exposure_stats,
+    search.approx_query_reach,
+    series.series_feed_ingest,
+    series.series_triage,
+    forecasts.catch_up_forecast,
+    forecasts.forecast_fit,
+    models.model_params_restore,
+    outliers.latest_outlier,
+    outliers.outlier_masked_refit,
+]
 
-def _stored(spark, folder, *columns):
-    return rows_of(spark.read.parquet(str(folder)).selectExpr(*columns))
+
+def _stored(spark, table, *columns, part=""):
+    folder = f"{table}/*" if Path(table).name == "quarantine" else files.published(spark, str(table))
+    return rows_of(spark.read.parquet(f"{folder}/{part}").selectExpr(*columns))
 
 
 def test_the_filter_audit_stores_every_log_row_in_one_zone(spark, odd_dir, tmp_path):
     search.exposure_filter_audit(spark, odd_dir, str(tmp_path))
-    valid = _stored(spark, tmp_path / "impressions/zone=valid", "outcome", "query = lower(key_word)")
-    rejected = _stored(spark, tmp_path / "impressions/zone=quarantine", "outcome")
+    valid = _stored(spark, tmp_path / "impressions", "outcome", "query = lower(key_word)", part="zone=valid")
+    rejected = _stored(spark, tmp_path / "impressions", "outcome", part="zone=quarantine")
     assert set(valid) == {("valid", True)}
     assert len(set(rejected) - {("valid",)}) == len(set(rejected)) == 7
     assert len(valid) + len(rejected) == len(tables.odd_search_tables()["search_log"])
 
 
-def test_an_earlier_output_is_never_overwritten(spark, odd_dir, tmp_path):
-    outliers.latest_outlier(spark, odd_dir, str(tmp_path))
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        outliers.latest_outlier(spark, odd_dir, str(tmp_path))
+def test_an_earlier_output_is_never_overwritten_and_outlasts_a_failed_one(spark, tmp_path):
+    table = str(tmp_path)
+    first = files.store(spark.range(3), table)
+    with pytest.raises(Exception, match="lost"):
+        files.store(spark.range(4).selectExpr("IF(id < 3, id, raise_error('lost')) AS id"), table)
+    assert len(_stored(spark, table, "id")) == 3
+    files.store(spark.range(5), table)
+    assert (first.count(), len(_stored(spark, table, "id"))) == (3, 5)
+
+
+@pytest.mark.parametrize("job", STORING_JOBS, ids=lambda job: job.__name__)
+def test_a_stopped_job_finishes_on_retry_and_leaves_no_checkpoint(spark, odd_dir, tmp_path, monkeypatch, job):
+    def stop(*_):
+        raise InterruptedError
+
+    checkpoints = files.find(spark, f"{shared_folder(spark)}/*")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop)
+        job(spark, odd_dir, str(tmp_path))
+    assert list(tmp_path.rglob("*.parquet"))
+    assert rows_of(job(spark, odd_dir, str(tmp_path)))
+    assert files.find(spark, f"{shared_folder(spark)}/*") == checkpoints
 
 
 def test_a_delivery_is_divided_into_points_and_quarantine(spark, odd_dir, tmp_path):
     statuses = Counter(rows_of(series.series_feed_ingest(spark, odd_dir, str(tmp_path)).select("status")))
     accepted = {(False,): statuses.pop(("ok",)), (True,): statuses.pop(("missing_value",))}
     assert Counter(_stored(spark, tmp_path / "points", "y IS NULL")) == accepted
-    assert Counter(_stored(spark, tmp_path / "quarantine/*", "status")) == statuses
-    assert ("1,5", "bad_value") in _stored(spark, tmp_path / "quarantine/*", "y_text", "status")
+    assert Counter(_stored(spark, tmp_path / "quarantine", "status")) == statuses
+    assert ("1,5", "bad_value") in _stored(spark, tmp_path / "quarantine", "y_text", "status")
 
 
 def test_merging_a_delivery_in_pieces_or_again_leaves_the_same_history(spark, odd_dir, make_tables, tmp_path):
