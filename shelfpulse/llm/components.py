@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     al., 2014), which never add links and need a logarithmic number of repeats.
     """
     spark = links.sparkSession
-    with temporary_checkpoints(spark) as keep:
+    with temporary_checkpoints() as keep:
         while True:
             links = checkpoint(_downward(links))
             blocks = links.count() // max_group_rows(spark) + 1

@@ -20,7 +20,9 @@ PROPRIETARY = "LicenseRef-Proprietary"
 _MAX_BROADCAST_CHARS = 10_000_000
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
-_LEGAL_WORDS = "(?i)licen[cs]|rights reserved|public domain|hereby granted|redistribut|(?:releas|distribut)ed under"
+_LEGAL_WORDS = (
+    r"(?i)licen[cs]|rights\W+reserved|public\W+domain|hereby\W+granted|redistribut|(?:releas|distribut)ed\W+under"
+)
 _COPYRIGHT_STATEMENT = r"copyright\s*(?:\(c\)|©)?\s*\d{4}[^.\n]*"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 # A licence file falls into paragraphs. Any other falls into lines, but its comment lines stay together.
@@ -55,7 +57,7 @@ def scan_licenses(
     rows = rows.withColumn("is_license", F.coalesce(F.col("name").rlike(_LICENSE_FILE), F.lit(False)))
     rows = rows.withColumns({"row": F.col("row").dropFields("text"), "row_id": F.monotonically_increasing_id()})
     rows = checkpoint(rows.select("row", "row_id", "folder", "is_license", _notices().alias("notices")))
-    with temporary_checkpoints(files.sparkSession) as keep:
+    with temporary_checkpoints() as keep:
         own = keep(_own_licenses(rows, templates, min_score))
         rows = rows.drop("notices").join(own, "row_id", "left")
         inherited = keep(_inherited(rows))

@@ -42,7 +42,7 @@ def near_duplicate_classes(
     document: it is linked through any of their texts, and they all get its verdict.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with temporary_checkpoints(docs.sparkSession) as keep:
+    with temporary_checkpoints() as keep:
         sketched = texts.select("doc_id", minhash.sketch(F.col("text")).alias("sketch"))
         sketches = checkpoint(sketched.select("doc_id", "sketch.*"))
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -61,7 +61,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Of rows that share that id, the one whose text sorts first stays. Rows without an id all stay.
     """
     rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"))
-    with temporary_checkpoints(docs.sparkSession) as keep:
+    with temporary_checkpoints() as keep:
         verdicts = near_duplicate_classes(docs, minhash).groupBy("doc_id", "kept").count()
         surplus = keep(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"))
     kept = join_lookup(rows, surplus.select("doc_id"), "doc_id", "left_anti")

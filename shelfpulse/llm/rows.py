@@ -23,10 +23,9 @@ def numbered(rows: DataFrame, /, **working: Column) -> DataFrame:
 
 
 def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns of `row` followed by the `added` ones, which replace any of the same name."""
-    replaced = {name.lower() for name in added}
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+    """The columns of `row` and the `added` ones, which take the place of any of the same name or else come last."""
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(columns | {name.lower(): F.col(name) for name in added}).values())
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:

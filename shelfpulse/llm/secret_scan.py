@@ -21,9 +21,9 @@ _MIN_ASSIGNED = 12
 _ACCESS = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
 
-# What could be an encoded key, and what among that is only a number or words in a single style.
+# What could be an encoded key, and what among that is only a number, or words in one case or in camel case.
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
-_PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+)$"
+_PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|(?!.*[A-Z][A-Z])[A-Za-z]+)$"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -31,7 +31,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span takes
     in the name as well as the value. A `random` span is a token of 20 or more characters that lies inside
-    no other span and that the randomness tests do not clear.
+    no other span and that the randomness tests do not clear. They err on the safe side: a short identifier
+    that mixes cases and digits can pass for a key.
 
     Tokens are cleared under false-discovery control over the distinct tokens of all documents: of those
     cleared, at most `false_discovery_rate` are expected to be truly random. The texts are read once for

@@ -41,7 +41,7 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     size = record_size() if size is None else F.greatest(size.cast("long"), F.lit(0))
     stored = numbered(docs, key=F.struct(*order_by), size=size)
-    with temporary_checkpoints(docs.sparkSession) as keep:
+    with temporary_checkpoints() as keep:
         summed, total = _with_prefix_sums(stored.select(*_ORDER))
         shard = F.expr(f"CAST(2 * bytes_before + size AS DECIMAL(20)) * {shards} div {max(2 * total, 1)}")
         placed = keep(summed.select("row_id", "rank", F.least(shard, F.lit(shards - 1)).cast("int").alias("shard")))
@@ -53,7 +53,7 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, path: str, shards: int, order_by: Sequence[Column | str] = ("doc_id",)) -> None:
     """Write a new Parquet table with a folder `shard=N` per shard. Its files, by name, are in order of `slot`."""
-    with temporary_checkpoints(docs.sparkSession):
+    with temporary_checkpoints():
         assign_shards(docs, shards, order_by).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

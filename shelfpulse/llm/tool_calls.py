@@ -54,7 +54,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     tools = parse(canonical(dict(tools)))
     for schema in tools.values():
         check_schema(schema)
-    with temporary_checkpoints(messages.sparkSession) as keep:
+    with temporary_checkpoints() as keep:
         events = keep(_events(messages, tools))
         linked = checkpoint(_linked(events))
         conversations = group_by_size(linked, "conversation")

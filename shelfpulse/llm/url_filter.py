@@ -37,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    with temporary_checkpoints(pages.sparkSession) as keep:
+    with temporary_checkpoints() as keep:
         rules = checkpoint(_digested(rules))
         reach = _Reach.of(rules)
         located = wrapped(pages, host=_lower(host), path=path).withColumn("stem", reach.stem())
