@@ -64,8 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder; the last one stays."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with temporary_checkpoints(spark) as keep_result:
+    with temporary_checkpoints() as keep_result:
         for _, stage in earlier:
-            with temporary_checkpoints(spark) as keep:
+            with temporary_checkpoints() as keep:
                 docs = keep(stage(spark, docs, sf_dir))
         return keep_result(last(spark, docs, sf_dir))
