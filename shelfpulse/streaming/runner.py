@@ -54,7 +54,7 @@ def follow(
     table = kind(inputs, folder)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with temporary_checkpoints(inputs.spark):
+        with temporary_checkpoints():
             table.absorb(batch, batch_id)
 
     # By default the source skips files that are a week older than the newest it has seen.
@@ -65,27 +65,31 @@ def follow(
 
 
 def catch_up(spark: SparkSession, kind: type[LiveTable], data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream a whole stored table into a live table, and return that.
+    """Stream what the live table has not yet seen of a stored table into it, and return it.
 
-    A first run takes a single file, so that a fault shows early; a second resumes with the rest.
+    A folder is streamed where it lies, whatever the number of its files. A table that is one plain file
+    can only be replaced, not added to, so each version of it gets a live table of its own.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    inbox = _inbox(inputs, kind, folder)
-    waiting = spark.read.schema(INPUT_TABLES[kind.source]).parquet(inbox).inputFiles()
-    follow(inputs, kind, inbox, folder, pathGlobFilter=min(waiting).rpartition("/")[2]).awaitTermination()
-    per_batch = ceil(max(len(waiting) - 1, 1) / (CATCH_UP_BATCHES - 1))
+    inbox = inputs.path(kind.source)
+    if version := files.file_version(spark, inbox):
+        folder = f"{folder}/file-{version}"
+        inbox = _cut_up(inputs.read(kind.source).select(*kind.columns), folder)
+    present = spark.read.schema(INPUT_TABLES[kind.source]).parquet(inbox).inputFiles()
+    # A new table first takes a single file, so that a fault shows early. Under this filter, a resumed one
+    # would miss files of the batch that it has to replay.
+    if present and not files.find(spark, f"{folder}/progress"):
+        follow(inputs, kind, inbox, folder, pathGlobFilter=min(present).rpartition("/")[2]).awaitTermination()
+    per_batch = ceil(max(len(present) - 1, 1) / (CATCH_UP_BATCHES - 1))
     follow(inputs, kind, inbox, folder, maxFilesPerTrigger=per_batch).awaitTermination()
     return kind(inputs, folder).read()
 
 
-def _inbox(inputs: Inputs, kind: type[LiveTable], folder: str) -> str:
-    """The folder to stream the table from. A batch is whole files, so a table of too few is cut up, once."""
-    rows = inputs.read(kind.source)
-    if len(rows.inputFiles()) >= CATCH_UP_BATCHES:
-        return inputs.path(kind.source)
+def _cut_up(rows: DataFrame, folder: str) -> str:
+    """A folder with the rows of one file in several, since a batch is whole files. It is written once."""
     finished = f"{folder}/inbox-*/_COMPLETE"
-    if not files.find(inputs.spark, finished):
+    if not files.find(rows.sparkSession, finished):
         inbox, file_rows = f"{folder}/inbox-{uuid.uuid4().hex[:8]}", ceil(rows.count() / CATCH_UP_BATCHES)
-        rows.select(*kind.columns).write.option("maxRecordsPerFile", min(file_rows, _MAX_FILE_ROWS)).parquet(inbox)
-        files.touch(inputs.spark, f"{inbox}/_COMPLETE")
-    return files.find(inputs.spark, finished)[0].rpartition("/")[0]
+        rows.write.option("maxRecordsPerFile", min(file_rows, _MAX_FILE_ROWS)).parquet(inbox)
+        files.touch(rows.sparkSession, f"{inbox}/_COMPLETE")
+    return files.find(rows.sparkSession, finished)[0].rpartition("/")[0]

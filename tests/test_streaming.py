@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfpulse.cli import main
+from shelfpulse.sources.files import file_version
 from shelfpulse.sources.inputs import Inputs
+from shelfpulse.sources.schemas import INPUT_TABLES
 from shelfpulse.streaming import metrics, metrics_sql, search, search_sql
 from shelfpulse.streaming.runner import follow
 from tests import tables
@@ -21,9 +23,18 @@ STATED = [
     (metrics.LiveResiduals, metrics_sql.STREAM_FORECAST_RESIDUALS),
 ]
 
+JOBS = [
+    (search.stream_share_report, "search_log", search_sql.STREAM_SHARE_REPORT),
+    (search.stream_sku_rank, "search_log", search_sql.STREAM_SKU_RANK),
+    (search.stream_query_traffic, "search_log", search_sql.STREAM_QUERY_TRAFFIC),
+    (search.stream_first_exposures, "search_log", search_sql.STREAM_FIRST_EXPOSURES),
+    (metrics.stream_sensitivity_check, "metric_points", metrics_sql.STREAM_SENSITIVITY_CHECK),
+    (metrics.stream_forecast_residuals, "metric_points", metrics_sql.STREAM_FORECAST_RESIDUALS),
+]
+
 
 def _deliver(inbox: Path, table, rows):
-    inbox.mkdir(exist_ok=True)
+    inbox.mkdir(parents=True, exist_ok=True)
     tables.write_file(inbox / f"{len(list(inbox.iterdir()))}.parquet", table, rows)
 
 
@@ -48,10 +59,32 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, odd_dir, tmp_path, ki
 
 
 def test_catching_up_again_changes_nothing_and_ignores_a_half_cut_inbox(spark, odd_dir, tmp_path):
-    _deliver(tmp_path / "inbox-00000000", "search_log", [impression("2024-01-01", "left by a stopped run", "a")])
+    folder = tmp_path / f"file-{file_version(spark, f'{odd_dir}/search_log.parquet')}"
+    _deliver(folder / "inbox-00000000", "search_log", [impression("2024-01-01", "left by a stopped run", "a")])
     for _ in range(2):
         traffic = search.stream_query_traffic(spark, odd_dir, str(tmp_path))
         assert_matches_sql(traffic, search_sql.STREAM_QUERY_TRAFFIC, odd_dir)
+    assert len(list(folder.glob("progress/commits/[0-9]*"))) >= 3
+
+
+@pytest.mark.parametrize(("job", "source", "statement"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
+def test_a_growing_table_is_followed_from_its_first_file(spark, tmp_path, job, source, statement):
+    everything = tables.odd_search_tables() | tables.odd_metric_tables()
+    for table in INPUT_TABLES.keys() - {source}:
+        tables.write_file(tmp_path / f"{table}.parquet", table, everything[table])
+    rows = everything[source]
+    cuts = [0, *(len(rows) * tenths // 10 for tenths in (8, 9)), -100, None]
+    for deliveries in [0], [1], [2, 3]:
+        for number in deliveries:
+            _deliver(tmp_path / f"{source}.parquet", source, rows[cuts[number] : cuts[number + 1]])
+        assert_matches_sql(job(spark, str(tmp_path), str(tmp_path / "live")), statement, str(tmp_path))
+
+
+def test_a_table_of_one_plain_file_may_be_replaced(spark, make_tables, tmp_path):
+    data_dir = make_tables()
+    for count in 3, 5:
+        tables.write_file(Path(data_dir, "search_log.parquet"), "search_log", [impression("2024-01-01", "a", "b")] * count)
+        assert rows_of(search.stream_query_traffic(spark, data_dir, str(tmp_path)).select("expo_cnt")) == [(count,)]
 
 
 def test_late_rows_push_a_product_out_and_correct_the_next_day(spark, tmp_path):
