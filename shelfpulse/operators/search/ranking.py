@@ -45,13 +45,17 @@ def busy_queries(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFra
 def top_ranks(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:
     """The leading products of every busy query, with `query_sku_rank`. Ties at the limit all stay.
 
-    Spark cuts each query to the limit within every task before it shuffles, so a query with very
-    many products needs no special care. `counts` is read twice; pass it stored or checkpointed.
+    Up to a certain limit, Spark cuts each query to it within every task before it shuffles, so a query
+    with very many products needs no special care. Beyond that, such a query is ranked in ranges.
+    `counts` is read more than once; pass it stored or checkpointed.
     """
-    ranked = with_columns(
-        counts.where(f"expo_cnt > {rules.min_sku_expo}"),
-        query_sku_rank=f"rank() OVER (PARTITION BY query, dt ORDER BY {', '.join(BY_EXPOSURE)})",
-    )
+    listed = counts.where(f"expo_cnt > {rules.min_sku_expo}")
+    if rules.top_n <= int(counts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rank = f"rank() OVER (PARTITION BY query, dt ORDER BY {', '.join(BY_EXPOSURE)})"
+        ranked = with_columns(listed, query_sku_rank=rank)
+    else:
+        queries = group_by_size(listed, "query", "dt")
+        ranked = queries.apply(lambda rows, groups: groups.with_rank(rows, "query_sku_rank", BY_EXPOSURE))
     leading = ranked.where(f"query_sku_rank <= {rules.top_n}")
     return leading.join(busy_queries(counts, rules), ["dt", "query"], "left_semi")
 

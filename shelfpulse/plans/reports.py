@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from hashlib import sha256
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from shelfpulse.functions.columns import named, text_array, text_literal, with_c
 from shelfpulse.functions.times import shift_day
 from shelfpulse.operators.search import catalog, exposure, ranking
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
-from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
+from shelfpulse.session import cached, checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
 from shelfpulse.sources.day_table import DayTable
 from shelfpulse.sources.inputs import Inputs, days_of
@@ -31,6 +33,14 @@ def day_before(day: str) -> str:
     return (parsed - timedelta(days=1)).isoformat()
 
 
+class _Comparison(NamedTuple):
+    """Noted with a day of the rank table: which `ranking` it holds, and which one its movement refers to."""
+
+    ranking: str
+    earlier_day: str
+    earlier_ranking: str
+
+
 @dataclass(frozen=True)
 class SearchReports:
     """Publishes days of the rank and share tables from one folder of inputs."""
@@ -67,14 +77,14 @@ class SearchReports:
 
     def publish(self, day: str, compare_day: str | None = None) -> None:
         """Replace one day of both tables from a single scan of the log. The first failure stops the run."""
-        with temporary_checkpoints(self.inputs.spark):
+        with temporary_checkpoints():
             shares = checkpoint(ranking.exposure_shares(self._counts([day]), self.rules))
             self._publish_ranks(day, self._with_details(ranking.leading_shares(shares, self.rules), [day]), compare_day)
             self.shares.replace([day], shares.drop("query_expo"))
 
     def publish_shares(self, days: Sequence[str], condition: str = "true") -> None:
         """Replace the given days of the share table, from their log rows that meet the condition."""
-        with temporary_checkpoints(self.inputs.spark):
+        with temporary_checkpoints():
             shares = ranking.exposure_shares(self._counts(days, condition), self.rules)
             self.shares.replace(days, shares.drop("query_expo"))
 
@@ -84,11 +94,27 @@ class SearchReports:
         Only that comparison needs the order, so several days are ranked and described in one pass.
         """
         for batch in batched(sorted(days), _DAYS_PER_PASS):
-            with temporary_checkpoints(self.inputs.spark):
-                described = checkpoint(self._with_details(ranking.top_ranks(self._counts(batch), self.rules), batch))
+            with temporary_checkpoints():
+                ranks = cached(ranking.top_ranks(self._counts(batch), self.rules))
+                described = cached(self._with_details(ranks, batch))
                 for day in batch:
                     self._publish_ranks(day, described.where(f"dt = {text_literal(day)}"))
 
+    def refresh_movement(self) -> None:
+        """Redo the movement of the stored days whose earlier day has been published, or ranked anew, since.
+
+        Their own ranks stay, so the log is not read and the days after them are not affected.
+        """
+        stored = self._comparisons()
+        for day, noted in sorted(stored.items()):
+            if noted.earlier_day in stored and stored[noted.earlier_day].ranking != noted.earlier_ranking:
+                described = self.ranks.read(day).drop("before_rank", "rank_change")
+                self._publish_ranks(day, described, noted.earlier_day, noted.ranking)
+
+    def _comparisons(self) -> dict[str, _Comparison]:
+        unnoted = {day: _Comparison("unknown", day_before(day), "") for day in self.ranks.days()}
+        return unnoted | {day: _Comparison(*note.split("_")) for day, note in self.ranks.notes().items()}
+
     def _counts(self, days: Sequence[str], condition: str = "true") -> DataFrame:
         """The pair counts of the given days' log rows that meet the condition, computed once."""
         log = self.inputs.read_days("search_log", *days).where(condition)
@@ -98,10 +124,14 @@ class SearchReports:
         items, pictures = self.inputs.read_days("item_dim", *days), self.inputs.read_days("item_picture", *days)
         return catalog.with_product_details(ranks.select(*exposure.PAIR, "query_sku_rank"), items, pictures)
 
-    def _publish_ranks(self, day: str, described: DataFrame, compare_day: str | None = None) -> None:
-        earlier = with_columns(self.ranks.read(compare_day or day_before(day)), dt=text_literal(day))
-        report = ranking.with_movement(described, earlier).selectExpr(*earlier.columns)
-        self.ranks.replace([day], report.orderBy("dt", "query", "query_sku_rank", "sku"))
+    def _publish_ranks(
+        self, day: str, described: DataFrame, compare_day: str | None = None, ranking_id: str | None = None
+    ) -> None:
+        earlier_day = compare_day or day_before(day)
+        earlier, noted = self.ranks.read(earlier_day), self._comparisons().get(earlier_day)
+        note = _Comparison(ranking_id or uuid.uuid4().hex, earlier_day, noted.ranking if noted else "")
+        report = ranking.with_movement(described, with_columns(earlier, dt=text_literal(day))).select(earlier.columns)
+        self.ranks.replace([day], report.orderBy("dt", "query", "query_sku_rank", "sku"), "_".join(note))
 
 
 def run_daily(
@@ -130,13 +160,14 @@ def run_backfill(
     recreate: bool = False,
     max_days: int | None = None,
 ) -> DataFrame:
-    """Publish the days of the log that the rank table lacks, and return the table.
+    """Publish the days of the log that the rank table lacks, correct the movement of those after them, and return it.
 
     `max_days` ends the run early, to fit a time slot; the next run resumes. `recreate` starts over.
     """
     reports = SearchReports.open(spark, data_dir, out_dir, rules, database)
     finished = reports.ranks.create(recreate).days()
     reports.publish_ranks([day for day in reports.log_days() if day not in finished][:max_days])
+    reports.refresh_movement()
     return reports.ranks.read()
 
 
@@ -145,7 +176,7 @@ def sku_rank_report(
 ) -> DataFrame:
     """Publish the latest day's ranking under each busy query, with product details and movement."""
     reports = SearchReports.open(spark, data_dir, out_dir, rules)
-    latest = reports.log_days()[-1:]
+    latest = reports.inputs.latest_days("search_log")
     unpublished = {day_before(day) for day in latest} - set(reports.ranks.days())
     reports.publish_ranks([*unpublished, *latest])
     return reports.ranks.read(*latest)
@@ -156,7 +187,7 @@ def sku_share_report(
 ) -> DataFrame:
     """Publish the latest day's impressions, mean position, share and rank under every query."""
     reports = SearchReports.open(spark, data_dir, out_dir, rules)
-    latest = reports.log_days()[-1:]
+    latest = reports.inputs.latest_days("search_log")
     reports.publish_shares(latest)
     return reports.shares.read(*latest)
 

@@ -12,6 +12,7 @@ from shelfpulse.sources import files
 
 _PUBLISHED = "_PUBLISHED"
 _CREATED = "_CREATED"
+_NOTE = "_NOTE-"
 
 
 @dataclass(frozen=True)
@@ -58,14 +59,24 @@ class DayTable:
             return reader.orc([])
         return reader.option("basePath", self.location).orc(folders).drop("batch")
 
-    def replace(self, days: Sequence[str], rows: DataFrame) -> None:
-        """Make `rows` the content of `days`; one without rows becomes empty. Other days stay."""
+    def notes(self) -> dict[str, str]:
+        """The note that each day was published with, for the days that have one."""
+        noted = dict(marker.rsplit(f"/{_NOTE}", 1) for marker in self._markers(f"dt=*/{_NOTE}*"))
+        return {day: noted[folder] for day, folder in self._partitions().items() if folder in noted}
+
+    def replace(self, days: Sequence[str], rows: DataFrame, note: str = "") -> None:
+        """Make `rows` the content of `days`; one without rows becomes empty. Other days stay.
+
+        `note` is published with them, and must be fit for a file name.
+        """
         batch = self._next_batch()
         rows.write.partitionBy("dt").orc(batch, compression="snappy")
         folders = {day: f"{files.qualified(self.spark, batch)}/dt={day}" for day in days}
         self._add_partitions(folders)
         for day, folder in folders.items():
             self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} SET LOCATION {text_literal(folder)}")
+            if note:
+                files.touch(self.spark, f"{folder}/{_NOTE}{note}")
             files.touch(self.spark, f"{folder}/{_PUBLISHED}")
 
     def superseded(self) -> list[str]:

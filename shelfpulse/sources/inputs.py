@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.session import apply_scan_defaults
+from shelfpulse.sources import files
 from shelfpulse.sources.schemas import INPUT_TABLES
 
 
@@ -43,10 +44,26 @@ class Inputs:
         return rows
 
     def read_days(self, table: str, *days: str) -> DataFrame:
-        """Only the given days of a daily table; the others are pruned at the scan."""
-        rows = self.read(table)
+        """Only the given days of a daily table. If it is partitioned, the others are not even listed."""
+        folders = self._day_folders(table)
+        if not folders:
+            rows = self.read(table)
+        else:
+            apply_scan_defaults(self.spark)
+            wanted, reader = [folders[day] for day in days if day in folders], self.spark.read.schema(INPUT_TABLES[table])
+            rows = reader.option("basePath", self.path(table)).parquet(*wanted) if wanted else reader.parquet()
         return rows.where(rows["dt"].isin(*days))
 
+    def latest_days(self, table: str) -> list[str]:
+        """The latest day of a daily table that has rows, if any. Partitions are probed from the newest."""
+        folders = self._day_folders(table)
+        if not folders:
+            return days_of(self.read(table))[-1:]
+        return next(([day] for day in sorted(folders, reverse=True) if not self.read_days(table, day).isEmpty()), [])
+
+    def _day_folders(self, table: str) -> dict[str, str]:
+        return {folder.rpartition("=")[2]: folder for folder in files.find(self.spark, f"{self.path(table)}/dt=*")}
+
 
 def days_of(rows: DataFrame) -> list[str]:
     """The distinct `dt` values in ascending order. The calendar bounds their number."""

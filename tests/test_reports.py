@@ -6,11 +6,12 @@ import pytest
 from pyarrow import orc
 
 from shelfpulse.cli import main
-from shelfpulse.operators.search.ranking import RankRules
+from shelfpulse.operators.search.ranking import RankRules, top_ranks
 from shelfpulse.plans import reports
 from shelfpulse.plans.reports import SearchReports
-from tests.compare import rows_of
-from tests.tables import impression, item
+from shelfpulse.sources.inputs import Inputs
+from tests.compare import assert_same_rows, group_limit, physical_plan, rows_of
+from tests.tables import impression, item, write_file
 
 RULES = RankRules(min_query_expo=0, top_n=2)
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = "2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"
@@ -106,3 +107,36 @@ def test_a_backfill_keeps_finished_days_and_redoes_a_half_written_one(spark, dat
     table = SearchReports.open(spark, data_dir, str(tmp_path)).ranks
     assert table.days() == [MONDAY]
     assert spark.table(table.name).isEmpty()
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_backfill_corrects_the_day_after_one_that_it_fills(spark, data_dir, tmp_path, stopped):
+    folder = str(tmp_path)
+    latest = reports.sku_rank_report(spark, data_dir, folder, RULES)
+    if stopped:
+        SearchReports.open(spark, data_dir, folder, RULES).publish_ranks([MONDAY])
+    filled = reports.run_backfill(spark, data_dir, folder, RULES)
+    assert_same_rows(rows_of(filled), rows_of(reports.sku_rank_backfill(spark, data_dir, rules=RULES)))
+    assert set(latest.inputFiles()) < set(filled.inputFiles())
+    assert set(reports.run_backfill(spark, data_dir, folder, RULES).inputFiles()) == set(filled.inputFiles())
+
+
+def test_the_daily_reports_open_only_their_own_days_of_a_partitioned_log(spark, data_dir, tmp_path):
+    log = tmp_path / "search_log.parquet"
+    Inputs(spark, data_dir).read("search_log").write.partitionBy("dt").parquet(str(log))
+    for table in "item_dim", "item_picture":
+        write_file(tmp_path / f"{table}.parquet", table, [])
+    # Made-up bytes that stand for a damaged file.
+    (log / f"dt={MONDAY}" / "damaged.parquet").write_bytes(b"this is not a Parquet file")
+    (log / f"dt={THURSDAY}").mkdir()
+    for job in reports.sku_rank_report, reports.sku_share_report:
+        assert_same_rows(rows_of(job(spark, str(tmp_path), rules=RULES)), rows_of(job(spark, data_dir, rules=RULES)))
+    assert Inputs(spark, str(tmp_path)).read_days("search_log", "2023-01-01").isEmpty()
+
+
+def test_a_long_ranking_of_a_hot_query_is_made_in_ranges(spark):
+    pairs = (f"'{MONDAY}' AS dt", "'tea' AS query", "string(id) AS sku", "9999 - id div 2 AS expo_cnt", "1D AS sku_avg_index")
+    with group_limit(spark, 500):
+        ranks = top_ranks(spark.range(3000).selectExpr(*pairs), RankRules(top_n=2000))
+    assert "_range" in physical_plan(ranks)
+    assert_same_rows(rows_of(ranks.select("sku", "query_sku_rank")), [(str(i), i // 2 * 2 + 1) for i in range(2000)])
