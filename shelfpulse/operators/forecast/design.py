@@ -6,6 +6,7 @@ The arguments are structs that `fit` has packed:
   model's `start` and `end`, all in microseconds, its `y_scale` and its holiday `offsets`
 - `block`: `points` in order of `pos`, and the `holidays` that cover them
 - `candidates`: an array per parameter
+- `earlier`: a stored model, with the `start` and `end` of its own time in microseconds
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ SEASONALITIES = (("yearly_seasonality", 365.25, 10), ("weekly_seasonality", 7.0,
 
 _WAVES = [(switch, period, harmonic) for switch, period, order in SEASONALITIES for harmonic in range(1, order + 1)]
 
-_MAX_WARM_COEFFICIENT = 1000
-
 
 def block_moments(frame: Packed, block: Packed) -> np.ndarray:
     """The block's share of the sums that `solver` works from, flattened."""
@@ -139,17 +138,21 @@ def _cold_start(frame, mean_y):
 
 
 def _warm_start(frame, model, cold):
-    """A stored model's coefficients, unless they are far out of scale. Its trend needs as many changepoints."""
-    trend = np.append(model.changepoints.delta, [model.m, model.k]) * model.y_scale / frame.y_scale
+    """A stored model's coefficients in this fit's units of time and value. Its trend needs as many changepoints."""
+    rescale, span = model.y_scale / frame.y_scale, model.end - model.start
+    stretch, begin = (frame.last - frame.first) / span, (frame.first - model.start) / span
+    trend = np.append(model.changepoints.delta * stretch, [model.m + model.k * begin, model.k * stretch]) * rescale
     terms = model.seasonal_terms
     waves = dict(zip(zip(terms.period_days, terms.harmonic), zip(terms.sin_beta, terms.cos_beta)))
     holidays = dict(zip(model.holiday_terms.day_offset, model.holiday_terms.beta))
-    warm = np.concatenate(
+    effects = np.append(
+        [waves.get((period, harmonic), (0.0, 0.0)) for _, period, harmonic in _WAVES],
+        [holidays.get(offset, 0.0) for offset in frame.offsets],
+    )
+    return np.concatenate(
         [
             trend if len(trend) == len(frame.knots) + 2 else cold[: len(frame.knots) + 2],
-            *(waves.get((period, harmonic), (0, 0)) for _, period, harmonic in _WAVES),
-            [holidays.get(offset, 0) for offset in frame.offsets],
-            [np.clip(model.sigma_obs, MIN_NOISE, 1)],
+            effects if model.seasonality_mode == "multiplicative" else effects * rescale,
+            [max(abs(model.sigma_obs) * rescale, MIN_NOISE)],
         ]
     )
-    return warm if np.abs(warm).max() < _MAX_WARM_COEFFICIENT else cold

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import with_columns
+from shelfpulse.functions.times import epoch_micros
 from shelfpulse.operators.forecast import params
 from shelfpulse.operators.forecast.fit import fit_models
 from shelfpulse.operators.forecast.predict import COEFFICIENTS
@@ -54,7 +55,8 @@ def trained_state(points: GroupedRows, settings: DataFrame, calendar: DataFrame
 def refitted_state(points: GroupedRows, state: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """An 'online' state row for every 'ready' series, refitted from its stored parameters and coefficients."""
     ready = with_restored_params(state).where("status = 'ready'")
-    earlier = f"struct({', '.join(COEFFICIENTS)}, sigma_obs) AS earlier"
+    period = f"{epoch_micros('train_start')} AS start, {epoch_micros('train_end')} AS end"
+    earlier = f"struct({', '.join(COEFFICIENTS)}, sigma_obs, seasonality_mode, {period}) AS earlier"
     starts = ready.selectExpr("series_id", "'online' AS model_tag", "model_params", "freq", "params", earlier)
     return points.apply(fit_models, calendar, starts)
 

@@ -21,8 +21,7 @@ MIN_NOISE = 1e-5
 
 # A fit ends once a step changes the posterior density by less than this fraction.
 _TOLERANCE = 1e-3
-_MAX_STEPS = 40
-_MAX_PIVOTS = 200
+_SHORTEST_STEP = 1e-14
 _DAMPING = 1e-11
 
 
@@ -40,6 +39,9 @@ def posterior_mode(
     a scale of 0 leaves the effect out. Given the trend, the effects are a ridge regression, so only
     the trend is searched (Golub and Pereyra, 1973). Each step re-estimates the noise and solves a
     lasso problem for the trend; a step that makes things worse is cut to a third.
+
+    Steps are not counted. The loss has a lower bound and each step that is taken lowers it by the
+    tolerance, while one that keeps failing is soon cut to nothing.
     """
     count, n, size = len(change_scales), moments[:, 0, 0, 0].sum(), len(knots) + 2
     project = (_multiplicative if multiplicative else _additive)(moments, _segment_lines(knots))
@@ -50,7 +52,7 @@ def posterior_mode(
 
     best, trial = np.tile(start, (count, 1)), np.tile(start[:size], (count, 1))
     lowest, live = np.full(count, np.inf), np.arange(count)
-    for _ in range(_MAX_STEPS):
+    while len(live):
         trend = trial[live]
         effects, squares, gram, pull = project(trend, best[live, -1:] ** 2 * effect_ridge[live])
         variance, loss = _best_noise(np.maximum(squares, 0), n)
@@ -58,6 +60,8 @@ def posterior_mode(
         loss += (trend**2 @ trend_ridge + np.vecdot(effects**2, effect_ridge[live])) / 2
 
         better, settled = loss < lowest[live], np.abs(lowest[live] - loss) < _TOLERANCE + 1e-8 * n
+        reach = np.abs(trend - best[live, :size]).max(1) / (1 + np.abs(trend).max(1))
+        settled |= ~better & ~(reach > _SHORTEST_STEP)
         best[live[better]] = np.column_stack([trend, effects, np.sqrt(variance)])[better]
         lowest[live[better]] = loss[better]
         trial[live] = (trend + 2 * best[live, :size]) / 3
@@ -65,8 +69,6 @@ def posterior_mode(
             ridge, lasso = variance[on, None] * trend_ridge, variance[on, None] * trend_lasso[live[on]]
             gram = _damped(gram[on], ridge + _DAMPING * n)
             trial[live[on]] = _lasso(gram, pull[on] + np.matvec(gram, trend[on]) - ridge * trend[on], lasso, trend[on])
-        if settled.all():
-            break
         live = live[~settled]
     best[:, size:-1] *= effect_scales > 0
     return best
@@ -152,10 +154,13 @@ def _damped(gram, diagonal):
 
 
 def _lasso(gram, target, penalty, x):
-    """Minimise `x'Gx/2 - target'x + penalty'|x|` by an active-set search over signs (Lee et al., 2007)."""
-    found, live = np.empty_like(x), np.arange(len(x))
+    """Minimise `x'Gx/2 - target'x + penalty'|x|` by an active-set search over signs (Lee et al., 2007).
+
+    Coefficients enter only after the objective has fallen, so rounding cannot make the search go round.
+    """
+    found, live, lowest = np.empty_like(x), np.arange(len(x)), np.full((len(x), 1), np.inf)
     signs, identity = np.sign(x) * (penalty > 0), np.eye(x.shape[1])
-    for _ in range(_MAX_PIVOTS):
+    while True:
         free = (penalty == 0) | (signs != 0)
         system = np.where(free[:, :, None] & free[:, None, :], gram, identity)
         goal = _solved(system, ((target - penalty * signs) * free)[:, :, None])[:, :, 0]
@@ -165,14 +170,16 @@ def _lasso(gram, target, penalty, x):
         staying = ~flips | (reach > length)
         found[live] = x = (x + length * (goal - x)) * staying
         slope = target - np.matvec(gram, x)
-        excess = np.where(free | flips.any(1, keepdims=True), 0, np.abs(slope) - penalty * (1 + 1e-6))
+        objective = (penalty * np.abs(x) - x * (target + slope) / 2).sum(1, keepdims=True)
+        fallen = ~flips.any(1, keepdims=True) & (objective < lowest[live])
+        lowest[live] = np.where(fallen, objective, lowest[live])
+        excess = np.where(free | ~fallen, 0, np.abs(slope) - penalty * (1 + 1e-6))
         # Neighbouring changepoints are nearly alike, so only the most promising of a run enters.
         entering = excess > 0
         entering[:, 1:] &= excess[:, 1:] >= excess[:, :-1]
         entering[:, :-1] &= excess[:, :-1] > excess[:, 1:]
         signs, going = signs * staying + entering * np.sign(slope), (flips | entering).any(1)
         if not going.any():
-            break
+            return found
         if not going.all():
             live, gram, target, penalty, x, signs = (each[going] for each in (live, gram, target, penalty, x, signs))
-    return found

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfpulse.functions.times import MICROS_PER_DAY
-from shelfpulse.operators.forecast.design import block_errors, block_moments, solve
+from shelfpulse.operators.forecast import design
+from shelfpulse.operators.forecast.design import block_errors, block_moments, solve, stored_model
 from shelfpulse.operators.forecast.params import MODES, ModelParams
 from shelfpulse.operators.forecast.tuning import GRID
 
@@ -70,6 +71,49 @@ def test_a_candidates_fit_does_not_depend_on_the_others():
     np.testing.assert_allclose(solve(frame, moments, _candidates(*GRID)), alone, atol=1e-7)
 
 
+def _as_earlier(frame, candidates, fits):
+    """The fit as a stored model that has been packed for a task."""
+    model = stored_model(frame, candidates, fits)
+    fields = {
+        "changepoints": ("s", "delta"),
+        "seasonal_terms": ("period_days", "harmonic", "sin_beta", "cos_beta"),
+        "holiday_terms": ("day_offset", "beta"),
+    }
+    for terms, names in fields.items():
+        model[terms] = SimpleNamespace(**dict(zip(names, np.reshape(model[terms], (-1, len(names))).T)))
+    units = {"start": frame.start, "end": frame.end, "y_scale": frame.y_scale}
+    return SimpleNamespace(**model, **units, seasonality_mode=candidates.seasonality_mode[0])
+
+
+@pytest.mark.parametrize("mode", MODES)
+@pytest.mark.parametrize("rescale", [1, 0.5, 1e5])
+def test_a_warm_start_begins_at_the_stored_curve(monkeypatch, mode, rescale):
+    frame, block = _series(DAYS * MICROS_PER_DAY, _bending_weekly(mode) + np.random.default_rng(2).normal(0, 2, 300))
+    # The model's own time is wider than that of the fit when end points are masked.
+    frame.start, frame.end = -30 * MICROS_PER_DAY, 450 * MICROS_PER_DAY
+    candidates = _candidates(ModelParams(False, True, False, mode))
+    fits = solve(frame, block_moments(frame, block), candidates)
+    earlier, stored_curve = _as_earlier(frame, candidates, fits), frame.y_scale * _curve(frame, mode, fits[0])
+
+    frame.y_scale /= rescale
+    monkeypatch.setattr(design, "posterior_mode", lambda *_, start, **__: start[None])
+    (start,) = solve(frame, block_moments(frame, block), candidates, earlier)
+    np.testing.assert_allclose(frame.y_scale * _curve(frame, mode, start), stored_curve)
+    assert start[-1] == pytest.approx(rescale * fits[0, -1])
+
+
+@pytest.mark.parametrize("mode", MODES)
+@pytest.mark.parametrize("rescale", [1e-6, 1e4, 1e9])
+def test_a_start_that_is_far_out_of_scale_still_finds_the_curve(mode, rescale):
+    frame, block = _series(DAYS * MICROS_PER_DAY, _bending_weekly(mode) + np.random.default_rng(2).normal(0, 2, 300))
+    frame.start, frame.end = frame.first, frame.last
+    moments, candidates = block_moments(frame, block), _candidates(ModelParams(False, True, False, mode))
+    earlier = _as_earlier(frame, candidates, solve(frame, moments, candidates))
+    earlier.y_scale *= rescale
+    (fit,) = solve(frame, moments, candidates, earlier)
+    assert np.abs(frame.y_scale * _curve(frame, mode, fit) - _bending_weekly(mode)).mean() < 0.7
+
+
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
 @given(
     gaps=st.lists(st.sampled_from([1, 10**9, MICROS_PER_DAY, 365 * MICROS_PER_DAY]), min_size=2, max_size=60),
