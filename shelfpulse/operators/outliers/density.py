@@ -14,22 +14,24 @@ from shelfpulse.functions.columns import column_list, number_array, with_columns
 from shelfpulse.functions.numeric import flag
 from shelfpulse.operators.groups import Groups
 from shelfpulse.operators.outliers import grid
+from shelfpulse.operators.outliers.blocks import in_blocks, with_enough_neighbours
 from shelfpulse.operators.outliers.features import with_radius
 from shelfpulse.operators.series.settings import MIN_SAMPLES
 
+# The search by cells costs `min_samples` rows per point, so it serves only a constant up to this one.
+_FEW_SAMPLES = 32
 
-def with_density(points: DataFrame, series: Groups, min_samples: int | str, wanted: str = "true") -> DataFrame:
+
+def with_density(points: DataFrame, series: Groups, min_samples: int) -> DataFrame:
     """Add `density`, a point's number of neighbours, and `peak_density`, the greatest among them.
 
     Both are exact below `min_samples` and at least that otherwise. Only points in cells short of
     `min_samples` have anything to find out, and a tile is searched by a bounded number of those. So
     every point checks a short list of searchers, and the work is linear however crowded the series.
-    Series that are not `wanted` are not searched, and their points count only themselves.
     """
-    rows = series.by(*grid.CELL).with_totals(grid.with_cell(points), _crowd="count(*)")
-    sparse = f"_crowd < {min_samples} AND {wanted}"
-    rows = _around(rows.drop(*grid.CELL), series, sparse, density="greatest(count(*), _crowd)").drop("_crowd")
-    return _around(rows, series, f"density < {min_samples} AND {wanted}", peak_density="max(neighbour.density)")
+    rows = series.by(*grid.CELL).with_totals(grid.with_cell(points), _crowd="count(*)").drop(*grid.CELL)
+    rows = _around(rows, series, f"_crowd < {min_samples}", density="greatest(count(*), _crowd)").drop("_crowd")
+    return _around(rows, series, f"density < {min_samples}", peak_density="max(neighbour.density)")
 
 
 def _around(points: DataFrame, series: Groups, searching: str, **aggregates: str) -> DataFrame:
@@ -43,33 +45,39 @@ def _around(points: DataFrame, series: Groups, searching: str, **aggregates: str
     return series.by(*own).aggregate(near, **aggregates)
 
 
+def _is_few(min_samples: int | str) -> bool:
+    return isinstance(min_samples, int) and min_samples <= _FEW_SAMPLES
+
+
 def with_outlier_flags(points: DataFrame, series: Groups, min_samples: int | str = MIN_SAMPLES) -> DataFrame:
-    """Add `is_core`, and `outlier_pred`: 1 for an outlier. `min_samples` is a number or a column name."""
-    wanted = "true"
-    if isinstance(min_samples, str):
-        # An owner may ask for more neighbours than there are points, and then every point would search.
-        points, wanted = series.with_totals(points, _size="count(*)"), f"_size >= {min_samples}"
-    rows = with_density(points, series, min_samples, wanted)
-    rows = with_columns(rows, is_core=f"density >= {min_samples}", outlier_pred=flag(f"peak_density < {min_samples}"))
-    return rows.drop("density", "peak_density", "_size")
+    """Add `is_core`, and `outlier_pred`: 1 for an outlier. `min_samples` is a number or a column name, of any size."""
+    if _is_few(min_samples):
+        rows = with_density(points, series, min_samples)
+        rows = with_columns(rows, is_core=f"density >= {min_samples}", reached=f"peak_density >= {min_samples}")
+    else:
+        rows = with_enough_neighbours(in_blocks(points, series), series, "is_core", min_samples)
+        rows = with_enough_neighbours(rows, series, "reached", 1, askers="NOT is_core", among="is_core")
+    return rows.selectExpr(*points.columns, "is_core", f"{flag('NOT (is_core OR reached)')} AS outlier_pred")
 
 
 def judge_newest(points: DataFrame, series: Groups, min_samples: int | str = MIN_SAMPLES) -> DataFrame:
-    """One row per series with its newest point and `outlier_pred`, without judging the others.
+    """One row per series with its newest point, `outlier_pred`, `n_pairs` and `eps`, without judging the others.
 
-    Either the newest point is a core point, or it has so few neighbours that each can be tried.
+    Either the newest point is a core point, or each of its fewer than `min_samples` neighbours is tried.
     """
     rows = series.with_totals(points, newest="max(struct(ds, y, yhat, y1, resid_pow))")
     rows = with_columns(rows, near=grid.is_near("newest"))
-    rows = series.with_totals(rows, density="count_if(near)", size="count(*)")
-    tried = f"ds = newest.ds OR (near AND density < {min_samples} AND size >= {min_samples})"
-    rows = series.with_totals(rows, candidates=f"collect_list(IF({tried}, struct(ds, y1, resid_pow), NULL))")
-    rows = with_columns(rows, candidate="explode_outer(candidates)")
-    candidates = series.by("newest", "candidate").aggregate(
-        rows, is_core=f"count_if({grid.is_near('candidate')}) >= max({min_samples})"
-    )
-    verdicts = series.by("newest").aggregate(candidates, outlier_pred=flag("NOT bool_or(is_core)"))
-    return verdicts.selectExpr(*series.keys, "newest.*", "outlier_pred")
+    rows = series.with_totals(rows, density="count_if(near)", n_pairs="count(*)")
+    tried = f"ds = newest.ds OR (near AND density < {min_samples} AND n_pairs >= {min_samples})"
+    judged = series.by("newest", "n_pairs", "eps")
+    if _is_few(min_samples):
+        rows = series.with_totals(rows, candidates=f"collect_list(IF({tried}, struct(ds, y1, resid_pow), NULL))")
+        rows = with_columns(rows, candidate="explode_outer(candidates)")
+        rows = judged.by("candidate").aggregate(rows, is_core=f"count_if({grid.is_near('candidate')}) >= {min_samples}")
+    else:
+        rows = with_enough_neighbours(in_blocks(rows, series), series, "is_core", min_samples, askers=tried)
+    verdicts = judged.aggregate(rows, outlier_pred=flag("NOT bool_or(is_core)"))
+    return verdicts.selectExpr(*series.keys, "newest.*", "outlier_pred", "n_pairs", "eps")
 
 
 def sweep(

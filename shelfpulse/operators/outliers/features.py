@@ -10,6 +10,7 @@ from shelfpulse.operators.series.points import with_steps
 from shelfpulse.operators.series.settings import SEN_LEVEL, with_settings
 
 EPS_LEVEL = 95
+POWER = 2
 
 
 def scale_factor(mean_abs_y: str) -> str:
@@ -17,9 +18,12 @@ def scale_factor(mean_abs_y: str) -> str:
     return f"IF({mean_abs_y} < 1, 100, 1)"
 
 
-def with_residuals(pairs: DataFrame, series: Groups, power: float = 2, legacy_scaling: bool = False) -> DataFrame:
+def with_residuals(
+    pairs: DataFrame, series: Groups, power: int | str = POWER, legacy_scaling: bool = False
+) -> DataFrame:
     """Add the position `(y1, resid_pow)` of every row with a `yhat`, and the series' `scale_factor`.
 
+    Errors are raised to `power`, a number or a column name; an odd one keeps their sign.
     `legacy_resid_pow` is an older formula that scales only the forecast, so that a perfect forecast of
     a small metric shows a large error. `legacy_scaling` uses it for `resid_pow` too.
     """

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from shelfpulse.operators.groups import group_by_size
-from shelfpulse.operators.outliers import clusters, density, features, silhouette
+from shelfpulse.operators.outliers import blocks, clusters, density, features, silhouette
 from shelfpulse.plans import outliers
+from shelfpulse.sources.files import published
 from tests import tables
 from tests.compare import frame_of, group_limit, rows_of
 from tests.tables import DAY, HOUR, START
@@ -51,11 +52,11 @@ SHAPES = {name: (np.array(positions, float), eps) for name, (positions, eps) in
 
 def _grouped(spark, shapes):
     rows = [
-        {"shape": name, "ds": START + place * HOUR, "y1": x, "resid_pow": y, "eps": float(eps)}
+        {"shape": name, "ds": START + place * HOUR, "y": x, "yhat": x, "y1": x, "resid_pow": y, "eps": float(eps)}
         for name, (positions, eps) in shapes.items()
         for place, (x, y) in enumerate(positions)
     ]
-    schema = "shape STRING, ds TIMESTAMP_NTZ, y1 DOUBLE, resid_pow DOUBLE, eps DOUBLE"
+    schema = "shape STRING, ds TIMESTAMP_NTZ, y DOUBLE, yhat DOUBLE, y1 DOUBLE, resid_pow DOUBLE, eps DOUBLE"
     return group_by_size(spark.createDataFrame(pa.Table.from_pylist(rows), schema), "shape")
 
 
@@ -73,6 +74,32 @@ def test_flags_and_clusters_match_the_distance_matrix(spark, limit):
     assert [found[name].cluster_db.nunique() for name in ("lines just out of reach", "lines with one bridge")] == [2, 1]
 
 
+@pytest.mark.parametrize("limit", [10_000, 550], ids=["whole", "split"])
+def test_any_neighbour_count_matches_the_distance_matrix(spark, monkeypatch, limit):
+    monkeypatch.setattr(blocks, "BLOCK_POINTS", 16)
+    cloud = np.random.default_rng(7).normal(0, 1, (600, 2))
+    cloud[-1] = 2.5, 0
+    cases = {f"{count} {name}": shape for name, shape in SHAPES.items() for count in (2, 10, 40)}
+    cases |= {f"{count} cloud within {eps}": (cloud, eps) for count in (200, 550, 600, 601) for eps in (1, 2.4, 9)}
+    with group_limit(spark, limit):
+        points = _grouped(spark, cases).map(lambda rows, _: rows.selectExpr("*", "int(split(shape, ' ')[0]) AS wanted"))
+        flagged = frame_of(points.apply(density.with_outlier_flags, "wanted")).sort_values("ds").groupby("shape")
+        newest = dict(rows_of(points.apply(density.judge_newest, "wanted").select("shape", "outlier_pred")))
+    for name, (positions, eps) in cases.items():
+        core, labels = _brute_force(positions, eps, int(name.split()[0]))
+        assert list(flagged.get_group(name).is_core) == list(core), name
+        assert list(flagged.get_group(name).outlier_pred) == list(labels < 0), name
+        assert newest[name] == (labels[-1] < 0), name
+
+
+def test_half_of_a_long_series_may_be_asked_for_as_neighbours(spark):
+    line = ("1 AS series_id", "timestamp_seconds(id) AS ds", "double(id) AS y1", "0D AS resid_pow", "25000D AS eps")
+    points = group_by_size(spark.range(100_000).selectExpr(*line), "series_id")
+    flagged = points.apply(density.with_outlier_flags, 50_000)
+    core = ("min(IF(is_core, y1, NULL))", "max(IF(is_core, y1, NULL))", "count_if(is_core)", "sum(outlier_pred)")
+    assert rows_of(flagged.selectExpr(*core)) == [(24_999, 75_000, 50_002, 0)]
+
+
 def test_silhouettes_of_labels_that_span_blocks(spark):
     random = np.random.default_rng(6)
     blobs = [random.normal(centre, 0.5, (size, 2)) for centre, size in ((0, 1500), (5, 700), (10, 600), (15, 40))]
@@ -116,6 +143,6 @@ def test_refitting_masks_planted_spikes_until_none_is_left(spark, make_tables, t
 
     # All three points are outliers, and masking them would leave nothing to fit.
     assert (list(tiny.rounds), list(tiny.converged), tiny.masked_round.count()) == ([1] * 3, [False] * 3, 0)
-    assert spark.read.parquet(str(tmp_path / "known_anomalies")).count() == result.masked_round.count()
-    saved = rows_of(spark.read.parquet(str(tmp_path / "models")).select("series_id", "n_fit"))
+    assert spark.read.parquet(published(spark, f"{tmp_path}/known_anomalies")).count() == result.masked_round.count()
+    saved = rows_of(spark.read.parquet(published(spark, f"{tmp_path}/models")).select("series_id", "n_fit"))
     assert sorted(saved) == list(result.masked_round.isna().groupby(result.series_id).sum().items())
