@@ -36,8 +36,9 @@ def strongest_peaks(
     The first is for the whole history, and each further one leaves out one more of the newest points.
     """
     if isinstance(series, SplitGroups):
-        summary = series.aggregate(points, **totals, n="count(*)")
-        return summary.join(_split_peaks(points, series, smooth_n, names), list(series.keys), "left")
+        columns = {name: f"any_value(IF(dropped = {i}, peaks, NULL), true)" for i, name in enumerate(names)}
+        lists = series.aggregate(_split_peaks(points, series, smooth_n, len(names)), **columns)
+        return series.aggregate(points, **totals, n="count(*)").join(lists, list(series.keys), "left")
     packs = series.aggregate(points, **totals, n="count(*)", _values=_VALUES, _width=f"max({smooth_n})")
     lengths = f"sequence(n, n - {len(names) - 1})"
     found = packs.withColumn("_found", on_arrays(_peaks_of_first, _FOUND, "_values", "_width", lengths))
@@ -48,10 +49,12 @@ def strongest_peaks(
 def peaks_so_far(points: DataFrame, series: Groups, smooth_n: int = SMOOTH_N) -> DataFrame:
     """The `peaks` of the first `n` points of every series, for every `n`.
 
-    Each length has its own frequencies, so every point needs a transform of all the points before it.
-    A series is packed once and its lengths are dealt out to as many tasks as the work calls for. Each
-    of those holds 8 bytes a point; time, which grows with the square of the length, runs out first.
+    Each length has its own frequencies, so every point needs a transform of all the points before it, and
+    time grows with the square of the length. A series that fits a task is packed once and its lengths are
+    dealt out to as many tasks as the work calls for. Each history of a split one is itself transformed in parts.
     """
+    if isinstance(series, SplitGroups):
+        return _split_peaks(points, series, smooth_n).selectExpr(*series.keys, "kept AS n", "peaks")
     tasks = 4 * series.partitions
     lanes = f"least(ceil(pow(count(*), 2) / 2 / {_LANE_SAMPLES}), {tasks})"
     packs = with_columns(series.aggregate(points, y=_VALUES, lanes=lanes), lane="explode(sequence(1, lanes))")
@@ -59,19 +62,22 @@ def peaks_so_far(points: DataFrame, series: Groups, smooth_n: int = SMOOTH_N) ->
     return packs.repartition(tasks, *series.keys, "lane").select(*series.keys, F.inline(found))
 
 
-def _split_peaks(points: DataFrame, series: Groups, smooth_n: int | str, names: Sequence[str]) -> DataFrame:
-    variants = series.by("dropped", fan_out=len(names))
-    rows = series.with_totals(smooth(points, series, smooth_n), last_pos="max(pos)")
-    rows = rows.selectExpr(
-        *series.keys, "pos", "y", "sma", f"explode(sequence(0, least(last_pos - pos, {len(names) - 1}))) AS dropped"
-    )
-    spectrum = power_spectrum(rows, variants).where("bin <= length div 2")
-    distinct = variants.by("power").aggregate(spectrum, bin="min(bin)", period="max(period)")
+def _split_peaks(points: DataFrame, series: SplitGroups, smooth_n: int | str, count: int | None = None) -> DataFrame:
+    """The `peaks` of the `count` longest histories, or of all: each has `kept` some points and `dropped` the rest."""
+    histories, size = series.by("kept", "dropped", fan_out=count), series.block_rows
+    rows = series.with_totals(smooth(points, series, smooth_n), total="count(*)")
+    rows = with_columns(rows, most=f"least(total - pos, {count or 'NULL'}) - 1")
+    # A point goes into every history that has it, a block of histories at a time.
+    rows = with_columns(rows, fewest=f"explode(sequence(0L, most, {size}))")
+    if count is None:
+        rows = rows.repartition(series.partitions, *series.keys, "pos", "fewest")
+    rows = with_columns(rows, dropped=f"explode(sequence(fewest, least(fewest + {size - 1}, most)))")
+    rows = rows.selectExpr(*series.keys, "total - dropped AS kept", "dropped", "pos", "y", "sma")
+    spectrum = power_spectrum(rows, histories).where("bin <= length div 2")
+    distinct = histories.by("power").aggregate(spectrum, bin="min(bin)", period="max(period)")
     # Spark applies the limit within every task, so only a few rows per task reach the window.
-    peaks = with_columns(distinct, place=f"row_number() {variants.over('-power')}").where(f"place <= {PEAKS}")
-    lists = variants.aggregate(peaks, found=f"{packed('place', 'struct(bin, period, power) AS peak')}.peak")
-    columns = {name: f"any_value(IF(dropped = {dropped}, found, NULL), true)" for dropped, name in enumerate(names)}
-    return series.aggregate(lists, **columns)
+    peaks = with_columns(distinct, place=f"row_number() {histories.over('-power')}").where(f"place <= {PEAKS}")
+    return histories.aggregate(peaks, peaks=f"{packed('place', 'struct(bin, period, power) AS peak')}.peak")
 
 
 def _peaks_of_first(y, width, counts):
