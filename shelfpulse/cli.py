@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import asdict, fields
 
 from pyspark.sql import SparkSession
 
@@ -46,7 +47,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
-    choices = monitor.MonitorOptions(options.owner_settings, options.update_models, options.legacy_scaling)
+    choices = monitor.MonitorOptions(**{field.name: getattr(options, field.name) for field in fields(monitor.STANDARD)})
     verdicts = monitor.anomaly_monitor(spark, options.data, options.state, options.out, choices, options.import_models)
     verdicts.groupBy("status").count().orderBy("status").show()
 
@@ -87,7 +88,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--owner-settings", action="store_true", help="use each series' own settings")
     command.add_argument("--update-models", action="store_true", help="refit the judged models afterwards")
     command.add_argument("--legacy-scaling", action="store_true", help="use the older error formula for small metrics")
-    command.set_defaults(run=_monitor)
+    command.add_argument("--cycle-day", type=int, help="length of a cycle in days")
+    command.add_argument("--sen-level", type=int, help="percentile of the changes that counts as a usual step, 1 to 99")
+    command.add_argument("--smooth-n", type=int, help="smoothing width in points")
+    command.add_argument("--power", type=int, help="power to which forecast errors are raised")
+    command.add_argument("--step", choices=("H", "D", "M"), help="forecast by hours, days or month ends")
+    command.set_defaults(run=_monitor, **asdict(monitor.STANDARD))
 
     command = commands.add_parser("follow", parents=[folders], help="keep a live table up to date as files arrive")
     command.add_argument("table", choices=LIVE_TABLES)

@@ -42,11 +42,12 @@ def shift_day(day: str, days: int) -> str:
 def step_time(origin: str, freq: str, step: str) -> str:
     """The time of a forecast step, counted from 1.
 
-    Steps are days or, for freq 'M', the month ends after the origin's date. They keep the origin's
-    time of day.
+    Steps are days or, for freq 'M', the month ends after the origin's date. Both keep the origin's
+    time of day. For freq 'H' they are hours.
     """
     month_end = f"last_day(add_months(date_add(to_date({origin}), 1), CAST({step} AS INT) - 1))"
-    return f"timestampadd(DAY, IF({freq} = 'M', datediff({month_end}, to_date({origin})), {step}), {origin})"
+    days = f"IF({freq} = 'M', datediff({month_end}, to_date({origin})), {step})"
+    return f"timestampadd(HOUR, IF({freq} = 'H', {step}, 24L * {days}), {origin})"
 
 
 def steps_until(origin: str, freq: str, time: str) -> str:
@@ -55,4 +56,5 @@ def steps_until(origin: str, freq: str, time: str) -> str:
     first_month = f"trunc(date_add(to_date({origin}), 1), 'MONTH')"
     open_month = f"trunc(date_add(to_date({origin}), CAST({days} AS INT) + 1), 'MONTH')"
     months = f"(year({open_month}) - year({first_month})) * 12 + month({open_month}) - month({first_month})"
-    return f"IF({freq} = 'M', {months}, {days})"
+    hours = f"greatest({_between(origin, time, 'HOUR')}, 0)"
+    return f"CASE {freq} WHEN 'M' THEN {months} WHEN 'H' THEN {hours} ELSE {days} END"

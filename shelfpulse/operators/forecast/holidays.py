@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +16,6 @@ def _covered_days(holidays: DataFrame) -> DataFrame:
     return with_columns(covered, day="date_add(to_date(ds), day_offset)")
 
 
-def recurring_holidays(holidays: DataFrame, days: Sequence[str]) -> DataFrame:
-    """The entries cut down to the offsets that cover at least two of `days`, so that their effect can be learnt."""
-    covered = _covered_days(holidays)
-    seen = covered.where(covered["day"].cast("string").isin(*days)).groupBy("day_offset")
-    recurring = seen.agg(*named(days="count(DISTINCT day)")).where("days >= 2")
-    kept = covered.join(recurring, "day_offset", "left_semi")
-    return kept.selectExpr("ds", "day_offset AS lower_window", "day_offset AS upper_window")
-
-
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
     """One row per covered `day`, with the distinct `offsets` from the holidays that cover it.
 

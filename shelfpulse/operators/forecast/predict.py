@@ -21,7 +21,8 @@ def with_forecast(
 ) -> DataFrame:
     """Add the model's `yhat` at every `ds`, its three parts, its training period and any other `details` of it.
 
-    Rows of series without a model are dropped. Everything is evaluated in the JVM.
+    `trend_gain` is what `yhat` gains per unit of trend. Rows of series without a model are dropped.
+    Everything is evaluated in the JVM.
     """
     # Once per model, terms of size 0 are dropped and each sine and cosine pair becomes one shifted sine.
     wave = f"""struct(
@@ -50,7 +51,8 @@ def with_forecast(
             _holidays, 0D, (sum, term) -> sum + IF(array_contains(offsets, term.day_offset), term.beta, 0D)))""",
     )
     unit = "IF(_multiplies, trend, _line.y_scale)"
-    rows = rows.selectExpr(*columns, "trend", f"_seasonal * {unit} AS seasonal", f"_holiday * {unit} AS holiday")
+    gain = "IF(_multiplies, 1 + _seasonal + _holiday, 1) AS trend_gain"
+    rows = rows.selectExpr(*columns, "trend", f"_seasonal * {unit} AS seasonal", f"_holiday * {unit} AS holiday", gain)
     return with_columns(rows, yhat="trend + seasonal + holiday")
 
 

@@ -17,8 +17,9 @@ from shelfpulse.functions.columns import number_array, with_columns
 from shelfpulse.operators.forecast.backtest import with_backtest_plan, with_error_weights, with_score
 from shelfpulse.operators.forecast.fit import candidate_errors, fit_blocks, training_blocks
 from shelfpulse.operators.forecast.params import MODES, PARAMETERS, ModelParams, as_struct
+from shelfpulse.operators.forecast.solver import MIN_NOISE
 from shelfpulse.operators.groups import Groups
-from shelfpulse.session import checkpoint
+from shelfpulse.session import cached, checkpoint, temporary_checkpoints
 
 GRID = tuple(ModelParams(*mix) for mix in product((True, False), (True, False), (True, False), MODES))
 
@@ -61,13 +62,14 @@ def backtest_blocks(points: DataFrame, series: Groups, calendar: DataFrame | Non
 
 
 def _scores(blocks: DataFrame, series: Groups) -> DataFrame:
-    """Errors are rounded so that candidates which give the same model tie, and the earliest wins."""
-    errors = series.by("weight", "ordinal", "params").aggregate(
-        candidate_errors(blocks, _folds(series)),
-        train_mape="round(sum(IF(holdout, 0, error)), 11)",
-        holdout_mape="round(sum(IF(holdout, error, 0)), 11)",
-    )
-    return with_score(errors)
+    """Errors are rounded so that candidates which give the same model tie, and the earliest wins.
+
+    One below the least noise that a model allows for is rounding on an exact fit, and counts as 0.
+    """
+    sums = {"train_mape": "sum(IF(holdout, 0, error))", "holdout_mape": "sum(IF(holdout, error, 0))"}
+    rounded = {name: f"IF({error} < {MIN_NOISE}, 0, round({error}, 11))" for name, error in sums.items()}
+    errors = candidate_errors(blocks, _folds(series))
+    return with_score(series.by("weight", "ordinal", "params").aggregate(errors, **rounded))
 
 
 def grid_search(blocks: DataFrame, series: Groups, search: Search = FULL_SEARCH) -> DataFrame:
@@ -107,12 +109,12 @@ def walk_scales(
         )
         ending = f"min(IF(pruned OR best_score <= {target_score}, trial, NULL)) {series.over()}"
         reached = with_columns(trials, ending=ending).where("trial <= coalesce(ending, trial)")
-        log = checkpoint(log.unionByName(reached.selectExpr(*log.columns)))
+        log = log.unionByName(checkpoint(reached.selectExpr(*log.columns)))
     return log
 
 
 def search_scales(blocks: DataFrame, series: Groups, search: Search = FULL_SEARCH) -> DataFrame:
-    """The grid search followed by the walk; see `walk_scales`. `blocks` is read once per turn."""
+    """The grid search followed by the walk; see `walk_scales`. `blocks` is read once per turn: pass it cached."""
     winners = grid_search(blocks, series, search).where("is_best")
     return walk_scales(winners, series, lambda candidates: _scores(series.attach(blocks, candidates), series), search)
 
@@ -121,11 +123,12 @@ def tune_models(
     points: DataFrame, series: Groups, calendar: DataFrame | None, search: Search = FULL_SEARCH
 ) -> DataFrame:
     """The model with the best `score` for every usable series, and the number of `trials` it took."""
-    blocks = series.gather(checkpoint(backtest_blocks(points, series, calendar)))
-    best = series.aggregate(
-        search_scales(blocks, series, search),
-        params="min_by(params, struct(score, trial))",
-        score="min(score)",
-        trials=f"{len(search.grid)} + max(trial)",
-    )
-    return fit_blocks(series.attach(blocks.where("NOT holdout").drop("weight", "holdout"), best), series)
+    with temporary_checkpoints() as keep:
+        blocks = cached(backtest_blocks(points, series, calendar))
+        best = series.aggregate(
+            search_scales(blocks, series, search),
+            params="min_by(params, struct(score, trial))",
+            score="min(score)",
+            trials=f"{len(search.grid)} + max(trial)",
+        )
+        return keep(fit_blocks(series.attach(blocks.where("NOT holdout").drop("weight", "holdout"), best), series))

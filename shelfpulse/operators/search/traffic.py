@@ -21,17 +21,22 @@ def with_hour(exposures: DataFrame) -> DataFrame:
 
 
 def hourly_series(
-    counts: DataFrame, keys: Sequence[str], days: Sequence[str], min_expo: int = DEFAULT_RULES.min_query_expo
+    counts: DataFrame,
+    keys: Sequence[str],
+    days: Sequence[str],
+    min_expo: int = DEFAULT_RULES.min_query_expo,
+    always: str = "false",
 ) -> GroupedRows:
     """A point `(ds, y)` for every hour of `days`, for each key with more than `min_expo` impressions in all.
 
-    `counts` has `expo_cnt` by key and `ds`. However busy a key is, it has 24 hours a day to collect.
+    Keys that meet `always` need no such minimum. `counts` has `expo_cnt` by key and `ds`. However busy a
+    key is, it has 24 hours a day to collect.
     """
     hours = counts.groupBy(*keys, "ds").agg(*named(y="sum(expo_cnt)"))
     seen = hours.groupBy(*keys).agg(*named(total="sum(y)", hours="collect_list(struct(ds, y))"))
     quiet_day = "transform(sequence(0, 23), h -> struct(timestampadd(HOUR, h, to_timestamp_ntz(day)) AS ds, 0L AS y))"
     quiet = f"flatten(transform({text_array(days)}, day -> {quiet_day}))"
-    padded = seen.where(f"total > {min_expo}").selectExpr(*keys, f"inline(concat(hours, {quiet}))")
+    padded = seen.where(f"total > {min_expo} OR {always}").selectExpr(*keys, f"inline(concat(hours, {quiet}))")
     points = padded.where("ds IS NOT NULL").groupBy(*keys, "ds").agg(*named(y="sum(y)"))
     return group_by_size(checkpoint(points), *keys)
 

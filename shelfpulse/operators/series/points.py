@@ -65,10 +65,21 @@ def without_newest(points: DataFrame, series: Groups) -> DataFrame:
     return series.with_totals(points, last_ds="max(ds)").where("ds < last_ds").drop("last_ds")
 
 
+def with_differences(points: DataFrame, series: Groups) -> DataFrame:
+    """Add `pos`, and `diff`: the change from the point before, null for the first. Gaps in time are ignored."""
+    return with_columns(series.with_previous(series.with_position(points), "diff", "y"), diff="y - diff")
+
+
 def with_steps(points: DataFrame, series: Groups) -> DataFrame:
-    """Add `pos`, and `step`: the absolute change from the point before. Gaps in time are ignored."""
-    rows = series.with_previous(series.with_position(points), "step", "y")
-    return with_columns(rows, step="abs(y - step)")
+    """Add `pos`, and `step`: the size of the change from the point before."""
+    return with_columns(with_differences(points, series), step="abs(diff)").drop("diff")
+
+
+def newest_and_pace(points: DataFrame, series: Groups) -> DataFrame:
+    """Each series' newest point, and whether it `is_hourly`: over half of its gaps are exactly one hour."""
+    rows = series.with_previous(series.with_position(points), "previous_ds", "ds")
+    is_hourly = "2 * count_if(ds - previous_ds = INTERVAL 1 HOUR) > count(previous_ds)"
+    return series.aggregate(rows, ds="max(ds)", y="max_by(y, ds)", is_hourly=is_hourly)
 
 
 def describe(points: DataFrame, series: Groups, cycle_day: int = CYCLE_DAY) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfpulse.functions.columns import with_columns
 from shelfpulse.functions.numeric import EDGE_TOLERANCE, flag
 from shelfpulse.functions.times import days_between
 from shelfpulse.operators.groups import Groups
-from shelfpulse.operators.series.points import with_steps
+from shelfpulse.operators.series.points import with_differences, with_steps
 from shelfpulse.operators.series.running_percentile import with_running_percentile
 from shelfpulse.operators.series.settings import CYCLE_DAY, SEN_LEVEL
 
@@ -62,3 +62,19 @@ def judge_all(
     else:
         rows = with_running_percentile(rows, series, "sen_threshold", "step", sen_level)
     return with_verdict(with_columns(rows, diff_cycle="y - cycle_ago")).selectExpr(*series.keys, *VERDICT, "pos")
+
+
+def jumps(points: DataFrame, series: Groups, sen_level: int | str = SEN_LEVEL) -> DataFrame:
+    """The points whose signed `diff` from the one before is larger than a usual step.
+
+    A jump is `reversed` if the next point jumps the other way. For the newest point that is not yet known.
+    """
+    rows = series.with_previous(with_differences(points, series), "before_ds", "ds")
+    rows = series.with_totals(series.with_percentile(rows, "sen_threshold", "abs(diff)", sen_level), newest="max(ds)")
+    found = rows.where(f"abs(diff) > sen_threshold * {EDGE_TOLERANCE}")
+    # Each jump also reports to the place before it, so that no window over a whole series is needed.
+    own = "struct(ds, before_ds, y, diff, sen_threshold, IF(ds = newest, NULL, false) AS reversed)"
+    reports = found.selectExpr(*series.keys, f"stack(2, pos, {own}, NULL, pos - 1, NULL, diff) AS (pos, jump, next)")
+    places = series.by("pos").aggregate(reports, jump="max(jump)", next="max(next)").where("jump IS NOT NULL")
+    listed = places.select(*series.keys, "jump.*", "next")
+    return with_columns(listed, reversed="coalesce(sign(next) != sign(diff), reversed)").drop("next")

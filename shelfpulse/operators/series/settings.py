@@ -25,16 +25,16 @@ OPTIONS = {
 }
 
 
-def resolved(option: str) -> str:
-    """The option's value if it is allowed, and its default otherwise."""
-    allowed, default = OPTIONS[option]
-    return f"IF({allowed}, {option}, {default})"
+def resolved(option: str, **defaults: int) -> str:
+    """The option's value if it is allowed, and otherwise its default: the one given, or else the standard one."""
+    allowed, standard = OPTIONS[option]
+    return f"IF({allowed}, {option}, {defaults.get(option, standard)})"
 
 
-def with_settings(rows: DataFrame, series: Groups, settings: DataFrame, *options: str) -> DataFrame:
+def with_settings(rows: DataFrame, series: Groups, settings: DataFrame, *options: str, **defaults: int) -> DataFrame:
     """Give every row the values of the named options that apply to its series."""
     chosen = series.attach(rows, settings.selectExpr(*series.keys, *options), "left")
-    return with_columns(chosen, **{option: resolved(option) for option in options})
+    return with_columns(chosen, **{option: resolved(option, **defaults) for option in options})
 
 
 def check_settings(settings: DataFrame, loads: DataFrame) -> DataFrame:

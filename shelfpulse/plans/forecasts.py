@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators.forecast import backtest, predict, tuning
+from shelfpulse.operators.forecast import backtest, bands, predict, tuning
 from shelfpulse.operators.forecast.fit import fit_models
 from shelfpulse.operators.forecast.holidays import with_holiday_offsets
 from shelfpulse.operators.forecast.params import SCALES, SWITCHES, ModelParams
@@ -12,7 +12,7 @@ from shelfpulse.operators.groups import GroupedRows, Groups
 from shelfpulse.operators.series.points import blank_masked
 from shelfpulse.operators.series.settings import with_settings
 from shelfpulse.plans.readers import read_calendar, read_points
-from shelfpulse.session import checkpoint, output_folder
+from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 
@@ -49,12 +49,22 @@ def catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend every stored model's forecast to the newest observation, and list the series that are stale."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    with temporary_checkpoints():
+        points = read_points(inputs)
+        plan = checkpoint(plan_catch_up(points, inputs))
+        store(plan.where("status = 'stale_data'").select("series_id", "last_ds", "train_end"), f"{folder}/stale_series")
+        times = points.map(predict.future_frame, plan)
+        forecasts = times.apply(predict.with_forecast, inputs.read("model_store"), read_calendar(inputs))
+        return store(forecasts.selectExpr("series_id", "ds", "step", "yhat"), f"{folder}/forecasts")
+
+
+def uncertainty_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model's forecast up to the newest observation, with its 80% band for the chart."""
+    inputs = Inputs(spark, data_dir)
     points = read_points(inputs)
-    plan = checkpoint(plan_catch_up(points, inputs))
-    store(plan.where("status = 'stale_data'").selectExpr("series_id", "last_ds", "train_end"), f"{folder}/stale_series")
-    times = points.map(predict.future_frame, plan)
-    forecasts = times.apply(predict.with_forecast, inputs.read("model_store"), read_calendar(inputs))
-    return store(forecasts.selectExpr("series_id", "ds", "step", "yhat"), f"{folder}/forecasts")
+    times = points.map(predict.future_frame, plan_catch_up(points, inputs))
+    banded = times.apply(bands.with_bands, inputs.read("model_store"), read_calendar(inputs))
+    return banded.select("series_id", "ds", "step", "yhat", "yhat_lower", "yhat_upper")
 
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +79,8 @@ def forecast_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Fit and save a model with the default parameters for every metric, and return its fitted components."""
     inputs = Inputs(spark, data_dir)
     points, calendar = read_points(inputs, marks=True), read_calendar(inputs)
-    models = store(points.apply(fit_models, calendar), f"{output_folder(spark, out_dir)}/models")
+    with temporary_checkpoints():
+        models = store(points.apply(fit_models, calendar), f"{output_folder(spark, out_dir)}/models")
     fitted = blank_masked(points.apply(predict.with_forecast, models, calendar))
     return fitted.selectExpr("series_id", "ds", "y", *predict.COMPONENTS)
 
@@ -118,5 +129,6 @@ def seasonality_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_scale_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune each metric's three prior scales one at a time, and log every trial."""
-    log = _backtest_blocks(Inputs(spark, data_dir)).checkpoint().apply(tuning.search_scales)
+    with temporary_checkpoints() as keep:
+        log = keep(_backtest_blocks(Inputs(spark, data_dir)).cached().apply(tuning.search_scales))
     return log.selectExpr("series_id", "trial", *(f"params.{name}" for name in SCALES), "score", "pruned", "best_score")

@@ -11,7 +11,7 @@ from shelfpulse.operators.forecast import lifecycle
 from shelfpulse.operators.forecast.predict import with_forecast
 from shelfpulse.operators.groups import Groups
 from shelfpulse.plans.readers import read_calendar, read_points, read_supplied_state
-from shelfpulse.session import checkpoint, output_folder
+from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
@@ -20,10 +20,12 @@ from shelfpulse.sources.upsert_table import UpsertTable, newest_by
 _FITTED = f"{packed('ds', 'yhat')}.yhat"
 
 
-def state_table(spark: SparkSession, state_dir: str | None = None, seed: Inputs | None = None) -> UpsertTable:
+def state_table(
+    spark: SparkSession, state_dir: str | None = None, seed: Inputs | None = None, key_type: str = schemas.METRIC_KEY
+) -> UpsertTable:
     """The model state kept in `state_dir`. A new one starts empty, or from the tags and models in `seed`."""
     location = f"{output_folder(spark, state_dir)}/model_state"
-    table = UpsertTable(spark, location, schemas.MODEL_STATE, newest_by("series_id"))
+    table = UpsertTable(spark, location, schemas.keyed_by(key_type, schemas.MODEL_STATE), newest_by("series_id"))
     if seed:
         table.upsert(read_supplied_state(seed), version=0)
     return table
@@ -39,18 +41,19 @@ def model_params_restore(spark: SparkSession, data_dir: str, out_dir: str | None
 def tune_and_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune, fit and save a model for every metric, and report how the saved model fits its history."""
     inputs, table = Inputs(spark, data_dir), state_table(spark, out_dir)
-    points, calendar = read_points(inputs, marks=True), read_calendar(inputs)
-    trained = checkpoint(lifecycle.trained_state(points, inputs.read("series_settings"), calendar))
-    saved = table.upsert(lifecycle.saveable(trained))
+    calendar = read_calendar(inputs)
 
-    def fit_report(rows: DataFrame, series: Groups) -> DataFrame:
+    def fit_report(rows: DataFrame, series: Groups, saved: DataFrame) -> DataFrame:
         fitted = with_forecast(rows, series, saved, calendar)
         return series.aggregate(fitted, train_mape=f"avg(IF(masked, NULL, {percentage_error()}))", fitted=_FITTED)
 
-    choices = trained.selectExpr(
-        "series_id", "model_tag", "freq", "train_start", "train_end", "n_fit", "params.*", "trials", "score"
-    )
-    return choices.join(points.apply(fit_report), "series_id")
+    with temporary_checkpoints() as keep:
+        points = read_points(inputs, marks=True).cached()
+        trained = lifecycle.trained_state(points, inputs.read("series_settings"), calendar)
+        choices = trained.selectExpr(
+            "series_id", "model_tag", "freq", "train_start", "train_end", "n_fit", "params.*", "trials", "score"
+        )
+        return keep(choices.join(points.apply(fit_report, table.upsert(lifecycle.saveable(trained))), "series_id"))
 
 
 def warm_start_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +61,8 @@ def warm_start_update(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     table = state_table(spark, out_dir, seed=inputs)
     points, calendar, before = read_points(inputs, marks=True), read_calendar(inputs), table.read()
-    saved = table.upsert(lifecycle.saveable(lifecycle.refitted_state(points, before, calendar)))
+    with temporary_checkpoints():
+        saved = table.upsert(lifecycle.saveable(lifecycle.refitted_state(points, before, calendar)))
 
     def fit_report(rows: DataFrame, series: Groups) -> DataFrame:
         old = with_forecast(rows, series, before, calendar).selectExpr(*rows.columns, "yhat AS old_yhat")
@@ -78,11 +82,12 @@ def model_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Advance the model state by one run, without screening: load what can be loaded and train the rest."""
     inputs = Inputs(spark, data_dir)
     table = state_table(spark, out_dir, seed=inputs)
-    points, before = read_points(inputs, marks=True), table.read()
-    due = checkpoint(points.apply(lambda rows, _: rows.select("series_id").distinct()))
-    untrained = points.attach(before.where(lifecycle.LOADABLE).select("series_id"), "left_anti")
-    trained = lifecycle.trained_state(untrained, inputs.read("series_settings"), read_calendar(inputs))
-    table.upsert(lifecycle.state_changes(before, due, checkpoint(trained)))
+    with temporary_checkpoints() as keep:
+        points, before = read_points(inputs, marks=True).cached(), table.read()
+        due = keep(points.apply(lambda rows, _: rows.select("series_id").distinct()))
+        untrained = points.attach(before.where(lifecycle.LOADABLE).select("series_id"), "left_anti")
+        trained = lifecycle.trained_state(untrained, inputs.read("series_settings"), read_calendar(inputs))
+        table.upsert(lifecycle.state_changes(before, due, trained))
 
     rows = (
         table.read()

@@ -2,49 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.functions.columns import with_columns
+from shelfpulse.functions.columns import text_literal, with_columns
 from shelfpulse.operators.forecast import lifecycle, predict
 from shelfpulse.operators.groups import GroupedRows, Groups
 from shelfpulse.operators.outliers import density
-from shelfpulse.operators.outliers.features import with_features, with_owner_radius
-from shelfpulse.operators.series.points import without_newest
+from shelfpulse.operators.outliers.features import POWER, with_features, with_owner_radius
+from shelfpulse.operators.series.points import SERIES, current_points, newest_and_pace, without_newest
 from shelfpulse.operators.series.screening import CYCLE_CHECK
-from shelfpulse.operators.series.settings import resolved, with_settings
+from shelfpulse.operators.series.settings import CYCLE_DAY, SEN_LEVEL, SMOOTH_N, resolved, with_settings
 from shelfpulse.plans.models import state_table
 from shelfpulse.plans.readers import read_calendar, read_points
-from shelfpulse.plans.series import screen_all
+from shelfpulse.plans.series import merge_feed, screen_all
 from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
+from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by
 
+ALERT = "status IN ('no_cycle', 'trend_anomaly', 'outlier')"
+JUDGEMENT = ("judged_ds", "yhat", "outlier_pred", "n_pairs", "eps")
+
 _STATUS = """CASE
     WHEN route != 'forecast' THEN route
-    WHEN trained THEN 'trained'
+    WHEN stale IS NULL THEN {without_model}
     WHEN stale THEN 'stale_data'
     WHEN outlier_pred = 1 THEN 'outlier'
     WHEN outlier_pred = 0 THEN 'normal'
     ELSE 'insufficient_data' END"""
 
-_SCREENING_SETTINGS = ("cycle_day", "sen_level", "smooth_n")
-
 
 @dataclass(frozen=True)
 class MonitorOptions:
     """How a run departs from the standard one.
 
-    `owner_settings` screens and judges each series by its own settings instead of the defaults.
+    `owner_settings` screens and judges each series by its own settings, where it has any.
     `update_models` refits the judged models afterwards, so that they follow the data from run to run.
     `legacy_scaling` selects the older error formula for small metrics.
+    `cycle_day`, `sen_level` and `smooth_n` are the cycle in days, the percentile that makes a usual step
+    and the smoothing width for all other series. Forecast errors are raised to `power`.
+    `step` is 'H', 'D' or 'M', to forecast by hours, days or month ends whatever a model's own `freq`.
     """
 
     owner_settings: bool = False
     update_models: bool = False
     legacy_scaling: bool = False
+    cycle_day: int = CYCLE_DAY
+    sen_level: int = SEN_LEVEL
+    smooth_n: int = SMOOTH_N
+    power: int = POWER
+    step: str | None = None
+
+    def __post_init__(self) -> None:
+        for name, value in (self.screening | {"power": self.power}).items():
+            if not isinstance(value, int) or value < 1:
+                raise ValueError(f"{name} must be a whole number of at least 1, got {value!r}")
+        if self.sen_level > 99:
+            raise ValueError(f"sen_level must be at most 99, got {self.sen_level}")
+        if self.step not in (None, "H", "D", "M"):
+            raise ValueError(f"step must be 'H', 'D' or 'M', got {self.step!r}")
+
+    @property
+    def screening(self) -> dict[str, int]:
+        return {"cycle_day": self.cycle_day, "sen_level": self.sen_level, "smooth_n": self.smooth_n}
 
 
 STANDARD = MonitorOptions()
@@ -52,9 +76,9 @@ STANDARD = MonitorOptions()
 
 @dataclass(frozen=True)
 class Monitor:
-    """Runs over one folder of inputs, keeping models in `state` and each series' latest result in `verdicts`."""
+    """Watches a set of series, keeping their models in `state` and each one's latest result in `verdicts`."""
 
-    inputs: Inputs
+    settings: DataFrame
     calendar: DataFrame
     state: UpsertTable
     verdicts: UpsertTable
@@ -62,67 +86,104 @@ class Monitor:
 
     @classmethod
     def open(
-        cls, inputs: Inputs, state_dir: str, out_dir: str, options: MonitorOptions = STANDARD, seeded: bool = False
+        cls,
+        inputs: Inputs,
+        state_dir: str,
+        out_dir: str,
+        options: MonitorOptions = STANDARD,
+        seeded: bool = False,
+        key_type: str = schemas.METRIC_KEY,
     ) -> Monitor:
-        """With `seeded`, a new state starts from the tags and models among the inputs instead of empty."""
-        verdicts = UpsertTable(inputs.spark, f"{out_dir}/verdicts", schemas.VERDICTS, newest_by("series_id"))
-        state = state_table(inputs.spark, state_dir, inputs if seeded else None)
-        return cls(inputs, read_calendar(inputs), state, verdicts, options)
+        """With `seeded`, a new state starts from the tags and models among the inputs instead of empty.
+
+        For other series than the metrics, `key_type` is the type of their `series_id`. They have no settings.
+        """
+        spark, schema = inputs.spark, schemas.keyed_by(key_type, schemas.VERDICTS)
+        verdicts = UpsertTable(spark, f"{out_dir}/verdicts", schema, newest_by("series_id"))
+        state = state_table(spark, state_dir, inputs if seeded else None, key_type)
+        if key_type == schemas.METRIC_KEY:
+            settings = inputs.read("series_settings")
+        else:
+            settings = spark.read.schema(schemas.keyed_by(key_type, schemas.SERIES_SETTINGS)).parquet()
+        return cls(settings, read_calendar(inputs), state, verdicts, options)
 
-    def run(self, points: GroupedRows) -> DataFrame:
-        """Judge the points and return the stored verdicts, one per series among the inputs.
+    def run(self, points: GroupedRows, known: DataFrame) -> DataFrame:
+        """Judge the points and return the stored verdicts, one per series in `known`.
 
-        The state changes last and in one step, so a run that stops can simply be started again.
+        The points are shuffled once, and screening, training and judging all read that layout. The state
+        changes last and in one step, so a run that stops can simply be started again.
         """
-        with temporary_checkpoints(self.inputs.spark):
-            state = self.state.read()
-            checks = checkpoint(self._screen(points, state))
+        with temporary_checkpoints():
+            points, state = points.cached(), self.state.read()
+            checks = checkpoint(self._screen(points, known, state))
             due = checks.where("route = 'forecast'")
-            fitted = self._train(points, due.where("stale IS NULL").select("series_id"), state)
+            fitted = self._train(points, due, state)
             models = state.join(due.where("NOT stale"), "series_id", "left_semi")
-            verdicts = self.verdicts.upsert(_verdicts(checks, fitted, points.apply(self._judge, models)))
+            checks = checks.join(fitted.selectExpr("series_id", "'trained' AS training"), "series_id", "left")
+            rows = with_status(checks, points.apply(self._judge, models), "coalesce(training, 'insufficient_data')")
+            verdicts = self.verdicts.upsert(rows.select("series_id", *CYCLE_CHECK, "status", *JUDGEMENT))
             if self.options.update_models:
-                refitted = lifecycle.saveable(lifecycle.refitted_state(points, models, self.calendar))
-                fitted = fitted.unionByName(checkpoint(refitted))
+                fitted = fitted.unionByName(self._refit(points, models))
             self.state.upsert(lifecycle.state_changes(state, due, fitted))
         return verdicts
 
-    def _screen(self, points: GroupedRows, state: DataFrame) -> DataFrame:
-        """Every series' screening, and whether its data is `stale` for its model; null without one to load."""
-        known, steps = self.inputs.read("metric_points"), 1
-        if self.options.owner_settings:
-            settings, steps = self.inputs.read("series_settings"), resolved("predict_freq_num")
-            points = points.map(with_settings, settings, *_SCREENING_SETTINGS)
-            checks = screen_all(points, known, **{name: name for name in _SCREENING_SETTINGS})
-            checks = checks.join(settings.select("series_id", "predict_freq_num"), "series_id", "left")
-        else:
-            checks = screen_all(points, known)
-        loadable = state.where(lifecycle.LOADABLE).selectExpr("series_id", "freq", "train_end")
-        plan = predict.catch_up_plan(with_columns(checks, last_ds="ds").join(loadable, "series_id", "left"), steps)
-        return plan.selectExpr(*checks.columns, f"IF({lifecycle.HAS_MODEL}, status = 'stale_data', NULL) AS stale")
+    def learn(self, points: GroupedRows, history: str) -> None:
+        """Fit the series that pass screening to their points that meet `history`, so that a run can judge the rest.
 
-    def _train(self, points: GroupedRows, chosen: DataFrame, state: DataFrame) -> DataFrame:
-        """The state rows of the chosen series' new models. On most days there are none, and tuning is skipped."""
+        A series without a model is tuned, a model that ends before the history does is refitted, and any
+        other is left alone.
+        """
+        with temporary_checkpoints():
+            points, state = points.cached(), self.state.read()
+            due = checkpoint(self._screen(points, points.rows, state).where("route = 'forecast'"))
+            past = points.where(history)
+            ends = past.apply(lambda rows, series: series.aggregate(rows, history_end="max(ds)"))
+            behind = state.join(due, "series_id", "left_semi").join(ends, "series_id").where("train_end < history_end")
+            self.state.upsert(self._train(past, due, state).unionByName(self._refit(past, behind)))
+
+    def _screen(self, points: GroupedRows, known: DataFrame, state: DataFrame) -> DataFrame:
+        defaults, models = self.options.screening, self._stepped(state)
+        if not self.options.owner_settings:
+            return with_staleness(screen_all(points, known, **defaults), models)
+        configured = points.map(with_settings, self.settings, *defaults, **defaults)
+        checks = screen_all(configured, known, **{name: name for name in defaults})
+        checks = checks.join(self.settings.select("series_id", "predict_freq_num"), "series_id", "left")
+        return with_staleness(checks, models, resolved("predict_freq_num"))
+
+    def _stepped(self, models: DataFrame) -> DataFrame:
+        return with_columns(models, freq=text_literal(self.options.step)) if self.options.step else models
+
+    def _train(self, points: GroupedRows, due: DataFrame, state: DataFrame) -> DataFrame:
+        """The state rows of new models for the due series that have none. On most days tuning is skipped."""
+        chosen = due.where("stale IS NULL").select("series_id")
         if chosen.isEmpty():
             return state.limit(0)
-        settings = self.inputs.read("series_settings")
-        trained = lifecycle.trained_state(points.attach(chosen, "left_semi"), settings, self.calendar)
-        return checkpoint(lifecycle.saveable(trained))
+        untrained = points.attach(chosen, "left_semi")
+        return lifecycle.saveable(lifecycle.trained_state(untrained, self.settings, self.calendar))
+
+    def _refit(self, points: GroupedRows, models: DataFrame) -> DataFrame:
+        return checkpoint(lifecycle.saveable(lifecycle.refitted_state(points, models, self.calendar)))
 
     def _judge(self, rows: DataFrame, series: Groups, models: DataFrame) -> DataFrame:
         """The verdict on the newest of the points that the model has a forecast for."""
-        pairs = predict.forecast_pairs(rows, series, models, self.calendar)
-        features = with_features(pairs, series, legacy_scaling=self.options.legacy_scaling)
+        pairs = predict.forecast_pairs(rows, series, self._stepped(models), self.calendar)
+        features = with_features(pairs, series, power=self.options.power, legacy_scaling=self.options.legacy_scaling)
         if not self.options.owner_settings:
             return density.judge_newest(features, series)
-        configured = with_owner_radius(features, series, self.inputs.read("series_settings"))
-        return density.judge_newest(configured, series, "min_samples")
+        return density.judge_newest(with_owner_radius(features, series, self.settings), series, "min_samples")
 
 
-def _verdicts(checks: DataFrame, trained: DataFrame, judged: DataFrame) -> DataFrame:
-    rows = checks.join(judged.selectExpr("series_id", "ds AS judged_ds", "yhat", "outlier_pred"), "series_id", "left")
-    rows = rows.join(trained.selectExpr("series_id", "true AS trained"), "series_id", "left")
-    return rows.selectExpr("series_id", *CYCLE_CHECK, f"{_STATUS} AS status", "judged_ds", "yhat", "outlier_pred")
+def with_staleness(checks: DataFrame, state: DataFrame, steps: int | str = 1) -> DataFrame:
+    """Add to screened series whether their data is `stale` for their model; null without one to load."""
+    loadable = state.where(lifecycle.LOADABLE).selectExpr("series_id", "freq", "train_end")
+    plan = predict.catch_up_plan(with_columns(checks, last_ds="ds").join(loadable, "series_id", "left"), steps)
+    return plan.selectExpr(*checks.columns, f"IF({lifecycle.HAS_MODEL}, status = 'stale_data', NULL) AS stale")
+
+
+def with_status(checks: DataFrame, judged: DataFrame, without_model: str, on: Sequence[str] = SERIES) -> DataFrame:
+    """Add the `JUDGEMENT` and the `status` to checks `with_staleness`. `without_model` gives it for those due one."""
+    judgements = judged.withColumnRenamed("ds", "judged_ds").select(*on, *JUDGEMENT)
+    return with_columns(checks.join(judgements, list(on), "left"), status=_STATUS.format(without_model=without_model))
 
 
 def anomaly_monitor(
@@ -139,7 +200,9 @@ def anomaly_monitor(
     (a model was just fitted, so there is no verdict yet), 'stale_data', and 'outlier' or 'normal'.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    return Monitor.open(inputs, state_dir or folder, folder, options, seeded).run(read_points(inputs, marks=True))
+    monitor = Monitor.open(inputs, state_dir or folder, folder, options, seeded)
+    with temporary_checkpoints():
+        return monitor.run(read_points(inputs, marks=True), inputs.read("metric_points")).drop("n_pairs", "eps")
 
 
 def configured_monitor(
@@ -149,13 +212,33 @@ def configured_monitor(
     return anomaly_monitor(spark, data_dir, state_dir, out_dir, MonitorOptions(owner_settings=True, update_models=True))
 
 
+def hourly_monitor(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Take in the newest delivery, and judge each hourly metric at its newest hour.
+
+    Other metrics get the status 'not_hourly', and their models are left as they are.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    monitor = Monitor.open(inputs, state_dir or folder, folder, MonitorOptions(step="H"), seeded=True)
+    history, _ = merge_feed(inputs, state_dir or folder)
+    with temporary_checkpoints():
+        points = current_points(checkpoint(history), marks=inputs.read("known_anomalies")).cached()
+        newest = store(points.apply(newest_and_pace), f"{folder}/newest_points")
+        hourly = newest.where("is_hourly").select("series_id")
+        verdicts = monitor.run(points.attach(hourly, "left_semi"), hourly).select("series_id", "status", *JUDGEMENT)
+    return newest.drop("is_hourly").join(verdicts, "series_id", "left").fillna({"status": "not_hourly"})
+
+
 def monitor_cold_start(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the monitor up from nothing: train without each newest point, then judge that point."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    monitor, points = Monitor.open(inputs, folder, folder), read_points(inputs, marks=True)
+    monitor, known = Monitor.open(inputs, folder, folder), inputs.read("metric_points")
     outcome = "IF(outlier_pred IS NULL, status, 'judged')"
-    first = monitor.run(points.map(without_newest)).selectExpr("series_id", f"{outcome} AS first_status")
-    second = monitor.run(points).where("ds IS NOT NULL")
+    with temporary_checkpoints():
+        points = read_points(inputs, marks=True).cached()
+        first = monitor.run(points.map(without_newest), known).selectExpr("series_id", f"{outcome} AS first_status")
+        second = monitor.run(points, known).where("ds IS NOT NULL")
     return second.join(first, "series_id").selectExpr(
         "series_id", "ds", "y", "first_status", f"{outcome} AS second_status", "yhat", "outlier_pred"
     )

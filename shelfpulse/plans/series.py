@@ -11,7 +11,7 @@ from shelfpulse.operators.series.peaks import strongest_peaks
 from shelfpulse.operators.series.points import blank_masked, describe, last_loaded
 from shelfpulse.operators.series.settings import check_settings, with_settings
 from shelfpulse.plans.readers import read_points
-from shelfpulse.session import checkpoint, output_folder
+from shelfpulse.session import output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
@@ -21,7 +21,7 @@ from shelfpulse.sources.upsert_table import UpsertTable, newest_by
 def screen_all(points: GroupedRows, known: DataFrame, **settings: int | str) -> DataFrame:
     """The screening of every series in `known`; one without a usable value has 'insufficient_data'."""
     checks = points.apply(screening.screen, **settings)
-    complete = known.select("series_id").distinct().join(checks, "series_id", "left")
+    complete = known.select(*points.keys).distinct().join(checks, list(points.keys), "left")
     return complete.fillna({"sen_anomaly": 0, "route": "insufficient_data"})
 
 
@@ -40,15 +40,19 @@ def series_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines.selectExpr("line_id", "series_id", "ds", "y", "status")
 
 
-def series_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert a delivery into the stored history, which the first run builds. The latest load of a point wins."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    history = UpsertTable(spark, f"{folder}/history", schemas.METRIC_POINTS, last_loaded)
+def merge_feed(inputs: Inputs, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert the delivery into the history in `folder`, which the first run builds. Returns it after and before."""
+    history = UpsertTable(inputs.spark, f"{folder}/history", schemas.METRIC_POINTS, last_loaded)
     history.upsert(last_loaded(inputs.read("metric_points")), version=0)
     before, lines = history.read(), feed.typed_lines(inputs.read("metric_feed"))
     _quarantine(lines, folder)
     history.upsert(last_loaded(lines.where("status = 'ok'")))
-    return feed.with_merge_outcome(history.read(), before)
+    return history.read(), before
+
+
+def series_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert a delivery into the stored history, and say what became of each point. Its latest load wins."""
+    return feed.with_merge_outcome(*merge_feed(Inputs(spark, data_dir), output_folder(spark, out_dir)))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +106,13 @@ def sensitivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.apply(sensitivity.judge_newest, "cycle_day", "sen_level").drop("n")
 
 
+def series_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every unusually large rise or drop between consecutive points, and tell which were reversed at once."""
+    inputs = Inputs(spark, data_dir)
+    points = read_points(inputs).map(with_settings, inputs.read("series_settings"), "sen_level")
+    return points.apply(sensitivity.jumps, "sen_level")
+
+
 def cycle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every metric: its cycle, whether the newest point shifts it, and the change over one cycle."""
     inputs = Inputs(spark, data_dir)
@@ -111,11 +122,12 @@ def cycle_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every metric: store alerts for missing cycles and broken trends, and pass the rest on to forecasting."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    points = read_points(inputs)
-    checks = checkpoint(screen_all(points, inputs.read("metric_points")))
-    store(checks.where("route IN ('no_cycle', 'trend_anomaly')"), f"{folder}/alerts")
-    passed = checks.where("route = 'forecast'").select("series_id")
-    store(points.attach(passed, "left_semi").rows, f"{folder}/forecast_points")
+    with temporary_checkpoints():
+        points = read_points(inputs).cached()
+        checks = store(screen_all(points, inputs.read("metric_points")), f"{folder}/checks")
+        store(checks.where("route IN ('no_cycle', 'trend_anomaly')"), f"{folder}/alerts")
+        passed = checks.where("route = 'forecast'").select("series_id")
+        store(points.attach(passed, "left_semi").rows, f"{folder}/forecast_points")
     return checks.selectExpr("series_id", "ds", "route")
 
 

@@ -171,3 +171,12 @@ ROUTE_SPELLS = f"""
     SELECT series_id, min(ds) AS start_ds, max(ds) AS end_ds, route, count(*) AS n_points
     FROM (SELECT *, pos - row_number() OVER (PARTITION BY series_id, route ORDER BY pos) AS spell FROM checks)
     GROUP BY series_id, route, spell"""
+
+SERIES_JUMPS = f"""
+    WITH {POINTS},
+    changes AS (
+        SELECT series_id, p.ds, lag(p.ds) OVER w AS before_ds, p.y, p.y - lag(p.y) OVER w AS diff, sen_threshold,
+               lead(p.y) OVER w - p.y AS next, sen_threshold * (1 + 1e-9) AS bar
+        FROM points p JOIN ({SENSITIVITY_CHECK}) USING (series_id) WINDOW w AS (PARTITION BY series_id ORDER BY p.ds))
+    SELECT * EXCLUDE (next, bar), abs(next) > bar AND sign(next) <> sign(diff) AS reversed
+    FROM changes WHERE abs(diff) > bar"""

@@ -8,7 +8,7 @@ from shelfpulse.functions.columns import named
 from shelfpulse.functions.text import is_zero
 from shelfpulse.operators.forecast import lifecycle, predict
 from shelfpulse.operators.search import catalog, exposure, ranking
-from shelfpulse.operators.series.points import with_steps, without_newest
+from shelfpulse.operators.series.points import with_differences, without_newest
 from shelfpulse.plans.forecasts import plan_catch_up
 from shelfpulse.plans.readers import (
     read_calendar,
@@ -61,8 +61,8 @@ def item_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_difference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point that screening sees, with its position and the size of the step that led to it."""
-    return read_points(Inputs(spark, data_dir)).apply(with_steps)
+    """Every point but a series' first, with its position and the signed change that led to it."""
+    return read_points(Inputs(spark, data_dir)).apply(with_differences).where("pos > 0")
 
 
 def history_before_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,10 @@ ITEM_DISTINCT = """
     SELECT DISTINCT dt, * EXCLUDE (dt, sku_valid_flag) RENAME (item_sku_id AS sku)
     FROM item_dim WHERE sku_valid_flag = 1 AND item_sku_id IS NOT NULL"""
 
-FIRST_DIFFERENCE = f"WITH {POINTS} SELECT series_id, ds, y, pos, step FROM points"
+FIRST_DIFFERENCE = f"""
+    WITH {POINTS}
+    SELECT series_id, ds, y, pos, y - lag(y) OVER (PARTITION BY series_id ORDER BY ds) AS diff FROM points
+    QUALIFY pos > 0"""
 
 HISTORY_BEFORE_LATEST = f"WITH {POINTS} SELECT series_id, ds, y FROM points WHERE pos < n - 1"
 

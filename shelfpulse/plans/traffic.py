@@ -4,31 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.functions.columns import text_literal, with_columns
+from shelfpulse.functions.columns import named, text_literal, with_columns
 from shelfpulse.functions.times import shift_day
-from shelfpulse.operators.forecast.design import SEASONALITIES
 from shelfpulse.operators.forecast.fit import fit_models
-from shelfpulse.operators.forecast.holidays import holiday_calendar, recurring_holidays
 from shelfpulse.operators.forecast.params import ModelParams
 from shelfpulse.operators.forecast.predict import with_forecast
-from shelfpulse.operators.forecast.tuning import GRID, Search, tune_models
 from shelfpulse.operators.groups import GroupedRows, Groups
-from shelfpulse.operators.outliers import density
-from shelfpulse.operators.outliers.features import with_features
 from shelfpulse.operators.search import catalog, exposure, traffic
 from shelfpulse.operators.series import screening, sensitivity
-from shelfpulse.session import checkpoint
+from shelfpulse.operators.series.points import SERIES
+from shelfpulse.plans.monitor import ALERT, Monitor, MonitorOptions
+from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
+from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs, days_of
 
 _DAILY_WAVES = ModelParams(yearly_seasonality=False, weekly_seasonality=False)
 
-_SCOPE = ("scope", "name")
-
-_STATUS = """CASE
-    WHEN route != 'forecast' THEN route
-    WHEN outlier_pred = 1 THEN 'outlier'
-    WHEN outlier_pred = 0 THEN 'normal'
-    ELSE 'insufficient_data' END"""
+# A traffic series is that of a query or of a top-level category. Products without one have the null category.
+_TRAFFIC_KEY = "STRUCT<scope: STRING, name: STRING>"
 
 
 def _query_traffic(inputs: Inputs) -> tuple[GroupedRows, str]:
@@ -68,56 +61,52 @@ def query_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.apply(forecast)
 
 
-def search_traffic_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole monitor on the hourly traffic of every busy query and top-level category.
+def traffic_monitor(inputs: Inputs, folder: str) -> Monitor:
+    """The monitor for hourly traffic, whose cycle is one day, with its models and verdicts in `folder`."""
+    return Monitor.open(inputs, folder, folder, MonitorOptions(cycle_day=1, step="H"), key_type=_TRAFFIC_KEY)
+
+
+def search_traffic_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole monitor on the hourly traffic of every busy query and of every top-level category.
 
-    Series are screened with a cycle of one day. Those that pass get a model tuned on the days before
-    the latest, and their newest hour is judged against it. Every series has a `status`, the latest
-    day's traffic beside the day before and the forecast, and the number of that day's hours that were
-    outliers. One that raises an `alert` has a row for each of the three products whose share moved most.
+    Models are tuned once, on the days before the latest, and refitted as days are added. The newest hour
+    is judged against them. Every series has a `status`, and the latest day's traffic beside the day before
+    and the forecast; the categories' traffic adds up to all valid impressions. A series that raises an
+    `alert` has a row for each of the three products whose share moved most.
     """
-    inputs = Inputs(spark, data_dir)
-    days, sums = days_of(inputs.read("search_log")), _scoped_sums(inputs)
-    calendar = holiday_calendar(recurring_holidays(inputs.read("holiday_dates"), days[:-1]))
-    report = traffic.hourly_series(sums, _SCOPE, days).apply(_monitor_traffic, days, calendar)
-    movers = traffic.share_movers(sums.where(f"dt >= {shift_day(_latest(days), -1)}"), _SCOPE)
-    explanations = with_columns(movers.where(f"dt = {_latest(days)}").drop("dt"), alert="true")
-    return report.join(explanations, [*_SCOPE, "alert"], "left")
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    days, monitor = days_of(inputs.read("search_log")), traffic_monitor(inputs, folder)
+    latest = _latest(days)
+    with temporary_checkpoints():
+        sums = _scoped_sums(inputs)
+        counts = traffic.hourly_series(sums, SERIES, days, always="series_id.scope = 'category'")
+        points = counts.map(lambda rows, _: with_columns(rows, y="double(y)")).cached()
+        monitor.learn(points, history=f"to_date(ds) < {latest}")
+        verdicts = with_columns(monitor.run(points, points.rows), alert=ALERT)
+        recent = sums.where(f"dt >= {shift_day(latest, -1)}")
+        volumes = named(day_expo=f"sum(IF(dt = {latest}, expo_cnt, 0))", before_expo=f"sum(IF(dt < {latest}, expo_cnt, 0))")
+        movers = with_columns(traffic.share_movers(recent, SERIES).where(f"dt = {latest}").drop("dt"), alert="true")
+        report = (
+            verdicts.select("series_id", "alert", "status", "cycle", "ds", "y", "yhat")
+            .join(recent.groupBy("series_id").agg(*volumes), "series_id", "left")
+            .fillna(0, ["day_expo", "before_expo"])
+            .join(_expected_traffic(points.where(f"to_date(ds) = {latest}"), monitor, verdicts), "series_id", "left")
+            .join(movers, ["series_id", "alert"], "left")
+        )
+        return store(report.select("series_id.*", *report.columns[1:]), f"{folder}/traffic_report")
 
 
 def _scoped_sums(inputs: Inputs) -> DataFrame:
     """Exposure sums by day, hour and product, once under the query and once under the product's category."""
     hourly = traffic.with_hour(exposure.valid_exposures(inputs.read("search_log")))
-    sums = catalog.with_category(exposure.exposure_sums(hourly, (*exposure.PAIR, "ds")), inputs.read("item_dim"))
-    scopes = "stack(2, 'query', query, 'category', item_first_cate_name) AS (scope, name)"
-    return sums.selectExpr("dt", "ds", "sku", "expo_cnt", "index_sum", "index_cnt", scopes).where("name IS NOT NULL")
+    sums = checkpoint(exposure.exposure_sums(hourly, (*exposure.PAIR, "ds")))
+    scopes = "struct('query' AS scope, query AS name), struct('category' AS scope, item_first_cate_name AS name)"
+    scoped = with_columns(catalog.with_category(sums, inputs.read("item_dim")), series_id=f"explode(array({scopes}))")
+    return scoped.select("series_id", "dt", "ds", "sku", "expo_cnt", "index_sum", "index_cnt")
 
 
-def _supported_search(history_days: int) -> Search:
-    """The seasonalities that the history shows twice; a longer one would be extrapolated blindly.
-
-    The prior scales stay as they are, since on bursty counts a looser trend follows the bursts.
-    """
-    too_long = [switch for switch, period, _ in SEASONALITIES if 2 * period > history_days]
-    return Search(tuple(mix for mix in GRID if not any(getattr(mix, switch) for switch in too_long)), turns=())
-
-
-def _monitor_traffic(points: DataFrame, series: Groups, days: list[str], calendar: DataFrame) -> DataFrame:
-    age = f"datediff({_latest(days)}, to_date(ds))"
-    checks = checkpoint(screening.screen(points, series, cycle_day=1))
-    passed = series.attach(points, checks.where("route = 'forecast'").select(*series.keys), "left_semi")
-    history = passed.where(f"{age} > 0")
-    models = checkpoint(tune_models(history, series, calendar, _supported_search(len(days) - 1)))
-    pairs = with_forecast(points, series, models, calendar).select(*series.keys, "ds", "y", "yhat")
-    verdicts = series.aggregate(
-        density.with_outlier_flags(with_features(pairs, series), series).where(f"{age} = 0"),
-        yhat="max_by(yhat, ds)",
-        outlier_pred="max_by(outlier_pred, ds)",
-        expected_expo="sum(yhat)",
-        outlier_hours="sum(outlier_pred)",
-    )
-    volumes = series.aggregate(points, day_expo=f"sum(IF({age} = 0, y, 0))", before_expo=f"sum(IF({age} = 1, y, 0))")
-    report = checks.join(volumes, list(series.keys)).join(verdicts, list(series.keys), "left")
-    report = with_columns(report, status=_STATUS, alert=f"{_STATUS} NOT IN ('normal', 'insufficient_data')")
-    traffic_columns = ("day_expo", "before_expo", "expected_expo", "outlier_hours")
-    return report.select(*series.keys, "alert", "status", "cycle", "ds", "y", "yhat", *traffic_columns)
+def _expected_traffic(hours: GroupedRows, monitor: Monitor, verdicts: DataFrame) -> DataFrame:
+    """The forecast summed over the given hours, for each series that was judged."""
+    models = monitor.state.read().join(verdicts.where("yhat IS NOT NULL"), "series_id", "left_semi")
+    forecasts = hours.map(with_forecast, models, monitor.calendar)
+    return forecasts.apply(lambda rows, series: series.aggregate(rows, expected_expo="sum(yhat)"))

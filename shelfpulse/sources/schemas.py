@@ -12,6 +12,8 @@ ITEM_DIM = """
 
 ITEM_PICTURE = "item_sku_id STRING, square_pic_path STRING, sku_valid_flag INT, dt STRING"
 
+METRIC_KEY = "BIGINT"
+
 METRIC_POINTS = "series_id BIGINT, ds TIMESTAMP_NTZ, y DOUBLE, loaded_at TIMESTAMP_NTZ"
 
 METRIC_PLANS = "series_id BIGINT, ds TIMESTAMP_NTZ, yhat DOUBLE, loaded_at TIMESTAMP_NTZ"
@@ -43,7 +45,8 @@ MODEL_STATE = f"{MODEL_STORE}, model_tag STRING, model_params MAP<STRING, STRING
 VERDICTS = """
     series_id BIGINT, ds TIMESTAMP_NTZ, y DOUBLE, cycle INT, cycle_max INT, cycle_max_power DOUBLE,
     rule_no_cycle INT, rule_anomaly_cycle INT, before_power DOUBLE, diff_cycle DOUBLE, sen_threshold DOUBLE,
-    sen_anomaly INT, status STRING, judged_ds TIMESTAMP_NTZ, yhat DOUBLE, outlier_pred INT"""
+    sen_anomaly INT, status STRING, judged_ds TIMESTAMP_NTZ, yhat DOUBLE, outlier_pred INT, n_pairs BIGINT,
+    eps DOUBLE"""
 
 INPUT_TABLES = {
     "search_log": SEARCH_LOG,
@@ -83,3 +86,8 @@ SHARE_REPORT = """
     sku_avg_index DOUBLE COMMENT 'Mean position in the result list',
     query_expo_ratio DOUBLE COMMENT 'Share of all valid impressions of the query',
     query_rank INT COMMENT 'Rank of the product under the query, by exposure'"""
+
+
+def keyed_by(key_type: str, schema: str) -> str:
+    """One of the metrics' schemas for series with another type of `series_id`, such as a struct of several keys."""
+    return schema.replace(f"series_id {METRIC_KEY}", f"series_id {key_type}")

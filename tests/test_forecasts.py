@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfpulse.operators.forecast import backtest, tuning
+from shelfpulse.operators.forecast import backtest, bands, tuning
 from shelfpulse.operators.forecast.fit import fit_models
 from shelfpulse.operators.forecast.lifecycle import with_restored_params
 from shelfpulse.operators.forecast.params import SCALES, ModelParams
@@ -13,7 +13,7 @@ from shelfpulse.operators.forecast.predict import with_forecast
 from shelfpulse.operators.groups import WholeGroups
 from shelfpulse.operators.series.points import current_points
 from shelfpulse.operators.series.screening import screen
-from shelfpulse.plans import forecasts, models, traffic
+from shelfpulse.plans import forecasts, models, outliers, traffic
 from shelfpulse.plans.readers import read_calendar, read_points, read_supplied_state
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
@@ -52,6 +52,32 @@ def test_most_sample_fits_beat_a_straight_line(spark, sample_dir):
     assert np.mean(verdicts) > 0.7
 
 
+def test_the_grid_mostly_beats_a_model_without_seasons(spark, sample_dir):
+    lengths = frame_of(read_points(Inputs(spark, sample_dir)).rows).groupby("series_id").size()
+    scores = frame_of(forecasts.seasonality_grid_search(spark, sample_dir))
+    scores = scores[scores.series_id.map(lengths) >= 60].pivot(index="series_id", columns="ordinal", values="score")
+    assert len(scores) >= 20 and np.isfinite(scores).all(axis=None)
+    assert (scores.min(axis=1) < 0.6 * scores[14]).mean() > 0.5
+
+
+def test_most_tuned_models_beat_a_straight_line(spark, sample_dir):
+    points = frame_of(read_points(Inputs(spark, sample_dir), marks=True).rows).sort_values("ds").groupby("series_id")
+    tuned = rows_of(models.tune_and_fit(spark, sample_dir).where("n_fit >= 60").select("series_id", "fitted"))
+    verdicts = [beats_the_line(points.get_group(id_).assign(yhat=fitted).query("not masked")) for id_, fitted in tuned]
+    assert len(verdicts) >= 20 and np.mean(verdicts) > 0.5
+
+
+def test_most_refreshed_models_beat_the_stored_ones(spark, sample_dir):
+    refitted = frame_of(models.warm_start_update(spark, sample_dir).where("n_fit >= 60"))
+    assert len(refitted) >= 20 and (refitted.rmse_after < refitted.rmse_before).mean() > 2 / 3
+
+
+def test_most_fits_without_outliers_beat_a_straight_line(spark, sample_dir):
+    fitted = frame_of(outliers.outlier_masked_refit(spark, sample_dir).where("masked_round IS NULL"))
+    verdicts = [beats_the_line(series) for _, series in fitted.groupby("series_id") if len(series) >= 60]
+    assert len(verdicts) >= 20 and np.mean(verdicts) > 0.5
+
+
 def test_most_held_out_forecasts_beat_the_training_mean(spark, sample_dir):
     history = frame_of(read_points(Inputs(spark, sample_dir), marks=True).rows.where("NOT masked")).groupby("series_id")
     verdicts = []
@@ -187,3 +213,41 @@ def test_a_warm_start_ends_where_a_cold_one_does_and_spares_other_models(spark,
     assert set(rows_of(state.where(touched).select("model_tag"))) == {("online",)}
     untouched = (rows_of(table.where(f"NOT {touched}").select(*supplied.columns)) for table in (state, supplied))
     assert_same_rows(*untouched)
+
+
+def _simulated_bends(random, changes, effect, draws=200_000):
+    """What a Poisson number of Laplace bends, at uniform times, adds to a trend by the end of the horizon."""
+    counts = random.poisson(changes, draws)
+    moves = random.laplace(0, effect, counts.sum()) * random.uniform(size=counts.sum())
+    return np.bincount(np.repeat(np.arange(draws), counts), moves, draws)
+
+
+@pytest.mark.parametrize("noise", [0, 1e-3, 1, 30])
+@pytest.mark.parametrize("changes", [0, 0.1, 0.4, 3, 40])
+def test_band_widths_match_a_simulation(noise, changes):
+    random = np.random.default_rng(0)
+    bends = _simulated_bends(random, changes, 2.0)
+    expected = np.quantile(np.abs(bends + random.normal(0, noise, len(bends))), 0.8)
+    (width,) = bands.half_widths(0.8, *np.array([[noise], [changes], [2.0]], float))
+    assert width == pytest.approx(expected, rel=0.03, abs=1e-9)
+
+
+def test_bands_widen_after_training_and_scale_with_multiplicative_effects(spark, make_tables):
+    terms = {"changepoints": [(0.2, 0.3), (0.5, -0.1)], "seasonal_terms": [(1.0, 1, 0.0, 0.5)], "sigma_obs": -0.01}
+    stored = [
+        tables.model(1, START + 10 * DAY, **terms),
+        tables.model(2, START + 10 * DAY, **terms, seasonality_mode="multiplicative"),
+        tables.model(3, START + 10 * DAY),
+    ]
+    loads = [point for series_id in (1, 2, 3) for point in tables.points(series_id, tables.weekly(31))]
+    data_dir = make_tables(metric_points=loads, model_store=stored)
+    banded = forecasts.uncertainty_bands(spark, data_dir)
+    assert_same_rows([row[:4] for row in rows_of(banded)], rows_of(forecasts.catch_up_forecast(spark, data_dir)))
+
+    rows, random = frame_of(banded), np.random.default_rng(1)
+    np.testing.assert_allclose(rows.yhat_upper - rows.yhat, rows.yhat - rows.yhat_lower)
+    half = rows.assign(half=rows.yhat_upper - rows.yhat).groupby(["step", "series_id"]).half.max()
+    np.testing.assert_allclose(half[0], 12.8155, rtol=1e-5)
+    bends = _simulated_bends(random, changes=2 * 2, effect=1000 * 0.2 * 2)
+    expected = [np.quantile(gain * bends + random.normal(0, 10, len(bends)), 0.9) for gain in (1, 1.5, 0)]
+    np.testing.assert_allclose(half[20], expected, rtol=0.02)

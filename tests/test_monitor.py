@@ -3,13 +3,15 @@
 from datetime import datetime
 from math import pi, sin
 
+import numpy as np
 import pytest
 
 from shelfpulse.cli import main
-from shelfpulse.plans import models, monitor, traffic
+from shelfpulse.operators.forecast import lifecycle
+from shelfpulse.plans import models, monitor, monitor_sql, monitor_studies, traffic
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
-from tests.compare import frame_of, rows_of
+from tests.compare import assert_same_rows, frame_of, rows_of, run_sql
 from tests.tables import DAY, HOUR, START
 
 
@@ -83,7 +85,97 @@ def test_owners_settings_decide_the_verdict_and_judged_models_are_refitted(spark
     }
 
 
-def test_traffic_alerts_name_the_product_that_took_over(spark, make_tables):
+@pytest.mark.parametrize(
+    "option", [{"cycle_day": 0}, {"sen_level": 0}, {"sen_level": 100}, {"smooth_n": 0}, {"power": 0.5}, {"step": "W"}]
+)
+def test_run_wide_options_outside_their_ranges_are_refused(option):
+    with pytest.raises(ValueError):
+        monitor.MonitorOptions(**option)
+
+
+def test_a_preview_foretells_the_run_under_the_same_options(spark, odd_dir, tmp_path):
+    preview = monitor_studies.monitor_option_preview(spark, odd_dir)
+    assert set(rows_of(preview.groupBy("series_id").count().drop("series_id"))) == {(16,)}
+    standard = preview.where("(cycle_day, sen_level, smooth_n, power) = (365, 90, 5, 2)")
+    other = preview.where("(cycle_day, sen_level, smooth_n, power) = (7, 99, 1, 1)")
+    statuses = dict(rows_of(standard.select("series_id", "status")))
+    assert all(row.changed == (row.status != statuses[row.series_id]) for row in preview.collect())
+    assert not other.where("changed").isEmpty()
+
+    folders = ["--data", odd_dir, "--state", str(tmp_path), "--out", str(tmp_path), "--import-models"]
+    main(["monitor", *folders, "--cycle-day", "7", "--sen-level", "99", "--smooth-n", "1", "--power", "1"])
+    verdicts = monitor.Monitor.open(Inputs(spark, odd_dir), str(tmp_path), str(tmp_path)).verdicts.read()
+    status = "replace(status, 'trained', 'no_model')"
+    columns = ("series_id", "cycle", "diff_cycle", "sen_threshold", status, "yhat", "eps")
+    assert_same_rows(rows_of(other.selectExpr(*columns)), rows_of(verdicts.selectExpr(*columns)))
+    assert statuses == dict(run_sql(f"SELECT series_id, {status} FROM ({monitor_sql.ANOMALY_MONITOR})", odd_dir)[1])
+
+
+def test_each_run_wide_option_takes_effect(spark, make_tables):
+    values = np.array(tables.noisy([900 + 50 * sin(2 * pi * i / 5) + 10 * sin(2 * pi * i / 20) for i in range(100)], 1))
+    data_dir = make_tables(
+        metric_points=tables.points(1, values),
+        model_store=[tables.model(1, START + 90 * DAY)],
+        model_conf=[tables.conf(1, "load")],
+    )
+    options = monitor.MonitorOptions(owner_settings=True, cycle_day=3, sen_level=40, smooth_n=1, power=1)
+    inputs = Inputs(spark, data_dir)
+    run = monitor.Monitor.open(inputs, f"{data_dir}/state", f"{data_dir}/out", options, seeded=True)
+    verdict = run.run(monitor.read_points(inputs), inputs.read("metric_points")).first()
+    # Smoothing over the usual five points would hide the five-day wave.
+    assert (verdict.cycle, verdict.diff_cycle) == (6, values[-1] - values[-4])
+    assert verdict.sen_threshold == pytest.approx(np.percentile(np.abs(np.diff(values)), 40))
+    assert verdict.eps == pytest.approx(abs(np.percentile(values - 1000, 95)))
+
+
+def test_missed_verdicts_are_those_of_runs_on_what_had_been_loaded(spark, make_tables, tmp_path):
+    values = tables.noisy(tables.weekly(94), 5)
+    values[91] = values[92] = 1300.0
+    loads = [point | {"loaded_at": point["ds"] + DAY + HOUR} for point in tables.points(1, values)]
+    loads.append(tables.point(1, START + 91 * DAY, 1000.0, START + 96 * DAY))
+    loads += [tables.point(series_id, START + 91 * DAY, None, START + 92 * DAY) for series_id in (2, 3)]
+    state = {
+        "model_store": [tables.model(series_id, START + 89 * DAY) for series_id in (1, 2, 3)],
+        "model_conf": [tables.conf(1, "load"), tables.conf(2, "online"), tables.conf(3, "offline")],
+    }
+    data_dir = make_tables(metric_points=loads, **state)
+    first, again = (sorted(rows_of(monitor_studies.monitor_backfill(spark, data_dir, str(tmp_path)))) for _ in range(2))
+    assert first == again
+    assert [(series_id, n, change) for series_id, _, n, *_, change in first] == [
+        *zip([1] * 5, (91, 92, 93, 94, 94), ("none", "opened", "ongoing", "closed", "none")),
+        (2, 0, "none"),
+    ]
+    for series_id, run_dt, _, *verdict, _ in first:
+        then = make_tables(metric_points=[row for row in loads if str(row["loaded_at"].date()) <= run_dt], **state)
+        statement = f"SELECT ds, y, status, judged_ds, yhat, outlier_pred FROM ({monitor_sql.ANOMALY_MONITOR})"
+        assert_same_rows([verdict], run_sql(f"{statement} WHERE series_id = {series_id}", then)[1])
+
+
+def test_hourly_metrics_are_judged_at_their_newest_delivered_hour(spark, make_tables, tmp_path):
+    hours = tables.noisy([1000 + 200 * sin(2 * pi * hour / 24) for hour in range(200)], 5)
+    loads = [point for series_id in (1, 2, 3, 4) for point in tables.points(series_id, hours, step=HOUR)]
+    spike = {"line_id": 1, "series_id": 2, "ds_text": str(START + 200 * HOUR), "y_text": "9e3", "loaded_at": START}
+    trained_until = {1: START + 190 * HOUR, 2: START + 190 * HOUR, 3: START + 198.5 * HOUR, 5: START + DAY}
+    data_dir = make_tables(
+        metric_points=loads + tables.points(5, hours) + tables.points(6, [1.0]) + tables.points(7, [None]),
+        metric_feed=[spike],
+        model_store=[tables.model(*model, freq="M", seasonal_terms=[(1.0, 1, 0.2, 0.0)]) for model in trained_until.items()],
+        model_conf=[tables.conf(series_id, "started") for series_id in trained_until],
+    )
+    verdicts = monitor.hourly_monitor(spark, data_dir, str(tmp_path))
+    assert sorted(rows_of(verdicts.select("series_id", "status", "judged_ds", "n_pairs"))) == [
+        (1, "normal", START + 199 * HOUR, 200),
+        (2, "outlier", START + 200 * HOUR, 201),
+        (3, "stale_data", None, None),
+        (4, "trained", None, None),
+        (5, "not_hourly", None, None),
+        (6, "not_hourly", None, None),
+    ]
+    tags = {series_id: ("load", "M") for series_id in (1, 2, 3)} | {4: ("started", "D"), 5: ("started", "M")}
+    assert _state(spark, tmp_path, "model_tag", "freq") == tags
+
+
+def test_traffic_alerts_name_the_product_that_took_over_and_models_are_kept(spark, make_tables, tmp_path, monkeypatch):
     log = []
     for hour in range(6 * 24):
         time = datetime(2024, 1, 1) + hour * HOUR
@@ -93,13 +185,28 @@ def test_traffic_alerts_name_the_product_that_took_over(spark, make_tables):
             skus = [f"sku{place % 4}" for place in range(usual)] + ["novelty"] * storm
             log += [tables.impression(str(time.date()), query, sku, request_time=time) for sku in skus]
     items = [tables.item(dt, "sku0", item_first_cate_name="drinks") for dt in {row["dt"] for row in log}]
-    report = frame_of(traffic.search_traffic_monitor(spark, make_tables(search_log=log, item_dim=items)))
+    items.append(tables.item("2024-01-06", "rare", item_first_cate_name="quiet"))
+    log.append(tables.impression("2024-01-06", "seldom", "rare", request_time=None))
+
+    def run(rows):
+        return frame_of(traffic.search_traffic_monitor(spark, make_tables(search_log=rows, item_dim=items), str(tmp_path)))
 
-    assert report.groupby(["scope", "name", "status", "alert"]).size().to_dict() == {
+    run([row for row in log if row["dt"] < "2024-01-06"])
+    monkeypatch.delattr(lifecycle, "trained_state")
+    report = run(log)
+    assert report.fillna({"name": ""}).groupby(["scope", "name", "status", "alert"]).size().to_dict() == {
+        ("category", "", "outlier", True): 3,
         ("category", "drinks", "normal", False): 1,
+        ("category", "quiet", "insufficient_data", False): 1,
         ("query", "calm", "normal", False): 1,
         ("query", "stormed", "outlier", True): 3,
     }
-    cause = report[report.place == 1].iloc[0]
+    categories = report[report.scope == "category"].drop_duplicates("name")
+    assert categories.day_expo.sum() == sum(row["dt"] == "2024-01-06" for row in log)
+    cause = report[(report.place == 1) & (report.scope == "query")].iloc[0]
     assert (cause.sku, cause.sku_rank, cause.share_change) == ("novelty", 5, pytest.approx(60 / cause.day_expo))
     assert cause.expected_expo == pytest.approx(cause.day_expo - 60, rel=0.1)
+
+    stored = traffic.traffic_monitor(Inputs(spark, make_tables()), str(tmp_path))
+    assert rows_of(stored.state.read().select("train_end")) == [(datetime(2024, 1, 5, 23),)] * 4
+    assert stored.verdicts.read().count() == 5

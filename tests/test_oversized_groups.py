@@ -1,19 +1,32 @@
 """Jobs return the same rows when their largest groups are split across tasks."""
 
+import numpy as np
 import pytest
 
-from shelfpulse.operators.forecast import tuning
-from shelfpulse.plans import forecasts, forecasts_sql, outliers, outliers_sql, search, search_sql, series, series_sql
-from shelfpulse.plans.readers import read_calendar, read_points
+from shelfpulse.operators.series.peaks import peaks_so_far
+from shelfpulse.plans import (
+    forecasts,
+    forecasts_sql,
+    models,
+    monitor,
+    outliers,
+    outliers_sql,
+    search,
+    search_sql,
+    series,
+    series_sql,
+)
+from shelfpulse.plans.readers import read_points
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
-from tests.compare import assert_matches_sql, assert_same_rows, group_limit, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, frame_of, group_limit, physical_plan, rows_of
 
 LIMIT = 200
 
 STATED = [
     (search.repeated_exposure_audit, search_sql.REPEATED_EXPOSURE_AUDIT),
     (series.power_spectrum, series_sql.POWER_SPECTRUM),
+    (series.series_jumps, series_sql.SERIES_JUMPS),
     (series.cycle_check, series_sql.CYCLE_CHECK),
     (forecasts.catch_up_forecast, forecasts_sql.CATCH_UP_FORECAST),
     (outliers.latest_outlier, outliers_sql.LATEST_OUTLIER),
@@ -34,16 +47,38 @@ def test_a_split_series_gets_the_same_fit(spark, odd_dir):
         assert_same_rows(rows_of(forecasts.forecast_fit(spark, odd_dir)), whole, tolerance=1e-4)
 
 
-def test_a_split_series_gets_the_same_scores(spark, odd_dir):
-    inputs, without_yearly = Inputs(spark, odd_dir), tuning.Search(tuning.GRID[8:])
-
+def test_a_split_series_gets_the_same_scores_and_winner(spark, odd_dir):
     def scores():
-        blocks = read_points(inputs, marks=True).map(tuning.backtest_blocks, read_calendar(inputs))
-        return rows_of(blocks.apply(tuning.grid_search, without_yearly).select("series_id", "ordinal", "score"))
+        return frame_of(forecasts.seasonality_grid_search(spark, odd_dir).orderBy("series_id", "ordinal"))
 
     whole = scores()
-    with group_limit(spark, LIMIT):
-        assert_same_rows(scores(), whole, rel=1e-6)
+    # This also splits the flat series, which every candidate fits.
+    with group_limit(spark, 39):
+        split = scores()
+    assert list(split.is_best) == list(whole.is_best)
+    # On a few weeks of data, a yearly factor and the trend can trade places within the solver's tolerance.
+    loose = whole.yearly_seasonality & (whole.seasonality_mode == "multiplicative")
+    assert ((split.score - whole.score).abs() <= whole.score * np.where(loose, 1e-3, 1e-6)).all()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [models.tune_and_fit, models.warm_start_update, monitor.anomaly_monitor, outliers.outlier_masked_refit],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_that_fits_models_gets_the_same_ones_for_split_series(spark, odd_dir, job):
+    whole = rows_of(job(spark, odd_dir))
+    with group_limit(spark, 70):
+        assert_same_rows(rows_of(job(spark, odd_dir)), whole, rel=1e-6, tolerance=1e-4)
+
+
+def test_the_screening_of_a_split_series_is_replayed_without_packing_it(spark, make_tables):
+    bending = [10 * (-1) ** (i // 4) + 3 * max(i - 38, 0) for i in range(60)]
+    data_dir = make_tables(metric_points=tables.points(1, tables.noisy(bending, 0.5), step=20 * tables.DAY))
+    with group_limit(spark, 40):
+        _, (rows, groups) = read_points(Inputs(spark, data_dir)).parts
+        assert "_peaks_of_first" not in physical_plan(peaks_so_far(rows, groups))
+        assert_matches_sql(series.triage_replay(spark, data_dir), series_sql.ROUTE_SPELLS, data_dir)
 
 
 def test_a_series_that_is_large_only_through_repeated_loads_is_not_split(spark, make_tables):

@@ -1,9 +1,10 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators.search import exposure
-from shelfpulse.plans import forecasts, outliers, series, stages
+from shelfpulse.plans import forecasts, monitor, outliers, series, stages
 from shelfpulse.sources.inputs import Inputs
 from tests.compare import physical_plan
 from tests.tables import LOG_DAYS
@@ -39,3 +40,26 @@ def test_ranks_are_cut_before_the_shuffle_and_stay_in_the_jvm(spark, odd_dir):
 )
 def test_ordinary_series_are_shuffled_once(spark, odd_dir, job):
     assert physical_plan(job(spark, odd_dir)).count("Exchange") == 1
+
+
+def test_tuning_and_monitoring_shuffle_the_points_only_once(spark, odd_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments)
+
+    def shuffled_columns(node):
+        """Cached rows are a leaf, so the shuffle that made them is not seen."""
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        children = [node.initialPlan()] if node.nodeName() == "AdaptiveSparkPlan" else []
+        for child in children or map(node.children().apply, range(node.children().size())):
+            yield from shuffled_columns(child)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert not monitor.anomaly_monitor(spark, odd_dir).where("status = 'trained'").isEmpty()
+    shuffles = [columns for plan in plans for columns in shuffled_columns(plan)]
+    is_verdict = {"route", "outlier_pred"}
+    assert shuffles and not [columns for columns in shuffles if columns & {"y", "block"} and not columns & is_verdict]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -6,13 +6,15 @@ from random import Random
 
 from shelfpulse.functions.times import micros_between, step_time, steps_until
 from tests.compare import rows_of
-from tests.tables import DAY
+from tests.tables import DAY, HOUR
 
 MICROSECOND = timedelta(microseconds=1)
 ORIGINS = [datetime(2022, 12, 31), datetime(2024, 1, 30, 23, 59), datetime(2024, 2, 29, 2, 30), datetime(1969, 1, 1)]
 
 
 def _steps(origin, freq):
+    if freq == "H":
+        return (origin + offset * HOUR for offset in count(1))
     days = (origin + offset * DAY for offset in count(1))
     return (day for day in days if freq == "D" or (day + DAY).day == 1)
 
@@ -22,7 +24,7 @@ def test_steps_follow_the_calendar(spark):
     cases = [
         (origin, freq, step, next(islice(_steps(origin, freq), step - 1, None)) + shift)
         for origin in ORIGINS
-        for freq in "DM"
+        for freq in "DMH"
         for step in (1, 2, 3, 10, 14)
         for shift in (-MICROSECOND, timedelta(0), random.uniform(-90, 90) * DAY)
     ]
