@@ -29,8 +29,8 @@ _PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|(?!.*[A-Z][A-Z])[A-Za-z]+)$
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Add `secrets`: spans of `text` with their `kind`, ordered by start and then as in `KINDS`.
 
-    Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span takes
-    in the name as well as the value. A `random` span is a token of 20 or more characters that lies inside
+    Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span is the
+    value alone, without its name. A `random` span is a token of 20 or more characters that lies inside
     no other span and that the randomness tests do not clear. They err on the safe side: a short identifier
     that mixes cases and digits can pass for a key.
 
@@ -56,15 +56,12 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     rows, text = wrapped(docs, text=F.coalesce("text", F.lit(""))), F.col("text")
     cutoffs = _cutoffs(rows, false_discovery_rate)
 
-    def is_long(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["value"], _ASSIGN, 2)) >= _MIN_ASSIGNED
-
     def looks_random(match: Column) -> Column:
         cleared = let(graded(match["value"]), lambda test: test["grade"] >= F.try_element_at(cutoffs, test["stratum"]))
         return ~match["value"].rlike(_PLAIN) & ~cleared.eqNullSafe(True)
 
     found = F.concat(
-        _labelled(F.filter(match_spans(text, _ASSIGN), is_long), "assign"),
+        _labelled(_assigned_values(text), "assign"),
         _labelled(match_spans(text, _ACCESS), "access"),
         _labelled(match_spans(text, _HEX), "hex"),
         _labelled(F.filter(match_spans(text, _TOKEN), looks_random), "random"),
@@ -72,6 +69,14 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     return rows.withColumn("found", F.sort_array(found)).withColumn("secrets", _without_covered(F.col("found")))
 
 
+def _assigned_values(text: Column) -> Column:
+    def value_of(match: Column) -> Column:
+        return match.withField("start", match["end"] - F.length(F.regexp_extract(match["value"], _ASSIGN, 2)))
+
+    values = F.transform(match_spans(text, _ASSIGN), value_of)
+    return F.filter(values, lambda span: span["end"] - span["start"] >= _MIN_ASSIGNED)
+
+
 def _cutoffs(rows: DataFrame, false_discovery_rate: float) -> Column:
     """A map from each stratum to the grade that clears a token. There are at most some 300 strata."""
     tokens = rows.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))

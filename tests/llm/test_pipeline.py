@@ -30,7 +30,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     for piece in pieces.orderBy("doc_id", "piece").collect():
         found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     expected = {doc_id: text for doc_id, text, _ in CLEAN}
-    expected |= {104: leaky.replace("password = not-a-real-password", "[SECRET]"), 105: planted[5]}
+    expected |= {104: leaky.replace("not-a-real-password", "[SECRET]"), 105: planted[5]}
     tokenizer = Tokenizer.from_file(default_tokenizer())
     assert found == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for i, text in expected.items()}
 
