@@ -151,7 +151,8 @@ class _Index:
         for width in self.widths:
             hashes = words.windows(width)
             firsts = np.flatnonzero(self.present.take((hashes >> self.shift).view(np.int64)))
-            firsts = firsts[self.hashes.take(np.searchsorted(self.hashes, hashes[firsts]), mode="clip") == hashes[firsts]]
+            nearest = self.hashes.take(self.hashes.searchsorted(hashes[firsts]), mode="clip")
+            firsts = firsts[nearest == hashes[firsts]]
             texts = words.text_of(firsts)
             inside = firsts + width <= words.firsts[texts + 1]
             for text, first in zip(texts[inside].tolist(), firsts[inside].tolist()):
@@ -160,7 +161,8 @@ class _Index:
     def _items_with(self, phrase: bytes, value: np.uint64) -> set[str | None]:
         starts = self.starts[self.hashes.searchsorted(value) : self.hashes.searchsorted(value, "right")]
         owners = zip(starts.tolist(), self.items.text_of(starts).tolist())
-        return {self.item_ids[item] for start, item in owners if self.items.phrase(start, self.item_widths[item]) == phrase}
+        exact = (item for start, item in owners if self.items.phrase(start, self.item_widths[item]) == phrase)
+        return {self.item_ids[item] for item in exact}
 
 
 def _spans(words: Words, text: int, windows: list[tuple[int, int]]) -> tuple[list, list]:

@@ -39,7 +39,8 @@ shared AS (
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 75 * (x.size + y.size - common)),
-reach(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other),
+reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other),
 components AS (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY ALL)
 SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id) JOIN components USING (doc_id)
@@ -48,7 +49,8 @@ FROM documents LEFT JOIN sizes USING (doc_id) JOIN components USING (doc_id)
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""
-WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+WITH items AS (
+    SELECT CAST(item_id AS VARCHAR) AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
     SELECT item, width, array_to_string(words[i:i + width - 1], ' ') AS phrase
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS i FROM items WHERE width > 0)),
@@ -57,7 +59,8 @@ words AS (SELECT line, generate_subscripts(words, 1) AS i, unnest(words) AS word
 runs AS (
     SELECT line, i, list(word) OVER (PARTITION BY line ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
     FROM words),
-phrases AS (SELECT line, i, array_to_string(run[:width], ' ') AS phrase FROM runs, (SELECT DISTINCT width FROM windows)),
+phrases AS (
+    SELECT line, i, array_to_string(run[:width], ' ') AS phrase FROM runs, (SELECT DISTINCT width FROM windows)),
 hits AS (SELECT line, item, unnest(range(i, i + width)) AS word FROM phrases JOIN windows USING (phrase)),
 found AS (
     SELECT line, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,

@@ -45,7 +45,8 @@ def train_language_model(
 
     Rows without a label or without a letter are left out, and equal texts are drawn at most once.
     """
-    excerpts = sorted(_sample(labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang"), max_documents))
+    usable = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
+    excerpts = sorted(_sample(usable, max_documents))
     if not excerpts:
         return LanguageModel((), None)
     languages, labels = np.unique([lang for lang, _ in excerpts], return_inverse=True)

@@ -107,7 +107,8 @@ def _cosines(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFr
     usage = shared(template_terms.groupBy("term").agg(F.count_distinct("license").alias("users")))
     postings = shared(weighted(template_terms, usage, "template").withColumnRenamed("weight", "template_weight"))
     products = weighted(_term_counts(notices, "notice"), usage, "notice").join(postings, "term")
-    return products.groupBy("notice", "template", "license").agg(*named(score="round(sum(weight * template_weight), 9)"))
+    score = named(score="round(sum(weight * template_weight), 9)")
+    return products.groupBy("notice", "template", "license").agg(*score)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -130,7 +131,8 @@ def _inherited(rows: DataFrame) -> DataFrame:
     license = f"array_join(sort_array(collect_set(coalesce(own.license, '{UNRECOGNISED}'))), ' AND ')"
     declared = rows.where("is_license").groupBy(F.col("folder").alias("ancestor"))
     declared = declared.agg(*named(license=license, score="min(own.score)"))
-    folders = with_columns(checkpoint(rows.select("folder").distinct()), steps="array_remove(split(folder.dir, '/'), '')")
+    folders = checkpoint(rows.select("folder").distinct())
+    folders = with_columns(folders, steps="array_remove(split(folder.dir, '/'), '')")
     folders = with_columns(folders, depth="explode(sequence(0, size(steps)))")
     folders = with_columns(folders, ancestor="struct(folder.repo, array_join(slice(steps, 1, depth), '/') AS dir)")
     verdict = "struct(license, score, 'inherited' AS origin, ancestor.dir AS license_dir)"

@@ -36,7 +36,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, block_pieces: int = BLO
 
     def pack_block(key: tuple, block: pa.Table) -> pa.Table:
         sequence, offset = place(block["length"].to_numpy(), capacity)
-        return pa.table({"row_id": block["row_id"], "sequence_id": sequence * blocks + key[0].as_py(), "offset": offset})
+        sequence_id = sequence * blocks + key[0].as_py()
+        return pa.table({"row_id": block["row_id"], "sequence_id": sequence_id, "offset": offset})
 
     dealt = stored.select("row_id", "length", F.pmod(F.xxhash64("row_id"), F.lit(blocks)).alias("block"))
     places = dealt.groupBy("block").applyInArrow(pack_block, "row_id long, sequence_id long, offset long")

@@ -80,7 +80,8 @@ def _assigned_values(text: Column) -> Column:
 def _cutoffs(rows: DataFrame, false_discovery_rate: float) -> Column:
     """A map from each stratum to the grade that clears a token. There are at most some 300 strata."""
     tokens = rows.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
-    tested = tokens.where(~F.col("token").rlike(_PLAIN)).select(F.xxhash64("token"), graded(F.col("token")).alias("test"))
+    tokens = tokens.where(~F.col("token").rlike(_PLAIN))
+    tested = tokens.select(F.xxhash64("token"), graded(F.col("token")).alias("test"))
     cutoffs = structure_cutoffs(tested.distinct().select("test.*"), false_discovery_rate).collect()
     return F.create_map(*map(F.lit, chain.from_iterable(cutoffs))).cast("map<string, bigint>")
 

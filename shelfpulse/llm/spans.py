@@ -6,6 +6,8 @@ No function takes more than about linear time in the length of a text or the num
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,6 @@ from shelfpulse.llm.arrays import indices, let, running
 
 SPANS = "array<struct<start: int, end: int>>"
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def match_spans(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern that cannot match nothing, each with its `value`."""
@@ -58,7 +58,8 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         starts = F.array_prepend(cuts["end"], 0)
         ends = F.array_append(cuts["start"], F.length(text))
         pieces = F.zip_with(starts, ends, lambda start, end: F.substring(wide, 4 * start + 1, 4 * (end - start)))
-        return F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+        # Decoding drops one leading byte order mark, which must not be one of the text's own.
+        return F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
 
     # In UTF-8, every substring would be sought from the start of the text.
     kept = let(F.encode(text, "UTF-32"), lambda wide: let(merge_spans(spans), lambda cuts: between(wide, cuts)))

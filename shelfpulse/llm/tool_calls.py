@@ -12,7 +12,7 @@ among themselves, the rest is checked by joins, and no step needs a whole conver
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame

@@ -18,7 +18,7 @@ PAGES = "page_id long, url string, html string"
 _SCHEMAS = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "pages": PAGES}
 
 # Names that operators use for their own columns, in either case, and names that need quoting.
-CLASHING = ("row", "row_id", "ROW_ID2", "key", "count", "node", "found", "place", "block", "stem", "_salt", "a.b", "c`d")
+CLASHING = ("row", "row_id", "KEY", "count", "node", "found", "place", "block", "stem", "_salt", "a.b", "c`d")
 
 ODD_TEXTS = (None, "", " \t\n", "one", "\0", "Ünï 😀 cödé\u00a0İΣ\ufeff", "line\r\nbreaks\n\n\nand\vtabs\f")
 

@@ -72,7 +72,8 @@ def test_a_hash_collision_is_not_a_hit(monkeypatch):
 
 def test_documents_or_spans_are_removed(spark):
     texts = [None, "clean", f"😀 Q: {QUESTION} A: 11."]
-    docs, benchmark = corpora.with_clashes(frame(spark, enumerate(texts)), "n_hit"), frame(spark, [(1, QUESTION)], BENCHMARK)
+    docs = corpora.with_clashes(frame(spark, enumerate(texts)), "n_hit")
+    benchmark = frame(spark, [(1, QUESTION)], BENCHMARK)
     assert [row.text for row in corpora.assert_carries_clashes(drop_contaminated(docs, benchmark))] == texts[:2]
     cut = corpora.assert_carries_clashes(cut_contaminated_spans(docs, benchmark))
     assert [row.text for row in cut] == [None, "clean", "😀 Q: ? A: 11."]

@@ -38,7 +38,7 @@ def test_differences_of_any_size_are_recovered_exactly(spark, without_python_tas
 
 
 def test_stored_fingerprints_reveal_small_changes_and_admit_large_ones(spark):
-    pairs = frame(spark, [(lines(range(500)), lines(range(2, 501))), (lines(range(500)), lines(range(100, 500)))], PAIRS)
+    pairs = frame(spark, [(lines(range(500)), lines(new)) for new in (range(2, 501), range(100, 500))], PAIRS)
     stored = frame(spark, pairs.select(fingerprint(F.col("old_text")), fingerprint(F.col("new_text"))).collect(), PAIRS)
     (small,), (large,) = stored.select(difference(F.col("old_text"), F.col("new_text"))).collect()
     assert small.complete and set(small.removed) == digests(lines([0, 1])) and set(small.added) == digests(lines([500]))

@@ -25,7 +25,8 @@ def model(spark):
 def test_held_out_accuracy(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in corpora.read_rows(sample_dir, "documents")}
     rows = jobs.language_predictions(spark, sample_dir).collect()
-    assert len(rows) == len(truth) and all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
+    assert len(rows) == len(truth)
+    assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
 
@@ -67,7 +68,8 @@ def test_the_sample_is_bounded_and_ignores_row_order(spark):
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    network = ByteNetwork((rng.normal(size=(2, 256, 3)), rng.normal(size=(5, 256, 3))), rng.normal(size=(6, 2)), np.ones(2))
+    banks = tuple(rng.normal(size=(width, 256, 3)) for width in (2, 5))
+    network = ByteNetwork(banks, rng.normal(size=(6, 2)), np.ones(2))
     windows, labels = rng.integers(0, 256, (WINDOW_BYTES, 8)), rng.integers(0, 2, 8)
 
     def loss():

@@ -38,7 +38,8 @@ def test_notices_headers_and_license_files_are_recognised(spark, without_python_
     cases = [(f"{i}.txt", f"{prose(i, 80)}\n\n{line}", spdx) for i, (line, spdx) in enumerate(NOTICES.items())]
     cases += [(f"{spdx}.sh", as_header(text), spdx) for spdx, text in STANDARD_TEXTS.items()]
     cases += [(f"{spdx}/COPYING.txt", textwrap.fill(text), spdx) for spdx, text in STANDARD_TEXTS.items()]
-    cases += [("long.txt", f"{prose(1, 300_000)}\nReleased under the MIT License.", "MIT"), ("license.py", "pass", None)]
+    cases.append(("long.txt", f"{prose(1, 300_000)}\nReleased under the MIT License.", "MIT"))
+    cases.append(("license.py", "pass", None))
     found = scan_licenses(frame(spark, [("repo", path, text) for path, text, _ in cases], FILES))
     assert dict(found.select("path", "license").collect()) == {path: spdx for path, _, spdx in cases}
 
@@ -83,7 +84,8 @@ def test_scores_are_tf_idf_cosines(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def best(text):
-        return max(sum(weight * vector(wording).get(t, 0) for t, weight in vector(text).items()) for _, wording in templates)
+        others = [vector(wording) for _, wording in templates]
+        return max(sum(weight * other.get(term, 0) for term, weight in vector(text).items()) for other in others)
 
     found = scan_licenses(frame(spark, [("r", text, text) for text in notices], FILES), templates, min_score=0)
     assert dict(found.select("path", "score").collect()) == pytest.approx({text: best(text) for text in notices})

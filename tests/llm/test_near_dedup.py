@@ -45,7 +45,8 @@ def brute_force(docs):
 def hard_corpus():
     """Groups around the threshold, whose members are often like each other but not like any hub."""
     counted = [f"w{i}" for i in range(400)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a\0", "a", "É", "é", "a b c d", "a b c d e", "A  b\nc\td e", "x " * 9, "x " * 5]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a\0", "a", "É", "é"]
+    texts += ["a b c d", "a b c d e", "A  b\nc\td e", "x " * 9, "x " * 5]
     texts += [" ".join(counted[:count]) for count in (7, 8)] + [" ".join(counted[100:end]) for end in (178, 203)]
     texts += [" ".join(counted[start : start + 60]) for start in range(210, 340, 7)]
     texts += [edited(prose(1, 100), seed, 1 + seed % 3) for seed in range(150)]
@@ -92,7 +93,8 @@ def test_signatures_agree_as_often_as_sets_overlap(shared, own):
 def test_components_across_many_blocks(spark):
     rng = random.Random(3)
     shuffled = rng.sample(range(1000, 1200), 200)
-    links = [(i, i + 1) for i in range(200)] + list(zip(shuffled, shuffled[1:])) + [(2500, i) for i in range(2000, 2300)]
+    links = [(i, i + 1) for i in range(200)] + list(zip(shuffled, shuffled[1:]))
+    links += [(2500, i) for i in range(2000, 2300)]
     links += [(rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(200)] + [(7, 7), (1, 0)]
     with group_limit(spark, 250):
         found = rows_of(connected_components(frame(spark, links, LINKS)))
@@ -102,7 +104,7 @@ def test_components_across_many_blocks(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    docs = [(3, text), (3, text), (4, edited(text, 1, 2)), (5, "other"), (6, None), (7, None), (None, text), (None, text)]
+    docs = [(3, text), (None, text)] * 2 + [(4, edited(text, 1, 2)), (5, "other"), (6, None), (7, None)]
     kept = drop_near_duplicates(corpora.with_clashes(frame(spark, docs), "kept", "component_id"))
     rows = corpora.assert_carries_clashes(kept)
     assert sorted(str(row.doc_id) for row in rows) == ["3", "5", "6", "7", "None", "None"]

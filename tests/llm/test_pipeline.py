@@ -19,7 +19,8 @@ QUESTION = prose(1000, 15)
 def test_each_stage_takes_effect(spark, tmp_path):
     # The password is made up for the test.
     leaky = f"{prose(2000, 40)} password = not-a-real-password {prose(2001, 40)}"
-    planted = ["12 34", CLEAN[0][1], edited(CLEAN[0][1], 1, 1), f"{prose(3000, 50)} {QUESTION}", leaky, prose(4000, 3000)]
+    original = CLEAN[0][1]
+    planted = ["12 34", original, edited(original, 1, 1), f"{prose(3000, 50)} {QUESTION}", leaky, prose(4000, 3000)]
     docs = CLEAN + [(i, text, "aa") for i, text in enumerate(planted, 100)]
     shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.iterdir())

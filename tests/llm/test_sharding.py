@@ -12,7 +12,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, frame, prose, setting
 
-ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, "repeated")] * 150, *((i, prose(i, i % 40)) for i in range(10, 300))]
+ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, "repeated")] * 150]
+ROWS += [(i, prose(i, i % 40)) for i in range(10, 300)]
 
 
 def assert_balanced(rows, shards):

@@ -26,7 +26,8 @@ def test_overlapping_spans_are_merged_and_replaced(spark):
     rng, cases = random.Random(1), [(None, []), ("", []), ("whole", [(0, 5)])]
     for _ in range(60):
         text = "".join(rng.choices("ab é😀\ufeff\0", k=40))
-        cases.append((text, [(start, start + rng.randint(1, 8)) for start in rng.choices(range(33), k=rng.randint(0, 7))]))
+        starts = rng.choices(range(33), k=rng.randint(0, 7))
+        cases.append((text, [(start, start + rng.randint(1, 8)) for start in starts]))
     rows = frame(spark, cases, f"text string, spans {SPANS}")
     results = rows.select(merge_spans(F.col("spans")), replace_spans(F.col("text"), F.col("spans"), "<>")).collect()
     for (text, spans), (merged, replaced) in zip(cases, results):

@@ -97,7 +97,8 @@ def test_every_fault_is_reported_and_nothing_dropped(spark):
 
 def test_a_huge_conversation_is_split_without_changing_its_order(spark):
     messages = [(1, turn, "assistant", "", [call(f"c{turn}", f"c{turn - 1}"), call("same")]) for turn in range(100)]
-    messages += [result(1, 500, f"c{turn}") for turn in range(100)] + [(i % 3, 7, "user", f"tie {i}") for i in range(30)]
+    messages += [result(1, 500, f"c{turn}") for turn in range(100)]
+    messages += [(i % 3, 7, "user", f"tie {i}") for i in range(30)]
     whole = events_of(spark, messages).collect()
     with group_limit(spark, 40):
         split = events_of(spark, random.Random(0).sample(messages, len(messages)))
@@ -109,8 +110,8 @@ def test_a_huge_conversation_is_split_without_changing_its_order(spark):
 
 @given(st.lists(st.sets(st.integers(0, 7), max_size=2), max_size=7))
 def test_calls_follow_their_dependencies(needs):
-    expected = []
-    while ready := [i for i, own in enumerate(needs) if i not in expected and own & set(range(len(needs))) <= set(expected)]:
+    expected, local = [], [own & set(range(len(needs))) for own in needs]
+    while ready := [i for i, own in enumerate(local) if i not in expected and own <= set(expected)]:
         expected.append(ready[0])
     assert tool_calls._dependencies_first([{"id": i, "needs": own} for i, own in enumerate(needs)]) == expected
 

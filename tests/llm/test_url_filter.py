@@ -66,7 +66,7 @@ def test_colliding_prefixes_and_hot_urls_match_brute_force(spark, limit):
 
 
 def test_odd_rules_and_clashing_columns(spark):
-    rules = [("block", "A.org", None), ("block", None, "/"), ("block", "", ""), (None, "org", "/"), ("maybe", "org", "/")]
+    rules = [("block", "A.org", None), ("block", None, "/"), ("block", "", ""), (None, "org", "/"), ("?", "org", "/")]
     pages = corpora.with_clashes(frame(spark, [(1, "x://a.org"), (2, "x://b.org/"), (3,)], PAGES), "Host", "verdict")
     rows = corpora.assert_carries_clashes(judge_urls(pages, frame(spark, rules * 2, RULES)))
     verdicts = {row.page_id: (row.rule, row.verdict) for row in rows}
