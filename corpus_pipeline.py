@@ -10,6 +10,8 @@ Further columns are carried along, and no documents in give no rows out.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from shelfpulse.llm.decontamination import drop_contaminated
 from shelfpulse.llm.jobs import default_tokenizer, read_table
 from shelfpulse.llm.language_id import keep_languages, train_language_model
 from shelfpulse.llm.near_dedup import drop_near_duplicates
-from shelfpulse.llm.packing import pack_pieces
+from shelfpulse.llm.packing import assemble_sequences, pack_pieces
 from shelfpulse.llm.secret_scan import redact_secrets
 from shelfpulse.llm.tokens import token_pieces
-from shelfpulse.session import temporary_checkpoints
+from shelfpulse.session import build_session, temporary_checkpoints
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with temporary_checkpoints() as keep:
                 docs = keep(stage(spark, docs, sf_dir))
         return keep_result(last(spark, docs, sf_dir))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("out", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    with temporary_checkpoints():
+        pieces = run(SparkSession.getActiveSession() or build_session(), options.data)
+        assemble_sequences(pieces).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
