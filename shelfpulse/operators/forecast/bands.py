@@ -29,8 +29,8 @@ def with_bands(
     """The rows `with_forecast`, and the central band `yhat_lower` to `yhat_upper` of the given coverage."""
     bends = "size(changepoints)"
     mean_bend = f"try_divide(aggregate(changepoints, 0D, (sum, bend) -> sum + abs(bend.delta)), {bends})"
-    models = with_columns(models, noise="abs(sigma_obs) * y_scale", rate=bends, bend=f"coalesce({mean_bend}, 0) * y_scale")
-    forecasts = with_forecast(rows, series, models, calendar, "noise", "rate", "bend")
+    spreads = {"noise": "abs(sigma_obs) * y_scale", "rate": bends, "bend": f"coalesce({mean_bend}, 0) * y_scale"}
+    forecasts = with_forecast(rows, series, with_columns(models, **spreads), calendar, *spreads)
     ahead = f"greatest({micros_between('train_end', 'ds')} / {micros_between('train_start', 'train_end')}, 0)"
 
     def half_width(noise: pa.Array, changes: pa.Array, effect: pa.Array) -> pa.Array:

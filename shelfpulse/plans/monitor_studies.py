@@ -71,10 +71,12 @@ def monitor_option_preview(
     values = {name: sorted({*given, getattr(STANDARD, name)}) for name, given in tried.items()}
     mixes = sorted({_screening(MonitorOptions(**dict(zip(values, mix)))) for mix in product(*values.values())})
     inputs = Inputs(spark, data_dir)
-    known = with_columns(inputs.read("metric_points").select("series_id").distinct(), mix=f"explode({number_array(mixes)})")
+    known = inputs.read("metric_points").select("series_id").distinct()
+    known = with_columns(known, mix=f"explode({number_array(mixes)})")
     with temporary_checkpoints() as keep:
         points, models = read_points(inputs).cached(), read_supplied_state(inputs).where(lifecycle.LOADABLE)
-        checks = screen_all(points.repeated("mix", mixes), known, **{name: f"mix.{name}" for name in STANDARD.screening})
+        settings = {name: f"mix.{name}" for name in STANDARD.screening}
+        checks = screen_all(points.repeated("mix", mixes), known, **settings)
         checks = with_columns(with_staleness(checks, models), due="route = 'forecast' AND NOT stale")
         checks = with_columns(checks, power=f"explode({number_array(values['power'])})")
         pairs = points.map(predict.forecast_pairs, models, read_calendar(inputs)).repeated("power", values["power"])

@@ -84,7 +84,9 @@ def search_traffic_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
         monitor.learn(points, history=f"to_date(ds) < {latest}")
         verdicts = with_columns(monitor.run(points, points.rows), alert=ALERT)
         recent = sums.where(f"dt >= {shift_day(latest, -1)}")
-        volumes = named(day_expo=f"sum(IF(dt = {latest}, expo_cnt, 0))", before_expo=f"sum(IF(dt < {latest}, expo_cnt, 0))")
+        volumes = named(
+            day_expo=f"sum(IF(dt = {latest}, expo_cnt, 0))", before_expo=f"sum(IF(dt < {latest}, expo_cnt, 0))"
+        )
         movers = with_columns(traffic.share_movers(recent, SERIES).where(f"dt = {latest}").drop("dt"), alert="true")
         report = (
             verdicts.select("series_id", "alert", "status", "cycle", "ds", "y", "yhat")

@@ -50,7 +50,8 @@ class Inputs:
             rows = self.read(table)
         else:
             apply_scan_defaults(self.spark)
-            wanted, reader = [folders[day] for day in days if day in folders], self.spark.read.schema(INPUT_TABLES[table])
+            reader = self.spark.read.schema(INPUT_TABLES[table])
+            wanted = [folders[day] for day in sorted(set(days)) if day in folders]
             rows = reader.option("basePath", self.path(table)).parquet(*wanted) if wanted else reader.parquet()
         return rows.where(rows["dt"].isin(*days))
 

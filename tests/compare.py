@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 
 from shelfpulse.operators.skew import MAX_GROUP_ROWS_SETTING
-from shelfpulse.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -25,10 +24,8 @@ _SPARK_TYPES = {
 def run_sql(statement, data_dir):
     """The statement's column types, as Spark names them, and its rows."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(statement)
         types = [(name, _SPARK_TYPES.get(str(kind), str(kind))) for name, kind in zip(result.columns, result.types)]
         return types, result.fetchall()

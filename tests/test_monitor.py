@@ -159,7 +159,9 @@ def test_hourly_metrics_are_judged_at_their_newest_delivered_hour(spark, make_ta
     data_dir = make_tables(
         metric_points=loads + tables.points(5, hours) + tables.points(6, [1.0]) + tables.points(7, [None]),
         metric_feed=[spike],
-        model_store=[tables.model(*model, freq="M", seasonal_terms=[(1.0, 1, 0.2, 0.0)]) for model in trained_until.items()],
+        model_store=[
+            tables.model(*model, freq="M", seasonal_terms=[(1.0, 1, 0.2, 0.0)]) for model in trained_until.items()
+        ],
         model_conf=[tables.conf(series_id, "started") for series_id in trained_until],
     )
     verdicts = monitor.hourly_monitor(spark, data_dir, str(tmp_path))
@@ -189,7 +191,8 @@ def test_traffic_alerts_name_the_product_that_took_over_and_models_are_kept(spar
     log.append(tables.impression("2024-01-06", "seldom", "rare", request_time=None))
 
     def run(rows):
-        return frame_of(traffic.search_traffic_monitor(spark, make_tables(search_log=rows, item_dim=items), str(tmp_path)))
+        data_dir = make_tables(search_log=rows, item_dim=items)
+        return frame_of(traffic.search_traffic_monitor(spark, data_dir, str(tmp_path)))
 
     run([row for row in log if row["dt"] < "2024-01-06"])
     monkeypatch.delattr(lifecycle, "trained_state")

@@ -135,7 +135,8 @@ def test_the_daily_reports_open_only_their_own_days_of_a_partitioned_log(spark,
 
 
 def test_a_long_ranking_of_a_hot_query_is_made_in_ranges(spark):
-    pairs = (f"'{MONDAY}' AS dt", "'tea' AS query", "string(id) AS sku", "9999 - id div 2 AS expo_cnt", "1D AS sku_avg_index")
+    pairs = [f"'{MONDAY}' AS dt", "'tea' AS query", "string(id) AS sku"]
+    pairs += ["9999 - id div 2 AS expo_cnt", "1D AS sku_avg_index"]
     with group_limit(spark, 500):
         ranks = top_ranks(spark.range(3000).selectExpr(*pairs), RankRules(top_n=2000))
     assert "_range" in physical_plan(ranks)

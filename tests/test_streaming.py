@@ -83,7 +83,8 @@ def test_a_growing_table_is_followed_from_its_first_file(spark, tmp_path, job, s
 def test_a_table_of_one_plain_file_may_be_replaced(spark, make_tables, tmp_path):
     data_dir = make_tables()
     for count in 3, 5:
-        tables.write_file(Path(data_dir, "search_log.parquet"), "search_log", [impression("2024-01-01", "a", "b")] * count)
+        log = [impression("2024-01-01", "tea", "a")] * count
+        tables.write_file(Path(data_dir, "search_log.parquet"), "search_log", log)
         assert rows_of(search.stream_query_traffic(spark, data_dir, str(tmp_path)).select("expo_cnt")) == [(count,)]
 
 
