@@ -22,7 +22,7 @@ _ID = np.dtype("<u4")
 # A task forgets the words that it has seen beyond this many, and encodes them again if they come back.
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " One  word,\tthen\r\n\n2 more:\v\fit's é "
+_SPACING_PROBE = " One  word,\tthen\r\n\n2 more:\v\fit's é, e.g. so... "
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -67,8 +67,14 @@ def _encoder(tokenizer: Tokenizer) -> _TextEncoder | _WordEncoder:
     """Word by word if the tokenizer takes no notice of white space, which gives the same ids several times faster."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    apart = [token for word in _SPACING_PROBE.split() for token in _ids(tokenizer, word)]
-    return _WordEncoder(tokenizer) if apart == _ids(tokenizer, _SPACING_PROBE) else _TextEncoder(tokenizer)
+    probe = _SPACING_PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    apart = [token for word in _words(pa.array([probe]))[0].as_py() for token in _ids(tokenizer, word)]
+    return _WordEncoder(tokenizer) if apart == _ids(tokenizer, probe) else _TextEncoder(tokenizer)
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Commas and full stops are set apart, or most words would have to be encoded three times."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts.cast(pa.string()), "([a-z])([.,])", r"\1 \2"))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -96,7 +102,7 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self.words)
+        split, known = _words(texts), len(self.words)
         # Codes follow first appearance, so known words keep theirs and new ones come after them.
         coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
         word_ids = pa.concat_arrays([self.word_ids, self._encode_words(coded.dictionary[known:])])

@@ -17,7 +17,7 @@ from shelfpulse.llm.tokens import token_pieces
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
-TRICKY = ["it's", "'S", "e\u0301", "\u0301", "ΑΣ", "İ", "<|endoftext|>", "!", "12", " ", "\n", "\v", "\x1c", "\x85", "\u2003", "😀"]
+TRICKY = ["it's", "'S", "e\u0301", "ΑΣ", "<|endoftext|>", "12", *"\u0301İ!., \n\v\x1c\x85\u2003😀"]
 
 
 def encoded(tokenizer, text):
@@ -51,7 +51,8 @@ def test_job_places_the_tokenizers_own_ids_in_few_sequences(spark, sample_dir):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_every_document_exactly(spark, name):
     rng, path = random.Random(9), os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = [*ODD_TEXTS, *("".join(rng.choices(TRICKY, k=30)) for _ in range(100)), prose(1, 30_000), "a " * 63, "a " * 64]
+    texts = [*ODD_TEXTS, prose(1, 30_000), "a " * 63, "a " * 64]
+    texts += ["".join(rng.choices(TRICKY, k=30)) for _ in range(100)]
     docs = [*enumerate(texts), (None, "no id"), *[(3, texts[3])] * 200]
     pieces = token_pieces(corpora.with_clashes(frame(spark, docs), "ids", "length"), path, capacity=64)
     found = Counter()
@@ -61,7 +62,8 @@ def test_sequences_hold_every_document_exactly(spark, name):
         found.update((p.doc_id, p.piece, tuple(ids[p.offset : p.offset + p.length])) for p in sequence.pieces)
     tokenizer = Tokenizer.from_file(path)
     whole = [(doc_id, encoded(tokenizer, text)) for doc_id, text in docs]
-    assert found == Counter((i, at // 64, tuple(ids[at : at + 64])) for i, ids in whole for at in range(0, len(ids), 64))
+    cut = [(doc_id, at // 64, tuple(ids[at : at + 64])) for doc_id, ids in whole for at in range(0, len(ids), 64)]
+    assert found == Counter(cut)
 
 
 def test_forgotten_words_are_encoded_again(monkeypatch):
@@ -71,7 +73,8 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert isinstance(encoder, tokens._WordEncoder)
     for texts in ([prose(1, 20)], [prose(1, 400), ""], [prose(2, 30), prose(1, 400)], [""]):
         ids, counts = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [encoded(tokenizer, t)[:-1] for t in texts]
+        found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert found == [encoded(tokenizer, text)[:-1] for text in texts]
 
 
 @given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 60))
