@@ -33,7 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     32-bit integers. `tokenizer_file` is in the format of the `tokenizers` library, and only the submitting
     machine needs it.
 
-    A null or empty text is `end_id` alone. Every row is a document, even if its id is null or repeats.
+    A null or empty text is `end_id` alone, and bytes that are not UTF-8 are read as U+FFFD. Every row is a
+    document, even if its id is null or repeats.
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
@@ -48,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             ids, counts = encoder.encode(batch["text"].fill_null(""))
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
