@@ -2,12 +2,13 @@
 
 All series advance together, one pass over the packed points per turn of the walk. A turn's values are
 scored side by side, and the trials that a pruned or finished walk would not have reached are then
-discarded, so the log is that of a walk taken one trial at a time.
+discarded, so the log is that of a walk taken one trial at a time. Most series leave a long turn at its
+first values, so those get a pass of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -43,6 +44,8 @@ class Search:
 
 FULL_SEARCH = Search()
 
+_LONG_TURN, _FIRST_VALUES = 12, 2
+
 
 def _folds(series: Groups) -> Groups:
     return series.by("weight", "holdout", fan_out=2)
@@ -89,14 +92,15 @@ def walk_scales(
     """
     log = winners.selectExpr(*series.keys, "0 AS trial", "params", "score", "false AS pruned", "score AS best_score")
     log, prune_ratio, target_score = checkpoint(log), search.prune_ratio, search.target_score
-    for scale, values in search.turns:
+    for scale, values, opens_turn in _passes(search):
         standing = series.aggregate(
             series.gather(log),
             last_trial="max(trial)",
             last_params="max_by(params, trial)",
             accepted="max_by(score, IF(pruned, NULL, trial))",
             best_before="min(score)",
-        ).where(f"best_before > {target_score}")
+            turn_ended="max_by(pruned, trial)",
+        ).where(f"best_before > {target_score} AND ({opens_turn} OR NOT turn_ended)")
         varied = as_struct({name: f"last_params.{name}" for name in PARAMETERS} | {scale: "double(value)"})
         candidates = f"transform({number_array(values)}, value -> {varied}) AS candidates"
         scores = score(standing.selectExpr(*series.keys, candidates))
@@ -113,6 +117,16 @@ def walk_scales(
     return log
 
 
+def _passes(search: Search) -> Iterator[tuple[str, tuple[float, ...], bool]]:
+    """The scale and the values that each pass scores, and whether they open their turn."""
+    for scale, values in search.turns:
+        if len(values) < _LONG_TURN:
+            yield scale, values, True
+        else:
+            yield scale, values[:_FIRST_VALUES], True
+            yield scale, values[_FIRST_VALUES:], False
+
+
 def search_scales(blocks: DataFrame, series: Groups, search: Search = FULL_SEARCH) -> DataFrame:
     """The grid search followed by the walk; see `walk_scales`. `blocks` is read once per turn: pass it cached."""
     winners = grid_search(blocks, series, search).where("is_best")

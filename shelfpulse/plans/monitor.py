@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,10 +119,13 @@ class Monitor:
             points, state = points.cached(), self.state.read()
             checks = checkpoint(self._screen(points, known, state))
             due = checks.where("route = 'forecast'")
-            fitted = self._train(points, due, state)
             models = state.join(due.where("NOT stale"), "series_id", "left_semi")
+            # Tuning a few new series is a chain of small steps, which would leave most of the cluster idle.
+            with ThreadPoolExecutor(1) as meanwhile:
+                judged = meanwhile.submit(copy_context().run, lambda: checkpoint(points.apply(self._judge, models)))
+                fitted = self._train(points, due, state)
             checks = checks.join(fitted.selectExpr("series_id", "'trained' AS training"), "series_id", "left")
-            rows = with_status(checks, points.apply(self._judge, models), "coalesce(training, 'insufficient_data')")
+            rows = with_status(checks, judged.result(), "coalesce(training, 'insufficient_data')")
             verdicts = self.verdicts.upsert(rows.select("series_id", *CYCLE_CHECK, "status", *JUDGEMENT))
             if self.options.update_models:
                 fitted = fitted.unionByName(self._refit(points, models))
