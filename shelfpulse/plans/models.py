@@ -40,20 +40,21 @@ def model_params_restore(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def tune_and_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune, fit and save a model for every metric, and report how the saved model fits its history."""
-    inputs, table = Inputs(spark, data_dir), state_table(spark, out_dir)
-    calendar = read_calendar(inputs)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    table, calendar = state_table(spark, folder), read_calendar(inputs)
 
     def fit_report(rows: DataFrame, series: Groups, saved: DataFrame) -> DataFrame:
         fitted = with_forecast(rows, series, saved, calendar)
         return series.aggregate(fitted, train_mape=f"avg(IF(masked, NULL, {percentage_error()}))", fitted=_FITTED)
 
-    with temporary_checkpoints() as keep:
+    with temporary_checkpoints():
         points = read_points(inputs, marks=True).cached()
         trained = lifecycle.trained_state(points, inputs.read("series_settings"), calendar)
         choices = trained.selectExpr(
             "series_id", "model_tag", "freq", "train_start", "train_end", "n_fit", "params.*", "trials", "score"
         )
-        return keep(choices.join(points.apply(fit_report, table.upsert(lifecycle.saveable(trained))), "series_id"))
+        saved = table.upsert(lifecycle.saveable(trained))
+        return store(choices.join(points.apply(fit_report, saved), "series_id"), f"{folder}/fit_report")
 
 
 def warm_start_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,18 +81,21 @@ def warm_start_update(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def model_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Advance the model state by one run, without screening: load what can be loaded and train the rest."""
-    inputs = Inputs(spark, data_dir)
-    table = state_table(spark, out_dir, seed=inputs)
-    with temporary_checkpoints() as keep:
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    table = state_table(spark, folder, seed=inputs)
+    with temporary_checkpoints():
         points, before = read_points(inputs, marks=True).cached(), table.read()
-        due = keep(points.apply(lambda rows, _: rows.select("series_id").distinct()))
+        due = points.apply(lambda rows, _: rows.select("series_id").distinct())
         untrained = points.attach(before.where(lifecycle.LOADABLE).select("series_id"), "left_anti")
         trained = lifecycle.trained_state(untrained, inputs.read("series_settings"), read_calendar(inputs))
         table.upsert(lifecycle.state_changes(before, due, trained))
+        return store(_outcomes(before, table.read(), inputs.read("metric_points"), due), f"{folder}/outcomes")
+
 
+def _outcomes(before: DataFrame, after: DataFrame, known: DataFrame, due: DataFrame) -> DataFrame:
+    """What a run over the `due` series did to each one that is `known` or has a state."""
     rows = (
-        table.read()
-        .join(inputs.read("metric_points").select("series_id").distinct(), "series_id", "full")
+        after.join(known.select("series_id").distinct(), "series_id", "full")
         .join(before.selectExpr("series_id", "model_tag AS tag_before"), "series_id", "left")
         .join(with_columns(due, due="true"), "series_id", "left")
         .fillna("offline", ["tag_before", "model_tag"])

@@ -20,6 +20,7 @@ STORING_JOBS = [
     forecasts.catch_up_forecast,
     forecasts.forecast_fit,
     models.model_params_restore,
+    models.tune_and_fit,
     outliers.latest_outlier,
     outliers.outlier_masked_refit,
 ]
