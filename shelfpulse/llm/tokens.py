@@ -20,7 +20,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 
 # A task forgets the words that it has seen beyond this many, and encodes them again if they come back.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  word,\tthen\r\n\n2 more:\v\fit's é, e.g. so... "
 
@@ -48,6 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         for batch in batches:
             ids, counts = encoder.encode(batch["text"].fill_null(""))
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
+            # The worker outlives the task, and would otherwise stay as large as its hash tables ever were.
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
