@@ -131,9 +131,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 def _remaining_links(nodes: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """Tiles pair each block of an anchor's outsiders with every other block. Insiders never meet again."""
-    crowded = _block_counts(nodes, block_shingles).where("outer > 1").select("anchor")
+    crowded = _block_counts(nodes, block_shingles).where("outer > 1").select("anchor", "smallest")
     if not crowded.isEmpty():
-        hopeless = _hopeless(checkpoint(join_lookup(nodes, crowded, "anchor", "left_semi")), sets, minhash)
+        hopeless = _hopeless(checkpoint(join_lookup(nodes, crowded, "anchor")), sets, minhash)
         nodes = checkpoint(nodes.join(hopeless, ["anchor", "node"], "left_anti"))
     dealt = with_columns(
         join_lookup(nodes, _block_counts(nodes, block_shingles).where("outer > 0"), "anchor"),
@@ -147,22 +147,25 @@ def _remaining_links(nodes: DataFrame, sets: DataFrame, minhash: MinHash, block_
 
 
 def _block_counts(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """How many blocks an anchor needs for the `inner` nodes of its own component, and for the `outer` ones."""
+    """Per anchor: its `smallest` set, and the blocks for the `inner` nodes of its component and the `outer` ones."""
     blocks = f"ceil(sum(IF({{}}, n_shingles + {_NODE_WEIGHT}, 0)) / {block_shingles})"
-    return nodes.groupBy("anchor").agg(*named(inner=blocks.format("inside"), outer=blocks.format("NOT inside")))
+    counts = named(smallest="min(n_shingles)", inner=blocks.format("inside"), outer=blocks.format("NOT inside"))
+    return nodes.groupBy("anchor").agg(*counts)
 
 
 def _hopeless(nodes: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The outsiders that have too few shingles in common with all other components together to be like any node.
 
-    Boilerplate can put millions of unrelated texts into a bucket. This clears them out in linear time.
+    Boilerplate can put millions of unrelated texts into a bucket, and a much copied text has many versions that
+    are edited just too far. This clears out both in linear time.
     """
     shingles = nodes.drop("buckets").join(sets, "node").withColumn("shingle", F.explode("shingles")).drop("shingles")
     shingles, key = checkpoint(shingles), ["anchor", "shingle"]
     spread = shingles.groupBy(*key).agg(F.expr("min(component_id) < max(component_id) AS elsewhere"))
-    outsiders = salted_join(shingles.where("NOT inside"), [spread], key).groupBy("anchor", "node", "n_shingles")
-    at_best = minhash.alike(F.col("common"), F.col("n_shingles"), F.col("common"))
-    return outsiders.agg(F.count_if("elsewhere").alias("common")).where(~at_best).select("anchor", "node")
+    outsiders = salted_join(shingles.where("NOT inside"), [spread], key)
+    outsiders = outsiders.groupBy("anchor", "node", "n_shingles", "smallest").agg(*named(common="count_if(elsewhere)"))
+    at_best = minhash.alike(F.col("common"), F.col("n_shingles"), F.greatest("common", "smallest"))
+    return outsiders.where(~at_best).select("anchor", "node")
 
 
 def _links_in_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
@@ -173,11 +176,12 @@ def _links_in_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     buckets = tile["buckets"].to_pylist()
     members = _members_by_bucket(buckets)
     component, links = tile["component_id"].to_numpy().copy(), []
+    shared = _shared_counts(coded, sizes, component)
     waiting, in_hub = np.ones(len(sets), bool), np.zeros(len(coded.dictionary), bool)
     for hub in np.flatnonzero(~tile["inside"].to_numpy()):
         waiting[hub] = False
         near = np.bincount(np.concatenate([members[bucket] for bucket in buckets[hub]]), minlength=len(sets)) > 0
-        fitting = minhash.alike(np.minimum(sizes, sizes[hub]), sizes, sizes[hub])
+        fitting = minhash.alike(np.minimum(shared, shared[hub]), sizes, sizes[hub])
         spokes = np.flatnonzero(near & fitting & waiting & (component != component[hub]))
         if not len(spokes):
             continue
@@ -191,6 +195,15 @@ def _links_in_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
 
+def _shared_counts(shingles: pa.DictionaryArray, sizes: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """How many shingles of each node also occur in another component. No new link can have more in common."""
+    codes, owners = shingles.indices.to_numpy(), np.repeat(component, sizes)
+    one_owner, elsewhere = np.zeros(len(shingles.dictionary), np.int64), np.zeros(len(shingles.dictionary), bool)
+    one_owner[codes] = owners
+    elsewhere[codes[owners != one_owner[codes]]] = True
+    return np.add.reduceat(elsewhere[codes], np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
 def _members_by_bucket(buckets: list[list[int]]) -> dict[int, np.ndarray]:
     members = defaultdict(list)
     for node, own in enumerate(buckets):
