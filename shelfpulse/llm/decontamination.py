@@ -38,8 +38,9 @@ def find_contamination(
     document is looked up there, and each hit is verified word by word. Documents are not shuffled. A
     benchmark beyond `max_broadcast_bytes` is cut into parts of that size, which take one pass each.
 
-    `item_ids` are distinct strings, sorted. An item without an id marks words but is not listed. A null text
-    has no words, on either side. Every input row gives one output row; repeated items change nothing.
+    `item_ids` are distinct strings, sorted. An item without an id marks words but is not listed. A null or
+    empty text has no words, on either side, and a long one is searched to its end. Every input row gives one
+    output row with its other columns; repeated items change nothing. Either table may be empty.
     """
     return unwrapped(_scan(docs, benchmark, window_words, max_broadcast_bytes), "n_words", "n_hit", "spans", "item_ids")
 

@@ -54,7 +54,9 @@ def compare_versions(pairs: DataFrame, old: str = "old_text", new: str = "new_te
     The columns are `old_fingerprint`, `new_fingerprint`, the sorted digests `removed` and `added`, the
     `width` of the sketch that recovered them, and `likeness`, the Jaccard similarity of the paragraphs.
     Where the fingerprints are too small for the change, sketches four times as wide are tried in turn.
-    Two texts without paragraphs have likeness 1. Every input row gives one output row.
+
+    A null or empty text has no paragraphs, and two such have likeness 1. However long a text is, all its
+    paragraphs count. Every input row, repeated or not, gives one output row with its other columns.
     """
     before, after = F.col("before"), F.col("after")
     rows = wrapped(pairs, before=paragraph_digests(F.col(old)), after=paragraph_digests(F.col(new)))

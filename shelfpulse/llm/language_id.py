@@ -60,7 +60,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is that language's mean probability over all windows of the text, so a text in two
     languages scores about the share of the larger. Ties go to the language that sorts first. A text that
     is null or has no letter is `und` with score 0, as is every text under a model that learnt nothing.
-    Every input row gives one output row, and nothing is shuffled.
+    Every input row, repeated or not, gives one output row with its other columns, so an empty table gives an
+    empty one. Nothing is shuffled.
     """
     return unwrapped(_with_prediction(docs, model), "lang_pred", "score")
 

@@ -39,7 +39,9 @@ def near_duplicate_classes(
     reach along links, and that document is the one `kept`.
 
     A null or wordless text, or a null id, is linked with nothing and kept. Rows that share an id are one
-    document: it is linked through any of their texts, and they all get its verdict.
+    document: it is linked through any of their texts, and they all get its verdict. Long texts are compared
+    in full, and a pair exactly on the threshold is linked. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with temporary_checkpoints() as keep:

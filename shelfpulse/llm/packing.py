@@ -26,7 +26,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, block_pieces: int = BLO
     them apart costs about one part-filled sequence per block.
 
     Every row is placed, repeats included. A null `length` counts as 0; one below 0 or above the capacity
-    is an error. Which of two pieces of equal length takes which place is not defined.
+    is an error. Pieces of equal length take their places in the order in which they were read. Other columns
+    are carried along, and an empty table gives an empty one.
     """
     stored = numbered(pieces, length=F.coalesce(F.col("length").cast("long"), F.lit(0)))
     total, misfits = stored.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
@@ -35,6 +36,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, block_pieces: int = BLO
     blocks = total // block_pieces + 1
 
     def pack_block(key: tuple, block: pa.Table) -> pa.Table:
+        block = block.sort_by("row_id")
         sequence, offset = place(block["length"].to_numpy(), capacity)
         sequence_id = sequence * blocks + key[0].as_py()
         return pa.table({"row_id": block["row_id"], "sequence_id": sequence_id, "offset": offset})

@@ -38,8 +38,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     cleared, at most `false_discovery_rate` are expected to be truly random. The texts are read once for
     that and once for the spans, and are never shuffled.
 
-    A null or empty text has no spans. Every input row gives one output row, and repeating it changes
-    no verdict.
+    A null or empty text has no spans, and a long one is searched to its end. Every input row gives one
+    output row with its other columns, and repeating it changes no verdict. An empty table gives an empty one.
     """
     return unwrapped(_with_secrets(docs, false_discovery_rate), "secrets")
 

@@ -35,7 +35,8 @@ def assign_shards(
 
     `size` defaults to `record_size`; a null or negative one counts as 0. Null keys come first. Rows that
     tie are ordered by size, and every repeat gets a slot of its own, however many there are. A row
-    larger than a shard stays whole and leaves shards beside it empty, as do too few rows.
+    larger than a shard stays whole and leaves shards beside it empty, as do too few rows. Other columns are
+    carried along, and an empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

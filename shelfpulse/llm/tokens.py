@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     machine needs it.
 
     A null or empty text is `end_id` alone, and bytes that are not UTF-8 are read as U+FFFD. Every row is a
-    document, even if its id is null or repeats.
+    document, even if its id is null or repeats. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")

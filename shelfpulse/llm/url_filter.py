@@ -32,7 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     The host runs from the first `://` to `/`, `?` or `#`, with A-Z lower-cased and any port left on;
     the path runs from there to `?` or `#`. Both are empty for a null URL or one without `://`, which no
     rule fits. Repeated pages all stay. A rule's null path is empty; rules without a host or a known
-    verdict are ignored.
+    verdict are ignored. URLs may be of any length, other columns are carried along, and either table may
+    be empty.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
