@@ -3,9 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return the columns that they were given.
 
-Null, empty and letterless texts leave in the first stage, but any stage accepts them. A null label only
-keeps a document out of training. Of repeated rows, one survives the second stage, unless they have no id.
-Further columns are carried along, and no documents in give no rows out.
+Every stage reads texts of any length in full, accepts nulls in any column and further columns of any name,
+and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -26,29 +25,39 @@ from shelfpulse.session import build_session, temporary_checkpoints
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that are clearly in none of them."""
+    """Learn the languages from the documents' own labels, and drop the texts that are not clearly in one of them.
+
+    Null, empty and letterless texts go. A null label only keeps a document out of training. Repeats all stay.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Of rows that repeat an id, one stays. Null and empty texts are copies of nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring `n_chars` up to date."""
+    """Replace credentials by a placeholder, and bring `n_chars` up to date. All rows stay, nulls as nulls."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of each piece of each document, with its place in a sequence of 2,048 tokens.
 
-    `assemble_sequences` turns these rows into the sequences themselves.
+    A null or empty text is the end mark alone, and each repeat is packed. `assemble_sequences` turns these
+    rows into the sequences themselves.
     """
     return pack_pieces(token_pieces(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
 
