@@ -48,8 +48,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
 
     Exact copies of a message count once, and other messages of one turn are ordered by a hash of their
     content. A null turn comes first, and null is a conversation like any other. Null roles and texts stay
-    null in the JSON, a null call id links to nothing, and null arguments are malformed. Other columns
-    are ignored.
+    null in the JSON, a null call id links to nothing, and null arguments are malformed. Texts of any
+    length are kept whole, other columns are ignored, and an empty log has no events.
     """
     tools = parse(canonical(dict(tools)))
     for schema in tools.values():
@@ -80,7 +80,7 @@ def to_transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
 
 
 def _events(messages: DataFrame, tools: dict) -> DataFrame:
-    """The events of each distinct message, with their `place` in the log and what can be checked there."""
+    """The events of each message, with their `place` in the log and what can be checked there."""
     limit_batches(messages.sparkSession)
     data_type = DataType.fromDDL(_EVENTS)
     arrow_type = to_arrow_type(data_type)
@@ -90,9 +90,9 @@ def _events(messages: DataFrame, tools: dict) -> DataFrame:
 
     calls = "transform(array_compact(tool_calls), call -> struct(call.id, call.name, call.arguments))"
     content = f"struct(role, text, tool_call_id, {calls} AS tool_calls) AS content"
-    distinct = messages.selectExpr("conv_id", "turn", content).distinct()
+    rows = messages.selectExpr("conv_id", "turn", content)
     tie = F.xxhash64(F.to_json("content")).alias("tie")
-    split = distinct.select("conv_id", "turn", tie, F.arrow_udf(split_messages, data_type)("content").alias("events"))
+    split = rows.select("conv_id", "turn", tie, F.arrow_udf(split_messages, data_type)("content").alias("events"))
     events = with_columns(
         split.select("conv_id", "turn", "tie", F.inline_outer("events")),
         conversation="struct(conv_id)",
@@ -103,8 +103,9 @@ def _events(messages: DataFrame, tools: dict) -> DataFrame:
 
 
 def _linked(events: DataFrame) -> DataFrame:
-    """For each `event_id`, its `link_faults` and the `rank` by which it sorts in its `conversation`."""
-    key = ["conversation", "call_id"]
+    """For one `event_id` of each distinct event, its `link_faults` and its `rank` in its `conversation`."""
+    key, traits = ["conversation", "call_id"], ("kind", "place", "needs")
+    events = checkpoint(events.groupBy(*key, *traits).agg(*named(event_id="min(event_id)")))
     identified = events.where("call_id IS NOT NULL").select("event_id", *key, "kind", "place")
     firsts = {f"first_{kind}": f"min(IF(kind = '{kind}', place, NULL))" for kind in ("call", "result")}
     ledger = checkpoint(identified.groupBy(*key).agg(*named(**firsts))).hint("shuffle_hash")
