@@ -47,8 +47,9 @@ def scan_licenses(
     by AND, at the lowest of their scores. A licence file that matches nothing is `NOASSERTION`, and still
     shadows those further up. With nothing to inherit, all four columns are null.
 
-    A null text is empty, a null path is a file at the root, and null is a repository like any other. Every
-    input row gives one output row.
+    A null text is empty, a null path is a file at the root, and null is a repository like any other. Texts
+    of any length are searched to their end. Every input row, repeated or not, gives one output row with its
+    other columns, so an empty table gives an empty one.
     """
     segments = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda segment: ~segment.isin("", "."))
     rows = wrapped(files, repo=F.col("repo"), segments=segments, text=F.coalesce("text", F.lit("")))
@@ -121,7 +122,9 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 def _term_counts(wordings: DataFrame, key: str, *others: str) -> DataFrame:
     """The `count` of each word and pair of words. Who holds the copyright is no part of a licence's wording."""
     plain = F.regexp_replace(F.lower("wording"), rf"{_COPYRIGHT_STATEMENT}|(?<=\d)\.0\b", " ")
-    words = wordings.repartition(key).select(key, *others, F.regexp_extract_all(plain, F.lit(_TERM), 0).alias("words"))
+    # A short wording becomes a thousand rows, so Spark must not merge these partitions for being small.
+    spread = wordings.repartition(int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    words = spread.select(key, *others, F.regexp_extract_all(plain, F.lit(_TERM), 0).alias("words"))
     pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
     return with_columns(words, term=f"explode(concat(words, {pairs}))").groupBy(key, *others, "term").count()
 
