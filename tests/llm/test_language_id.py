@@ -42,9 +42,11 @@ def test_odd_texts(spark, model):
     rows = corpora.assert_carries_clashes(identify_languages(docs, model))
     assert model.languages == ("aa", "bb", "cc") and [row.text for row in rows] == texts
     for row in rows:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in model.languages and row.score > 0) if has_letter else row[-2:] == ("und", 0)
-    assert rows[-1][-2:] == rows[-2][-2:]
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in model.languages and row.score > 0
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
+    assert (rows[-1].lang_pred, rows[-1].score) == (rows[-2].lang_pred, rows[-2].score)
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):
