@@ -78,8 +78,11 @@ def _compare_rims(pairs: DataFrame, links: Groups, points: DataFrame, units: Gro
     rims = units.join(points.selectExpr(*units.keys, *grid.AXES), facing)
     rims = rims.where(_boxes_near(_POINT, _POINT, "facing")).selectExpr(*sides.keys, *grid.AXES)
     rims = with_columns(sides.with_position(rims.distinct(), "pos", grid.AXES), run=f"pos div {_RUN_POINTS}")
-    runs = checkpoint(sides.by("run").aggregate(rims, _run=_shape(f"collect_list({_POINT})")))
-    ones = runs.where("unit = a").selectExpr(*links.keys, "_run AS one")
-    others = runs.where("unit = b").selectExpr(*links.keys, "_run AS other")
-    touching = ones.join(others, list(links.keys)).where(f"{_CLOSE} AND {_TOUCHING}")
+    runs = sides.by("run").aggregate(rims, _run=_shape(f"collect_list({_POINT})"))
+    # The runs of one long rim are dealt over the tasks, and each share meets a copy of the other rim.
+    lanes = f"least(max(IF(unit = a, run, 0)) {links.over()} + 1, {links.partitions})"
+    runs = checkpoint(with_columns(runs, lanes=lanes))
+    ones = runs.where("unit = a").selectExpr(*links.keys, "_run AS one", "run % lanes AS lane")
+    others = runs.where("unit = b").selectExpr(*links.keys, "_run AS other", "explode(sequence(0L, lanes - 1)) AS lane")
+    touching = ones.join(others, [*links.keys, "lane"]).where(f"{_CLOSE} AND {_TOUCHING}")
     return touching.selectExpr(*links.keys).distinct()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfpulse.operators.groups import group_by_size
-from shelfpulse.operators.outliers import blocks, clusters, density, features, silhouette
+from shelfpulse.operators.outliers import blocks, clusters, density, features, silhouette, split_clusters
 from shelfpulse.plans import outliers
 from shelfpulse.sources.files import published
 from tests import tables
@@ -61,7 +61,8 @@ def _grouped(spark, shapes):
 
 
 @pytest.mark.parametrize("limit", [10_000, 8], ids=["whole", "split"])
-def test_flags_and_clusters_match_the_distance_matrix(spark, limit):
+def test_flags_and_clusters_match_the_distance_matrix(spark, monkeypatch, limit):
+    monkeypatch.setattr(split_clusters, "_RUN_POINTS", 16)
     with group_limit(spark, limit):
         labelled = frame_of(_grouped(spark, SHAPES).map(density.with_outlier_flags).apply(clusters.with_clusters))
     found = dict(iter(labelled.sort_values("ds").groupby("shape")))
