@@ -66,6 +66,14 @@ def test_sequences_hold_every_document_exactly(spark, name):
     assert found == Counter(cut)
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # The damaged text is made up for the test.
+    damaged = b"bad \xff byte"
+    docs = frame(spark, [(1, damaged)], "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
+    ids = np.frombuffer(token_pieces(docs, jobs.default_tokenizer()).first().ids, "<u4").tolist()
+    assert ids == encoded(Tokenizer.from_file(jobs.default_tokenizer()), damaged.decode(errors="replace"))
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
