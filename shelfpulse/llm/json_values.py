@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator
 
 _MAX_DEPTH = 64
+_CANONICAL = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 _TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
 
@@ -38,7 +39,7 @@ def parse(text: str):
         value = json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
-    if any(depth > _MAX_DEPTH for depth, _ in walk(value)):
+    if text.count("[") + text.count("{") > _MAX_DEPTH and any(depth > _MAX_DEPTH for depth, _ in walk(value)):
         raise ValueError("nested too deeply")
     canonical(value).encode()
     return value
@@ -46,7 +47,7 @@ def parse(text: str):
 
 def canonical(value) -> str:
     """One spelling per value: keys sorted by code point, no white space, and no escapes but those required."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _CANONICAL.encode(value)
 
 
 def walk(value, depth: int = 0) -> Iterator[tuple[int, object]]:
@@ -77,8 +78,8 @@ def violations(value, schema: dict | bool, path: str = "$") -> Iterator[str]:
         yield f"{path}:type"
         return
     for keyword, (types, holds) in _CONSTRAINTS.items():
-        applies = types is object or (isinstance(value, types) and kind != "boolean")
-        if keyword in schema and applies and not holds(value, schema[keyword]):
+        applies = keyword in schema and (types is object or (isinstance(value, types) and kind != "boolean"))
+        if applies and not holds(value, schema[keyword]):
             yield f"{path}:{keyword}"
     if kind == "object":
         declared, otherwise = schema.get("properties", {}), schema.get("additionalProperties", True)

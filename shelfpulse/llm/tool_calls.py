@@ -6,16 +6,19 @@ as an array of `(id, name, arguments)`, and the `tool_call_id` that it answers i
 conversation, on which this call then depends.
 
 A call can depend only on calls of its own message or of earlier ones. So each message's calls are sorted
-among themselves, the rest is checked by joins, and no step needs a whole conversation in one place.
+among themselves, and the rest is checked by a hash join on the call id.
+
+Conversations are weighed first. Those that fit a task are shuffled once and joined there. The events of a
+larger one are spread over the cluster and joined by shuffle, with the same result.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -23,18 +26,22 @@ from pyspark.sql.types import DataType
 from shelfpulse.functions.columns import named, with_columns
 from shelfpulse.llm.batches import limit_batches
 from shelfpulse.llm.json_values import canonical, check_schema, parse, violations, walk
+from shelfpulse.llm.rows import join_lookup
 from shelfpulse.operators.groups import group_by_size
 from shelfpulse.operators.skew import salted_join
 from shelfpulse.session import checkpoint, temporary_checkpoints
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 
-_EVENTS = (
-    "array<struct<step: int, kind: string, call_id: string, needs: array<string>, faults: array<string>, json: string>>"
-)
+# The heaviest conversation that is linked within one task.
+MAX_TASK_BYTES = 4 * 1024 * 1024
+# What an event weighs besides its strings, which bounds the number of empty ones in a task.
+_EVENT_BYTES = 128
+
+_EVENT_FIELDS = "kind: string, call_id: string, faults: array<string>, json: string"
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict], max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
     """One row per event: `conv_id`, `position`, `turn`, `kind`, `call_id`, `faults` and canonical `json`.
 
     An event is a `message`, a `call` or a `result`. Positions count from 0 in each conversation: messages by
@@ -49,19 +56,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict]) -> DataFrame
     Exact copies of a message count once, and other messages of one turn are ordered by a hash of their
     content. A null turn comes first, and null is a conversation like any other. Null roles and texts stay
     null in the JSON, a null call id links to nothing, and null arguments are malformed. Texts of any
-    length are kept whole, other columns are ignored, and an empty log has no events.
+    length are kept whole, and bytes that are not UTF-8 are read as U+FFFD. Other columns are ignored, and
+    an empty log has no events.
     """
-    tools = parse(canonical(dict(tools)))
-    for schema in tools.values():
-        check_schema(schema)
-    with temporary_checkpoints() as keep:
-        events = keep(_events(messages, tools))
-        linked = checkpoint(_linked(events))
-        conversations = group_by_size(linked, "conversation")
-        placed = conversations.apply(lambda rows, groups: groups.with_position(rows, "position", ["rank"]))
-        placed = keep(placed.select("event_id", "position", "link_faults"))
-    columns = "position", "place.turn", "kind", "call_id", "concat(faults, link_faults) AS faults", "json"
-    return events.join(placed, "event_id").selectExpr("conversation.conv_id", *columns)
+    ordinary, large = _linked_by_size(messages, tools, max_task_bytes)
+    events = ordinary.select("conv_id", F.inline_outer("events"))
+    return events if large is None else events.unionByName(large)
+
+
+def format_conversations(
+    messages: DataFrame, tools: Mapping[str, dict], max_events: int = 1000, max_task_bytes: int = MAX_TASK_BYTES
+) -> DataFrame:
+    """`to_transcripts` of `link_tool_calls`. Ordinary conversations are shuffled once, even beside a giant one."""
+    ordinary, large = _linked_by_size(messages, tools, max_task_bytes)
+    parts = f"transform(sequence(1, size(events), {max_events}), start -> slice(events, start, {max_events}))"
+    transcripts = _written(ordinary.selectExpr("conv_id", f"posexplode_outer({parts}) AS (part, events)"))
+    return transcripts if large is None else transcripts.unionByName(to_transcripts(large, max_events))
 
 
 def to_transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
@@ -69,30 +79,114 @@ def to_transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
 
     There is one row per conversation, or for a longer one than `max_events`, one per `part` of that many.
     """
-    in_order = "sort_array(collect_list(struct(position, json))).json"
+    in_order = named(events="sort_array(collect_list(struct(position, kind, faults, json)))")
+    return _written(with_columns(events, part=f"position div {max_events}").groupBy("conv_id", "part").agg(*in_order))
+
+
+def _written(parts: DataFrame) -> DataFrame:
     contents = named(
-        n_events="count(*)",
-        n_calls="count_if(kind = 'call')",
-        faults="sort_array(array_distinct(flatten(collect_set(faults))))",
-        json=f"'[' || array_join({in_order}, ',') || ']'",
+        part="bigint(part)",
+        n_events="bigint(size(events))",
+        n_calls="bigint(size(filter(events.kind, kind -> kind = 'call')))",
+        faults="sort_array(array_distinct(flatten(events.faults)))",
+        json="'[' || array_join(events.json, ',') || ']'",
     )
-    return with_columns(events, part=f"position div {max_events}").groupBy("conv_id", "part").agg(*contents)
+    return parts.select("conv_id", *contents)
 
 
-def _events(messages: DataFrame, tools: dict) -> DataFrame:
-    """The events of each message, with their `place` in the log and what can be checked there."""
+def _linked_by_size(
+    messages: DataFrame, tools: Mapping[str, dict], max_task_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """A row per conversation that fits a task, and a row per event of the others if there are any."""
+    tools = parse(canonical(dict(tools)))
+    for schema in tools.values():
+        check_schema(schema)
     limit_batches(messages.sparkSession)
-    data_type = DataType.fromDDL(_EVENTS)
+    log = messages.selectExpr("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
+    log = with_columns(log, key="xxhash64(conv_id)")
+    strings = "concat_ws('', role, text, tool_call_id, tool_calls.id, tool_calls.name, tool_calls.arguments)"
+    weight = f"sum(octet_length({strings}) + {_EVENT_BYTES}L * (1 + greatest(size(tool_calls), 0)))"
+    oversized = checkpoint(log.groupBy("key").agg(*named(weight=weight)).where(f"weight > {max_task_bytes}"))
+    if oversized.isEmpty():
+        return _linked_in_tasks(log, tools), None
+    ordinary, large = (join_lookup(log, oversized, "key", how) for how in ("left_anti", "left_semi"))
+    return _linked_in_tasks(ordinary, tools), _linked_across_tasks(large, tools)
+
+
+def _contents(log: DataFrame) -> DataFrame:
+    """Each message's `conv_id`, `turn` and `content`, and the hash of that which breaks a `tie` of turns."""
+
+    def readable(prefix: str, *fields: str) -> str:
+        return ", ".join(f"make_valid_utf8({prefix}{field}) AS {field}" for field in fields)
+
+    calls = f"transform(array_compact(tool_calls), call -> struct({readable('call.', 'id', 'name', 'arguments')}))"
+    rows = with_columns(log, content=f"struct({readable('', 'role', 'text', 'tool_call_id')}, {calls} AS tool_calls)")
+    return rows.selectExpr("conv_id", "turn", "xxhash64(to_json(content)) AS tie", "content")
+
+
+def _events_from(column: str, function: Callable[..., list[dict]], tools: dict, more_fields: str) -> Column:
+    """The array of `events` that `function(value, tools)` makes of each value of the column."""
+    data_type = DataType.fromDDL(f"array<struct<{more_fields}, {_EVENT_FIELDS}>>")
     arrow_type = to_arrow_type(data_type)
 
-    def split_messages(contents: pa.Array) -> pa.Array:
-        return pa.array([_split(content, tools) for content in contents.to_pylist()], arrow_type)
+    def list_events(values: pa.Array) -> pa.Array:
+        return pa.array([function(value, tools) for value in values.to_pylist()], arrow_type)
+
+    return F.arrow_udf(list_events, data_type)(column).alias("events")
+
+
+def _linked_in_tasks(log: DataFrame, tools: dict) -> DataFrame:
+    """Each `conv_id` with the array of its `events`."""
+    in_order = named(messages="sort_array(collect_list(struct(turn, tie, content)))")
+    conversations = _contents(log.repartition("conv_id")).groupBy("conv_id").agg(*in_order)
+    placing = f"position: bigint, turn: {log.schema['turn'].dataType.simpleString()}"
+    return conversations.select("conv_id", _events_from("messages", _link_conversation, tools, placing))
+
+
+def _link_conversation(messages: list[dict], tools: dict) -> list[dict]:
+    """Build hash tables of the first call and the first result of each id, and probe them with every event."""
+    distinct = {(message["turn"], message["tie"]): message["content"] for message in messages}
+    events = [event | {"turn": turn} for (turn, _), content in distinct.items() for event in _split(content, tools)]
+    calls, results, ranks = {}, {}, []
+    for place, event in enumerate(events):
+        if event["call_id"] is not None:
+            (calls if event["kind"] == "call" else results).setdefault(event["call_id"], place)
+    for place, event in enumerate(events):
+        call_id, rank, tests = event["call_id"], (place, False, place), {}
+        first_call = calls.get(call_id, place)
+        if event["kind"] == "call":
+            tests = {
+                "missing_dependency": any(calls.get(need, len(events)) > place for need in event["needs"]),
+                "duplicate_call": place > first_call,
+                "unanswered": call_id not in results,
+            }
+        elif event["kind"] == "result":
+            rank, turns = (first_call, True, place), (event["turn"], events[first_call]["turn"])
+            tests = {
+                "orphan_result": call_id not in calls,
+                "early_result": None not in turns and turns[0] < turns[1],
+                "duplicate_result": place > results.get(call_id, place),
+            }
+        event["faults"] = [*event["faults"], *filter(tests.get, tests)]
+        ranks.append(rank)
+    return [events[place] | {"position": position} for position, (*_, place) in enumerate(sorted(ranks))]
 
-    calls = "transform(array_compact(tool_calls), call -> struct(call.id, call.name, call.arguments))"
-    content = f"struct(role, text, tool_call_id, {calls} AS tool_calls) AS content"
-    rows = messages.selectExpr("conv_id", "turn", content)
-    tie = F.xxhash64(F.to_json("content")).alias("tie")
-    split = rows.select("conv_id", "turn", tie, F.arrow_udf(split_messages, data_type)("content").alias("events"))
+
+def _linked_across_tasks(log: DataFrame, tools: dict) -> DataFrame:
+    """Only ids and places take part in the joins and the sort. The JSON is stored, and fetched at the end."""
+    with temporary_checkpoints() as keep:
+        events = keep(_events(log, tools))
+        conversations = group_by_size(checkpoint(_linked(events)), "conversation")
+        placed = conversations.apply(lambda rows, groups: groups.with_position(rows, "position", ["rank"]))
+        placed = keep(placed.select("event_id", "position", "link_faults"))
+    columns = "position", "place.turn", "kind", "call_id", "concat(faults, link_faults) AS faults", "json"
+    return events.join(placed, "event_id").selectExpr("conversation.conv_id", *columns)
+
+
+def _events(log: DataFrame, tools: dict) -> DataFrame:
+    """The events of each message, with their `place` in the log and what can be checked there."""
+    listed = _events_from("content", _split, tools, "step: int, needs: array<string>")
+    split = _contents(log).select("conv_id", "turn", "tie", listed)
     events = with_columns(
         split.select("conv_id", "turn", "tie", F.inline_outer("events")),
         conversation="struct(conv_id)",

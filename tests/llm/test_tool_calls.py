@@ -6,10 +6,11 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfpulse.llm import tool_calls
 from shelfpulse.llm.json_values import canonical, check_schema, parse, violations
-from shelfpulse.llm.tool_calls import TOOL_CALLS, link_tool_calls, to_transcripts
+from shelfpulse.llm.tool_calls import MAX_TASK_BYTES, TOOL_CALLS, format_conversations, link_tool_calls, to_transcripts
 from tests.compare import group_limit
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose
@@ -28,6 +29,8 @@ ADD = {
 }
 TOOLS = {"add": ADD}
 
+both_layouts = pytest.mark.parametrize("max_task_bytes", [MAX_TASK_BYTES, 0], ids=["in_tasks", "across_tasks"])
+
 
 def call(call_id, *needs):
     return call_id, "add", json.dumps({"terms": [1, *({"$ref": need} for need in needs)]})
@@ -37,15 +40,16 @@ def result(conv_id, turn, call_id, text="done"):
     return conv_id, turn, "tool", text, None, call_id
 
 
-def events_of(spark, messages):
-    events = link_tool_calls(corpora.with_clashes(frame(spark, messages, MESSAGES), "position", "json", "kind"), TOOLS)
-    return events.orderBy("conv_id", "position")
+def events_of(spark, messages, max_task_bytes=MAX_TASK_BYTES):
+    log = corpora.with_clashes(frame(spark, messages, MESSAGES), "position", "json", "kind", "key", "content")
+    return link_tool_calls(log, TOOLS, max_task_bytes).orderBy("conv_id", "position")
 
 
-def test_a_transcript_is_ordered_and_canonical(spark):
+@both_layouts
+def test_a_transcript_is_ordered_and_canonical(spark, max_task_bytes):
     calls = [call("b", "a"), ("a", "add", ' {"unit": "\\u006d", "terms": [2.0, 0.5]}')]
     messages = [result(1, 4, "a", "2.5"), result(1, 2, "b"), (1, 3, "user", 'é\n"'), (1, 1, "assistant", None, calls)]
-    (transcript,) = to_transcripts(events_of(spark, messages * 2)).collect()
+    (transcript,) = to_transcripts(events_of(spark, messages * 2, max_task_bytes)).collect()
     assert transcript[:5] == (1, 0, 6, 2, [])
     assert transcript.json == (
         '[{"content":null,"role":"assistant","type":"message"},'
@@ -57,7 +61,8 @@ def test_a_transcript_is_ordered_and_canonical(spark):
     )
 
 
-def test_every_fault_is_reported_and_nothing_dropped(spark):
+@both_layouts
+def test_every_fault_is_reported_and_nothing_dropped(spark, max_task_bytes):
     broken = [("m", "add", "{"), ("u", "other", "{}"), ("v", "add", "{}"), (None, None, None), None]
     messages = [
         (1, 1, "assistant", "", [call("x", "y"), call("y", "x"), call("z", "y"), call("f", "later")]),
@@ -70,7 +75,7 @@ def test_every_fault_is_reported_and_nothing_dropped(spark):
         result(2, 3, None),
         (None, None),
     ]
-    events = events_of(spark, messages).collect()
+    events = events_of(spark, messages, max_task_bytes).collect()
     assert [(event.conv_id, event.kind, event.call_id, event.faults) for event in events] == [
         (None, "message", None, []),
         (1, "message", None, []),
@@ -101,13 +106,37 @@ def test_a_huge_conversation_is_split_without_changing_its_order(spark):
     messages += [(i % 3, 7, "user", f"tie {i}") for i in range(30)]
     whole = events_of(spark, messages).collect()
     with group_limit(spark, 40):
-        split = events_of(spark, random.Random(0).sample(messages, len(messages)))
+        split = events_of(spark, random.Random(0).sample(messages, len(messages)), max_task_bytes=10_000)
         assert split.collect() == whole
         parts = to_transcripts(split, max_events=64).where("conv_id = 1").orderBy("part").collect()
     assert max(part.n_events for part in parts) == 64
     assert [event for part in parts for event in parse(part.json)] == [parse(e.json) for e in whole if e.conv_id == 1]
 
 
+def test_tangled_logs_give_the_same_transcripts_in_both_layouts(spark):
+    rng, ids, messages = random.Random(3), [None, *"abcde"], []
+    for _ in range(1500):
+        conv_id, turn = rng.choice([None, *range(150)]), rng.choice([None, *range(5)])
+        calls = [call(*rng.choices(ids, k=rng.randint(1, 3))) for _ in range(rng.randint(0, 3))]
+        messages.append(rng.choice([(conv_id, turn, "assistant", "", calls), result(conv_id, turn, rng.choice(ids))]))
+    log = frame(spark, messages, MESSAGES)
+    whole, split = (format_conversations(log, TOOLS, 8, limit).orderBy("conv_id", "part") for limit in (10**6, 0))
+    assert whole.collect() == split.collect()
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    log = frame(spark, [(1, 1, "assistant", "", [call("a")]), result(1, 2, "a")], MESSAGES)
+    format_conversations(log, TOOLS).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == plan.count("ArrowEvalPython") == 1
+
+
+def test_damaged_bytes_become_replacement_characters(spark):
+    # The damage is made up for the test.
+    log = frame(spark, [(1, 1, "user")], MESSAGES).withColumn("text", F.lit(b"a\xffb").cast("string"))
+    assert parse(link_tool_calls(log, TOOLS).first().json)["content"] == "a\ufffdb"
+
+
 @given(st.lists(st.sets(st.integers(0, 7), max_size=2), max_size=7))
 def test_calls_follow_their_dependencies(needs):
     expected, local = [], [own & set(range(len(needs))) for own in needs]
