@@ -40,7 +40,8 @@ def find_contamination(
 
     `item_ids` are distinct strings, sorted. An item without an id marks words but is not listed. A null or
     empty text has no words, on either side, and a long one is searched to its end. Every input row gives one
-    output row with its other columns; repeated items change nothing. Either table may be empty.
+    output row with its other columns; repeated items change nothing. Either table may be empty. Bytes that
+    are not UTF-8 are read as U+FFFD.
     """
     return unwrapped(_scan(docs, benchmark, window_words, max_broadcast_bytes), "n_words", "n_hit", "spans", "item_ids")
 
@@ -86,7 +87,7 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 
 def _search(items: DataFrame, window_words: int, text: Column) -> Column:
-    rows = items.select("item_id", F.col("text").cast("binary")).collect()
+    rows = items.select("item_id", F.make_valid_utf8("text").cast("binary").alias("text")).collect()
     index = _Index.of([row.item_id for row in rows], [bytes(row.text) for row in rows], window_words)
     # As plain values, which an executor can read without this package.
     shared = items.sparkSession.sparkContext.broadcast(asdict(index))
@@ -94,7 +95,7 @@ def _search(items: DataFrame, window_words: int, text: Column) -> Column:
     def search_texts(texts: list[bytes]) -> tuple:
         return _Index(**shared.value | {"items": Words(**shared.value["items"])}).search(texts)
 
-    return on_texts(search_texts, _FOUND, text)
+    return on_texts(search_texts, _FOUND, F.make_valid_utf8(text))
 
 
 @dataclass(frozen=True)

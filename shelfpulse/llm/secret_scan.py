@@ -40,6 +40,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     A null or empty text has no spans, and a long one is searched to its end. Every input row gives one
     output row with its other columns, and repeating it changes no verdict. An empty table gives an empty one.
+    Bytes that are not UTF-8 are read as U+FFFD.
     """
     return unwrapped(_with_secrets(docs, false_discovery_rate), "secrets")
 
@@ -53,7 +54,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", false_discove
 def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false discovery rate must be between 0 and 1")
-    rows, text = wrapped(docs, text=F.coalesce("text", F.lit(""))), F.col("text")
+    rows, text = wrapped(docs, text=F.coalesce(F.make_valid_utf8("text"), F.lit(""))), F.col("text")
     cutoffs = _cutoffs(rows, false_discovery_rate)
 
     def looks_random(match: Column) -> Column:

@@ -1,6 +1,7 @@
 """Finding, merging and replacing stretches of a text, from Spark's own functions.
 
 A span is a struct with the integers `start` and `end`: code points from 0, the end being exclusive.
+Find spans in `make_valid_utf8(text)`, as Spark's functions disagree on the length of damaged bytes.
 No function takes more than about linear time in the length of a text or the number of its spans.
 """
 
@@ -52,15 +53,19 @@ def merge_spans(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with `replacement` in place of each stretch that the spans cover. They may overlap."""
+    """The text with `replacement` in place of each stretch that the spans cover. They may overlap.
+
+    A text without spans stays as it is. In any other, bytes that are not UTF-8 become U+FFFD.
+    """
 
     def between(wide: Column, cuts: Column) -> Column:
         starts = F.array_prepend(cuts["end"], 0)
-        ends = F.array_append(cuts["start"], F.length(text))
+        ends = F.array_append(cuts["start"], (F.length(wide) / 4).cast("int"))
         pieces = F.zip_with(starts, ends, lambda start, end: F.substring(wide, 4 * start + 1, 4 * (end - start)))
         # Decoding drops one leading byte order mark, which must not be one of the text's own.
         return F.transform(pieces, lambda piece: F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
 
     # In UTF-8, every substring would be sought from the start of the text.
-    kept = let(F.encode(text, "UTF-32"), lambda wide: let(merge_spans(spans), lambda cuts: between(wide, cuts)))
+    widened = F.encode(F.make_valid_utf8(text), "UTF-32")
+    kept = let(widened, lambda wide: let(merge_spans(spans), lambda cuts: between(wide, cuts)))
     return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)

@@ -53,6 +53,11 @@ def frame(spark, rows, schema=TEXTS):
     return spark.createDataFrame(_table(rows, schema))
 
 
+def raw_frame(spark, texts):
+    """Documents whose texts are the given bytes, UTF-8 or not."""
+    return frame(spark, enumerate(texts), "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+
+
 def write_tables(folder, **rows):
     """A folder of input tables; those not given are empty."""
     for name, schema in _SCHEMAS.items():

@@ -79,6 +79,13 @@ def test_documents_or_spans_are_removed(spark):
     assert [row.text for row in cut] == [None, "clean", "😀 Q: ? A: 11."]
 
 
+def test_damaged_bytes_do_not_move_a_cut(spark):
+    # The damage is made up for the test.
+    docs = corpora.raw_frame(spark, [b"\x80\x80 \xf0 one two three end"])
+    cut = cut_contaminated_spans(docs, frame(spark, [(1, "one two three")], BENCHMARK))
+    assert cut.first().text == "\ufffd\ufffd \ufffd  end"
+
+
 def test_empty_tables(spark, tmp_path):
     assert jobs.benchmark_overlap(spark, corpora.write_tables(tmp_path)).collect() == []
     assert find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK)).first()[2:] == (2, 0, [], [])
