@@ -24,6 +24,9 @@ _HEX = "[0-9a-f]{16,}"
 # What could be an encoded key, and what among that is only a number, or words in one case or in camel case.
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
 _PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|(?!.*[A-Z][A-Z])[A-Za-z]+)$"
+# A token of both cases is also plain if five sixths of it are words and separators, as in a name or a path.
+# That holds for about 4 in 10,000 random keys of 20 characters, and for fewer of any longer ones.
+_WORD_OR_SEPARATOR = "[A-Z]?[a-z]{3,}|[+/_-]"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -31,8 +34,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span is the
     value alone, without its name. A `random` span is a token of 20 or more characters that lies inside
-    no other span and that the randomness tests do not clear. They err on the safe side: a short identifier
-    that mixes cases and digits can pass for a key.
+    no other span, that is not plainly words, and that the randomness tests do not clear. They err on the safe
+    side: a short identifier full of abbreviations and digits can pass for a key.
 
     Tokens are cleared under false-discovery control over the distinct tokens of all documents: of those
     cleared, at most `false_discovery_rate` are expected to be truly random. The texts are read once for
@@ -59,7 +62,7 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
 
     def looks_random(match: Column) -> Column:
         cleared = let(graded(match["value"]), lambda test: test["grade"] >= F.try_element_at(cutoffs, test["stratum"]))
-        return ~match["value"].rlike(_PLAIN) & ~cleared.eqNullSafe(True)
+        return ~_is_plain(match["value"]) & ~cleared.eqNullSafe(True)
 
     found = F.concat(
         _labelled(_assigned_values(text), "assign"),
@@ -70,6 +73,11 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     return rows.withColumn("found", F.sort_array(found)).withColumn("secrets", _without_covered(F.col("found")))
 
 
+def _is_plain(token: Column) -> Column:
+    is_wordy = 6 * F.length(F.regexp_replace(token, _WORD_OR_SEPARATOR, "")) <= F.length(token)
+    return token.rlike(_PLAIN) | (token.rlike("[A-Z]") & is_wordy)
+
+
 def _assigned_values(text: Column) -> Column:
     def value_of(match: Column) -> Column:
         return match.withField("start", match["end"] - F.length(F.regexp_extract(match["value"], _ASSIGN, 2)))
@@ -81,7 +89,7 @@ def _assigned_values(text: Column) -> Column:
 def _cutoffs(rows: DataFrame, false_discovery_rate: float) -> Column:
     """A map from each stratum to the grade that clears a token. There are at most some 300 strata."""
     tokens = rows.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
-    tokens = tokens.where(~F.col("token").rlike(_PLAIN))
+    tokens = tokens.where(~_is_plain(F.col("token")))
     tested = tokens.select(F.xxhash64("token"), graded(F.col("token")).alias("test"))
     cutoffs = structure_cutoffs(tested.distinct().select("test.*"), false_discovery_rate).collect()
     return F.create_map(*map(F.lit, chain.from_iterable(cutoffs))).cast("map<string, bigint>")
