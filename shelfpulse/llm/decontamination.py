@@ -20,6 +20,8 @@ from shelfpulse.llm.rows import unwrapped, wrapped
 from shelfpulse.llm.sharding import assign_shards, record_size
 from shelfpulse.llm.spans import SPANS, merge_spans, replace_spans
 from shelfpulse.llm.words import Words, folding
+from shelfpulse.operators.groups import union_all
+from shelfpulse.operators.skew import salted_join
 from shelfpulse.session import checkpoint
 
 # The bytes of benchmark that are broadcast at once. Their index takes about ten times as much.
@@ -36,7 +38,8 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. Its windows are broadcast as a hash set, every window of every
     document is looked up there, and each hit is verified word by word. Documents are not shuffled. A
-    benchmark beyond `max_broadcast_bytes` is cut into parts of that size, which take one pass each.
+    benchmark beyond `max_broadcast_bytes` is cut into parts of that size, which take one scan each, and
+    one join for them all.
 
     `item_ids` are distinct strings, sorted. An item without an id marks words but is not listed. A null or
     empty text has no words, on either side, and a long one is searched to its end. Every input row gives one
@@ -66,15 +69,28 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: i
         raise ValueError("a window must have at least one word")
     first, *later = _parts(benchmark, max_bytes)
     rows = wrapped(docs, found=_search(first, window_words, F.col("text")))
-    for part in later:
-        rows = checkpoint(rows).withColumn("more", _search(part, window_words, F.col("row.text")))
-        spans = (merge_spans(F.concat(f"found.{name}", f"more.{name}")).alias(name) for name in ("word_spans", "spans"))
-        item_ids = F.sort_array(F.array_union("found.item_ids", "more.item_ids")).alias("item_ids")
-        rows = rows.select("row", F.struct("found.n_words", *spans, item_ids).alias("found"))
+    if later:
+        rows = _with_further_hits(rows, later, window_words)
     n_hit = F.aggregate("found.word_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return rows.select("row", "found.*", n_hit.alias("n_hit"))
 
 
+def _with_further_hits(rows: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+    """Merge into `found` what the other parts find. Only hits are stored, once for all copies of a text."""
+    rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)))
+
+    def hits(part: DataFrame) -> DataFrame:
+        searched = rows.select("digest", _search(part, window_words, F.col("row.text")).alias("more"))
+        return checkpoint(searched.where("size(more.spans) > 0").distinct())
+
+    further = union_all(map(hits, parts)).groupBy("digest").agg(F.collect_list("more").alias("more"))
+    each = F.array_prepend(F.coalesce("more", F.array()), F.col("found"))
+    spans = (merge_spans(F.flatten(each[name])).alias(name) for name in ("word_spans", "spans"))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(each["item_ids"]))).alias("item_ids")
+    joined = salted_join(rows, [further], ["digest"], "left")
+    return joined.select("row", F.struct("found.n_words", *spans, item_ids).alias("found"))
+
+
 def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     """The distinct items in parts, none of which passes `max_bytes` by more than one item."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna(subset="text")

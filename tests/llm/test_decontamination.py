@@ -6,7 +6,7 @@ import pytest
 
 from shelfpulse.llm import decontamination, jobs, jobs_sql, words
 from shelfpulse.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, group_limit, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import BENCHMARK, ODD_TEXTS, frame, prose
 
@@ -64,6 +64,14 @@ def test_odd_items_match_brute_force_in_one_pass_or_several(spark, max_bytes):
         assert sum(len(words_in(row.text[slice(*span)])) for span in row.spans) == len(hit_words)
 
 
+def test_a_much_copied_leak_goes_whichever_part_of_the_benchmark_it_quotes(spark):
+    items = [(i, prose(i, 12)) for i in range(3)]
+    texts = [None, "clean", *(f"see {text}" for _, text in items)] * 30
+    with group_limit(spark, 8):
+        kept = drop_contaminated(frame(spark, enumerate(texts)), frame(spark, items, BENCHMARK), 10, 130).collect()
+    assert sorted(row.doc_id for row in kept) == [i for i, text in enumerate(texts) if text in (None, "clean")]
+
+
 def test_a_hash_collision_is_not_a_hit(monkeypatch):
     monkeypatch.setattr(words, "_hash", lambda folded, starts, ends: np.zeros(len(starts), np.uint64))
     index = decontamination._Index.of(["1", "2"], [b"a b", b"c d"], 10)
