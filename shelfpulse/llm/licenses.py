@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named, text_literal, with_columns
+from shelfpulse.llm.arrays import let, running
 from shelfpulse.llm.license_templates import TEMPLATES
 from shelfpulse.llm.rows import unwrapped, wrapped
+from shelfpulse.llm.spans import match_spans
 from shelfpulse.operators.skew import salted_join
 from shelfpulse.session import checkpoint, temporary_checkpoints
 
@@ -25,7 +29,7 @@ _LEGAL_WORDS = (
 )
 _COPYRIGHT_STATEMENT = r"copyright\s*(?:\(c\)|©)?\s*\d{4}[^.\n]*"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
-# A licence file falls into paragraphs. Any other falls into lines, but its comment lines stay together.
+# Every file falls into paragraphs. An ordinary one also falls into lines, but its comment lines stay together.
 _PARAGRAPH_BREAK = r"\n\s*\n"
 _LINE_BREAK = r"\n(?![ \t]*(?:#|//|\*|--|;|%))"
 
@@ -35,8 +39,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Replace the `text` of each file by its `license`, with the match's `score`, its `origin` and `license_dir`.
 
-    `files` has `repo`, `path` and `text`. A file's notices are all the lines and comment blocks with legal
-    words, wherever they stand; a file named like LICENSE or COPYING is also one notice as a whole. Each
+    `files` has `repo`, `path` and `text`. A file's notices are all the lines, comment blocks and paragraphs with
+    legal words, wherever they stand, and the runs of lines that a template would fill around those words. For
+    a file named like LICENSE or COPYING, they are such paragraphs and the file as a whole. Each
     distinct notice is compared with the `(license, wording)` templates by the cosine of TF-IDF vectors of
     words and word pairs. Terms are weighted by how few licences use them, so a verdict does not depend on
     the rest of the corpus. A file takes its best match of at least `min_score`, but any grant comes before
@@ -57,7 +62,7 @@ def scan_licenses(
     rows = with_columns(rows, folder=f"struct(repo, {directory} AS dir)", name="try_element_at(segments, -1)")
     rows = rows.withColumn("is_license", F.coalesce(F.col("name").rlike(_LICENSE_FILE), F.lit(False)))
     rows = rows.withColumns({"row": F.col("row").dropFields("text"), "row_id": F.monotonically_increasing_id()})
-    rows = checkpoint(rows.select("row", "row_id", "folder", "is_license", _notices().alias("notices")))
+    rows = checkpoint(rows.select("row", "row_id", "folder", "is_license", _notices(templates).alias("notices")))
     with temporary_checkpoints() as keep:
         own = keep(_own_licenses(rows, templates, min_score))
         rows = rows.drop("notices").join(own, "row_id", "left")
@@ -72,12 +77,68 @@ def scan_licenses(
     return unwrapped(judged, "license", "score", "origin", "license_dir")
 
 
-def _notices() -> Column:
+def _notices(templates: Sequence[tuple[str, str]]) -> Column:
     def legal(parts: Column) -> Column:
         return F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS))
 
-    of_license_file = F.array_append(legal(F.split("text", _PARAGRAPH_BREAK)), F.col("text"))
-    return F.array_distinct(F.when(F.col("is_license"), of_license_file).otherwise(legal(F.split("text", _LINE_BREAK))))
+    text = F.col("text")
+    paragraphs = legal(F.split(text, _PARAGRAPH_BREAK))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    passages = let(lines, lambda lines: _passages(lines, templates))
+    notices = F.when(F.col("is_license"), F.array_append(paragraphs, text))
+    notices = notices.when(text.rlike(_LEGAL_WORDS), F.concat(legal(F.split(text, _LINE_BREAK)), paragraphs, passages))
+    return F.array_distinct(notices.otherwise(F.array()))
+
+
+def _passages(lines: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """The runs of lines that each template covers when its first legal words are laid on the same words in a text.
+
+    A line is covered if its middle is. So a header is taken whole, however it is wrapped or divided, and without
+    the code beside it. Lengths count only words, as indentation and comment marks differ from file to file.
+    """
+    reaches = _reaches(templates)
+
+    def runs(bare: Column, ends: Column) -> Column:
+        middles = F.transform(ends, lambda end, i: end - F.length(bare[i]) / 2)
+        return let(middles, lambda middles: F.flatten(F.transform(bare, lambda _, i: runs_at(i, bare, ends, middles))))
+
+    def runs_at(i: Column, bare: Column, ends: Column, middles: Column) -> Column:
+        # Legal words may be wrapped themselves, and then belong to the line in which they start.
+        with_next, start = F.concat_ws("", bare[i], F.get(bare, i + 1)), F.coalesce(F.get(ends, i - 1), F.lit(0))
+        hits = F.filter(match_spans(with_next, _LEGAL_WORDS), lambda hit: start + hit["start"] < ends[i])
+
+        def of_hit(hit: Column) -> Column:
+            fitting = F.filter(reaches, lambda reach: reach["words"] == hit["value"])
+            return F.transform(fitting, lambda reach: covered(i, start + hit["start"], reach, middles))
+
+        return F.when(with_next.rlike(_LEGAL_WORDS), F.flatten(F.transform(hits, of_hit))).otherwise(F.array())
+
+    def covered(i: Column, at: Column, reach: Column, middles: Column) -> Column:
+        """The first and last line in one number, as Spark takes quadratic time to find distinct structs."""
+        back = F.least(i, reach["before"])
+        above = F.filter(F.slice(middles, i - back + 1, back), lambda middle: middle >= at - reach["before"])
+        below = F.filter(F.slice(middles, i + 2, reach["after"]), lambda middle: middle <= at + reach["after"])
+        return F.shiftleft((i - F.size(above)).cast("long"), 32) + i + F.size(below)
+
+    def wording(run: Column) -> Column:
+        first, last = F.shiftright(run, 32).cast("int"), (run % 2**32).cast("int")
+        return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+
+    def measured(bare: Column) -> Column:
+        return let(running(F.transform(bare, lambda line: F.length(line)), add), lambda ends: runs(bare, ends))
+
+    def words_only(line: Column) -> Column:
+        return F.ltrim(F.regexp_replace(F.concat(F.lower(line), F.lit(" ")), r"[^\p{L}\p{N}]+", " "))
+
+    return F.transform(F.array_distinct(let(F.transform(lines, words_only), measured)), wording)
+
+
+def _reaches(templates: Sequence[tuple[str, str]]) -> Column:
+    """The first legal `words` of the templates, with the length of the wording `before` and `after` their start."""
+    hits = (re.search(_LEGAL_WORDS, re.sub(r"[\W_]+", " ", wording.lower()).strip()) for _, wording in templates)
+    reaches = sorted({(hit[0], hit.start(), len(hit.string) - hit.start()) for hit in hits if hit})
+    listed = ", ".join(f"struct({text_literal(words)}, {before}, {after})" for words, before, after in reaches)
+    return F.expr(f"array({listed})").cast("array<struct<words: string, before: int, after: int>>")
 
 
 def _own_licenses(rows: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:

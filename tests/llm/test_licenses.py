@@ -44,6 +44,22 @@ def test_notices_headers_and_license_files_are_recognised(spark, without_python_
     assert dict(found.select("path", "license").collect()) == {path: spdx for path, _, spdx in cases}
 
 
+def test_wrapped_headers_without_comment_marks_are_scored_whole(spark, without_python_tasks):
+    code = "\n".join(f"total_{i} = compute(width, height, {i})" for i in range(200))
+    layouts = ["{}", '"""\n{}\n"""', "<!--\n{}\n-->", "/* {} */"]
+    files, expected = [("r", "LICENSE", STANDARD_TEXTS["Unlicense"])], {}
+    for spdx, text in STANDARD_TEXTS.items():
+        clauses = re.split(r"(?<=[a-z][.:]) ", text)
+        indented = "\n\n".join(textwrap.indent(textwrap.fill(clause, 50), " " * 8) for clause in clauses)
+        for header in (textwrap.fill(text, 76), indented.replace("\n", "\r\n"), text.replace(" ", "\n")):
+            for layout in layouts:
+                expected[path := f"{spdx}/{len(files)}"] = (spdx, pytest.approx(1))
+                files.append(("r", path, f"{code}\n{layout.format(header)}\n{code}"))
+    files.append(("r", "story.txt", textwrap.fill(f"{prose(1, 80)} You need a driving licence. {prose(2, 80)}")))
+    found = scan_licenses(frame(spark, files, FILES)).where("origin = 'notice'").collect()
+    assert {row.path: (row.license, row.score) for row in found} == expected
+
+
 @pytest.mark.parametrize("limit", [1000, 5])
 def test_files_inherit_from_the_nearest_license_file(spark, limit):
     cases = [
