@@ -7,7 +7,8 @@ import math
 import re
 from collections.abc import Iterator
 
-_MAX_DEPTH = 64
+_SPACE = re.compile(r"[ \t\n\r]*")
+_CLOSERS = {"[": "]", "{": "}"}
 _CANONICAL = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 _TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
@@ -30,64 +31,138 @@ _ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "forma
 
 
 def parse(text: str):
-    """The value of a JSON text, with whole numbers as integers.
+    """The value of a JSON text of any depth, with whole numbers as integers.
 
     Raises `ValueError` also for what has no canonical form: repeated keys, numbers that are not finite,
-    unpaired surrogates, and nesting beyond 64 levels.
+    and unpaired surrogates.
     """
+    decoder = json.JSONDecoder(object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
     try:
-        value = json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
-    except RecursionError as error:
-        raise ValueError("nested too deeply") from error
-    if text.count("[") + text.count("{") > _MAX_DEPTH and any(depth > _MAX_DEPTH for depth, _ in walk(value)):
-        raise ValueError("nested too deeply")
+        value = decoder.decode(text)
+    except RecursionError:
+        value = _parse_deep(text, decoder)
     canonical(value).encode()
     return value
 
 
 def canonical(value) -> str:
     """One spelling per value: keys sorted by code point, no white space, and no escapes but those required."""
-    return _CANONICAL.encode(value)
+    try:
+        return _CANONICAL.encode(value)
+    except RecursionError:
+        return _canonical_deep(value)
 
 
-def walk(value, depth: int = 0) -> Iterator[tuple[int, object]]:
-    """The value and all those inside it, each with its depth."""
-    yield depth, value
-    if isinstance(value, dict | list):
-        for inner in value.values() if isinstance(value, dict) else value:
-            yield from walk(inner, depth + 1)
+def walk(value) -> Iterator[object]:
+    """The value and all those inside it, in no particular order."""
+    pending = [value]
+    while pending:
+        yield (value := pending.pop())
+        if isinstance(value, dict | list):
+            pending += value.values() if isinstance(value, dict) else value
 
 
 def check_schema(schema: dict | bool) -> None:
     """Refuse a schema with a keyword that `violations` would not enforce."""
-    if isinstance(schema, dict):
-        if unknown := schema.keys() - {*_CONSTRAINTS, *_STRUCTURE, *_ANNOTATIONS}:
-            raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-        for inner in (*schema.get("properties", {}).values(), schema.get("items"), schema.get("additionalProperties")):
-            check_schema(inner)
+    pending = [schema]
+    while pending:
+        if isinstance(schema := pending.pop(), dict):
+            if unknown := schema.keys() - {*_CONSTRAINTS, *_STRUCTURE, *_ANNOTATIONS}:
+                raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+            pending += (*schema.get("properties", {}).values(), schema.get("items"), schema.get("additionalProperties"))
 
 
 def violations(value, schema: dict | bool, path: str = "$") -> Iterator[str]:
     """Each place where the value breaks a JSON Schema, as `path:keyword`."""
-    if isinstance(schema, bool):
-        yield from [] if schema else [f"{path}:unexpected"]
-        return
-    kind, allowed = _TYPES.get(type(value), "null"), schema.get("type")
-    allowed = [allowed] if isinstance(allowed, str) else allowed
-    if allowed is not None and kind not in allowed and not (kind == "integer" and "number" in allowed):
-        yield f"{path}:type"
-        return
-    for keyword, (types, holds) in _CONSTRAINTS.items():
-        applies = keyword in schema and (types is object or (isinstance(value, types) and kind != "boolean"))
-        if applies and not holds(value, schema[keyword]):
-            yield f"{path}:{keyword}"
-    if kind == "object":
-        declared, otherwise = schema.get("properties", {}), schema.get("additionalProperties", True)
-        for name in sorted(value):
-            yield from violations(value[name], declared.get(name, otherwise), f"{path}.{name}")
-    if kind == "array":
-        for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+    pending = [(value, schema, path)]
+    while pending:
+        value, schema, path = pending.pop()
+        if isinstance(schema, bool):
+            yield from [] if schema else [f"{path}:unexpected"]
+            continue
+        kind, allowed = _TYPES.get(type(value), "null"), schema.get("type")
+        allowed = [allowed] if isinstance(allowed, str) else allowed
+        if allowed is not None and kind not in allowed and not (kind == "integer" and "number" in allowed):
+            yield f"{path}:type"
+            continue
+        for keyword, (types, holds) in _CONSTRAINTS.items():
+            applies = keyword in schema and (types is object or (isinstance(value, types) and kind != "boolean"))
+            if applies and not holds(value, schema[keyword]):
+                yield f"{path}:{keyword}"
+        if kind == "object":
+            declared, otherwise = schema.get("properties", {}), schema.get("additionalProperties", True)
+            for name in sorted(value, reverse=True):
+                pending.append((value[name], declared.get(name, otherwise), f"{path}.{name}"))
+        if kind == "array":
+            for index in reversed(range(len(value))):
+                pending.append((value[index], schema.get("items", True), f"{path}[{index}]"))
+
+
+def _parse_deep(text: str, decoder: json.JSONDecoder):
+    """`decoder.decode` with a stack of its own. It is slower, but not held to the interpreter's recursion limit."""
+
+    def past(mark: str, at: int) -> int:
+        if not text.startswith(mark, at):
+            raise ValueError(f"expected {mark} at {at}")
+        return _SPACE.match(text, at + len(mark)).end()
+
+    def past_scalar(at: int) -> int:
+        value, end = decoder.raw_decode(text, at)
+        contents[-1].append(value)
+        return past("", end)
+
+    # What closes each open container, and what it holds so far. An object's keys and values alternate.
+    closers, contents, at = [], [[]], past("", 0)
+    while True:
+        if closers and closers[-1] == "}":
+            if not text.startswith('"', at):
+                raise ValueError(f"expected a key at {at}")
+            at = past(":", past_scalar(at))
+        if closer := _CLOSERS.get(text[at : at + 1]):
+            closers.append(closer)
+            contents.append([])
+            if not text.startswith(closer, at := past(text[at], at)):
+                continue
+        else:
+            at = past_scalar(at)
+        while closers and text.startswith(closers[-1], at):
+            closer, items = closers.pop(), contents.pop()
+            contents[-1].append(items if closer == "]" else _object(list(zip(items[::2], items[1::2]))))
+            at = past(closer, at)
+        if not closers:
+            break
+        at = past(",", at)
+    if at < len(text):
+        raise ValueError(f"expected the end at {at}")
+    return contents[0][0]
+
+
+def _canonical_deep(value) -> str:
+    """`canonical` with a stack of its own, which holds each open container and its members yet to be written."""
+
+    def members(container: dict | list) -> Iterator[tuple[str, object]]:
+        if isinstance(container, list):
+            return (("," if i else "", item) for i, item in enumerate(container))
+        return ((f"{',' if i else ''}{canonical(key)}:", container[key]) for i, key in enumerate(sorted(container)))
+
+    parts, pending, open_ids = [], [(None, "", members([value]))], set()
+    while pending:
+        identity, closer, rest = pending[-1]
+        for lead, inner in rest:
+            if isinstance(inner, dict | list):
+                if id(inner) in open_ids:
+                    raise ValueError("a value contains itself")
+                opener = "{" if isinstance(inner, dict) else "["
+                parts.append(lead + opener)
+                pending.append((id(inner), _CLOSERS[opener], members(inner)))
+                open_ids.add(id(inner))
+                break
+            parts.append(lead + _CANONICAL.encode(inner))
+        else:
+            parts.append(closer)
+            pending.pop()
+            open_ids.discard(identity)
+    return "".join(parts)
 
 
 def _object(pairs: list[tuple[str, object]]) -> dict:

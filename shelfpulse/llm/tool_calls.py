@@ -249,7 +249,7 @@ def _checked(call: dict, tools: dict) -> dict:
         arguments = parse(call["arguments"] or "")
     except ValueError:
         return call | {"needs": set(), "faults": ["malformed_arguments", *faults]}
-    references = (value.get("$ref") for _, value in walk(arguments) if isinstance(value, dict))
+    references = (value.get("$ref") for value in walk(arguments) if isinstance(value, dict))
     needs = {reference for reference in references if isinstance(reference, str)}
     faults += violations(arguments, tools.get(call["name"], True))
     return call | {"arguments": arguments, "needs": needs, "faults": faults}

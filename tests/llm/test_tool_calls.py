@@ -159,12 +159,46 @@ def test_schema_violations(arguments, expected):
     assert list(violations(parse(arguments), ADD)) == expected
 
 
-@pytest.mark.parametrize("text", ["", "NaN", "1e999", '{"a": 1, "a": 2}', '"\\ud800"', "[" * 99 + "]" * 99])
+@pytest.mark.parametrize("text", ["", "NaN", "1e999", '{"a": 1, "a": 2}', '"\\ud800"', "[" * 99 + "]" * 98])
 def test_values_without_a_canonical_form_are_refused(text):
     with pytest.raises(ValueError):
         parse(text)
 
 
+@both_layouts
+def test_deeply_nested_arguments_are_checked_ordered_and_canonical(spark, max_task_bytes):
+    def nested(depth):
+        return '{"unit": 2, "terms": [' + '{"z": 1.0, "k": [ ' * depth + '{"$ref": "a"}' + " ]}" * depth + "]}"
+
+    depths = [40, 600, 20_000]
+    messages = [(depth, 1, "assistant", "", [("b", "add", nested(depth)), call("a")]) for depth in depths]
+    calls = events_of(spark, messages, max_task_bytes).where("kind = 'call'").collect()
+    expected = [("a", ["unanswered"]), ("b", ["$.unit:enum", "unanswered"])]
+    assert [(event.call_id, event.faults) for event in calls] == expected * len(depths)
+    for depth, event in zip(depths, calls[1::2]):
+        terms = '{"k":[' * depth + '{"$ref":"a"}' + '],"z":1}' * depth
+        assert event.json == '{"arguments":{"terms":[' + terms + '],"unit":2},"id":"b","name":"add","type":"call"}'
+
+
+@pytest.mark.parametrize("depth", [99, 20_000])
+def test_depth_does_not_change_what_is_read_or_refused(depth):
+    def nested(text):
+        return "[" * depth + text + "]" * depth
+
+    assert canonical(parse(nested(""))) == nested("")
+    assert canonical(parse(nested(' {"b" : [ ], "a": { }},\n2.0, "]", null'))) == nested('{"a":{},"b":[]},2,"]",null')
+    broken = ["1,", ",1", "1 2", "[}", "]", "[", '{"a"}', '{"a":}', '{"a":1,}', "{1:2}", '{"a":1,"a":2}', "NaN"]
+    for text in (*broken, '"\\ud800"'):
+        with pytest.raises(ValueError):
+            parse(nested(text))
+
+
+def test_a_deep_schema_is_enforced_to_its_end():
+    schema = parse('{"items":' * 2000 + '{"minimum":0}' + "}" * 2000)
+    check_schema(schema)
+    assert list(violations(parse("[" * 2000 + "-1" + "]" * 2000), schema)) == ["$" + "[0]" * 2000 + ":minimum"]
+
+
 def test_endless_nesting_and_unenforced_keywords_are_refused():
     with pytest.raises(ValueError):
         parse("[" * 1_000_000)
