@@ -2,7 +2,8 @@
 
 Three tests ask different questions: whether symbols repeat too often, whether the token dwells in one
 half of the alphabet, and whether neighbouring symbols are related. Each statistic is standardised for
-the token's own length. All of it is written in Spark's own functions.
+the token's own length. They can hardly tell a long word from random letters, so a token of letters in one
+case also takes a test of its spelling. All of it is written in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from shelfpulse.llm.arrays import indices, let
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "letters": ascii_lowercase,
+    "upper_letters": ascii_uppercase,
     "base32": ascii_uppercase + "234567",
     "lower_base32": ascii_lowercase + "234567",
     "base36": digits + ascii_lowercase,
@@ -29,6 +32,15 @@ ENCODINGS = {
     "mixed": ascii_uppercase + ascii_lowercase + digits + "+/-_",
 }
 
+# Each letter with those that commonly follow it in English, German, French or Spanish.
+_SPELLING = """
+    a:bcdfgiklmnprstuvxy b:aeiloruy c:acehiklortu d:adeiorsu e:abcdefghilmnprstuvwx f:aefilortu g:aehilnorstu
+    h:aeilortu i:abcdefglmnoprstvz j:aeou k:aeiostu l:adeilostuy m:abeimopu n:acdefgiknostuz o:bcdfgilmnoprstuvw
+    p:aefhiloprstu q:u r:abcdegiklmnorstuvy s:acehiopstu t:aehiorstuyz u:abcdefgilmnprstx v:aeio w:aehio x:eipt
+    y:eops z:aeiou
+"""
+_FOLLOWERS = dict(entry.split(":") for entry in _SPELLING.split())
+
 # A grade is a p-value rounded up to a power of exp(-1/8), which leaves it a valid p-value.
 _GRADES_PER_NAT = 8
 _TOP_GRADE = 400
@@ -61,8 +73,14 @@ def inferred_encoding(token: Column) -> Column:
 
 def surprise(token: Column, alphabet: Column) -> Column:
     """Minus the logarithm of the battery's p-value, by Fisher's method, for a token of three or more symbols."""
+
+    def with_spelling(general: Column) -> Column:
+        # Spelling says most about words, so it weighs double in the combination (Good, 1955).
+        weighted = let(_spelling_surprise(token) + general / 2, lambda total: total - F.log(2 - F.exp(-total)))
+        return F.when(alphabet.isin(ascii_lowercase, ascii_uppercase), weighted).otherwise(general)
+
     both = _uniformity_surprise(token, alphabet) + _order_surprise(token, alphabet)
-    return let(both, lambda total: total - F.log1p(total))
+    return let(let(both, lambda total: total - F.log1p(total)), with_spelling)
 
 
 def structure_cutoffs(grades: DataFrame, false_discovery_rate: float) -> DataFrame:
@@ -125,6 +143,19 @@ def _order_surprise(token: Column, alphabet: Column) -> Column:
     return let(let(let(token.cast("binary"), centred), statistics), jointly)
 
 
+def _spelling_surprise(token: Column) -> Column:
+    """Whether too many neighbouring letters are pairs that are common in words.
+
+    Successive pairs share a letter, which the variance of their count allows for.
+    """
+    followers, k = "".join(_FOLLOWERS.values()), len(_FOLLOWERS)
+    chance, twice_running = len(followers) / k**2, sum(len(_FOLLOWERS[letter]) for letter in followers) / k**3
+    common = "|".join(f"{letter}(?=[{after}])" for letter, after in _FOLLOWERS.items())
+    pairs = F.length(token) - 1
+    variance = pairs * chance * (1 - chance) + 2 * (pairs - 1) * (twice_running - chance**2)
+    return let((F.regexp_count(token, F.lit(f"(?i){common}")) - pairs * chance) / F.sqrt(variance), _normal_surprise)
+
+
 def _normal_surprise(z: Column) -> Column:
     """Minus the logarithm of the normal upper tail, by the approximation of Lin (1989)."""
     beyond = F.log(F.lit(2.0)) + 0.717 * F.abs(z) + 0.416 * z * z

@@ -27,6 +27,8 @@ _PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|(?!.*[A-Z][A-Z])[A-Za-z]+)$
 # A token of both cases is also plain if five sixths of it are words and separators, as in a name or a path.
 # That holds for about 4 in 10,000 random keys of 20 characters, and for fewer of any longer ones.
 _WORD_OR_SEPARATOR = "[A-Z]?[a-z]{3,}|[+/_-]"
+# A long run of letters in one case may be a word or a key, so it is tested even where its token is plain.
+_LETTER_RUN = "(?<![A-Za-z])(?:[a-z]{20,}|[A-Z]{20,})(?![A-Za-z])"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
@@ -35,7 +37,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span is the
     value alone, without its name. A `random` span is a token of 20 or more characters that lies inside
     no other span, that is not plainly words, and that the randomness tests do not clear. They err on the safe
-    side: a short identifier full of abbreviations and digits can pass for a key.
+    side: a short identifier full of abbreviations and digits can pass for a key. Among plain words, each run of
+    20 or more letters in one case is tested as a token of its own.
 
     Tokens are cleared under false-discovery control over the distinct tokens of all documents: of those
     cleared, at most `false_discovery_rate` are expected to be truly random. The texts are read once for
@@ -62,17 +65,30 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
 
     def looks_random(match: Column) -> Column:
         cleared = let(graded(match["value"]), lambda test: test["grade"] >= F.try_element_at(cutoffs, test["stratum"]))
-        return ~_is_plain(match["value"]) & ~cleared.eqNullSafe(True)
+        return ~cleared.eqNullSafe(True)
 
     found = F.concat(
         _labelled(_assigned_values(text), "assign"),
         _labelled(match_spans(text, _ACCESS), "access"),
         _labelled(match_spans(text, _HEX), "hex"),
-        _labelled(F.filter(match_spans(text, _TOKEN), looks_random), "random"),
+        _labelled(F.filter(_candidates(text), looks_random), "random"),
     )
     return rows.withColumn("found", F.sort_array(found)).withColumn("secrets", _without_covered(F.col("found")))
 
 
+def _candidates(text: Column) -> Column:
+    """The spans to test: the tokens that are not plain, and the long runs of letters in those that are."""
+
+    def within(token: Column) -> Column:
+        def in_text(run: Column) -> Column:
+            return run.withField("start", token["start"] + run["start"]).withField("end", token["start"] + run["end"])
+
+        runs = F.transform(match_spans(token["value"], _LETTER_RUN), in_text)
+        return F.when(_is_plain(token["value"]), runs).otherwise(F.array(token))
+
+    return F.flatten(F.transform(match_spans(text, _TOKEN), within))
+
+
 def _is_plain(token: Column) -> Column:
     is_wordy = 6 * F.length(F.regexp_replace(token, _WORD_OR_SEPARATOR, "")) <= F.length(token)
     return token.rlike(_PLAIN) | (token.rlike("[A-Z]") & is_wordy)
@@ -89,7 +105,9 @@ def _assigned_values(text: Column) -> Column:
 def _cutoffs(rows: DataFrame, false_discovery_rate: float) -> Column:
     """A map from each stratum to the grade that clears a token. There are at most some 300 strata."""
     tokens = rows.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
-    tokens = tokens.where(~_is_plain(F.col("token")))
+    runs = F.regexp_extract_all("token", F.lit(_LETTER_RUN), 0)
+    candidates = F.when(~_is_plain(F.col("token")), F.array("token")).otherwise(runs)
+    tokens = tokens.select(F.explode(candidates).alias("token"))
     tested = tokens.select(F.xxhash64("token"), graded(F.col("token")).alias("test"))
     cutoffs = structure_cutoffs(tested.distinct().select("test.*"), false_discovery_rate).collect()
     return F.create_map(*map(F.lit, chain.from_iterable(cutoffs))).cast("map<string, bigint>")
