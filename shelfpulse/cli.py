@@ -9,7 +9,7 @@ from dataclasses import asdict, fields
 from pyspark.sql import SparkSession
 
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
-from shelfpulse.plans import monitor, reports
+from shelfpulse.plans import history, monitor, reports
 from shelfpulse.session import build_session
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.streaming import metrics, search
@@ -46,6 +46,11 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    log = history.refresh_history(spark, options.source, options.state)
+    log.groupBy("run").sum("n_read", "n_inserted", "n_updated", "n_points").orderBy("run").show()
+
+
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     choices = monitor.MonitorOptions(**{field.name: getattr(options, field.name) for field in fields(monitor.STANDARD)})
     verdicts = monitor.anomaly_monitor(spark, options.data, options.state, options.out, choices, options.import_models)
@@ -82,6 +87,11 @@ def _parser() -> ArgumentParser:
     command.add_argument("--max-days", type=int, help="stop after this many days")
     command.set_defaults(run=_backfill)
 
+    command = commands.add_parser("refresh", help="take new files of metric loads into the stored history")
+    command.add_argument("--source", required=True, help="Parquet file or folder of the loads")
+    command.add_argument("--state", required=True, help="folder that keeps the history between runs")
+    command.set_defaults(run=_refresh)
+
     command = commands.add_parser("monitor", parents=[folders], help="judge the newest point of every metric")
     command.add_argument("--state", required=True, help="folder that keeps the models between runs")
     command.add_argument("--import-models", action="store_true", help="start a new state from the supplied models")

@@ -15,14 +15,14 @@ from shelfpulse.operators.series.settings import CYCLE_DAY
 SERIES = ("series_id",)
 
 
-def _winning_load(value: str) -> str:
+def winning_load(value: str) -> str:
     """The last load of a finite value, the greatest on ties. A missing value corrects nothing."""
     return f"max(IF({finite(value)} IS NULL, NULL, struct(loaded_at, {value})))"
 
 
 def last_loaded(loads: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The load that counts for every point. Pieces may be resolved first and together later, in any order."""
-    winner = _winning_load("y")
+    winner = winning_load("y")
     points = loads.groupBy(*keys, "ds").agg(*named(y=f"{winner}.y", loaded_at=f"{winner}.loaded_at"))
     return points.where("y IS NOT NULL")
 
@@ -35,10 +35,10 @@ def current_points(
     `plans` adds `yhat`, resolved like `y` and null where there is none. `marks` adds `masked`, true at
     exactly the times listed as known anomalies. Both ride along in the one shuffle of the points.
     """
-    rows, values = loads.selectExpr(*keys, "ds", "y", "loaded_at"), {"y": f"{_winning_load('y')}.y"}
+    rows, values = loads.selectExpr(*keys, "ds", "y", "loaded_at"), {"y": f"{winning_load('y')}.y"}
     if plans is not None:
         rows = rows.unionByName(plans.selectExpr(*keys, "ds", "yhat", "loaded_at"), allowMissingColumns=True)
-        values["yhat"] = f"{_winning_load('yhat')}.yhat"
+        values["yhat"] = f"{winning_load('yhat')}.yhat"
     if marks is not None:
         rows = rows.unionByName(marks.selectExpr(*keys, "ds", "true AS masked"), allowMissingColumns=True)
         values["masked"] = "bool_or(masked) IS TRUE"

@@ -17,6 +17,7 @@ from shelfpulse.operators.outliers.features import POWER, with_features, with_ow
 from shelfpulse.operators.series.points import SERIES, current_points, newest_and_pace, without_newest
 from shelfpulse.operators.series.screening import CYCLE_CHECK
 from shelfpulse.operators.series.settings import CYCLE_DAY, SEN_LEVEL, SMOOTH_N, resolved, with_settings
+from shelfpulse.plans.history import MetricHistory
 from shelfpulse.plans.models import state_table
 from shelfpulse.plans.readers import read_calendar, read_points
 from shelfpulse.plans.series import merge_feed, screen_all
@@ -220,13 +221,14 @@ def configured_monitor(
 def hourly_monitor(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Take in the newest delivery, and judge each hourly metric at its newest hour.
+    """Take in the new loads and the newest delivery, and judge each hourly metric at its newest hour.
 
     Other metrics get the status 'not_hourly', and their models are left as they are.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    monitor = Monitor.open(inputs, state_dir or folder, folder, MonitorOptions(step="H"), seeded=True)
-    history, _ = merge_feed(inputs, state_dir or folder)
+    state_dir = state_dir or folder
+    monitor = Monitor.open(inputs, state_dir, folder, MonitorOptions(step="H"), seeded=True)
+    history, _ = merge_feed(inputs, MetricHistory.open(spark, state_dir), state_dir)
     with temporary_checkpoints():
         points = current_points(checkpoint(history), marks=inputs.read("known_anomalies")).cached()
         newest = store(points.apply(newest_and_pace), f"{folder}/newest_points")

@@ -10,6 +10,7 @@ from shelfpulse.operators.series import feed, screening, sensitivity, spectrum
 from shelfpulse.operators.series.peaks import strongest_peaks
 from shelfpulse.operators.series.points import blank_masked, describe, last_loaded
 from shelfpulse.operators.series.settings import check_settings, with_settings
+from shelfpulse.plans.history import MetricHistory
 from shelfpulse.plans.readers import read_points
 from shelfpulse.session import output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
@@ -40,19 +41,22 @@ def series_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines.selectExpr("line_id", "series_id", "ds", "y", "status")
 
 
-def merge_feed(inputs: Inputs, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert the delivery into the history in `folder`, which the first run builds. Returns it after and before."""
-    history = UpsertTable(inputs.spark, f"{folder}/history", schemas.METRIC_POINTS, last_loaded)
-    history.upsert(last_loaded(inputs.read("metric_points")), version=0)
-    before, lines = history.read(), feed.typed_lines(inputs.read("metric_feed"))
+def merge_feed(inputs: Inputs, history: MetricHistory, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Bring the history up to date with the loads, and upsert the delivery. Returns it after and before the latter.
+
+    Bad lines are quarantined in `folder`.
+    """
+    history.refresh(inputs.path("metric_points"), log_idle=False)
+    before, lines = history.points.read(), feed.typed_lines(inputs.read("metric_feed"))
     _quarantine(lines, folder)
-    history.upsert(last_loaded(lines.where("status = 'ok'")))
-    return history.read(), before
+    history.points.upsert(last_loaded(lines.where("status = 'ok'")))
+    return history.points.read(), before
 
 
 def series_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert a delivery into the stored history, and say what became of each point. Its latest load wins."""
-    return feed.with_merge_outcome(*merge_feed(Inputs(spark, data_dir), output_folder(spark, out_dir)))
+    folder = output_folder(spark, out_dir)
+    return feed.with_merge_outcome(*merge_feed(Inputs(spark, data_dir), MetricHistory.open(spark, folder), folder))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:

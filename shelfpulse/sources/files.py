@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PUBLISHED = "_PUBLISHED"
@@ -25,6 +27,11 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def file_version(spark: SparkSession, path: str) -> str | None:
     """A name that changes whenever the file is replaced; None for a folder."""
     file_system, hadoop_path = locate(spark, path)

@@ -16,6 +16,10 @@ METRIC_KEY = "BIGINT"
 
 METRIC_POINTS = "series_id BIGINT, ds TIMESTAMP_NTZ, y DOUBLE, loaded_at TIMESTAMP_NTZ"
 
+HISTORY_COUNTS = "series_id BIGINT, n_read BIGINT, n_inserted BIGINT, n_updated BIGINT"
+
+HISTORY_LOG = f"run INT, {HISTORY_COUNTS}, n_points BIGINT, ds TIMESTAMP_NTZ, y DOUBLE"
+
 METRIC_PLANS = "series_id BIGINT, ds TIMESTAMP_NTZ, yhat DOUBLE, loaded_at TIMESTAMP_NTZ"
 
 METRIC_FEED = "line_id BIGINT, series_id BIGINT, ds_text STRING, y_text STRING, loaded_at TIMESTAMP_NTZ"

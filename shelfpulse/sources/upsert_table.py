@@ -18,6 +18,11 @@ _COMMITTED = "_COMMITTED"
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def appended(rows: DataFrame) -> DataFrame:
+    """All rows stay."""
+    return rows
+
+
 def newest_by(*keys: str) -> Merge:
     """A key's newest rows replace all of its older ones."""
 
@@ -76,8 +81,11 @@ class UpsertTable:
         if version > newest:
             self._commit(changes, version, version)
             self._compact(version)
-        stored = [folder for folder in self._committed() if folder.first == folder.last == version]
-        return self._merged(stored)
+        return self.applied(version)
+
+    def applied(self, version: int) -> DataFrame:
+        """The rows that one upsert stored."""
+        return self._merged([folder for folder in self._committed() if folder.first == folder.last == version])
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The merged table. `only` selects rows by key before the merge, so that the rest is not shuffled."""
