@@ -9,8 +9,9 @@ from dataclasses import asdict, fields
 from pyspark.sql import SparkSession
 
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
-from shelfpulse.plans import history, monitor, reports
+from shelfpulse.plans import history, monitor, reports, storage
 from shelfpulse.session import build_session
+from shelfpulse.sources.file_layout import TARGET_FILE_BYTES
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.streaming import metrics, search
 from shelfpulse.streaming.runner import follow
@@ -35,15 +36,24 @@ def _rules(options: Namespace) -> RankRules:
 
 
 def _rank(spark: SparkSession, options: Namespace) -> None:
-    reports.run_daily(
-        spark, options.run_date, options.data, options.out, _rules(options), options.database, options.compare_day
-    )
+    tables = options.data, options.out, _rules(options), options.database
+    reports.run_daily(spark, options.run_date, *tables, options.compare_day, options.file_bytes)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    reports.run_backfill(
-        spark, options.data, options.out, _rules(options), options.database, options.recreate, options.max_days
-    )
+    tables = options.data, options.out, _rules(options), options.database
+    reports.run_backfill(spark, *tables, options.recreate, options.max_days, options.file_bytes)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    table = options.out, options.report, options.file_bytes, options.database
+    for day in storage.compact_report(spark, *table, options.day):
+        print(day)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    for folder in storage.superseded_folders(spark, options.folder, options.table):
+        print(folder)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -67,8 +77,11 @@ def _parser() -> ArgumentParser:
     folders.add_argument("--data", required=True, help="folder of the input tables")
     folders.add_argument("--out", required=True, help="folder of the output tables")
 
-    ranks = ArgumentParser(add_help=False, parents=[folders])
-    ranks.add_argument("--database", help="catalog database in which to list the tables")
+    stored = ArgumentParser(add_help=False)
+    stored.add_argument("--database", help="catalog database in which to list the tables")
+    stored.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size of the reports' files")
+
+    ranks = ArgumentParser(add_help=False, parents=[folders, stored])
     ranks.add_argument("--min-sku-expo", type=int, default=DEFAULT_RULES.min_sku_expo)
     ranks.add_argument("--min-query-expo", type=int, default=DEFAULT_RULES.min_query_expo)
     ranks.add_argument("--top-n", type=int, default=DEFAULT_RULES.top_n)
@@ -87,6 +100,17 @@ def _parser() -> ArgumentParser:
     command.add_argument("--max-days", type=int, help="stop after this many days")
     command.set_defaults(run=_backfill)
 
+    command = commands.add_parser("compact", parents=[stored], help="merge a stored report's files to the target size")
+    command.add_argument("report", choices=reports.REPORTS)
+    command.add_argument("--out", required=True, help="folder of the report tables")
+    command.add_argument("--day", action="append", default=[], help="only this day; may be repeated")
+    command.set_defaults(run=_compact)
+
+    command = commands.add_parser("superseded", help="list the folders of replaced data, which are safe to delete")
+    command.add_argument("table", choices=(*reports.REPORTS, "history"))
+    command.add_argument("folder", help="folder of the report tables, or of the history's state")
+    command.set_defaults(run=_superseded)
+
     command = commands.add_parser("refresh", help="take new files of metric loads into the stored history")
     command.add_argument("--source", required=True, help="Parquet file or folder of the loads")
     command.add_argument("--state", required=True, help="folder that keeps the history between runs")

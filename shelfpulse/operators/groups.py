@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import column_list, named, number_array, with_columns
-from shelfpulse.operators.skew import MAX_BROADCAST_ROWS, max_group_rows, salted_join
-from shelfpulse.session import cached, checkpoint
+from shelfpulse.operators.skew import MAX_BROADCAST_ROWS, Sized, max_group_rows, salted_join
+from shelfpulse.session import cached, checkpoint, measured_checkpoint
 
 _ROWS_PER_TASK = 2_000_000
 _MAX_TASKS = 200_000
@@ -302,7 +302,11 @@ class GroupedRows:
     def repeated(self, key: str, values: Sequence[str | int]) -> GroupedRows:
         """Every group once for each of the given values of a further key. Nothing is shuffled."""
         repeats = self.map(lambda rows, _: with_columns(rows, **{key: f"explode({number_array(values)})"}))
-        return GroupedRows(tuple((rows, groups.by(key, fan_out=len(values))) for rows, groups in repeats.parts))
+        return repeats.by(key, len(values))
+
+    def by(self, key: str, fan_out: int) -> GroupedRows:
+        """Subgroups by a further key, at most `fan_out` to a group. Nothing is shuffled."""
+        return GroupedRows(tuple((rows, groups.by(key, fan_out=fan_out)) for rows, groups in self.parts))
 
     def where(self, condition: str) -> GroupedRows:
         return self.map(lambda rows, _: rows.where(condition))
@@ -318,17 +322,38 @@ class GroupedRows:
 def group_by_size(rows: DataFrame, *keys: str, shrink: Operator | None = None) -> GroupedRows:
     """Count the rows of every group and set the oversized groups apart.
 
-    The count reads only the key columns, and runs now. Checkpoint `rows` first if they are costly.
+    The count reads only the key columns, and runs now. If `rows` are costly, use `group_sized`.
     `shrink` is a pre-aggregation to try on the oversized groups; only those that stay so are split.
     """
+    sizes, too_large = rows.groupBy(*keys).count(), f"count > {max_group_rows(rows.sparkSession)}"
+    total, oversized = sizes.selectExpr("coalesce(sum(count), 0)", f"count_if({too_large})").first()
+    members = checkpoint(sizes.where(too_large).drop("count")) if oversized else None
+    return _divided(rows, keys, total, members, oversized, shrink)
+
+
+def group_sized(stored: Sized) -> GroupedRows:
+    """`group_by_size` for a `sized_checkpoint`. Only its crowded groups are counted, so usually nothing runs."""
+    if stored.crowded is None:
+        return _divided(stored.rows, stored.keys, stored.total)
+    sizes = stored.crowded.groupBy(*stored.keys).count()
+    too_large = sizes.where(f"count > {max_group_rows(sizes.sparkSession)}")
+    members, found = measured_checkpoint(too_large.drop("count"), oversized="count(*)")
+    return _divided(stored.rows, stored.keys, stored.total, members, found["oversized"])
+
+
+def _divided(
+    rows: DataFrame,
+    keys: tuple[str, ...],
+    total: int,
+    members: DataFrame | None = None,
+    oversized: int = 0,
+    shrink: Operator | None = None,
+) -> GroupedRows:
     spark, limit = rows.sparkSession, max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
-    total, oversized = sizes.selectExpr("coalesce(sum(count), 0)", f"count_if(count > {limit})").first()
     partitions = max(spark.sparkContext.defaultParallelism, min(total // _ROWS_PER_TASK, _MAX_TASKS))
     whole = WholeGroups(keys, partitions)
     if not oversized:
         return GroupedRows(((whole.gather(rows), whole),))
-    members = checkpoint(sizes.where(f"count > {limit}").drop("count"))
     split = SplitGroups(keys, partitions, block_rows=max(limit // 4, 2), members=members, count=oversized)
     marked = split.attach(rows, with_columns(members, _oversized="true"), "left")
     ordinary, large = (marked.where(f"_oversized IS {state}").select(rows.columns) for state in ("NULL", "TRUE"))

@@ -31,11 +31,14 @@ def item_versions(items: DataFrame) -> DataFrame:
     return on_sale(items, *ATTRIBUTES).distinct()
 
 
-def with_product_details(ranks: DataFrame, items: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Add attributes and picture: one row per combination, and nulls for an unknown product."""
+def with_product_details(ranks: DataFrame, items: DataFrame, pictures: DataFrame, may_be_hot: bool = True) -> DataFrame:
+    """Add attributes and picture: one row per combination, and nulls for an unknown product.
+
+    If no product `may_be_hot`, the ranks are read only once.
+    """
     # Exact copies of a picture row each count, but they travel through the join as one.
     paths = on_sale(pictures, "square_pic_path").groupBy(*PRODUCT, "square_pic_path").agg(*named(copies="count(*)"))
-    described = salted_join(ranks, [item_versions(items), paths], PRODUCT, "left")
+    described = salted_join(ranks, [item_versions(items), paths], PRODUCT, "left", may_be_hot)
     return with_columns(described, copies="explode_outer(sequence(1L, copies))").drop("copies")
 
 

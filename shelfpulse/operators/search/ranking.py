@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import named, with_columns
 from shelfpulse.functions.times import shift_day
-from shelfpulse.operators.groups import Groups, group_by_size
+from shelfpulse.operators.groups import Groups, group_by_size, group_sized
 from shelfpulse.operators.search.exposure import EXCLUDED_SORT, MEAN_INDEX, PAIR, exposure_sums, page_view_counts
+from shelfpulse.operators.skew import Sized, max_group_rows, sized_checkpoint
 from shelfpulse.session import checkpoint
 
 # Most impressions first, then the position nearest the top of the list.
@@ -31,6 +32,18 @@ class RankRules:
 DEFAULT_RULES = RankRules()
 
 
+def stored_counts(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> Sized:
+    """Checkpoint pair counts, sized by query and day, with the number of `listed` pairs and of all `impressions`."""
+    listed = f"count_if(expo_cnt > {rules.min_sku_expo})"
+    return sized_checkpoint(counts, "query", "dt", listed=listed, impressions="coalesce(sum(expo_cnt), 0)")
+
+
+def may_rank_widely(counts: Sized, rules: RankRules = DEFAULT_RULES) -> bool:
+    """Whether the `stored_counts` have impressions for so many busy queries that a product's ranks overfill a task."""
+    most_queries = counts.measures["impressions"] // max(rules.min_query_expo + 1, 1)
+    return most_queries > max_group_rows(counts.rows.sparkSession)
+
+
 def with_query_totals(counts: DataFrame, queries: Groups) -> DataFrame:
     """Add `query_expo`, the impressions of all the query's products that day."""
     return queries.with_totals(counts, query_expo="sum(expo_cnt)")
@@ -78,18 +91,17 @@ def with_daily_movement(ranks: DataFrame) -> DataFrame:
     return with_columns(ranks.selectExpr(*PAIR, "query_sku_rank", before), rank_change=_RANK_CHANGE)
 
 
-def exposure_shares(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:
+def exposure_shares(counts: Sized, rules: RankRules = DEFAULT_RULES) -> DataFrame:
     """Every product's share of its query's impressions and its rank, for all queries and without a limit.
 
-    Products shown too rarely to be listed still count towards the total. `counts` is read twice;
-    pass it stored or checkpointed.
+    Products shown too rarely to be listed still count towards the total. `counts` are `stored_counts`.
     """
 
     def shares(rows: DataFrame, queries: Groups) -> DataFrame:
         listed = with_query_totals(rows, queries).where(f"expo_cnt > {rules.min_sku_expo}")
         return queries.with_rank(listed, "query_rank", BY_EXPOSURE)
 
-    ranked = group_by_size(counts, "query", "dt").apply(shares)
+    ranked = group_sized(counts).apply(shares)
     ratio = "expo_cnt / query_expo AS query_expo_ratio"
     return ranked.selectExpr(*PAIR, "expo_cnt", "sku_avg_index", ratio, "query_rank", "query_expo")
 

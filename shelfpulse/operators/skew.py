@@ -1,14 +1,15 @@
-"""Size limits, and a join that stays balanced when one key holds much of the data."""
+"""Size limits, the search for keys that exceed them, and a join that stays balanced when one does."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import column_list, with_columns
-from shelfpulse.session import checkpoint
+from shelfpulse.session import checkpoint, measured_checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.shelfpulse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -16,24 +17,72 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 # A table that grows with the data is marked for broadcast only up to this many rows.
 MAX_BROADCAST_ROWS = 20_000
 
+# A key at the size limit is drawn about this often, and less than half as often with a chance below 1e-9.
+_DRAWS_AT_LIMIT = 128
+_SKETCHED_KEYS = 1_000_000
+_MAX_SUSPECTS = 1_000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def salted_join(rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str = "inner") -> DataFrame:
+@dataclass(frozen=True)
+class Sized:
+    """Stored `rows` and what their write found out: their `total`, further `measures`, and where `keys` crowd.
+
+    `crowded` holds all rows of every key that may have more than `max_group_rows`. It is None if there is none.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    total: int
+    crowded: DataFrame | None
+    measures: dict
+
+
+def sized_checkpoint(rows: DataFrame, /, *keys: str, **measures: str) -> Sized:
+    """Checkpoint the rows, and learn from the same job which values of `keys` may be too large for a task.
+
+    A write can only gather totals, not counts by key. So a thin random draw of the keys goes into a frequency
+    sketch of fixed size, to which each task adds a few entries. A key drawn half as often as one at the limit is
+    a suspect. If the sketch is too full to tell, every key is. This only picks a plan, and never changes a result.
+    """
+    limit, key = max_group_rows(rows.sparkSession), f"xxhash64({column_list(keys)})"
+    suspicious = min(_DRAWS_AT_LIMIT, limit) / 2
+    stored, found = measured_checkpoint(
+        with_columns(rows, _drawn=f"IF(rand(0) < {_DRAWS_AT_LIMIT / limit}, {key}, NULL)"),
+        _total="count(*)",
+        _draws="count(_drawn)",
+        _frequent=f"approx_top_k(_drawn, {_MAX_SUSPECTS + 1}, {_SKETCHED_KEYS})",
+        **measures,
+    )
+    stored = stored.drop("_drawn")
+    suspects = [f"{item}L" for item, draws in found["_frequent"] if item is not None and draws >= suspicious]
+    # The sketch lists every key that was drawn more often than this.
+    blur = 4 * found["_draws"] / _SKETCHED_KEYS
+    if blur >= suspicious or len(suspects) >= _MAX_SUSPECTS:
+        crowded = stored
+    else:
+        crowded = stored.where(f"{key} IN ({', '.join(suspects)})") if suspects else None
+    return Sized(stored, keys, found["_total"], crowded, {name: found[name] for name in measures})
+
+
+def salted_join(
+    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str = "inner", may_be_hot: bool = True
+) -> DataFrame:
     """Join each of `lookups` to `rows` in turn, spreading the keys that are hot in `rows`.
 
-    Keys are counted first, so checkpoint `rows` if their keys are costly. The rows of a hot key are
-    dealt into as many shares as its size calls for, and only that key's lookup rows are copied to each
-    share; without hot keys this is a plain join that writes nothing. Only the hottest
-    `MAX_BROADCAST_ROWS` keys are spread, as any other holds too small a part of the rows to hold up a
+    Keys are counted first, unless the caller knows that none `may_be_hot`, so checkpoint `rows` if their keys
+    are costly. The rows of a hot key are dealt into as many shares as its size calls for, and only that key's
+    lookup rows are copied to each share; without hot keys this is a plain join that writes nothing. Only the
+    hottest `MAX_BROADCAST_ROWS` keys are spread, as any other holds too small a part of the rows to hold up a
     stage. `how` is 'inner' or one of the left joins.
     """
     limit, key = max_group_rows(rows.sparkSession), f"xxhash64({column_list(on)})"
     hot = rows.selectExpr(f"{key} AS _key").groupBy("_key").count().where(f"count > {limit}")
-    if not hot.isEmpty():
+    if may_be_hot and not hot.isEmpty():
         hottest = hot.orderBy(F.desc("count")).limit(MAX_BROADCAST_ROWS)
         shares = F.broadcast(checkpoint(hottest.selectExpr("_key", f"ceil(count / {limit}) AS _shares")))
 

@@ -16,15 +16,40 @@ from shelfpulse.functions.columns import named, text_array, text_literal, with_c
 from shelfpulse.functions.times import shift_day
 from shelfpulse.operators.search import catalog, exposure, ranking
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
-from shelfpulse.session import cached, checkpoint, output_folder, temporary_checkpoints
+from shelfpulse.operators.skew import Sized
+from shelfpulse.session import checkpoint, measured_checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
-from shelfpulse.sources.day_table import DayTable
+from shelfpulse.sources.day_table import DAYS_PER_PASS, DayTable
+from shelfpulse.sources.file_layout import TARGET_FILE_BYTES, FileLayout
 from shelfpulse.sources.inputs import Inputs, days_of
 
-_DAYS_PER_PASS = 7
 _ON_TIME = "to_date(received_at) <= to_date(dt)"
 
 
+class Report(NamedTuple):
+    table: str
+    columns: str
+    rank: str
+
+
+REPORTS = {
+    "rank": Report("query_sku_rank", schemas.RANK_REPORT, "query_sku_rank"),
+    "share": Report("query_sku_share", schemas.SHARE_REPORT, "query_rank"),
+}
+
+
+def report_table(
+    spark: SparkSession, out_dir: str, report: str, database: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DayTable:
+    """The table of the 'rank' or 'share' report under `out_dir`, ordered by query and rank in files of about that size.
+
+    Unless it has a `database` of its own, its name in the catalog ends in a digest of the folder.
+    """
+    (table, columns, rank), folder = REPORTS[report], out_dir.rstrip("/")
+    name = f"{database}.{table}" if database else f"{table}_{sha256(folder.encode()).hexdigest()[:12]}"
+    return DayTable(spark, f"{folder}/{table}", columns, name, FileLayout(("query", rank, "sku"), target_bytes))
+
+
 def day_before(day: str) -> str:
     """The previous calendar day. Anything but a real date written `yyyy-MM-dd` is refused."""
     parsed = date.fromisoformat(day)
@@ -58,18 +83,11 @@ class SearchReports:
         out_dir: str | None = None,
         rules: RankRules = DEFAULT_RULES,
         database: str | None = None,
+        target_bytes: int = TARGET_FILE_BYTES,
     ) -> SearchReports:
-        """Create whichever table is missing under `out_dir`.
-
-        Unless they have a `database` of their own, their names in the catalog end in a digest of the folder.
-        """
+        """Create whichever `report_table` is missing under `out_dir`."""
         folder = output_folder(spark, out_dir)
-
-        def table(name: str, columns: str) -> DayTable:
-            listed_as = f"{database}.{name}" if database else f"{name}_{sha256(folder.encode()).hexdigest()[:12]}"
-            return DayTable(spark, f"{folder}/{name}", columns, listed_as).create()
-
-        ranks, shares = table("query_sku_rank", schemas.RANK_REPORT), table("query_sku_share", schemas.SHARE_REPORT)
+        ranks, shares = (report_table(spark, folder, report, database, target_bytes).create() for report in REPORTS)
         return cls(Inputs(spark, data_dir), ranks, shares, rules)
 
     def log_days(self) -> list[str]:
@@ -77,28 +95,36 @@ class SearchReports:
 
     def publish(self, day: str, compare_day: str | None = None) -> None:
         """Replace one day of both tables from a single scan of the log. The first failure stops the run."""
-        with temporary_checkpoints():
-            shares = checkpoint(ranking.exposure_shares(self._counts([day]), self.rules))
-            self._publish_ranks(day, self._with_details(ranking.leading_shares(shares, self.rules), [day]), compare_day)
-            self.shares.replace([day], shares.drop("query_expo"))
+        self._publish_both([day], compare_day)
+
+    def publish_days(self, days: Sequence[str]) -> None:
+        """`publish` the given days, oldest first and several to a scan."""
+        for batch in batched(sorted(days), DAYS_PER_PASS):
+            self._publish_both(batch)
 
     def publish_shares(self, days: Sequence[str], condition: str = "true") -> None:
         """Replace the given days of the share table, from their log rows that meet the condition."""
         with temporary_checkpoints():
-            shares = ranking.exposure_shares(self._counts(days, condition), self.rules)
-            self.shares.replace(days, shares.drop("query_expo"))
+            counts = self._counts(days, condition)
+            self._publish_shares(days, ranking.exposure_shares(counts, self.rules), counts)
+
+    def publish_timely_shares(self) -> None:
+        """Replace every day of the share table, from the log rows that had arrived by its end."""
+        self.publish_shares(self.log_days(), _ON_TIME)
+
+    def republish_late_shares(self) -> None:
+        """Replace just the days of the share table for which log rows arrived after their end."""
+        self.publish_shares(days_of(self.inputs.read("search_log").where(f"NOT ({_ON_TIME})")))
 
     def publish_ranks(self, days: Sequence[str]) -> None:
         """Replace the given days of the rank table, oldest first, as each compares with the one before.
 
         Only that comparison needs the order, so several days are ranked and described in one pass.
         """
-        for batch in batched(sorted(days), _DAYS_PER_PASS):
+        for batch in batched(sorted(days), DAYS_PER_PASS):
             with temporary_checkpoints():
-                ranks = cached(ranking.top_ranks(self._counts(batch), self.rules))
-                described = cached(self._with_details(ranks, batch))
-                for day in batch:
-                    self._publish_ranks(day, described.where(f"dt = {text_literal(day)}"))
+                counts = self._counts(batch)
+                self._describe_and_publish(batch, ranking.top_ranks(counts.rows, self.rules), counts)
 
     def refresh_movement(self) -> None:
         """Redo the movement of the stored days whose earlier day has been published, or ranked anew, since.
@@ -109,29 +135,48 @@ class SearchReports:
         for day, noted in sorted(stored.items()):
             if noted.earlier_day in stored and stored[noted.earlier_day].ranking != noted.earlier_ranking:
                 described = self.ranks.read(day).drop("before_rank", "rank_change")
-                self._publish_ranks(day, described, noted.earlier_day, noted.ranking)
+                self._publish_ranks(day, described, described.count(), noted.earlier_day, noted.ranking)
 
     def _comparisons(self) -> dict[str, _Comparison]:
         unnoted = {day: _Comparison("unknown", day_before(day), "") for day in self.ranks.days()}
         return unnoted | {day: _Comparison(*note.split("_")) for day, note in self.ranks.notes().items()}
 
-    def _counts(self, days: Sequence[str], condition: str = "true") -> DataFrame:
-        """The pair counts of the given days' log rows that meet the condition, computed once."""
+    def _counts(self, days: Sequence[str], condition: str = "true") -> Sized:
+        """The pair counts of the given days' log rows that meet the condition, computed and sized by one write."""
         log = self.inputs.read_days("search_log", *days).where(condition)
-        return checkpoint(exposure.pair_counts(exposure.valid_exposures(log, self.rules.excluded_sort)))
+        exposures = exposure.valid_exposures(log, self.rules.excluded_sort)
+        return ranking.stored_counts(exposure.pair_counts(exposures), self.rules)
 
-    def _with_details(self, ranks: DataFrame, days: Sequence[str]) -> DataFrame:
+    def _publish_both(self, days: Sequence[str], compare_day: str | None = None) -> None:
+        with temporary_checkpoints():
+            counts = self._counts(days)
+            shares = checkpoint(ranking.exposure_shares(counts, self.rules))
+            self._describe_and_publish(days, ranking.leading_shares(shares, self.rules), counts, compare_day)
+            self._publish_shares(days, shares, counts)
+
+    def _publish_shares(self, days: Sequence[str], shares: DataFrame, counts: Sized) -> None:
+        self.shares.replace(days, shares.drop("query_expo"), expected_rows=counts.measures["listed"])
+
+    def _describe_and_publish(
+        self, days: Sequence[str], ranks: DataFrame, counts: Sized, compare_day: str | None = None
+    ) -> None:
+        ranks, may_be_hot = ranks.select(*exposure.PAIR, "query_sku_rank"), ranking.may_rank_widely(counts, self.rules)
         items, pictures = self.inputs.read_days("item_dim", *days), self.inputs.read_days("item_picture", *days)
-        return catalog.with_product_details(ranks.select(*exposure.PAIR, "query_sku_rank"), items, pictures)
+        described, sizes = measured_checkpoint(
+            catalog.with_product_details(checkpoint(ranks) if may_be_hot else ranks, items, pictures, may_be_hot),
+            rows=f"array({', '.join(f'count_if(dt = {text_literal(day)})' for day in days)})",
+        )
+        for day, rows in zip(days, sizes["rows"]):
+            self._publish_ranks(day, described.where(f"dt = {text_literal(day)}"), rows, compare_day)
 
     def _publish_ranks(
-        self, day: str, described: DataFrame, compare_day: str | None = None, ranking_id: str | None = None
+        self, day: str, described: DataFrame, rows: int, compare_day: str | None, ranking_id: str | None = None
     ) -> None:
         earlier_day = compare_day or day_before(day)
         earlier, noted = self.ranks.read(earlier_day), self._comparisons().get(earlier_day)
         note = _Comparison(ranking_id or uuid.uuid4().hex, earlier_day, noted.ranking if noted else "")
         report = ranking.with_movement(described, with_columns(earlier, dt=text_literal(day))).select(earlier.columns)
-        self.ranks.replace([day], report.orderBy("dt", "query", "query_sku_rank", "sku"), "_".join(note))
+        self.ranks.replace([day], report, "_".join(note), rows)
 
 
 def run_daily(
@@ -142,13 +187,14 @@ def run_daily(
     rules: RankRules = DEFAULT_RULES,
     database: str | None = None,
     compare_day: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
     """The scheduled job: publish both reports for the day before `run_date`. Repeating it is harmless.
 
     Ranks are compared with the stored report of `compare_day`, by default the day before the report's.
     """
     day = day_before(run_date)
-    SearchReports.open(spark, data_dir, out_dir, rules, database).publish(day, compare_day)
+    SearchReports.open(spark, data_dir, out_dir, rules, database, target_bytes).publish(day, compare_day)
 
 
 def run_backfill(
@@ -159,13 +205,16 @@ def run_backfill(
     database: str | None = None,
     recreate: bool = False,
     max_days: int | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Publish the days of the log that the rank table lacks, correct the movement of those after them, and return it.
 
     `max_days` ends the run early, to fit a time slot; the next run resumes. `recreate` starts over.
     """
-    reports = SearchReports.open(spark, data_dir, out_dir, rules, database)
-    finished = reports.ranks.create(recreate).days()
+    reports = SearchReports.open(spark, data_dir, out_dir, rules, database, target_bytes)
+    if recreate:
+        reports.ranks.create(recreate=True)
+    finished = reports.ranks.days()
     reports.publish_ranks([day for day in reports.log_days() if day not in finished][:max_days])
     reports.refresh_movement()
     return reports.ranks.read()
@@ -238,13 +287,11 @@ def share_report_late_rerun(
 ) -> DataFrame:
     """Publish shares from the rows that came on time, redo the days that got late ones, and compare."""
     reports = SearchReports.open(spark, data_dir, out_dir, rules)
-    days = reports.log_days()
-    reports.publish_shares(days, _ON_TIME)
+    reports.publish_timely_shares()
     first = reports.shares.read().selectExpr(
         "struct(dt, query, sku) AS pair", "expo_cnt AS first_expo_cnt", "query_rank AS first_rank"
     )
-    late_days = days_of(reports.inputs.read("search_log").where(f"NOT ({_ON_TIME})"))
-    reports.publish_shares(late_days)
+    reports.republish_late_shares()
     final = reports.shares.read().selectExpr("struct(dt, query, sku) AS pair", "expo_cnt", "query_rank")
     compared = final.join(first, "pair", "left")
     return compared.selectExpr("pair.*", "expo_cnt", "query_rank", "first_expo_cnt", "first_rank")

@@ -2,7 +2,7 @@
 
 from shelfpulse.plans.search_sql import RANKS
 
-_REPORTS = f"""{RANKS},
+REPORT_ROWS = f"""{RANKS},
     rank_report AS (
         SELECT query, sku, shop_id, supplier_code, item_name, square_pic_path, brand_code, brand_name,
                item_first_cate_name, item_second_cate_name, item_third_cate_name,
@@ -14,11 +14,11 @@ _REPORTS = f"""{RANKS},
         SELECT query, sku, expo_cnt, sku_avg_index, expo_cnt / query_expo AS query_expo_ratio, r AS query_rank, dt
         FROM listed)"""
 
-SKU_RANK_BACKFILL = f"WITH {_REPORTS} SELECT * FROM rank_report"
+SKU_RANK_BACKFILL = f"WITH {REPORT_ROWS} SELECT * FROM rank_report"
 
 SKU_RANK_REPORT = f"{SKU_RANK_BACKFILL} WHERE dt = (SELECT max(dt) FROM search_log)"
 
-SKU_SHARE_REPORT = f"WITH {_REPORTS} SELECT * FROM share_report WHERE dt = (SELECT max(dt) FROM search_log)"
+SKU_SHARE_REPORT = f"WITH {REPORT_ROWS} SELECT * FROM share_report WHERE dt = (SELECT max(dt) FROM search_log)"
 
 _SIZES = """
     SELECT (dt::DATE + 1)::VARCHAR AS run_date, '{report}' AS report, dt, count(query) AS n_rows,
@@ -27,7 +27,7 @@ _SIZES = """
     FROM (SELECT DISTINCT dt FROM search_log) LEFT JOIN {report}_report USING (dt) GROUP BY dt"""
 
 DAILY_RANKING_RUN = f"""
-    WITH {_REPORTS}
+    WITH {REPORT_ROWS}
     {_SIZES.format(report="rank", compared="count(before_rank)")}
     UNION ALL
     {_SIZES.format(report="share", compared="NULL")}"""

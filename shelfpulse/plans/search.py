@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.operators.groups import group_by_size
+from shelfpulse.operators.groups import group_sized
 from shelfpulse.operators.search import catalog, exposure, movement, ranking, sketches
 from shelfpulse.plans.readers import read_counts, read_exposures, read_ranks
-from shelfpulse.session import cached, checkpoint, output_folder, temporary_checkpoints
+from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 
@@ -25,7 +25,7 @@ def exposure_filter_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
 def exposure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every day's counts per query and product, with the query's total and before any threshold."""
     with temporary_checkpoints():
-        counts = group_by_size(cached(read_counts(Inputs(spark, data_dir))), "query", "dt")
+        counts = group_sized(ranking.stored_counts(read_counts(Inputs(spark, data_dir))))
         return store(counts.apply(ranking.with_query_totals), f"{output_folder(spark, out_dir)}/exposure_stats", "dt")
 
 

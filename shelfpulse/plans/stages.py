@@ -18,7 +18,6 @@ from shelfpulse.plans.readers import (
     read_ranks,
     read_supplied_state,
 )
-from shelfpulse.session import checkpoint
 from shelfpulse.sources.inputs import Inputs
 
 
@@ -42,7 +41,7 @@ def valid_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's ranks and shares with the query's total, before the rank report cuts queries and ranks."""
-    return ranking.exposure_shares(checkpoint(read_counts(Inputs(spark, data_dir))))
+    return ranking.exposure_shares(ranking.stored_counts(read_counts(Inputs(spark, data_dir))))
 
 
 def top_skus_per_query(spark: SparkSession, data_dir: str) -> DataFrame:

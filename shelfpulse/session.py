@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from shelfpulse.functions.columns import named
 from shelfpulse.sources import files
 
 # This is also the smallest split of a scan. Spark's 4 MiB hold a million log rows, which would leave most
@@ -23,6 +24,15 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's default store holds all streaming state on the heap. This one holds it on disk, and uploads only changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -39,6 +49,17 @@ def apply_scan_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside the block keep their state in RocksDB, unless the session's owner has said otherwise."""
+    with ExitStack() as restore:
+        for key, value in _STATE_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -69,6 +90,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return _write_checkpoint(rows, _cleanup.get())
 
 
+def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """A `checkpoint`, and aggregates of all its rows. The writing tasks gather them, so they cost no job."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, *named(**aggregates))), observation.get
+
+
 def cached(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and hold them on the executors. Unlike a checkpoint, this keeps their partitioning.
 

@@ -1,111 +1,230 @@
-"""A report table that is published one day at a time."""
+"""A report table that is published by whole days."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import batched, count
+from posixpath import basename, dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.columns import text_literal
 from shelfpulse.sources import files
+from shelfpulse.sources.file_layout import DataFile, FileLayout
 
-_PUBLISHED = "_PUBLISHED"
-_CREATED = "_CREATED"
-_NOTE = "_NOTE-"
+DAYS_PER_PASS = 7
 
+# What a row is taken to need on disk until the table has been written once.
+_FIRST_ROW_BYTES = 32.0
+# Later passes over a day only split its files, so that splitting and merging cannot undo each other for ever.
+_MERGE_PASSES = 8
 
-@dataclass(frozen=True)
+
+class _Index(NamedTuple):
+    """What the table holds at one version: each day's batch and note, and the bytes that a row last took."""
+
+    version: int
+    batches: dict[str, str]
+    notes: dict[str, str]
+    row_bytes: float
+
+
+@dataclass
 class DayTable:
     """An ORC table with Snappy compression, partitioned by `dt`, with a single writer.
 
-    Every write goes to a new folder, `batch=<n>/dt=<day>`, and a marker then makes that folder the
-    day's partition. Readers therefore see a day's old rows or its new ones but never a part, a
+    Every write goes to a new folder, `batch=<name>/dt=<day>`, and a small numbered index file then makes
+    that folder the day's partition. Readers therefore see a day's old rows or its new ones but never a part, a
     failed rerun costs nothing, and a job may read one day while it writes another. Replaced folders
-    stay on disk; see `superseded`.
+    stay on disk; see `superseded` and `expire`.
 
-    The markers alone say what the table holds. For SQL users, they are mirrored in the session's
-    catalog as an external table called `name`.
+    The newest index alone says what the table holds. A handle lists the indexes once and after that only asks
+    whether a next one exists, so earlier batches are never searched. For SQL users, the index is mirrored in
+    the session's catalog as an external table called `name`.
     """
 
     spark: SparkSession
     location: str
     columns: str
     name: str
+    layout: FileLayout
+    _known: _Index | None = field(default=None, init=False, repr=False)
+    _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self.location = files.qualified(self.spark, self.location)
 
     def create(self, recreate: bool = False) -> DayTable:
         """Create the table if it is missing. With `recreate`, drop it first and start empty."""
-        if recreate or not self._markers(_CREATED):
-            files.touch(self.spark, f"{self._next_batch()}/{_CREATED}")
         if recreate:
+            self._advance(batches={}, notes={})
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        if not self.spark.catalog.tableExists(self.name):
+        index = self._index()
+        if self.spark.catalog.tableExists(self.name):
+            # The last run may have stopped between its index and the catalog.
+            newest = {day: batch for day, batch in index.batches.items() if _version_of(batch) == index.version}
+            self._mirror(newest, moved=list(newest))
+        else:
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({self._schema}) USING orc OPTIONS (compression 'snappy') "
-                f"PARTITIONED BY (dt) LOCATION {text_literal(files.qualified(self.spark, self.location))}"
+                f"PARTITIONED BY (dt) LOCATION {text_literal(self.location)}"
             )
-            self._add_partitions(self._partitions())
+            self._mirror(index.batches, moved=[])
         return self
 
     def days(self) -> list[str]:
         """The days that were published to the end, those without rows included."""
-        return sorted(self._partitions())
+        return sorted(self._index().batches)
 
     def read(self, *days: str) -> DataFrame:
         """The given days, or all of them. A day that was never published has no rows."""
-        folders = [folder for day, folder in self._partitions().items() if not days or day in days]
-        reader = self.spark.read.schema(self._schema)
-        if not folders:
-            return reader.orc([])
-        return reader.option("basePath", self.location).orc(folders).drop("batch")
+        folders = self._folders(self._index().batches)
+        return self._read([folder for day, folder in folders.items() if not days or day in days])
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in all data files, replaced or not."""
+        return self._read([*self._folders(self._index().batches).values(), *self.superseded()])
 
     def notes(self) -> dict[str, str]:
         """The note that each day was published with, for the days that have one."""
-        noted = dict(marker.rsplit(f"/{_NOTE}", 1) for marker in self._markers(f"dt=*/{_NOTE}*"))
-        return {day: noted[folder] for day, folder in self._partitions().items() if folder in noted}
+        return {day: note for day, note in self._index().notes.items() if note}
 
-    def replace(self, days: Sequence[str], rows: DataFrame, note: str = "") -> None:
-        """Make `rows` the content of `days`; one without rows becomes empty. Other days stay.
+    def replace(self, days: Sequence[str], rows: DataFrame, note: str = "", expected_rows: int = 0) -> None:
+        """Make `rows` the content of `days`, with a `note`; a day without rows becomes empty. Other days stay.
 
-        `note` is published with them, and must be fit for a file name.
+        The files always end up as the layout asks. With about the right `expected_rows`, they are written only once.
         """
-        batch = self._next_batch()
-        rows.write.partitionBy("dt").orc(batch, compression="snappy")
-        folders = {day: f"{files.qualified(self.spark, batch)}/dt={day}" for day in days}
-        self._add_partitions(folders)
-        for day, folder in folders.items():
-            self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} SET LOCATION {text_literal(folder)}")
-            if note:
-                files.touch(self.spark, f"{folder}/{_NOTE}{note}")
-            files.touch(self.spark, f"{folder}/{_PUBLISHED}")
+        index = self._index()
+        batches, sizes = self._write(days, self.layout.estimated(rows, days, expected_rows * index.row_bytes))
+        batches, sizes = self._refit(batches, sizes)
+        written = sum(file.bytes for day in sizes.values() for file in day)
+        row_bytes = written / expected_rows if expected_rows else index.row_bytes
+        self._publish(batches, notes=index.notes | dict.fromkeys(days, note), row_bytes=row_bytes)
+
+    def compact(self, *days: str) -> list[str]:
+        """Rewrite those of the given days, or of all, whose files are not as the layout asks, and return them.
+
+        Only their own stored rows are read, and none changes. A few days are published at a time, so a run that
+        stops leaves every day whole and the next one goes on from there.
+        """
+        rewritten = []
+        for some in batched([day for day in self.days() if not days or day in days], DAYS_PER_PASS):
+            current = {day: batch for day, batch in self._index().batches.items() if day in some}
+            batches, _ = self._refit(current, self._measure(current))
+            if changed := dict(batches.items() - current.items()):
+                self._publish(changed)
+                rewritten += sorted(changed)
+        return rewritten
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and dropped days, for the owner's retention policy to expire."""
-        return sorted(set(self._published()) - set(self._partitions().values()))
+        """The folders of replaced, dropped and abandoned days, for the owner's retention policy to expire."""
+        index = self._index()
+        stored = files.find(self.spark, f"{self.location}/batch={8 * '[0-9]'}-*/dt=*")
+        finished = {folder for folder in stored if _version_of(basename(dirname(folder))) <= index.version}
+        return sorted(finished - set(self._folders(index.batches).values()))
+
+    def expire(self) -> list[str]:
+        """Remove the `superseded` folders that were written through this handle, and return them.
+
+        Those of earlier runs stay listed. Frames that still read a replaced day become unusable. No current folder
+        is touched, so an expiry that stops leaves the table whole.
+        """
+        return self._discard(self.superseded(), {})
 
     @property
     def _schema(self) -> str:
         return f"{self.columns}, dt STRING COMMENT 'Report day, yyyy-MM-dd'"
 
-    def _markers(self, pattern: str) -> list[str]:
-        return files.find(self.spark, f"{self.location}/batch=*/{pattern}")
+    def _folders(self, batches: dict[str, str]) -> dict[str, str]:
+        return {day: f"{self.location}/{batch}/dt={day}" for day, batch in batches.items()}
 
-    def _next_batch(self) -> str:
-        taken = [int(path.rpartition("=")[2]) for path in files.find(self.spark, f"{self.location}/batch=*")]
-        return f"{self.location}/batch={max(taken, default=0) + 1:08d}"
-
-    def _published(self) -> list[str]:
-        return [marker.rpartition("/")[0] for marker in self._markers(f"dt=*/{_PUBLISHED}")]
-
-    def _partitions(self) -> dict[str, str]:
-        """Each day's newest published folder since the table was last created."""
-        created = max(self._markers(_CREATED), default="")
-        return {folder.rpartition("=")[2]: folder for folder in self._published() if folder > created}
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema)
+        return reader.option("basePath", self.location).orc(list(paths)).drop("batch") if paths else reader.orc([])
 
-    def _add_partitions(self, folders: dict[str, str]) -> None:
-        partitions = " ".join(f"{_partition(day)} LOCATION {text_literal(path)}" for day, path in folders.items())
-        if partitions:
+    def _write(self, days: Sequence[str], rows: DataFrame) -> tuple[dict[str, str], dict[str, list[DataFile]]]:
+        """The batch and the files of each day. Nothing is published yet."""
+        batch = self._own.new(self.spark, self.location, f"batch={self._index().version + 1:08d}")
+        rows.write.partitionBy("dt").orc(batch, compression="snappy")
+        batches = dict.fromkeys(days, basename(batch))
+        for folder in self._folders(batches).values():
+            files.make_folder(self.spark, folder)
+        return batches, self._measure(batches)
+
+    def _measure(self, batches: dict[str, str]) -> dict[str, list[DataFile]]:
+        listed = {day: files.sizes(self.spark, f"{folder}/*.orc") for day, folder in self._folders(batches).items()}
+        large = [path for sizes in listed.values() for path, size in sizes.items() if self.layout.is_too_large(size)]
+        counted = self._read(large).groupBy("dt", "_metadata.file_name").count().collect() if large else []
+        rows = {(day, name): number for day, name, number in counted}
+        return {
+            day: [DataFile(basename(path), size, rows.get((day, basename(path)), 1)) for path, size in sizes.items()]
+            for day, sizes in listed.items()
+        }
+
+    def _refit(
+        self, batches: dict[str, str], sizes: dict[str, list[DataFile]]
+    ) -> tuple[dict[str, str], dict[str, list[DataFile]]]:
+        """Write the days that miss the layout again until none does. Drafts that this outdates are removed."""
+        for done in count():
+            merge = done < _MERGE_PASSES
+            missing = {day: found for day, found in sizes.items() if self.layout.misses(found, merge)}
+            if not missing:
+                return batches, sizes
+            sources = list(self._folders({day: batches[day] for day in missing}).values())
+            rewritten, measured = self._write(list(missing), self.layout.measured(self._read(sources), missing, merge))
+            batches, sizes = batches | rewritten, sizes | measured
+            self._discard(sources, batches)
+
+    def _discard(self, folders: Sequence[str], drafts: dict[str, str]) -> list[str]:
+        """Remove the folders that are this handle's own and not current, and then their batches if nothing is left."""
+        needed = {folder for batches in (self._index().batches, drafts) for folder in self._folders(batches).values()}
+        removed = self._own.remove(self.spark, sorted(set(folders) - needed))
+        self._own.remove(self.spark, {*map(dirname, removed)} - {*map(dirname, needed)})
+        return removed
+
+    def _publish(self, batches: dict[str, str], **changes) -> None:
+        before = self._index().batches
+        self._advance(batches=before | batches, **changes)
+        self._mirror(batches, moved=[day for day in batches if day in before])
+
+    def _mirror(self, batches: dict[str, str], moved: Sequence[str]) -> None:
+        """Point the catalog at the days' batches. Those that it may know already have to be `moved`."""
+        folders = {day: text_literal(folder) for day, folder in self._folders(batches).items()}
+        if folders:
+            partitions = " ".join(f"{_partition(day)} LOCATION {folder}" for day, folder in folders.items())
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        for day in moved:
+            self.spark.sql(f"ALTER TABLE {self.name} {_partition(day)} SET LOCATION {folders[day]}")
+
+    def _index_path(self, version: int) -> str:
+        return f"{self.location}/_index/{version:08d}.json"
+
+    def _index(self) -> _Index:
+        if self._known is None:
+            listed = files.find(self.spark, f"{self.location}/_index/*.json")
+            version = max((int(basename(path).removesuffix(".json")) for path in listed), default=0)
+            self._known = _Index(0, {}, {}, _FIRST_ROW_BYTES)
+        else:
+            version = self._known.version
+            while files.exists(self.spark, self._index_path(version + 1)):
+                version += 1
+        if version > self._known.version:
+            self._known = _Index(**json.loads(files.read_text(self.spark, self._index_path(version))))
+        return self._known
+
+    def _advance(self, **changes) -> None:
+        before = self._index()
+        index = before._replace(version=before.version + 1, **changes)
+        files.write_text(self.spark, self._index_path(index.version), json.dumps(index._asdict()))
+        self._known = index
+
+
+def _version_of(batch: str) -> int:
+    """The version of the index that a batch was written for."""
+    return int(batch.removeprefix("batch=").partition("-")[0])
 
 
 def _partition(day: str) -> str:

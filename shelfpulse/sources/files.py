@@ -1,14 +1,39 @@
-"""File operations on any file system that Spark can reach. Nothing here deletes or overwrites data."""
+"""File operations on any file system that Spark can reach. Nothing here overwrites data or deletes another run's."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PUBLISHED = "_PUBLISHED"
 
 
+class OwnFolders:
+    """The folders that one run has named and written. They are the only stored data that it may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def new(self, spark: SparkSession, parent: str, prefix: str) -> str:
+        """The full path for a new folder, under a name that no other run can have used."""
+        folder = f"{qualified(spark, parent)}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._made.add(folder)
+        return folder
+
+    def remove(self, spark: SparkSession, folders: Iterable[str]) -> list[str]:
+        """Remove those of the folders that are its own, or partitions of its own, and return them."""
+        own = [folder for folder in folders if folder in self._made or dirname(folder) in self._made]
+        for folder in own:
+            file_system, hadoop_path = locate(spark, folder)
+            file_system.delete(hadoop_path, True)
+        return own
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,6 +64,39 @@ def file_version(spark: SparkSession, path: str) -> str | None:
     return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern, in order of their paths."""
+    file_system, hadoop_path = locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or []
+    return dict(sorted((status.getPath().toString(), status.getLen()) for status in found))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
+    file_system, hadoop_path = locate(spark, path)
+    draft = hadoop_path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(hadoop_path) or not file_system.rename(draft, hadoop_path):
+        raise FileExistsError(f"another writer has created {path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if need be."""
     file_system, hadoop_path = locate(spark, path)

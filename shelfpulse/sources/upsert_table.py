@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from shelfpulse.sources import files
 
 _VERSION = "_version"
 _COMMITTED = "_COMMITTED"
+_ANY_FOLDER = f"{12 * '[0-9]'}-{12 * '[0-9]'}-*"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -50,6 +50,10 @@ class _Folder(NamedTuple):
     first: int
     last: int
 
+    @classmethod
+    def at(cls, path: str) -> _Folder:
+        return cls(path, *map(int, path.rpartition("/")[2].split("-")[:2]))
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -57,7 +61,7 @@ class UpsertTable:
 
     A folder counts once its marker exists, so a stopped write leaves the earlier table intact. Every
     `fan_in` folders of equal span are merged into one, so that readers open few and no row is rewritten
-    more than a logarithmic number of times. Folders that were merged stay on disk; see `superseded`.
+    more than a logarithmic number of times. Folders that were merged stay on disk; see `superseded` and `expire`.
     """
 
     spark: SparkSession
@@ -65,6 +69,7 @@ class UpsertTable:
     schema: str
     merge: Merge
     fan_in: int = 16
+    _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of the newest upsert; -1 for a table that has none."""
@@ -91,10 +96,34 @@ class UpsertTable:
         """The merged table. `only` selects rows by key before the merge, so that the rest is not shuffled."""
         return self._merged(self._current(), only)
 
-    def superseded(self) -> list[str]:
-        """The folders that the table no longer needs, for the owner's retention policy to expire."""
-        current, newest = self._current(), self.version()
-        return [folder.path for folder in self._committed() if folder not in current and folder.last < newest]
+    def consolidate(self) -> None:
+        """Merge the table into one folder, after which every replaced row lies in a `superseded` one."""
+        self._unite(self._current())
+
+    def superseded(self, replayable: bool = True) -> list[str]:
+        """The folders that the table no longer needs, for the owner's retention policy to expire.
+
+        As long as the newest upsert is `replayable`, its own folder is needed even if it has been merged.
+        """
+        committed, current, newest = self._committed(), self._current(), self.version()
+
+        def is_spare(folder: _Folder) -> bool:
+            return folder not in current and (folder.last < newest or (not replayable and folder in committed))
+
+        return [path for path in files.find(self.spark, f"{self.location}/{_ANY_FOLDER}") if is_spare(_Folder.at(path))]
+
+    def expire(self) -> list[str]:
+        """Free the replaced rows that were written through this handle, and return the folders removed.
+
+        Those of earlier runs stay `superseded`. Frames that were read before become unusable, and the newest upsert
+        can no longer be replayed by its version. An expiry that stops leaves the table whole.
+        """
+        self.consolidate()
+        return self._own.remove(self.spark, self.superseded(replayable=False))
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in all data files, replaced or not."""
+        return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in self._committed()))
 
     def _merged(self, folders: list[_Folder], only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         stored = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").parquet(*(each.path for each in folders))
@@ -103,7 +132,7 @@ class UpsertTable:
         return merged.selectExpr(*stored.columns[:-1])
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = f"{self.location}/{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}"
+        folder = self._own.new(self.spark, self.location, f"{first:012d}-{last:012d}")
         with_columns(rows, **{_VERSION: f"{last}L"}).write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
 
@@ -112,14 +141,17 @@ class UpsertTable:
         while (version + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         if span > 1:
-            folders = [folder for folder in self._current() if folder.first > version - span]
+            self._unite([folder for folder in self._current() if folder.first > version - span])
+
+    def _unite(self, folders: list[_Folder]) -> None:
+        if len(folders) > 1:
             rows = self._merged(folders)
             # In order of the leading columns, so that a filter on those skips most files.
-            self._commit(rows.orderBy(rows.columns[:2]), folders[0].first, version)
+            self._commit(rows.orderBy(rows.columns[:2]), folders[0].first, folders[-1].last)
 
     def _committed(self) -> list[_Folder]:
-        paths = (marker.rpartition("/")[0] for marker in files.find(self.spark, f"{self.location}/*/{_COMMITTED}"))
-        return [_Folder(path, *map(int, path.rpartition("/")[2].split("-")[:2])) for path in paths]
+        markers = files.find(self.spark, f"{self.location}/*/{_COMMITTED}")
+        return [_Folder.at(marker.rpartition("/")[0]) for marker in markers]
 
     def _current(self) -> list[_Folder]:
         """The folders that no wider one covers, oldest first."""
