@@ -81,12 +81,17 @@ def future_frame(points: DataFrame, series: Groups, plan: DataFrame) -> DataFram
     return with_columns(rows, step=f"explode({steps})").selectExpr(*series.keys, f"{time} AS ds", "step")
 
 
-def forecast_pairs(points: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None) -> DataFrame:
-    """`(ds, y, yhat)` for the points that a long enough `future_frame` would hold, without building one."""
+def with_pairing(points: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """Add `yhat`, and whether the point `is_pair`: it lies in the model's training period or on one of its steps."""
     steps = steps_until("train_end", "freq", "ds")
     on_step = f"{steps} > 0 AND ds = {step_time('train_end', 'freq', steps)}"
-    pairs = with_forecast(points, series, models, calendar, "freq").where(f"{IN_TRAINING} OR ({on_step})")
-    return pairs.selectExpr(*series.keys, "ds", "y", "yhat")
+    rows = with_forecast(points, series, models, calendar, "freq")
+    return rows.selectExpr(*points.columns, "yhat", f"{IN_TRAINING} OR ({on_step}) AS is_pair")
+
+
+def forecast_pairs(points: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """`(ds, y, yhat)` for the points that a long enough `future_frame` would hold, without building one."""
+    return with_pairing(points, series, models, calendar).where("is_pair").selectExpr(*series.keys, "ds", "y", "yhat")
 
 
 def drift(points: DataFrame, series: Groups, models: DataFrame, calendar: DataFrame | None) -> DataFrame:

@@ -6,17 +6,17 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import number_array, with_columns
 from shelfpulse.operators.forecast import lifecycle, predict
 from shelfpulse.operators.outliers import density
 from shelfpulse.operators.outliers.features import with_features
-from shelfpulse.operators.series.points import current_points
-from shelfpulse.operators.skew import salted_join
+from shelfpulse.operators.series.vintages import as_known_on, point_vintages
 from shelfpulse.plans.monitor import ALERT, STANDARD, MonitorOptions, with_staleness, with_status
 from shelfpulse.plans.readers import read_calendar, read_points, read_supplied_state
 from shelfpulse.plans.series import screen_all
-from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
+from shelfpulse.session import checkpoint, measured_checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs
 
@@ -33,23 +33,26 @@ def monitor_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Make up and store the daily verdicts missed since each model was trained, and tell when alerts changed.
 
     A series has a run on each date on which rows beyond its training period were loaded. That run sees only
-    what had been loaded by then, so later corrections never change its verdict.
+    what had been loaded by then, so later corrections never change its verdict. However many runs were missed,
+    each load is shuffled once and each value forecast once.
     """
     inputs = Inputs(spark, data_dir)
-    loads = with_columns(inputs.read("metric_points"), loaded_on="CAST(to_date(loaded_at) AS STRING)")
+    loads = inputs.read("metric_points")
     with temporary_checkpoints():
         models = checkpoint(read_supplied_state(inputs).where(lifecycle.LOADABLE))
-        deliveries = loads.groupBy("series_id", "loaded_on").agg({"ds": "max"}).toDF(*_RUN, "newest")
-        runs = checkpoint(deliveries.join(models, "series_id").where("newest > train_end").select(*_RUN))
-        seen = salted_join(loads, [runs], ["series_id"]).where("loaded_on <= run_dt")
-        points = current_points(seen, keys=_RUN).cached()
+        dates = loads.groupBy("series_id", F.to_date("loaded_at")).agg({"ds": "max"}).toDF(*_RUN, "newest")
+        runs, span = measured_checkpoint(
+            dates.join(models, "series_id").where("newest > train_end").select(*_RUN),
+            days="coalesce(datediff(max(run_dt), min(run_dt)), 0) + 1",
+        )
+        vintages = point_vintages(loads).map(predict.with_pairing, models, read_calendar(inputs)).cached()
+        points = as_known_on(vintages, runs, span["days"])
         checks = checkpoint(with_staleness(screen_all(points, runs), models))
-        usable = checks.where("route = 'forecast' AND NOT stale").select(*_RUN).join(models, "series_id")
-        pairs = points.map(predict.forecast_pairs, usable, read_calendar(inputs))
+        pairs = as_known_on(vintages.where("is_pair"), checks.where("route = 'forecast' AND NOT stale"), span["days"])
         rows = with_status(checks, pairs.map(with_features).apply(density.judge_newest), "NULL", _RUN)
         rows = rows.join(points.apply(lambda part, runs: runs.aggregate(part, n="count(*)")), list(_RUN), "left")
         rows = with_columns(rows, alerts=ALERT, alerted=f"lag({ALERT}) OVER (PARTITION BY series_id ORDER BY run_dt)")
-        rows = with_columns(rows, n="coalesce(n, 0)", alert_change=_ALERT_CHANGE)
+        rows = with_columns(rows, run_dt="string(run_dt)", n="coalesce(n, 0)", alert_change=_ALERT_CHANGE)
         verdicts = rows.select(*_RUN, "n", "ds", "y", "status", "judged_ds", "yhat", "outlier_pred", "alert_change")
         return store(verdicts.hint("rebalance", "run_dt"), f"{output_folder(spark, out_dir)}/past_verdicts", "run_dt")
 

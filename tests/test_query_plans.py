@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfpulse.operators import groups
 from shelfpulse.operators.search import exposure
-from shelfpulse.plans import forecasts, monitor, outliers, series, stages
+from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, series, stages
 from shelfpulse.sources.inputs import Inputs
+from tests import tables
 from tests.compare import physical_plan
 from tests.tables import LOG_DAYS
 
@@ -42,11 +44,13 @@ def test_ordinary_series_are_shuffled_once(spark, odd_dir, job):
     assert physical_plan(job(spark, odd_dir)).count("Exchange") == 1
 
 
-def test_tuning_and_monitoring_shuffle_the_points_only_once(spark, odd_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The columns of every shuffle in the plans that are written from here on."""
+    found, write = [], DataFrameWriter.parquet
 
     def record(writer, *arguments):
-        plans.append(writer._df._jdf.queryExecution().executedPlan())
+        found.extend(shuffled_columns(writer._df._jdf.queryExecution().executedPlan()))
         write(writer, *arguments)
 
     def shuffled_columns(node):
@@ -58,8 +62,27 @@ def test_tuning_and_monitoring_shuffle_the_points_only_once(spark, odd_dir, monk
             yield from shuffled_columns(child)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return found
+
+
+def _of_points(shuffles):
+    return [columns for columns in shuffles if columns & {"y", "block"} and not columns & {"route", "outlier_pred"}]
+
+
+def test_tuning_and_monitoring_shuffle_the_points_only_once(spark, odd_dir, shuffles):
     assert not monitor.anomaly_monitor(spark, odd_dir).where("status = 'trained'").isEmpty()
-    shuffles = [columns for plan in plans for columns in shuffled_columns(plan)]
-    is_verdict = {"route", "outlier_pred"}
-    assert shuffles and not [columns for columns in shuffles if columns & {"y", "block"} and not columns & is_verdict]
+    assert shuffles and not _of_points(shuffles)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_backfill_copies_the_points_to_its_runs_only_after_their_shuffle(spark, make_tables, shuffles, monkeypatch):
+    held, cached = [], groups.cached
+    monkeypatch.setattr(groups, "cached", lambda rows: held.append(rows.count()) or cached(rows))
+    data_dir = make_tables(
+        metric_points=[row | {"loaded_at": row["ds"]} for row in tables.points(1, tables.noisy(tables.weekly(90), 5))],
+        model_store=[tables.model(1, tables.START + 59 * tables.DAY)],
+        model_conf=[tables.conf(1, "load")],
+    )
+    verdicts = monitor_studies.monitor_backfill(spark, data_dir).where("outlier_pred IS NOT NULL")
+    assert sorted(row.n for row in verdicts.collect()) == list(range(61, 91))
+    assert held == [90] and shuffles and not _of_points(shuffles)
