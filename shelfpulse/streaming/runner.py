@@ -10,13 +10,17 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.session import output_folder, temporary_checkpoints
+from shelfpulse.session import output_folder, state_on_disk, temporary_checkpoints
 from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.schemas import INPUT_TABLES
+from shelfpulse.sources.upsert_table import UpsertTable
 
 CATCH_UP_BATCHES = 3
 
+# By default the file source skips files that are a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 # Files this small let a batch use many tasks.
 _MAX_FILE_ROWS = 100_000
 
@@ -31,7 +35,7 @@ class LiveTable(ABC):
     columns: Sequence[str]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the work. It runs on the stream, so that filters reach the scan."""
+        """The part of the work that runs on the stream, where filters reach the scan and Spark can keep state."""
         return stream
 
     @abstractmethod
@@ -43,6 +47,15 @@ class LiveTable(ABC):
         """The table as it stands."""
 
 
+def store_once(table: UpsertTable, changes: DataFrame, batch_id: int) -> None:
+    """Upsert what a stateful stream makes of a batch, unless an attempt before a failure has stored it."""
+    if batch_id > table.version():
+        table.upsert(changes, batch_id)
+    else:
+        # Spark saves the state of a batch only if it is read to its end.
+        changes.write.format("noop").mode("append").save()
+
+
 def follow(
     inputs: Inputs, kind: type[LiveTable], inbox: str, folder: str, every: str | None = None, **options: str | int
 ) -> StreamingQuery:
@@ -57,11 +70,11 @@ def follow(
         with temporary_checkpoints():
             table.absorb(batch, batch_id)
 
-    # By default the source skips files that are a week older than the newest it has seen.
-    reader = inputs.spark.readStream.schema(INPUT_TABLES[kind.source]).options(**{"maxFileAge": "36500d"} | options)
+    reader = inputs.spark.readStream.schema(INPUT_TABLES[kind.source]).options(**ANY_AGE | options)
     writer = table.prepare(reader.parquet(inbox).select(*kind.columns)).writeStream.foreachBatch(absorb)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
+    with state_on_disk(inputs.spark):
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
 def catch_up(spark: SparkSession, kind: type[LiveTable], data_dir: str, out_dir: str | None = None) -> DataFrame:

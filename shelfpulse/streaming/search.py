@@ -11,8 +11,8 @@ from shelfpulse.operators.search import exposure, ranking
 from shelfpulse.operators.search.exposure import MEAN_INDEX, PAIR
 from shelfpulse.session import checkpoint
 from shelfpulse.sources.inputs import Inputs, days_of
-from shelfpulse.sources.upsert_table import UpsertTable, newest_by, summed_by
-from shelfpulse.streaming.runner import LiveTable, catch_up
+from shelfpulse.sources.upsert_table import UpsertTable, appended, newest_by, summed_by
+from shelfpulse.streaming.runner import LiveTable, catch_up, store_once
 
 _TESTED = ("dim_type", "source_code", "cheat_tag", "key_word", "true_expo", "sort_type")
 _PAIR_SCHEMA = "dt STRING, query STRING, sku STRING"
@@ -94,19 +94,23 @@ class LiveTraffic(_LiveExposures):
 
 
 class LiveFirstExposures(_LiveExposures):
-    """The valid impressions without repeats within a page view. Those without a page view all pass."""
+    """The valid impressions without repeats within a page view. Those without a page view all pass.
+
+    What has been shown is looked up in Spark's state store, so a batch costs the same however many came before.
+    There is no watermark, as a repeat may arrive at any time.
+    """
 
     columns = (*_TESTED, "dt", "sku", "pvid")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
-        schema = f"{_PAIR_SCHEMA}, pvid STRING"
-        self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", schema, merge=lambda rows: rows)
+        self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", f"{_PAIR_SCHEMA}, pvid STRING", appended)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        showings = super().prepare(stream).select(*PAIR, "pvid")
+        return showings.where("pvid IS NOT NULL").dropDuplicates().unionByName(showings.where("pvid IS NULL"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        showings = checkpoint(batch.select(*PAIR, "pvid"))
-        earlier = self.passed.read(lambda rows: rows.where(rows["dt"].isin(days_of(showings))))
-        new = showings.where("pvid IS NOT NULL").subtract(earlier.where("pvid IS NOT NULL"))
-        self.passed.upsert(new.unionByName(showings.where("pvid IS NULL")), batch_id)
+        store_once(self.passed, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.passed.read()

@@ -109,3 +109,19 @@ def test_late_rows_push_a_product_out_and_correct_the_next_day(spark, tmp_path):
         (tuesday, "1", 1, 1),
         (tuesday, "500", 500, None),
     ]
+
+
+def test_repeats_are_found_in_the_state_store_without_reading_what_passed_before(spark, tmp_path):
+    inputs, inbox, live = Inputs(spark, str(tmp_path)), tmp_path / "inbox", tmp_path / "live"
+    for views in ["a", "a", None], ["a", "b", None], ["b", "a", "c"]:
+        _deliver(inbox, "search_log", [impression("2024-01-01", "tea", None, pvid=view) for view in views])
+        query = follow(inputs, search.LiveFirstExposures, str(inbox), str(live))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert state.numRowsUpdated == 1 and "rocksdbGetCount" in state.customMetrics
+        passed = search.LiveFirstExposures(inputs, str(live)).passed
+        assert passed.applied(passed.version()).count() == 1 + views.count(None)
+        # Made-up bytes, which would fail any batch that opened an earlier one's files.
+        for path in live.glob("first_exposures/*/*.parquet"):
+            path.write_bytes(b"this is not a Parquet file")
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
