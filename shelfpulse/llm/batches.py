@@ -36,7 +36,8 @@ def on_texts(function: Callable[[list[bytes]], tuple], returns: str, text: Colum
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(function(portion)) for portion in _portions(texts)])
+        texts = texts.fill_null(b"")
+        return pa.concat_arrays([as_struct(function(texts[portion].to_pylist())) for portion in portions(texts)])
 
     on_batch.__name__ = function.__name__
     return F.arrow_udf(on_batch, data_type)(text.cast("string").cast("binary"))
@@ -48,10 +49,8 @@ def as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).view(np.int64))
 
 
-def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Runs of whole texts."""
-    texts = texts.fill_null(b"")
-    portion = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _PORTION_BYTES
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts that are small enough to work on at once."""
+    portion = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // _PORTION_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield texts[start:end].to_pylist()
+    return map(slice, cuts, cuts[1:])

@@ -70,3 +70,34 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(items, '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN found USING (line)
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+texts AS (SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text FROM documents),
+split AS (SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts),
+judged AS (
+    SELECT part,
+           concat(if(len(words) < 50, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(text, '[A-Z]')) > 5 * length(text), 'C', ''),
+                  if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM split),
+walked AS (
+    SELECT *, list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]) AS removed_at
+    FROM judged, orders WHERE length(filter_order) = 5),
+steps AS (
+    SELECT part, filter_order, step::INT AS step, count(*) FILTER (coalesce(removed_at, 6) > step) AS kept,
+           count(*) FILTER (removed_at = step) AS removed,
+           count(*) FILTER (removed_at < step AND contains(failed, filter_order[step])) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (removed_at = step AND good) AS good_lost,
+           count(*) FILTER (removed_at = step AND toxic) AS toxic_lost
+    FROM walked, range(1, 6) AS numbers(step) GROUP BY ALL)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM steps
+"""

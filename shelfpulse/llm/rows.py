@@ -28,9 +28,14 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(columns | {name.lower(): F.col(name) for name in added}).values())
 
 
+def max_lookup_rows(spark: SparkSession) -> int:
+    """The most rows of a few fixed-width columns that are broadcast."""
+    return int(spark.conf.get(MAX_LOOKUP_ROWS_SETTING, str(DEFAULT_MAX_LOOKUP_ROWS)))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join a table of a few fixed-width columns: by broadcast if it is counted small, else with hot keys salted."""
     lookup = checkpoint(lookup)
-    if lookup.count() <= int(rows.sparkSession.conf.get(MAX_LOOKUP_ROWS_SETTING, str(DEFAULT_MAX_LOOKUP_ROWS))):
+    if lookup.count() <= max_lookup_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), on, how)
     return salted_join(rows, [lookup], [on], how)

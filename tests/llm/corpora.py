@@ -14,8 +14,9 @@ TEXTS = "doc_id long, text string"
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 BENCHMARK = "item_id long, text string"
 PAGES = "page_id long, url string, html string"
+LABELS = "doc_id long, quality int, toxic int"
 
-_SCHEMAS = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "pages": PAGES}
+_SCHEMAS = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "pages": PAGES, "labels": LABELS}
 
 # Names that operators use for their own columns, in either case, and names that need quoting.
 CLASHING = ("row", "row_id", "KEY", "count", "node", "found", "place", "block", "stem", "_salt", "a.b", "c`d")
@@ -58,10 +59,15 @@ def raw_frame(spark, texts):
     return frame(spark, enumerate(texts), "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
 
 
+def write_file(path, rows, schema=DOCUMENTS):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_table(rows, schema), path)
+
+
 def write_tables(folder, **rows):
     """A folder of input tables; those not given are empty."""
     for name, schema in _SCHEMAS.items():
-        pq.write_table(_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+        write_file(folder / f"{name}.parquet", rows.get(name, []), schema)
     return str(folder)
 
 
