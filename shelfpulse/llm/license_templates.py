@@ -1,7 +1,31 @@
-"""Wordings of common licences, by SPDX identifier: their standard texts, and one-line notices that name them."""
+"""Wordings of common licences, by SPDX identifier: their texts, headers and titles, and notices that name them."""
 
 from __future__ import annotations
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
+# The GNU licences: the kind of each, its version and its date.
+_GNU_LICENSES = {
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+
+# The Creative Commons licences: their conditions, and the scope of each version.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # What each licence is called in a one-line notice.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -9,21 +33,30 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
     "ISC": ["the ISC License"],
+    "MPL-1.1": ["the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, v. 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    **{
+        spdx: [f"the GNU {kind} Public License, version {version}", f"the {spdx.partition('-')[0]}v{version}"]
+        for spdx, (kind, version, _) in _GNU_LICENSES.items()
+    },
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    **{
+        f"CC-{short}-{version}": [f"CC {short} {version}", f"a Creative Commons {long} {version} {scope} License"]
+        for short, long in _CC_CONDITIONS.items()
+        for version, scope in _CC_VERSIONS.items()
+    },
     "Unlicense": ["the Unlicense"],
 }
 
-_LEAD_INS = ("Licensed under", "This work is licensed under", "Released under", "Distributed under the terms of")
+_LEAD_INS = (
+    "Licensed under",
+    "This work is licensed under",
+    "Released under",
+    "Available under",
+    "Distributed under the terms of",
+)
 
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
@@ -31,6 +64,12 @@ _GNU = (
     "any later version."
 )
 
+_GNU_WARRANTY = (
+    "This program is distributed in the hope that it will be useful, but without any warranty; without even the "
+    "implied warranty of merchantability or fitness for a particular purpose. See the GNU {0} Public License for "
+    "more details. You should have received a copy of the GNU {0} Public License along with this program."
+)
+
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -81,17 +120,50 @@ STANDARD_TEXTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
-    "GPL-2.0": _GNU.format("General", 2),
-    "GPL-3.0": _GNU.format("General", 3),
-    "LGPL-2.1": _GNU.format("Lesser General", 2.1),
-    "LGPL-3.0": _GNU.format("Lesser General", 3),
-    "AGPL-3.0": _GNU.format("Affero General", 3),
+    **{spdx: _GNU.format(kind, version) for spdx, (kind, version, _) in _GNU_LICENSES.items()},
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-Proprietary": "All rights reserved.",
 }
 
+# The title of each long licence. Versions of one licence share most of their bodies, but not these.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    **{spdx: "GNU {} Public License Version {}, {}".format(*facts) for spdx, facts in _GNU_LICENSES.items()},
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "CC0 1.0 Universal",
+    **{f"CC-{short}-4.0": f"{long} 4.0 International" for short, long in _CC_CONDITIONS.items()},
+}
+
+# A paragraph that the body of just one long licence has, by which a copy without its title is known.
+_OWN_PARAGRAPHS = {
+    "Apache-2.0": (
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
+        "Sections 1 through 9 of this document."
+    ),
+    "GPL-3.0": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "LGPL-2.0": (
+        "This is the first released version of the library GPL. It is numbered 2 because it goes with version 2 of "
+        "the ordinary GPL."
+    ),
+    "LGPL-2.1": (
+        "This is the first released version of the Lesser GPL. It also counts as the successor of the GNU Library "
+        "Public License, version 2, hence the version number 2.1."
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License, supplemented by the additional permissions listed below."
+    ),
+    "AGPL-3.0": '"This License" refers to version 3 of the GNU Affero General Public License.',
+}
+
 TEMPLATES = (
     *STANDARD_TEXTS.items(),
+    *((spdx, f"{STANDARD_TEXTS[spdx]} {_GNU_WARRANTY.format(kind)}") for spdx, (kind, *_) in _GNU_LICENSES.items()),
+    *_TITLES.items(),
+    *_OWN_PARAGRAPHS.items(),
     *((spdx, f"{lead_in} {name}") for spdx, names in _NAMES.items() for name in names for lead_in in _LEAD_INS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *((spdx, f"{label} {spdx}") for spdx in _NAMES for label in ("License:", SPDX_TAG)),
 )

@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import named, text_literal, with_columns
-from shelfpulse.llm.arrays import let, running
-from shelfpulse.llm.license_templates import TEMPLATES
+from shelfpulse.functions.columns import named, with_columns
+from shelfpulse.llm.license_templates import SPDX_TAG, TEMPLATES
 from shelfpulse.llm.rows import unwrapped, wrapped
-from shelfpulse.llm.spans import match_spans
+from shelfpulse.llm.wordings import Templates, wording_of
 from shelfpulse.operators.skew import salted_join
 from shelfpulse.session import checkpoint, temporary_checkpoints
 
 UNRECOGNISED = "NOASSERTION"
 PROPRIETARY = "LicenseRef-Proprietary"
 
-# Templates are broadcast up to this many characters in all, and joined by shuffle beyond.
-_MAX_BROADCAST_CHARS = 10_000_000
-
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
-_LEGAL_WORDS = (
-    r"(?i)licen[cs]|rights\W+reserved|public\W+domain|hereby\W+granted|redistribut|(?:releas|distribut)ed\W+under"
+
+# An SPDX tag's expression; what in it is an operator, an exception or a choice of versions; and an identifier.
+_EXPRESSION = rf"{SPDX_TAG}([\w.+:() \t-]*)"
+_NO_OPERAND = r"(?i)\sWITH\s+[\w.-]+|(?<=[\s)])(?:AND|OR)(?=[\s(])|-only\b|-or-later\b"
+_OPERAND = r"\w[\w.:-]*"
+
+# A text that says it has terms of its own, and one that refers to a licence file for them.
+_CLAIM = (
+    r"(?i)\b(?:licen[cs]ed\W+under|(?:released|distributed|provided|available)\W+under\W+(?:the\W+terms|.{0,80}licen))"
 )
-_COPYRIGHT_STATEMENT = r"copyright\s*(?:\(c\)|©)?\s*\d{4}[^.\n]*"
-_TERM = r"\p{L}+|\d+(?:\.\d+)?"
-# Every file falls into paragraphs. An ordinary one also falls into lines, but its comment lines stay together.
-_PARAGRAPH_BREAK = r"\n\s*\n"
-_LINE_BREAK = r"\n(?![ \t]*(?:#|//|\*|--|;|%))"
+_REFERRAL = r"\b(?:LICEN[CS]E|COPYING)\b|(?i:licen[cs]e\W+file)"
+
+_OWN = f"""CASE
+    WHEN size(tagged) > 0 THEN struct(array_join(tagged, IF(is_choice, ' OR ', ' AND ')) AS license,
+                                      IF(array_contains(tagged, '{UNRECOGNISED}'), NULL, 1D) AS score)
+    WHEN claims AND best.reserves IS NOT FALSE THEN struct('{UNRECOGNISED}' AS license, NULL AS score)
+    WHEN best IS NOT NULL THEN struct(best.license, -best.cost AS score) END"""
 
 
 def scan_licenses(
@@ -39,13 +42,15 @@ def scan_licenses(
 ) -> DataFrame:
     """Replace the `text` of each file by its `license`, with the match's `score`, its `origin` and `license_dir`.
 
-    `files` has `repo`, `path` and `text`. A file's notices are all the lines, comment blocks and paragraphs with
-    legal words, wherever they stand, and the runs of lines that a template would fill around those words. For
-    a file named like LICENSE or COPYING, they are such paragraphs and the file as a whole. Each
-    distinct notice is compared with the `(license, wording)` templates by the cosine of TF-IDF vectors of
-    words and word pairs. Terms are weighted by how few licences use them, so a verdict does not depend on
-    the rest of the corpus. A file takes its best match of at least `min_score`, but any grant comes before
-    a bare reservation of rights. Ties go to the licence that sorts first.
+    `files` has `repo`, `path` and `text`. Every line, paragraph and quoted run of lines of a file is a notice,
+    wherever it stands, and so is the whole of a file named like LICENSE or COPYING; see `Templates.passages`.
+    Each distinct notice is compared with the `(license, wording)` templates by the cosine of TF-IDF vectors of
+    words and word pairs. A file takes its best match of at least `min_score`, but any grant comes before a bare
+    reservation of rights. Ties go to the licence that sorts first.
+
+    SPDX tags overrule that. Each identifier in them must match a template fully, or is `NOASSERTION`. They are
+    joined by OR if a single tag offers only a choice, and else by AND. A file that says it is licensed under terms
+    that match nothing is `NOASSERTION` too, unless it refers to a licence file.
 
     `origin` is `license_file` or `notice` for such a match. Otherwise it is `inherited`, from the nearest
     directory at or above the file that holds licence files, which is `license_dir`. Several there are joined
@@ -62,10 +67,12 @@ def scan_licenses(
     rows = with_columns(rows, folder=f"struct(repo, {directory} AS dir)", name="try_element_at(segments, -1)")
     rows = rows.withColumn("is_license", F.coalesce(F.col("name").rlike(_LICENSE_FILE), F.lit(False)))
     rows = rows.withColumns({"row": F.col("row").dropFields("text"), "row_id": F.monotonically_increasing_id()})
-    rows = checkpoint(rows.select("row", "row_id", "folder", "is_license", _notices(templates).alias("notices")))
+    rows = rows.withColumn("tags", F.array_distinct(F.regexp_extract_all("text", F.lit(_EXPRESSION), 1)))
     with temporary_checkpoints() as keep:
-        own = keep(_own_licenses(rows, templates, min_score))
-        rows = rows.drop("notices").join(own, "row_id", "left")
+        known = Templates.of(files.sparkSession, templates)
+        rows = keep(rows.select("row", "row_id", "folder", "is_license", *_evidence(known, min_score)))
+        rows = with_columns(rows.join(keep(_matches(rows, known, min_score)), "row_id", "left"), own=_OWN)
+        rows = rows.select("row", "folder", "is_license", "own")
         inherited = keep(_inherited(rows))
     rows = salted_join(rows, [inherited], ["folder"], "left")
     verdict = f"""CASE
@@ -77,117 +84,29 @@ def scan_licenses(
     return unwrapped(judged, "license", "score", "origin", "license_dir")
 
 
-def _notices(templates: Sequence[tuple[str, str]]) -> Column:
-    def legal(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS))
-
-    text = F.col("text")
-    paragraphs = legal(F.split(text, _PARAGRAPH_BREAK))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
-    passages = let(lines, lambda lines: _passages(lines, templates))
-    notices = F.when(F.col("is_license"), F.array_append(paragraphs, text))
-    notices = notices.when(text.rlike(_LEGAL_WORDS), F.concat(legal(F.split(text, _LINE_BREAK)), paragraphs, passages))
-    return F.array_distinct(notices.otherwise(F.array()))
-
-
-def _passages(lines: Column, templates: Sequence[tuple[str, str]]) -> Column:
-    """The runs of lines that each template covers when its first legal words are laid on the same words in a text.
-
-    A line is covered if its middle is. So a header is taken whole, however it is wrapped or divided, and without
-    the code beside it. Lengths count only words, as indentation and comment marks differ from file to file.
-    """
-    reaches = _reaches(templates)
-
-    def runs(bare: Column, ends: Column) -> Column:
-        middles = F.transform(ends, lambda end, i: end - F.length(bare[i]) / 2)
-        return let(middles, lambda middles: F.flatten(F.transform(bare, lambda _, i: runs_at(i, bare, ends, middles))))
-
-    def runs_at(i: Column, bare: Column, ends: Column, middles: Column) -> Column:
-        # Legal words may be wrapped themselves, and then belong to the line in which they start.
-        with_next, start = F.concat_ws("", bare[i], F.get(bare, i + 1)), F.coalesce(F.get(ends, i - 1), F.lit(0))
-        hits = F.filter(match_spans(with_next, _LEGAL_WORDS), lambda hit: start + hit["start"] < ends[i])
-
-        def of_hit(hit: Column) -> Column:
-            fitting = F.filter(reaches, lambda reach: reach["words"] == hit["value"])
-            return F.transform(fitting, lambda reach: covered(i, start + hit["start"], reach, middles))
-
-        return F.when(with_next.rlike(_LEGAL_WORDS), F.flatten(F.transform(hits, of_hit))).otherwise(F.array())
-
-    def covered(i: Column, at: Column, reach: Column, middles: Column) -> Column:
-        """The first and last line in one number, as Spark takes quadratic time to find distinct structs."""
-        back = F.least(i, reach["before"])
-        above = F.filter(F.slice(middles, i - back + 1, back), lambda middle: middle >= at - reach["before"])
-        below = F.filter(F.slice(middles, i + 2, reach["after"]), lambda middle: middle <= at + reach["after"])
-        return F.shiftleft((i - F.size(above)).cast("long"), 32) + i + F.size(below)
-
-    def wording(run: Column) -> Column:
-        first, last = F.shiftright(run, 32).cast("int"), (run % 2**32).cast("int")
-        return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
-
-    def measured(bare: Column) -> Column:
-        return let(running(F.transform(bare, lambda line: F.length(line)), add), lambda ends: runs(bare, ends))
-
-    def words_only(line: Column) -> Column:
-        return F.ltrim(F.regexp_replace(F.concat(F.lower(line), F.lit(" ")), r"[^\p{L}\p{N}]+", " "))
-
-    return F.transform(F.array_distinct(let(F.transform(lines, words_only), measured)), wording)
-
-
-def _reaches(templates: Sequence[tuple[str, str]]) -> Column:
-    """The first legal `words` of the templates, with the length of the wording `before` and `after` their start."""
-    hits = (re.search(_LEGAL_WORDS, re.sub(r"[\W_]+", " ", wording.lower()).strip()) for _, wording in templates)
-    reaches = sorted({(hit[0], hit.start(), len(hit.string) - hit.start()) for hit in hits if hit})
-    listed = ", ".join(f"struct({text_literal(words)}, {before}, {after})" for words, before, after in reaches)
-    return F.expr(f"array({listed})").cast("array<struct<words: string, before: int, after: int>>")
-
-
-def _own_licenses(rows: DataFrame, templates: Sequence[tuple[str, str]], min_score: float) -> DataFrame:
-    """`row_id` and the `own` best match of the files that have one. Copies of a notice are scored once."""
-    notices = rows.select("row_id", F.explode("notices").alias("wording"))
-    notices = notices.withColumn("notice", F.unhex(F.sha2("wording", 256)))
-    scores = _cosines(notices.select("notice", "wording").distinct(), templates).where(F.col("score") >= min_score)
+def _evidence(templates: Templates, min_score: float) -> list[Column]:
+    """What a file's `text` and `tags` say about its licence."""
+    text, expressions = F.col("text"), F.array_join("tags", " ")
+    identifiers = F.regexp_extract_all(F.regexp_replace(expressions, _NO_OPERAND, " "), F.lit(_OPERAND), 0)
+    return [
+        templates.passages(text, F.col("is_license"), min_score).alias("notices"),
+        F.transform(identifiers, lambda name: wording_of(F.concat(F.lit(SPDX_TAG), name))).alias("operands"),
+        ((F.size("tags") == 1) & ~expressions.rlike(r"(?i)[\s)]AND[\s(]")).alias("is_choice"),
+        (text.rlike(_CLAIM) & ~text.rlike(_REFERRAL)).alias("claims"),
+    ]
+
+
+def _matches(rows: DataFrame, templates: Templates, min_score: float) -> DataFrame:
+    """Per `row_id`, the `best` match of its notices and the licences that it has `tagged`. Copies are scored once."""
+    notices = rows.selectExpr("row_id", "stack(2, false, notices, true, operands) AS (is_tag, wordings)")
+    notices = notices.selectExpr("row_id", "is_tag", "explode(wordings) AS wording")
+    notices = with_columns(notices, notice="unhex(sha2(string(wording), 256))")
+    scores = templates.cosines(notices.select("notice", "wording").distinct()).where(F.col("score") >= min_score)
     preference = f"struct(license = '{PROPRIETARY}' AS reserves, -score AS cost, license)"
     best = checkpoint(scores.groupBy("notice").agg(*named(best=f"min({preference})")))
-    per_file = salted_join(notices.drop("wording"), [best], ["notice"]).groupBy("row_id").agg(*named(best="min(best)"))
-    return per_file.selectExpr("row_id", "struct(best.license, -best.cost AS score) AS own")
-
-
-def _cosines(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The `score` of each `notice` against every template with which it shares a term."""
-    licenses = len({license for license, _ in templates})
-
-    def weighted(frequencies: DataFrame, usage: DataFrame, key: str) -> DataFrame:
-        weight = (1 + F.log("count")) * (1 + F.log((1 + licenses) / (1 + F.coalesce("users", F.lit(0)))))
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-        return frequencies.join(usage, "term", "left").withColumn("weight", weight / norm).drop("count", "users")
-
-    def shared(table: DataFrame) -> DataFrame:
-        is_small = sum(len(wording) for _, wording in templates) <= _MAX_BROADCAST_CHARS
-        return F.broadcast(table) if is_small else table
-
-    template_terms = _term_counts(_template_table(notices.sparkSession, templates), "template", "license")
-    usage = shared(template_terms.groupBy("term").agg(F.count_distinct("license").alias("users")))
-    postings = shared(weighted(template_terms, usage, "template").withColumnRenamed("weight", "template_weight"))
-    products = weighted(_term_counts(notices, "notice"), usage, "notice").join(postings, "term")
-    score = named(score="round(sum(weight * template_weight), 9)")
-    return products.groupBy("notice", "template", "license").agg(*score)
-
-
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    if not templates:
-        raise ValueError("there must be at least one template")
-    values = (f"({i}, {text_literal(license)}, {text_literal(text)})" for i, (license, text) in enumerate(templates))
-    return spark.sql(f"VALUES {', '.join(values)} AS templates(template, license, wording)")
-
-
-def _term_counts(wordings: DataFrame, key: str, *others: str) -> DataFrame:
-    """The `count` of each word and pair of words. Who holds the copyright is no part of a licence's wording."""
-    plain = F.regexp_replace(F.lower("wording"), rf"{_COPYRIGHT_STATEMENT}|(?<=\d)\.0\b", " ")
-    # A short wording becomes a thousand rows, so Spark must not merge these partitions for being small.
-    spread = wordings.repartition(int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-    words = spread.select(key, *others, F.regexp_extract_all(plain, F.lit(_TERM), 0).alias("words"))
-    pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
-    return with_columns(words, term=f"explode(concat(words, {pairs}))").groupBy(key, *others, "term").count()
+    tagged = f"sort_array(collect_set(IF(is_tag, IF(best.cost = -1, best.license, '{UNRECOGNISED}'), NULL)))"
+    matched = salted_join(notices.drop("wording"), [best], ["notice"], "left")
+    return matched.groupBy("row_id").agg(*named(tagged=tagged, best="min(best)"))
 
 
 def _inherited(rows: DataFrame) -> DataFrame:

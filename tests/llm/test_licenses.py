@@ -1,12 +1,17 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from itertools import chain, groupby, pairwise
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfpulse.llm.license_templates import STANDARD_TEXTS
-from shelfpulse.llm.licenses import scan_licenses
+from shelfpulse.llm.license_templates import STANDARD_TEXTS, TEMPLATES
+from shelfpulse.llm.licenses import PROPRIETARY, scan_licenses
+from shelfpulse.llm.wordings import Templates
 from tests.compare import group_limit
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose
@@ -24,7 +29,7 @@ NOTICES = {
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
     "Copyright 2021 Some Body. All rights reserved.": "LicenseRef-Proprietary",
     "All rights reserved.\nDistributed under the ISC license": "ISC",
-    "Licensed under the Made-Up Proprietary Agreement.": None,
+    "Licensed under the Made-Up Proprietary Agreement.": "NOASSERTION",
     "You need a driving licence for that.": None,
 }
 
@@ -107,5 +112,94 @@ def test_scores_are_tf_idf_cosines(spark):
     assert dict(found.select("path", "score").collect()) == pytest.approx({text: best(text) for text in notices})
 
 
+def test_a_file_with_terms_of_its_own_never_inherits(spark, without_python_tasks):
+    expected = {
+        "// Provided under the terms of the GPLv3": "GPL-3.0",
+        "// Available under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Shared under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Photos: CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "// SPDX-License-Identifier: BUSL-1.1": "NOASSERTION",
+        "# SPDX-License-Identifier: BSD-4-Clause\nAll rights reserved.": "NOASSERTION",
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": "GPL-2.0",
+        "# SPDX-License-Identifier: MIT AND GPL-3.0": "GPL-3.0 AND MIT",
+        "<!-- SPDX-License-Identifier: (LGPL-2.1-or-later OR MIT-0) -->": "LGPL-2.1 OR NOASSERTION",
+        "SPDX-License-Identifier: ISC\r\nSPDX-License-Identifier: GPL-2.0+": "GPL-2.0 AND ISC",
+        "All rights reserved.\nUse of this file is licensed under a made-up agreement with Some Body": "NOASSERTION",
+        "Widget is licensed under whatever you find in LICENSE at the top of its tree": "MIT",
+    }
+    files = [("r", "LICENSE", MIT), *(("r", str(i), f"{header}\nint x = 1;") for i, header in enumerate(expected))]
+    found = dict(scan_licenses(frame(spark, files, FILES)).select("path", "license").collect())
+    assert {header: found[str(i)] for i, header in enumerate(expected)} == expected
+
+
+def test_the_licences_that_the_system_ships_are_recognised(spark):
+    names = {"BSD": "BSD-3-Clause", "Artistic": "NOASSERTION"}
+    names |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+    texts = {path.name: path.read_text() for path in Path("/usr/share/common-licenses").glob("*") if path.name in names}
+    if not texts:
+        pytest.skip("this system ships no licence texts")
+    files = [(name, "LICENSE", text) for name, text in texts.items()]
+    files += [(name, "short/LICENSE", text.partition("END OF TERMS")[0]) for name, text in texts.items()]
+    found = scan_licenses(frame(spark, files, FILES)).collect()
+    assert {(row.repo, row.license) for row in found} == {(name, names[name]) for name in texts}
+
+
+def test_the_scan_equals_one_in_plain_python_that_prunes_nothing(spark):
+    def lines_of(text):
+        plain = re.sub(r"copyright *(\(c\)|©)? *\d{4}[\d, -]*[^.,;\n]*|(?<=\d)\.0\b", " ", text.lower())
+        return [re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", line) for line in plain.split("\n")]
+
+    def terms(words):
+        return Counter([*words, *pairwise(words)])
+
+    wordings = [(name, [*chain(*lines_of(text))]) for name, text in TEMPLATES]
+    users = Counter(term for _, term in {(name, term) for name, words in wordings for term in terms(words)})
+    licences = len(dict(wordings))
+
+    def vector(words):
+        rarity = {term: 1 + math.log((1 + licences) / (1 + users[term])) for term in terms(words)}
+        weights = {term: (1 + math.log(n)) * rarity[term] for term, n in terms(words).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def passages(text):
+        worded = [line for line in lines_of(text) if line]
+        around = zip([[], *worded], worded, [*worded[1:], []])
+        quotes = [sum(1 if pair in users else -1 for pair in pairwise(a[-1:] + b + c[:1])) >= 0 for a, b, c in around]
+        members = [b or (a and c) for a, b, c in zip([False, *quotes], quotes, [*quotes[1:], False])]
+        yield from worded
+        yield from ([*chain(*lines)] for _, lines in groupby(lines_of(text), bool))
+        runs = groupby(zip(members, worded), lambda each: each[0])
+        yield from ([word for _, line in run for word in line] for member, run in runs if member)
+
+    vectors = [(name, vector(words)) for name, words in wordings]
+
+    def verdict(text):
+        pairs = ((name, own, other) for own in map(vector, passages(text)) for name, other in vectors)
+        scores = ((name, round(sum(a[term] * b[term] for term in a.keys() & b.keys()), 9)) for name, a, b in pairs)
+        best = min(((name == PROPRIETARY, -score, name) for name, score in scores if score >= 0.6), default=None)
+        overruled = best and best[0] and re.search(r"(?i)licensed\W+under|distributed\W+under\W+.*licen", text)
+        return (best[2], pytest.approx(-best[1])) if best and not overruled else None
+
+    def spoilt(rng):
+        words, noise = rng.choice([*NOTICES, *STANDARD_TEXTS.values()]).replace(":", "").split(), rng.random() / 2
+        words = [rng.choice(["the", "of", prose(rng.random(), 1)]) if rng.random() < noise else word for word in words]
+        words = [*prose(rng.random(), rng.randrange(9)).split(), "\n", *words, "\n", "the the end"]
+        return "".join(word + rng.choices([" ", "\n", "\n#\n"], [30, 3, 1])[0] for word in words)
+
+    texts = [spoilt(random.Random(seed)) for seed in range(200)]
+    rows = scan_licenses(frame(spark, [("r", str(i), text) for i, text in enumerate(texts)], FILES)).collect()
+    found = {int(row.path): (row.license, row.score) for row in rows if row.score}
+    assert [found.get(i) for i in range(200)] == list(map(verdict, texts)) and 50 < len(found) < 150
+
+
+def test_a_huge_list_of_notices_gives_passages_in_proportion(spark):
+    lines = [f"package {number} is released under the MIT License" for number in range(100_000)]
+    passages = Templates.of(spark, TEMPLATES).passages(F.col("text"), F.lit(True), 0.6)
+    found = frame(spark, [(1, "\n".join(lines))]).select(F.transform(passages, lambda words: F.size(words))).first()[0]
+    assert len(found) >= len(lines) and sum(found) <= 4 * 8 * len(lines)
+
+
 def test_no_files(spark):
     assert scan_licenses(frame(spark, [], FILES)).collect() == []
