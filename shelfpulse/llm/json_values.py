@@ -1,42 +1,29 @@
-"""Strict reading, canonical writing and schema checks of the JSON values in tool calls."""
+"""Strict reading and canonical writing of the JSON values in tool calls. No number loses a digit."""
 
 from __future__ import annotations
 
 import json
-import math
 import re
 from collections.abc import Iterator
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal, Inexact, InvalidOperation
 
 _SPACE = re.compile(r"[ \t\n\r]*")
 _CLOSERS = {"[": "]", "{": "}"}
 _CANONICAL = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
-_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
-
-# The keywords of JSON Schema that constrain a single value: the types that each applies to, and its test.
-_CONSTRAINTS = {
-    "enum": (object, lambda value, options: canonical(value) in map(canonical, options)),
-    "const": (object, lambda value, only: canonical(value) == canonical(only)),
-    "minimum": (int | float, lambda value, least: value >= least),
-    "maximum": (int | float, lambda value, most: value <= most),
-    "minLength": (str, lambda value, least: len(value) >= least),
-    "maxLength": (str, lambda value, most: len(value) <= most),
-    "pattern": (str, lambda value, pattern: re.search(pattern, value)),
-    "minItems": (list, lambda value, least: len(value) >= least),
-    "maxItems": (list, lambda value, most: len(value) <= most),
-    "required": (dict, lambda value, names: value.keys() >= set(names)),
-}
-_STRUCTURE = ("type", "properties", "additionalProperties", "items")
-_ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
+_EXACT = Context(MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX, traps=[Inexact, InvalidOperation])
+# A number is written out unless that takes more zeros than this before or after its digits.
+_MAX_ZEROS = 20
 
 
 def parse(text: str):
-    """The value of a JSON text of any depth, with whole numbers as integers.
+    """The value of a JSON text of any depth. Whole numbers of ordinary size are integers, and all others decimals.
 
-    Raises `ValueError` also for what has no canonical form: repeated keys, numbers that are not finite,
-    and unpaired surrogates.
+    Raises `ValueError` also for what has no canonical form: repeated keys, unpaired surrogates, and numbers that
+    are not finite or whose exponent has more than 18 digits.
     """
-    decoder = json.JSONDecoder(object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
+    numbers = dict.fromkeys(("parse_int", "parse_float", "parse_constant"), _number)
+    decoder = json.JSONDecoder(object_pairs_hook=_object, **numbers)
     try:
         value = decoder.decode(text)
     except RecursionError:
@@ -49,10 +36,18 @@ def canonical(value) -> str:
     """One spelling per value: keys sorted by code point, no white space, and no escapes but those required."""
     try:
         return _CANONICAL.encode(value)
-    except RecursionError:
+    except (RecursionError, TypeError):
         return _canonical_deep(value)
 
 
+def is_multiple(number: int | Decimal, step: int | Decimal) -> bool:
+    """Whether the number is a whole multiple of a positive step, without writing out a large power of ten."""
+    (_, digits, exponent), (_, unit, scale) = (_EXACT.normalize(each).as_tuple() for each in (number, step))
+    modulus = int(Decimal((0, unit, 0)))
+    rest = int(_EXACT.remainder(Decimal((0, digits, 0)), modulus))
+    return number == 0 or (exponent >= scale and rest * pow(10, exponent - scale, modulus) % modulus == 0)
+
+
 def walk(value) -> Iterator[object]:
     """The value and all those inside it, in no particular order."""
     pending = [value]
@@ -62,42 +57,6 @@ def walk(value) -> Iterator[object]:
             pending += value.values() if isinstance(value, dict) else value
 
 
-def check_schema(schema: dict | bool) -> None:
-    """Refuse a schema with a keyword that `violations` would not enforce."""
-    pending = [schema]
-    while pending:
-        if isinstance(schema := pending.pop(), dict):
-            if unknown := schema.keys() - {*_CONSTRAINTS, *_STRUCTURE, *_ANNOTATIONS}:
-                raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-            pending += (*schema.get("properties", {}).values(), schema.get("items"), schema.get("additionalProperties"))
-
-
-def violations(value, schema: dict | bool, path: str = "$") -> Iterator[str]:
-    """Each place where the value breaks a JSON Schema, as `path:keyword`."""
-    pending = [(value, schema, path)]
-    while pending:
-        value, schema, path = pending.pop()
-        if isinstance(schema, bool):
-            yield from [] if schema else [f"{path}:unexpected"]
-            continue
-        kind, allowed = _TYPES.get(type(value), "null"), schema.get("type")
-        allowed = [allowed] if isinstance(allowed, str) else allowed
-        if allowed is not None and kind not in allowed and not (kind == "integer" and "number" in allowed):
-            yield f"{path}:type"
-            continue
-        for keyword, (types, holds) in _CONSTRAINTS.items():
-            applies = keyword in schema and (types is object or (isinstance(value, types) and kind != "boolean"))
-            if applies and not holds(value, schema[keyword]):
-                yield f"{path}:{keyword}"
-        if kind == "object":
-            declared, otherwise = schema.get("properties", {}), schema.get("additionalProperties", True)
-            for name in sorted(value, reverse=True):
-                pending.append((value[name], declared.get(name, otherwise), f"{path}.{name}"))
-        if kind == "array":
-            for index in reversed(range(len(value))):
-                pending.append((value[index], schema.get("items", True), f"{path}[{index}]"))
-
-
 def _parse_deep(text: str, decoder: json.JSONDecoder):
     """`decoder.decode` with a stack of its own. It is slower, but not held to the interpreter's recursion limit."""
 
@@ -138,7 +97,7 @@ def _parse_deep(text: str, decoder: json.JSONDecoder):
 
 
 def _canonical_deep(value) -> str:
-    """`canonical` with a stack of its own, which holds each open container and its members yet to be written."""
+    """`canonical` for decimals too, with a stack that holds each open container and its members yet to be written."""
 
     def members(container: dict | list) -> Iterator[tuple[str, object]]:
         if isinstance(container, list):
@@ -157,7 +116,7 @@ def _canonical_deep(value) -> str:
                 pending.append((id(inner), _CLOSERS[opener], members(inner)))
                 open_ids.add(id(inner))
                 break
-            parts.append(lead + _CANONICAL.encode(inner))
+            parts.append(lead + (_spelt(inner) if isinstance(inner, Decimal) else _CANONICAL.encode(inner)))
         else:
             parts.append(closer)
             pending.pop()
@@ -171,7 +130,16 @@ def _object(pairs: list[tuple[str, object]]) -> dict:
     return members
 
 
-def _number(text: str) -> int | float:
-    if not math.isfinite(number := float(text)):
+def _number(text: str) -> int | Decimal:
+    try:
+        number = _EXACT.normalize(_EXACT.create_decimal(text))
+    except ArithmeticError:
+        raise ValueError("an exponent is out of range") from None
+    if not number.is_finite():
         raise ValueError("a number is not finite")
-    return int(number) if number.is_integer() else number
+    return int(number) if number.adjusted() <= _MAX_ZEROS and number.as_tuple().exponent >= 0 else number
+
+
+def _spelt(number: Decimal) -> str:
+    zeros = max(number.as_tuple().exponent, -number.adjusted())
+    return format(number, "f" if zeros <= _MAX_ZEROS else "e")

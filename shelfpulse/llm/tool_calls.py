@@ -25,7 +25,8 @@ from pyspark.sql.types import DataType
 
 from shelfpulse.functions.columns import named, with_columns
 from shelfpulse.llm.batches import limit_batches
-from shelfpulse.llm.json_values import canonical, check_schema, parse, violations, walk
+from shelfpulse.llm.json_schema import check_schema, violations
+from shelfpulse.llm.json_values import canonical, parse, walk
 from shelfpulse.llm.rows import join_lookup
 from shelfpulse.operators.groups import group_by_size
 from shelfpulse.operators.skew import salted_join
@@ -42,11 +43,12 @@ _EVENT_FIELDS = "kind: string, call_id: string, faults: array<string>, json: str
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, dict], max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
-    """One row per event: `conv_id`, `position`, `turn`, `kind`, `call_id`, `faults` and canonical `json`.
+    """One row per event: `conv_id`, `position`, `call_position`, `turn`, `kind`, `call_id`, `faults` and `json`.
 
     An event is a `message`, a `call` or a `result`. Positions count from 0 in each conversation: messages by
     turn, each followed by its calls with dependencies first, each call followed by its result wherever the
-    log had it. `tools` gives the JSON Schema of each tool's arguments. Nothing is dropped; `faults` lists
+    log had it. Only such a result has a `call_position`, that of its call. `tools` gives the JSON Schema of each
+    tool's arguments. Nothing is dropped; `faults` lists
 
     - for a call: `malformed_arguments`, `unknown_tool`, each schema violation as `path:keyword`,
       `cyclic_dependency` (it is in or behind a cycle, and comes last in its message), `missing_dependency`,
@@ -68,19 +70,34 @@ def format_conversations(
     messages: DataFrame, tools: Mapping[str, dict], max_events: int = 1000, max_task_bytes: int = MAX_TASK_BYTES
 ) -> DataFrame:
     """`to_transcripts` of `link_tool_calls`. Ordinary conversations are shuffled once, even beside a giant one."""
+    part = _part(max_events, "event.")
     ordinary, large = _linked_by_size(messages, tools, max_task_bytes)
-    parts = f"transform(sequence(1, size(events), {max_events}), start -> slice(events, start, {max_events}))"
-    transcripts = _written(ordinary.selectExpr("conv_id", f"posexplode_outer({parts}) AS (part, events)"))
+    numbered = with_columns(ordinary, last=f"array_max(transform(events, event -> {part}))")
+    parts = f"transform(sequence(0L, last), part -> filter(events, event -> {part} = part))"
+    cut = numbered.selectExpr("conv_id", "last", f"posexplode_outer({parts}) AS (part, events)")
+    transcripts = _written(with_columns(cut, continued="part < last"))
     return transcripts if large is None else transcripts.unionByName(to_transcripts(large, max_events))
 
 
 def to_transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
     """Linked events as canonical `json` arrays, with `n_events`, `n_calls` and the distinct `faults` among them.
 
-    There is one row per conversation, or for a longer one than `max_events`, one per `part` of that many.
+    There is one row per conversation. A longer one than `max_events` has one for each `part` of about that many,
+    counted from 0, and all but its last are marked as `continued`. A part runs on until its last call has all its
+    results. Only a call with `max_events` results or more can have some of those duplicates in later parts.
     """
+    numbered = with_columns(events, conversation="struct(conv_id)", part=_part(max_events))
     in_order = named(events="sort_array(collect_list(struct(position, kind, faults, json)))")
-    return _written(with_columns(events, part=f"position div {max_events}").groupBy("conv_id", "part").agg(*in_order))
+    followed = numbered.selectExpr("conversation", "part - 1 AS part", "true AS continued").distinct()
+    parts = numbered.groupBy("conversation", "part").agg(*in_order).join(followed, ["conversation", "part"], "left")
+    return _written(with_columns(parts, conv_id="conversation.conv_id", continued="continued IS TRUE"))
+
+
+def _part(max_events: int, event: str = "") -> str:
+    if max_events < 2:
+        raise ValueError("a part must have room for a call and its result")
+    own, call = f"{event}position", f"{event}call_position"
+    return f"(IF({own} - {call} < {max_events}, {call}, {own}) div {max_events})"
 
 
 def _written(parts: DataFrame) -> DataFrame:
@@ -91,7 +108,7 @@ def _written(parts: DataFrame) -> DataFrame:
         faults="sort_array(array_distinct(flatten(events.faults)))",
         json="'[' || array_join(events.json, ',') || ']'",
     )
-    return parts.select("conv_id", *contents)
+    return parts.select("conv_id", *contents, "continued")
 
 
 def _linked_by_size(
@@ -139,7 +156,7 @@ def _linked_in_tasks(log: DataFrame, tools: dict) -> DataFrame:
     """Each `conv_id` with the array of its `events`."""
     in_order = named(messages="sort_array(collect_list(struct(turn, tie, content)))")
     conversations = _contents(log.repartition("conv_id")).groupBy("conv_id").agg(*in_order)
-    placing = f"position: bigint, turn: {log.schema['turn'].dataType.simpleString()}"
+    placing = f"position: bigint, call_position: bigint, turn: {log.schema['turn'].dataType.simpleString()}"
     return conversations.select("conv_id", _events_from("messages", _link_conversation, tools, placing))
 
 
@@ -169,7 +186,10 @@ def _link_conversation(messages: list[dict], tools: dict) -> list[dict]:
             }
         event["faults"] = [*event["faults"], *filter(tests.get, tests)]
         ranks.append(rank)
-    return [events[place] | {"position": position} for position, (*_, place) in enumerate(sorted(ranks))]
+    positions = {place: position for position, (*_, place) in enumerate(sorted(ranks))}
+    for head, _, place in ranks:
+        events[place] |= {"position": positions[place], "call_position": None if head == place else positions[head]}
+    return [events[place] for place in positions]
 
 
 def _linked_across_tasks(log: DataFrame, tools: dict) -> DataFrame:
@@ -178,9 +198,13 @@ def _linked_across_tasks(log: DataFrame, tools: dict) -> DataFrame:
         events = keep(_events(log, tools))
         conversations = group_by_size(checkpoint(_linked(events)), "conversation")
         placed = conversations.apply(lambda rows, groups: groups.with_position(rows, "position", ["rank"]))
-        placed = keep(placed.select("event_id", "position", "link_faults"))
-    columns = "position", "place.turn", "kind", "call_id", "concat(faults, link_faults) AS faults", "json"
-    return events.join(placed, "event_id").selectExpr("conversation.conv_id", *columns)
+        placed = checkpoint(with_columns(placed, head="rank.head", is_result="rank.is_result").drop("rank"))
+        heads = placed.where("NOT is_result").selectExpr("conversation", "head", "position AS head_position")
+        placed = salted_join(placed, [heads], ["conversation", "head"], "left")
+        call_position = "IF(is_result, head_position, NULL) AS call_position"
+        placed = keep(placed.selectExpr("event_id", "position", call_position, "link_faults"))
+    columns = "place.turn", "kind", "call_id", "concat(faults, link_faults) AS faults", "json"
+    return events.join(placed, "event_id").selectExpr("conversation.conv_id", "position", "call_position", *columns)
 
 
 def _events(log: DataFrame, tools: dict) -> DataFrame:
@@ -217,7 +241,8 @@ def _linked(events: DataFrame) -> DataFrame:
         "duplicate_result": "kind = 'result' AND place > first_result",
     }
     faults = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in tests.items())
-    rank = "struct(IF(kind = 'result', coalesce(first_call, place), place), kind = 'result', place) AS rank"
+    head = "IF(kind = 'result', coalesce(first_call, place), place)"
+    rank = f"struct({head} AS head, kind = 'result' AS is_result, place) AS rank"
     return joined.selectExpr("event_id", "conversation", rank, f"array_compact(array({faults})) AS link_faults")
 
 

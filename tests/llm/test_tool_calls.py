@@ -2,6 +2,7 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfpulse.llm import tool_calls
-from shelfpulse.llm.json_values import canonical, check_schema, parse, violations
+from shelfpulse.llm.json_schema import check_schema, violations
+from shelfpulse.llm.json_values import canonical, parse
 from shelfpulse.llm.tool_calls import MAX_TASK_BYTES, TOOL_CALLS, format_conversations, link_tool_calls, to_transcripts
 from tests.compare import group_limit
 from tests.llm import corpora
@@ -109,7 +111,8 @@ def test_a_huge_conversation_is_split_without_changing_its_order(spark):
         split = events_of(spark, random.Random(0).sample(messages, len(messages)), max_task_bytes=10_000)
         assert split.collect() == whole
         parts = to_transcripts(split, max_events=64).where("conv_id = 1").orderBy("part").collect()
-    assert max(part.n_events for part in parts) == 64
+    assert {part.n_events for part in parts[:-1]} <= {63, 64, 65}
+    assert all(parse(part.json)[0]["type"] != "result" for part in parts)
     assert [event for part in parts for event in parse(part.json)] == [parse(e.json) for e in whole if e.conv_id == 1]
 
 
@@ -159,7 +162,7 @@ def test_schema_violations(arguments, expected):
     assert list(violations(parse(arguments), ADD)) == expected
 
 
-@pytest.mark.parametrize("text", ["", "NaN", "1e999", '{"a": 1, "a": 2}', '"\\ud800"', "[" * 99 + "]" * 98])
+@pytest.mark.parametrize("text", ["", "NaN", "-Infinity", '{"a": 1, "a": 2}', '"\\ud800"', "[" * 99 + "]" * 98])
 def test_values_without_a_canonical_form_are_refused(text):
     with pytest.raises(ValueError):
         parse(text)
@@ -202,8 +205,122 @@ def test_a_deep_schema_is_enforced_to_its_end():
 def test_endless_nesting_and_unenforced_keywords_are_refused():
     with pytest.raises(ValueError):
         parse("[" * 1_000_000)
-    with pytest.raises(ValueError, match="oneOf"):
-        check_schema({"properties": {"a": {"items": {"oneOf": []}}}})
+    with pytest.raises(ValueError, match="unevaluatedItems"):
+        check_schema({"properties": {"a": {"items": {"oneOf": [{"unevaluatedItems": False}]}}}})
+    for schema in {"$ref": "other.json"}, {"$ref": "#/$defs/none"}, {"anyOf": [{"not": {"$ref": "#"}}]}:
+        with pytest.raises(ValueError, match="ref"):
+            check_schema(schema)
+
+
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["1e+23", "1e23", "1" + "0" * 23, "10.0E22"],
+        ["9007199254740993", "9007199254740993.0"],
+        ["1e-400", "0.10e-399"],
+        ["0", "-0.0", "0e999"],
+        ["-0.1000000000000000000000000000000001"],
+        ["7" * 10_000],
+        ["1.5e+999999999999", "15e999999999998"],
+    ],
+    ids=lambda spellings: spellings[0][:20],
+)
+def test_a_number_of_any_size_keeps_its_value_and_has_one_spelling(spellings):
+    assert {canonical(parse(f"[{text}]")) for text in spellings} == {f"[{spellings[0]}]"}
+
+
+@given(st.integers(), st.integers(-60, 60))
+def test_written_numbers_read_back_exactly(digits, exponent):
+    written = canonical(parse(f"{digits}e{exponent}"))
+    assert Decimal(written) == Decimal(f"{digits}e{exponent}") and canonical(parse(written)) == written
+
+
+@pytest.mark.parametrize(
+    "arguments, expected",
+    [
+        ('{"size": 0.3, "next": {"next": null, "size": 1e999999999}, "tag": 1e30, "pair": [1, "a"]}', []),
+        ('{"size": 0, "next": {"size": 0.15}}', ["$.next:anyOf", "$.size:exclusiveMinimum"]),
+        ('{"size": 0.30000000000000000001, "tag": 3}', ["$.size:multipleOf", "$.tag:oneOf"]),
+        ('{"tag": 7.5, "pair": [5, 5]}', ["$.pair:uniqueItems", "$.pair[0]:not", "$.pair[1]:type", "$.tag:oneOf"]),
+        ('{"x1": 1, "x2": null, "other": 1}', ["$:required", "$.other:unexpected", "$.x1:type"]),
+    ],
+)
+def test_generated_schemas_with_choices_and_references(arguments, expected):
+    node = {
+        "properties": {
+            "size": {"allOf": [{"exclusiveMinimum": 0}, {"multipleOf": 0.1}]},
+            "next": {"anyOf": [{"$ref": "#/$defs/a~1node", "type": "object"}, {"type": "null"}]},
+            "tag": {"oneOf": [{"type": "integer"}, {"exclusiveMaximum": 5}]},
+            "pair": {"prefixItems": [{"not": {"const": 5}}], "items": {"type": "string"}, "uniqueItems": True},
+        },
+        "patternProperties": {"^x": {"type": "string", "nullable": True}},
+        "additionalProperties": False,
+        "if": {"required": ["x1"]},
+        "then": {"required": ["size"]},
+    }
+    schema = parse(json.dumps({"$defs": {"a/node": node}, "$ref": "#/$defs/a~1node"}))
+    check_schema(schema)
+    assert list(violations(parse(arguments), schema)) == expected
+
+
+def test_a_recursive_choice_is_decided_in_linear_time_at_any_depth():
+    branch = {"type": "array", "items": {"$ref": "#"}}
+    schema = {"anyOf": [branch, branch | {"minItems": 1}, {"const": 1}]}
+    found = [list(violations(parse("[" * 20_000 + leaf + "]" * 20_000), schema)) for leaf in "12"]
+    assert found == [[], ["$:anyOf"]]
+
+
+def plainly_linked(messages):
+    """The kind, id and faults of each event of one conversation whose turns differ, by nested loops."""
+    logged = []
+    for _, turn, role, _, calls, answered in sorted(messages):
+        logged.append((turn, "result", answered, [], []) if role == "tool" else (turn, "message", None, [], []))
+        own = [(call_id, [term["$ref"] for term in json.loads(text)["terms"][1:]]) for call_id, _, text in calls or []]
+        ids, done = [call_id for call_id, _ in own], []
+        waits = [{ids.index(need) for need in needs if need in ids} for _, needs in own]
+        while ready := [i for i in range(len(own)) if i not in done and waits[i] <= set(done)]:
+            done.append(ready[0])
+        for i in done + [i for i in range(len(own)) if i not in done]:
+            outside = [need for need in own[i][1] if need not in ids]
+            logged.append((turn, "call", ids[i], outside, [] if i in done else ["cyclic_dependency"]))
+
+    def places(kind, call_id):
+        return [place for place, event in enumerate(logged) if call_id and event[1:3] == (kind, call_id)]
+
+    for place, (turn, kind, call_id, outside, faults) in enumerate(logged):
+        if kind == "message" or (kind == "result" and not places("call", call_id)):
+            repeats = kind == "result" and min(places("result", call_id), default=place) < place
+            yield kind, call_id, ["orphan_result"] * (kind == "result") + ["duplicate_result"] * repeats
+        elif kind == "call":
+            unmet = any(all(other > place for other in places("call", need)) for need in outside)
+            repeats, answers = min(places("call", call_id), default=place) < place, places("result", call_id)
+            faults += ["missing_dependency"] * unmet + ["duplicate_call"] * repeats + ["unanswered"] * (not answers)
+            yield kind, call_id, faults
+            for answer in [] if repeats else answers:
+                early = ["early_result"] * (logged[answer][0] < turn)
+                yield "result", call_id, early + ["duplicate_result"] * (answer > answers[0])
+
+
+@both_layouts
+def test_random_logs_match_nested_loops_and_no_part_divides_a_call_from_its_results(spark, max_task_bytes):
+    rng, ids = random.Random(4), [None, *"abcdefghijkl"]
+
+    def message(conv_id, turn):
+        calls = [call(rng.choice(ids), *rng.choices(ids[1:], k=rng.randrange(3))) for _ in range(rng.randrange(4))]
+        return rng.choice([(conv_id, turn, "assistant", "", calls, None), result(conv_id, turn, rng.choice(ids))])
+
+    logs = [[message(conv_id, turn) for turn in rng.sample(range(99), 1 + conv_id % 20)] for conv_id in range(100)]
+    messages = frame(spark, [row for log in logs for row in log], MESSAGES)
+    transcripts = format_conversations(messages, TOOLS, 7, max_task_bytes).orderBy("part").collect()
+    for conv_id, log in enumerate(logs):
+        parts, expected = [row for row in transcripts if row.conv_id == conv_id], list(plainly_linked(log))
+        assert [(row.part, row.continued) for row in parts] == [(i, i < len(parts) - 1) for i in range(len(parts))]
+        for row in parts:
+            own, expected = expected[: row.n_events], expected[row.n_events :]
+            assert [(event["type"], event.get("id")) for event in parse(row.json)] == [event[:2] for event in own]
+            assert row.faults == sorted({fault for *_, faults in own for fault in faults})
+            assert own[0][0] != "result" or "orphan_result" in own[0][2]
+        assert not expected
 
 
 def test_no_messages(spark):
