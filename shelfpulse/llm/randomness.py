@@ -2,18 +2,21 @@
 
 Three tests ask different questions: whether symbols repeat too often, whether the token dwells in one
 half of the alphabet, and whether neighbouring symbols are related. Each statistic is standardised for
-the token's own length. They can hardly tell a long word from random letters, so a token of letters in one
-case also takes a test of its spelling. All of it is written in Spark's own functions.
+the token's own length. They can hardly tell a long word or a path from random symbols, so a token also takes
+a test of its spelling. All of it is written in Spark's own functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
+from math import log
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.columns import number_array
 from shelfpulse.llm.arrays import indices, let
 
 # The alphabets that keys are written in, narrowest first, each in the order of its symbols' values.
@@ -26,6 +29,7 @@ ENCODINGS = {
     "lower_base32": ascii_lowercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
+    "mixed_letters": ascii_uppercase + ascii_lowercase,
     "base62": ascii_uppercase + ascii_lowercase + digits,
     "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
@@ -74,13 +78,17 @@ def inferred_encoding(token: Column) -> Column:
 def surprise(token: Column, alphabet: Column) -> Column:
     """Minus the logarithm of the battery's p-value, by Fisher's method, for a token of three or more symbols."""
 
-    def with_spelling(general: Column) -> Column:
-        # Spelling says most about words, so it weighs double in the combination (Good, 1955).
-        weighted = let(_spelling_surprise(token) + general / 2, lambda total: total - F.log(2 - F.exp(-total)))
-        return F.when(alphabet.isin(ascii_lowercase, ascii_uppercase), weighted).otherwise(general)
+    def combined(tests: Column) -> Column:
+        general, order, spelling = tests[0] + tests[1], tests[1], tests[2]
+        equally = let(general + spelling, lambda total: total - F.log1p(total + total * total / 2))
+        # Among letters alone, spelling says most, so there it weighs double (Good, 1955). A tenth of the error rate
+        # is kept for the order alone, which is all that gives away a run of the alphabet.
+        weighted = let(spelling + (general - F.log1p(general)) / 2, lambda total: total - F.log(2 - F.exp(-total)))
+        of_letters = F.greatest(weighted + log(0.9), order + log(0.1))
+        return F.when(alphabet.isin(ascii_lowercase, ascii_uppercase), of_letters).otherwise(equally)
 
-    both = _uniformity_surprise(token, alphabet) + _order_surprise(token, alphabet)
-    return let(let(both, lambda total: total - F.log1p(total)), with_spelling)
+    tests = _uniformity_surprise, _order_surprise, _spelling_surprise
+    return let(F.array(*(test(token, alphabet) for test in tests)), combined)
 
 
 def structure_cutoffs(grades: DataFrame, false_discovery_rate: float) -> DataFrame:
@@ -143,17 +151,40 @@ def _order_surprise(token: Column, alphabet: Column) -> Column:
     return let(let(let(token.cast("binary"), centred), statistics), jointly)
 
 
-def _spelling_surprise(token: Column) -> Column:
-    """Whether too many neighbouring letters are pairs that are common in words.
+def _followers(symbol: str, alphabet: str) -> str:
+    """What often follows a symbol in words, numbers and paths. No capital follows a small letter."""
 
-    Successive pairs share a letter, which the variance of their count allows for.
-    """
-    followers, k = "".join(_FOLLOWERS.values()), len(_FOLLOWERS)
-    chance, twice_running = len(followers) / k**2, sum(len(_FOLLOWERS[letter]) for letter in followers) / k**3
-    common = "|".join(f"{letter}(?=[{after}])" for letter, after in _FOLLOWERS.items())
-    pairs = F.length(token) - 1
-    variance = pairs * chance * (1 - chance) + 2 * (pairs - 1) * (twice_running - chance**2)
-    return let((F.regexp_count(token, F.lit(f"(?i){common}")) - pairs * chance) / F.sqrt(variance), _normal_surprise)
+    def follows(other: str) -> bool:
+        if symbol.isalpha() and other.isalpha():
+            return other.lower() in _FOLLOWERS[symbol.lower()] and (symbol.isupper() or other.islower())
+        return (symbol.isdigit() and other.isdigit()) or symbol.isalnum() != other.isalnum()
+
+    return "".join(filter(follows, alphabet))
+
+
+def _pair_moments(alphabet: str) -> list[float]:
+    """The chance that two random symbols are a usual pair, and its correlation with the next, which shares one."""
+    followers, k = {symbol: _followers(symbol, alphabet) for symbol in alphabet}, len(alphabet)
+    seconds = "".join(followers.values())
+    chance, twice_running = len(seconds) / k**2, sum(len(followers[symbol]) for symbol in seconds) / k**3
+    return [chance, (twice_running - chance**2) / (chance - chance**2)]
+
+
+def _spelling_surprise(token: Column, alphabet: Column) -> Column:
+    """Whether too many neighbouring symbols are usual pairs, by the signed root of the likelihood ratio."""
+    symbols, pairs = ENCODINGS["mixed"], F.length(token) - 1
+    usual = "|".join(f"[{symbol}](?=[{_followers(symbol, symbols)}])" for symbol in symbols).replace("-", r"\-")
+    moments = ((f"'{each}'", number_array(_pair_moments(each))) for each in ENCODINGS.values())
+    known = F.expr(f"map({', '.join(chain.from_iterable(moments))})").cast("map<string, array<double>>")
+
+    def signed_root(values: Column) -> Column:
+        chance, correlation, share = values[0], values[1], values[2]
+        parts = (F.when(p > 0, p * F.log(p / q)).otherwise(0.0) for p, q in ((share, chance), (1 - share, 1 - chance)))
+        independent = pairs / (1 + 2 * correlation * (pairs - 1) / pairs)
+        return F.signum(share - chance) * F.sqrt(2 * independent * F.greatest(sum(parts), F.lit(0.0)))
+
+    measured = F.array_append(known[alphabet], F.regexp_count(token, F.lit(usual)) / pairs)
+    return let(let(measured, signed_root), _normal_surprise)
 
 
 def _normal_surprise(z: Column) -> Column:

@@ -21,12 +21,14 @@ _MIN_ASSIGNED = 12
 _ACCESS = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
 
-# What could be an encoded key, and what among that is only a number, or words in one case or in camel case.
+# What could be an encoded key, and what among that is only a number, or words in one case.
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
-_PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+|(?!.*[A-Z][A-Z])[A-Za-z]+)$"
+_PLAIN = "^(?:[0-9+/_-]+|[A-Z]?[a-z+/_-]+|[A-Z+/_-]+)$"
 # A token of both cases is also plain if five sixths of it are words and separators, as in a name or a path.
 # That holds for about 4 in 10,000 random keys of 20 characters, and for fewer of any longer ones.
 _WORD_OR_SEPARATOR = "[A-Z]?[a-z]{3,}|[+/_-]"
+# A key may be one segment of a path or link, or the part of a name between separators.
+_SEGMENTS = ("[^/]{20,}", "[A-Za-z0-9]{20,}")
 # A long run of letters in one case may be a word or a key, so it is tested even where its token is plain.
 _LETTER_RUN = "(?<![A-Za-z])(?:[a-z]{20,}|[A-Z]{20,})(?![A-Za-z])"
 
@@ -37,8 +39,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span is the
     value alone, without its name. A `random` span is a token of 20 or more characters that lies inside
     no other span, that is not plainly words, and that the randomness tests do not clear. They err on the safe
-    side: a short identifier full of abbreviations and digits can pass for a key. Among plain words, each run of
-    20 or more letters in one case is tested as a token of its own.
+    side: a short identifier full of abbreviations and digits can pass for a key. The segments of a path or name,
+    and its runs of letters in one case, are tested as tokens of their own, so a link keeps all but the key in it.
 
     Tokens are cleared under false-discovery control over the distinct tokens of all documents: of those
     cleared, at most `false_discovery_rate` are expected to be truly random. The texts are read once for
@@ -77,14 +79,16 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
 
 
 def _candidates(text: Column) -> Column:
-    """The spans to test: the tokens that are not plain, and the long runs of letters in those that are."""
+    """The spans to test: tokens and their segments, unless they are plain, and long runs of letters."""
 
     def within(token: Column) -> Column:
         def in_text(run: Column) -> Column:
             return run.withField("start", token["start"] + run["start"]).withField("end", token["start"] + run["end"])
 
-        runs = F.transform(match_spans(token["value"], _LETTER_RUN), in_text)
-        return F.when(_is_plain(token["value"]), runs).otherwise(F.array(token))
+        found = (match_spans(token["value"], part) for part in (*_SEGMENTS, _LETTER_RUN))
+        *segments, runs = (F.transform(spans, in_text) for spans in found)
+        pieces = F.array_prepend(F.filter(F.concat(*segments), lambda piece: piece["value"] != token["value"]), token)
+        return F.concat(F.filter(pieces, lambda piece: ~_is_plain(piece["value"])), runs)
 
     return F.flatten(F.transform(match_spans(text, _TOKEN), within))
 
@@ -105,18 +109,22 @@ def _assigned_values(text: Column) -> Column:
 def _cutoffs(rows: DataFrame, false_discovery_rate: float) -> Column:
     """A map from each stratum to the grade that clears a token. There are at most some 300 strata."""
     tokens = rows.select(F.explode_outer(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
-    runs = F.regexp_extract_all("token", F.lit(_LETTER_RUN), 0)
-    candidates = F.when(~_is_plain(F.col("token")), F.array("token")).otherwise(runs)
-    tokens = tokens.select(F.explode(candidates).alias("token"))
-    tested = tokens.select(F.xxhash64("token"), graded(F.col("token")).alias("test"))
-    cutoffs = structure_cutoffs(tested.distinct().select("test.*"), false_discovery_rate).collect()
+    *segments, runs = (F.regexp_extract_all("token", F.lit(part), 0) for part in (*_SEGMENTS, _LETTER_RUN))
+    candidates = F.concat(F.filter(F.concat(F.array("token"), *segments), lambda piece: ~_is_plain(piece)), runs)
+    tokens = tokens.select(F.explode(candidates).alias("token")).distinct()
+    tested = tokens.select(F.inline_outer(F.array(graded(F.col("token")))))
+    cutoffs = structure_cutoffs(tested, false_discovery_rate).collect()
     return F.create_map(*map(F.lit, chain.from_iterable(cutoffs))).cast("map<string, bigint>")
 
 
 def _labelled(matches: Column, kind: str) -> Column:
-    """Spans that sort by their start and then by the `order` of their kind."""
-    order = F.lit(KINDS.index(kind)).alias("order")
-    return F.transform(matches, lambda match: F.struct(match["start"].alias("start"), order, match["end"].alias("end")))
+    """Spans that sort by their start, then by the `order` of their kind, and then with the longest first."""
+
+    def sortable(match: Column) -> Column:
+        keys = match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), (-match["end"]).alias("brevity")
+        return F.struct(*keys, match["end"].alias("end"))
+
+    return F.transform(matches, sortable)
 
 
 def _without_covered(found: Column) -> Column:
@@ -124,6 +132,6 @@ def _without_covered(found: Column) -> Column:
         return F.filter(found, lambda span, i: (span["order"] != KINDS.index("random")) | (span["end"] > reach[i]))
 
     def named(span: Column) -> Column:
-        return span.withField("kind", F.lit(list(KINDS))[span["order"]]).dropFields("order")
+        return span.withField("kind", F.lit(list(KINDS))[span["order"]]).dropFields("order", "brevity")
 
     return F.transform(let(reach_before(found), uncovered), named)
