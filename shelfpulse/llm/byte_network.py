@@ -12,7 +12,7 @@ import numpy as np
 
 WINDOW_BYTES = 64
 
-_BATCH_WINDOWS = 128
+BATCH_WINDOWS = 128
 _LEARNING_RATE = 0.02
 # The decay rates of Adam's two moment estimates (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.999
@@ -36,7 +36,7 @@ class ByteNetwork:
         parameters = [random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
         network = cls(tuple(parameters[:-2]), *parameters[-2:])
         moments = [np.zeros((2, *shape), np.float32) for shape in shapes]
-        draws = random.choice(len(texts), (steps, _BATCH_WINDOWS), p=1 / (len(sizes) * sizes[labels]))
+        draws = random.choice(len(texts), (steps, BATCH_WINDOWS), p=1 / (len(sizes) * sizes[labels]))
         for step, drawn in enumerate(draws, 1):
             windows, _ = _windows(_cropped([texts[i] for i in drawn], random))
             rate = _LEARNING_RATE * (1 - (step - 1) / steps)
@@ -50,7 +50,7 @@ class ByteNetwork:
     def classify(self, texts: list[bytes]) -> np.ndarray:
         """Class probabilities per text: the mean over all its windows, weighted by the bytes in each."""
         windows, filled = _windows(texts)
-        batches = (windows[:, start : start + _BATCH_WINDOWS] for start in range(0, len(filled), _BATCH_WINDOWS))
+        batches = (windows[:, start : start + BATCH_WINDOWS] for start in range(0, len(filled), BATCH_WINDOWS))
         weighted = np.vstack([self.probabilities(batch) for batch in batches]) * np.maximum(filled, 1.0)[:, None]
         counts = _window_counts(texts)
         totals = np.add.reduceat(weighted, np.cumsum(counts) - counts)

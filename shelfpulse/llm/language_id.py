@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import chain
+from math import ceil
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.arrays import indices, let
 from shelfpulse.llm.batches import on_texts
-from shelfpulse.llm.byte_network import ByteNetwork
+from shelfpulse.llm.byte_network import BATCH_WINDOWS, WINDOW_BYTES, ByteNetwork
 from shelfpulse.llm.rows import unwrapped, wrapped
+from shelfpulse.llm.sampling import Draw
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2_000
-
-_EXCERPT_CHARS = 512
-_LOTS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -38,19 +37,18 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn `lang` from `text`, with `filters` filters of each of the `widths` and `steps` batches of windows.
 
-    The network is fitted in the submitting process, on a sample of at most `max_documents` excerpts of 512
-    characters, shared equally among the languages. The sample is drawn from all rows by a hash of the text,
-    so neither their order, their ids nor their partitioning affects the model. Raise `filters` and
-    `steps` for more than a dozen languages.
+    The network is fitted in the submitting process, on at most `max_documents` distinct texts that are shared
+    equally among the languages. They are those with the lowest hashes, so neither the rows' order, ids and
+    partitioning nor the repeats of any text affect the model. Only the windows that the batches need are fetched,
+    from all over each whole text. Raise `filters` and `steps` for more than a dozen languages.
 
-    Rows without a label or without a letter are left out, and equal texts are drawn at most once.
+    Rows without a label or without a letter are left out.
     """
-    usable = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-    excerpts = sorted(_sample(usable, max_documents))
-    if not excerpts:
+    sample = sorted(_sample(labelled, max_documents, steps * BATCH_WINDOWS))
+    if not sample:
         return LanguageModel((), None)
-    languages, labels = np.unique([lang for lang, _ in excerpts], return_inverse=True)
-    texts = [bytes(text) for _, text in excerpts]
+    languages, labels = np.unique([lang for lang, windows in sample for _ in windows], return_inverse=True)
+    texts = [bytes(window) for _, windows in sample for window in windows]
     return LanguageModel(tuple(languages.tolist()), ByteNetwork.train(texts, labels, widths, filters, steps, seed))
 
 
@@ -69,7 +67,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: tuple[str, ...] | None = None, min_score: float = 0.4
 ) -> DataFrame:
-    """The unchanged rows that are in a `wanted` language, by default any known one, with at least `min_score`."""
+    """The unchanged rows that are in a `wanted` language, by default any known one, with at least `min_score`.
+
+    A model that learnt nothing rejects only the texts without a letter, and refuses to pick `wanted` languages.
+    """
+    if model.network is None:
+        if wanted is not None:
+            raise ValueError("the model knows no language, as no text had a label")
+        return docs.where(_has_letter())
     is_wanted = F.col("lang_pred") != UNDETERMINED if wanted is None else F.col("lang_pred").isin(*wanted)
     return unwrapped(_with_prediction(docs, model).where(is_wanted & (F.col("score") >= min_score)))
 
@@ -78,22 +83,27 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> list[tuple[str, bytes]]:
-    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(counts) > min(MAX_LANGUAGES, max_documents):
-        raise ValueError(f"lang has more than {min(MAX_LANGUAGES, max_documents)} values")
-    if not counts:
+def _sample(labelled: DataFrame, max_documents: int, windows: int) -> list[tuple[str, list[bytes]]]:
+    """The language and some windows of each drawn text, about that many `windows` in all."""
+    usable = labelled.select(F.col("lang").cast("string").alias("label"), "text").dropna(subset="label")
+    draw = Draw.of(usable.where(_has_letter()), max_documents)
+    if not draw.texts:
         return []
-    # About twice a language's quota passes the scan, so the exact cut sorts few rows however many there are.
-    quota = max_documents // len(counts)
-    shares = F.create_map(*map(F.lit, chain.from_iterable((lang, 2 * quota / rows) for lang, rows in counts)))
-    lot = F.pmod(F.xxhash64("text"), F.lit(_LOTS))
-    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.substring("text", start, _EXCERPT_CHARS).cast("binary")
-    drawn = labelled.where(lot / _LOTS < shares[F.col("lang")]).where(_has_letter())
-    drawn = drawn.select("lang", lot.alias("lot"), excerpt.alias("excerpt")).distinct()
-    placed = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-    return placed.where(F.col("place") <= quota).select("lang", "excerpt").collect()
+    shares = ((lang, ceil(windows / len(draw.texts) / min(texts, draw.quota))) for lang, texts in draw.texts.items())
+    wanted = F.create_map(*map(F.lit, chain.from_iterable(shares)))[F.col("label")]
+
+    def spread(data: Column) -> Column:
+        """One window from each of some equal stretches. More than four to a window's length would add nothing."""
+        starts = F.greatest(F.length(data) - WINDOW_BYTES, F.lit(0)).cast("long") + 1
+        count = F.least(wanted, F.ceil(4 * starts / WINDOW_BYTES)).cast("int")
+
+        def window(i: Column) -> Column:
+            start = F.floor((i * starts + F.pmod(F.xxhash64("lot", i), starts)) / count)
+            return F.substring(data, start.cast("int") + 1, WINDOW_BYTES)
+
+        return F.transform(indices(count), window)
+
+    return draw.take(let(F.col("text").cast("binary"), spread)).select("label", "content").collect()
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel) -> DataFrame:

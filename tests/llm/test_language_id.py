@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -64,10 +65,44 @@ def test_unwanted_and_unclear_texts_go(spark, model):
 
 
 def test_the_sample_is_bounded_and_ignores_row_order(spark):
-    samples = [language_id._sample(frame(spark, rows, DOCUMENTS), 30) for rows in (LABELLED, LABELLED[::-1])]
+    samples = [language_id._sample(frame(spark, rows, DOCUMENTS), 30, 300) for rows in (LABELLED, LABELLED[::-1])]
     assert sorted(samples[0]) == sorted(samples[1]) and len(samples[0]) == 30
 
 
+def test_millions_of_repeats_leave_the_sample_as_it_is(spark):
+    docs = frame(spark, [*LABELLED, (0, "einzu", "bb")], DOCUMENTS).select("lang", "text")
+    repeats = spark.range(3_000_000).selectExpr("'bb' AS lang", "'einzu' AS text")
+    assert sorted(language_id._sample(docs.union(repeats), 30, 300)) == sorted(language_id._sample(docs, 30, 300))
+
+
+def test_windows_are_drawn_from_all_over_a_long_text(spark):
+    text = "".join(letter * 10_000 for letter in "abcdefghij")
+    ((_, windows),) = language_id._sample(frame(spark, [(1, text, "aa")], DOCUMENTS), 10, 100)
+    assert {len(window) for window in windows} == {WINDOW_BYTES}
+    assert all(9 <= [window[0] for window in windows].count(letter) <= 11 for letter in b"abcdefghij")
+
+
+def test_classification_matches_plain_loops():
+    rng = np.random.default_rng(1)
+    banks = tuple(rng.normal(size=(width, 256, 3)) for width in (2, 5))
+    network = ByteNetwork(banks, rng.normal(size=(6, 3)), rng.normal(size=3))
+
+    def probabilities(window):
+        features = [
+            max(0, *(sum(table[window[at + i], n] for i, table in enumerate(bank)) for at in range(65 - len(bank))))
+            for bank in banks
+            for n in range(3)
+        ]
+        odds = [math.exp(bias + math.sumprod(features, own)) for bias, own in zip(network.bias, network.weights.T)]
+        return [each / sum(odds) for each in odds]
+
+    texts = [b"A", b"x" * 64, prose(1, 30, "bb").title().encode(), prose(2, 20, "cc").encode()]
+    for text, found in zip(texts, network.classify(texts), strict=True):
+        windows = [text.lower()[start : start + 64] for start in range(0, len(text), 64)]
+        weighted = [[len(window) * p for p in probabilities(window.ljust(64, b"\0"))] for window in windows]
+        assert found.tolist() == pytest.approx([sum(column) / len(text) for column in zip(*weighted)])
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     banks = tuple(rng.normal(size=(width, 256, 3)) for width in (2, 5))
@@ -85,5 +120,9 @@ def test_gradients_match_finite_differences():
 
 def test_nothing_to_learn_from(spark, tmp_path):
     assert jobs.language_predictions(spark, corpora.write_tables(tmp_path)).collect() == []
-    unlabelled = frame(spark, [(1, "some text")], DOCUMENTS)
-    assert identify_languages(unlabelled, train_language_model(unlabelled)).first().lang_pred == "und"
+    unlabelled = frame(spark, [(1, "some text"), (2, None)], DOCUMENTS)
+    model = train_language_model(unlabelled)
+    assert identify_languages(unlabelled, model).first().lang_pred == "und"
+    assert [row.doc_id for row in keep_languages(unlabelled, model).collect()] == [1]
+    with pytest.raises(ValueError, match="no language"):
+        keep_languages(unlabelled, model, ("aa",))

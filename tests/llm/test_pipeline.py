@@ -50,3 +50,8 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tmp_path, name, stage):
     gone = {"language_id": [100, 101, 102], "near_dedup": [0]}.get(name, [])
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in CLEAN + odd) - Counter(gone)
     assert stage(spark, docs.limit(0), data_dir).collect() == []
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = frame(spark, [*(row[:2] for row in CLEAN), (100, "12 34")], DOCUMENTS)
+    assert dict(STAGES)["language_id"](spark, docs, "unread").count() == len(CLEAN)

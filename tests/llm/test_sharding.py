@@ -43,6 +43,14 @@ def test_shards_are_contiguous_and_balanced_over_many_partitions(spark):
     assert all(row.size == len((row.text or "").encode()) + 8 for row in rows)
 
 
+def test_shards_are_cut_where_a_plain_prefix_sum_says(spark):
+    docs = [(i, prose(i, i * 7 % 50)) for i in range(200)]
+    sizes = [len(text.encode()) + 8 for _, text in docs]
+    shards = [int((sum(sizes[:i]) + size / 2) * 11 / sum(sizes)) for i, size in enumerate(sizes)]
+    expected = [(i, shard, shards[:i].count(shard)) for i, shard in enumerate(shards)]
+    assert sorted(rows_of(assign_shards(frame(spark, docs[::-1]), 11).select("doc_id", "shard", "slot"))) == expected
+
+
 def test_a_text_longer_than_a_shard_stays_whole(spark):
     rows = assert_balanced(assign_shards(frame(spark, [(1, "a"), (2, "é" * 2_000_000), (3, None)]), 24).collect(), 24)
     assert [(row.doc_id, row.shard) for row in rows] == [(1, 0), (2, 12), (3, 23)]
