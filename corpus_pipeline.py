@@ -27,7 +27,8 @@ from shelfpulse.session import build_session, temporary_checkpoints
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are not clearly in one of them.
 
-    Null, empty and letterless texts go. A null label only keeps a document out of training. Repeats all stay.
+    Null, empty and letterless texts go. A null label only keeps a document out of training, and if no text has a
+    label, no other is dropped. Repeats all stay.
     """
     return keep_languages(docs, train_language_model(docs))
 
