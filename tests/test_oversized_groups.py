@@ -9,6 +9,7 @@ from shelfpulse.plans import (
     forecasts_sql,
     models,
     monitor,
+    monitor_studies,
     outliers,
     outliers_sql,
     search,
@@ -88,3 +89,16 @@ def test_a_series_that_is_large_only_through_repeated_loads_is_not_split(spark,
         points = read_points(Inputs(spark, data_dir), marks=True)
     assert len(points.parts) == 1
     assert sorted(rows_of(points.rows.drop("ds"))) == [(1, 1.0, True), (1, 2.0, False), (2, 3.0, False)]
+
+
+def test_a_split_series_gets_the_same_missed_verdicts(spark, make_tables):
+    loads = [row | {"loaded_at": row["ds"]} for row in tables.points(1, tables.noisy(tables.weekly(70), 5))]
+    data_dir = make_tables(
+        metric_points=[*loads, tables.point(1, tables.START, 2000.0, tables.START + 68 * tables.DAY)],
+        model_store=[tables.model(1, tables.START + 66 * tables.DAY)],
+        model_conf=[tables.conf(1, "load")],
+    )
+    whole = rows_of(monitor_studies.monitor_backfill(spark, data_dir))
+    with group_limit(spark, 50):
+        assert_same_rows(rows_of(monitor_studies.monitor_backfill(spark, data_dir)), whole)
+    assert len(whole) == 3
