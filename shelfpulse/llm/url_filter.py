@@ -17,6 +17,8 @@ VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:
     """Add the `host` and `path` of each `url`, the `rule` that decides it, if any, and the `verdict`.
@@ -50,8 +52,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
         precedence = F.struct(F.length(rule), F.length("host"), "verdict", rule)
         best = fits.groupBy("stem").agg(F.max(precedence).alias("best"))
         decided = keep(best.select("stem", "best.rule", "best.verdict"))
-    judged = salted_join(located, [decided], ["stem"], "left").fillna({"verdict": default})
-    return unwrapped(judged, "host", "path", "rule", "verdict")
+    # A few rules leave few stems, which would all be hot keys in a shuffle.
+    if (decided.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        judged = located.join(F.broadcast(decided), "stem", "left")
+    else:
+        judged = salted_join(located, [decided], ["stem"], "left")
+    return unwrapped(judged.fillna({"verdict": default}), "host", "path", "rule", "verdict")
 
 
 @dataclass(frozen=True)

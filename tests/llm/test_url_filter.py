@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from shelfpulse.llm import jobs, jobs_sql
+from shelfpulse.llm import jobs, jobs_sql, url_filter
 from shelfpulse.llm.rows import MAX_LOOKUP_ROWS_SETTING
 from shelfpulse.llm.url_filter import judge_urls
 from tests.compare import assert_same_rows, group_limit, rows_of
@@ -48,7 +48,8 @@ def test_job_matches_sql(spark, sample_dir, tmp_path, without_python_tasks):
 
 
 @pytest.mark.parametrize("limit", [100_000, 40])
-def test_colliding_prefixes_and_hot_urls_match_brute_force(spark, limit):
+def test_colliding_prefixes_and_hot_urls_match_brute_force(spark, monkeypatch, limit):
+    monkeypatch.setattr(url_filter, "_MAX_BROADCAST_BYTES", limit)
     rng = random.Random(4)
 
     def host():
