@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_bytes: i
     if window_words < 1:
         raise ValueError("a window must have at least one word")
     first, *later = _parts(benchmark, max_bytes)
-    rows = wrapped(docs, found=_search(first, window_words, F.col("text")))
+    rows = wrapped(docs, found=_search(_shared_index(first, window_words), F.col("text")))
     if later:
         rows = _with_further_hits(rows, later, window_words)
     n_hit = F.aggregate("found.word_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
@@ -80,8 +81,12 @@ def _with_further_hits(rows: DataFrame, parts: list[DataFrame], window_words: in
     rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)))
 
     def hits(part: DataFrame) -> DataFrame:
-        searched = rows.select("digest", _search(part, window_words, F.col("row.text")).alias("more"))
-        return checkpoint(searched.where("size(more.spans) > 0").distinct())
+        index = _shared_index(part, window_words)
+        searched = rows.select("digest", _search(index, F.col("row.text")).alias("more"))
+        stored = checkpoint(searched.where("size(more.spans) > 0").distinct())
+        # So executors hold two parts at most, however large the benchmark is.
+        index.destroy()
+        return stored
 
     further = union_all(map(hits, parts)).groupBy("digest").agg(F.collect_list("more").alias("more"))
     each = F.array_prepend(F.coalesce("more", F.array()), F.col("found"))
@@ -102,12 +107,14 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [sharded.where(F.col("shard") == shard) for shard in range(count)]
 
 
-def _search(items: DataFrame, window_words: int, text: Column) -> Column:
+def _shared_index(items: DataFrame, window_words: int) -> Broadcast:
     rows = items.select("item_id", F.make_valid_utf8("text").cast("binary").alias("text")).collect()
     index = _Index.of([row.item_id for row in rows], [bytes(row.text) for row in rows], window_words)
     # As plain values, which an executor can read without this package.
-    shared = items.sparkSession.sparkContext.broadcast(asdict(index))
+    return items.sparkSession.sparkContext.broadcast(asdict(index))
 
+
+def _search(shared: Broadcast, text: Column) -> Column:
     def search_texts(texts: list[bytes]) -> tuple:
         return _Index(**shared.value | {"items": Words(**shared.value["items"])}).search(texts)
 
