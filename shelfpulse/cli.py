@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
 from shelfpulse.plans import history, monitor, reports, storage
+from shelfpulse.plans.report_refresh import ReportRefresh
 from shelfpulse.session import build_session
 from shelfpulse.sources.file_layout import TARGET_FILE_BYTES
 from shelfpulse.sources.inputs import Inputs
@@ -45,6 +46,12 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     reports.run_backfill(spark, *tables, options.recreate, options.max_days, options.file_bytes)
 
 
+def _republish(spark: SparkSession, options: Namespace) -> None:
+    tables = options.data, options.out, _rules(options), options.database
+    log = ReportRefresh.open(spark, *tables, options.file_bytes).run(options.source, options.withdraw_missing)
+    log.orderBy("run", "dt").show()
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     table = options.out, options.report, options.file_bytes, options.database
     for day in storage.compact_report(spark, *table, options.day):
@@ -57,8 +64,8 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    log = history.refresh_history(spark, options.source, options.state)
-    log.groupBy("run").sum("n_read", "n_inserted", "n_updated", "n_points").orderBy("run").show()
+    log = history.refresh_history(spark, options.source, options.state, options.withdraw_missing)
+    log.groupBy("run").sum("n_read", "n_inserted", "n_updated", "n_removed", "n_points").orderBy("run").show()
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +94,9 @@ def _parser() -> ArgumentParser:
     ranks.add_argument("--top-n", type=int, default=DEFAULT_RULES.top_n)
     ranks.add_argument("--excluded-sort", default=DEFAULT_RULES.excluded_sort)
 
+    changing = ArgumentParser(add_help=False)
+    changing.add_argument("--withdraw-missing", action="store_true", help="take out the rows of files that are gone")
+
     parser = ArgumentParser(prog="shelfpulse", description="Search exposure rankings and metric anomaly monitoring.")
     commands = parser.add_subparsers(required=True)
 
@@ -100,6 +110,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--max-days", type=int, help="stop after this many days")
     command.set_defaults(run=_backfill)
 
+    command = commands.add_parser("republish", parents=[ranks, changing], help="publish the days whose log has changed")
+    command.add_argument("--source", help="Parquet file or folder of the log, if it is not among the input tables")
+    command.set_defaults(run=_republish)
+
     command = commands.add_parser("compact", parents=[stored], help="merge a stored report's files to the target size")
     command.add_argument("report", choices=reports.REPORTS)
     command.add_argument("--out", required=True, help="folder of the report tables")
@@ -107,11 +121,11 @@ def _parser() -> ArgumentParser:
     command.set_defaults(run=_compact)
 
     command = commands.add_parser("superseded", help="list the folders of replaced data, which are safe to delete")
-    command.add_argument("table", choices=(*reports.REPORTS, "history"))
+    command.add_argument("table", choices=(*storage.DAY_TABLES, "history"))
     command.add_argument("folder", help="folder of the report tables, or of the history's state")
     command.set_defaults(run=_superseded)
 
-    command = commands.add_parser("refresh", help="take new files of metric loads into the stored history")
+    command = commands.add_parser("refresh", parents=[changing], help="take changed files of loads into the history")
     command.add_argument("--source", required=True, help="Parquet file or folder of the loads")
     command.add_argument("--state", required=True, help="folder that keeps the history between runs")
     command.set_defaults(run=_refresh)

@@ -58,6 +58,12 @@ def exposure_sums(exposures: DataFrame, keys: Sequence[str] = PAIR, **more: str)
     return exposures.groupBy(*keys).agg(*sums)
 
 
+def single_sums(exposures: DataFrame) -> DataFrame:
+    """Each impression as `exposure_sums` of its own, so that one shuffle adds it to stored sums."""
+    positions = "bigint(list_index) AS index_sum", "IF(list_index IS NULL, 0L, 1L) AS index_cnt"
+    return exposures.selectExpr(*PAIR, "1L AS expo_cnt", *positions)
+
+
 def counts_from_sums(sums: DataFrame) -> DataFrame:
     """Turn the sums per day, query and product into `expo_cnt` and the mean position `sku_avg_index`."""
     return sums.selectExpr(*PAIR, "expo_cnt", f"{MEAN_INDEX} AS sku_avg_index")

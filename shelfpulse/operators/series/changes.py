@@ -1,35 +1,56 @@
-"""What newly loaded rows do to a stored history of points."""
+"""What newly loaded rows, and the loss of earlier ones, do to a stored history of points."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfpulse.functions.columns import named
+from shelfpulse.functions.columns import named, with_columns
 from shelfpulse.operators.series.points import SERIES, winning_load
 
 POINT = [*SERIES, "ds"]
-COUNTS = ["n_read", "n_inserted", "n_updated"]
+LOAD = ["y", "loaded_at", "origin"]
+COUNTS = ["n_read", "n_inserted", "n_updated", "n_removed"]
 
 
-def arrivals(loads: DataFrame) -> DataFrame:
-    """Per point, the load that counts and `n_read`, the number of all its rows. `y` is null if none is finite."""
-    winner = winning_load("y")
-    return loads.groupBy(*POINT).agg(*named(y=f"{winner}.y", loaded_at=f"{winner}.loaded_at", n_read="count(*)"))
+def arrivals(loads: DataFrame, *uncounted: DataFrame) -> DataFrame:
+    """Per point, the load that counts and `n_read`, the number of all its rows. `y` is null if none is finite.
 
+    The result may be passed again as `loads`. Rows of the `uncounted` tables compete without adding to `n_read`,
+    and may name a point alone.
+    """
+    rows = loads if "n_read" in loads.columns else with_columns(loads, n_read="1L")
+    for more in uncounted:
+        rows = rows.unionByName(with_columns(more, n_read="0L"), allowMissingColumns=True)
+    winner = {name: f"{winning_load('y', 'origin')}.{name}" for name in LOAD}
+    return rows.groupBy(*POINT).agg(*named(**winner, n_read="sum(n_read)"))
 
-def with_effect(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add whether each of the `arrivals` `wins` over the stored point, and that point's value as `y_before`."""
-    compared = arrived.join(stored.selectExpr(*POINT, "struct(loaded_at, y) AS stored"), POINT, "left")
-    wins = "y IS NOT NULL AND (stored IS NULL OR struct(loaded_at, y) > stored) AS wins"
-    return compared.selectExpr(*arrived.columns, wins, "stored.y AS y_before")
+
+def with_effect(arrived: DataFrame, stored: DataFrame, outdated: str | None = None) -> DataFrame:
+    """Add whether each of the `arrivals` `wins` over the stored point, and that point's value as `y_before`.
+
+    A stored point that meets the condition `outdated` yields to any arrival that differs, even one without a
+    value. It `falls` if that is a lesser load, so that one which it had beaten may now count.
+    """
+    before = stored.selectExpr(
+        *POINT, "struct(loaded_at, y) AS stored", "origin AS stored_origin", f"{outdated or 'false'} AS void"
+    )
+    beats = "y IS NOT NULL AND (stored IS NULL OR struct(loaded_at, y) > stored)"
+    differs = "NOT (struct(loaded_at, y) <=> stored AND origin <=> stored_origin)"
+    return arrived.join(before, POINT, "left").selectExpr(
+        *arrived.columns,
+        f"IF(void, {differs}, {beats}) AS wins",
+        "IF(void, y IS NULL OR struct(loaded_at, y) < stored, false) AS falls",
+        "stored.y AS y_before",
+    )
 
 
 def change_counts(effects: DataFrame) -> DataFrame:
-    """Per series, the rows read, the points that are new and those whose value changed."""
+    """Per series, the rows read, and the points that are new, have another value or are gone."""
     counts = named(
         n_read="sum(n_read)",
         n_inserted="count_if(wins AND y_before IS NULL)",
         n_updated="count_if(wins AND y != y_before)",
+        n_removed="count_if(wins AND y IS NULL)",
     )
     return effects.groupBy(*SERIES).agg(*counts)
 

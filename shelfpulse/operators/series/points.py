@@ -15,9 +15,9 @@ from shelfpulse.operators.series.settings import CYCLE_DAY
 SERIES = ("series_id",)
 
 
-def winning_load(value: str) -> str:
+def winning_load(value: str, *carried: str) -> str:
     """The last load of a finite value, the greatest on ties. A missing value corrects nothing."""
-    return f"max(IF({finite(value)} IS NULL, NULL, struct(loaded_at, {value})))"
+    return f"max(IF({finite(value)} IS NULL, NULL, struct(loaded_at, {', '.join((value, *carried))})))"
 
 
 def last_loaded(loads: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

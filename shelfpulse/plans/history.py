@@ -8,25 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.columns import with_columns
 from shelfpulse.operators.series import changes
-from shelfpulse.operators.series.changes import POINT
+from shelfpulse.operators.series.changes import LOAD, POINT
 from shelfpulse.operators.series.points import last_loaded
-from shelfpulse.session import checkpoint, temporary_checkpoints
+from shelfpulse.session import checkpoint, measured_checkpoint, temporary_checkpoints
 from shelfpulse.sources import schemas
-from shelfpulse.sources.manifest import FileManifest, FileSource
-from shelfpulse.sources.upsert_table import UpsertTable, appended
+from shelfpulse.sources.manifest import Claim, FileManifest, FileSource, paths_of
+from shelfpulse.sources.upsert_table import UpsertTable, appended, newest_by
 
 
 @dataclass(frozen=True)
 class MetricHistory:
     """One row per point in `points`: its finite value with the latest `loaded_at`, the greatest on ties.
 
-    A run takes four steps, each stored in one piece: it claims the new files in `manifest`, stores in `counts`
+    A point remembers the file that its value came from. When that file is rewritten or withdrawn, the point falls
+    back to its best load that is left, or is removed. Loads that came without a file are kept in `unfiled` for that.
+
+    A run takes four steps, each stored in one piece: it claims the changed files in `manifest`, stores in `counts`
     what they will change, changes the points, and writes the `log`. A run that stopped is finished by the next
     one, with the same files. It keeps the counts that it has, and changing the points again changes nothing, so
     no row is lost or counted twice.
     """
 
     points: UpsertTable
+    unfiled: UpsertTable
     manifest: FileManifest
     counts: UpsertTable
     log: UpsertTable
@@ -34,7 +38,8 @@ class MetricHistory:
     @classmethod
     def open(cls, spark: SparkSession, state_dir: str) -> MetricHistory:
         return cls(
-            UpsertTable(spark, f"{state_dir}/history", schemas.METRIC_POINTS, last_loaded),
+            UpsertTable(spark, f"{state_dir}/history", schemas.HISTORY, newest_by(*POINT), deleted="y IS NULL"),
+            UpsertTable(spark, f"{state_dir}/history_unfiled", schemas.METRIC_POINTS, last_loaded),
             FileManifest.open(spark, f"{state_dir}/history_files"),
             UpsertTable(spark, f"{state_dir}/history_counts", schemas.HISTORY_COUNTS, appended),
             UpsertTable(spark, f"{state_dir}/history_log", schemas.HISTORY_LOG, appended),
@@ -44,39 +49,73 @@ class MetricHistory:
         """The number of finished runs."""
         return self.log.version() + 1
 
-    def refresh(self, location: str, log_idle: bool = True) -> DataFrame:
-        """Take in the files at `location` that are new, and return what this adds to the log.
+    def read(self) -> DataFrame:
+        """The current points, each with the time of its load."""
+        return self.points.read().drop("origin")
+
+    def refresh(self, location: str, log_idle: bool = True, withdraw_missing: bool = False) -> DataFrame:
+        """Take in the files at `location` that are new or rewritten, and return what this adds to the log.
 
-        Without `log_idle`, finding nothing new is not a run and writes nothing.
+        Without `log_idle`, finding nothing is not a run and writes nothing. The points of a file that is gone
+        stay, unless `withdraw_missing` is set.
         """
         source, finished = FileSource(self.points.spark, location, schemas.METRIC_POINTS), self.runs()
-        if self.manifest.runs() > finished:
-            self._take_in(source.read(self.manifest.last_claimed(source)))
-        new = self.manifest.unseen(source)
-        if new.num_rows or (log_idle and self.runs() == finished):
-            self.manifest.claim(new)
-            self._take_in(source.read(new))
+        for claim in self.manifest.due(source, finished, withdraw_missing, log_idle):
+            self._take_in(source, claim)
         return self.log.read().where(f"run > {finished}")
 
-    def _take_in(self, loads: DataFrame) -> None:
-        """Of the stored points, only those that the loads name are compared, and only winners are written."""
-        version = self.runs()
+    def merge(self, loads: DataFrame) -> None:
+        """Take in loads that are in no source file, such as a feed's. Doing so again changes nothing."""
+        arrived = with_columns(self.unfiled.upsert(last_loaded(loads)), origin="CAST(NULL AS BIGINT)")
+        self._apply(changes.with_effect(arrived, self._stored(arrived)))
+
+    def _take_in(self, source: FileSource, claim: Claim) -> None:
+        version = claim.run - 1
         with temporary_checkpoints():
-            arrived = checkpoint(changes.arrivals(loads))
-            stored = self.points.read(lambda rows: rows.join(arrived, POINT, "left_semi"))
-            effects = changes.with_effect(arrived, checkpoint(stored) if self.points.version() >= 0 else stored)
+            effects = self._effects(source, claim)
             counts = self.counts.upsert(changes.change_counts(effects), version)
-            if loads.inputFiles():
-                self.points.upsert(effects.where("wins").select(*POINT, "y", "loaded_at"))
+            if claim.files.num_rows:
+                self._apply(effects)
         report = changes.with_standing(counts, self.log.applied(version - 1), self.points.read())
-        self.log.upsert(with_columns(report, run=str(version + 1)), version)
-
-
-def refresh_history(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+        self.log.upsert(with_columns(report, run=str(claim.run)), version)
+
+    def _effects(self, source: FileSource, claim: Claim) -> DataFrame:
+        """Of the stored points, only those are compared that the claimed files name or once supplied."""
+        outdated = claim.outdated
+        doubtful = [self.points.read(lambda rows: rows.where(outdated)).select(POINT)] if outdated else []
+        arrived = checkpoint(changes.arrivals(source.read(claim.paths), *doubtful))
+        stored = checkpoint(self._stored(arrived)) if self.points.version() >= 0 else self.points.read()
+        effects = changes.with_effect(arrived, stored, outdated)
+        if outdated and (beaten := self._earlier_loads(source, claim.run, effects.where("falls").select(POINT))):
+            return checkpoint(changes.with_effect(changes.arrivals(arrived, *beaten), stored, outdated))
+        return effects
+
+    def _earlier_loads(self, source: FileSource, run: int, points: DataFrame) -> list[DataFrame]:
+        """The points' loads that are left from before the run. Their extent lets the scan skip most row groups."""
+        ends = {name: f"array(string(min({name})), string(max({name})))" for name in POINT}
+        points, extent = measured_checkpoint(points, **ends)
+        if None in extent["ds"]:
+            return []
+        within = " AND ".join(f"{name} BETWEEN '{low}' AND '{high}'" for name, (low, high) in extent.items())
+        filed = source.read(paths_of(self.manifest.intact(source).where(f"run < {run}")))
+        return [loads.where(within).join(points, POINT, "left_semi") for loads in (filed, self.unfiled.read())]
+
+    def _stored(self, points: DataFrame) -> DataFrame:
+        return self.points.read(lambda rows: rows.join(points, POINT, "left_semi"))
+
+    def _apply(self, effects: DataFrame) -> None:
+        self.points.upsert(effects.where("wins").select(*POINT, *LOAD))
+
+
+def refresh_history(spark: SparkSession, source: str, state_dir: str, withdraw_missing: bool = False) -> DataFrame:
     """The scheduled job: bring the history in `state_dir` up to date with the metric loads in `source`.
 
-    Only files that no earlier run took are read, however late they arrive. The result has a row for each series
-    delivered so far: the `run`, the rows that it read (`n_read`), the points that it added (`n_inserted`) or gave
-    another value (`n_updated`), and the `n_points` stored afterwards with the newest as `ds` and `y`.
+    Files that no earlier run took are read, however late they arrive. A rewritten file takes the place of what it
+    held, and with `withdraw_missing` one that is gone takes its loads with it. Other files are read again only for
+    the points that thereby lose their value.
+
+    The result has a row for each series delivered so far: the `run`, the rows that it read (`n_read`), the points
+    that it added (`n_inserted`), gave another value (`n_updated`) or took out (`n_removed`), and the `n_points`
+    stored afterwards with the newest as `ds` and `y`.
     """
-    return MetricHistory.open(spark, state_dir).refresh(source)
+    return MetricHistory.open(spark, state_dir).refresh(source, withdraw_missing=withdraw_missing)

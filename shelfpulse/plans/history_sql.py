@@ -1,19 +1,22 @@
 """A DuckDB statement of what `history` logs."""
 
-# Reads `deliveries`, the loads with the `run` that takes each in, and `runs`, the numbers of all runs.
+# Reads `runs`, the numbers of all runs, and `deliveries`: the loads, with the `run` that takes each in and the one,
+# if any, that finds it `gone`.
 HISTORY_LOG = """
     WITH histories AS (
-        SELECT r.run, series_id, ds, y FROM runs r JOIN deliveries d ON d.run <= r.run WHERE isfinite(y)
+        SELECT r.run, series_id, ds, y FROM runs r JOIN deliveries d ON d.run <= r.run
+        WHERE isfinite(y) AND (gone IS NULL OR r.run < gone)
         QUALIFY row_number() OVER (PARTITION BY r.run, series_id, ds ORDER BY loaded_at DESC, y DESC) = 1),
-    steps AS (SELECT *, lag(y) OVER (PARTITION BY series_id, ds ORDER BY run) AS y_before FROM histories),
+    earlier AS (SELECT run + 1 AS run, series_id, ds, y AS y_before FROM histories),
     stored AS (
         SELECT run, series_id, count(*) FILTER (y_before IS NULL) AS n_inserted,
-               count(*) FILTER (y <> y_before) AS n_updated, count(*) AS n_points, max(ds) AS newest,
-               arg_max(y, ds) AS newest_y
-        FROM steps GROUP BY ALL),
+               count(*) FILTER (y <> y_before) AS n_updated, count(*) FILTER (y IS NULL) AS n_removed,
+               count(y) AS n_points, max(ds) FILTER (y IS NOT NULL) AS newest, arg_max(y, ds) AS newest_y
+        FROM histories FULL JOIN earlier USING (run, series_id, ds) GROUP BY ALL),
     delivered AS (
         SELECT r.run, series_id, count(*) FILTER (d.run = r.run) AS n_read
         FROM runs r JOIN deliveries d ON d.run <= r.run GROUP BY ALL)
     SELECT run::INT AS run, series_id, n_read, coalesce(n_inserted, 0) AS n_inserted,
-           coalesce(n_updated, 0) AS n_updated, coalesce(n_points, 0) AS n_points, newest AS ds, newest_y AS y
+           coalesce(n_updated, 0) AS n_updated, coalesce(n_removed, 0) AS n_removed,
+           coalesce(n_points, 0) AS n_points, newest AS ds, newest_y AS y
     FROM delivered LEFT JOIN stored USING (run, series_id)"""

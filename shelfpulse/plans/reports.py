@@ -41,11 +41,18 @@ REPORTS = {
 def report_table(
     spark: SparkSession, out_dir: str, report: str, database: str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DayTable:
-    """The table of the 'rank' or 'share' report under `out_dir`, ordered by query and rank in files of about that size.
+    """The `day_table` of the 'rank' or 'share' report."""
+    return day_table(spark, out_dir, REPORTS[report], database, target_bytes)
+
+
+def day_table(
+    spark: SparkSession, out_dir: str, kind: Report, database: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DayTable:
+    """A table under `out_dir`, ordered by query and rank in files of about that size.
 
     Unless it has a `database` of its own, its name in the catalog ends in a digest of the folder.
     """
-    (table, columns, rank), folder = REPORTS[report], out_dir.rstrip("/")
+    (table, columns, rank), folder = kind, out_dir.rstrip("/")
     name = f"{database}.{table}" if database else f"{table}_{sha256(folder.encode()).hexdigest()[:12]}"
     return DayTable(spark, f"{folder}/{table}", columns, name, FileLayout(("query", rank, "sku"), target_bytes))
 
@@ -102,6 +109,12 @@ class SearchReports:
         for batch in batched(sorted(days), DAYS_PER_PASS):
             self._publish_both(batch)
 
+    def publish_counts(self, days: Sequence[str], counts: Sized, compare_day: str | None = None) -> None:
+        """Replace the given days of both tables, in that order, from their `stored_counts`."""
+        shares = checkpoint(ranking.exposure_shares(counts, self.rules))
+        self._describe_and_publish(days, ranking.leading_shares(shares, self.rules), counts, compare_day)
+        self._publish_shares(days, shares, counts)
+
     def publish_shares(self, days: Sequence[str], condition: str = "true") -> None:
         """Replace the given days of the share table, from their log rows that meet the condition."""
         with temporary_checkpoints():
@@ -149,10 +162,7 @@ class SearchReports:
 
     def _publish_both(self, days: Sequence[str], compare_day: str | None = None) -> None:
         with temporary_checkpoints():
-            counts = self._counts(days)
-            shares = checkpoint(ranking.exposure_shares(counts, self.rules))
-            self._describe_and_publish(days, ranking.leading_shares(shares, self.rules), counts, compare_day)
-            self._publish_shares(days, shares, counts)
+            self.publish_counts(days, self._counts(days), compare_day)
 
     def _publish_shares(self, days: Sequence[str], shares: DataFrame, counts: Sized) -> None:
         self.shares.replace(days, shares.drop("query_expo"), expected_rows=counts.measures["listed"])

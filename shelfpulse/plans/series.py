@@ -8,7 +8,7 @@ from shelfpulse.functions.columns import named
 from shelfpulse.operators.groups import GroupedRows
 from shelfpulse.operators.series import feed, screening, sensitivity, spectrum
 from shelfpulse.operators.series.peaks import strongest_peaks
-from shelfpulse.operators.series.points import blank_masked, describe, last_loaded
+from shelfpulse.operators.series.points import blank_masked, describe
 from shelfpulse.operators.series.settings import check_settings, with_settings
 from shelfpulse.plans.history import MetricHistory
 from shelfpulse.plans.readers import read_points
@@ -47,10 +47,10 @@ def merge_feed(inputs: Inputs, history: MetricHistory, folder: str) -> tuple[Dat
     Bad lines are quarantined in `folder`.
     """
     history.refresh(inputs.path("metric_points"), log_idle=False)
-    before, lines = history.points.read(), feed.typed_lines(inputs.read("metric_feed"))
+    before, lines = history.read(), feed.typed_lines(inputs.read("metric_feed"))
     _quarantine(lines, folder)
-    history.points.upsert(last_loaded(lines.where("status = 'ok'")))
-    return history.points.read(), before
+    history.merge(lines.where("status = 'ok'"))
+    return history.read(), before
 
 
 def series_feed_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from shelfpulse.functions.columns import named, text_array
 from shelfpulse.operators.groups import union_all
 from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
 from shelfpulse.plans.history import MetricHistory
-from shelfpulse.plans.reports import REPORTS, SearchReports, report_table
+from shelfpulse.plans.report_refresh import SUMS
+from shelfpulse.plans.reports import REPORTS, SearchReports, day_table, report_table
 from shelfpulse.plans.series import merge_feed
 from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources.day_table import DayTable
@@ -21,6 +22,8 @@ from shelfpulse.sources.upsert_table import UpsertTable
 
 SMALL_FILE_BYTES = 128 * 1024
 
+DAY_TABLES = REPORTS | {"sums": SUMS}
+
 
 def compact_report(
     spark: SparkSession,
@@ -39,13 +42,13 @@ def compact_report(
 
 
 def superseded_folders(spark: SparkSession, folder: str, table: str) -> list[str]:
-    """The folders of replaced data of the 'rank' or 'share' report or the 'history' in `folder`, from any run.
+    """The folders of replaced data of one of the `DAY_TABLES` or of the 'history' in `folder`, from any run.
 
     Nothing is deleted; the owner may remove any of them. The history is consolidated first, as until then its
     replaced points share folders with current ones.
     """
-    if table in REPORTS:
-        return report_table(spark, folder, table).superseded()
+    if table in DAY_TABLES:
+        return day_table(spark, folder, DAY_TABLES[table]).superseded()
     points = MetricHistory.open(spark, folder).points
     points.consolidate()
     return points.superseded(replayable=False)

@@ -1,7 +1,7 @@
 """DuckDB statements of what the jobs in `storage` report about rows. The sizes of files cannot be stated."""
 
 from shelfpulse.plans.reports_sql import REPORT_ROWS, SHARE_REPORT_LATE_RERUN
-from shelfpulse.plans.series_sql import SERIES_FEED_INGEST, SERIES_FEED_MERGE
+from shelfpulse.plans.series_sql import SERIES_FEED_MERGE
 
 _CONTENTS = """
     SELECT '{report}' AS report, dt, count(query) AS n_rows, count(DISTINCT query) AS n_queries,
@@ -19,7 +19,7 @@ STORED_ROWS = f"""
     versions AS (
         (SELECT DISTINCT series_id, ds FROM metric_points WHERE isfinite(y))
         UNION ALL
-        (SELECT DISTINCT series_id, ds FROM ({SERIES_FEED_INGEST}) WHERE status = 'ok'))
+        (SELECT series_id, ds FROM ({SERIES_FEED_MERGE}) ANTI JOIN metric_points USING (series_id, ds, y, loaded_at)))
     SELECT 'share' AS store, dt, count(query) AS n_rows,
            n_rows + count(first_rank) FILTER (redone) AS rows_before, n_rows AS rows_after
     FROM days LEFT JOIN ({SHARE_REPORT_LATE_RERUN}) USING (dt) GROUP BY dt

@@ -2,38 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.functions.columns import with_columns
 from shelfpulse.session import apply_scan_defaults
 from shelfpulse.sources import files
-from shelfpulse.sources.upsert_table import UpsertTable, appended
+from shelfpulse.sources.upsert_table import UpsertTable, newest_by
 
+_FILES = "path STRING, bytes BIGINT, modified_ms BIGINT, origin BIGINT, change STRING, run INT"
 _IDENTITY = ["path", "bytes", "modified_ms"]
+_ORIGIN = "xxhash64(_metadata.file_path) AS origin"
+_WITHDRAWN = "change = 'withdrawn'"
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """A Parquet table at `location` that gains files. It may be one file, or a folder of any depth."""
+    """A Parquet table at `location` whose files come and go. It may be one file, or a folder of any depth.
+
+    A file's `origin` is a number that stands for its path.
+    """
 
     spark: SparkSession
     location: str
     schema: str
 
     def listing(self) -> DataFrame:
-        """The `path`, `bytes` and `modified_ms` of every data file. None of them is opened."""
+        """The `path`, `bytes`, `modified_ms` and `origin` of every data file. None of them is opened."""
         found = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
-        return found.selectExpr("path", "length AS bytes", "unix_millis(modificationTime) AS modified_ms")
+        return found.selectExpr("path", "length AS bytes", "unix_millis(modificationTime) AS modified_ms", _ORIGIN)
 
-    def read(self, chosen: pa.Table) -> DataFrame:
-        """The rows of the chosen files of the listing, with any columns that their folders' names hold."""
+    def read(self, paths: Iterable[str]) -> DataFrame:
+        """The rows of some files of the listing, with their `origin` and any columns that their folders' names hold."""
         apply_scan_defaults(self.spark)
         reader = self.spark.read.schema(self.schema)
         if files.file_version(self.spark, self.location) is None:
             reader = reader.option("basePath", self.location)
-        return reader.parquet(*map(files.literal_pattern, chosen["path"].to_pylist()))
+        return reader.parquet(*map(files.literal_pattern, paths)).selectExpr("*", _ORIGIN)
+
+
+@dataclass(frozen=True)
+class Claim:
+    """The `files` that one `run` deals with. The `change` of each is 'new', 'rewritten' or 'withdrawn'."""
+
+    run: int
+    files: pa.Table
+
+    @property
+    def paths(self) -> list[str]:
+        """The files to read."""
+        return self.files.filter(pc.field("change") != "withdrawn")["path"].to_pylist()
+
+    @property
+    def outdated(self) -> str | None:
+        """A condition on `origin` for the rows of earlier runs that no longer hold, or None if all do."""
+        origins = self.files.filter(pc.field("change") != "new")["origin"].to_pylist()
+        return f"origin IN ({', '.join(f'{origin}L' for origin in origins)})" if origins else None
 
 
 @dataclass(frozen=True)
@@ -41,32 +69,71 @@ class FileManifest:
     """Which `run` took each file. Runs count from 1, and claim their files before they read them.
 
     A file is known by its path, size and time of change, not by a high-water mark. One that arrives late or
-    under an early name is therefore still found, and one that is written anew counts as a new file.
+    under an early name is therefore still found, and so is one that is written anew.
 
-    Listings are compared by a join. Only the names of new files reach the submitting process, where Spark's
-    reader needs them.
+    Listings are compared by a join. Only the names of changed files and of those to be read reach the
+    submitting process, where Spark's reader needs them.
     """
 
     table: UpsertTable
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> FileManifest:
-        return cls(UpsertTable(spark, location, "path STRING, bytes BIGINT, modified_ms BIGINT, run INT", appended))
+        return cls(UpsertTable(spark, location, _FILES, newest_by("path"), deleted=_WITHDRAWN))
 
     def runs(self) -> int:
         """The number of claims so far."""
         return self.table.version() + 1
 
-    def unseen(self, source: FileSource) -> pa.Table:
-        """The files that no run has claimed."""
-        listing = source.listing()
-        return (listing.join(self.table.read(), _IDENTITY, "left_anti") if self.runs() else listing).toArrow()
-
-    def claim(self, chosen: pa.Table) -> None:
-        """Record the files as those of the next run."""
-        claimed = self.table.spark.createDataFrame(chosen).selectExpr(*_IDENTITY, f"{self.runs() + 1} AS run")
-        self.table.upsert(claimed.coalesce(1))
-
-    def last_claimed(self, source: FileSource) -> pa.Table:
-        """The newest run's files that are still as it found them, for finishing it after a stop."""
-        return source.listing().join(self.table.applied(self.runs() - 1), _IDENTITY, "left_semi").toArrow()
+    def due(
+        self, source: FileSource, finished: int, withdraw_missing: bool = False, claim_idle: bool = False
+    ) -> Iterator[Claim]:
+        """What is to do after that many `finished` runs: the one that stopped, if any, and then a new `claim`."""
+        stopped = self.runs() > finished
+        if stopped:
+            yield self._resumed(source)
+        if claim := self.claim(source, withdraw_missing, claim_idle and not stopped):
+            yield claim
+
+    def claim(self, source: FileSource, withdraw_missing: bool = False, claim_idle: bool = False) -> Claim | None:
+        """Record the files that have changed as those of the next run. Without `claim_idle`, none make no run.
+
+        A file that is gone is taken to have been archived, unless `withdraw_missing` is set.
+        """
+        claim = Claim(self.runs() + 1, self._changes(source, withdraw_missing).toArrow())
+        if not claim.files.num_rows and not claim_idle:
+            return None
+        self.table.upsert(with_columns(self.table.spark.createDataFrame(claim.files), run=str(claim.run)).coalesce(1))
+        return claim
+
+    def last_rewrite(self) -> int | None:
+        """The newest run that found one of the claimed files rewritten, if any did. The first cannot."""
+        if self.runs() < 2:
+            return None
+        return self.table.read().where("change = 'rewritten'").selectExpr("max(run)").first()[0]
+
+    def intact(self, source: FileSource) -> DataFrame:
+        """The claimed files that are still as their run found them."""
+        return self.table.read().join(source.listing(), _IDENTITY, "left_semi")
+
+    def _changes(self, source: FileSource, withdraw_missing: bool) -> DataFrame:
+        if not self.runs():
+            return with_columns(source.listing(), change="'new'")
+        found, held = (
+            side.selectExpr("path", f"struct(bytes, modified_ms, origin) AS {name}")
+            for name, side in (("found", source.listing()), ("held", self.table.read()))
+        )
+        changed = found.join(held, "path", "full" if withdraw_missing else "left").where("NOT found <=> held")
+        change = "CASE WHEN held IS NULL THEN 'new' WHEN found IS NULL THEN 'withdrawn' ELSE 'rewritten' END"
+        return with_columns(changed, file="coalesce(found, held)", change=change).select("path", "file.*", "change")
+
+    def _resumed(self, source: FileSource) -> Claim:
+        """The newest claim, less the files that have changed since. Those are left to the next run."""
+        claimed = self.table.applied(self.runs() - 1)
+        unchanged = claimed.where(f"NOT {_WITHDRAWN}").join(source.listing(), _IDENTITY, "left_semi")
+        return Claim(self.runs(), unchanged.unionByName(claimed.where(_WITHDRAWN)).toArrow())
+
+
+def paths_of(listed: DataFrame) -> list[str]:
+    """The distinct paths of some listed files, for `FileSource.read`."""
+    return listed.select("path").distinct().toArrow()["path"].to_pylist()

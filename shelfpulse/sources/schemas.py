@@ -16,7 +16,9 @@ METRIC_KEY = "BIGINT"
 
 METRIC_POINTS = "series_id BIGINT, ds TIMESTAMP_NTZ, y DOUBLE, loaded_at TIMESTAMP_NTZ"
 
-HISTORY_COUNTS = "series_id BIGINT, n_read BIGINT, n_inserted BIGINT, n_updated BIGINT"
+HISTORY = f"{METRIC_POINTS}, origin BIGINT"
+
+HISTORY_COUNTS = "series_id BIGINT, n_read BIGINT, n_inserted BIGINT, n_updated BIGINT, n_removed BIGINT"
 
 HISTORY_LOG = f"run INT, {HISTORY_COUNTS}, n_points BIGINT, ds TIMESTAMP_NTZ, y DOUBLE"
 
@@ -91,6 +93,19 @@ SHARE_REPORT = """
     query_expo_ratio DOUBLE COMMENT 'Share of all valid impressions of the query',
     query_rank INT COMMENT 'Rank of the product under the query, by exposure'"""
 
+EXPOSURE_SUMS = """
+    query STRING COMMENT 'Search key word in lower case',
+    sku STRING COMMENT 'Product id',
+    expo_cnt BIGINT COMMENT 'Valid impressions of the product under the query',
+    index_sum BIGINT COMMENT 'Sum of their positions in the result list',
+    index_cnt BIGINT COMMENT 'Those of them that have a position'"""
+
+LOG_FILE_DAYS = "run INT, origin BIGINT, dt STRING, n_rows BIGINT"
+
+REFRESH_LOG = """
+    run INT, dt STRING, recounted BOOLEAN, n_read BIGINT, impressions BIGINT, n_pairs BIGINT, n_shares BIGINT,
+    n_ranks BIGINT"""
+
 
 def keyed_by(key_type: str, schema: str) -> str:
     """One of the metrics' schemas for series with another type of `series_id`, such as a struct of several keys."""

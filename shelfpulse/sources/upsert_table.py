@@ -62,6 +62,9 @@ class UpsertTable:
     A folder counts once its marker exists, so a stopped write leaves the earlier table intact. Every
     `fan_in` folders of equal span are merged into one, so that readers open few and no row is rewritten
     more than a logarithmic number of times. Folders that were merged stay on disk; see `superseded` and `expire`.
+
+    With `newest_by`, a row that meets the condition `deleted` removes its key. Such a row is never read, and is
+    stored only until it has been merged with all older ones.
     """
 
     spark: SparkSession
@@ -69,6 +72,7 @@ class UpsertTable:
     schema: str
     merge: Merge
     fan_in: int = 16
+    deleted: str | None = None
     _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, repr=False, compare=False)
 
     def version(self) -> int:
@@ -94,7 +98,7 @@ class UpsertTable:
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The merged table. `only` selects rows by key before the merge, so that the rest is not shuffled."""
-        return self._merged(self._current(), only)
+        return self._live(self._merged(self._current(), only))
 
     def consolidate(self) -> None:
         """Merge the table into one folder, after which every replaced row lies in a `superseded` one."""
@@ -131,6 +135,9 @@ class UpsertTable:
         merged = self.merge(rows) if len(folders) > 1 else rows
         return merged.selectExpr(*stored.columns[:-1])
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"({self.deleted}) IS NOT TRUE") if self.deleted else rows
+
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         folder = self._own.new(self.spark, self.location, f"{first:012d}-{last:012d}")
         with_columns(rows, **{_VERSION: f"{last}L"}).write.parquet(folder)
@@ -145,7 +152,7 @@ class UpsertTable:
 
     def _unite(self, folders: list[_Folder]) -> None:
         if len(folders) > 1:
-            rows = self._merged(folders)
+            rows = self.read() if folders == self._current() else self._merged(folders)
             # In order of the leading columns, so that a filter on those skips most files.
             self._commit(rows.orderBy(rows.columns[:2]), folders[0].first, folders[-1].last)
 

@@ -1,5 +1,6 @@
 """Input tables built for the tests. All of their content, the spoilt text included, is made up."""
 
+import os
 from datetime import datetime, timedelta
 from math import inf, nan, pi, sin
 from random import Random
@@ -33,6 +34,13 @@ def write(folder, **rows):
     return str(folder)
 
 
+def spoil_unnoticed(path):
+    """Fill a file with made-up bytes of the same size and age, which fail any run that opens it again."""
+    status = path.stat()
+    path.write_bytes(b"x" * status.st_size)
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def impression(dt, key_word, sku, list_index=1, **changes):
     """A valid log row, unless `changes` spoil it."""
     time = changes.get("request_time") or datetime.fromisoformat(dt) + 12 * HOUR

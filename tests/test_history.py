@@ -1,6 +1,8 @@
 """Keeping the stored metric history current."""
 
 import os
+from contextlib import contextmanager
+from datetime import datetime
 from math import nan, pi, sin
 from pathlib import Path
 from random import Random
@@ -14,6 +16,7 @@ from shelfpulse.plans.history import MetricHistory, refresh_history
 from shelfpulse.plans.history_sql import HISTORY_LOG
 from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs
+from shelfpulse.sources.upsert_table import UpsertTable, newest_by
 from tests import tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import DAY, HOUR, LOADED, START, point, points
@@ -25,11 +28,25 @@ def _deliver(path: Path, loads):
     return path
 
 
-def _refresh(spark, folder):
-    log = refresh_history(spark, str(folder / "metric_points.parquet"), str(folder / "state"))
+def _refresh(spark, folder, **options):
+    log = refresh_history(spark, str(folder / "metric_points.parquet"), str(folder / "state"), **options)
     return sorted(rows_of(log.drop("ds")))
 
 
+@contextmanager
+def _stopping_at(monkeypatch, step):
+    touch = files.touch
+
+    def stop(session, marker):
+        if f"/state/{step}/" in marker:
+            raise InterruptedError
+        touch(session, marker)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", stop)
+        yield
+
+
 def test_the_log_of_many_deliveries_matches_sql_and_the_history_equals_a_fresh_load(spark, tmp_path):
     random, source = Random(3), tmp_path / "metric_points.parquet"
     loads = tables.odd_metric_tables()["metric_points"]
@@ -39,28 +56,25 @@ def test_the_log_of_many_deliveries_matches_sql_and_the_history_equals_a_fresh_l
     for run in 1, 2, 3:
         _deliver(source / f"{run}.parquet", loads[run - 1 :: 3])
         main(["refresh", "--source", str(source), "--state", str(tmp_path / "state")])
-    assert {row[2:5] for row in _refresh(spark, tmp_path)} == {(0, 0, 0)}
+    assert {row[2:6] for row in _refresh(spark, tmp_path)} == {(0, 0, 0, 0)}
 
     history = MetricHistory.open(spark, str(tmp_path / "state"))
-    delivered = f"SELECT *, parse_filename(filename, true)::INT AS run FROM read_parquet('{source}/*', filename = true)"
+    delivered = f"SELECT *, parse_filename(filename, true)::INT AS run, NULL AS gone FROM read_parquet('{source}/*')"
     statement = f"WITH deliveries AS ({delivered}), runs(run) AS (FROM range(1, 5)) FROM ({HISTORY_LOG})"
     assert any(row[4] for row in assert_matches_sql(history.log.read(), statement, str(tmp_path)))
     fresh = last_loaded(Inputs(spark, str(tmp_path)).read("metric_points"))
-    assert_same_rows(rows_of(history.points.read()), rows_of(fresh))
+    assert_same_rows(rows_of(history.read()), rows_of(fresh))
 
 
 def test_only_new_files_are_read_whatever_their_name_age_or_folder(spark, tmp_path):
     source = tmp_path / "metric_points.parquet"
     first = _deliver(source / "zone=b" / "z.parquet", points(1, [1.0, 2.0]))
-    assert _refresh(spark, tmp_path) == [(1, 1, 2, 2, 0, 2, 2.0)]
+    assert _refresh(spark, tmp_path) == [(1, 1, 2, 2, 0, 0, 2, 2.0)]
 
-    # Made-up bytes of the same size and age, which would fail any run that opened the file again.
-    status = first.stat()
-    first.write_bytes(b"x" * status.st_size)
-    os.utime(first, ns=(status.st_atime_ns, status.st_mtime_ns))
+    tables.spoil_unnoticed(first)
     delayed = [point(1, START, 9.0, LOADED - DAY), point(1, START + DAY, 3.0), point(2, START, None)]
     os.utime(_deliver(source / "zone=a" / "a [late] 100%, {old}.parquet", delayed), (0, 0))
-    assert _refresh(spark, tmp_path) == [(2, 1, 2, 0, 1, 2, 3.0), (2, 2, 1, 0, 0, 0, None)]
+    assert _refresh(spark, tmp_path) == [(2, 1, 2, 0, 1, 0, 2, 3.0), (2, 2, 1, 0, 0, 0, 0, None)]
     history = MetricHistory.open(spark, str(tmp_path / "state"))
     assert rows_of(history.points.applied(1).select("y")) == [(3.0,)]
     assert sorted(rows_of(history.manifest.table.read().select("run"))) == [(1,), (2,)]
@@ -68,19 +82,12 @@ def test_only_new_files_are_read_whatever_their_name_age_or_folder(spark, tmp_pa
 
 @pytest.mark.parametrize("step", ["history_files", "history_counts", "history", "history_log"])
 def test_a_run_that_stops_at_any_step_counts_every_row_once(spark, tmp_path, monkeypatch, step):
-    source, touch = tmp_path / "metric_points.parquet", files.touch
-
-    def stop(session, marker):
-        if f"/state/{step}/" in marker:
-            raise InterruptedError
-        touch(session, marker)
-
+    source = tmp_path / "metric_points.parquet"
     _deliver(source / "1.parquet", points(1, [1.0, 2.0]))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", stop)
+    with _stopping_at(monkeypatch, step):
         _refresh(spark, tmp_path)
     _deliver(source / "2.parquet", points(1, [1.0, 5.0, 6.0]))
-    as_one_run, as_two = [(1, 1, 5, 3, 0, 3, 6.0)], [(1, 1, 2, 2, 0, 2, 2.0), (2, 1, 3, 1, 1, 3, 6.0)]
+    as_one_run, as_two = [(1, 1, 5, 3, 0, 0, 3, 6.0)], [(1, 1, 2, 2, 0, 0, 2, 2.0), (2, 1, 3, 1, 1, 0, 3, 6.0)]
     assert _refresh(spark, tmp_path) == (as_one_run if step == "history_files" else as_two)
 
 
@@ -104,3 +111,75 @@ def test_merging_and_monitoring_see_a_new_point_a_correction_and_a_new_series(sp
     assert sorted(rows_of(rerun.select("y", "status"))) == [(1.0, "not_hourly"), (9e3, "outlier")]
     series.series_feed_merge(spark, data_dir, merged)
     assert MetricHistory.open(spark, merged).runs() == 2
+
+
+def test_files_that_are_rewritten_withdrawn_and_brought_back_match_sql_and_a_fresh_load(spark, tmp_path):
+    random, source, values = Random(5), tmp_path / "metric_points.parquet", [1.0, 2.0, 3.0, nan, None]
+    # These hours include one that the session's zone skips.
+    times = [datetime(2024, 3, 10, 2) + hour * HOUR for hour in range(25)]
+    # Each version of a file, with the run that finds it and the run that finds it gone.
+    versions = [("a", 1, 2), ("a", 2, 9), ("b [100%]", 1, 3), ("b [100%]", 4, 9), ("c", 1, 4), ("d", 2, 3), ("d", 3, 9)]
+    for run in 1, 2, 3, 4:
+        for name, first, gone in versions:
+            if run == gone:
+                (source / f"{name}.parquet").unlink()
+            if run == first:
+                choices = range(4), times, values, [START, LOADED]
+                loads = [point(*map(random.choice, choices)) for _ in range(90)]
+                _deliver(source / f"{name}.parquet", loads)
+                _deliver(tmp_path / "sent" / f"run={run}" / f"gone={gone}" / f"{name[0]}.parquet", loads)
+        main(["refresh", "--source", str(source), "--state", str(tmp_path / "state"), "--withdraw-missing"])
+
+    history = MetricHistory.open(spark, str(tmp_path / "state"))
+    delivered = f"FROM read_parquet('{tmp_path}/sent/*/*/*', hive_partitioning = true)"
+    statement = f"WITH deliveries AS ({delivered}), runs(run) AS (FROM range(1, 5)) FROM ({HISTORY_LOG})"
+    log = assert_matches_sql(history.log.read(), statement, str(tmp_path / "sent"))
+    assert {row[0] for row in log if row[5]} == {2, 3, 4}
+    fresh = last_loaded(Inputs(spark, str(tmp_path)).read("metric_points"))
+    assert_same_rows(rows_of(history.read()), rows_of(fresh))
+
+
+def test_an_archived_file_keeps_its_points_and_a_beaten_feed_value_comes_back(spark, tmp_path):
+    source, history = tmp_path / "metric_points.parquet", MetricHistory.open(spark, str(tmp_path / "state"))
+    archived = _deliver(source / "old.parquet", [point(1, START + DAY, 5.0)])
+    _deliver(source / "new.parquet", [point(1, START, 1.0), point(1, START + 2 * DAY, 2.0)])
+    _refresh(spark, tmp_path)
+    history.merge(spark.read.parquet(str(_deliver(tmp_path / "fed", [point(1, START, 7.0, LOADED - DAY)]))))
+    assert sorted(rows_of(history.read().select("y"))) == [(1.0,), (2.0,), (5.0,)]
+
+    archived.unlink()
+    _deliver(source / "new.parquet", [])
+    assert _refresh(spark, tmp_path) == [(2, 1, 0, 0, 1, 1, 2, 5.0)]
+    assert sorted(rows_of(history.read().select("ds", "y"))) == [(START, 7.0), (START + DAY, 5.0)]
+
+
+def test_a_file_that_only_grew_writes_its_new_points_and_opens_no_other(spark, tmp_path):
+    source = tmp_path / "metric_points.parquet"
+    other = _deliver(source / "other.parquet", points(1, [0.0]))
+    _deliver(source / "growing.parquet", points(1, [1.0, 2.0]))
+    _refresh(spark, tmp_path)
+    tables.spoil_unnoticed(other)
+    _deliver(source / "growing.parquet", points(1, [1.0, 2.0, 3.0]))
+    assert _refresh(spark, tmp_path) == [(2, 1, 3, 1, 0, 0, 3, 3.0)]
+    assert rows_of(MetricHistory.open(spark, str(tmp_path / "state")).points.applied(1).select("y")) == [(3.0,)]
+
+
+@pytest.mark.parametrize("step", ["history", "history_log"])
+def test_a_withdrawal_that_stops_is_finished_by_an_ordinary_run(spark, tmp_path, monkeypatch, step):
+    source = tmp_path / "metric_points.parquet"
+    _deliver(source / "good.parquet", points(1, [1.0]))
+    bad = _deliver(source / "bad.parquet", points(1, [8.0, 9.0]))
+    _refresh(spark, tmp_path)
+    bad.unlink()
+    with _stopping_at(monkeypatch, step):
+        _refresh(spark, tmp_path, withdraw_missing=True)
+    assert _refresh(spark, tmp_path) == [(2, 1, 0, 0, 1, 1, 1, 1.0)]
+
+
+def test_a_deleted_key_stays_deleted_through_merges_and_then_takes_no_space(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key INT, value INT", newest_by("key"), fan_in=2, deleted="value IS NULL")
+    for key, value in (1, 1), (2, 2), (3, 3), (4, 4), (1, "NULL"), (5, 5):
+        table.upsert(spark.sql(f"SELECT {key} AS key, int({value}) AS value"))
+    assert sorted(rows_of(table.read())) == [(2, 2), (3, 3), (4, 4), (5, 5)]
+    table.expire()
+    assert sorted(rows_of(table.stored_rows())) == [(2, 2), (3, 3), (4, 4), (5, 5)]
