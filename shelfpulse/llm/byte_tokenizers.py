@@ -16,6 +16,8 @@ IDS = pa.list_(pa.int32())
 
 # A task forgets the words that it has seen beyond this many, and encodes them again if they come back.
 _REMEMBERED_WORDS = 500_000
+# It also forgets longer ones. In a script without spaces they are whole lines, which would add up to all its input.
+_REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 64
 _PROBE = " One  word,\tthen\r\n\n2 more:\nit's.\n\n é e\u0301 ﬁ\xa0 so... "
 
@@ -66,7 +68,8 @@ class ByteTokenizer(ABC):
         coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         new = self._encode_words(coded.dictionary[known:].cast(pa.string()).to_pylist())
         word_ids = pa.concat_arrays([self._word_ids, new])
-        self._words, self._word_ids = coded.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
+        short = pc.less_equal(pc.binary_length(coded.dictionary), _REMEMBERED_WORD_BYTES)
+        self._words, self._word_ids = (each.filter(short)[:_REMEMBERED_WORDS] for each in (coded.dictionary, word_ids))
         found = word_ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(found.offsets.take(words.offsets), found.values)
 

@@ -157,3 +157,13 @@ def test_damaged_bytes_are_aligned_as_replacement_characters(spark):
 def test_no_tokens(spark, tmp_path, docs):
     found = jobs.token_alignments(spark, corpora.write_tables(tmp_path, documents=docs))
     assert sorted(rows_of(found)) == [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id, _ in docs]
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_memory_does_not_grow_with_texts_that_have_no_spaces(file):
+    tokenizer, rng, held = ByteTokenizer.load(file, Path(file).read_bytes()), random.Random(4), []
+    for _ in range(6):
+        texts = pa.array([f" {''.join(rng.choices('漢字文書言語', k=500))} end".encode() for _ in range(20)])
+        assert tokenizer.spells(tokenizer.encode(texts), texts).all()
+        held.append(pa.total_allocated_bytes())
+    assert held[-1] - held[0] < texts.nbytes
