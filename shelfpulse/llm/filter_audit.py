@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shelfpulse.functions.columns import named, text_array, text_literal, with_columns
 from shelfpulse.session import checkpoint, state_on_disk, temporary_checkpoints
 from shelfpulse.sources import files
+from shelfpulse.sources.manifest import FileManifest, FileSource
 from shelfpulse.sources.upsert_table import UpsertTable, summed_by
 from shelfpulse.streaming.runner import ANY_AGE, store_once
 
@@ -81,7 +82,11 @@ class FilterAudit:
         All files there would make that many `batches`. `labels` has `doc_id`, `quality` and `toxic`; a document
         keeps those that it had when it arrived. The first update lays out the state for `expected_texts`, by default
         as many as there are rows, so name more for a corpus that will grow over a hundredfold.
+
+        The state knows only each text's smallest id, so it cannot take a document out. If a file has been rewritten,
+        the audit therefore starts over from the files that are there. One that is merely gone stays counted.
         """
+        self._manifest.claim(FileSource(self.spark, documents, _DOCUMENTS))
         present = self.spark.read.schema(_DOCUMENTS).parquet(documents)
         keys = self._state_keys(present, expected_texts)
         if files.file_version(self.spark, documents):
@@ -108,7 +113,16 @@ class FilterAudit:
     @property
     def counters(self) -> UpsertTable:
         """The documents per part and flags. Each batch adds its changes, of which the negative are retractions."""
-        return UpsertTable(self.spark, f"{self.folder}/counters", _COUNTERS, summed_by("part", "flags"))
+        return UpsertTable(self.spark, f"{self._state_folder()}/counters", _COUNTERS, summed_by("part", "flags"))
+
+    @property
+    def _manifest(self) -> FileManifest:
+        """A stream knows its files by name alone, so this is what notices one that is rewritten."""
+        return FileManifest.open(self.spark, f"{self.folder}/files")
+
+    def _state_folder(self) -> str:
+        restart = self._manifest.last_rewrite()
+        return f"{self.folder}/restart={restart}" if restart else self.folder
 
     def _state_keys(self, present: DataFrame, expected_texts: int | None) -> int:
         """The number of keys that the first update chose. It and the filters are fixed for the life of the state."""
@@ -138,12 +152,14 @@ class FilterAudit:
         return joined.selectExpr("IF(has_id, digest, NULL) AS digest", "doc_id", "part", flags, "1L AS n")
 
     def _start(self, changes: DataFrame) -> StreamingQuery:
+        counters = self.counters
+
         def count(batch: DataFrame, batch_id: int) -> None:
-            store_once(self.counters, batch.groupBy("part", "flags").agg(*named(n="sum(n)")), batch_id)
+            store_once(counters, batch.groupBy("part", "flags").agg(*named(n="sum(n)")), batch_id)
 
         writer = changes.writeStream.foreachBatch(count).trigger(availableNow=True)
         with state_on_disk(self.spark):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+            return writer.option("checkpointLocation", f"{self._state_folder()}/progress").start()
 
 
 def order_report(masks: DataFrame, letters: str) -> DataFrame:

@@ -106,6 +106,17 @@ def test_a_smaller_id_retracts_the_earlier_mask_once_even_across_a_crash(spark,
         FilterAudit(spark, str(tmp_path)).update(str(inbox), labels)
 
 
+def test_a_rerun_after_the_table_is_rewritten_equals_a_fresh_audit(spark, tmp_path):
+    first = [(1, "same", None, "a"), (2, "same", None, "b")]
+    for docs in first, [first[1], (3, prose(1, 60), None, "b"), (4, "same", None, "c")]:
+        data_dir = corpora.write_tables(tmp_path, documents=docs)
+        report = jobs.filter_interactions(spark, data_dir, str(tmp_path / "audit"))
+        assert_same_rows(rows_of(report), plain_report(docs, []))
+    report = jobs.filter_interactions(spark, data_dir, str(tmp_path / "audit"))
+    assert_same_rows(rows_of(report), plain_report(docs, []))
+    assert [path.name for path in (tmp_path / "audit").glob("restart=*")] == ["restart=2"]
+
+
 def test_the_copies_of_a_text_are_added_up_before_the_shuffle():
     copies = pd.DataFrame({"digest": b"same", "doc_id": range(10_000, 0, -1), "part": "hot", "flags": 0, "n": 1})
     (combined,) = filter_audit._combine(iter([copies]))
