@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import limit_batches, on_texts, portions
@@ -16,9 +16,12 @@ from shelfpulse.llm.rows import join_lookup, unwrapped, wrapped
 from shelfpulse.llm.sampling import Draw
 from shelfpulse.llm.support_vectors import RatioMachine, calibration, held_out_margins, sigmoid
 from shelfpulse.session import temporary_checkpoints
+from shelfpulse.sources import files
 
 MIN_SCORE = 0.3
 
+_STORED = "bits INT, slope DOUBLE, offset DOUBLE, bias DOUBLE, ratios ARRAY<DOUBLE>, weights ARRAY<DOUBLE>"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -29,6 +32,19 @@ class QualityModel:
     slope: float
     offset: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model as a Parquet table of one row. An earlier one there is in force until this is whole."""
+        row = {"bits": self.bits, "slope": self.slope, "offset": self.offset}
+        row |= {name: getattr(self.machine, name, None) for name in ("bias", "ratios", "weights")}
+        files.store(spark.createDataFrame(pa.Table.from_pylist([row]), _STORED).coalesce(1), folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that was saved last, so that later batches of a corpus are scored exactly like the first."""
+        row = spark.read.schema(_STORED).parquet(files.published(spark, folder)).first()
+        machine = None if row.bias is None else RatioMachine(np.array(row.ratios), np.array(row.weights), row.bias)
+        return cls(machine, row.bits, row.slope, row.offset)
+
 
 def train_quality_model(
     docs: DataFrame,

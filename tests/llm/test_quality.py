@@ -10,7 +10,7 @@ import pytest
 
 from shelfpulse.llm import jobs, quality
 from shelfpulse.llm.ngrams import indicators
-from shelfpulse.llm.quality import keep_good_documents, score_quality, train_quality_model
+from shelfpulse.llm.quality import QualityModel, keep_good_documents, score_quality, train_quality_model
 from shelfpulse.llm.rows import MAX_LOOKUP_ROWS_SETTING
 from shelfpulse.llm.support_vectors import calibration, dual_coordinate_descent, sigmoid
 from tests.llm import corpora
@@ -92,6 +92,14 @@ def test_scores_match_plain_loops_on_odd_texts(spark, model):
     assert [row.predicted for row in rows[-3:]] == [1, 0, 0] and len({row.score for row in rows[:3]}) == 1
 
 
+def test_a_saved_model_gives_the_same_scores_and_the_last_one_counts(spark, model, tmp_path):
+    docs = frame(spark, enumerate([*ODD_TEXTS, prose(500, 60), junk(501, 60)]))
+    for saved in model, QualityModel(None, 18, 0.0, 1.5):
+        saved.save(spark, str(tmp_path))
+        loaded = QualityModel.load(spark, str(tmp_path))
+        assert score_quality(docs, loaded).collect() == score_quality(docs, saved).collect()
+
+
 def test_junk_of_unseen_words_goes_and_the_end_of_a_long_text_counts(spark, model):
     docs = frame(spark, [(i, junk(i, 80) if i % 2 else prose(i, 80)) for i in range(600, 630)])
     assert [row.doc_id for row in keep_good_documents(docs, model).collect()] == list(range(600, 630, 2))
