@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shelfpulse.functions.columns import column_list, named, with_columns
 from shelfpulse.sources import files
@@ -15,6 +16,10 @@ _VERSION = "_version"
 _COMMITTED = "_COMMITTED"
 _ANY_FOLDER = f"{12 * '[0-9]'}-{12 * '[0-9]'}-*"
 
+_ZONES = "_ZONES"
+# Zones that lie this far apart share a number, which bounds their lists and at worst merges rows needlessly.
+_MAX_ZONES = 4096
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -65,6 +70,10 @@ class UpsertTable:
 
     With `newest_by`, a row that meets the condition `deleted` removes its key. Such a row is never read, and is
     stored only until it has been merged with all older ones.
+
+    `zone` is an integer that depends on the key alone, such as its day. Each write notes the zones of its folder.
+    A reader then shuffles only the rows of zones that several folders share, and a lookup opens only the folders
+    that hold its zones, so neither shuffle grows with the part of the table that has stopped changing.
     """
 
     spark: SparkSession
@@ -73,6 +82,7 @@ class UpsertTable:
     merge: Merge
     fan_in: int = 16
     deleted: str | None = None
+    zone: str | None = None
     _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, repr=False, compare=False)
 
     def version(self) -> int:
@@ -94,11 +104,35 @@ class UpsertTable:
 
     def applied(self, version: int) -> DataFrame:
         """The rows that one upsert stored."""
-        return self._merged([folder for folder in self._committed() if folder.first == folder.last == version])
+        return self._merged(self._written_by(version))
+
+    def applied_zones(self, version: int) -> set[int]:
+        """The zones of the rows that one upsert stored."""
+        return set().union(*map(self._zones, self._written_by(version)))
+
+    @property
+    def zones_aggregate(self) -> str:
+        """An aggregate that lists the zones of any rows with the table's key, for `look_up`."""
+        return f"collect_set({self._zone_number})"
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The merged table. `only` selects rows by key before the merge, so that the rest is not shuffled."""
-        return self._live(self._merged(self._current(), only))
+        folders = self._current()
+        if only or not self.zone or len(folders) < 2:
+            return self._live(self._merged(folders, only))
+        held = {folder: self._zones(folder) for folder in folders}
+        holders = Counter(zone for zones in held.values() for zone in zones)
+        shared = {zone for zone, count in holders.items() if count > 1}
+        among = self._among(shared)
+        settled = self._scan([folder for folder in folders if held[folder] - shared]).where(f"NOT {among}")
+        merged = self._merged([folder for folder in folders if held[folder] & shared], lambda rows: rows.where(among))
+        return self._live(settled.drop(_VERSION).unionByName(merged))
+
+    def look_up(self, keys: DataFrame, zones: Iterable[int]) -> DataFrame:
+        """The merged rows with the given `keys`, all of which lie in `zones`."""
+        wanted = set(zones)
+        folders, among = [folder for folder in self._current() if self._zones(folder) & wanted], self._among(wanted)
+        return self._live(self._merged(folders, lambda rows: rows.where(among).join(keys, keys.columns, "left_semi")))
 
     def consolidate(self) -> None:
         """Merge the table into one folder, after which every replaced row lies in a `superseded` one."""
@@ -129,8 +163,24 @@ class UpsertTable:
         """The rows in all data files, replaced or not."""
         return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in self._committed()))
 
+    @property
+    def _zone_number(self) -> str:
+        return f"pmod(coalesce({self.zone or 0}, 0), {_MAX_ZONES})"
+
+    def _among(self, zones: set[int]) -> str:
+        return f"{self._zone_number} IN ({', '.join(map(str, sorted(zones)))})" if zones else "false"
+
+    def _zones(self, folder: _Folder) -> set[int]:
+        """A folder that was written without a `zone` may hold any."""
+        if not files.exists(self.spark, note := f"{folder.path}/{_ZONES}"):
+            return set(range(_MAX_ZONES))
+        return set(map(int, files.read_text(self.spark, note).split()))
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").parquet(*(each.path for each in folders))
+
     def _merged(self, folders: list[_Folder], only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        stored = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").parquet(*(each.path for each in folders))
+        stored = self._scan(folders)
         rows = only(stored) if only else stored
         merged = self.merge(rows) if len(folders) > 1 else rows
         return merged.selectExpr(*stored.columns[:-1])
@@ -140,7 +190,12 @@ class UpsertTable:
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         folder = self._own.new(self.spark, self.location, f"{first:012d}-{last:012d}")
-        with_columns(rows, **{_VERSION: f"{last}L"}).write.parquet(folder)
+        versioned = with_columns(rows, **{_VERSION: f"{last}L"})
+        if self.zone:
+            versioned.observe(seen := Observation(), *named(zones=self.zones_aggregate)).write.parquet(folder)
+            files.write_text(self.spark, f"{folder}/{_ZONES}", " ".join(map(str, sorted(seen.get["zones"]))))
+        else:
+            versioned.write.parquet(folder)
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
 
     def _compact(self, version: int) -> None:
@@ -160,6 +215,9 @@ class UpsertTable:
         markers = files.find(self.spark, f"{self.location}/*/{_COMMITTED}")
         return [_Folder.at(marker.rpartition("/")[0]) for marker in markers]
 
+    def _written_by(self, version: int) -> list[_Folder]:
+        return [folder for folder in self._committed() if folder.first == folder.last == version]
+
     def _current(self) -> list[_Folder]:
         """The folders that no wider one covers, oldest first."""
         current = []
