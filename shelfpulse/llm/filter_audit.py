@@ -25,10 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfpulse.functions.columns import named, text_array, text_literal, with_columns
-from shelfpulse.session import checkpoint, state_on_disk, temporary_checkpoints
+from shelfpulse.session import checkpoint, measured_checkpoint, state_on_disk, temporary_checkpoints
 from shelfpulse.sources import files
-from shelfpulse.sources.manifest import FileManifest, FileSource
-from shelfpulse.sources.upsert_table import UpsertTable, summed_by
+from shelfpulse.sources.manifest import FileManifest, FileSource, paths_of
+from shelfpulse.sources.upsert_table import UpsertTable, newest_by, summed_by
 from shelfpulse.streaming.runner import ANY_AGE, store_once
 
 # When a document fails, as SQL on its `text` and its `words`: too short, repetitive, shouting, or with markup signs.
@@ -44,6 +44,7 @@ COPY_FILTER = "E"
 MAX_FILTERS = 7
 
 _DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
+_LABELS = "doc_id BIGINT, labels INT"
 _COUNTERS = "part STRING, flags INT, n BIGINT"
 _ENTRY = "digest BINARY, doc_id BIGINT, part STRING, flags INT, n BIGINT"
 
@@ -79,14 +80,16 @@ class FilterAudit:
     def update(self, documents: str, labels: DataFrame, batches: int = 4, expected_texts: int | None = None) -> None:
         """Stream the Parquet files at `documents` that the audit has not seen. A stopped update resumes.
 
-        All files there would make that many `batches`. `labels` has `doc_id`, `quality` and `toxic`; a document
-        keeps those that it had when it arrived. The first update lays out the state for `expected_texts`, by default
-        as many as there are rows, so name more for a corpus that will grow over a hundredfold.
+        All files there would make that many `batches`. `labels` has `doc_id`, `quality` and `toxic`. The first
+        update lays out the state for `expected_texts`, by default as many as there are rows, so name more for a
+        corpus that will grow over a hundredfold.
 
         The state knows only each text's smallest id, so it cannot take a document out. If a file has been rewritten,
-        the audit therefore starts over from the files that are there. One that is merely gone stays counted.
+        or holds a counted document whose labels have changed, the audit therefore starts over from the files that
+        are there. Labels of documents that are new or still to come cost no restart, and a file that is merely gone
+        stays counted as it was.
         """
-        self._manifest.claim(FileSource(self.spark, documents, _DOCUMENTS))
+        source = FileSource(self.spark, documents, _DOCUMENTS)
         present = self.spark.read.schema(_DOCUMENTS).parquet(documents)
         keys = self._state_keys(present, expected_texts)
         if files.file_version(self.spark, documents):
@@ -95,7 +98,9 @@ class FilterAudit:
         per_batch = max(ceil(len(present.inputFiles()) / batches), 1)
         reader = self.spark.readStream.schema(_DOCUMENTS).options(maxFilesPerTrigger=per_batch, **ANY_AGE)
         with temporary_checkpoints():
-            entries = self._entries(reader.parquet(documents), checkpoint(_label_flags(labels)))
+            labelled = self._take_labels(_label_flags(labels), source)
+            self._manifest.claim(source)
+            entries = self._entries(reader.parquet(documents), labelled)
             self._start(_counter_changes(entries, keys)).awaitTermination()
 
     def masks(self) -> DataFrame:
@@ -121,9 +126,28 @@ class FilterAudit:
         return FileManifest.open(self.spark, f"{self.folder}/files")
 
     def _state_folder(self) -> str:
-        restart = self._manifest.last_rewrite()
+        """Both causes of a restart only ever count up, so their sum never names an earlier state."""
+        restart = (self._manifest.last_rewrite() or 0) + self._relabellings()
         return f"{self.folder}/restart={restart}" if restart else self.folder
 
+    def _relabellings(self) -> int:
+        return len(files.find(self.spark, f"{self.folder}/relabelled=*"))
+
+    def _take_labels(self, flags: DataFrame, source: FileSource) -> DataFrame:
+        """Store the label flags and return them. A restart that they call for is noted first, so no stop loses it."""
+        known = UpsertTable(self.spark, f"{self.folder}/labels", _LABELS, newest_by("doc_id"), deleted="labels IS NULL")
+        if known.version() < 0 and not self._manifest.runs():
+            return known.upsert(flags)
+        flags = checkpoint(flags)
+        compared = flags.join(known.read().withColumnRenamed("labels", "before"), "doc_id", "full")
+        changed, found = measured_checkpoint(compared.where("NOT labels <=> before").drop("before"), rows="count(*)")
+        if found["rows"]:
+            counted = source.read(paths_of(self._manifest.intact(source))).select("doc_id").distinct()
+            if not changed.join(counted, "doc_id", "left_semi").isEmpty():
+                files.touch(self.spark, f"{self.folder}/relabelled={self._relabellings() + 1}")
+            known.upsert(changed)
+        return flags
+
     def _state_keys(self, present: DataFrame, expected_texts: int | None) -> int:
         """The number of keys that the first update chose. It and the filters are fixed for the life of the state."""
         path, filters = f"{self.folder}/settings.json", [list(item) for item in self.filters.items()]
@@ -194,7 +218,7 @@ def order_report(masks: DataFrame, letters: str) -> DataFrame:
 
 def _label_flags(labels: DataFrame) -> DataFrame:
     flags = f"IF(quality = 1, {_GOOD}, 0) + IF(toxic = 1, {_TOXIC}, 0) AS labels"
-    marked = labels.selectExpr("CAST(doc_id AS BIGINT)", flags).where("labels > 0")
+    marked = labels.selectExpr("CAST(doc_id AS BIGINT)", flags).where("labels > 0 AND doc_id IS NOT NULL")
     return marked.groupBy("doc_id").agg(*named(labels="bit_or(labels)"))
 
 

@@ -117,6 +117,23 @@ def test_a_rerun_after_the_table_is_rewritten_equals_a_fresh_audit(spark, tmp_pa
     assert [path.name for path in (tmp_path / "audit").glob("restart=*")] == ["restart=2"]
 
 
+def test_changed_labels_restart_the_audit_only_if_their_documents_were_counted(spark, tmp_path):
+    inbox, audit = tmp_path / "inbox", FilterAudit(spark, str(tmp_path / "audit"))
+    docs = [(1, "same", None, "a"), (2, "other", None, "a"), (3, "same", None, "b")]
+
+    def restarts_after(arrived, labels):
+        audit.update(str(inbox), frame(spark, labels, LABELS), batches=1)
+        assert_same_rows(rows_of(audit.report()), plain_report(arrived, labels))
+        return len(list((tmp_path / "audit").glob("restart=*")))
+
+    corpora.write_file(inbox / "0.parquet", docs[:2])
+    assert restarts_after(docs[:2], [(1, 1, 0), (None, 1, 1)]) == 0
+    corpora.write_file(inbox / "1.parquet", docs[2:])
+    assert restarts_after(docs, [(1, 1, 0), (2, 0, 0), (3, 1, 0), (9, 0, 1), (None, 0, 1)]) == 0
+    corrected = [(2, 0, 1), (3, 1, 1)]
+    assert [restarts_after(docs, corrected) for _ in range(2)] == [1, 1]
+
+
 def test_the_copies_of_a_text_are_added_up_before_the_shuffle():
     copies = pd.DataFrame({"digest": b"same", "doc_id": range(10_000, 0, -1), "part": "hot", "flags": 0, "n": 1})
     (combined,) = filter_audit._combine(iter([copies]))
