@@ -68,6 +68,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     log.groupBy("run").sum("n_read", "n_inserted", "n_updated", "n_removed", "n_points").orderBy("run").show()
 
 
+def _revisions(spark: SparkSession, options: Namespace) -> None:
+    revised = history.history_revisions(spark, options.state, options.after_run)
+    chosen = revised.where(revised["series_id"].isin(options.series)) if options.series else revised
+    chosen.orderBy(chosen["run"].desc(), "series_id", "ds").show(options.rows)
+
+
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     choices = monitor.MonitorOptions(**{field.name: getattr(options, field.name) for field in fields(monitor.STANDARD)})
     verdicts = monitor.anomaly_monitor(spark, options.data, options.state, options.out, choices, options.import_models)
@@ -130,6 +136,13 @@ def _parser() -> ArgumentParser:
     command.add_argument("--state", required=True, help="folder that keeps the history between runs")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("revisions", help="show the stored values that refreshes replaced, newest first")
+    command.add_argument("--state", required=True, help="folder that keeps the history between runs")
+    command.add_argument("--after-run", type=int, default=0, help="only the runs after this one")
+    command.add_argument("--series", type=int, action="append", help="only this series; may be repeated")
+    command.add_argument("--rows", type=int, default=50, help="how many to show")
+    command.set_defaults(run=_revisions)
+
     command = commands.add_parser("monitor", parents=[folders], help="judge the newest point of every metric")
     command.add_argument("--state", required=True, help="folder that keeps the models between runs")
     command.add_argument("--import-models", action="store_true", help="start a new state from the supplied models")

@@ -55,6 +55,11 @@ def change_counts(effects: DataFrame) -> DataFrame:
     return effects.groupBy(*SERIES).agg(*counts)
 
 
+def revisions(effects: DataFrame) -> DataFrame:
+    """The stored points that get another `y` than `y_before`, or none."""
+    return effects.where("wins AND y_before IS NOT NULL AND NOT y <=> y_before").select(*POINT, "y_before", "y")
+
+
 def with_standing(counts: DataFrame, earlier: DataFrame, history: DataFrame) -> DataFrame:
     """The `change_counts`, with zeros for the `earlier` series that have none, and each one's size and newest point."""
     standing = history.groupBy(*SERIES).agg(*named(n_points="count(*)", ds="max(ds)", y="max_by(y, ds)"))

@@ -15,6 +15,8 @@ from shelfpulse.sources import schemas
 from shelfpulse.sources.manifest import Claim, FileManifest, FileSource, paths_of
 from shelfpulse.sources.upsert_table import UpsertTable, appended, newest_by
 
+_DAY = "unix_date(date(ds))"
+
 
 @dataclass(frozen=True)
 class MetricHistory:
@@ -23,25 +25,27 @@ class MetricHistory:
     A point remembers the file that its value came from. When that file is rewritten or withdrawn, the point falls
     back to its best load that is left, or is removed. Loads that came without a file are kept in `unfiled` for that.
 
-    A run takes four steps, each stored in one piece: it claims the changed files in `manifest`, stores in `counts`
-    what they will change, changes the points, and writes the `log`. A run that stopped is finished by the next
-    one, with the same files. It keeps the counts that it has, and changing the points again changes nothing, so
-    no row is lost or counted twice.
+    A run takes five steps, each stored in one piece: it claims the changed files in `manifest`, stores in `counts`
+    what they will change and in `revisions` the values that they will replace, changes the points, and writes the
+    `log`. A run that stopped is finished by the next one, with the same files. It keeps the counts and revisions
+    that it has, and changing the points again changes nothing, so no row is lost or counted twice.
     """
 
     points: UpsertTable
     unfiled: UpsertTable
     manifest: FileManifest
     counts: UpsertTable
+    revisions: UpsertTable
     log: UpsertTable
 
     @classmethod
     def open(cls, spark: SparkSession, state_dir: str) -> MetricHistory:
         return cls(
-            UpsertTable(spark, f"{state_dir}/history", schemas.HISTORY, newest_by(*POINT), deleted="y IS NULL"),
-            UpsertTable(spark, f"{state_dir}/history_unfiled", schemas.METRIC_POINTS, last_loaded),
+            UpsertTable(spark, f"{state_dir}/history", schemas.HISTORY, newest_by(*POINT), deleted="y IS NULL", zone=_DAY),
+            UpsertTable(spark, f"{state_dir}/history_unfiled", schemas.METRIC_POINTS, last_loaded, zone=_DAY),
             FileManifest.open(spark, f"{state_dir}/history_files"),
             UpsertTable(spark, f"{state_dir}/history_counts", schemas.HISTORY_COUNTS, appended),
+            UpsertTable(spark, f"{state_dir}/history_revisions", schemas.HISTORY_REVISIONS, appended),
             UpsertTable(spark, f"{state_dir}/history_log", schemas.HISTORY_LOG, appended),
         )
 
@@ -67,7 +71,8 @@ class MetricHistory:
     def merge(self, loads: DataFrame) -> None:
         """Take in loads that are in no source file, such as a feed's. Doing so again changes nothing."""
         arrived = with_columns(self.unfiled.upsert(last_loaded(loads)), origin="CAST(NULL AS BIGINT)")
-        self._apply(changes.with_effect(arrived, self._stored(arrived)))
+        stored = self.points.look_up(arrived.select(POINT), self.unfiled.applied_zones(self.unfiled.version()))
+        self._apply(changes.with_effect(arrived, stored))
 
     def _take_in(self, source: FileSource, claim: Claim) -> None:
         version = claim.run - 1
@@ -75,6 +80,8 @@ class MetricHistory:
             effects = self._effects(source, claim)
             counts = self.counts.upsert(changes.change_counts(effects), version)
             if claim.files.num_rows:
+                if self.points.version() >= 0:
+                    self.revisions.upsert(with_columns(changes.revisions(effects), run=str(claim.run)), version)
                 self._apply(effects)
         report = changes.with_standing(counts, self.log.applied(version - 1), self.points.read())
         self.log.upsert(with_columns(report, run=str(claim.run)), version)
@@ -83,8 +90,10 @@ class MetricHistory:
         """Of the stored points, only those are compared that the claimed files name or once supplied."""
         outdated = claim.outdated
         doubtful = [self.points.read(lambda rows: rows.where(outdated)).select(POINT)] if outdated else []
-        arrived = checkpoint(changes.arrivals(source.read(claim.paths), *doubtful))
-        stored = checkpoint(self._stored(arrived)) if self.points.version() >= 0 else self.points.read()
+        arrived = changes.arrivals(source.read(claim.paths), *doubtful)
+        arrived, found = measured_checkpoint(arrived, days=self.points.zones_aggregate)
+        stored = self.points.look_up(arrived.select(POINT), found["days"])
+        stored = checkpoint(stored) if self.points.version() >= 0 else self.points.read()
         effects = changes.with_effect(arrived, stored, outdated)
         if outdated and (beaten := self._earlier_loads(source, claim.run, effects.where("falls").select(POINT))):
             return checkpoint(changes.with_effect(changes.arrivals(arrived, *beaten), stored, outdated))
@@ -100,9 +109,6 @@ class MetricHistory:
         filed = source.read(paths_of(self.manifest.intact(source).where(f"run < {run}")))
         return [loads.where(within).join(points, POINT, "left_semi") for loads in (filed, self.unfiled.read())]
 
-    def _stored(self, points: DataFrame) -> DataFrame:
-        return self.points.read(lambda rows: rows.join(points, POINT, "left_semi"))
-
     def _apply(self, effects: DataFrame) -> None:
         self.points.upsert(effects.where("wins").select(*POINT, *LOAD))
 
@@ -119,3 +125,13 @@ def refresh_history(spark: SparkSession, source: str, state_dir: str, withdraw_m
     stored afterwards with the newest as `ds` and `y`.
     """
     return MetricHistory.open(spark, state_dir).refresh(source, withdraw_missing=withdraw_missing)
+
+
+def history_revisions(spark: SparkSession, state_dir: str, after_run: int = 0) -> DataFrame:
+    """The stored values that the runs after `after_run` replaced, which tells whose earlier verdicts may not hold.
+
+    One row per `run` and point, with `y_before` and the new `y`, which is null if the point was taken out. New
+    points are no revisions, and neither are the changes that a feed makes between runs.
+    """
+    revisions = MetricHistory.open(spark, state_dir).revisions.read()
+    return revisions.where(revisions["run"] > after_run)

@@ -20,3 +20,14 @@ HISTORY_LOG = """
            coalesce(n_updated, 0) AS n_updated, coalesce(n_removed, 0) AS n_removed,
            coalesce(n_points, 0) AS n_points, newest AS ds, newest_y AS y
     FROM delivered LEFT JOIN stored USING (run, series_id)"""
+
+# Over the same `deliveries` and `runs`: the history after each run, compared with that after the next.
+HISTORY_REVISIONS = """
+    WITH states AS (
+        SELECT runs.run, series_id, ds, first(y ORDER BY loaded_at DESC, y DESC) AS y
+        FROM runs JOIN deliveries ON deliveries.run <= runs.run AND (gone IS NULL OR runs.run < gone)
+        WHERE isfinite(y) GROUP BY ALL)
+    SELECT (earlier.run + 1)::INT AS run, earlier.series_id, earlier.ds, earlier.y AS y_before, later.y
+    FROM states earlier LEFT JOIN states later
+        ON later.run = earlier.run + 1 AND later.series_id = earlier.series_id AND later.ds = earlier.ds
+    WHERE earlier.run < (SELECT max(run) FROM runs) AND later.y IS DISTINCT FROM earlier.y"""

@@ -20,6 +20,8 @@ HISTORY = f"{METRIC_POINTS}, origin BIGINT"
 
 HISTORY_COUNTS = "series_id BIGINT, n_read BIGINT, n_inserted BIGINT, n_updated BIGINT, n_removed BIGINT"
 
+HISTORY_REVISIONS = "run INT, series_id BIGINT, ds TIMESTAMP_NTZ, y_before DOUBLE, y DOUBLE"
+
 HISTORY_LOG = f"run INT, {HISTORY_COUNTS}, n_points BIGINT, ds TIMESTAMP_NTZ, y DOUBLE"
 
 METRIC_PLANS = "series_id BIGINT, ds TIMESTAMP_NTZ, yhat DOUBLE, loaded_at TIMESTAMP_NTZ"

@@ -12,8 +12,8 @@ import pytest
 from shelfpulse.cli import main
 from shelfpulse.operators.series.points import last_loaded
 from shelfpulse.plans import monitor, series
-from shelfpulse.plans.history import MetricHistory, refresh_history
-from shelfpulse.plans.history_sql import HISTORY_LOG
+from shelfpulse.plans.history import MetricHistory, history_revisions, refresh_history
+from shelfpulse.plans.history_sql import HISTORY_LOG, HISTORY_REVISIONS
 from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by
@@ -135,6 +135,9 @@ def test_files_that_are_rewritten_withdrawn_and_brought_back_match_sql_and_a_fre
     statement = f"WITH deliveries AS ({delivered}), runs(run) AS (FROM range(1, 5)) FROM ({HISTORY_LOG})"
     log = assert_matches_sql(history.log.read(), statement, str(tmp_path / "sent"))
     assert {row[0] for row in log if row[5]} == {2, 3, 4}
+    statement = statement.replace(HISTORY_LOG, HISTORY_REVISIONS)
+    revised = assert_matches_sql(history_revisions(spark, str(tmp_path / "state")), statement, str(tmp_path / "sent"))
+    assert len(revised) == sum(row[4] + row[5] for row in log)
     fresh = last_loaded(Inputs(spark, str(tmp_path)).read("metric_points"))
     assert_same_rows(rows_of(history.read()), rows_of(fresh))
 
@@ -176,6 +179,22 @@ def test_a_withdrawal_that_stops_is_finished_by_an_ordinary_run(spark, tmp_path,
     assert _refresh(spark, tmp_path) == [(2, 1, 0, 0, 1, 1, 1, 1.0)]
 
 
+@pytest.mark.parametrize("step", ["history_revisions", "history_log"])
+def test_a_correction_is_recorded_once_across_a_stop(spark, tmp_path, monkeypatch, capsys, step):
+    source, state_dir = tmp_path / "metric_points.parquet", str(tmp_path / "state")
+    _deliver(source / "1.parquet", points(1, [1.0, 2.0]))
+    _refresh(spark, tmp_path)
+    assert history_revisions(spark, state_dir).isEmpty()
+    _deliver(source / "2.parquet", points(1, [1.0, 5.5, 6.0]))
+    with _stopping_at(monkeypatch, step):
+        _refresh(spark, tmp_path)
+    _refresh(spark, tmp_path)
+    assert rows_of(history_revisions(spark, state_dir)) == [(2, 1, START + DAY, 2.0, 5.5)]
+    for choice, shown in (["--series", "1"], True), (["--series", "2"], False), (["--after-run", "2"], False):
+        main(["revisions", "--state", state_dir, *choice])
+        assert ("5.5" in capsys.readouterr().out) == shown
+
+
 def test_a_deleted_key_stays_deleted_through_merges_and_then_takes_no_space(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key INT, value INT", newest_by("key"), fan_in=2, deleted="value IS NULL")
     for key, value in (1, 1), (2, 2), (3, 3), (4, 4), (1, "NULL"), (5, 5):
