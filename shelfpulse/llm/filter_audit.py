@@ -17,26 +17,34 @@ from dataclasses import dataclass, field
 from itertools import permutations
 from math import ceil, factorial
 from posixpath import split
+from string import ascii_uppercase
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfpulse.functions.columns import named, text_array, text_literal, with_columns
+from shelfpulse.llm.batches import on_texts
 from shelfpulse.session import checkpoint, measured_checkpoint, state_on_disk, temporary_checkpoints
 from shelfpulse.sources import files
 from shelfpulse.sources.manifest import FileManifest, FileSource, paths_of
 from shelfpulse.sources.upsert_table import UpsertTable, newest_by, summed_by
 from shelfpulse.streaming.runner import ANY_AGE, store_once
 
-# When a document fails, as SQL on its `text` and its `words`: too short, repetitive, shouting, or with markup signs.
+# A filter is SQL on a document's `text`, its `words` and these counts, which cost far less than the array of words.
+MEASURES = "n_words long, n_distinct long, n_capitals long, n_signs long"
+_CAPITALS, _SIGNS = ascii_uppercase.encode(), b"#$%&*|"
+
+# When a document fails: too short, repetitive, shouting, or with markup signs.
 FILTERS = {
-    "A": "size(words) < 50",
-    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
-    "C": "100L * regexp_count(text, '[A-Z]') > 5L * length(text)",
-    "D": "text RLIKE '[#$%&*|]'",
+    "A": "n_words < 50",
+    "B": "100 * n_distinct < 65 * n_words",
+    "C": "100 * n_capitals > 5L * length(text)",
+    "D": "n_signs > 0",
 }
 COPY_FILTER = "E"
 
@@ -162,6 +170,7 @@ class FilterAudit:
     def _entries(self, docs: DataFrame, labelled: DataFrame) -> DataFrame:
         """Each document without its text. One without an id has no `digest`, as it can be no copy and no original."""
         texts = docs.selectExpr("doc_id", "coalesce(source, '') AS part", "coalesce(text, '') AS text")
+        texts = texts.withColumn("measures", on_texts(_measure, MEASURES, F.col("text"))).select("*", "measures.*")
         failures = (f"IF({test}, {_COPY << bit}, 0)" for bit, test in enumerate(self.filters.values(), 1))
         judged = with_columns(texts, words=r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0)").selectExpr(
             "doc_id IS NOT NULL AS has_id",
@@ -216,6 +225,15 @@ def order_report(masks: DataFrame, letters: str) -> DataFrame:
     return rows.groupBy("part", "filter_order", "step").agg(*counts)
 
 
+def _measure(texts: list[bytes]) -> tuple:
+    """The `MEASURES` of UTF-8 texts. No byte of a longer character is ASCII, so none need be decoded."""
+    counts = np.empty((4, len(texts)), np.int64)
+    for place, text in enumerate(texts):
+        words, found = text.split(), (len(text) - len(text.translate(None, kind)) for kind in (_CAPITALS, _SIGNS))
+        counts[:, place] = len(words), len(set(words)), *found
+    return tuple(counts)
+
+
 def _label_flags(labels: DataFrame) -> DataFrame:
     flags = f"IF(quality = 1, {_GOOD}, 0) + IF(toxic = 1, {_TOXIC}, 0) AS labels"
     marked = labels.selectExpr("CAST(doc_id AS BIGINT)", flags).where("labels > 0 AND doc_id IS NOT NULL")
