@@ -41,7 +41,9 @@ class MetricHistory:
     @classmethod
     def open(cls, spark: SparkSession, state_dir: str) -> MetricHistory:
         return cls(
-            UpsertTable(spark, f"{state_dir}/history", schemas.HISTORY, newest_by(*POINT), deleted="y IS NULL", zone=_DAY),
+            UpsertTable(
+                spark, f"{state_dir}/history", schemas.HISTORY, newest_by(*POINT), deleted="y IS NULL", zone=_DAY
+            ),
             UpsertTable(spark, f"{state_dir}/history_unfiled", schemas.METRIC_POINTS, last_loaded, zone=_DAY),
             FileManifest.open(spark, f"{state_dir}/history_files"),
             UpsertTable(spark, f"{state_dir}/history_counts", schemas.HISTORY_COUNTS, appended),
