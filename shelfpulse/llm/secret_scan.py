@@ -33,14 +33,16 @@ _SEGMENTS = ("[^/]{20,}", "[A-Za-z0-9]{20,}")
 _LETTER_RUN = "(?<![A-Za-z])(?:[a-z]{20,}|[A-Z]{20,})(?![A-Za-z])"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, with_names: bool = False) -> DataFrame:
     """Add `secrets`: spans of `text` with their `kind`, ordered by start and then as in `KINDS`.
 
     Three kinds are the leftmost matches of a pattern, and may overlap each other. An `assign` span is the
-    value alone, without its name. A `random` span is a token of 20 or more characters that lies inside
-    no other span, that is not plainly words, and that the randomness tests do not clear. They err on the safe
-    side: a short identifier full of abbreviations and digits can pass for a key. The segments of a path or name,
-    and its runs of letters in one case, are tested as tokens of their own, so a link keeps all but the key in it.
+    value alone or, `with_names`, the whole match from the name on.
+
+    A `random` span is a token of 20 or more characters that lies inside no other span, that is not plainly
+    words, and that the randomness tests do not clear. They err on the safe side: a short identifier full of
+    abbreviations and digits can pass for a key. The segments of a path or name, and its runs of letters in one
+    case, are tested as tokens of their own, so a link keeps all but the key in it.
 
     Tokens are cleared under false-discovery control over the distinct tokens of all documents: of those
     cleared, at most `false_discovery_rate` are expected to be truly random. The texts are read once for
@@ -50,7 +52,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     output row with its other columns, and repeating it changes no verdict. An empty table gives an empty one.
     Bytes that are not UTF-8 are read as U+FFFD.
     """
-    return unwrapped(_with_secrets(docs, false_discovery_rate), "secrets")
+    return unwrapped(_with_secrets(docs, false_discovery_rate, with_names), "secrets")
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", false_discovery_rate: float = 0.01) -> DataFrame:
@@ -59,7 +61,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", false_discove
     return unwrapped(found.withColumn("text", replace_spans(F.col("row.text"), F.col("secrets"), placeholder)), "text")
 
 
-def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
+def _with_secrets(docs: DataFrame, false_discovery_rate: float, with_names: bool = False) -> DataFrame:
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false discovery rate must be between 0 and 1")
     rows, text = wrapped(docs, text=F.coalesce(F.make_valid_utf8("text"), F.lit(""))), F.col("text")
@@ -70,7 +72,7 @@ def _with_secrets(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
         return ~cleared.eqNullSafe(True)
 
     found = F.concat(
-        _labelled(_assigned_values(text), "assign"),
+        _labelled(_assignments(text, with_names), "assign"),
         _labelled(match_spans(text, _ACCESS), "access"),
         _labelled(match_spans(text, _HEX), "hex"),
         _labelled(F.filter(_candidates(text), looks_random), "random"),
@@ -98,12 +100,15 @@ def _is_plain(token: Column) -> Column:
     return token.rlike(_PLAIN) | (token.rlike("[A-Z]") & is_wordy)
 
 
-def _assigned_values(text: Column) -> Column:
+def _assignments(text: Column, with_names: bool) -> Column:
+    def value_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], _ASSIGN, 2))
+
     def value_of(match: Column) -> Column:
-        return match.withField("start", match["end"] - F.length(F.regexp_extract(match["value"], _ASSIGN, 2)))
+        return match.withField("start", match["end"] - value_length(match))
 
-    values = F.transform(match_spans(text, _ASSIGN), value_of)
-    return F.filter(values, lambda span: span["end"] - span["start"] >= _MIN_ASSIGNED)
+    matches = F.filter(match_spans(text, _ASSIGN), lambda match: value_length(match) >= _MIN_ASSIGNED)
+    return matches if with_names else F.transform(matches, value_of)
 
 
 def _cutoffs(rows: DataFrame, false_discovery_rate: float) -> Column:
