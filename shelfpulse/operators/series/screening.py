@@ -84,7 +84,10 @@ def screen(
 def replay_routes(points: DataFrame, series: Groups) -> DataFrame:
     """The spells that each series would have spent on each route, had it been screened at every point."""
     rows = with_columns(sensitivity.judge_all(points, series), n="pos + 1")
-    rows = series.gather(rows.join(peaks_so_far(points, series), [*series.keys, "n"], "left"))
+    # In a join, Spark would size the peaks as one row per series and broadcast them, though every point has its own.
+    rows = series.gather(rows.unionByName(peaks_so_far(points, series), allowMissingColumns=True))
+    known = {name: f"any_value({name}, true)" for name in ("pos", "ds", "sen_anomaly", "peaks")}
+    rows = series.by("n").aggregate(rows, **known)
     rows = _with_route(series.with_previous(rows, "earlier_peaks", "peaks"))
     rows = series.with_previous(rows.selectExpr(*series.keys, "pos", "ds", "route"), "before_route", "route")
     rows = series.with_running_sum(rows, "spell", flag("route != before_route"), ["ds"])

@@ -44,6 +44,11 @@ def test_ordinary_series_are_shuffled_once(spark, odd_dir, job):
     assert physical_plan(job(spark, odd_dir)).count("Exchange") == 1
 
 
+def test_replayed_peaks_never_pass_through_a_broadcast(spark, odd_dir):
+    plan = physical_plan(series.triage_replay(spark, odd_dir))
+    assert "Broadcast" not in plan and "Join" not in plan
+
+
 @pytest.fixture
 def shuffles(monkeypatch):
     """The columns of every shuffle in the plans that are written from here on."""
