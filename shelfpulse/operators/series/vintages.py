@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from shelfpulse.functions.columns import with_columns
 from shelfpulse.operators.groups import GroupedRows, Groups, group_by_size
-from shelfpulse.operators.series.points import SERIES, winning_load
+from shelfpulse.operators.series.points import SERIES, points_per_task, winning_load
 
 
-def point_vintages(loads: DataFrame) -> GroupedRows:
+def point_vintages(loads: DataFrame, copies: float = 1) -> GroupedRows:
     """Each value `y` that a point has had at the end of a date: `known_from` then, and `known_until` the next.
 
-    The second date is exclusive, and null for the value that still counts.
+    The second date is exclusive, and null for the value that still counts. Tasks leave room for the `copies`
+    that `as_known_on` will make of the average load.
     """
 
     def resolve(rows: DataFrame, series: Groups) -> DataFrame:
@@ -24,7 +25,7 @@ def point_vintages(loads: DataFrame) -> GroupedRows:
         return with_columns(rows.drop("loaded_at"), known_until=ends)
 
     dated = loads.selectExpr(*SERIES, "ds", "y", "loaded_at", "to_date(loaded_at) AS known_from")
-    return group_by_size(dated, *SERIES, shrink=resolve).map(resolve).map(with_end)
+    return group_by_size(dated, *SERIES, shrink=resolve, task_rows=points_per_task(copies)).map(resolve).map(with_end)
 
 
 def as_known_on(vintages: GroupedRows, runs: DataFrame, most_runs: int) -> GroupedRows:

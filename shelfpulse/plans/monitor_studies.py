@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfpulse.functions.columns import number_array, with_columns
+from shelfpulse.functions.columns import named, number_array, with_columns
 from shelfpulse.operators.forecast import lifecycle, predict
 from shelfpulse.operators.outliers import density
 from shelfpulse.operators.outliers.features import with_features
@@ -40,12 +39,16 @@ def monitor_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     loads = inputs.read("metric_points")
     with temporary_checkpoints():
         models = checkpoint(read_supplied_state(inputs).where(lifecycle.LOADABLE))
-        dates = loads.groupBy("series_id", F.to_date("loaded_at")).agg({"ds": "max"}).toDF(*_RUN, "newest")
+        dates = with_columns(loads, run_dt="to_date(loaded_at)").groupBy(*_RUN)
+        dates = dates.agg(*named(newest="max(ds)", n_loads="count(*)"))
+        dates = with_columns(dates, n_loads="sum(n_loads) OVER (PARTITION BY series_id ORDER BY run_dt)")
         runs, span = measured_checkpoint(
-            dates.join(models, "series_id").where("newest > train_end").select(*_RUN),
+            dates.join(models, "series_id").where("newest > train_end").select(*_RUN, "n_loads"),
             days="coalesce(datediff(max(run_dt), min(run_dt)), 0) + 1",
+            copied="coalesce(sum(n_loads), 0)",
         )
-        vintages = point_vintages(loads).map(predict.with_pairing, models, read_calendar(inputs)).cached()
+        copies = span["copied"] / max(loads.count(), 1)
+        vintages = point_vintages(loads, copies).map(predict.with_pairing, models, read_calendar(inputs)).cached()
         points = as_known_on(vintages, runs, span["days"])
         checks = checkpoint(with_staleness(screen_all(points, runs), models))
         pairs = as_known_on(vintages.where("is_pair"), checks.where("route = 'forecast' AND NOT stale"), span["days"])

@@ -2,7 +2,31 @@
 
 import pytest
 
+from shelfpulse.operators.groups import WholeGroups
+from shelfpulse.operators.series import points
 from shelfpulse.operators.series.points import current_points
+from shelfpulse.plans import monitor_studies
+from tests import tables
+
+
+class _Dealt(Exception):
+    """Ends a job once it has chosen its number of tasks."""
+
+
+@pytest.fixture
+def tasks_of(spark, monkeypatch):
+    """Runs a job up to the shuffle of its points, and gives the number of tasks that they go to."""
+
+    def stop(groups, rows):
+        raise _Dealt(groups.partitions)
+
+    def run(job, data_dir):
+        with pytest.raises(_Dealt) as stopped:
+            job(spark, data_dir)
+        return stopped.value.args[0]
+
+    monkeypatch.setattr(WholeGroups, "gather", stop)
+    return run
 
 
 def _loads(spark, count):
@@ -19,3 +43,14 @@ def _tasks(grouped):
 @pytest.mark.parametrize(("count", "tasks"), [(0, 4), (1_000_000, 4), (1_000_001, 8), (2_300_000, 12)])
 def test_points_are_dealt_to_bounded_tasks_and_equally_many_to_each_core(spark, count, tasks):
     assert _tasks(current_points(_loads(spark, count))) == tasks
+
+
+def test_a_backfill_sizes_its_tasks_by_the_points_of_all_runs(make_tables, tasks_of, monkeypatch):
+    monkeypatch.setattr(points, "_COPIES_PER_TASK", 200)
+    data_dir = make_tables(
+        metric_points=[row | {"loaded_at": row["ds"]} for row in tables.points(1, tables.weekly(90))],
+        model_store=[tables.model(1, tables.START + 59 * tables.DAY)],
+        model_conf=[tables.conf(1, "load")],
+    )
+    # The 30 runs see 61 to 90 points each, 2,265 in all.
+    assert tasks_of(monitor_studies.monitor_backfill, data_dir) == 12
