@@ -80,7 +80,8 @@ def monitor_option_preview(
     known = inputs.read("metric_points").select("series_id").distinct()
     known = with_columns(known, mix=f"explode({number_array(mixes)})")
     with temporary_checkpoints() as keep:
-        points, models = read_points(inputs).cached(), read_supplied_state(inputs).where(lifecycle.LOADABLE)
+        points = read_points(inputs, copies=max(len(mixes), len(values["power"]))).cached()
+        models = read_supplied_state(inputs).where(lifecycle.LOADABLE)
         settings = {name: f"mix.{name}" for name in STANDARD.screening}
         checks = screen_all(points.repeated("mix", mixes), known, **settings)
         checks = with_columns(with_staleness(checks, models), due="route = 'forecast' AND NOT stale")

@@ -54,3 +54,9 @@ def test_a_backfill_sizes_its_tasks_by_the_points_of_all_runs(make_tables, tasks
     )
     # The 30 runs see 61 to 90 points each, 2,265 in all.
     assert tasks_of(monitor_studies.monitor_backfill, data_dir) == 12
+
+
+def test_a_preview_sizes_its_tasks_by_the_points_of_all_mixes(make_tables, tasks_of, monkeypatch):
+    monkeypatch.setattr(points, "_COPIES_PER_TASK", 80)
+    data_dir = make_tables(metric_points=tables.points(1, tables.weekly(160)))
+    assert tasks_of(monitor_studies.monitor_option_preview, data_dir) == 16
