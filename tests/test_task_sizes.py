@@ -5,7 +5,7 @@ import pytest
 from shelfpulse.operators.groups import WholeGroups
 from shelfpulse.operators.series import points
 from shelfpulse.operators.series.points import current_points
-from shelfpulse.plans import monitor_studies
+from shelfpulse.plans import monitor_studies, outliers
 from tests import tables
 
 
@@ -60,3 +60,9 @@ def test_a_preview_sizes_its_tasks_by_the_points_of_all_mixes(make_tables, tasks
     monkeypatch.setattr(points, "_COPIES_PER_TASK", 80)
     data_dir = make_tables(metric_points=tables.points(1, tables.weekly(160)))
     assert tasks_of(monitor_studies.monitor_option_preview, data_dir) == 16
+
+
+def test_refitting_holds_a_bounded_number_of_points_in_a_task(make_tables, tasks_of, monkeypatch):
+    monkeypatch.setattr(points, "POINTS_PER_TASK", 10)
+    data_dir = make_tables(metric_points=tables.points(1, tables.weekly(120)))
+    assert tasks_of(outliers.outlier_masked_refit, data_dir) == 12
