@@ -66,3 +66,10 @@ def test_refitting_holds_a_bounded_number_of_points_in_a_task(make_tables, tasks
     monkeypatch.setattr(points, "POINTS_PER_TASK", 10)
     data_dir = make_tables(metric_points=tables.points(1, tables.weekly(120)))
     assert tasks_of(outliers.outlier_masked_refit, data_dir) == 12
+
+
+def test_a_sweep_sizes_its_tasks_by_the_points_of_all_radii(make_tables, tasks_of, monkeypatch):
+    monkeypatch.setattr(points, "_COPIES_PER_TASK", 30)
+    values = tables.weekly(60)
+    data_dir = make_tables(metric_points=tables.points(1, values), metric_plans=tables.points(1, values, column="yhat"))
+    assert tasks_of(outliers.outlier_parameter_sweep, data_dir) == 12
