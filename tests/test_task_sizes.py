@@ -1,12 +1,15 @@
 """More input makes more tasks, not larger ones."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators.groups import WholeGroups
 from shelfpulse.operators.series import points
 from shelfpulse.operators.series.points import current_points
-from shelfpulse.plans import monitor_studies, outliers
+from shelfpulse.plans import monitor_studies, outliers, search
 from tests import tables
+from tests.tables import LOG_DAYS, impression
 
 
 class _Dealt(Exception):
@@ -73,3 +76,17 @@ def test_a_sweep_sizes_its_tasks_by_the_points_of_all_radii(make_tables, tasks_o
     values = tables.weekly(60)
     data_dir = make_tables(metric_points=tables.points(1, values), metric_plans=tables.points(1, values, column="yhat"))
     assert tasks_of(outliers.outlier_parameter_sweep, data_dir) == 12
+
+
+def test_the_audit_writes_its_zones_side_by_side_instead_of_sorting(spark, make_tables, tmp_path, monkeypatch):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    log = [impression(dt, word, "a") for word in ("tea", "") for dt in LOG_DAYS] * 3
+    search.exposure_filter_audit(spark, make_tables(search_log=log), str(tmp_path))
+    assert [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")] == [3] * 10
+    assert min(open_files) > 10 and spark.conf.get(setting, None) is None
