@@ -89,11 +89,12 @@ def brand_shares(counts: DataFrame, items: DataFrame, rules: RankRules = DEFAULT
     )
 
 
-def with_category(rows: DataFrame, items: DataFrame) -> DataFrame:
+def with_category(rows: DataFrame, items: DataFrame, may_be_hot: bool = True) -> DataFrame:
     """Add the product's category path. Of several it takes the lowest, level by level with nulls last."""
     lowest = f"min(struct({', '.join(f'{level} IS NULL, {level}' for level in CATEGORY_PATH)}))"
     levels = named(**{level: f"{lowest}.{level}" for level in CATEGORY_PATH})
-    return salted_join(rows, [on_sale(items, *CATEGORY_PATH).groupBy(*PRODUCT).agg(*levels)], PRODUCT, "left")
+    paths = on_sale(items, *CATEGORY_PATH).groupBy(*PRODUCT).agg(*levels)
+    return salted_join(rows, [paths], PRODUCT, "left", may_be_hot)
 
 
 def category_totals(counts: DataFrame, items: DataFrame) -> DataFrame:

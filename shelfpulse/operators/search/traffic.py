@@ -12,6 +12,7 @@ from shelfpulse.operators.groups import GroupedRows, Groups, group_by_size
 from shelfpulse.operators.search.exposure import MEAN_INDEX
 from shelfpulse.operators.search.movement import beside_previous_day
 from shelfpulse.operators.search.ranking import BY_EXPOSURE, DEFAULT_RULES, with_query_totals
+from shelfpulse.operators.series.points import POINTS_PER_TASK
 from shelfpulse.session import checkpoint
 
 
@@ -38,7 +39,7 @@ def hourly_series(
     quiet = f"flatten(transform({text_array(days)}, day -> {quiet_day}))"
     padded = seen.where(f"total > {min_expo} OR {always}").selectExpr(*keys, f"inline(concat(hours, {quiet}))")
     points = padded.where("ds IS NOT NULL").groupBy(*keys, "ds").agg(*named(y="sum(y)"))
-    return group_by_size(checkpoint(points), *keys)
+    return group_by_size(checkpoint(points), *keys, task_rows=POINTS_PER_TASK)
 
 
 def share_movers(sums: DataFrame, keys: Sequence[str], places: int = 3) -> DataFrame:

@@ -17,6 +17,7 @@ from shelfpulse.plans.monitor import ALERT, Monitor, MonitorOptions
 from shelfpulse.session import checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources.files import store
 from shelfpulse.sources.inputs import Inputs, days_of
+from shelfpulse.sources.upsert_table import summed_by
 
 _DAILY_WAVES = ModelParams(yearly_seasonality=False, weekly_seasonality=False)
 
@@ -78,19 +79,22 @@ def search_traffic_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
     days, monitor = days_of(inputs.read("search_log")), traffic_monitor(inputs, folder)
     latest = _latest(days)
     with temporary_checkpoints():
-        sums = _scoped_sums(inputs)
+        impressions = _hourly_impressions(inputs)
+        categories = _category_sums(impressions, inputs.read("item_dim"))
+        sums = _query_sums(impressions, "ds").unionByName(categories.drop("sku"))
         counts = traffic.hourly_series(sums, SERIES, days, always="series_id.scope = 'category'")
         points = counts.map(lambda rows, _: with_columns(rows, y="double(y)")).cached()
         monitor.learn(points, history=f"to_date(ds) < {latest}")
         verdicts = with_columns(monitor.run(points, points.rows), alert=ALERT)
-        recent = sums.where(f"dt >= {shift_day(latest, -1)}")
+        recent = f"dt >= {shift_day(latest, -1)}"
         volumes = named(
             day_expo=f"sum(IF(dt = {latest}, expo_cnt, 0))", before_expo=f"sum(IF(dt < {latest}, expo_cnt, 0))"
         )
-        movers = with_columns(traffic.share_movers(recent, SERIES).where(f"dt = {latest}").drop("dt"), alert="true")
+        movers = _movers(impressions.where(recent), categories.where(recent), verdicts.where("alert"))
+        movers = with_columns(movers.where(f"dt = {latest}").drop("dt"), alert="true")
         report = (
             verdicts.select("series_id", "alert", "status", "cycle", "ds", "y", "yhat")
-            .join(recent.groupBy("series_id").agg(*volumes), "series_id", "left")
+            .join(sums.where(recent).groupBy("series_id").agg(*volumes), "series_id", "left")
             .fillna(0, ["day_expo", "before_expo"])
             .join(_expected_traffic(points.where(f"to_date(ds) = {latest}"), monitor, verdicts), "series_id", "left")
             .join(movers, ["series_id", "alert"], "left")
@@ -98,13 +102,32 @@ def search_traffic_monitor(spark: SparkSession, data_dir: str, out_dir: str | No
         return store(report.select("series_id.*", *report.columns[1:]), f"{folder}/traffic_report")
 
 
-def _scoped_sums(inputs: Inputs) -> DataFrame:
-    """Exposure sums by day, hour and product, once under the query and once under the product's category."""
+def _hourly_impressions(inputs: Inputs) -> DataFrame:
+    """The valid impressions with their hour. In the log's own order they take less room than their sums would."""
     hourly = traffic.with_hour(exposure.valid_exposures(inputs.read("search_log")))
-    sums = checkpoint(exposure.exposure_sums(hourly, (*exposure.PAIR, "ds")))
-    scopes = "struct('query' AS scope, query AS name), struct('category' AS scope, item_first_cate_name AS name)"
-    scoped = with_columns(catalog.with_category(sums, inputs.read("item_dim")), series_id=f"explode(array({scopes}))")
-    return scoped.select("series_id", "dt", "ds", "sku", "expo_cnt", "index_sum", "index_cnt")
+    return checkpoint(hourly.select(*exposure.PAIR, "ds", "list_index"))
+
+
+def _query_sums(impressions: DataFrame, detail: str) -> DataFrame:
+    """Exposure sums by day and one `detail`, under the series of the query."""
+    sums = exposure.exposure_sums(impressions, ("dt", "query", detail))
+    return with_columns(sums, series_id="struct('query' AS scope, query AS name)").drop("query")
+
+
+def _category_sums(impressions: DataFrame, items: DataFrame) -> DataFrame:
+    """Exposure sums by day, hour and product, under the series of the product's category."""
+    sums = exposure.exposure_sums(impressions, (*catalog.PRODUCT, "ds"))
+    # A product has only one row for each hour of a day.
+    placed = catalog.with_category(sums, items, may_be_hot=False)
+    scope = "struct('category' AS scope, item_first_cate_name AS name) AS series_id"
+    return checkpoint(placed.selectExpr(scope, *sums.columns))
+
+
+def _movers(impressions: DataFrame, categories: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The `share_movers` of the series that raise `alerts`."""
+    daily = summed_by("series_id", *catalog.PRODUCT)(categories.drop("ds"))
+    sums = _query_sums(impressions, "sku").unionByName(daily)
+    return traffic.share_movers(sums.join(alerts.select("series_id"), "series_id", "left_semi"), SERIES)
 
 
 def _expected_traffic(hours: GroupedRows, monitor: Monitor, verdicts: DataFrame) -> DataFrame:

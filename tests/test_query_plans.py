@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators import groups
 from shelfpulse.operators.search import exposure
-from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, series, stages
+from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, series, stages, traffic
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
 from tests.compare import physical_plan
@@ -91,3 +91,9 @@ def test_a_backfill_copies_the_points_to_its_runs_only_after_their_shuffle(spark
     verdicts = monitor_studies.monitor_backfill(spark, data_dir).where("outlier_pred IS NOT NULL")
     assert sorted(row.n for row in verdicts.collect()) == list(range(61, 91))
     assert held == [90] and shuffles and not _of_points(shuffles)
+
+
+def test_traffic_is_never_shuffled_by_query_product_and_hour_at_once(spark, make_tables, shuffles):
+    log = [tables.impression(LOG_DAYS[0], "tea", "a")]
+    assert not traffic.search_traffic_monitor(spark, make_tables(search_log=log)).isEmpty()
+    assert shuffles and not [columns for columns in shuffles if {"query", "sku", "ds"} <= columns]
