@@ -23,6 +23,12 @@ def test_one_day_of_a_partitioned_log_is_pruned_and_filtered_at_the_scan(spark,
     assert "pvid" not in scan["ReadSchema"]
 
 
+def test_the_rows_of_a_page_view_are_shuffled_together(spark, odd_dir):
+    counts = exposure.page_view_counts(exposure.valid_exposures(Inputs(spark, odd_dir).read("search_log")))
+    by_pair, by_view = (line for line in physical_plan(counts).splitlines() if "Exchange" in line)
+    assert "sku" in by_pair and "sku" not in by_view
+
+
 def test_ranks_are_cut_before_the_shuffle_and_stay_in_the_jvm(spark, odd_dir):
     plan = physical_plan(stages.top_skus_per_query(spark, odd_dir))
     assert "500, Partial" in plan
