@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpulse.session import output_folder, state_on_disk, temporary_checkpoints
+from shelfpulse.session import apply_scan_defaults, output_folder, state_on_disk, temporary_checkpoints
 from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.sources.schemas import INPUT_TABLES
@@ -64,6 +64,7 @@ def follow(
     The query ends once it has caught up, unless it is to run `every` so often, as in '1 minute'.
     `options` are those of Spark's file source.
     """
+    apply_scan_defaults(inputs.spark)
     table = kind(inputs, folder)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:

@@ -8,9 +8,14 @@ from shelfpulse.operators.groups import WholeGroups
 from shelfpulse.operators.series import points
 from shelfpulse.operators.series.points import current_points
 from shelfpulse.plans import monitor_studies, outliers, search
+from shelfpulse.sources.inputs import Inputs
+from shelfpulse.streaming.runner import follow
+from shelfpulse.streaming.search import LiveRanks
 from tests import tables
 from tests.tables import LOG_DAYS, impression
 
+LARGEST_SPLIT = "spark.sql.files.maxPartitionBytes"
+
 
 class _Dealt(Exception):
     """Ends a job once it has chosen its number of tasks."""
@@ -90,3 +95,26 @@ def test_the_audit_writes_its_zones_side_by_side_instead_of_sorting(spark, make_
     search.exposure_filter_audit(spark, make_tables(search_log=log), str(tmp_path))
     assert [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")] == [3] * 10
     assert min(open_files) > 10 and spark.conf.get(setting, None) is None
+
+
+@pytest.fixture
+def unset_split(spark):
+    spark.conf.unset(LARGEST_SPLIT)
+    yield
+    spark.conf.unset(LARGEST_SPLIT)
+
+
+@pytest.mark.parametrize("chosen", [None, "64m"])
+def test_a_stream_reads_bounded_splits_unless_a_size_was_chosen(spark, tmp_path, unset_split, chosen):
+    inbox, splits = tmp_path / "inbox", []
+
+    class Watched(LiveRanks):
+        def absorb(self, batch, batch_id):
+            splits.append(batch.sparkSession.conf.get(LARGEST_SPLIT))
+
+    if chosen:
+        spark.conf.set(LARGEST_SPLIT, chosen)
+    inbox.mkdir()
+    tables.write_file(inbox / "0.parquet", "search_log", [impression(LOG_DAYS[0], "tea", "a")])
+    follow(Inputs(spark, str(tmp_path)), Watched, str(inbox), str(tmp_path / "live")).awaitTermination()
+    assert splits == [chosen or str(32 * 1024 * 1024)]
