@@ -272,13 +272,12 @@ def daily_ranking_run(
 
     ranks = reports.ranks.read().selectExpr("'rank' AS report", *exposure.PAIR, "before_rank")
     shares = reports.shares.read().selectExpr("'share' AS report", *exposure.PAIR, "NULL AS before_rank")
-    sizes = named(
-        n_rows="count(*)",
-        n_queries="count(DISTINCT query)",
-        n_pairs="count(DISTINCT struct(query, sku))",
-        n_compared="count(before_rank)",
-    )
-    stored = ranks.unionByName(shares).groupBy("report", "dt").agg(*sizes)
+    # Counted level by level, as two distinct counts in one aggregation would triple the rows.
+    pairs = ranks.unionByName(shares).groupBy("report", *exposure.PAIR)
+    pairs = pairs.agg(*named(n_rows="count(*)", n_compared="count(before_rank)"))
+    sums = named(n_rows="sum(n_rows)", n_compared="sum(n_compared)")
+    queries = pairs.groupBy("report", "dt", "query").agg(*sums, *named(n_pairs="count(*)"))
+    stored = queries.groupBy("report", "dt").agg(*sums, *named(n_pairs="sum(n_pairs)", n_queries="count(query)"))
     runs = spark.range(1).selectExpr(f"explode({text_array(days)}) AS dt")
     runs = with_columns(runs, report="explode(array('rank', 'share'))").join(stored, ["report", "dt"], "left")
     return runs.fillna(0).selectExpr(

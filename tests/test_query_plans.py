@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators import groups
 from shelfpulse.operators.search import exposure
-from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, series, stages, traffic
+from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, reports, series, stages, traffic
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
 from tests.compare import physical_plan
@@ -103,3 +103,10 @@ def test_traffic_is_never_shuffled_by_query_product_and_hour_at_once(spark, make
     log = [tables.impression(LOG_DAYS[0], "tea", "a")]
     assert not traffic.search_traffic_monitor(spark, make_tables(search_log=log)).isEmpty()
     assert shuffles and not [columns for columns in shuffles if {"query", "sku", "ds"} <= columns]
+
+
+def test_stored_reports_are_counted_without_copying_their_rows(spark, make_tables):
+    data_dir = make_tables(search_log=[tables.impression(LOG_DAYS[0], "tea", sku) for sku in ("a", None)] * 2)
+    counted = reports.daily_ranking_run(spark, data_dir)
+    assert "Expand" not in physical_plan(counted)
+    assert tuple(counted.where("report = 'share'").select("n_rows", "n_queries", "n_pairs").first()) == (2, 1, 2)
