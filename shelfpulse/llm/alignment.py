@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.defaults import limit_batches
 from shelfpulse.functions.columns import named, with_columns
-from shelfpulse.llm.batches import limit_batches, portions
+from shelfpulse.llm.batches import portions
 from shelfpulse.llm.byte_tokenizers import IDS, ByteTokenizer, list_offsets
 from shelfpulse.llm.rows import max_lookup_rows, unwrapped, wrapped
 from shelfpulse.operators.skew import salted_join

@@ -12,19 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 1024 * 1024
+from shelfpulse.defaults import limit_batches
 
 # Working arrays take some twenty times the bytes of their text. At this size they stay in the CPU's caches.
 _PORTION_BYTES = 512 * 1024
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Bound Arrow batches to suit long texts, unless the session's owner has chosen a size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-
-
 def on_texts(function: Callable[[list[bytes]], tuple], returns: str, text: Column) -> Column:
     """A struct per text. `function` takes UTF-8 texts, null being empty, and returns a sequence per field."""
     limit_batches(SparkSession.active())

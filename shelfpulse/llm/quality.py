@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.batches import limit_batches, on_texts, portions
+from shelfpulse.defaults import limit_batches
+from shelfpulse.llm.batches import on_texts, portions
 from shelfpulse.llm.ngrams import indicators
 from shelfpulse.llm.rows import join_lookup, unwrapped, wrapped
 from shelfpulse.llm.sampling import Draw

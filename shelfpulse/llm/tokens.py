@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from shelfpulse.llm.batches import limit_batches
+from shelfpulse.defaults import limit_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")

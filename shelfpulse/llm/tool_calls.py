@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from shelfpulse.defaults import limit_batches
 from shelfpulse.functions.columns import named, with_columns
-from shelfpulse.llm.batches import limit_batches
 from shelfpulse.llm.json_schema import check_schema, violations
 from shelfpulse.llm.json_values import canonical, parse, walk
 from shelfpulse.llm.rows import join_lookup

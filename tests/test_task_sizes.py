@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfpulse.functions.packed import on_arrays
 from shelfpulse.operators.groups import WholeGroups
 from shelfpulse.operators.series import points
 from shelfpulse.operators.series.points import current_points
@@ -118,3 +119,12 @@ def test_a_stream_reads_bounded_splits_unless_a_size_was_chosen(spark, tmp_path,
     tables.write_file(inbox / "0.parquet", "search_log", [impression(LOG_DAYS[0], "tea", "a")])
     follow(Inputs(spark, str(tmp_path)), Watched, str(inbox), str(tmp_path / "live")).awaitTermination()
     assert splits == [chosen or str(32 * 1024 * 1024)]
+
+
+def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
+    def batch_bytes(values):
+        return values.base.base.get_total_buffer_size()
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    packs = spark.range(0, 400, 1, 1).select(on_arrays(batch_bytes, "bigint", "sequence(id, id + 9999)").alias("held"))
+    assert 80_000 < packs.selectExpr("max(held)").first()[0] < 5 * 1024 * 1024
