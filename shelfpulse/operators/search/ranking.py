@@ -38,6 +38,12 @@ def stored_counts(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> Sized:
     return sized_checkpoint(counts, "query", "dt", listed=listed, impressions="coalesce(sum(expo_cnt), 0)")
 
 
+def blank_unlisted(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> DataFrame:
+    """Drop the product and position of pairs shown too rarely to be listed. They only add to their query's total."""
+    kept = {name: f"IF(expo_cnt > {rules.min_sku_expo}, {name}, NULL)" for name in ("sku", "sku_avg_index")}
+    return with_columns(counts, **kept)
+
+
 def may_rank_widely(counts: Sized, rules: RankRules = DEFAULT_RULES) -> bool:
     """Whether the `stored_counts` have impressions for so many busy queries that a product's ranks overfill a task."""
     most_queries = counts.measures["impressions"] // max(rules.min_query_expo + 1, 1)

@@ -158,7 +158,7 @@ class SearchReports:
         """The pair counts of the given days' log rows that meet the condition, computed and sized by one write."""
         log = self.inputs.read_days("search_log", *days).where(condition)
         exposures = exposure.valid_exposures(log, self.rules.excluded_sort)
-        return ranking.stored_counts(exposure.pair_counts(exposures), self.rules)
+        return ranking.stored_counts(ranking.blank_unlisted(exposure.pair_counts(exposures), self.rules), self.rules)
 
     def _publish_both(self, days: Sequence[str], compare_day: str | None = None) -> None:
         with temporary_checkpoints():

@@ -8,11 +8,12 @@ from shelfpulse.functions.packed import on_arrays
 from shelfpulse.operators.groups import WholeGroups
 from shelfpulse.operators.series import points
 from shelfpulse.operators.series.points import current_points
-from shelfpulse.plans import monitor_studies, outliers, search
+from shelfpulse.plans import monitor_studies, outliers, reports, search
 from shelfpulse.sources.inputs import Inputs
 from shelfpulse.streaming.runner import follow
 from shelfpulse.streaming.search import LiveRanks
 from tests import tables
+from tests.compare import assert_same_rows, rows_of
 from tests.tables import LOG_DAYS, impression
 
 LARGEST_SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -128,3 +129,10 @@ def test_packed_series_reach_python_a_few_megabytes_at_a_time(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     packs = spark.range(0, 400, 1, 1).select(on_arrays(batch_bytes, "bigint", "sequence(id, id + 9999)").alias("held"))
     assert 80_000 < packs.selectExpr("max(held)").first()[0] < 5 * 1024 * 1024
+
+
+def test_products_shown_once_travel_as_bare_counts_and_still_add_to_the_total(spark, make_tables):
+    data_dir = make_tables(search_log=[impression(LOG_DAYS[0], "tea", sku) for sku in ("a", "a", "b", "c")])
+    counts = reports.SearchReports.open(spark, data_dir)._counts(LOG_DAYS[:1]).rows
+    assert_same_rows(rows_of(counts.drop("dt", "query")), [("a", 2, 1.0), (None, 1, None), (None, 1, None)])
+    assert rows_of(reports.sku_share_report(spark, data_dir).select("sku", "query_expo_ratio")) == [("a", 0.5)]
