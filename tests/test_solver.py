@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfpulse.functions.times import MICROS_PER_DAY
-from shelfpulse.operators.forecast import design
+from shelfpulse.operators.forecast import design, solver
 from shelfpulse.operators.forecast.design import block_errors, block_moments, solve, stored_model
 from shelfpulse.operators.forecast.params import MODES, ModelParams
 from shelfpulse.operators.forecast.tuning import GRID
@@ -124,3 +124,16 @@ def test_any_series_gets_finite_fits_and_errors(gaps, values):
     fits = solve(frame, block_moments(frame, block), _candidates(*GRID))
     assert np.isfinite(fits).all()
     assert np.isfinite(block_errors(frame, block, _candidates(*GRID), fits)).all()
+
+
+def test_series_solved_together_get_their_own_fits_in_shared_steps(monkeypatch):
+    steps, lasso, series = [], solver._lasso, []
+    monkeypatch.setattr(solver, "_lasso", lambda *arguments: steps.append(1) or lasso(*arguments))
+    for seed, length in enumerate([300, 250, 200, 20, 280, 220, 150, 290]):
+        y = (_bending_weekly(MODES[seed % 2]) + np.random.default_rng(seed).normal(0, 2, len(DAYS)))[:length]
+        frame, block = _series(DAYS[:length] * MICROS_PER_DAY, y)
+        series.append((frame, block_moments(frame, block), _candidates(*GRID[8 * (seed % 2) :])))
+    alone, steps_alone = [solve(*arguments) for arguments in series], len(steps)
+    for fits, expected in zip(design.solve_together(series), alone, strict=True):
+        np.testing.assert_array_equal(fits, expected)
+    assert len(steps) - steps_alone < steps_alone / 2
