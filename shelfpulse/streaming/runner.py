@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.defaults import at_least
 from shelfpulse.session import apply_scan_defaults, output_folder, state_on_disk, temporary_checkpoints
 from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs
@@ -34,6 +35,10 @@ class LiveTable(ABC):
     source: str
     columns: Sequence[str]
 
+    def lay_out_state(self, source_bytes: int) -> int:
+        """Fit the state of a new stream to the size of its source, and return the fewest partitions that it needs."""
+        return 0
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream, where filters reach the scan and Spark can keep state."""
         return stream
@@ -66,6 +71,7 @@ def follow(
     """
     apply_scan_defaults(inputs.spark)
     table = kind(inputs, folder)
+    partitions = table.lay_out_state(files.total_size(inputs.spark, inbox))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with temporary_checkpoints():
@@ -74,7 +80,7 @@ def follow(
     reader = inputs.spark.readStream.schema(INPUT_TABLES[kind.source]).options(**ANY_AGE | options)
     writer = table.prepare(reader.parquet(inbox).select(*kind.columns)).writeStream.foreachBatch(absorb)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with state_on_disk(inputs.spark):
+    with state_on_disk(inputs.spark), at_least(inputs.spark, "spark.sql.shuffle.partitions", partitions):
         return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 

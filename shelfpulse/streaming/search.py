@@ -10,14 +10,21 @@ from shelfpulse.operators.groups import group_by_size
 from shelfpulse.operators.search import exposure, ranking
 from shelfpulse.operators.search.exposure import MEAN_INDEX, PAIR
 from shelfpulse.session import checkpoint
+from shelfpulse.sources import files
 from shelfpulse.sources.inputs import Inputs, days_of
 from shelfpulse.sources.upsert_table import UpsertTable, appended, newest_by, summed_by
+from shelfpulse.streaming.repeats import first_showings
 from shelfpulse.streaming.runner import LiveTable, catch_up, store_once
 
 _TESTED = ("dim_type", "source_code", "cheat_tag", "key_word", "true_expo", "sort_type")
 _PAIR_SCHEMA = "dt STRING, query STRING, sku STRING"
 _SUMS_SCHEMA = "expo_cnt BIGINT, index_sum BIGINT, index_cnt BIGINT"
 
+# A new stream gets a state partition, and a bucket of page views a day, for every so many bytes of the log.
+_PARTITION_LOG_BYTES = 8 * 1024 * 1024
+_BUCKET_LOG_BYTES = 1024 * 1024
+_MIN_BUCKETS = 128
+
 
 class _LiveExposures(LiveTable):
     """Follows the valid impressions of the log."""
@@ -96,18 +103,24 @@ class LiveTraffic(_LiveExposures):
 class LiveFirstExposures(_LiveExposures):
     """The valid impressions without repeats within a page view. Those without a page view all pass.
 
-    What has been shown is looked up in Spark's state store, so a batch costs the same however many came before.
-    There is no watermark, as a repeat may arrive at any time.
+    What has been shown is looked up in Spark's state store, where a batch opens only the buckets of its own page
+    views. There is no watermark, as a repeat may arrive at any time.
     """
 
     columns = (*_TESTED, "dt", "sku", "pvid")
 
     def __init__(self, inputs: Inputs, folder: str) -> None:
         self.passed = UpsertTable(inputs.spark, f"{folder}/first_exposures", f"{_PAIR_SCHEMA}, pvid STRING", appended)
+        self._buckets_path = f"{folder}/page_view_buckets"
+
+    def lay_out_state(self, source_bytes: int) -> int:
+        if not files.exists(self.passed.spark, self._buckets_path):
+            buckets = max(source_bytes // _BUCKET_LOG_BYTES, _MIN_BUCKETS)
+            files.write_text(self.passed.spark, self._buckets_path, str(buckets))
+        return source_bytes // _PARTITION_LOG_BYTES
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        showings = super().prepare(stream).select(*PAIR, "pvid")
-        return showings.where("pvid IS NOT NULL").dropDuplicates().unionByName(showings.where("pvid IS NULL"))
+        return first_showings(super().prepare(stream), int(files.read_text(self.passed.spark, self._buckets_path)))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         store_once(self.passed, batch, batch_id)

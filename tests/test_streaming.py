@@ -125,3 +125,31 @@ def test_repeats_are_found_in_the_state_store_without_reading_what_passed_before
         for path in live.glob("first_exposures/*/*.parquet"):
             path.write_bytes(b"this is not a Parquet file")
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_products_of_a_page_view_share_one_state_row_and_the_log_is_read_once(spark, tmp_path):
+    inputs, inbox, live = Inputs(spark, str(tmp_path)), tmp_path / "inbox", str(tmp_path / "live")
+    products = [None, "", *map(str, range(58))]
+    for shown in products[:40], products[20:] + products[:2]:
+        log = [impression("2024-01-01", "tea", sku, pvid=view) for sku in shown for view in ("a", "a", None)]
+        _deliver(inbox, "search_log", log)
+        query = follow(inputs, search.LiveFirstExposures, str(inbox), live)
+        query.awaitTermination()
+        assert (query.lastProgress.stateOperators[0].numRowsTotal, query.lastProgress.numInputRows) == (1, len(log))
+    passed = search.LiveFirstExposures(inputs, live).read()
+    assert sorted((row.sku for row in passed.where("pvid = 'a'").collect()), key=repr) == sorted(products, key=repr)
+    assert passed.where("pvid IS NULL").count() == 82
+
+
+def test_the_state_is_sized_by_the_first_log_and_keeps_that_layout(spark, tmp_path, monkeypatch):
+    inputs, inbox, live = Inputs(spark, str(tmp_path)), tmp_path / "inbox", str(tmp_path / "live")
+    log = [impression("2024-01-01", "tea", "a", pvid=str(view)) for view in range(50)]
+    for _ in range(2):
+        _deliver(inbox, "search_log", log)
+        monkeypatch.setattr(search, "_PARTITION_LOG_BYTES", (inbox / "0.parquet").stat().st_size // 10)
+        monkeypatch.setattr(search, "_BUCKET_LOG_BYTES", 1)
+        query = follow(inputs, search.LiveFirstExposures, str(inbox), live)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 10
+    assert search.LiveFirstExposures(inputs, live).read().count() == 50
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
