@@ -110,3 +110,12 @@ def test_stored_reports_are_counted_without_copying_their_rows(spark, make_table
     counted = reports.daily_ranking_run(spark, data_dir)
     assert "Expand" not in physical_plan(counted)
     assert tuple(counted.where("report = 'share'").select("n_rows", "n_queries", "n_pairs").first()) == (2, 1, 2)
+
+
+def test_a_round_of_refitting_shuffles_its_points_once_and_then_lets_go_of_them(spark, make_tables, shuffles):
+    # Enough points to outweigh their model, so that the model is the side that the join broadcasts.
+    values = tables.noisy(tables.weekly(2000), 5)
+    data_dir = make_tables(metric_points=tables.points(1, [*values[:40], 10 * max(values), *values[41:]]))
+    assert outliers.outlier_masked_refit(spark, data_dir).where("rounds > 1").count() == 2000
+    assert shuffles and not _of_points(shuffles)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
