@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators import groups
+from shelfpulse.operators.forecast import tuning
 from shelfpulse.operators.search import exposure
 from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, reports, series, stages, traffic
+from shelfpulse.plans.readers import read_points
+from shelfpulse.session import temporary_checkpoints
 from shelfpulse.sources.inputs import Inputs
 from tests import tables
 from tests.compare import physical_plan
@@ -119,3 +122,10 @@ def test_a_round_of_refitting_shuffles_its_points_once_and_then_lets_go_of_them(
     assert outliers.outlier_masked_refit(spark, data_dir).where("rounds > 1").count() == 2000
     assert shuffles and not _of_points(shuffles)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_tuning_holds_under_40_bytes_for_a_point_of_each_fold(spark, make_tables):
+    points = read_points(Inputs(spark, make_tables(metric_points=tables.points(1, tables.weekly(1000)))))
+    with temporary_checkpoints():
+        blocks = points.map(tuning.backtest_blocks, None).cached().rows.select("*")
+        assert 2 * 1000 * 16 < blocks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 * 1000 * 40
