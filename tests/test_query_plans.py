@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from shelfpulse.operators import groups
 from shelfpulse.operators.forecast import tuning
 from shelfpulse.operators.search import exposure
-from shelfpulse.plans import forecasts, monitor, monitor_studies, outliers, reports, series, stages, traffic
+from shelfpulse.plans import forecasts, models, monitor, monitor_studies, outliers, reports, series, stages, traffic
 from shelfpulse.plans.readers import read_points
 from shelfpulse.session import temporary_checkpoints
 from shelfpulse.sources.inputs import Inputs
@@ -129,3 +129,15 @@ def test_tuning_holds_under_40_bytes_for_a_point_of_each_fold(spark, make_tables
     with temporary_checkpoints():
         blocks = points.map(tuning.backtest_blocks, None).cached().rows.select("*")
         assert 2 * 1000 * 16 < blocks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 * 1000 * 40
+
+
+def test_a_lifecycle_run_holds_no_points_of_the_series_that_it_only_loads(spark, make_tables, monkeypatch):
+    held, cached = [], groups.cached
+    monkeypatch.setattr(groups, "cached", lambda rows: held.append(rows.count()) or cached(rows))
+    data_dir = make_tables(
+        metric_points=tables.points(1, tables.weekly(90)) + tables.points(2, [None, float("nan"), float("inf")]),
+        model_store=[tables.model(1, tables.START + 59 * tables.DAY)],
+        model_conf=[tables.conf(1, "load")],
+    )
+    outcomes = models.model_lifecycle(spark, data_dir).select("series_id", "outcome")
+    assert dict(outcomes.collect()) == {1: "loaded", 2: "idle"} and not any(held)
