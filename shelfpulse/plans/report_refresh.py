@@ -20,7 +20,10 @@ from shelfpulse.sources.inputs import days_of
 from shelfpulse.sources.manifest import Claim, FileManifest, FileSource, paths_of
 from shelfpulse.sources.upsert_table import UpsertTable, appended, summed_by
 
-SUMS = Report("query_sku_sums", schemas.EXPOSURE_SUMS, "expo_cnt")
+SUMS = Report("query_sku_sums", schemas.EXPOSURE_SUMS, "expo_cnt", row_bytes=10.0)
+
+# One task sorts and writes a file. Every late file rewrites its days' sums, so these are kept in small files.
+SUMS_FILE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class ReportRefresh:
         """Create whichever table is missing under `out_dir`. `data_dir` holds the product snapshots."""
         return cls(
             SearchReports.open(spark, data_dir, out_dir, rules, database, target_bytes),
-            day_table(spark, out_dir, SUMS, database, target_bytes).create(),
+            day_table(spark, out_dir, SUMS, database, min(target_bytes, SUMS_FILE_BYTES)).create(),
             FileManifest.open(spark, f"{out_dir}/log_files"),
             UpsertTable(spark, f"{out_dir}/log_file_days", schemas.LOG_FILE_DAYS, appended),
             UpsertTable(spark, f"{out_dir}/refresh_log", schemas.REFRESH_LOG, appended),

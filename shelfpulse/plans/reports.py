@@ -19,7 +19,7 @@ from shelfpulse.operators.search.ranking import DEFAULT_RULES, RankRules
 from shelfpulse.operators.skew import Sized
 from shelfpulse.session import checkpoint, measured_checkpoint, output_folder, temporary_checkpoints
 from shelfpulse.sources import schemas
-from shelfpulse.sources.day_table import DAYS_PER_PASS, DayTable
+from shelfpulse.sources.day_table import DAYS_PER_PASS, FIRST_ROW_BYTES, DayTable
 from shelfpulse.sources.file_layout import TARGET_FILE_BYTES, FileLayout
 from shelfpulse.sources.inputs import Inputs, days_of
 
@@ -30,6 +30,7 @@ class Report(NamedTuple):
     table: str
     columns: str
     rank: str
+    row_bytes: float = FIRST_ROW_BYTES
 
 
 REPORTS = {
@@ -52,9 +53,10 @@ def day_table(
 
     Unless it has a `database` of its own, its name in the catalog ends in a digest of the folder.
     """
-    (table, columns, rank), folder = kind, out_dir.rstrip("/")
+    (table, columns, rank, row_bytes), folder = kind, out_dir.rstrip("/")
     name = f"{database}.{table}" if database else f"{table}_{sha256(folder.encode()).hexdigest()[:12]}"
-    return DayTable(spark, f"{folder}/{table}", columns, name, FileLayout(("query", rank, "sku"), target_bytes))
+    layout = FileLayout(("query", rank, "sku"), target_bytes)
+    return DayTable(spark, f"{folder}/{table}", columns, name, layout, row_bytes)
 
 
 def day_before(day: str) -> str:

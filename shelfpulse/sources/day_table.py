@@ -18,7 +18,7 @@ from shelfpulse.sources.file_layout import DataFile, FileLayout
 DAYS_PER_PASS = 7
 
 # What a row is taken to need on disk until the table has been written once.
-_FIRST_ROW_BYTES = 32.0
+FIRST_ROW_BYTES = 32.0
 # Later passes over a day only split its files, so that splitting and merging cannot undo each other for ever.
 _MERGE_PASSES = 8
 
@@ -51,6 +51,7 @@ class DayTable:
     columns: str
     name: str
     layout: FileLayout
+    first_row_bytes: float = FIRST_ROW_BYTES
     _known: _Index | None = field(default=None, init=False, repr=False)
     _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, repr=False)
 
@@ -206,7 +207,7 @@ class DayTable:
         if self._known is None:
             listed = files.find(self.spark, f"{self.location}/_index/*.json")
             version = max((int(basename(path).removesuffix(".json")) for path in listed), default=0)
-            self._known = _Index(0, {}, {}, _FIRST_ROW_BYTES)
+            self._known = _Index(0, {}, {}, self.first_row_bytes)
         else:
             version = self._known.version
             while files.exists(self.spark, self._index_path(version + 1)):

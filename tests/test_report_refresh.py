@@ -6,6 +6,7 @@ import pytest
 
 from shelfpulse.cli import main
 from shelfpulse.operators.search.ranking import RankRules
+from shelfpulse.plans import report_refresh
 from shelfpulse.plans.report_refresh import ReportRefresh
 from shelfpulse.plans.report_refresh_sql import REFRESH_LOG
 from shelfpulse.plans.reports import SearchReports
@@ -92,3 +93,11 @@ def test_a_run_that_stops_before_or_after_storing_its_sums_counts_every_row_once
         refresh.run(str(source))
     logged = sorted(rows_of(refresh.run(str(source))))
     assert logged == [(1, FIRST, False, 2, 2, 1, 1, 1), (1, THIRD, False, 1, 0, 0, 0, 0)]
+
+
+def test_a_large_day_of_sums_is_written_by_several_tasks(spark, make_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_refresh, "SUMS_FILE_BYTES", 2000)
+    refresh = ReportRefresh.open(spark, make_tables(), str(tmp_path / "out"))
+    _deliver(tmp_path / "log" / "bulk", [impression(FIRST, "tea", str(sku)) for sku in range(1000)] * 2)
+    assert rows_of(refresh.run(str(tmp_path / "log")).select("impressions", "n_pairs")) == [(2000, 1000)]
+    assert len(refresh.sums.read().inputFiles()) > 1 and len(refresh.reports.shares.read().inputFiles()) == 1
