@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators import groups
 from shelfpulse.operators.forecast import tuning
+from shelfpulse.operators.outliers import density
 from shelfpulse.operators.search import exposure
 from shelfpulse.plans import forecasts, models, monitor, monitor_studies, outliers, reports, series, stages, traffic
 from shelfpulse.plans.readers import read_points
@@ -141,3 +142,22 @@ def test_a_lifecycle_run_holds_no_points_of_the_series_that_it_only_loads(spark,
     )
     outcomes = models.model_lifecycle(spark, data_dir).select("series_id", "outcome")
     assert dict(outcomes.collect()) == {1: "loaded", 2: "idle"} and not any(held)
+
+
+def test_only_series_that_ask_for_many_neighbours_are_judged_by_blocks(spark, make_tables, monkeypatch):
+    searched, in_blocks = set(), density.in_blocks
+
+    def watched(points, series):
+        searched.update(row.series_id for row in points.collect())
+        return in_blocks(points, series)
+
+    monkeypatch.setattr(density, "in_blocks", watched)
+    asked = {1: (5, 1e9), 2: (32, 1e-9), 3: (33, 1e9), 4: (91, 1e9)}
+    data_dir = make_tables(
+        metric_points=[row for key in asked for row in tables.points(key, tables.noisy(tables.weekly(90), 5))],
+        model_store=[tables.model(key, tables.START + 59 * tables.DAY) for key in asked],
+        model_conf=[tables.conf(key, "load") for key in asked],
+        series_settings=[{"series_id": key, "min_samples": least, "eps": eps} for key, (least, eps) in asked.items()],
+    )
+    statuses = dict(monitor.configured_monitor(spark, data_dir).select("series_id", "status").collect())
+    assert statuses == {1: "normal", 2: "outlier", 3: "normal", 4: "outlier"} and searched == {3, 4}
