@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from shelfpulse.functions.times import MICROS_PER_DAY
 from shelfpulse.operators.forecast import design, solver
 from shelfpulse.operators.forecast.design import block_errors, block_moments, solve, stored_model
+from shelfpulse.operators.forecast.fit import _errors_from_points
 from shelfpulse.operators.forecast.params import MODES, ModelParams
 from shelfpulse.operators.forecast.tuning import GRID
 
@@ -137,3 +138,12 @@ def test_series_solved_together_get_their_own_fits_in_shared_steps(monkeypatch):
     for fits, expected in zip(design.solve_together(series), alone, strict=True):
         np.testing.assert_array_equal(fits, expected)
     assert len(steps) - steps_alone < steps_alone / 2
+
+
+def test_fitting_and_scoring_a_series_work_out_its_waves_once(monkeypatch):
+    frame, block = _series(DAYS * MICROS_PER_DAY, _bending_weekly("additive") + np.cos(DAYS**2))
+    candidates, waves, vander = _candidates(*GRID), [], np.vander
+    expected = block_errors(frame, block, candidates, solve(frame, block_moments(frame, block), candidates))
+    monkeypatch.setattr(np, "vander", lambda *arguments, **options: waves.append(1) or vander(*arguments, **options))
+    np.testing.assert_array_equal(_errors_from_points([(frame, block, candidates)]), [expected])
+    assert len(waves) == len(design.SEASONALITIES)
