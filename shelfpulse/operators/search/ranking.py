@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfpulse.functions.columns import named, with_columns
 from shelfpulse.functions.times import shift_day
@@ -33,7 +34,11 @@ DEFAULT_RULES = RankRules()
 
 
 def stored_counts(counts: DataFrame, rules: RankRules = DEFAULT_RULES) -> Sized:
-    """Checkpoint pair counts, sized by query and day, with the number of `listed` pairs and of all `impressions`."""
+    """Checkpoint pair counts, sized by query and day, with the number of `listed` pairs and of all `impressions`.
+
+    Each task puts a query's rows side by side, where their common values compress in the files and in later shuffles.
+    """
+    counts = counts.sortWithinPartitions(F.xxhash64("query", "dt"))
     listed = f"count_if(expo_cnt > {rules.min_sku_expo})"
     return sized_checkpoint(counts, "query", "dt", listed=listed, impressions="coalesce(sum(expo_cnt), 0)")
 

@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfpulse.operators import groups
 from shelfpulse.operators.forecast import tuning
 from shelfpulse.operators.outliers import density
-from shelfpulse.operators.search import exposure
+from shelfpulse.operators.search import exposure, ranking
 from shelfpulse.plans import forecasts, models, monitor, monitor_studies, outliers, reports, series, stages, traffic
 from shelfpulse.plans.readers import read_points
 from shelfpulse.session import temporary_checkpoints
@@ -161,3 +163,9 @@ def test_only_series_that_ask_for_many_neighbours_are_judged_by_blocks(spark, ma
     )
     statuses = dict(monitor.configured_monitor(spark, data_dir).select("series_id", "status").collect())
     assert statuses == {1: "normal", 2: "outlier", 3: "normal", 4: "outlier"} and searched == {3, 4}
+
+
+def test_stored_counts_hold_the_rows_of_a_query_side_by_side(spark):
+    pairs = spark.range(0, 300, 1, 1).selectExpr("'2024-01-01' AS dt", "string(id % 3) AS query", "id AS expo_cnt")
+    stored = ranking.stored_counts(pairs).rows.collect()
+    assert [len(list(run)) for _, run in groupby(row.query for row in stored)] == [100] * 3
